@@ -1,0 +1,45 @@
+"""Ways to put a number on a scale or into a bin."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskloom.spec import Bands
+
+
+def log_scale(value: Column) -> Column:
+    """``ln(1 + x)`` with negative amounts taken as 0. A missing value stays missing."""
+    return F.log1p(F.when(value < 0, 0).otherwise(value))
+
+
+def band_label(value: Column, bands: Bands) -> Column:
+    """The label of the value's band; null for a missing value or one outside all bands."""
+    label = F.when(value <= bands.edges[0], F.lit(None).cast("string"))
+    for upper, name in zip(bands.edges[1:], bands.labels):
+        label = label.when(value <= upper, name)
+    return label
+
+
+def equal_width_bin(value: Column, start: Column, width: Column, bins: int) -> Column:
+    """The last bin ``i`` whose lower end ``start + i * width`` the value reaches.
+
+    This bisects the published bin ends. Dividing by the width would misplace values that lie on one.
+    """
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last + 1) // 2
+        reached = value >= start + width * middle
+        return F.when(reached, among(middle, last)).otherwise(among(first, middle - 1))
+
+    return among(0, bins - 1)
+
+
+def magnitude_cell(value: Column, resolution: int = 64) -> Column:
+    """A key shared by the values of one sign that agree to about one part in ``resolution``.
+
+    Cells are intervals, need no knowledge of the data, and are bounded in number by the range of a double.
+    """
+    number = value.cast("double")
+    # No double has a logarithm below -745, so the shifted magnitude is positive and the signs stay apart.
+    return F.signum(number) * F.rint((F.log(F.abs(number)) + 746) * resolution)

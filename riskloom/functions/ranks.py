@@ -1,0 +1,29 @@
+"""Orders that come out the same however the data is partitioned."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+# The last digits of a distributed sum depend on the order of its terms, so they must not decide a rank.
+COMPARED_DECIMALS = 9
+
+
+def highest(metric: str | Column) -> Column:
+    """Sort key: larger values first, undefined ones last, and near-equal ones tied."""
+    return F.round(metric, COMPARED_DECIMALS).desc_nulls_last()
+
+
+def lowest(metric: str | Column) -> Column:
+    """Sort key: smaller values first, undefined ones last, and near-equal ones tied."""
+    return F.round(metric, COMPARED_DECIMALS).asc_nulls_last()
+
+
+def rank_by(*order: str | Column, within: Sequence[str] = ()) -> Column:
+    """Position from 1. Use it on summaries, or filter on it at once so that tasks keep only their best."""
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+
+
+def shuffle_key(key: Column, seed: int, purpose: str) -> Column:
+    """A pseudo-random 64-bit number that depends on nothing but the key, the seed and the purpose."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)

@@ -1,0 +1,52 @@
+"""Whether scores can be taken as probabilities: predicted against observed rates, by score quantile."""
+
+from collections.abc import Iterable, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import count_true
+from riskloom.functions.scores import has_score, is_measurable
+from riskloom.operators.distributions import histogram
+from riskloom.operators.quantiles import Position, estimated_quantiles, values_at_ranks
+from riskloom.runtime import attach, pin
+
+
+def _score_as_value() -> Column:
+    return F.col("y_prob").alias("value")
+
+
+def _rates_by_bin(values: DataFrame, edges: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """A score's bin is the number of edges strictly below it, so equal scores always share a bin."""
+    bin_no = count_true(F.col(name) < F.col("value") for name in names)
+    return attach(values, edges, by).groupBy(*by, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean_predicted_probability"),
+        F.avg("y_true").alias("fraction_positive"),
+    )
+
+
+def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """The mean score and the share of positives in each non-empty bin between exact score quantiles.
+
+    No score lies between an interpolated quantile and the score just below it, so that score serves as
+    the edge and no rounding can move a row.
+    """
+    values = scored.where(is_measurable()).select(*by, "y_true", _score_as_value())
+    ranks = {f"edge_{k}": Position.of(Fraction(k, bins), F.col("n")).below for k in range(1, bins + 1)}
+    return _rates_by_bin(values, values_at_ranks(values, by, ranks), by, ranks)
+
+
+def estimated_calibration_table(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """:func:`calibration_table` between sketched quantiles. It lists every bin with its ``upper_edge``."""
+    values = scored.where(is_measurable()).select(*by, "y_true", _score_as_value())
+    shares = {f"edge_{k}": k / bins for k in range(1, bins + 1)}
+    edges = pin(estimated_quantiles(values, by, shares))
+    all_bins = edges.select(*by, F.posexplode(F.array(*shares)).alias("bin_no", "upper_edge"))
+    return attach(all_bins, _rates_by_bin(values, edges, by, shares), [*by, "bin_no"], "left").fillna(0, ["n"])
+
+
+def score_histogram(scored: DataFrame, by: Sequence[str], bins: int = 25) -> DataFrame:
+    """How many scores fall in each of equal bins over a group's range, whatever their outcome."""
+    return histogram(scored.where(has_score()).select(*by, _score_as_value()), by, bins).drop("density")

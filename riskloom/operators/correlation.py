@@ -1,0 +1,123 @@
+"""Pearson correlations, each over the rows where both of its columns have a value."""
+
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column, long_form, named, numbers
+from riskloom.functions.ranks import highest, rank_by
+
+# Tasks receive this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _pearson(joint: Column, spread_a: Column, spread_b: Column) -> Column:
+    """From sums of centred products. Null for a constant side, where ``corr`` would raise."""
+    ratio = F.try_divide(joint, F.sqrt(spread_a * spread_b))
+    return F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
+
+
+def label_correlations(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each feature's signed correlation with the label, ranked by strength."""
+    values = long_form(table, numbers(table, features), keep=[column(label).cast("double").alias("y_true")])
+    pair = ("y_true", "value")
+    correlation = _pearson(F.regr_sxy(*pair), F.regr_sxx(*pair), F.regr_syy(*pair))
+    correlations = values.groupBy("feature").agg(correlation.alias("correlation"))
+    return correlations.withColumn("feature_rank", rank_by(highest(F.abs("correlation")), "feature"))
+
+
+class _Moments(NamedTuple):
+    """Square matrices. Entry ``[a, b]`` describes column ``a`` over the rows that have both a and b."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    joint: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Moments":
+        cells = np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns])
+        known = ~np.isnan(cells)
+        # Working around the median keeps the sums of squares accurate for large, similar values.
+        centre = np.array([[np.median(row[has]) if has.any() else 0.0] for row, has in zip(cells, known)])
+        centred, ones = np.where(known, cells - centre, 0.0), known.astype(float)
+        n, sums = ones @ ones.T, centred @ ones.T
+        drift = sums / np.maximum(n, 1)
+        low, high = np.empty_like(n), np.empty_like(n)
+        for b, has in enumerate(known):
+            beside = cells.compress(has, axis=1)
+            low[:, b] = np.fmin.reduce(beside, axis=1, initial=np.inf)
+            high[:, b] = np.fmax.reduce(beside, axis=1, initial=-np.inf)
+        spread, joint = centred**2 @ ones.T - sums * drift, centred @ centred.T - sums * drift.T
+        return cls(n, centre + drift, spread, joint, low, high)
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        n = self.n + other.n
+        step, pull = other.mean - self.mean, other.n / np.maximum(n, 1)
+        return _Moments(
+            n,
+            np.where(self.n > 0, self.mean + step * pull, other.mean),
+            self.spread + other.spread + step * step * self.n * pull,
+            self.joint + other.joint + step * step.T * self.n * pull,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+
+_MOMENT_COLUMNS = [f"{moment}_{side}" for moment in _Moments._fields for side in "ab"]
+
+
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per pair of columns ``a <= b``, with the moments of both sides."""
+    total = None
+    for moments in map(_Moments.of, batches):
+        total = moments if total is None else total.merge(moments)
+    if total is not None:
+        a, b = np.triu_indices(len(total.n))
+        sides = [side for matrix in total for side in (matrix[a, b], matrix[b, a])]
+        yield pa.record_batch([a, b, *sides], ["a", "b", *_MOMENT_COLUMNS])
+
+
+def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ordered pair of the columns, with ``n_pairs`` and ``correlation``.
+
+    A SQL aggregate per pair is too wide for code generation. Each task instead reduces its rows with a
+    few matrix products, and Spark pools the tasks' moments around each pair's overall means.
+    """
+    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in _MOMENT_COLUMNS)])
+    parts = table.select(*[value.alias(f"c{i}") for i, value in enumerate(numbers(table, columns).values())])
+    parts = parts.mapInArrow(_partition_moments, schema)
+
+    n, pair = F.col("n_a"), Window.partitionBy("a", "b")
+    drifts, spreads = {}, []
+    for side in "ab":
+        mean, drift = F.col(f"mean_{side}"), F.col(f"drift_{side}")
+        drifts[f"drift_{side}"] = mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        varies = F.min(f"low_{side}") < F.max(f"high_{side}")
+        spreads.append(F.when(varies, F.sum(F.col(f"spread_{side}") + n * drift * drift)))
+    correlation = _pearson(F.sum(F.col("joint_a") + n * F.col("drift_a") * F.col("drift_b")), *spreads)
+    on_diagonal = F.col("a") == F.col("b")
+    pooled = parts.withColumns(drifts).groupBy("a", "b").agg(
+        F.sum(n).cast("bigint").alias("n_pairs"),
+        F.when(on_diagonal, F.rint(correlation)).otherwise(correlation).alias("correlation"),
+    )
+
+    a, b = (F.get(F.lit(list(columns)), side) for side in "ab")
+    orders = [F.struct(x.alias("column_a"), y.alias("column_b")) for x, y in ((a, b), (b, a))]
+    return pooled.select(F.inline(F.array_distinct(F.array(*orders))), "n_pairs", "correlation")
+
+
+def top_correlation_matrix(table: DataFrame, ranked: DataFrame, label: str, top: int = 12) -> DataFrame:
+    """The matrix of the features that :func:`label_correlations` ranked first, and of the label after them."""
+    closest = ranked.orderBy("feature_rank").take(top)
+    columns = [*(row.feature for row in closest), label]
+    ranks = {f"rank_{x}": F.array_position(F.lit(columns), F.col(f"column_{x}")).cast("int") for x in "ab"}
+    return correlation_matrix(table, columns).select("column_a", "column_b", *named(ranks), "correlation")

@@ -1,0 +1,132 @@
+"""Where and how confidently a model errs at its locked threshold."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.bins import band_label
+from riskloom.functions.columns import column, long_form, named, require_columns
+from riskloom.functions.ranks import rank_by
+from riskloom.functions.scores import CONFUSION_CELLS, confusion_counts, decision, has_score, outcome, row_classes
+from riskloom.operators.distributions import box_stats
+from riskloom.operators.metrics import with_locked_threshold
+from riskloom.runtime import pin
+from riskloom.spec import TableSpec
+
+
+def with_outcomes(scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The scored rows of registered runs, with ``y_pred``, ``error_type`` and ``is_error`` at the run's threshold."""
+    return (
+        with_locked_threshold(scored.where(has_score()), runs)
+        .withColumn("y_pred", decision(F.col("locked_threshold")))
+        .withColumn("error_type", outcome(F.col("y_pred")))
+        .withColumn("is_error", F.col("error_type").isin("FP", "FN"))
+        .drop("locked_threshold")
+    )
+
+
+def with_attributes(outcomes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Put the attributes, segments and bands of each row of ``table`` beside its outcomes.
+
+    Outcomes of unknown keys are left out. Both sides grow with the data, so this is a shuffle join in
+    which adaptive execution splits a hot key.
+    """
+    shown = dict.fromkeys([spec.id, *spec.attributes, *spec.segments])
+    require_columns(table, [*shown, *(bands.column for bands in spec.bands)], "The attribute table")
+    banded = {bands.name: band_label(column(bands.column), bands) for bands in spec.bands}
+    return outcomes.join(table.select(*map(column, shown), *named(banded)), spec.id)
+
+
+def _known(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("y_true").isNotNull())
+
+
+def outcome_counts(outcomes: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+    """``tn``, ``fp``, ``fn`` and ``tp`` per group, over the rows whose outcome is known."""
+    return _known(outcomes).groupBy(*by).agg(*confusion_counts(F.col("y_pred") == 1, *row_classes()))
+
+
+def add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum :func:`outcome_counts` into coarser groups."""
+    return counts.groupBy(*by).agg(*[F.sum(cell).alias(cell) for cell in CONFUSION_CELLS])
+
+
+def error_rates(counts: DataFrame) -> DataFrame:
+    """Turn :func:`outcome_counts` into a size, error counts and rates; rates are null in an empty group.
+
+    Every rate is a share of the whole group, so ``fp_rate`` and ``fn_rate`` sum to ``error_rate``.
+    """
+    tn, fp, fn, tp = map(F.col, CONFUSION_CELLS)
+    n = tn + fp + fn + tp
+    parts = {
+        "error_rate": fp + fn,
+        "fp_rate": fp,
+        "fn_rate": fn,
+        "actual_default_rate": tp + fn,
+        "predicted_positive_rate": tp + fp,
+    }
+    totals = {"n": n, "fp_count": fp, "fn_count": fn, "n_errors": fp + fn}
+    rates = {name: F.try_divide(part, n) for name, part in parts.items()}
+    return counts.withColumns(totals | rates).drop(*CONFUSION_CELLS)
+
+
+def segment_label(name: str) -> Column:
+    """A segment's value as text, or ``missing``."""
+    return F.coalesce(column(name).cast("string"), F.lit("missing"))
+
+
+def segment_error_rates(
+    outcomes: DataFrame, by: Sequence[str], spec: TableSpec, min_support: int = 30
+) -> DataFrame:
+    """Error rates by each segment code and each band. Every band is listed, even without rows.
+
+    A code seen on fewer than ``min_support`` rows is marked as not supported.
+    """
+    labels = {name: segment_label(name) for name in (*spec.segments, *(bands.name for bands in spec.bands))}
+    combinations = outcome_counts(outcomes, [*by, *map(column, labels)])
+    keys = [*by, "feature", "value"]
+    counts = pin(add_up(long_form(combinations, labels, keep=[*by, *CONFUSION_CELLS]), keys))
+    groups = counts.select(*by).distinct()
+    for bands in spec.bands:
+        listed = groups.withColumns({"feature": F.lit(bands.name), "value": F.explode(F.lit(list(bands.labels)))})
+        counts = counts.unionByName(listed, allowMissingColumns=True)
+    is_supported = ~F.col("feature").isin(*spec.segments) | (F.col("n") >= min_support)
+    return (
+        error_rates(add_up(counts.fillna(0, list(CONFUSION_CELLS)), keys))
+        .withColumn("is_supported", is_supported)
+        .withColumnsRenamed({"feature": "segment", "value": "segment_value"})
+        .drop("fp_count", "fn_count", "n_errors")
+    )
+
+
+def worst_segments(counts: DataFrame, by: Sequence[str], segment: str, top: int = 10) -> DataFrame:
+    """From :func:`outcome_counts` by group and segment, each group's highest error rates, however few the rows."""
+    place = rank_by(F.desc("error_rate"), column(segment).asc_nulls_last(), within=by)
+    ranked = error_rates(counts).withColumn("segment_rank", place).where(F.col("segment_rank") <= top)
+    return ranked.select(*by, "segment_rank", column(segment), "n", "error_rate", "fp_rate", "fn_rate")
+
+
+def error_summary(counts: DataFrame, by: Sequence[str], segment: str) -> DataFrame:
+    """From :func:`outcome_counts` by group and segment, each group's error totals and its worst known segment."""
+    worst = worst_segments(counts.where(column(segment).isNotNull()), by, segment, top=1).select(
+        *by, column(segment).alias(f"worst_{segment}"), F.col("error_rate").alias("worst_error_rate")
+    )
+    totals = error_rates(add_up(counts, by)).select(*by, "n", "fp_count", "fn_count", "n_errors", "error_rate")
+    return totals.join(worst, list(by), "left")
+
+
+def most_confident(outcomes: DataFrame, by: Sequence[str], key: str, error_type: str, top: int = 25) -> DataFrame:
+    """Each group's false positives (``FP``) with the highest scores or false negatives (``FN``) with the lowest.
+
+    Repeated rows count once, and ties go to the smaller key.
+    """
+    surest_first = {"FP": F.desc("y_prob"), "FN": F.asc("y_prob")}[error_type]
+    mistakes = outcomes.where(F.col("error_type") == error_type).distinct()
+    ranked = mistakes.withColumn("case_rank", rank_by(surest_first, column(key), within=by))
+    return ranked.where(F.col("case_rank") <= top)
+
+
+def score_box_by_outcome(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Quartiles and whiskers of the score for each kind of right and wrong decision."""
+    return box_stats(_known(outcomes).withColumn("value", F.col("y_prob")), [*by, "error_type"])

@@ -1,0 +1,30 @@
+"""Keeping one current row per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column
+
+
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The whole row that is greatest in ``order`` for each key. Tasks reduce a hot key before the shuffle."""
+    payload = F.struct(*[column(name) for name in rows.columns if name != key])
+    latest = rows.groupBy(column(key)).agg(F.max_by(payload, F.struct(*order)).alias("latest"))
+    return latest.select(column(key), "latest.*")
+
+
+def apply_corrections(table: DataFrame, corrections: DataFrame, key: str) -> DataFrame:
+    """Replace or add whole rows from ``corrections``, which has one row per key.
+
+    ``merge_result`` tells whether a row was ``inserted``, ``updated`` or left ``unchanged``.
+    """
+    payload = F.struct(*[column(name) for name in table.columns if name != key])
+    old, new = F.col("old"), F.col("new")
+    both = table.select(column(key), payload.alias("old")).join(
+        corrections.select(column(key), payload.alias("new")), key, "full"
+    )
+    result = F.when(old.isNull(), "inserted").when(new.isNull() | old.eqNullSafe(new), "unchanged")
+    merged = both.withColumns({"row": F.coalesce(new, old), "merge_result": result.otherwise("updated")})
+    return merged.select(column(key), "row.*", "merge_result")

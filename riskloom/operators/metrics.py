@@ -1,0 +1,164 @@
+"""Judging scored rows. Every operator measures many models or splits at once, one per ``by`` group.
+
+Rows without a score or a known outcome are skipped, repeated rows all count, and none is weighted.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import named
+from riskloom.functions.scores import (
+    DEFAULT_THRESHOLD,
+    class_counts,
+    clipped_probability,
+    confusion_counts,
+    decision_metrics,
+    is_measurable,
+    mean_losses,
+    row_classes,
+    share,
+)
+from riskloom.operators.running_totals import balanced_edges, running_totals
+from riskloom.runtime import attach, pin
+
+# Estimated ranking metrics count scores in this many cells per unit of log-odds.
+CELLS_PER_LOG_ODDS = 256
+
+
+def with_locked_threshold(scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each score its run's ``locked_threshold``. Scores of unregistered runs are left out."""
+    return attach(scored, runs.select("run_id", "locked_threshold"), ["run_id"])
+
+
+def additive_metrics(
+    scored: DataFrame, by: Sequence[str], threshold: float | Column = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Confusion counts, the six decision metrics and both losses: all that needs no ordering.
+
+    This is a single aggregation with a few numbers of state per group, so it also runs on a stream.
+    """
+    sums = [*confusion_counts(F.col("y_prob") >= threshold, *row_classes()), *mean_losses(*row_classes())]
+    return scored.where(is_measurable()).groupBy(*by).agg(*sums).withColumns(decision_metrics())
+
+
+def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, which every exact curve and area is read from.
+
+    ``positives`` and ``negatives`` have exactly that score, and ``tp`` and ``fp`` at least that score.
+    The columns that :func:`running_totals` adds are kept.
+    """
+    measurable = scored.where(is_measurable())
+    steps = measurable.groupBy(*by, "y_prob").agg(*class_counts())
+    totals = running_totals(steps, by, "y_prob", ["positives", "negatives"], balanced_edges(measurable, "y_prob"))
+    return totals.withColumns(
+        {
+            flagged: F.col(f"{count}_total") - F.col(f"{count}_through") + F.col(count)
+            for flagged, count in (("tp", "positives"), ("fp", "negatives"))
+        }
+    )
+
+
+def _areas(precision: Column) -> list[Column]:
+    """Aggregates over score steps: class sizes, ROC area with half credit for ties, and average precision."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    return [
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        F.try_divide(F.sum(negatives * (F.col("tp") - positives / 2)), pairs).alias("roc_auc"),
+        share(F.sum(positives * precision), F.sum(positives)).alias("pr_auc"),
+    ]
+
+
+def _precision() -> Column:
+    return F.col("tp") / (F.col("tp") + F.col("fp"))
+
+
+def ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact ``roc_auc`` (null with one class) and ``pr_auc``, the step-wise average precision."""
+    return score_steps(scored, by).groupBy(*by).agg(*_areas(_precision()))
+
+
+def classification_metrics(
+    scored: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """All ten metrics, with the row count ``n``, the class sizes and the confusion counts."""
+    classes = F.col("positives"), F.col("negatives")
+    sums = [*confusion_counts(F.col("y_prob") >= threshold, *classes), *mean_losses(*classes)]
+    return score_steps(scored, by).groupBy(*by).agg(*_areas(_precision()), *sums).withColumns(decision_metrics())
+
+
+def estimated_ranking_metrics(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
+    """:func:`ranking_metrics` within a guaranteed ``tolerance``, usually from one pass that shuffles only counts.
+
+    Scores are counted in narrow cells. The order inside a cell is unknown, but the best and the worst
+    order bound each area, and the estimate is their midpoint. A group whose scores crowd into so few
+    cells that the bounds lie too far apart is measured exactly instead.
+    """
+    log_odds = F.log(clipped_probability() / (1 - clipped_probability()))
+    cells = (
+        scored.where(is_measurable())
+        .groupBy(*by, F.rint(log_odds * CELLS_PER_LOG_ODDS).alias("cell"))
+        .agg(*class_counts(), (F.min("y_prob") < F.max("y_prob")).alias("is_mixed"))
+    )
+    positives, negatives, tp, fp = map(F.col, ("positives", "negatives", "tp", "fp"))
+    downwards = Window.partitionBy(*by).orderBy(F.desc("cell"))
+    cells = cells.withColumns({"tp": F.sum(positives).over(downwards), "fp": F.sum(negatives).over(downwards)})
+
+    unordered = F.col("is_mixed") & (positives > 0)
+    best = F.when(unordered, tp / (tp + fp - negatives)).otherwise(_precision())
+    worst = F.when(unordered, (tp - positives + 1) / (tp - positives + 1 + fp)).otherwise(_precision())
+    unordered_pairs = F.sum(F.when(unordered, positives.cast("double") * negatives))
+    roc_gap = share(unordered_pairs, F.sum(positives).cast("double") * F.sum(negatives))
+    pr_gap = share(F.sum(positives * (best - worst)), F.sum(positives))
+    is_close = F.greatest(roc_gap, pr_gap) / 2 < tolerance
+    estimates = pin(cells.groupBy(*by).agg(*_areas((best + worst) / 2), is_close.alias("is_close")))
+
+    close = estimates.where("is_close").drop("is_close")
+    crowded = estimates.where(~F.col("is_close")).select(*by, "is_close")
+    if crowded.isEmpty():
+        return close
+    return close.unionByName(ranking_metrics(attach(scored, crowded, by), by))
+
+
+def _points(by: Sequence[str], steps: DataFrame, point: dict[str, Column], origin: dict[str, Column]) -> DataFrame:
+    """One ``point`` per step; the step with the highest score also brings the curve's ``origin``."""
+    start = F.struct(*named({**point, "threshold": F.lit(None).cast("double"), **origin}))
+    is_highest = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
+    own = F.struct(*named(point))
+    return steps.select(*by, F.inline(F.when(is_highest, F.array(start, own)).otherwise(F.array(own))))
+
+
+def roc_curve(scored: DataFrame, by: Sequence[str], drop_intermediate: bool = True) -> DataFrame:
+    """The exact ROC points and the origin, by default without points between two identical steps."""
+    steps = score_steps(scored, by)
+    tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
+    if drop_intermediate:
+        repeats = positives.eqNullSafe(F.col("positives_previous")) & negatives.eqNullSafe(F.col("negatives_previous"))
+        steps = steps.where(~repeats | (tp + fp == positives + negatives))
+
+    def at(hits: Column, false_alarms: Column) -> dict[str, Column]:
+        return {
+            "tp": hits,
+            "fp": false_alarms,
+            "tpr": F.try_divide(hits, "positives_total"),
+            "fpr": F.try_divide(false_alarms, "negatives_total"),
+        }
+
+    return _points(by, steps, {"threshold": F.col("y_prob"), **at(tp, fp)}, at(F.lit(0), F.lit(0)))
+
+
+def precision_recall_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A point per distinct score and one for flagging nothing, with the precision of guessing as ``baseline``."""
+    all_positives = F.col("positives_total")
+    point = {
+        "threshold": F.col("y_prob"),
+        "n_flagged": F.col("tp") + F.col("fp"),
+        "precision": _precision(),
+        "recall": F.try_divide("tp", all_positives),
+        "baseline": all_positives / (all_positives + F.col("negatives_total")),
+    }
+    origin = {"n_flagged": F.lit(0), "precision": F.lit(1.0), "recall": F.lit(0.0)}
+    return _points(by, score_steps(scored, by), point, origin)

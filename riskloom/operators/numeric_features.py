@@ -1,0 +1,136 @@
+"""Describing the numeric features of a wide table, overall and by class."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.bins import log_scale
+from riskloom.functions.columns import column, long_form, named, numbers
+from riskloom.functions.ranks import highest, rank_by
+from riskloom.functions.scores import share
+from riskloom.operators.distributions import box_stats, fences, histogram, is_outlier
+from riskloom.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
+from riskloom.runtime import attach, name_table
+from riskloom.spec import KeyFeature
+
+
+def _for_every(features: Sequence[str], summary: DataFrame) -> DataFrame:
+    return name_table(summary.sparkSession, "feature", features).join(summary, "feature", "left")
+
+
+def describe(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Centre, spread and skew of each feature, and its shares of zeros, negatives and outliers.
+
+    Spread and skew are sample statistics. Zeros and negatives are shares of all rows; outliers are a
+    share of the rows that have a value.
+    """
+    values = long_form(table, features)
+    value, n = F.col("value"), F.count("value").cast("double")
+    sample_skew = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
+    summary = {
+        "mean": F.avg(value),
+        "median": F.max("median"),
+        "std": F.stddev_samp(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "skew": F.when(n >= 3, F.when(F.min(value) == F.max(value), 0.0).otherwise(sample_skew)),
+        "zero_rate": F.count_if(value == 0) / F.count("*"),
+        "negative_rate": F.count_if(value < 0) / F.count("*"),
+        "iqr_outlier_rate": share(F.count_if(is_outlier()), n),
+    }
+    with_quartiles = attach(values, exact_quantiles(values, ["feature"], QUARTILES), ["feature"], "left")
+    described = with_quartiles.groupBy("feature").agg(*named(summary))
+    return _for_every(features, described).fillna(0.0, ["iqr_outlier_rate"])
+
+
+def most_skewed(described: DataFrame, top: int = 10) -> DataFrame:
+    """The rows of :func:`describe` with the largest absolute skew, ranked."""
+    ranked = described.withColumn("feature_rank", rank_by(highest(F.abs("skew")), "feature"))
+    return ranked.where(F.col("feature_rank") <= top).select(
+        "feature", "feature_rank", "skew", "zero_rate", "negative_rate", "iqr_outlier_rate"
+    )
+
+
+def outlier_rates(table: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
+    """Each feature's quartiles, fences and outliers. Counts are exact even for estimated quartiles."""
+    values = long_form(table, numbers(table, features))
+    quantiles = exact_quantiles if exact else estimated_quantiles
+    counts = (
+        attach(values, quantiles(values, ["feature"], {"q1": 0.25, "q3": 0.75}), ["feature"])
+        .groupBy("feature", "n", "q1", "q3")
+        .agg(F.count_if(is_outlier()).alias("n_outliers"))
+    )
+    lower, upper = fences()
+    rate = share(F.col("n_outliers"), F.col("n"))
+    return (
+        _for_every(features, counts)
+        .fillna(0, ["n", "n_outliers"])
+        .withColumns({"lower_fence": lower, "upper_fence": upper, "iqr_outlier_rate": rate})
+    )
+
+
+def most_outliers(rates: DataFrame, top: int = 12) -> DataFrame:
+    """The rows of :func:`outlier_rates` or :func:`describe` with the highest outlier rate, ranked."""
+    ranked = rates.withColumn("feature_rank", rank_by(F.desc("iqr_outlier_rate"), "feature"))
+    return ranked.where(F.col("feature_rank") <= top)
+
+
+def summary_by_class(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """The mean and the exact median of each feature, with the two classes side by side."""
+    by = ["feature", "y_true"]
+    values = long_form(table, numbers(table, features), keep=[column(label).alias("y_true")])
+    means = values.groupBy(*by).agg(F.avg("value").alias("mean"))
+    both = means.join(exact_quantiles(values, by, {"median": 0.5}), by, "left")
+    return (
+        _for_every(features, both)
+        .unpivot(by, ["mean", "median"], "stat", "value")
+        .groupBy("feature", "stat")
+        .agg(*[F.max(F.when(F.col("y_true") == y, F.col("value"))).alias(f"target_{y}") for y in (0, 1)])
+    )
+
+
+def estimated_percentiles(
+    table: DataFrame, features: Sequence[str], label: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
+    """Estimated percentiles of each feature in the populations ``all``, ``0`` and ``1``, from one pass."""
+    populations = F.explode(F.array(F.lit("all"), column(label).cast("string"))).alias("population")
+    values = long_form(table, numbers(table, features), keep=[populations])
+    shares = {str(percent): percent / 100 for percent in percents}
+    return (
+        estimated_quantiles(values, ["feature", "population"], shares)
+        .unpivot(["feature", "population", "n"], list(shares), "pct", "approx_value")
+        .select("feature", "population", F.col("pct").cast("int"), "n", "approx_value")
+    )
+
+
+def clip_to_quantiles(table: DataFrame, features: Sequence[KeyFeature]) -> DataFrame:
+    """Clip each feature to its floor and cap quantiles over the whole table. Missing values stay missing."""
+    columns = numbers(table, (feature.column for feature in features))
+    shares = sorted({bound for feature in features for bound in (feature.floor, feature.cap)})
+    names = {bound: f"bound_{index}" for index, bound in enumerate(shares)}
+    quantiles = exact_quantiles(long_form(table, columns), ["feature"], dict(zip(names.values(), shares)))
+    bounds = {row.feature: row for row in quantiles.collect()}
+    for feature in features:
+        if feature.column in bounds:
+            value, row = columns[feature.column], bounds[feature.column]
+            floor, cap = row[names[feature.floor]], row[names[feature.cap]]
+            columns[feature.column] = F.when(value < floor, floor).when(value > cap, cap).otherwise(value)
+    return table.withColumns(columns)
+
+
+def class_histograms(
+    table: DataFrame, features: Sequence[KeyFeature], label: str, bins: int = 40
+) -> DataFrame:
+    """Each feature's distribution per class, on bins that both classes share."""
+    columns = numbers(table, (feature.column for feature in features))
+    columns |= {key.column: log_scale(columns[key.column]) for key in features if key.log_scale}
+    values = long_form(table, columns, keep=[column(label).alias("y_true")])
+    return histogram(values, ["feature"], bins, series=["y_true"])
+
+
+def class_box_stats(table: DataFrame, features: Sequence[KeyFeature], label: str) -> DataFrame:
+    """Quartiles and whiskers of each feature per class, after :func:`clip_to_quantiles`."""
+    names = [feature.column for feature in features]
+    values = long_form(clip_to_quantiles(table, features), names, keep=[column(label).alias("y_true")])
+    return box_stats(values, ["feature", "y_true"])

@@ -1,0 +1,120 @@
+"""A first look at a table: its size, gaps, repeats and class balance."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from riskloom.functions.columns import column, count_true, long_form, named, nan_as_null
+from riskloom.runtime import attach, local_table, name_table
+from riskloom.spec import TableSpec
+
+# Distinct-count sketches have 2 ** SKETCH_BITS registers, for a standard error below 0.6%.
+SKETCH_BITS = 15
+
+
+def class_balance(label: Column) -> list[Column]:
+    """Aggregates ``count_0``, ``count_1`` and ``positive_rate``; an absent class counts 0."""
+    return [
+        F.count_if(label == 0).alias("count_0"),
+        F.count_if(label == 1).alias("count_1"),
+        F.try_divide(F.count_if(label == 1), F.count("*")).alias("positive_rate"),
+    ]
+
+
+def imbalance_summary(table: DataFrame, label: str) -> DataFrame:
+    """One row with the class balance, and the scores of guessing that any model must beat."""
+    counts = table.agg(F.count("*").alias("n_samples"), *class_balance(column(label)))
+    return counts.withColumns(
+        {
+            "majority_class": (F.col("count_1") > F.col("count_0")).cast("bigint"),
+            "majority_accuracy": F.try_divide(F.greatest("count_0", "count_1"), "n_samples"),
+            "baseline_pr_auc": F.col("positive_rate"),
+            "baseline_balanced_accuracy": F.lit(0.5),
+        }
+    )
+
+
+def duplicate_rows(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row with the number of rows that repeat another in the columns; null equals null."""
+    groups = table.groupBy(*map(column, columns or table.columns)).agg(F.count("*").alias("_copies"))
+    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate_rows"))
+
+
+def table_profile(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row with the table's shape, missing cells, repeated rows and class balance."""
+    spec.check(table)
+    # Whole rows can only repeat where the key does, which a much narrower shuffle finds out.
+    repeated_keys = table.groupBy(spec.id).count().where(F.col("count") > 1).select(spec.id)
+    whole_copies = duplicate_rows(attach(table, repeated_keys, [spec.id]))
+    missing = count_true(nan_as_null(table, name).isNull() for name in table.columns)
+    totals = table.agg(
+        F.count("*").alias("n_rows"),
+        F.coalesce(F.sum(missing), F.lit(0)).alias("missing_cells"),
+        *class_balance(column(spec.label)),
+    )
+    return totals.select(
+        "n_rows",
+        F.lit(len(table.columns)).alias("n_columns"),
+        "missing_cells",
+        whole_copies.scalar().alias("duplicate_rows"),
+        duplicate_rows(table.drop(spec.id)).scalar().alias("duplicate_rows_without_id"),
+        "count_0",
+        "count_1",
+        "positive_rate",
+    )
+
+
+def duplicate_groups(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per set of rows with equal features, telling whether their labels contradict each other."""
+    groups = table.groupBy(*map(column, spec.features)).agg(
+        F.min(column(spec.id)).alias("first_id"),
+        F.count("*").alias("n_accounts"),
+        F.count_if(column(spec.label) == 1).alias("n_positive"),
+    )
+    size, positives = F.col("n_accounts"), F.col("n_positive")
+    labels_differ = (positives > 0) & (positives < size)
+    return groups.where(size > 1).select("first_id", size, positives, labels_differ.alias("labels_differ"))
+
+
+def column_summary(table: DataFrame) -> DataFrame:
+    """Each column's type, missing count and exact distinct count, in which missing counts as one value."""
+    cells = {name: nan_as_null(table, name) for name in table.columns}
+    if len({dtype for _, dtype in table.dtypes}) > 1:
+        cells = {name: cell.cast("string") for name, cell in cells.items()}
+    counts = (
+        long_form(table, cells)
+        .groupBy("feature", "value")
+        .count()
+        .groupBy(F.col("feature").alias("column_name"))
+        .agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_missing"),
+            F.count("*").alias("n_unique"),
+        )
+    )
+    types = ({"column_name": name, "dtype": dtype} for name, dtype in table.dtypes)
+    columns = local_table(table.sparkSession, types, "column_name string, dtype string")
+    return columns.join(counts, "column_name", "left").fillna(0)
+
+
+def estimated_column_summary(table: DataFrame) -> DataFrame:
+    """Each numeric column's missing count, range and estimated distinct count. Only sketches are shuffled."""
+    names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    value = F.col("value")
+    n_missing = F.count_if(value.isNull())
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    summary = {
+        "n_missing": n_missing,
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "approx_unique": F.hll_sketch_estimate(sketch) + (n_missing > 0).cast("bigint"),
+    }
+    counts = long_form(table, names).groupBy(F.col("feature").alias("column_name")).agg(*named(summary))
+    columns = name_table(table.sparkSession, "column_name", names)
+    return columns.join(counts, "column_name", "left").fillna(0, ["n_missing", "approx_unique"])
+
+
+def preview(table: DataFrame, key: str, rows: int = 5) -> DataFrame:
+    """The rows with the smallest keys, so that a preview does not depend on the file layout."""
+    return table.orderBy(column(key)).limit(rows)

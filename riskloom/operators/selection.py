@@ -1,0 +1,90 @@
+"""Choosing among fitted models.
+
+A register has one row per fitted model: ``run_id``, its family ``model_name``, ``config_idx`` and
+``params_json``. Rankings order registers, which do not grow with the scored data.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.ranks import highest, lowest, rank_by
+from riskloom.functions.scores import TEN_METRICS
+from riskloom.operators.metrics import classification_metrics
+from riskloom.operators.splitting import TRAIN, VALIDATION
+from riskloom.operators.thresholds import decision_sweep, default_and_tuned, side_by_side
+from riskloom.runtime import attach, pin
+
+# The metrics that reports lead with, the one that decides rankings first.
+HEADLINE_METRICS = ("pr_auc", "roc_auc", "balanced_accuracy", "f1", "recall", "precision")
+
+
+def validation_scores(scored: DataFrame, register: DataFrame) -> DataFrame:
+    """The validation rows of the registered runs."""
+    return attach(scored.where(F.col("split") == VALIDATION), register.select("run_id"), ["run_id"])
+
+
+def validation_results(scored: DataFrame, register: DataFrame) -> DataFrame:
+    """The register with each run's validation metrics. A run without measurable scores is left out."""
+    return register.join(classification_metrics(validation_scores(scored, register), ["run_id"]), "run_id")
+
+
+def train_and_validation(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n`` and the ten metrics as ``train_`` and ``validation_`` columns, for groups that have both splits.
+
+    A large ``pr_auc_gap``, train less validation, shows overfitting.
+    """
+    split = F.col("split")
+    metrics = classification_metrics(scored.where(split.isin(TRAIN, VALIDATION)), [*by, "split"])
+    columns = [
+        F.max(F.when(split == name, F.col(metric))).alias(f"{name}_{metric}")
+        for metric in ("n", *TEN_METRICS)
+        for name in (TRAIN, VALIDATION)
+    ]
+    both = metrics.groupBy(*by).agg(*columns).dropna(subset=["train_n", "validation_n"])
+    return both.withColumn("pr_auc_gap", F.col("train_pr_auc") - F.col("validation_pr_auc"))
+
+
+def leaderboard(results: DataFrame) -> DataFrame:
+    """Add ``model_rank``, by descending average precision. The first is the winner."""
+    return results.withColumn("model_rank", rank_by(highest("pr_auc"), "model_name", "run_id"))
+
+
+def rank_configs(results: DataFrame) -> DataFrame:
+    """Add ``config_rank``, by descending average precision within each family."""
+    order = highest("pr_auc"), "config_idx", "run_id"
+    return results.withColumn("config_rank", rank_by(*order, within=["model_name"]))
+
+
+def best_configs(results: DataFrame) -> DataFrame:
+    """Each family's best run: by average precision, then ROC area, balanced accuracy and Brier score."""
+    order = [*map(highest, ("pr_auc", "roc_auc", "balanced_accuracy")), lowest("brier_score")]
+    place = rank_by(*order, "config_idx", "run_id", within=["model_name"])
+    return results.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def tuned_ranking(results: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each family's best run with its best F1 ``threshold`` and what that gains, ranked across families."""
+    best = pin(leaderboard(best_configs(results)))
+    sweep = decision_sweep(validation_scores(scored, best), ["run_id"])
+    gains = side_by_side(default_and_tuned(sweep, ["run_id"]), ["run_id"], ["threshold", "f1", "balanced_accuracy"])
+    return best.join(gains, "run_id").select(
+        "model_name",
+        "model_rank",
+        "run_id",
+        "config_idx",
+        "params_json",
+        "pr_auc",
+        "roc_auc",
+        F.col("tuned_threshold").alias("threshold"),
+        "default_f1",
+        "tuned_f1",
+        "default_balanced_accuracy",
+        "tuned_balanced_accuracy",
+    )
+
+
+def metrics_long(results: DataFrame, keys: Sequence[str], metrics: Sequence[str] = HEADLINE_METRICS) -> DataFrame:
+    """One row per result and ``metric``, ready for a chart. A null ``score`` keeps its row."""
+    return results.unpivot(list(keys), list(metrics), "metric", "score")

@@ -1,0 +1,100 @@
+"""Trying decision thresholds on scored rows and choosing among them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.ranks import highest, rank_by
+from riskloom.functions.scores import (
+    DEFAULT_THRESHOLD,
+    TEN_METRICS,
+    class_counts,
+    confusion_counts,
+    decision_metrics,
+    is_measurable,
+)
+from riskloom.operators.metrics import classification_metrics
+from riskloom.runtime import attach
+
+# The thresholds that are tried, in hundredths: 0.05, 0.06, ..., 0.95.
+THRESHOLD_GRID = range(5, 96)
+
+# What each way of choosing a threshold maximises, with its tie-breaks in order.
+CRITERIA = {
+    "f1": ("f1", "balanced_accuracy", "precision"),
+    "balanced_accuracy": ("balanced_accuracy", "f1", "recall"),
+}
+
+# Names of the two sets of metrics that show what tuning gains, and their prefixes in the wide form.
+METRIC_SETS = {"default": "default_0.5", "tuned": "tuned_threshold_f1"}
+
+
+def grid_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Class counts by ``reached``, the highest hundredth that a score reaches. Also runs on a stream.
+
+    Flooring ``100 * y_prob`` would put a score of 0.57 below the threshold 0.57, so the score is compared
+    with its nearest hundredth instead.
+    """
+    nearest = F.rint(F.col("y_prob") * 100)
+    reached = F.when(F.col("y_prob") >= nearest / 100, nearest).otherwise(nearest - 1)
+    return scored.where(is_measurable()).groupBy(*by, reached.alias("reached")).agg(*class_counts())
+
+
+def sweep_counts(counts: DataFrame, by: Sequence[str], grid: range = THRESHOLD_GRID) -> DataFrame:
+    """Confusion counts and decision metrics at every ``threshold``, from :func:`grid_counts`."""
+    hundredths = F.explode(F.sequence(F.lit(grid[0]), F.lit(grid[-1]), F.lit(grid.step)))
+    flagged = F.col("reached") >= F.col("hundredths")
+    return (
+        counts.withColumn("hundredths", hundredths)
+        .groupBy(*by, (F.col("hundredths") / 100).alias("threshold"))
+        .agg(*confusion_counts(flagged, F.col("positives"), F.col("negatives")))
+        .withColumns(decision_metrics())
+    )
+
+
+def decision_sweep(scored: DataFrame, by: Sequence[str], grid: range = THRESHOLD_GRID) -> DataFrame:
+    """Confusion counts and decision metrics at every threshold, from one pass over the scores."""
+    return sweep_counts(grid_counts(scored, by), by, grid)
+
+
+def threshold_sweep(scored: DataFrame, by: Sequence[str], grid: range = THRESHOLD_GRID) -> DataFrame:
+    """:func:`decision_sweep` plus the four metrics that no threshold changes, which are computed once."""
+    fixed = classification_metrics(scored, by).select(*by, "roc_auc", "pr_auc", "log_loss", "brier_score")
+    return attach(decision_sweep(scored, by, grid), fixed, by)
+
+
+def _is_best(criterion: str, by: Sequence[str]) -> Column:
+    return rank_by(*map(highest, CRITERIA[criterion]), "threshold", within=by) == 1
+
+
+def _rows_chosen_as(sweep: DataFrame, role: str, choices: dict[str, Column]) -> DataFrame:
+    """Each row once for every choice that falls on it, with the choice's name in the column ``role``."""
+    names = F.array(*[F.when(chosen, name) for name, chosen in choices.items()])
+    return sweep.withColumn(role, names).withColumn(role, F.explode(role)).where(F.col(role).isNotNull())
+
+
+def best_thresholds(sweep: DataFrame, by: Sequence[str], criteria: Sequence[str] = tuple(CRITERIA)) -> DataFrame:
+    """Each group's best row of a sweep under each ``criterion``. The lowest threshold wins a full tie."""
+    return _rows_chosen_as(sweep, "criterion", {name: _is_best(name, by) for name in criteria})
+
+
+def default_and_tuned(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's rows of a sweep at the default and at the best F1 threshold, told apart by ``metric_set``."""
+    choices = {
+        METRIC_SETS["default"]: F.col("threshold") == DEFAULT_THRESHOLD,
+        METRIC_SETS["tuned"]: _is_best("f1", by),
+    }
+    return _rows_chosen_as(sweep, "metric_set", choices)
+
+
+def side_by_side(
+    compared: DataFrame, by: Sequence[str], metrics: Sequence[str] = ("threshold", *TEN_METRICS)
+) -> DataFrame:
+    """The wide form of :func:`default_and_tuned`: one row per group, with ``default_`` and ``tuned_`` columns."""
+    columns = [
+        F.max(F.when(F.col("metric_set") == metric_set, F.col(metric))).alias(f"{prefix}_{metric}")
+        for metric in metrics
+        for prefix, metric_set in METRIC_SETS.items()
+    ]
+    return compared.groupBy(*by).agg(*columns)

@@ -1,0 +1,135 @@
+"""Delivered extracts: comma-separated files whose header follows a banner line.
+
+Extracts are handled as a table of lines with ``file_id``, ``line_no`` (from 1) and ``line_text``. Each
+file has its own header, so its columns may come in any order, and no file has to fit in one task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column, named, require_columns
+from riskloom.runtime import attach, checkpoint
+from riskloom.spec import TableSpec
+
+HEADER_LINE = 2
+
+# A cell is empty or NaN, both of which mean null, or a whole number short enough to fit a bigint.
+NULL_CELLS = ("", "NaN")
+CELL_PATTERN = "(?:NaN|-?[0-9]{1,18})?"
+
+# Why a line is rejected.
+BAD_HEADER, BAD_SHAPE = "bad_header", "bad_shape"
+BAD_CELL, MISSING_ID, BAD_LABEL = BAD_VALUES = ("bad_cell", "missing_id", "bad_label")
+
+
+def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files in a folder, with ``file_name`` and the modification time as ``sent_at``.
+
+    A file named by a number has that number as ``file_id``; any other has a hash of its path. Large
+    files are read in blocks, and a line's number is its place in its block plus the lines before that.
+    """
+    number_in_name = F.regexp_extract("_metadata.file_name", r"^(0|[1-9][0-9]{0,17})\.csv$", 1)
+    lines = spark.read.text(path).select(
+        F.coalesce(F.nullif(number_in_name, F.lit("")).cast("bigint"), F.xxhash64("_metadata.file_path")).alias(
+            "file_id"
+        ),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    # Places depend on how files were packed into tasks, so both uses below must see the same reading.
+    lines = checkpoint(lines)
+    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    through_block = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = blocks.select("file_id", "block", (through_block - F.col("last")).alias("shift"))
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return attach(lines, shifts, ["file_id", "block"]).select("file_id", line_no, "sent_at", "line_text", "file_name")
+
+
+def _once(value: Column) -> Column:
+    """Keep Catalyst from copying a costly expression into every filter that mentions it."""
+    return F.explode(F.array(value))
+
+
+def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file with a header: its cell count, where each wanted column is, and whether all are there once."""
+    wanted, names = F.lit(list(columns)), F.col("names")
+    tidy = F.transform(F.split("line_text", ","), lambda cell: F.translate(F.lower(F.trim(cell)), " ", "_"))
+    n_missing = F.size(F.array_except(wanted, names))
+    n_mentions = F.size(F.filter(names, lambda name: F.array_contains(wanted, name)))
+    return (
+        lines.where((F.col("line_no") == HEADER_LINE) & F.col("line_text").isNotNull())
+        .select("file_id", _once(tidy).alias("names"))
+        .select(
+            "file_id",
+            ((n_missing == 0) & (n_mentions == len(columns))).alias("header_ok"),
+            n_missing.alias("n_missing_columns"),
+            F.size(names).alias("n_cells"),
+            F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("places"),
+        )
+        .distinct()
+    )
+
+
+def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Every line, banner and header included, with its file's header findings, its values and a ``reason``."""
+    require_columns(lines, ["file_id", "line_no", "line_text"], "The table of lines")
+    cells, wanted = F.col("cells"), F.col("wanted")
+    well_formed = F.concat_ws(",", wanted).rlike(rf"\A{CELL_PATTERN}(?:,{CELL_PATTERN})*\z")
+    fault = (
+        F.when(~F.col("header_ok"), BAD_HEADER)
+        .when(cells.isNull() | (F.size(cells) != F.col("n_cells")), BAD_SHAPE)
+        .when(~well_formed, BAD_CELL)
+    )
+    as_numbers = F.transform(wanted, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell.cast("bigint")))
+    values = {name: F.col("numbers")[place] for place, name in enumerate(columns)}
+    reason = (
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(values[spec.id].isNull(), MISSING_ID)
+        .when(values[spec.label].isNull() | ~values[spec.label].isin(0, 1), BAD_LABEL)
+    )
+    return (
+        attach(lines, _headers(lines, columns), ["file_id"], "left")
+        .fillna({"header_ok": False, "n_missing_columns": len(columns)})
+        .withColumn("cells", _once(F.split("line_text", ",")))
+        .withColumn("wanted", _once(F.transform("places", lambda place: F.trim(F.get(cells, place)))))
+        .withColumn("fault", _once(fault))
+        .withColumn("numbers", _once(F.when(F.col("fault").isNull(), as_numbers)))
+        .select(*lines.columns, "header_ok", "n_missing_columns", *named(values), reason.alias("reason"))
+    )
+
+
+def parse_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """The lines after the headers, with one bigint per wanted column and a ``reason`` that is null if good.
+
+    A file whose header does not name each wanted column exactly once has all its lines rejected.
+    """
+    parsed = _parse(lines, columns, spec).drop("header_ok", "n_missing_columns")
+    return parsed.where(F.col("line_no") > HEADER_LINE)
+
+
+def good_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+    """The typed rows of :func:`parse_sheets`."""
+    return parsed.where(F.col("reason").isNull()).select(*keep, *map(column, columns))
+
+
+def rejected_lines(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines that :func:`parse_sheets` could not read, as delivered, each with its reason."""
+    return parsed.where(F.col("reason").isNotNull()).drop(*columns)
+
+
+def audit_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Per file, whether its header is usable and how many of its lines are good, misshapen or hold bad values."""
+    is_data, reason = F.col("line_no") > HEADER_LINE, F.col("reason")
+    file = ["file_id", "header_ok", "n_missing_columns"]
+    verdicts = _parse(lines, columns, spec).select(*file, "line_no", reason).distinct()
+    return verdicts.groupBy(*file).agg(
+        F.count_if(is_data).alias("n_lines"),
+        F.count_if(is_data & reason.isNull()).alias("n_good"),
+        F.count_if(is_data & (reason == BAD_SHAPE)).alias("n_bad_shape"),
+        F.count_if(is_data & reason.isin(*BAD_VALUES)).alias("n_bad_value"),
+    )

@@ -1,0 +1,33 @@
+"""Reading input tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from riskloom.functions.columns import column, nan_as_null, require_columns
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a named table lies in a data folder: a Parquet file, or a folder of them."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named table of a data folder, with the columns that its files really have."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def conform(table: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their declared types, with NaN as null. Raises if one is missing."""
+    require_columns(table, schema.names, "The table")
+    return table.select(*[nan_as_null(table, f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Well-formed CSV files that share one header, such as a processed copy of an extract.
+
+    Header names are matched like those of extracts, and a cell that cannot be read fails the job. For
+    files with a banner, differing headers or bad lines, use :mod:`riskloom.sources.sheets`.
+    """
+    text = spark.read.csv(path, header=True, enforceSchema=False, nullValue="NaN", escape='"', mode="FAILFAST")
+    renamed = [column(name).alias(name.strip(" ").lower().replace(" ", "_")) for name in text.columns]
+    return conform(text.select(*renamed), schema)
