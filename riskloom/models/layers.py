@@ -1,0 +1,52 @@
+"""A feed-forward ReLU network whose weights are one flat vector, applied to one batch of rows at a time."""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+
+from riskloom.models.shards import sigmoid
+
+# Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
+MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+
+
+def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
+    """Uniform weights whose range suits each layer's size (Glorot and Bengio, 2010)."""
+    random = np.random.default_rng(seed)
+    return np.concatenate([random.uniform(-1, 1, (m + 1) * n) * np.sqrt(6 / (m + n)) for m, n in pairwise(sizes)])
+
+
+def as_layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Views of the vector as one matrix per layer, whose last row is the bias."""
+    ends = np.cumsum([(m + 1) * n for m, n in pairwise(sizes)])
+    return [part.reshape(-1, n) for part, n in zip(np.split(weights, ends[:-1]), sizes[1:])]
+
+
+def forward(layers: Sequence[np.ndarray], features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each layer's input, and each row's log-odds."""
+    inputs = [features]
+    for layer in layers[:-1]:
+        inputs.append(np.maximum(inputs[-1] @ layer[:-1] + layer[-1], 0))
+    return inputs, (inputs[-1] @ layers[-1][:-1] + layers[-1][-1]).ravel()
+
+
+def gradient(layers: Sequence[np.ndarray], features: np.ndarray, labels: np.ndarray, l2: float) -> np.ndarray:
+    """The gradient, per row, of the summed log loss plus ``l2 / 2`` times the squared weights but no bias."""
+    inputs, margins = forward(layers, features)
+    error = (sigmoid(margins) - labels)[:, None]
+    parts = []
+    for layer, seen in zip(reversed(layers), reversed(inputs)):
+        parts += [error.sum(axis=0), (seen.T @ error + l2 * layer[:-1]).ravel()]
+        if seen is not features:
+            error = (error @ layer[:-1].T) * (seen > 0)
+    return np.concatenate(parts[::-1]) / len(labels)
+
+
+def adam_step(state: np.ndarray, slope: np.ndarray, step: float, learning_rate: float) -> None:
+    """Update in place the rows of ``state``: weights, mean gradient and mean squared gradient."""
+    weights, mean, square = state
+    mean += (1 - MEAN_DECAY) * (slope - mean)
+    square += (1 - SQUARE_DECAY) * (slope**2 - square)
+    rate = learning_rate * np.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
+    weights -= rate * mean / (np.sqrt(square) + EPSILON)

@@ -1,0 +1,49 @@
+"""The linear baseline."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskloom.models.training import Fit, Learner, TrainingSet
+
+
+@dataclass(frozen=True)
+class Logistic(Learner):
+    """Minimises the class-balanced summed log loss plus ``l2 / 2`` times the sum of squared coefficients."""
+
+    l2: float = 1.0
+    max_iterations: int = 2000
+    tolerance: float = 1e-7
+
+    family = "logistic_regression"
+    method = "pyspark.ml.classification.LogisticRegression"
+    weighted = True
+
+    def fit(self, data: TrainingSet) -> Fit:
+        negative_weight, positive_weight = data.class_weights
+        rows = data.rows.select(
+            array_to_vector(F.col("features")).alias("features"),
+            F.col("y_true").alias("label"),
+            F.when(F.col("y_true") == 1, positive_weight).otherwise(negative_weight).alias("weight"),
+        )
+        # MLlib penalises the mean loss, so the penalty is divided by the total weight.
+        model = LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=self.l2 / data.n_rows,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        ).fit(rows)
+        parameters = {"coefficients": model.coefficients.toArray().tolist(), "intercept": model.intercept}
+        return Fit(parameters, {"objective": list(model.summary.objectiveHistory)})
+
+    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
+        terms = F.zip_with(features, F.lit(parameters["coefficients"]), lambda value, slope: value * slope)
+        margin = F.aggregate(terms, F.lit(parameters["intercept"]), lambda total, term: total + term)
+        return 1 / (1 + F.exp(-margin))

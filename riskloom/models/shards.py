@@ -1,0 +1,72 @@
+"""One training pass: every task reduces its shard of rows to a vector, and Spark adds the vectors up."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_SHARD_ROWS = 8_000
+MAX_SHARD_ROWS = 2_000_000
+# Vectors are added FAN_IN at a time on the executors until no more than FINAL_PARTS remain.
+FAN_IN = 32
+FINAL_PARTS = 16
+
+_PARTS_SCHEMA = "shard bigint, vector binary"
+
+
+def shard_count(n_rows: int) -> int:
+    """Shards grow in both size and number with the data. The cluster has no say, so fits are repeatable."""
+    rows_per_shard = min(max(64 * math.sqrt(n_rows), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+    return max(math.ceil(n_rows / rows_per_shard), 1)
+
+
+def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row each."""
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def log_losses(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, margins) - labels * margins
+
+
+def _part(shard: int, vector: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": [shard], "vector": [vector.tobytes()]})
+
+
+def _add(parts: pa.Table) -> np.ndarray:
+    """Adds in shard order, so the last digits do not depend on which task finished first."""
+    vectors = parts["vector"]
+    return sum(np.frombuffer(vectors[row].as_buffer()) for row in np.argsort(parts["shard"].to_numpy()))
+
+
+def _add_group(key: tuple, parts: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_part(key[0].as_py(), _add(parts))])
+
+
+def sum_over_shards(
+    rows: DataFrame, shards: int, reduce_shard: Callable[[Iterator[pa.RecordBatch], int], np.ndarray]
+) -> np.ndarray:
+    """The sum of ``reduce_shard(batches, shard_no)`` over the partitions of ``rows``.
+
+    The vectors' length is set by the model, not the data, and no process holds more than ``FAN_IN`` of
+    them. A task depends on its shard alone, so a lost one is simply run again.
+    """
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
+        yield _part(shard, reduce_shard(batches, shard))
+
+    parts = rows.mapInArrow(reduce_partition, _PARTS_SCHEMA)
+    while shards > FINAL_PARTS:
+        shards = math.ceil(shards / FAN_IN)
+        grouped = parts.withColumn("group", F.col("shard") % shards).groupBy("group")
+        parts = grouped.applyInArrow(_add_group, _PARTS_SCHEMA)
+    return _add(parts.toArrow())

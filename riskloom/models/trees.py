@@ -1,0 +1,51 @@
+"""Decision trees over binned features, applied to one batch of rows at a time."""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Tree(NamedTuple):
+    """Rows start in leaf 0. Split ``k``, a ``(leaf, feature, bin)``, moves the rows of ``leaf`` that reach
+    ``bin`` in ``feature`` to the new leaf ``k + 1``. ``values`` is what each leaf adds to the log-odds."""
+
+    splits: Sequence[Sequence[int]] = ()
+    values: Sequence[float] = (0.0,)
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        leaves = np.zeros(bins.shape[1], np.uint8)
+        for new_leaf, (leaf, feature, first_bin) in enumerate(self.splits, start=1):
+            moves = (leaves == leaf) & (bins[feature] >= first_bin)
+            np.maximum(leaves, moves.view(np.uint8) * new_leaf, out=leaves)
+        return leaves
+
+
+def to_bins(features: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """How many edges each value exceeds, as a matrix with one row per feature."""
+    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], np.uint8)
+
+
+def margins(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
+    """The log-odds that the trees add up to for each row."""
+    return sum((np.take(tree.values, tree.leaves(bins)) for tree in trees), np.zeros(bins.shape[1]))
+
+
+def add_to_histograms(
+    histograms: np.ndarray, trees: Sequence[Tree], bins: np.ndarray, amounts: np.ndarray, starts: np.ndarray
+) -> None:
+    """Add each kind of per-row amount to ``histograms[kind, leaf, slot]``, for the leaves of all trees in turn.
+
+    Slot 0 holds a leaf's total, and slot ``starts[f] + b`` its rows in bin ``b`` of feature ``f``. Bin 0 is
+    what remains, which spares the work for the many indicators that are 0.
+    """
+    features, rows = np.nonzero(bins > 0)
+    slots, entries = starts[features] + bins[features, rows], amounts[:, rows]
+    first, n_slots = 0, histograms.shape[2]
+    for tree in trees:
+        n_leaves, leaves = len(tree.values), tree.leaves(bins).astype(np.intp)
+        cells = (leaves * n_slots)[rows] + slots
+        for histogram, by_entry, by_row in zip(histograms[:, first : first + n_leaves], entries, amounts):
+            np.add.at(histogram.reshape(-1), cells, by_entry)
+            histogram[:, 0] += np.bincount(leaves, by_row, n_leaves)
+        first += n_leaves
