@@ -1,0 +1,58 @@
+"""Comparing model families, untuned, on the validation split."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from riskloom.functions.scores import CONFUSION_CELLS, decision
+from riskloom.models.catalog import COMPARED
+from riskloom.models.training import Learner
+from riskloom.operators.metrics import additive_metrics, precision_recall_curve, roc_curve
+from riskloom.operators.selection import leaderboard, metrics_long
+from riskloom.operators.splitting import SEED, require_alignment
+from riskloom.plans.trial import run_trial
+from riskloom.runtime import attach, pin
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+def compare(
+    table: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    out: Folder,
+    learners: Sequence[Learner] = COMPARED,
+    seed: int = SEED,
+) -> Published:
+    """Fit one learner per family and publish the models, predictions and curves. Returns the ranking."""
+    if len({learner.family for learner in learners}) < len(learners):
+        raise ValueError("A comparison takes one configuration per family; tune to try several")
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        trial = run_trial(table, splits, spec, folder, learners, seed)
+        ranking = pin(leaderboard(trial.results).orderBy("model_rank"))
+        by = ["model_name"]
+        scored = attach(trial.validation, ranking.select("run_id", *by), ["run_id"])
+        folder.write_reports(
+            {
+                "roc_points": lambda: roc_curve(scored, by),
+                "precision_recall_points": lambda: precision_recall_curve(scored, by),
+                "confusion": lambda: additive_metrics(scored, by).select(*by, *CONFUSION_CELLS),
+                "validation_predictions": lambda: scored.withColumn("y_pred", decision()),
+                "ranking": lambda: ranking,
+                "metrics_long": lambda: metrics_long(ranking, by),
+            }
+        )
+        ranked = ranking.collect()
+        models = {row.model_name: trial.candidates.models[row.run_id] for row in ranked}
+        for name, model in models.items():
+            model.save(folder / "models" / name)
+        summary = {
+            "winner": ranked[0].model_name,
+            "ranked_by": "validation pr_auc",
+            "n_train": ranked[0].n_train,
+            "n_validation": ranked[0].n_validation,
+            "models": {name: model.describe() for name, model in models.items()},
+        }
+        folder.write_document("summary.json", summary)
+    return Published(folder, ranking)

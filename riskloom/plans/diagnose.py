@@ -1,0 +1,62 @@
+"""Calibration, failure modes and hard cases on the validation split. No choice is made or changed here."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column
+from riskloom.operators import errors
+from riskloom.operators.calibration import calibration_table, score_histogram
+from riskloom.operators.splitting import VALIDATION, require_alignment, with_split
+from riskloom.plans.tune import read_lock, read_tuned_models
+from riskloom.runtime import local_table, pin
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+def diagnose(scored: DataFrame, runs: DataFrame, table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the diagnostics of logged scores at each run's locked threshold. Returns each run's errors."""
+    with out.new_version() as folder:
+        return Published(folder, _write_diagnostics(folder, scored, runs, table, spec))
+
+
+def diagnose_tuned(table: DataFrame, splits: DataFrame, spec: TableSpec, tuned: Folder, out: Folder) -> Published:
+    """Like :func:`diagnose` for the model that tuning locked, adding the training curves of all tuned models."""
+    tuned = tuned.current()
+    lock, models = read_lock(tuned), read_tuned_models(tuned)
+    require_alignment(table, splits, spec)
+    run = {"run_id": 1, "model_name": lock.learner.family, "locked_threshold": lock.threshold}
+    runs = local_table(out.spark, [run], "run_id bigint, model_name string, locked_threshold double")
+    scored = models[lock.learner.family].score(with_split(table, splits, spec, [VALIDATION]))
+    scored = scored.select(F.lit(1).cast("bigint").alias("run_id"), column(spec.id), "split", "y_true", "y_prob")
+    with out.new_version() as folder:
+        folder.write_document("training_curves.json", {name: model.curves_document() for name, model in models.items()})
+        return Published(folder, _write_diagnostics(folder, scored, runs, table, spec))
+
+
+def _write_diagnostics(
+    folder: Folder, scored: DataFrame, runs: DataFrame, table: DataFrame, spec: TableSpec
+) -> DataFrame:
+    if not spec.segments:
+        raise ValueError("Diagnostics need at least one column in the spec's segments")
+    by, segment = ["run_id"], spec.segments[0]
+    # The one large join is stored, and every report reads only the columns that it needs from it.
+    outcomes = errors.with_outcomes(scored.where(F.col("split") == VALIDATION), runs)
+    outcomes = folder.write_parquet("predictions_with_errors", errors.with_attributes(outcomes, table, spec))
+    counts = pin(errors.outcome_counts(outcomes, [*by, column(segment)]))
+    folder.write_reports(
+        {
+            "score_box_by_outcome": lambda: errors.score_box_by_outcome(outcomes, by),
+            "calibration": lambda: calibration_table(outcomes, by),
+            "score_histogram": lambda: score_histogram(outcomes, by),
+            "segment_error_rates": lambda: errors.segment_error_rates(outcomes, by, spec),
+            "top_false_positives": lambda: errors.most_confident(outcomes, by, spec.id, "FP"),
+            "top_false_negatives": lambda: errors.most_confident(outcomes, by, spec.id, "FN"),
+            "confusion": lambda: errors.add_up(counts, by),
+        }
+    )
+    totals = errors.error_summary(counts, by, segment).withColumnRenamed("n", "n_validation")
+    summary = pin(runs.select(*by, "model_name", "locked_threshold").join(totals, by))
+    worst = errors.worst_segments(counts, by, segment)
+    nested = F.sort_array(F.collect_list(F.struct(*map(column, worst.drop(*by).columns)))).alias("worst_segments")
+    folder.write_json("summary", summary.join(worst.groupBy(*by).agg(nested), by))
+    return summary

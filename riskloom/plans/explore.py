@@ -1,0 +1,89 @@
+"""Getting to know a labelled table before anything is fitted.
+
+Both stages describe whatever rows they are given. Pass only the train rows to keep the held-out ones unseen.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.operators import correlation, label_rates, numeric_features, profiling
+from riskloom.runtime import concurrently, pin, records
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+TOP_FINDINGS = 10
+
+
+def profile(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the table's profile, which is returned, with a summary of each column and a preview."""
+    spec.check(table)
+    reports = {
+        "column_summary": lambda: profiling.column_summary(table),
+        "preview": lambda: profiling.preview(table, spec.id),
+    }
+    with out.new_version() as folder:
+        summary, _ = concurrently(
+            out.spark, lambda: pin(profiling.table_profile(table, spec)), lambda: folder.write_reports(reports)
+        )
+        folder.write_document("profile.json", {**records(summary)[0], "columns": dict(table.dtypes)})
+    return Published(folder, summary)
+
+
+def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the class, code, distribution and correlation tables, and return the main findings."""
+    spec.check(table)
+    label = spec.label
+    imbalance, strays, described, correlations = concurrently(
+        out.spark,
+        lambda: pin(profiling.imbalance_summary(table, label)),
+        lambda: pin(label_rates.unexpected_codes(table, spec.documented_codes)),
+        lambda: pin(numeric_features.describe(table, spec.numeric)),
+        lambda: pin(correlation.label_correlations(table, spec.features, label)),
+    )
+    strongest = correlations.where(F.col("feature_rank") <= TOP_FINDINGS)
+    skewed = numeric_features.most_skewed(described, TOP_FINDINGS)
+    with out.new_version() as folder:
+        folder.write_reports(
+            {
+                "class_box_stats": lambda: numeric_features.class_box_stats(table, spec.key_features, label),
+                "class_histograms": lambda: numeric_features.class_histograms(table, spec.key_features, label),
+                "summary_by_class": lambda: numeric_features.summary_by_class(table, spec.numeric, label),
+                "top_correlation_matrix": lambda: correlation.top_correlation_matrix(table, correlations, label),
+                "rate_by_code": lambda: label_rates.rate_by_code(table, list(spec.documented_codes), label),
+                "rate_by_status": lambda: label_rates.rate_by_status(table, spec.status_columns, label),
+                "rate_by_band": lambda: label_rates.rate_by_band(table, spec.bands, label),
+                "class_imbalance": lambda: imbalance,
+                "unexpected_codes": lambda: strays,
+                "numeric_diagnostics": lambda: described,
+                "most_outliers": lambda: numeric_features.most_outliers(described),
+                "label_correlations": lambda: correlations,
+            }
+        )
+        document = {
+            "class_imbalance": records(imbalance)[0],
+            "unexpected_codes": records(strays.orderBy("feature", "code")),
+            "top_correlations": records(strongest.orderBy("feature_rank")),
+            "most_skewed": records(skewed.orderBy("feature_rank")),
+        }
+        folder.write_document("findings.json", document)
+    return Published(folder, _findings(imbalance, strays, strongest, skewed))
+
+
+def _findings(imbalance: DataFrame, strays: DataFrame, strongest: DataFrame, skewed: DataFrame) -> DataFrame:
+    """The findings as one long table of ``section``, ``item``, ``value`` and ``item_rank``."""
+
+    def section(name: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
+        rank = F.col("feature_rank") if "feature_rank" in rows.columns else F.lit(None).cast("int")
+        picked = rows.select(F.lit(name), item, F.col(value).cast("double"), rank)
+        return picked.toDF("section", "item", "value", "item_rank")
+
+    balance = imbalance.unpivot([], ["n_samples", "positive_rate", "majority_class", "majority_accuracy"], "item", "value")
+    sections = [
+        section("imbalance", balance, F.col("item"), "value"),
+        section("unexpected_code", strays, F.concat_ws("_", "feature", "code"), "code"),
+        section("correlation", strongest, F.col("feature"), "correlation"),
+        section("skew", skewed, F.col("feature"), "skew"),
+    ]
+    return reduce(DataFrame.unionByName, sections)

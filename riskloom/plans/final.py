@@ -1,0 +1,80 @@
+"""Refitting the locked configuration, testing it once, and putting it to work."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column, require_columns
+from riskloom.functions.scores import CONFUSION_CELLS
+from riskloom.models.catalog import Lock
+from riskloom.models.fitted import FittedModel, fit_model
+from riskloom.operators.metrics import classification_metrics, precision_recall_curve, roc_curve
+from riskloom.operators.splitting import FIT_SETS, SEED, TEST, require_alignment, with_split
+from riskloom.plans.tune import read_lock
+from riskloom.runtime import pin, records
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+def _refit(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpec, lock: Lock, seed: int) -> FittedModel:
+    """Learn preparation, class weights and model anew from train and validation together, and save them."""
+    model = fit_model(with_split(table, splits, spec, FIT_SETS["refit"]), spec, lock.learner, seed)
+    model = replace(model, threshold=lock.threshold)
+    model.save(folder / "model")
+    return model
+
+
+def refit_and_test(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, lock_source: Folder, out: Folder, seed: int = SEED
+) -> Published:
+    """Publish the refitted model with its test metrics and curves. Returns the test predictions."""
+    lock = read_lock(lock_source)
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        model = _refit(folder, table, splits, spec, lock, seed)
+        scored = model.score(with_split(table, splits, spec, [TEST])).select(
+            column(spec.id),
+            F.lit(lock.learner.family).alias("model_name"),
+            "y_true",
+            "y_prob",
+            F.lit(float(lock.threshold)).alias("locked_threshold"),
+            "y_pred",
+        )
+        scored, by = folder.write_parquet("test_predictions", scored), ["model_name"]
+        metrics = pin(classification_metrics(scored, by, lock.threshold))
+        folder.write_reports(
+            {
+                "roc_points": lambda: roc_curve(scored, by),
+                "precision_recall_points": lambda: precision_recall_curve(scored, by),
+                "test_metrics": lambda: metrics,
+                "confusion": lambda: metrics.select(*by, *CONFUSION_CELLS),
+            }
+        )
+        summary = {**model.describe(), "fitted_on": FIT_SETS["refit"], "test": next(iter(records(metrics)), None)}
+        folder.write_document("summary.json", summary)
+    return Published(folder, scored)
+
+
+def publish_model(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, lock: Lock, out: Folder, seed: int = SEED
+) -> Folder:
+    """Publish the refitted model for scoring, without looking at the test split."""
+    with out.new_version() as folder:
+        _refit(folder, table, splits, spec, lock, seed)
+    return folder
+
+
+def read_model(saved: Folder) -> FittedModel:
+    """The model, with its preparation and threshold, in the current version of a folder."""
+    return FittedModel.load(saved.current() / "model")
+
+
+def score_records(records_to_score: DataFrame, keys: Sequence[str], saved: Folder, out: Folder) -> Published:
+    """Publish ``scores``: the keys, ``y_prob`` and ``y_pred`` of each record. Repeated records count once."""
+    require_columns(records_to_score, keys, "The table to score")
+    # Copies get the same score, so they are removed afterwards, when there is far less to shuffle.
+    scored = read_model(saved).score(records_to_score).select(*map(column, keys), "y_prob", "y_pred").distinct()
+    with out.new_version() as folder:
+        return Published(folder, folder.write_parquet("scores", scored))

@@ -1,0 +1,41 @@
+"""From delivered extracts to a typed, current table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from riskloom.operators.merging import apply_corrections, latest_per_key
+from riskloom.runtime import cached, concurrently
+from riskloom.sources.folders import Folder, Published
+from riskloom.sources.sheets import good_rows, parse_sheets, rejected_lines
+from riskloom.spec import TableSpec
+
+# Of several lines for one key, the greatest in these columns is the most recent.
+DELIVERY_ORDER = ("sent_at", "file_id", "line_no")
+
+
+def load_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec, out: Folder) -> Published:
+    """Publish the good lines as the typed table ``accounts``, and the others as ``quarantine``.
+
+    ``lines`` is a stored table of lines or comes from ``read_sheet_files``. Repeated lines count once.
+    """
+    with out.new_version() as folder, cached(parse_sheets(lines, columns, spec)) as parsed:
+        loaded, _ = concurrently(
+            out.spark,
+            lambda: folder.write_parquet("accounts", good_rows(parsed, columns).distinct()),
+            lambda: folder.write_parquet("quarantine", rejected_lines(parsed, columns).distinct()),
+        )
+    return Published(folder, loaded)
+
+
+def merge_sheets(table: DataFrame, lines: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish ``accounts``: the table with each key's most recent good line put in its place.
+
+    ``table`` may be this job's own earlier output.
+    """
+    spec.check(table)
+    table = table.drop("merge_result")
+    delivered = good_rows(parse_sheets(lines, table.columns, spec), table.columns, keep=DELIVERY_ORDER)
+    merged = apply_corrections(table, latest_per_key(delivered, spec.id, DELIVERY_ORDER), spec.id)
+    with out.new_version() as folder:
+        return Published(folder, folder.write_parquet("accounts", merged))

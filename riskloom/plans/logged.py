@@ -1,0 +1,68 @@
+"""Jobs on scores that earlier runs logged, which fit nothing themselves."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.scores import CONFUSION_CELLS, decision, has_score
+from riskloom.operators.metrics import additive_metrics, with_locked_threshold
+from riskloom.operators.selection import tuned_ranking, validation_results
+from riskloom.operators.splitting import TEST, VALIDATION
+from riskloom.operators.thresholds import (
+    best_thresholds,
+    decision_sweep,
+    default_and_tuned,
+    side_by_side,
+    threshold_sweep,
+)
+from riskloom.runtime import attach, pin
+from riskloom.sources.folders import Folder, Published
+
+
+def export_predictions(scored: DataFrame, runs: DataFrame, out: Folder) -> Published:
+    """Publish scores and their decisions as CSV, one folder per run and split, and return them as read back."""
+    rows = with_locked_threshold(scored.where(has_score()), runs).distinct()
+    rows = rows.select(
+        *scored.columns,
+        decision().alias("y_pred_default"),
+        "locked_threshold",
+        decision(F.col("locked_threshold")).alias("y_pred_locked"),
+    )
+    with out.new_version() as folder:
+        folder.write_csv("predictions", rows, ["run_id", "split"])
+    return Published(folder, folder.read_csv("predictions", rows.schema))
+
+
+def report_tuning_gain(scored: DataFrame, out: Folder) -> Published:
+    """Publish each run's validation metrics at 0.5 and at its best threshold, in long (returned) and wide form."""
+    by = ["run_id"]
+    compared = pin(default_and_tuned(threshold_sweep(scored.where(F.col("split") == VALIDATION), by), by))
+    with out.new_version() as folder:
+        folder.write_reports({"long": lambda: compared, "wide": lambda: side_by_side(compared, by)})
+    return Published(folder, compared)
+
+
+def lock_best_run(scored: DataFrame, register: DataFrame, out: Folder) -> Published:
+    """Publish a nested summary of each family's best run and threshold, and return its ranking as read back."""
+    ranking = tuned_ranking(validation_results(scored, register), scored)
+    family = F.struct("model_rank", *ranking.drop("model_rank").columns)
+    summary = ranking.agg(
+        F.min_by(F.struct("model_name", "run_id", "params_json", "threshold"), "model_rank").alias("winner"),
+        F.sort_array(F.collect_list(family)).alias("families"),
+    )
+    with out.new_version() as folder:
+        folder.write_json("summary", summary)
+    stored = folder.read_json("summary", summary.schema)
+    return Published(folder, stored.select(F.inline("families")).select(*ranking.columns))
+
+
+def measure_held_out(scored: DataFrame, out: Folder) -> Published:
+    """Publish each run's best validation threshold as a lock, then return its test metrics at the saved value."""
+    by, split = ["run_id"], F.col("split")
+    chosen = best_thresholds(decision_sweep(scored.where(split == VALIDATION), by), by, ["f1"])
+    chosen = chosen.select(*by, "threshold", F.col("f1").alias("validation_f1"))
+    with out.new_version() as folder:
+        folder.write_json("lock", chosen)
+    tested = attach(scored.where(split == TEST), folder.read_json("lock", chosen.schema), by)
+    metrics = additive_metrics(tested, chosen.columns, F.col("threshold"))
+    shown = [*chosen.columns, *CONFUSION_CELLS, "precision", "recall", "f1", "balanced_accuracy"]
+    return Published(folder, metrics.select(*shown))

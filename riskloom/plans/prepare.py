@@ -1,0 +1,117 @@
+"""Splitting a labelled table and freezing its feature preparation, for later stages to pick up."""
+
+from dataclasses import asdict
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column
+from riskloom.operators.preparation import Preparation, Preparer, audit, prepared_columns
+from riskloom.operators.profiling import preview
+from riskloom.operators.splitting import (
+    SEED,
+    SPLITS,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    SplitShares,
+    require_alignment,
+    split_summary,
+    stratified_split,
+    with_split,
+)
+from riskloom.runtime import concurrently, pin, records
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+def _write_splits(folder: Folder, splits: DataFrame, spec: TableSpec) -> DataFrame:
+    return folder.write_parquet("splits", splits.select(column(spec.id), "y_true", "split"), ["split"])
+
+
+def _draw_splits(folder: Folder, table: DataFrame, spec: TableSpec, shares: SplitShares, seed: int) -> DataFrame:
+    """Write a fresh split and check what was written, so that a row without a split fails the job."""
+    splits = _write_splits(folder, stratified_split(table, spec, shares, seed), spec)
+    require_alignment(table, splits, spec)
+    return splits
+
+
+def write_preparation(folder: Folder, preparation: Preparation) -> None:
+    """Save the rules, and the prepared features' names in order."""
+    folder.write_document("preparation.json", preparation.to_document())
+    folder.write_lines("feature_names.txt", preparation.feature_names())
+
+
+def read_preparation(saved: Folder) -> Preparation:
+    """The preparation in the current version of a folder."""
+    return Preparation.from_document(saved.current().read_document("preparation.json"))
+
+
+def read_splits(saved: Folder) -> DataFrame:
+    """The split in the current version of a folder."""
+    return saved.current().read_parquet("splits")
+
+
+def split(
+    table: DataFrame, spec: TableSpec, out: Folder, shares: SplitShares = SplitShares(), seed: int = SEED
+) -> Published:
+    """Publish and return a fresh stratified split."""
+    with out.new_version() as folder:
+        return Published(folder, _draw_splits(folder, table, spec, shares, seed))
+
+
+def split_and_prepare(
+    table: DataFrame, spec: TableSpec, out: Folder, shares: SplitShares = SplitShares(), seed: int = SEED
+) -> Published:
+    """Publish a fresh split and the preparation learned from its train rows. Returns a summary per split."""
+    spec.check(table)
+    with out.new_version() as folder:
+        splits = _draw_splits(folder, table, spec, shares, seed)
+        return Published(folder, _prepare(folder, table, splits, spec, {"seed": seed, "shares": asdict(shares)}))
+
+
+def adopt_and_prepare(table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Like :func:`split_and_prepare`, for a split that was drawn earlier."""
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        return Published(folder, _prepare(folder, table, _write_splits(folder, splits, spec), spec, {}))
+
+
+def _prepare(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpec, draw: dict[str, Any]) -> DataFrame:
+    train = with_split(table, splits, spec, [TRAIN])
+    preparation = Preparer(spec).fit(train)
+    audited, sizes, _ = concurrently(
+        folder.spark,
+        lambda: audit(with_split(table, splits, spec), preparation, spec),
+        lambda: pin(split_summary(splits)),
+        lambda: folder.write_csv("train_preview", prepared_columns(preview(train, spec.id), preparation, spec.id)),
+    )
+    roles = {"id": spec.id, "label": spec.label, "numeric": spec.numeric, "codes": spec.codes}
+    write_preparation(folder, preparation)
+    folder.write_document("split_summary.json", {**draw, "splits": records(sizes)})
+    folder.write_document("preparation_summary.json", {"columns": roles, "fitted_on": TRAIN, "splits": records(audited)})
+    shapes = audited.rollup("split").agg(F.sum("n_missing").alias("n_missing"), F.max("n_features").alias("n_features"))
+    return sizes.drop("row_share").join(shapes.fillna({"split": "overall"}), "split")
+
+
+def prepare_held_out(table: DataFrame, spec: TableSpec, saved: Folder) -> DataFrame:
+    """Key, ``split`` and ``features`` of the validation and test rows, from saved files and learning nothing."""
+    version = saved.current()
+    splits = read_splits(version)
+    require_alignment(table, splits, spec)
+    held_out = with_split(table, splits, spec, [VALIDATION, TEST])
+    return read_preparation(version).transform(held_out).select(column(spec.id), "split", "features")
+
+
+def store_model_inputs(table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish each row's key, split, label and raw features, in one folder per split."""
+    with out.new_version() as folder:
+        return Published(folder, folder.write_parquet("inputs", with_split(table, splits, spec), ["split"]))
+
+
+def read_model_inputs(saved: Folder, split_name: str) -> DataFrame:
+    """One split of :func:`store_model_inputs`. The other splits' rows are not scanned."""
+    if split_name not in SPLITS:
+        raise ValueError(f"Unknown split {split_name!r}; choose from {', '.join(SPLITS)}")
+    return saved.current().read_parquet("inputs").where(F.col("split") == split_name)

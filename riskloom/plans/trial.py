@@ -1,0 +1,65 @@
+"""Fitting learners on the train split and measuring them on validation. Test rows are never read."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.scores import TEN_METRICS
+from riskloom.models.fitted import Candidates, FittedModel, fit_model
+from riskloom.models.training import Learner
+from riskloom.operators.selection import rank_configs, train_and_validation
+from riskloom.operators.splitting import SEED, TRAIN, VALIDATION, with_split
+from riskloom.runtime import pin
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+class Trial(NamedTuple):
+    """Fitted candidates, their stored validation scores, and their register with metrics.
+
+    In ``results`` the ten validation metrics have their plain names, and the train ones start ``train_``.
+    """
+
+    candidates: Candidates
+    validation: DataFrame
+    results: DataFrame
+
+
+def run_trial(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, folder: Folder, learners: Sequence[Learner], seed: int
+) -> Trial:
+    """Fit and measure the learners, keeping their train and validation scores in ``folder``."""
+    candidates = Candidates.fit(with_split(table, splits, spec, [TRAIN]), spec, learners, seed)
+    rows = with_split(table, splits, spec, [TRAIN, VALIDATION])
+    scores = folder.write_parquet("scores", candidates.score(rows, spec.id), ["split"])
+    plain_names = {"validation_n": "n_validation"} | {f"validation_{name}": name for name in TEN_METRICS}
+    metrics = train_and_validation(scores, ["run_id"]).drop("train_n").withColumnsRenamed(plain_names)
+    results = pin(candidates.register(folder.spark).join(metrics, "run_id"))
+    if results.isEmpty():
+        raise ValueError("Models cannot be compared without validation rows")
+    return Trial(candidates, scores.where(F.col("split") == VALIDATION), results)
+
+
+def search(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder, learners: Sequence[Learner], seed: int = SEED
+) -> Published:
+    """Publish and return every configuration's settings, metrics and rank, and save each family's first."""
+    with out.new_version() as folder:
+        trial = run_trial(table, splits, spec, folder, learners, seed)
+        ranked = pin(rank_configs(trial.results))
+        folder.write_csv("search_results", ranked)
+        for best in ranked.where(F.col("config_rank") == 1).collect():
+            trial.candidates.models[best.run_id].save(folder / "models" / best.model_name)
+    return Published(folder, ranked)
+
+
+def fit_on_train(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder, learner: Learner, seed: int = SEED
+) -> FittedModel:
+    """Fit one learner on the train split, and publish it with its settings and training curves."""
+    model = fit_model(with_split(table, splits, spec, [TRAIN]), spec, learner, seed)
+    with out.new_version() as folder:
+        model.save(folder / "model")
+    return model

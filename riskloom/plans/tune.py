@@ -1,0 +1,88 @@
+"""Choosing each family's configuration and threshold on the validation split, and locking the winner."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.scores import decision
+from riskloom.models.catalog import SEARCHED, Lock
+from riskloom.models.fitted import Candidates, FittedModel
+from riskloom.models.training import Learner
+from riskloom.operators.selection import rank_configs, tuned_ranking
+from riskloom.operators.splitting import SEED, require_alignment
+from riskloom.operators.thresholds import best_thresholds, default_and_tuned, side_by_side, threshold_sweep
+from riskloom.plans.trial import run_trial
+from riskloom.runtime import attach, pin, records
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+LOCK_FILE = "lock.json"
+
+
+def tune(
+    table: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    out: Folder,
+    learners: Sequence[Learner] = SEARCHED,
+    seed: int = SEED,
+) -> Published:
+    """Publish the search, each family's best model and the lock. Returns one row per family."""
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        trial = run_trial(table, splits, spec, folder, learners, seed)
+        ranking = tuned_ranking(trial.results, trial.validation).withColumn("is_locked", F.col("model_rank") == 1)
+        ranking = pin(ranking.join(trial.results.select("run_id", "n_validation"), "run_id"))
+        by = ["model_name"]
+        scored = attach(trial.validation, ranking.select("run_id", *by, "threshold"), ["run_id"])
+        sweep = pin(threshold_sweep(scored, by))
+        decisions = {"y_pred_default": decision(), "y_pred_tuned": decision(F.col("threshold"))}
+        folder.write_reports(
+            {
+                "validation_predictions": lambda: scored.withColumns(decisions),
+                "search_results": lambda: rank_configs(trial.results),
+                "threshold_sweep": lambda: sweep,
+                "default_vs_tuned": lambda: default_and_tuned(sweep, by),
+                "default_vs_tuned_wide": lambda: side_by_side(default_and_tuned(sweep, by), by),
+                "ranking": lambda: ranking,
+            }
+        )
+        _save_choices(folder, trial.candidates, ranking, best_thresholds(sweep, by))
+    return Published(folder, ranking)
+
+
+def _save_choices(folder: Folder, candidates: Candidates, ranking: DataFrame, thresholds: DataFrame) -> None:
+    """Save each family's best model at its threshold, and write the lock of the first-ranked one."""
+    choices, locks = records(thresholds), []
+    families: dict[str, Any] = {}
+    for best in ranking.orderBy("model_rank").collect():
+        model = replace(candidates.models[best.run_id], threshold=best.threshold)
+        model.save(folder / "models" / best.model_name)
+        locks.append(Lock(model.learner, model.threshold).to_document())
+        by_criterion = {row["criterion"]: row for row in choices if row["model_name"] == best.model_name}
+        families[best.model_name] = {**locks[-1], "config_idx": best.config_idx, "best_by": by_criterion}
+    rules = {"model_chosen_by": "validation pr_auc", "threshold_chosen_by": "validation f1"}
+    folder.write_document(LOCK_FILE, {**locks[0], **rules, "families": families})
+
+
+def publish_lock(lock: Lock, out: Folder) -> Folder:
+    """Publish a lock that was decided without this stage."""
+    with out.new_version() as folder:
+        folder.write_document(LOCK_FILE, lock.to_document())
+    return folder
+
+
+def read_lock(source: Folder) -> Lock:
+    """The lock in a JSON file, or in the current version of a folder that one was published to."""
+    if source.is_file():
+        return Lock.from_document(source.parent.read_document(source.name))
+    return Lock.from_document(source.current().read_document(LOCK_FILE))
+
+
+def read_tuned_models(tuned: Folder) -> dict[str, FittedModel]:
+    """Each family's best model, as fitted on the train split."""
+    version = tuned.current()
+    return {name: FittedModel.load(version / "models" / name) for name in version.read_document(LOCK_FILE)["families"]}

@@ -1,0 +1,56 @@
+"""Streams over logged scores. They keep sums, whose size does not depend on how many scores arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from riskloom.functions.columns import column
+from riskloom.operators import errors
+from riskloom.operators.metrics import additive_metrics, with_locked_threshold
+from riskloom.operators.splitting import VALIDATION
+from riskloom.operators.thresholds import best_thresholds, grid_counts, sweep_counts
+from riskloom.sources.folders import Folder
+from riskloom.spec import TableSpec
+from riskloom.streaming.live_table import LiveTable, keep_report
+from riskloom.streaming.runner import start
+
+
+def metrics_stream(scores: DataFrame, runs: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
+    """Keep the confusion counts, decision metrics and losses of every run and split at its locked threshold."""
+    metrics = additive_metrics(with_locked_threshold(scores, runs), ["run_id", "split"], F.col("locked_threshold"))
+    return keep_report(metrics, lambda rows: rows, out, every)
+
+
+def threshold_stream(scores: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
+    """Keep each run's best F1 threshold over all its validation scores so far."""
+    by = ["run_id"]
+    counts = grid_counts(scores.where(F.col("split") == VALIDATION), by)
+    return keep_report(counts, lambda rows: best_thresholds(sweep_counts(rows, by), by, ["f1"]), out, every)
+
+
+def segment_table(segment: str, out: Folder) -> LiveTable:
+    """The table of :func:`segment_stream`."""
+    return LiveTable(out, lambda counts: errors.add_up(counts, ["run_id", segment]))
+
+
+def segment_stream(
+    scores: DataFrame,
+    runs: DataFrame,
+    table: DataFrame,
+    spec: TableSpec,
+    segment: str,
+    out: Folder,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep each run's validation confusion counts by one of the spec's segments in the static ``table``.
+
+    Each batch is joined as a batch job, where adaptive execution can split a hot key or broadcast a small
+    batch; inside a streaming aggregation it could do neither.
+    """
+    totals = segment_table(segment, out)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        outcomes = errors.with_attributes(errors.with_outcomes(batch, runs), table, spec)
+        totals.upsert(errors.outcome_counts(outcomes, ["run_id", column(segment)]), batch_id)
+
+    return start(scores.where(F.col("split") == VALIDATION).writeStream.foreachBatch(add_batch), out, every)

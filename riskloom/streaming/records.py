@@ -1,0 +1,80 @@
+"""Streams over unlabelled records, which may arrive late, twice or out of order.
+
+No record is dropped for being late, so there is no watermark: the streams that count each ``record_id``
+once remember all that they have seen, on the executors' disks.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from riskloom.functions.columns import column
+from riskloom.operators.input_quality import InputBaseline, daily_counts, daily_report
+from riskloom.operators.merging import latest_per_key
+from riskloom.operators.preparation import Preparer
+from riskloom.plans.final import read_model
+from riskloom.plans.prepare import read_preparation, write_preparation
+from riskloom.sources.folders import Folder
+from riskloom.spec import TableSpec
+from riskloom.streaming.live_table import LiveTable, keep_report
+from riskloom.streaming.runner import start, state_on_disk
+
+RECORD_KEY = "record_id"
+
+
+def _frozen(out: Folder, save: Callable[[Folder], None]) -> Folder:
+    """What ``save`` wrote before the stream's first start. Restarts use it too, and learn nothing anew."""
+    frozen = out / "frozen"
+    if frozen.find_current() is None:
+        with frozen.new_version() as folder:
+            save(folder)
+    return frozen.current()
+
+
+def _append(rows: DataFrame, out: Folder, every: str | None) -> StreamingQuery:
+    with state_on_disk(out.spark):
+        return start(rows.writeStream.format("parquet").option("path", (out / "table").path), out, every)
+
+
+def read_appended(out: Folder) -> DataFrame:
+    """The committed rows of :func:`score_stream` or :func:`prepare_stream`."""
+    return out.read_parquet("table")
+
+
+def score_stream(
+    records: DataFrame, saved_model: Folder, spec: TableSpec, out: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Append each new record's ``y_prob`` and ``y_pred``, from the model as it was at the first start."""
+    model = read_model(_frozen(out, lambda folder: read_model(saved_model).save(folder / "model")))
+    scored = model.score(records.dropDuplicates([RECORD_KEY]))
+    return _append(scored.select(RECORD_KEY, column(spec.id), "y_prob", "y_pred"), out, every)
+
+
+def prepare_stream(
+    records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Append each new record's ``features``, by the rules learned from ``train`` at the first start."""
+    preparation = read_preparation(_frozen(out, lambda folder: write_preparation(folder, Preparer(spec).fit(train))))
+    prepared = preparation.transform(records.dropDuplicates([RECORD_KEY]))
+    return _append(prepared.select(RECORD_KEY, column(spec.id), "features"), out, every)
+
+
+def latest_table(spec: TableSpec, out: Folder) -> LiveTable:
+    """The table of :func:`latest_stream`."""
+    return LiveTable(out, lambda rows: latest_per_key(rows, spec.id, ["observed_at", RECORD_KEY]))
+
+
+def latest_stream(records: DataFrame, spec: TableSpec, out: Folder, every: str | None = None) -> StreamingQuery:
+    """Keep each key's most recently observed record. The stored table is the only state."""
+    return start(records.writeStream.foreachBatch(latest_table(spec, out).upsert), out, every)
+
+
+def quality_stream(
+    records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Keep each day's counts of missing values and of values that are unusual against ``train``."""
+    frozen = _frozen(out, lambda folder: folder.write_document("baseline.json", InputBaseline.learn(train, spec)._asdict()))
+    baseline = InputBaseline(**frozen.read_document("baseline.json"))
+    with state_on_disk(out.spark):
+        return keep_report(daily_counts(records.dropDuplicates([RECORD_KEY]), baseline), daily_report, out, every)

@@ -1,0 +1,49 @@
+"""Reading a table as a stream, and starting a query that can be stopped and resumed."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from riskloom.sources.folders import Folder
+
+# Keeps state on the executors' disks and checkpoints only its changes.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there later. A single file works too."""
+    source = Folder(spark, path)
+    if source.is_file():
+        # Spark watches only folders and patterns, so the file is named by a pattern that matches it alone.
+        source = source.parent / f"{{{source.name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+
+
+def start(writer: DataStreamWriter, out: Folder, every: str | None) -> StreamingQuery:
+    """Start or resume from the checkpoint in ``out``.
+
+    With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught up.
+    """
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", (out / "checkpoint").path).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block may hold more state than fits in memory, unless the session says otherwise."""
+    unset = [key for key in DISK_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, DISK_STATE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
