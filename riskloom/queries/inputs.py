@@ -1,0 +1,26 @@
+"""The inputs that several named jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.cards import ACCOUNTS
+from riskloom.operators.splitting import VALIDATION, with_split
+from riskloom.sources.tables import read_table
+
+BY_RUN = ["run_id"]
+BY_RUN_AND_SPLIT = ["run_id", "split"]
+
+
+def accounts_and_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The labelled accounts and the split that modelling jobs work with."""
+    return read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "saved_splits")
+
+
+def accounts_in(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    """The accounts of the named splits, or of all, as id, ``split``, ``y_true`` and features."""
+    return with_split(*accounts_and_splits(spark, data_dir), ACCOUNTS, splits)
+
+
+def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that runs logged for their validation accounts."""
+    return read_table(spark, data_dir, "predictions").where(F.col("split") == VALIDATION)
