@@ -35,7 +35,7 @@ def equal_width_bin(value: Column, start: Column, width: Column, bins: int) -> C
     return among(0, bins - 1)
 
 
-def magnitude_cell(value: Column, resolution: int = 64) -> Column:
+def magnitude_cell(value: Column, resolution: int = 128) -> Column:
     """A key shared by the values of one sign that agree to about one part in ``resolution``.
 
     Cells are intervals, need no knowledge of the data, and are bounded in number by the range of a double.

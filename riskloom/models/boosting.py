@@ -164,8 +164,8 @@ def _measure(
             loss += np.bincount(held_out, weights * log_losses(margin, labels), 2)
             weight += np.bincount(held_out, weights, 2)
             p = sigmoid(margin)
-            amounts = np.array([weights * (p - labels), weights * p * (1 - p), np.ones_like(p)]) * ~held_out
-            add_to_histograms(histograms, growing, bins, amounts, starts)
+            amounts = np.array([weights * (p - labels), weights * p * (1 - p), np.ones_like(p)])
+            add_to_histograms(histograms, growing, bins.compress(~held_out, 1), amounts.compress(~held_out, 1), starts)
         return vector
 
     loss, weight, histograms = views(sum_over_shards(rows, data.shards, reduce_shard))

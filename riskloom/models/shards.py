@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 MIN_SHARD_ROWS = 8_000
 MAX_SHARD_ROWS = 2_000_000
@@ -15,7 +16,7 @@ MAX_SHARD_ROWS = 2_000_000
 FAN_IN = 32
 FINAL_PARTS = 16
 
-_PARTS_SCHEMA = "shard bigint, vector binary"
+_PARTS_SCHEMA = StructType([StructField("shard", LongType()), StructField("vector", BinaryType())])
 
 
 def shard_count(n_rows: int) -> int:

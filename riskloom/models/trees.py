@@ -23,7 +23,10 @@ class Tree(NamedTuple):
 
 def to_bins(features: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """How many edges each value exceeds, as a matrix with one row per feature."""
-    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], np.uint8)
+    bins = np.empty(features.shape[::-1], np.uint8)
+    for feature, (cuts, values) in enumerate(zip(edges, features.T)):
+        bins[feature] = values > cuts[0] if len(cuts) == 1 else np.searchsorted(cuts, values)
+    return bins
 
 
 def margins(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
@@ -39,12 +42,14 @@ def add_to_histograms(
     Slot 0 holds a leaf's total, and slot ``starts[f] + b`` its rows in bin ``b`` of feature ``f``. Bin 0 is
     what remains, which spares the work for the many indicators that are 0.
     """
-    features, rows = np.nonzero(bins > 0)
-    slots, entries = starts[features] + bins[features, rows], amounts[:, rows]
+    filled = [np.flatnonzero(values > 0) for values in bins]
+    slots = np.concatenate([start + values[rows] for start, values, rows in zip(starts, bins, filled)])
+    rows = np.concatenate(filled)
+    entries = amounts.take(rows, axis=1)
     first, n_slots = 0, histograms.shape[2]
     for tree in trees:
         n_leaves, leaves = len(tree.values), tree.leaves(bins).astype(np.intp)
-        cells = (leaves * n_slots)[rows] + slots
+        cells = (leaves * n_slots).take(rows) + slots
         for histogram, by_entry, by_row in zip(histograms[:, first : first + n_leaves], entries, amounts):
             np.add.at(histogram.reshape(-1), cells, by_entry)
             histogram[:, 0] += np.bincount(leaves, by_row, n_leaves)

@@ -5,6 +5,7 @@ commonest code and one-hot encoded. MLlib's own stages differ on each of these p
 interpolate quantiles, zero a column that has no spread, and order codes as text.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
@@ -206,13 +207,15 @@ def prepared_columns(rows: DataFrame, preparation: Preparation, key: str) -> Dat
 
 def audit(rows: DataFrame, preparation: Preparation, spec: TableSpec) -> DataFrame:
     """Per split, the prepared shape and how many cells were filled or unseen. Raises if any stays missing."""
-    gaps = F.filter("features", lambda value: value.isNull() | F.isnan(value))
+    gaps = F.size(F.filter("features", lambda value: value.isNull() | F.isnan(value)))
+    # This search is false only for an array with neither NaN nor null, and is far cheaper than counting.
+    is_complete = ~F.array_contains("features", math.nan)
     counts = preparation.transform(rows).groupBy("split").agg(
         F.count("*").alias("n_rows"),
         F.lit(len(preparation.feature_names())).alias("n_features"),
         F.sum(count_true(nan_as_null(rows, name).isNull() for name in spec.features)).alias("n_null_inputs"),
         F.sum(_count_unseen(rows, spec.codes, preparation.code_rules())).alias("n_unseen_codes"),
-        F.sum(F.size(gaps)).alias("n_missing"),
+        F.sum(F.when(is_complete, 0).otherwise(gaps)).alias("n_missing"),
     )
     counts = pin(counts)
     failed = counts.where(F.col("n_missing") > 0).first()

@@ -8,8 +8,6 @@ groups of up to about a hundred million values, and each further pass covers tho
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,12 +63,15 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, Co
     is out of range gives null, and a group with no rank in range gives no row.
     """
     value, low, high, size, offset = map(F.col, ("value", "low", "high", "size", "offset"))
-    holds = {name: (rank >= offset) & (rank < offset + size) for name, rank in ranks.items()}
+    siblings = Window.partitionBy(*by, "offset").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+
+    def holds(rank: Column) -> Column:
+        return (rank >= offset) & (rank < offset + size)
 
     def wanted(cells: DataFrame) -> DataFrame:
-        siblings = Window.partitionBy(*by, "offset").orderBy("low")
+        """Turn ``offset`` from the parent's first rank into each cell's own, and keep cells with a wanted rank."""
         placed = cells.withColumn("offset", offset + F.sum(size).over(siblings) - size)
-        return pin(placed.where(reduce(or_, holds.values(), F.lit(False))))
+        return pin(placed.withColumn("ranks", F.array(*ranks.values())).where(F.exists("ranks", holds)))
 
     coarse = count_cells(values, by, magnitude_cell(value))
     cells = wanted(coarse.withColumns({"n": F.sum(size).over(Window.partitionBy(*by)), "offset": F.lit(0)}))
@@ -80,7 +81,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, Co
         finer = F.when(sortable, value).otherwise(F.width_bucket(value, low, high, F.lit(SUBCELLS)))
         inside = attach(values.select(*by, value), cells, by).where(value.between(low, high))
         cells = wanted(count_cells(inside, [*by, "n", "offset"], finer))
-    found = {name: F.max(F.when(condition, low)) for name, condition in holds.items()}
+    found = {name: F.max(F.when(holds(F.col("ranks")[index]), low)) for index, name in enumerate(ranks)}
     return cells.groupBy(*by).agg(F.max("n").alias("n"), *named(found))
 
 

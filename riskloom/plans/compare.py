@@ -34,14 +34,16 @@ def compare(
         by = ["model_name"]
         scored = attach(trial.validation, ranking.select("run_id", *by), ["run_id"])
         folder.write_reports(
-            {
+            summaries={
+                "ranking": lambda: ranking,
+                "metrics_long": lambda: metrics_long(ranking, by),
+                "confusion": lambda: additive_metrics(scored, by).select(*by, *CONFUSION_CELLS),
+            },
+            details={
                 "roc_points": lambda: roc_curve(scored, by),
                 "precision_recall_points": lambda: precision_recall_curve(scored, by),
-                "confusion": lambda: additive_metrics(scored, by).select(*by, *CONFUSION_CELLS),
                 "validation_predictions": lambda: scored.withColumn("y_pred", decision()),
-                "ranking": lambda: ranking,
-                "metrics_long": lambda: metrics_long(ranking, by),
-            }
+            },
         )
         ranked = ranking.collect()
         models = {row.model_name: trial.candidates.models[row.run_id] for row in ranked}

@@ -45,12 +45,11 @@ def refit_and_test(
         scored, by = folder.write_parquet("test_predictions", scored), ["model_name"]
         metrics = pin(classification_metrics(scored, by, lock.threshold))
         folder.write_reports(
-            {
+            summaries={"test_metrics": lambda: metrics, "confusion": lambda: metrics.select(*by, *CONFUSION_CELLS)},
+            details={
                 "roc_points": lambda: roc_curve(scored, by),
                 "precision_recall_points": lambda: precision_recall_curve(scored, by),
-                "test_metrics": lambda: metrics,
-                "confusion": lambda: metrics.select(*by, *CONFUSION_CELLS),
-            }
+            },
         )
         summary = {**model.describe(), "fitted_on": FIT_SETS["refit"], "test": next(iter(records(metrics)), None)}
         folder.write_document("summary.json", summary)

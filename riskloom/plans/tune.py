@@ -41,14 +41,14 @@ def tune(
         sweep = pin(threshold_sweep(scored, by))
         decisions = {"y_pred_default": decision(), "y_pred_tuned": decision(F.col("threshold"))}
         folder.write_reports(
-            {
-                "validation_predictions": lambda: scored.withColumns(decisions),
+            summaries={
                 "search_results": lambda: rank_configs(trial.results),
                 "threshold_sweep": lambda: sweep,
                 "default_vs_tuned": lambda: default_and_tuned(sweep, by),
                 "default_vs_tuned_wide": lambda: side_by_side(default_and_tuned(sweep, by), by),
                 "ranking": lambda: ranking,
-            }
+            },
+            details={"validation_predictions": lambda: scored.withColumns(decisions)},
         )
         _save_choices(folder, trial.candidates, ranking, best_thresholds(sweep, by))
     return Published(folder, ranking)
@@ -77,9 +77,8 @@ def publish_lock(lock: Lock, out: Folder) -> Folder:
 
 def read_lock(source: Folder) -> Lock:
     """The lock in a JSON file, or in the current version of a folder that one was published to."""
-    if source.is_file():
-        return Lock.from_document(source.parent.read_document(source.name))
-    return Lock.from_document(source.current().read_document(LOCK_FILE))
+    lock_file = source if source.is_file() else source.current() / LOCK_FILE
+    return Lock.from_document(lock_file.read_document())
 
 
 def read_tuned_models(tuned: Folder) -> dict[str, FittedModel]:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A table of fixed-width statistics with at most this many rows may be held in memory and broadcast.
-SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_ROWS = 100_000
 CONCURRENT_JOBS = 6
 
 
@@ -54,9 +54,9 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A table of settings or names that lives in the query plan, so reading it needs no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
@@ -69,10 +69,10 @@ def pin(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics once: in memory if they prove small, otherwise in a checkpoint."""
     if statistics.isLocal():
         return statistics
-    head = statistics.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
+    head = statistics.take(SMALL_TABLE_ROWS + 1)
+    if len(head) > SMALL_TABLE_ROWS:
         return checkpoint(statistics)
-    return statistics.sparkSession.createDataFrame(head, statistics.schema)
+    return local_table(statistics.sparkSession, (row.asDict() for row in head), statistics.schema)
 
 
 def records(summary: DataFrame) -> list[dict[str, Any]]:

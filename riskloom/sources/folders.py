@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from riskloom.functions.columns import column
 from riskloom.runtime import concurrently, scratch_path
 
+Reports = Mapping[str, Callable[[], DataFrame]]
+
 FINISHED_MARKER = "_FINISHED"
 VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,7 +44,7 @@ class Folder:
         return cls(spark, path or scratch_path(spark))
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}") if name else self
 
     @property
     def name(self) -> str:
@@ -65,7 +68,7 @@ class Folder:
 
     def _saved(self, name: str) -> "Folder":
         if not (self / name).exists():
-            raise MissingOutput(f"{self.path} has no saved {name}")
+            raise MissingOutput(f"Nothing is saved at {(self / name).path}")
         return self / name
 
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
@@ -77,7 +80,8 @@ class Folder:
         """Write settings, a model or a summary as one JSON file."""
         self.write_lines(name, [json.dumps(document, indent=1)])
 
-    def read_document(self, name: str) -> Any:
+    def read_document(self, name: str = "") -> Any:
+        """The named JSON file or, without a name, the one at this very path."""
         file_system, path = self._saved(name)._locate()
         with closing(file_system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
@@ -105,9 +109,17 @@ class Folder:
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.json(self._saved(name).path, schema, mode="FAILFAST")
 
-    def write_reports(self, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Build independent reports side by side and write each as CSV under its name."""
-        concurrently(self.spark, *(lambda name=name: self.write_csv(name, reports[name]()) for name in reports))
+    def write_reports(self, summaries: Reports, details: Reports | None = None) -> None:
+        """Build independent reports side by side and write each as CSV under its name.
+
+        Summaries are gathered into as few files as their size allows. Details grow with the data, and are
+        written from wherever they are computed.
+        """
+
+        def write(name: str, build: Callable[[], DataFrame]) -> None:
+            self.write_csv(name, build().hint("rebalance") if name in summaries else build())
+
+        concurrently(self.spark, *(partial(write, *report) for report in {**(details or {}), **summaries}.items()))
 
     def _versions(self) -> list[tuple[int, str]]:
         file_system, path = self._locate()

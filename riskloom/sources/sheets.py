@@ -17,7 +17,7 @@ HEADER_LINE = 2
 
 # A cell is empty or NaN, both of which mean null, or a whole number short enough to fit a bigint.
 NULL_CELLS = ("", "NaN")
-CELL_PATTERN = "(?:NaN|-?[0-9]{1,18})?"
+CELL_PATTERN = "(?:-?[0-9]{1,18}+|NaN|)"
 
 # Why a line is rejected.
 BAD_HEADER, BAD_SHAPE = "bad_header", "bad_shape"
@@ -30,11 +30,9 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     A file named by a number has that number as ``file_id``; any other has a hash of its path. Large
     files are read in blocks, and a line's number is its place in its block plus the lines before that.
     """
-    number_in_name = F.regexp_extract("_metadata.file_name", r"^(0|[1-9][0-9]{0,17})\.csv$", 1)
+    number_in_name = F.regexp_substr("_metadata.file_name", F.lit(r"^(0|[1-9][0-9]{0,17})(?=\.csv$)"))
     lines = spark.read.text(path).select(
-        F.coalesce(F.nullif(number_in_name, F.lit("")).cast("bigint"), F.xxhash64("_metadata.file_path")).alias(
-            "file_id"
-        ),
+        F.coalesce(number_in_name.cast("bigint"), F.xxhash64("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("sent_at"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -79,16 +77,18 @@ def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFra
     """Every line, banner and header included, with its file's header findings, its values and a ``reason``."""
     require_columns(lines, ["file_id", "line_no", "line_text"], "The table of lines")
     cells, wanted = F.col("cells"), F.col("wanted")
-    well_formed = F.concat_ws(",", wanted).rlike(rf"\A{CELL_PATTERN}(?:,{CELL_PATTERN})*\z")
+    well_formed = F.concat_ws(",", wanted).rlike(rf"\A{CELL_PATTERN}(?:,{CELL_PATTERN})*+\z")
     fault = (
         F.when(~F.col("header_ok"), BAD_HEADER)
         .when(cells.isNull() | (F.size(cells) != F.col("n_cells")), BAD_SHAPE)
         .when(~well_formed, BAD_CELL)
     )
-    as_numbers = F.transform(wanted, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell.cast("bigint")))
-    values = {name: F.col("numbers")[place] for place, name in enumerate(columns)}
+    picked = F.array(*[F.trim(F.get(cells, F.get("places", index))) for index in range(len(columns))])
+    texts = {name: F.get(wanted, index) for index, name in enumerate(columns)}
+    is_readable = F.col("fault").isNull()
+    values = {name: F.when(is_readable & ~text.isin(*NULL_CELLS), text.cast("bigint")) for name, text in texts.items()}
     reason = (
-        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        F.when(~is_readable, F.col("fault"))
         .when(values[spec.id].isNull(), MISSING_ID)
         .when(values[spec.label].isNull() | ~values[spec.label].isin(0, 1), BAD_LABEL)
     )
@@ -96,9 +96,8 @@ def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFra
         attach(lines, _headers(lines, columns), ["file_id"], "left")
         .fillna({"header_ok": False, "n_missing_columns": len(columns)})
         .withColumn("cells", _once(F.split("line_text", ",")))
-        .withColumn("wanted", _once(F.transform("places", lambda place: F.trim(F.get(cells, place)))))
+        .withColumn("wanted", _once(picked))
         .withColumn("fault", _once(fault))
-        .withColumn("numbers", _once(F.when(F.col("fault").isNull(), as_numbers)))
         .select(*lines.columns, "header_ok", "n_missing_columns", *named(values), reason.alias("reason"))
     )
 
