@@ -37,16 +37,13 @@ def rate_by_band(table: DataFrame, banded: Sequence[Bands], label: str) -> DataF
     """Size and positive rate of every band, empty or not. Rows in no band form band 0, ``missing``."""
     labels = {bands.column: band_label(column(bands.column), bands) for bands in banded}
     listed = (
-        {"feature": bands.column, "value": name, "bin_no": bin_no}
+        {"feature": bands.column, "bin_label": name, "bin_no": bin_no}
         for bands in banded
         for bin_no, name in enumerate(bands.labels, start=1)
     )
-    all_bands = local_table(table.sparkSession, listed, "feature string, value string, bin_no int")
-    return (
-        all_bands.join(_rates(table, labels, label), ["feature", "value"], "full")
-        .fillna({"value": "missing", "bin_no": 0, "n": 0})
-        .withColumnRenamed("value", "bin_label")
-    )
+    all_bands = local_table(table.sparkSession, listed, "feature string, bin_label string, bin_no int")
+    rates = _rates(table, labels, label).withColumn("bin_label", F.col("value").cast("string")).drop("value")
+    return all_bands.join(rates, ["feature", "bin_label"], "full").fillna({"bin_label": "missing", "bin_no": 0, "n": 0})
 
 
 def unexpected_codes(table: DataFrame, documented: Mapping[str, Sequence[int]]) -> DataFrame:

@@ -171,10 +171,12 @@ def fit_sets(rows: DataFrame) -> DataFrame:
 def alignment(table: DataFrame, splits: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Count every way in which a saved split differs from the table; one row per group of ``splits``.
 
-    Saved rows are first reduced to one per key, so repeated and null keys cannot skew the join.
+    Both sides are first reduced to one row per key, so repeated and null keys cannot skew the join. Should
+    the table itself repeat a key, its surplus rows count as ``missing_ids``.
     """
     require_columns(splits, [*by, spec.id, "y_true", "split"], "The saved split")
-    labels = _keys_and_labels(table, spec).withColumnRenamed("y_true", "label").withColumn("known", F.lit(True))
+    labels = _keys_and_labels(table, spec).groupBy(column(spec.id)).agg(F.max("y_true").alias("label"))
+    labels = labels.withColumn("known", F.lit(True))
     saved = splits.groupBy(*by, column(spec.id)).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("y_true") == 0).alias("zeros"),

@@ -5,6 +5,8 @@ import pytest
 
 from riskloom import build_session
 from riskloom.sources.folders import Folder
+from riskloom.sources.tables import read_table
+from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,26 @@ def data_root() -> Path:
 @pytest.fixture
 def out(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root, tmp_path_factory) -> Path:
+    """The smallest tables, with odd rows added."""
+    return awkward_tables.with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def degenerate_dir(data_root, tmp_path_factory) -> Path:
+    """The smallest tables, with columns that are empty, nearly empty or constant."""
+    target = tmp_path_factory.mktemp("degenerate")
+    return awkward_tables.edited(data_root / "sf0.001", target, awkward_tables.DEGENERATE_COLUMNS)
+
+
+@pytest.fixture(scope="session")
+def accounts(spark, odd_dir):
+    return read_table(spark, str(odd_dir), "accounts")
+
+
+@pytest.fixture(scope="session")
+def splits(spark, odd_dir):
+    return read_table(spark, str(odd_dir), "saved_splits")
