@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -41,8 +42,10 @@ class Logistic(Learner):
 
     def fit(self, data: TrainingSet) -> Fit:
         negative_weight, positive_weight = data.class_weights
-        rows = data.rows.select(
-            array_to_vector(F.col("features")).alias("features"),
+        # The assembler stores the mostly zero indicators sparsely, which makes each pass several times cheaper.
+        assembler = VectorAssembler(inputCols=["dense"], outputCol="compact")
+        rows = assembler.transform(data.rows.withColumn("dense", array_to_vector(F.col("features")))).select(
+            F.col("compact").alias("features"),
             F.col("y_true").alias("label"),
             F.when(F.col("y_true") == 1, positive_weight).otherwise(negative_weight).alias("weight"),
         )

@@ -116,14 +116,16 @@ def error_summary(counts: DataFrame, by: Sequence[str], segment: str) -> DataFra
     return totals.join(worst, list(by), "left")
 
 
-def most_confident(outcomes: DataFrame, by: Sequence[str], key: str, error_type: str, top: int = 25) -> DataFrame:
-    """Each group's false positives (``FP``) with the highest scores or false negatives (``FN``) with the lowest.
+def mistakes(outcomes: DataFrame, error_type: str) -> DataFrame:
+    """The false positives (``FP``) or the false negatives (``FN``), with repeated rows once."""
+    return outcomes.where(F.col("error_type") == error_type).distinct()
 
-    Repeated rows count once, and ties go to the smaller key.
-    """
-    surest_first = {"FP": F.desc("y_prob"), "FN": F.asc("y_prob")}[error_type]
-    mistakes = outcomes.where(F.col("error_type") == error_type).distinct()
-    ranked = mistakes.withColumn("case_rank", rank_by(surest_first, column(key), within=by))
+
+def most_confident(wrong: DataFrame, by: Sequence[str], key: str, top: int = 25) -> DataFrame:
+    """Each group's :func:`mistakes` whose scores were furthest off. Ties go to the smaller key."""
+    score = F.col("y_prob")
+    surest_first = F.when(F.col("error_type") == "FP", -score).otherwise(score)
+    ranked = wrong.withColumn("case_rank", rank_by(surest_first, column(key), within=by))
     return ranked.where(F.col("case_rank") <= top)
 
 

@@ -49,8 +49,8 @@ def _write_diagnostics(
             "calibration": lambda: calibration_table(outcomes, by),
             "score_histogram": lambda: score_histogram(outcomes, by),
             "segment_error_rates": lambda: errors.segment_error_rates(outcomes, by, spec),
-            "top_false_positives": lambda: errors.most_confident(outcomes, by, spec.id, "FP"),
-            "top_false_negatives": lambda: errors.most_confident(outcomes, by, spec.id, "FN"),
+            "top_false_positives": lambda: errors.most_confident(errors.mistakes(outcomes, "FP"), by, spec.id),
+            "top_false_negatives": lambda: errors.most_confident(errors.mistakes(outcomes, "FN"), by, spec.id),
             "confusion": lambda: errors.add_up(counts, by),
         }
     )

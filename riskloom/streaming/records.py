@@ -4,8 +4,10 @@ No record is dropped for being late, so there is no watermark: the streams that
 once remember all that they have seen, on the executors' disks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +34,17 @@ def _frozen(out: Folder, save: Callable[[Folder], None]) -> Folder:
     return frozen.current()
 
 
+def _first_arrivals(records: DataFrame) -> DataFrame:
+    """Each record once. Spark shuffles every copy to the task that remembers it, so copies are thinned first."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[RECORD_KEY]
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return records.mapInArrow(thin, records.schema).dropDuplicates([RECORD_KEY])
+
+
 def _append(rows: DataFrame, out: Folder, every: str | None) -> StreamingQuery:
     with state_on_disk(out.spark):
         return start(rows.writeStream.format("parquet").option("path", (out / "table").path), out, every)
@@ -47,7 +60,7 @@ def score_stream(
 ) -> StreamingQuery:
     """Append each new record's ``y_prob`` and ``y_pred``, from the model as it was at the first start."""
     model = read_model(_frozen(out, lambda folder: read_model(saved_model).save(folder / "model")))
-    scored = model.score(records.dropDuplicates([RECORD_KEY]))
+    scored = model.score(_first_arrivals(records))
     return _append(scored.select(RECORD_KEY, column(spec.id), "y_prob", "y_pred"), out, every)
 
 
@@ -56,7 +69,7 @@ def prepare_stream(
 ) -> StreamingQuery:
     """Append each new record's ``features``, by the rules learned from ``train`` at the first start."""
     preparation = read_preparation(_frozen(out, lambda folder: write_preparation(folder, Preparer(spec).fit(train))))
-    prepared = preparation.transform(records.dropDuplicates([RECORD_KEY]))
+    prepared = preparation.transform(_first_arrivals(records))
     return _append(prepared.select(RECORD_KEY, column(spec.id), "features"), out, every)
 
 
@@ -77,4 +90,4 @@ def quality_stream(
     frozen = _frozen(out, lambda folder: folder.write_document("baseline.json", InputBaseline.learn(train, spec)._asdict()))
     baseline = InputBaseline(**frozen.read_document("baseline.json"))
     with state_on_disk(out.spark):
-        return keep_report(daily_counts(records.dropDuplicates([RECORD_KEY]), baseline), daily_report, out, every)
+        return keep_report(daily_counts(_first_arrivals(records), baseline), daily_report, out, every)
