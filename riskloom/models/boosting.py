@@ -10,18 +10,18 @@ MLlib's ``GBTClassifier`` cannot stand in: it has no limit on leaves, no L2 pena
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
-from riskloom.models.shards import as_matrix, log_losses, sigmoid, sum_over_shards
+from riskloom.models.log_odds import log_losses, sigmoid
+from riskloom.models.shards import Block, Shards, apply_to_features
 from riskloom.models.training import Fit, Learner, TrainingSet
-from riskloom.models.trees import Tree, add_to_histograms, margins, to_bins
-from riskloom.runtime import cached
+from riskloom.models.trees import Edges, Tree, histograms, margins, to_bins
+from riskloom.runtime import cached, concurrently
 
 # Each row's log-odds are cached anew this often; passes in between apply the newer trees themselves.
 PASSES_PER_CACHE = 32
@@ -56,56 +56,68 @@ class BoostedTrees(Learner):
             raise ValueError(f"Settings must be positive: {self}")
 
     def fit(self, data: TrainingSet) -> Fit:
-        edges = data.bin_edges(self.max_bins)
-        starts = np.cumsum([0, *map(len, edges)])
-        budgets = self.leaf_budgets()
+        shards, edges = concurrently(data.rows.sparkSession, data.shards, lambda: data.bin_edges(self.max_bins))
+        curves: dict[str, list[float]] = {"train_score": [], "holdout_score": []}
+        with closing(self._iterations(shards, edges, data.class_weights)) as iterations:
+            while not self.should_stop(curves["holdout_score"]):
+                trees, scores = next(iterations)
+                for curve, score in zip(curves.values(), scores):
+                    curve.append(score)
+        return Fit({"edges": edges, "trees": [tree._asdict() for tree in trees]}, curves)
+
+    def should_stop(self, holdout_scores: Sequence[float]) -> bool:
+        """Whether iterations are used up, or none of the last ``patience`` beat the one before them."""
+        iteration = len(holdout_scores) - 1
+        if iteration >= self.patience:
+            earlier, *recent = holdout_scores[-self.patience - 1 :]
+            if max(recent) <= earlier + self.tolerance:
+                return True
+        return iteration >= self.max_iterations
+
+    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
+        edges, trees = parameters["edges"], [Tree(**tree) for tree in parameters["trees"]]
+        return apply_to_features(lambda rows: sigmoid(margins(trees, to_bins(rows, edges))), features)
+
+    def _iterations(
+        self, shards: Shards, edges: Edges, class_weights: Sequence[float]
+    ) -> Iterator[tuple[list[Tree], list[float]]]:
+        """The ensemble, from no tree on and one tree longer each time, with its train and holdout score."""
+        cuts = [(feature, number) for feature, between in enumerate(edges) for number in range(1, len(between) + 1)]
+        budgets = self._leaf_budgets()
         trees: list[Tree] = []
         growing: list[Tree] = []
-        train_scores: list[float] = []
-        holdout_scores: list[float] = []
+        n_reported = -1
         while True:
-            n_cached = len(trees)
-            with cached(_binned(data, edges, trees)) as rows:
+            binned, n_applied = _binned(shards, edges, trees), len(trees)
+            with cached(binned.blocks):
                 for _ in range(PASSES_PER_CACHE):
                     growing.insert(0, Tree())
-                    scores, histograms = _measure(rows, data, trees[n_cached:], growing, starts)
-                    train_scores[len(trees) :], holdout_scores[len(trees) :] = [scores[0]], [scores[1]]
-                    if self.should_stop(holdout_scores):
-                        curves = {"train_score": train_scores, "holdout_score": holdout_scores}
-                        return Fit({"edges": edges, "trees": [tree._asdict() for tree in trees]}, curves)
-                    growing = [self._grow(*each, starts) for each in zip(growing, histograms, budgets)]
+                    scores, sums = _measure(binned, edges, class_weights, trees[n_applied:], growing)
+                    if len(trees) > n_reported:
+                        n_reported = len(trees)
+                        yield trees, scores
+                    growing = [self._grow(*each, cuts) for each in zip(growing, sums, budgets)]
                     if len(growing) == len(budgets):
                         trees.append(growing.pop())
 
-    def leaf_budgets(self) -> list[int]:
+    def _leaf_budgets(self) -> list[int]:
         """The leaves that a tree may have after each of its passes. Less than doubling favours the best ones."""
         passes = math.ceil(math.log2(self.max_leaves)) + 1
         return [math.ceil(self.max_leaves ** (step / passes)) for step in range(1, passes + 1)]
 
-    def should_stop(self, holdout_scores: Sequence[float]) -> bool:
-        """Whether iterations are used up, or none of the last ``patience`` beat the one before them."""
-        iteration = len(holdout_scores) - 1
-        if iteration >= self.max_iterations:
-            return True
-        earlier, *recent = holdout_scores[-self.patience - 1 :]
-        return iteration >= self.patience and max(recent) <= earlier + self.tolerance
-
-    def _grow(self, tree: Tree, histogram: np.ndarray, budget: int, starts: np.ndarray) -> Tree:
-        """Split the leaves that gain most, given their sums of gradient, hessian and rows per slot."""
-        sums = histogram[:, :, 0].copy()
-        splits = list(tree.splits)
-        feature_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        running = histogram.cumsum(axis=2)
-        moved = running.take(starts[feature_of + 1], axis=2) - running[:, :, :-1]
-        gains = self._worth(moved) + self._worth(sums[:, :, None] - moved)
-        best = gains.max(axis=1, initial=-np.inf) - sums[0] ** 2 / self._curvature(sums)
-        for leaf in np.argsort(-best, kind="stable")[: budget - len(tree.values)]:
-            if best[leaf] > 0:
+    def _grow(self, tree: Tree, sums: np.ndarray, budget: int, cuts: Sequence[tuple[int, int]]) -> Tree:
+        """Split the leaves that gain most, as far as the budget allows, and give every leaf its Newton step."""
+        whole, moved = sums[:, :, :1], sums[:, :, 1:]
+        gains = self._worth(moved) + self._worth(whole - moved) - whole[0] ** 2 / self._curvature(whole)
+        best_gains = gains.max(axis=1, initial=0)
+        splits, leaves = list(tree.splits), list(whole[:, :, 0].T)
+        for leaf in np.argsort(-best_gains, kind="stable")[: budget - len(leaves)].tolist():
+            if best_gains[leaf] > 0:
                 cut = gains[leaf].argmax()
-                splits.append((int(leaf), int(feature_of[cut]), int(cut + 1 - starts[feature_of[cut]])))
-                sums[:, leaf] -= moved[:, leaf, cut]
-                sums = np.column_stack([sums, moved[:, leaf, cut]])
-        return Tree(splits, (-self.learning_rate * sums[0] / self._curvature(sums)).tolist())
+                splits.append((leaf, *cuts[cut]))
+                leaves.append(moved[:, leaf, cut])
+                leaves[leaf] = leaves[leaf] - leaves[-1]
+        return Tree(splits, [float(-self.learning_rate * leaf[0] / self._curvature(leaf)) for leaf in leaves])
 
     def _curvature(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(sums[1], MIN_LEAF_HESSIAN) + self.l2
@@ -116,57 +128,44 @@ class BoostedTrees(Learner):
         allowed = (rows >= self.min_leaf_rows) & (hessian >= MIN_LEAF_HESSIAN)
         return np.where(allowed, gradient**2 / self._curvature(sums), -np.inf)
 
-    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
-        edges, trees = parameters["edges"], [Tree(**tree) for tree in parameters["trees"]]
-
-        def tree_probability(batch: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(margins(trees, to_bins(as_matrix(batch, len(edges)), edges))))
 
-        return F.arrow_udf(tree_probability, "double")(features)
-
-
-def _binned(data: TrainingSet, edges: Sequence[Sequence[float]], trees: Sequence[Tree]) -> DataFrame:
+def _binned(shards: Shards, edges: Edges, trees: Sequence[Tree]) -> Shards:
     """Each row as one byte per feature, with its log-odds so far.
 
-    It always derives straight from the checkpointed rows, so lineage does not grow with the iterations.
+    This always derives straight from the checkpointed shards, so lineage does not grow with the iterations.
     """
 
-    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = to_bins(as_matrix(batch["features"], len(edges)), edges)
-            buffers = [None, pa.py_buffer(bins.T.tobytes())]
-            packed = pa.Array.from_buffers(pa.binary(len(edges)), len(batch), buffers).cast(pa.binary())
-            columns = [batch["y_true"], batch["held_out"], packed, margins(trees, bins)]
-            yield pa.record_batch(columns, ["y_true", "held_out", "bins", "margin"])
+    def bin_block(block: Block) -> Block:
+        features, labels, held_out = block
+        bins = to_bins(features, edges)
+        return bins, labels, held_out, margins(trees, bins)
 
-    return data.rows.mapInArrow(bin_rows, "y_true bigint, held_out boolean, bins binary, margin double")
+    return shards.map(bin_block)
 
 
 def _measure(
-    rows: DataFrame, data: TrainingSet, newer: Sequence[Tree], growing: Sequence[Tree], starts: np.ndarray
+    binned: Shards, edges: Edges, class_weights: Sequence[float], newer: Sequence[Tree], growing: Sequence[Tree]
 ) -> tuple[list[float], list[np.ndarray]]:
-    """One pass: minus the mean loss on fitted and on held-out rows, and each growing tree's histogram."""
-    class_weights = np.array(data.class_weights)
+    """One pass over all rows, after applying the ``newer`` trees.
+
+    Returns minus the mean loss on fitted and on held-out rows, and for each growing tree its sums of gradient,
+    hessian and rows as ``[kind, leaf, slot]``: in slot 0 the whole leaf's, then what each possible cut would move.
+    """
+    n_bins = [len(between) + 1 for between in edges]
     leaf_ends = np.cumsum([len(tree.values) for tree in growing])
-    shape = (3, leaf_ends[-1], starts[-1] + 1)
-
-    def views(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return vector[:2], vector[2:4], vector[4:].reshape(shape)
-
-    def reduce_shard(batches: Iterator[pa.RecordBatch], _: int) -> np.ndarray:
-        vector = np.zeros(4 + math.prod(shape))
-        loss, weight, histograms = views(vector)
-        for batch in batches:
-            labels, held_out = batch["y_true"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-            packed = np.frombuffer(batch["bins"].buffers()[2], np.uint8, len(batch) * (len(starts) - 1))
-            bins = packed.reshape(len(batch), -1).T.copy()
-            margin, weights = batch["margin"].to_numpy() + margins(newer, bins), class_weights[labels]
-            loss += np.bincount(held_out, weights * log_losses(margin, labels), 2)
-            weight += np.bincount(held_out, weights, 2)
-            p = sigmoid(margin)
-            amounts = np.array([weights * (p - labels), weights * p * (1 - p), np.ones_like(p)])
-            add_to_histograms(histograms, growing, bins.compress(~held_out, 1), amounts.compress(~held_out, 1), starts)
-        return vector
-
-    loss, weight, histograms = views(sum_over_shards(rows, data.shards, reduce_shard))
-    return (-loss / weight).tolist(), np.split(histograms, leaf_ends[:-1], axis=1)
+    slot_ends = np.cumsum([1, *map(len, edges)])
+    shape = (3, leaf_ends[-1], slot_ends[-1])
+
+    def reduce_block(block: Block) -> np.ndarray:
+        bins, labels, held_out, margin = block
+        margin, weights = margin + margins(newer, bins), np.take(class_weights, labels)
+        losses = [np.bincount(held_out, amount, 2) for amount in (weights * log_losses(margin, labels), weights)]
+        p, fitted = sigmoid(margin), slice(np.count_nonzero(~held_out))
+        amounts = np.array([weights * (p - labels), weights * p * (1 - p), np.ones_like(p)])
+        return np.append(losses, histograms(growing, bins[:, fitted], n_bins, amounts[:, fitted]))
+
+    total = binned.sum(lambda blocks, _: sum(map(reduce_block, blocks), np.zeros(4 + math.prod(shape))))
+    loss, weight, sums = total[:2], total[2:4], total[4:].reshape(shape)
+    for feature in np.split(sums, slot_ends[:-1], axis=2):
+        feature[:] = feature[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
+    return (-loss / weight).tolist(), np.split(sums, leaf_ends[:-1], axis=1)

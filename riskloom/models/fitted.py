@@ -96,7 +96,8 @@ def _timed_fit(learner: Learner, data: TrainingSet) -> FittedModel:
 
 def fit_model(train: DataFrame, spec: TableSpec, learner: Learner, seed: int = SEED) -> FittedModel:
     """Prepare rows with a key, ``y_true`` and the raw features, and fit one learner to them."""
-    return _timed_fit(learner, TrainingSet.build(train, spec, seed))
+    with TrainingSet.of(train, spec, seed) as data:
+        return _timed_fit(learner, data)
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,8 @@ class Candidates:
         """Prepare the rows once and fit the learners side by side."""
         if not learners:
             raise ValueError("There is no configuration to fit")
-        data = TrainingSet.build(train, spec, seed)
-        models = concurrently(train.sparkSession, *(partial(_timed_fit, learner, data) for learner in learners))
+        with TrainingSet.of(train, spec, seed) as data:
+            models = concurrently(train.sparkSession, *(partial(_timed_fit, learner, data) for learner in learners))
         return cls(dict(enumerate(models, start=1)))
 
     def register(self, spark: SparkSession) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from riskloom.models.shards import sigmoid
+from riskloom.models.log_odds import sigmoid
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
@@ -25,7 +25,7 @@ def as_layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
 
 def forward(layers: Sequence[np.ndarray], features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Each layer's input, and each row's log-odds."""
-    inputs = [features]
+    inputs = [features.astype(float)]
     for layer in layers[:-1]:
         inputs.append(np.maximum(inputs[-1] @ layer[:-1] + layer[-1], 0))
     return inputs, (inputs[-1] @ layers[-1][:-1] + layers[-1][-1]).ravel()
@@ -38,7 +38,7 @@ def gradient(layers: Sequence[np.ndarray], features: np.ndarray, labels: np.ndar
     parts = []
     for layer, seen in zip(reversed(layers), reversed(inputs)):
         parts += [error.sum(axis=0), (seen.T @ error + l2 * layer[:-1]).ravel()]
-        if seen is not features:
+        if seen is not inputs[0]:
             error = (error @ layer[:-1].T) * (seen > 0)
     return np.concatenate(parts[::-1]) / len(labels)
 

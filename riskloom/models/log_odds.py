@@ -1,0 +1,13 @@
+"""From log-odds to probabilities and losses, without overflow."""
+
+import numpy as np
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The probability of label 1."""
+    return np.exp(np.minimum(margins, 0)) / (1 + np.exp(-np.abs(margins)))
+
+
+def log_losses(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Minus the natural logarithm of the probability given to each true label."""
+    return np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins

@@ -44,7 +44,8 @@ class Logistic(Learner):
         negative_weight, positive_weight = data.class_weights
         # The assembler stores the mostly zero indicators sparsely, which makes each pass several times cheaper.
         assembler = VectorAssembler(inputCols=["dense"], outputCol="compact")
-        rows = assembler.transform(data.rows.withColumn("dense", array_to_vector(F.col("features")))).select(
+        prepared = data.preparation.transform(data.rows).withColumn("dense", array_to_vector(F.col("features")))
+        rows = assembler.transform(prepared).select(
             F.col("compact").alias("features"),
             F.col("y_true").alias("label"),
             F.when(F.col("y_true") == 1, positive_weight).otherwise(negative_weight).alias("weight"),

@@ -9,18 +9,24 @@ MLlib's ``MultilayerPerceptronClassifier`` cannot stand in: it has no ReLU, pena
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from riskloom.models.layers import adam_step, as_layers, forward, gradient, initial_weights
-from riskloom.models.shards import as_matrix, log_losses, sigmoid, sum_over_shards
+from riskloom.models.log_odds import log_losses, sigmoid
+from riskloom.models.shards import Block, apply_to_features
 from riskloom.models.training import Fit, Learner, TrainingSet
 
 
+class _Progress(NamedTuple):
+    """The weights and Adam's two running means as the rows of ``state``, and the steps taken to get there."""
+
+    state: np.ndarray
+    steps: float
+
+
 @dataclass(frozen=True)
 class Network(Learner):
     """An unweighted ReLU network that keeps the epoch with the best held-out accuracy."""
@@ -47,19 +53,20 @@ class Network(Learner):
 
     def fit(self, data: TrainingSet) -> Fit:
         sizes = [data.n_features, *self.hidden_layers, 1]
-        kept = initial_weights(sizes, data.seed)
-        state, steps, _, _ = self._epoch(data, sizes, np.outer([1, 0, 0], kept), 0)
+        weights = initial_weights(sizes, data.seed)
+        at_rest = np.zeros_like(weights)
+        progress, _, _ = self._epoch(data, sizes, _Progress(np.array([weights, at_rest, at_rest]), steps=0))
         losses: list[float] = []
         accuracies: list[float] = []
         while not self.should_stop(accuracies):
-            measured = state[0]
-            state, steps, loss, accuracy = self._epoch(data, sizes, state, steps)
+            following, loss, accuracy = self._epoch(data, sizes, progress)
             if accuracy > max(accuracies, default=-1):
-                kept = measured
+                weights = progress.state[0]
             losses.append(loss)
             accuracies.append(accuracy)
-        curves = {"train_loss": losses, "holdout_accuracy": accuracies}
-        return Fit({"sizes": sizes, "kept_epoch": int(np.argmax(accuracies)) + 1, "weights": kept.tolist()}, curves)
+            progress = following
+        parameters = {"sizes": sizes, "kept_epoch": int(np.argmax(accuracies)) + 1, "weights": weights.tolist()}
+        return Fit(parameters, {"train_loss": losses, "holdout_accuracy": accuracies})
 
     def should_stop(self, accuracies: Sequence[float]) -> bool:
         """Whether epochs are used up, or more than ``patience`` in a row failed to beat the best before them."""
@@ -69,39 +76,39 @@ class Network(Learner):
             best = max(best, accuracy)
         return stalls > self.patience or len(accuracies) >= self.max_epochs
 
-    def _epoch(
-        self, data: TrainingSet, sizes: Sequence[int], start: np.ndarray, steps_before: float
-    ) -> tuple[np.ndarray, float, float, float]:
-        """The optimiser's state and step count after one more epoch, then the loss and accuracy before it."""
+    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
+        layers = as_layers(np.array(parameters["weights"]), parameters["sizes"])
+        # One product per row: in a single large product the last digits depend on a row's place in the batch.
+        return apply_to_features(lambda rows: sigmoid(forward(layers, rows[:, None, :])[1]), features)
+
+    def _epoch(self, data: TrainingSet, sizes: Sequence[int], start: _Progress) -> tuple[_Progress, float, float]:
+        """The progress after one more epoch, then the train loss and the held-out accuracy before it."""
         l2, learning_rate, batch_size, seed = self.l2, self.learning_rate, self.batch_size, data.seed
+        first_state, first_steps = start
 
-        def reduce_shard(batches: Iterator[pa.RecordBatch], shard: int) -> np.ndarray:
-            state, steps, tallies = start.copy(), steps_before, np.zeros(4)
-            before, layers = as_layers(start[0], sizes), as_layers(state[0], sizes)
+        def reduce_shard(blocks: Iterator[Block], shard: int) -> np.ndarray:
+            state, steps, tallies = first_state.copy(), first_steps, np.zeros(4)
+            measured, layers = as_layers(first_state[0], sizes), as_layers(state[0], sizes)
             random = np.random.default_rng([seed, shard, int(steps)])
-            for batch in batches:
-                features, labels = as_matrix(batch["features"], sizes[0]), batch["y_true"].to_numpy()
-                held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+            for features, labels, held_out in blocks:
+                tallies += _tally(measured, features, labels, held_out)
                 fitted = random.permutation(np.flatnonzero(~held_out))
-                _, margins = forward(before, features)
-                right = (margins >= 0) == labels
-                tallies += log_losses(margins, labels)[fitted].sum(), len(fitted), right[held_out].sum(), held_out.sum()
                 for first in range(0, len(fitted), batch_size):
                     rows, steps = fitted[first : first + batch_size], steps + 1
                     adam_step(state, gradient(layers, features[rows], labels[rows], l2), steps, learning_rate)
-            return np.concatenate([tallies, tallies[1] * np.append(steps, state)])
+                # Unused weights decay towards subnormal numbers, on which arithmetic is many times slower.
+                state[np.abs(state) < 1e-100] = 0
+            n_fitted = tallies[1]
+            return np.concatenate([tallies, n_fitted * np.append(steps, state)])
 
-        total = sum_over_shards(data.rows, data.shards, reduce_shard)
+        total = data.shards().sum(reduce_shard)
         loss, n_fitted, n_right, n_held_out, steps = total[:5].tolist()
-        return total[5:].reshape(start.shape) / n_fitted, steps / n_fitted, loss / n_fitted, n_right / n_held_out
-
-    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
-        sizes = parameters["sizes"]
-        layers = as_layers(np.array(parameters["weights"]), sizes)
+        averaged = _Progress(total[5:].reshape(first_state.shape) / n_fitted, steps / n_fitted)
+        return averaged, loss / n_fitted, n_right / n_held_out
 
-        def network_probability(batch: pa.Array) -> pa.Array:
-            # One product per row: in a single large product the last digits depend on a row's place in the batch.
-            _, margins = forward(layers, as_matrix(batch, sizes[0])[:, None, :])
-            return pa.array(sigmoid(margins))
 
-        return F.arrow_udf(network_probability, "double")(features)
+def _tally(layers: Sequence[np.ndarray], features: np.ndarray, labels: np.ndarray, held_out: np.ndarray) -> list[float]:
+    """The summed loss and the number of fitted rows, then the right predictions and the number of held-out rows."""
+    margins = np.concatenate([forward(layers, part)[1] for part in np.array_split(features, len(labels) // 1024 + 1)])
+    right = (margins >= 0) == labels
+    return [log_losses(margins, labels)[~held_out].sum(), (~held_out).sum(), right[held_out].sum(), held_out.sum()]

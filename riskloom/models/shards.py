@@ -1,45 +1,132 @@
-"""One training pass: every task reduces its shard of rows to a vector, and Spark adds the vectors up."""
+"""Training rows in random shards. In one pass, each task reduces its shard to a vector and Spark adds them up."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+# Arrays that describe the same run of rows. Spark holds a block as one value, so a pass costs it nothing per row.
+Block = Sequence[np.ndarray]
+
 MIN_SHARD_ROWS = 8_000
 MAX_SHARD_ROWS = 2_000_000
+VALUES_PER_BLOCK = 6_000_000
 # Vectors are added FAN_IN at a time on the executors until no more than FINAL_PARTS remain.
 FAN_IN = 32
 FINAL_PARTS = 16
 
+_BLOCKS_SCHEMA = StructType([StructField("block", BinaryType())])
 _PARTS_SCHEMA = StructType([StructField("shard", LongType()), StructField("vector", BinaryType())])
 
 
 def shard_count(n_rows: int) -> int:
     """Shards grow in both size and number with the data. The cluster has no say, so fits are repeatable."""
-    rows_per_shard = min(max(64 * math.sqrt(n_rows), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+    rows_per_shard = min(max(100 * math.sqrt(n_rows), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
     return max(math.ceil(n_rows / rows_per_shard), 1)
 
 
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """A column of equally long arrays as a matrix with one row each."""
-    return lists.flatten().to_numpy().reshape(len(lists), width)
+class Shards(NamedTuple):
+    """A table of blocks in which each of ``count`` partitions is one shard."""
+
+    blocks: DataFrame
+    count: int
+
+    @classmethod
+    def pack(cls, rows: DataFrame, count: int) -> "Shards":
+        """Blocks of ``(features, labels, held_out)`` from rows that are already in their shards.
+
+        Within a block, the held-out rows come last.
+        """
+
+        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in _runs(batches):
+                run = run.sort_by("held_out")
+                features = _as_matrix(run["features"].combine_chunks())
+                yield _write_block([features, run["y_true"].to_numpy(), run["held_out"].to_numpy()])
+
+        columns = _single_precision(F.col("features")), F.col("y_true").cast("tinyint"), "held_out"
+        return cls(rows.select(*columns).mapInArrow(pack_partition, _BLOCKS_SCHEMA), count)
+
+    def map(self, convert: Callable[[Block], Block]) -> "Shards":
+        """The same shards with every block converted."""
+
+        def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_write_block(convert(block)) for block in _read_blocks(batches))
+
+        return self._replace(blocks=self.blocks.mapInArrow(convert_partition, _BLOCKS_SCHEMA))
+
+    def sum(self, reduce_shard: Callable[[Iterator[Block], int], np.ndarray]) -> np.ndarray:
+        """The sum of ``reduce_shard(blocks, shard_no)`` over all shards.
+
+        The vectors' length is set by the model, not the data, and no process holds more than ``FAN_IN`` of
+        them. A task depends on its shard alone, so a lost one is simply run again.
+        """
+
+        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = TaskContext.get().partitionId()
+            yield _part(shard, reduce_shard(_read_blocks(batches), shard))
+
+        parts, n_parts = self.blocks.mapInArrow(reduce_partition, _PARTS_SCHEMA), self.count
+        while n_parts > FINAL_PARTS:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            grouped = parts.withColumn("group", F.col("shard") % n_parts).groupBy("group")
+            parts = grouped.applyInArrow(_add_group, _PARTS_SCHEMA)
+        return _add(parts.toArrow())
+
 
+def apply_to_features(function: Callable[[np.ndarray], np.ndarray], features: Column) -> Column:
+    """One double per row, from a function of a feature matrix with the precision that training saw."""
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
+    def score_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(function(_as_matrix(batch)))
 
+    return F.arrow_udf(score_batch, "double")(_single_precision(features))
 
-def log_losses(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, margins) - labels * margins
+
+def _single_precision(features: Column) -> Column:
+    return features.cast("array<float>")
+
+
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they fill a block."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(len(each["features"].values) for each in pending) >= VALUES_PER_BLOCK:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _write_block(block: Block) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.output_stream(sink, compression="lz4") as stream:
+        for array in block:
+            np.save(stream, array)
+    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for value in (value for batch in batches for value in batch["block"]):
+        stream, block = pa.BufferReader(pa.input_stream(value.as_buffer(), compression="lz4").read()), []
+        while stream.tell() < stream.size():
+            block.append(np.load(stream))
+        yield block
 
 
 def _part(shard: int, vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "vector": [vector.tobytes()]})
+    return pa.record_batch({"shard": [shard], "vector": [vector.astype(float).tobytes()]})
 
 
 def _add(parts: pa.Table) -> np.ndarray:
@@ -50,24 +137,3 @@ def _add(parts: pa.Table) -> np.ndarray:
 
 def _add_group(key: tuple, parts: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_part(key[0].as_py(), _add(parts))])
-
-
-def sum_over_shards(
-    rows: DataFrame, shards: int, reduce_shard: Callable[[Iterator[pa.RecordBatch], int], np.ndarray]
-) -> np.ndarray:
-    """The sum of ``reduce_shard(batches, shard_no)`` over the partitions of ``rows``.
-
-    The vectors' length is set by the model, not the data, and no process holds more than ``FAN_IN`` of
-    them. A task depends on its shard alone, so a lost one is simply run again.
-    """
-
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        yield _part(shard, reduce_shard(batches, shard))
-
-    parts = rows.mapInArrow(reduce_partition, _PARTS_SCHEMA)
-    while shards > FINAL_PARTS:
-        shards = math.ceil(shards / FAN_IN)
-        grouped = parts.withColumn("group", F.col("shard") % shards).groupBy("group")
-        parts = grouped.applyInArrow(_add_group, _PARTS_SCHEMA)
-    return _add(parts.toArrow())

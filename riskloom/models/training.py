@@ -1,18 +1,17 @@
 """What every learner is given and gives back."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from threading import Lock
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, long_form
 from riskloom.functions.ranks import shuffle_key
-from riskloom.models.shards import shard_count
-from riskloom.operators.preparation import Preparation, Preparer
+from riskloom.models.shards import Shards, shard_count
+from riskloom.operators.preparation import Preparer, scale_numbers
 from riskloom.operators.quantiles import equal_count_edges
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
 from riskloom.runtime import cached, checkpoint, concurrently
@@ -22,64 +21,62 @@ from riskloom.spec import TableSpec
 HOLDOUT_SHARE = 0.1
 
 
-@dataclass
 class TrainingSet:
-    """Prepared training rows, built once and shared by any number of fits.
+    """Training rows with the preparation learned from them. Fits that run side by side share what is built here.
 
-    ``rows`` has ``features``, ``y_true`` and ``held_out``. It is checkpointed in random shards whose
-    content and order follow from the keys and the seed alone.
+    ``rows`` has the key, ``y_true``, ``held_out`` and the raw features.
     """
 
-    rows: DataFrame
-    shards: int
-    class_sizes: tuple[int, int]
-    preparation: Preparation
-    seed: int
-    _edges: dict[int, list[list[float]]] = field(default_factory=dict, repr=False)
-    _lock: Lock = field(default_factory=Lock, repr=False)
+    def __init__(self, train: DataFrame, spec: TableSpec, seed: int = SEED) -> None:
+        self.key, self.seed = spec.id, seed
+        self.class_sizes = class_sizes(train, "y_true")
+        self.n_rows = sum(self.class_sizes)
+        if self.n_rows < 2:
+            raise ValueError("Fitting needs at least two training rows")
+        self.preparation, self.rows = concurrently(
+            train.sparkSession,
+            lambda: Preparer(spec).fit(train),
+            lambda: hold_out(train, spec.id, self.class_sizes, HOLDOUT_SHARE, seed),
+        )
+        self.n_features = len(self.preparation.feature_names())
+        if not self.n_features:
+            raise ValueError("No feature has a value in the training rows")
+        self._shards: Shards | None = None
+        self._edges: dict[int, list[list[float]]] = {}
+        self._shards_lock, self._edges_lock = Lock(), Lock()
 
     @classmethod
-    def build(cls, train: DataFrame, spec: TableSpec, seed: int = SEED) -> "TrainingSet":
-        """Learn the preparation from rows with a key, ``y_true`` and the raw features, and apply it to them."""
+    @contextmanager
+    def of(cls, train: DataFrame, spec: TableSpec, seed: int = SEED) -> Iterator["TrainingSet"]:
+        """A training set whose rows stay cached for the length of a block."""
         with cached(train):
-            sizes = class_sizes(train, "y_true")
-            if sum(sizes) < 2:
-                raise ValueError("Fitting needs at least two training rows")
-            preparation, marked = concurrently(
-                train.sparkSession,
-                lambda: Preparer(spec).fit(train),
-                lambda: hold_out(train, spec.id, sizes, HOLDOUT_SHARE, seed),
-            )
-            shards, order = shard_count(sum(sizes)), shuffle_key(column(spec.id), seed, "shard")
-            shuffled = marked.repartition(shards, order).sortWithinPartitions(order)
-            prepared = preparation.transform(shuffled)
-            rows = checkpoint(prepared.select("features", F.col("y_true").cast("bigint"), "held_out"))
-        return cls(rows, shards, sizes, preparation, seed)
-
-    @property
-    def n_rows(self) -> int:
-        return sum(self.class_sizes)
-
-    @property
-    def n_features(self) -> int:
-        return len(self.preparation.feature_names())
+            yield cls(train, spec, seed)
 
     @property
     def class_weights(self) -> list[float]:
-        """The weights of labels 0 and 1 that make the classes count equally; they sum to ``n_rows``."""
+        """The weights of labels 0 and 1 that make the classes count equally; over all rows they sum to ``n_rows``."""
         n_classes = sum(size > 0 for size in self.class_sizes)
         return [self.n_rows / (n_classes * size) if size else 0.0 for size in self.class_sizes]
 
+    def shards(self) -> Shards:
+        """The prepared rows, checkpointed in random shards whose content follows from the keys and the seed alone."""
+        with self._shards_lock:
+            if self._shards is None:
+                count, order = shard_count(self.n_rows), shuffle_key(column(self.key), self.seed, "shard")
+                shuffled = self.rows.repartition(count, order).sortWithinPartitions(order)
+                packed = Shards.pack(self.preparation.transform(shuffled), count)
+                self._shards = Shards(checkpoint(packed.blocks), count)
+            return self._shards
+
     def bin_edges(self, bins: int) -> list[list[float]]:
         """For each prepared feature, the ascending edges between at most ``bins`` bins."""
-        with self._lock:
+        with self._edges_lock:
             if bins not in self._edges:
-                n_numbers = len(self.preparation.number_rules())
-                values = self.rows.select(F.posexplode(F.slice("features", 1, n_numbers)).alias("feature", "value"))
-                edges = [[] if feature < n_numbers else [0.5] for feature in range(self.n_features)]
-                for feature, edge in sorted(equal_count_edges(values, ["feature"], bins).collect()):
-                    edges[feature].append(edge)
-                self._edges[bins] = edges
+                rules = self.preparation.number_rules()
+                values = long_form(scale_numbers(self.rows, list(rules), rules), list(rules))
+                found = sorted(equal_count_edges(values, ["feature"], bins).collect())
+                numeric = [[edge for feature, edge in found if feature == name] for name in rules]
+                self._edges[bins] = numeric + [[0.5]] * (self.n_features - len(numeric))
             return self._edges[bins]
 
 

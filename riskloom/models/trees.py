@@ -1,14 +1,19 @@
-"""Decision trees over binned features, applied to one batch of rows at a time."""
+"""Decision trees over binned features, applied to one block of rows at a time."""
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+Edges = Sequence[Sequence[float]]
+
 
 class Tree(NamedTuple):
-    """Rows start in leaf 0. Split ``k``, a ``(leaf, feature, bin)``, moves the rows of ``leaf`` that reach
-    ``bin`` in ``feature`` to the new leaf ``k + 1``. ``values`` is what each leaf adds to the log-odds."""
+    """A list of splits, and what each leaf adds to the log-odds.
+
+    Rows start in leaf 0. Split ``k`` is a ``(leaf, feature, bin)``, and moves the rows of that leaf which
+    reach that bin of that feature to the new leaf ``k + 1``.
+    """
 
     splits: Sequence[Sequence[int]] = ()
     values: Sequence[float] = (0.0,)
@@ -21,11 +26,13 @@ class Tree(NamedTuple):
         return leaves
 
 
-def to_bins(features: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
-    """How many edges each value exceeds, as a matrix with one row per feature."""
-    bins = np.empty(features.shape[::-1], np.uint8)
-    for feature, (cuts, values) in enumerate(zip(edges, features.T)):
-        bins[feature] = values > cuts[0] if len(cuts) == 1 else np.searchsorted(cuts, values)
+def to_bins(features: np.ndarray, edges: Edges) -> np.ndarray:
+    """How many of its feature's edges each value exceeds, as a matrix with one row per feature."""
+    first_edges = [cuts[0] if cuts else np.inf for cuts in edges]
+    bins = (features > first_edges).T.astype(np.uint8, order="C")
+    for feature, cuts in enumerate(edges):
+        if len(cuts) > 1:
+            bins[feature] = np.searchsorted(cuts, features[:, feature])
     return bins
 
 
@@ -34,23 +41,27 @@ def margins(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     return sum((np.take(tree.values, tree.leaves(bins)) for tree in trees), np.zeros(bins.shape[1]))
 
 
-def add_to_histograms(
-    histograms: np.ndarray, trees: Sequence[Tree], bins: np.ndarray, amounts: np.ndarray, starts: np.ndarray
-) -> None:
-    """Add each kind of per-row amount to ``histograms[kind, leaf, slot]``, for the leaves of all trees in turn.
+def histograms(trees: Sequence[Tree], bins: np.ndarray, n_bins: Sequence[int], amounts: np.ndarray) -> np.ndarray:
+    """Sums of each kind of per-row amount, indexed by ``[kind, leaf, slot]``, for the leaves of all trees in turn.
 
-    Slot 0 holds a leaf's total, and slot ``starts[f] + b`` its rows in bin ``b`` of feature ``f``. Bin 0 is
-    what remains, which spares the work for the many indicators that are 0.
+    Slot 0 is the leaf's total. The other slots are each feature's bins from 1 up; bin 0 is what remains.
+    Rows that agree in all trees form a cell, so a feature is summed once however many trees there are.
     """
-    filled = [np.flatnonzero(values > 0) for values in bins]
-    slots = np.concatenate([start + values[rows] for start, values, rows in zip(starts, bins, filled)])
-    rows = np.concatenate(filled)
-    entries = amounts.take(rows, axis=1)
-    first, n_slots = 0, histograms.shape[2]
-    for tree in trees:
-        n_leaves, leaves = len(tree.values), tree.leaves(bins).astype(np.intp)
-        cells = (leaves * n_slots).take(rows) + slots
-        for histogram, by_entry, by_row in zip(histograms[:, first : first + n_leaves], entries, amounts):
-            np.add.at(histogram.reshape(-1), cells, by_entry)
-            histogram[:, 0] += np.bincount(leaves, by_row, n_leaves)
-        first += n_leaves
+    leaves, sizes = [tree.leaves(bins) for tree in trees], [len(tree.values) for tree in trees]
+    signatures, cells = np.unique(np.ravel_multi_index(leaves, sizes), return_inverse=True)
+    leaves_of_cells = np.unravel_index(signatures, sizes)
+    membership = np.concatenate([np.eye(size)[:, leaf] for size, leaf in zip(sizes, leaves_of_cells)])
+
+    def by_leaf(rows: np.ndarray | slice, slots: np.ndarray | int, width: int) -> np.ndarray:
+        keys = cells[rows] * width + slots
+        by_cell = (np.bincount(keys, kind[rows], len(signatures) * width) for kind in amounts)
+        return np.array([membership @ sums.reshape(-1, width) for sums in by_cell])
+
+    parts = [by_leaf(slice(None), 0, 1)]
+    for values, width in zip(bins, n_bins):
+        if width == 2:
+            # Most indicators are 0, and those rows need not be visited.
+            parts.append(by_leaf(np.flatnonzero(values > 0), 0, 1))
+        else:
+            parts.append(by_leaf(slice(None), values, width)[:, :, 1:])
+    return np.concatenate(parts, axis=2)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import long_form
 from riskloom.operators import correlation, label_rates, numeric_features, profiling
 from riskloom.runtime import concurrently, pin, records
 from riskloom.sources.folders import Folder, Published
@@ -79,9 +80,9 @@ def _findings(imbalance: DataFrame, strays: DataFrame, strongest: DataFrame, ske
         picked = rows.select(F.lit(name), item, F.col(value).cast("double"), rank)
         return picked.toDF("section", "item", "value", "item_rank")
 
-    balance = imbalance.unpivot([], ["n_samples", "positive_rate", "majority_class", "majority_accuracy"], "item", "value")
+    balance = long_form(imbalance, ["n_samples", "positive_rate", "majority_class", "majority_accuracy"])
     sections = [
-        section("imbalance", balance, F.col("item"), "value"),
+        section("imbalance", balance, F.col("feature"), "value"),
         section("unexpected_code", strays, F.concat_ws("_", "feature", "code"), "code"),
         section("correlation", strongest, F.col("feature"), "correlation"),
         section("skew", skewed, F.col("feature"), "skew"),

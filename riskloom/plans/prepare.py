@@ -90,7 +90,7 @@ def _prepare(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpe
     roles = {"id": spec.id, "label": spec.label, "numeric": spec.numeric, "codes": spec.codes}
     write_preparation(folder, preparation)
     folder.write_document("split_summary.json", {**draw, "splits": records(sizes)})
-    folder.write_document("preparation_summary.json", {"columns": roles, "fitted_on": TRAIN, "splits": records(audited)})
+    folder.write_document("preparation_summary.json", {**roles, "fitted_on": TRAIN, "splits": records(audited)})
     shapes = audited.rollup("split").agg(F.sum("n_missing").alias("n_missing"), F.max("n_features").alias("n_features"))
     return sizes.drop("row_share").join(shapes.fillna({"split": "overall"}), "split")
 

@@ -73,7 +73,8 @@ WITH steps AS (
 
 ROC_POINTS = f"""{_STEPS}
 SELECT run_id, split, threshold, tp, fp, tp / nullif(all_pos, 0) AS tpr, fp / nullif(all_neg, 0) AS fpr
-FROM (FROM steps WHERE is_corner UNION ALL SELECT DISTINCT run_id, split, NULL, 0, 0, all_pos, all_neg, true FROM steps)"""
+FROM (FROM steps WHERE is_corner
+      UNION ALL SELECT DISTINCT run_id, split, NULL, 0, 0, all_pos, all_neg, true FROM steps)"""
 
 PRECISION_RECALL_POINTS = f"""{_STEPS}
 SELECT run_id, split, threshold, tp + fp AS n_flagged, tp / (tp + fp) AS "precision",

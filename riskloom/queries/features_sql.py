@@ -9,8 +9,9 @@ LEARNED = f"""
 WITH train_numbers AS {stacked(TRAIN_ACCOUNTS, ACCOUNTS.numeric, "id")},
 number_rules AS (
     SELECT feature, place, fill,
-        coalesce(nullif(quantile_cont(coalesce(x, fill), 0.75) - quantile_cont(coalesce(x, fill), 0.25), 0), 1) AS divisor
-    FROM train_numbers JOIN (SELECT feature, median(x) AS fill FROM train_numbers GROUP BY ALL) USING (feature)
+        coalesce(nullif(quantile_cont(filled, 0.75) - quantile_cont(filled, 0.25), 0), 1) AS divisor
+    FROM (SELECT *, coalesce(x, fill) AS filled FROM train_numbers
+          JOIN (SELECT feature, median(x) AS fill FROM train_numbers GROUP BY ALL) USING (feature))
     WHERE fill IS NOT NULL GROUP BY ALL
 ), train_codes AS (
     SELECT feature, place, x AS code, count(*) AS n
@@ -21,7 +22,8 @@ number_rules AS (
 
 
 def _per_account(columns: Sequence[str], rules: str, value: str) -> str:
-    cells = f"(SELECT id, feature, {value} AS x FROM {stacked('accounts', columns, 'id')} LEFT JOIN {rules} USING (feature))"
+    cells = f"""(
+        SELECT id, feature, {value} AS x FROM {stacked("accounts", columns, "id")} LEFT JOIN {rules} USING (feature))"""
     return f"{LEARNED} PIVOT {cells} ON feature IN {tuple(columns)} USING max(x) GROUP BY id"
 
 

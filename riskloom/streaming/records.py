@@ -87,7 +87,10 @@ def quality_stream(
     records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Keep each day's counts of missing values and of values that are unusual against ``train``."""
-    frozen = _frozen(out, lambda folder: folder.write_document("baseline.json", InputBaseline.learn(train, spec)._asdict()))
-    baseline = InputBaseline(**frozen.read_document("baseline.json"))
+
+    def save_baseline(folder: Folder) -> None:
+        folder.write_document("baseline.json", InputBaseline.learn(train, spec)._asdict())
+
+    baseline = InputBaseline(**_frozen(out, save_baseline).read_document("baseline.json"))
     with state_on_disk(out.spark):
         return keep_report(daily_counts(_first_arrivals(records), baseline), daily_report, out, every)

@@ -18,7 +18,8 @@ ODD_SHEETS = {
     1: [
         "banner",
         HEADER,
-        *(sheet_line(limit=cell) for cell in ("", "NaN", "nan", " 7 ", "\t7", "+7", "-", "-0", "7.0", "1e3", "٣", "7 7")),
+        *(sheet_line(limit=cell) for cell in ("", "NaN", " 7 ", "-0")),
+        *(sheet_line(limit=cell) for cell in ("nan", "\t7", "+7", "-", "7.0", "1e3", "٣", "7 7")),
         *(sheet_line(limit=sign + "9" * digits) for sign in ("", "-") for digits in (18, 19)),
         *(sheet_line(key="2", label=cell) for cell in ("01", "-0", "2", "", "NaN", "1\n", "1\r")),
         *(sheet_line(key=cell) for cell in ("", "NaN", "x")),

@@ -52,13 +52,14 @@ def test_preparation_is_a_pipeline_stage_that_can_be_saved(spark, out):
 @pytest.mark.parametrize(("numeric", "codes", "width"), [(("net amount",), (), 1), ((), ("pay.status",), 4)])
 def test_either_kind_of_feature_may_be_absent(spark, numeric, codes, width):
     table = table_of(spark, SCHEMA, TRAIN)
-    assert len(Preparer(TableSpec("key", "label", numeric, codes)).fit(table).transform(table).first().features) == width
+    learned = Preparer(TableSpec("key", "label", numeric, codes)).fit(table)
+    assert len(learned.transform(table).first().features) == width
 
 
 def test_audit_fails_on_a_prepared_nan(spark):
-    table = table_of(spark, SCHEMA, [(1, math.inf, None, 1), (2, math.inf, None, 1)]).withColumn("split", F.lit("train"))
+    table = table_of(spark, SCHEMA, [(1, math.inf, None, 1), (2, math.inf, None, 1)])
     with pytest.raises(ValueError, match="2 prepared values are null or NaN"):
-        audit(table, Preparer(SPEC).fit(table), SPEC)
+        audit(table.withColumn("split", F.lit("train")), Preparer(SPEC).fit(table), SPEC)
 
 
 def test_a_key_in_the_role_of_a_code_is_rejected(spark, monkeypatch):

@@ -30,7 +30,8 @@ def as_table(spark, groups):
 
 
 def expected_quantiles(groups):
-    return [(name, len(values), *np.quantile(values, list(SHARES.values())).tolist()) for name, values in groups.items()]
+    shares = list(SHARES.values())
+    return [(name, len(values), *np.quantile(values, shares).tolist()) for name, values in groups.items()]
 
 
 def test_quantiles_interpolate(spark):

@@ -53,7 +53,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
 
 
 def test_files_load_with_each_bad_line_quarantined_for_its_reason(spark, tmp_path, out):
-    bad = {"bad_shape": "1,2", "bad_cell": sheet_line(limit="n/a"), "missing_id": sheet_line(""), "bad_label": sheet_line(label="2")}
+    bad = {
+        "bad_shape": "1,2",
+        "bad_cell": sheet_line(limit="n/a"),
+        "missing_id": sheet_line(key=""),
+        "bad_label": sheet_line(label="2"),
+    }
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "1.csv").write_text("\n".join(["banner", HEADER, sheet_line("5", " 70 "), *bad.values()]))
     (tmp_path / "in" / "2.csv").write_text("\n".join([HEADER, sheet_line(), sheet_line()]))

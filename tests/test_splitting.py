@@ -26,7 +26,7 @@ SPEC = TableSpec(id="key", label="is late", numeric=("x",), codes=())
 
 
 def labelled(spark, zeros, ones):
-    return spark.range(zeros + ones).select(F.col("id").alias("key"), (F.col("id") >= zeros).cast("long").alias("is late"))
+    return spark.range(zeros + ones).selectExpr("id AS key", f"bigint(id >= {zeros}) AS `is late`")
 
 
 def tally(splits):

@@ -62,7 +62,7 @@ def test_a_resumed_stream_neither_loses_nor_repeats_rows(spark, odd_dir, live_di
         assert_matches_sql(job(spark, str(live_dir), out.path), getattr(streams_sql, name.upper()), odd_dir)
 
 
-def test_streamed_scores_equal_bulk_scores_of_the_model_at_the_first_start(spark, accounts, splits, odd_dir, live_dir, out):
+def test_streamed_scores_equal_bulk_scores_of_the_first_model(spark, accounts, splits, odd_dir, live_dir, out):
     first_model = publish_model(accounts, splits, ACCOUNTS, Lock(QUICK_LEARNERS[1], 0.57), out / "model")
     deliver(odd_dir, live_dir, 1)
     streams.stream_score_accounts(spark, str(live_dir), out.path)
@@ -89,7 +89,8 @@ def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, odd_dir, liv
 
 def test_a_single_file_can_be_streamed(spark, data_root):
     data_dir = data_root / "sf0.001"
-    assert_matches_sql(streams.stream_latest_accounts(spark, str(data_dir)), streams_sql.STREAM_LATEST_ACCOUNTS, data_dir)
+    latest = streams.stream_latest_accounts(spark, str(data_dir))
+    assert_matches_sql(latest, streams_sql.STREAM_LATEST_ACCOUNTS, data_dir)
 
 
 def test_upserts_keep_few_parts_and_remove_only_their_own_stale_versions(spark, out, monkeypatch):
