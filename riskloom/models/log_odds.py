@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from riskloom.functions.scores import PROBABILITY_MARGIN
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The probability of label 1."""
@@ -9,5 +11,6 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def log_losses(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Minus the natural logarithm of the probability given to each true label."""
-    return np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins
+    """Minus the natural logarithm of the probability given to each true label, capped as in the metrics."""
+    losses = np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins
+    return np.minimum(losses, -np.log(PROBABILITY_MARGIN))

@@ -60,7 +60,9 @@ class Logistic(Learner):
         solution. So the fit is repeated until the sum that it assumed is the sum that it produces."""
         curvature, p = total_weight / 5, F.col("prediction")
         steps = min(NEWTON_STEPS, self.max_iterations)
-        solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=steps, tol=1e-4)
+        # Rounding noise in a step grows with the number of rows, and must not count as progress.
+        tolerance = max(1e-7, 1e-14 * total_weight)
+        solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=steps, tol=tolerance)
         for _ in range(NEWTON_FITS):
             model = solver.setRegParam(self.l2 / curvature).fit(rows)
             assumed, curvature = curvature, model.transform(rows).agg(F.sum(F.col("weight") * p * (1 - p))).first()[0]

@@ -11,7 +11,7 @@ from riskloom.functions.ranks import rank_by
 from riskloom.functions.scores import CONFUSION_CELLS, confusion_counts, decision, has_score, outcome, row_classes
 from riskloom.operators.distributions import box_stats
 from riskloom.operators.metrics import with_locked_threshold
-from riskloom.runtime import pin
+from riskloom.runtime import SALT, pin, salt_hot_keys
 from riskloom.spec import TableSpec
 
 
@@ -26,16 +26,19 @@ def with_outcomes(scored: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def with_attributes(outcomes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
+def with_attributes(outcomes: DataFrame, table: DataFrame, spec: TableSpec, has_copies: bool = True) -> DataFrame:
     """Put the attributes, segments and bands of each row of ``table`` beside its outcomes.
 
-    Outcomes of unknown keys are left out. Both sides grow with the data, so this is a shuffle join in
-    which adaptive execution splits a hot key.
+    Outcomes of unknown keys are left out. Both sides grow with the data, so this is a shuffle join. Without
+    copies a key has one outcome per run, and there is no need to look for hot ones.
     """
     shown = dict.fromkeys([spec.id, *spec.attributes, *spec.segments])
     require_columns(table, [*shown, *(bands.column for bands in spec.bands)], "The attribute table")
     banded = {bands.name: band_label(column(bands.column), bands) for bands in spec.bands}
-    return outcomes.join(table.select(*map(column, shown), *named(banded)), spec.id)
+    attributes, keys = table.select(*map(column, shown), *named(banded)), [spec.id]
+    if has_copies:
+        outcomes, attributes, keys = salt_hot_keys(outcomes, attributes, keys)
+    return outcomes.join(attributes, keys).drop(SALT)
 
 
 def _known(outcomes: DataFrame) -> DataFrame:

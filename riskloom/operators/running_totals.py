@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
+from riskloom.runtime import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
 PROBES_PER_RANGE = 100
@@ -19,7 +20,7 @@ def balanced_edges(rows: DataFrame, order: str) -> list[float]:
     As in Spark's own sort, they come from a probe whose size follows the number of ranges, not of rows.
     They are fixed once, so a retried task sees the same ranges. They affect balance, never a result.
     """
-    ranges = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     probed = ranges * PROBES_PER_RANGE
     probe = rows.select(order).sample(probed / max(rows.count(), probed), seed=0)
     return probe.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.25 / ranges)

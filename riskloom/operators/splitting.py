@@ -12,7 +12,7 @@ from riskloom.functions.columns import column, named, require_columns
 from riskloom.functions.ranks import shuffle_key
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.quantiles import values_at_ranks
-from riskloom.runtime import attach
+from riskloom.runtime import attach, pin
 from riskloom.spec import TableSpec
 
 SEED = 42
@@ -140,17 +140,17 @@ def with_split(table: DataFrame, splits: DataFrame, spec: TableSpec, only: Seque
 
 def split_summary(splits: DataFrame) -> DataFrame:
     """Size and class balance of each split, and of all rows together as ``overall``."""
-    is_total = F.grouping("split") == 1
-    sizes = splits.rollup("split").agg(
-        is_total.alias("is_total"), F.count("*").alias("n_rows"), *class_balance(F.col("y_true"))
-    )
-    return sizes.select(
-        F.when(F.col("is_total"), "overall").otherwise(F.col("split")).alias("split"),
+    counts = ("n_rows", "count_0", "count_1")
+    sizes = splits.groupBy("split").agg(F.count("*").alias("n_rows"), *class_balance(F.col("y_true")))
+    sizes = pin(sizes.select("split", *counts))
+    overall = sizes.agg(F.lit("overall").alias("split"), *[F.sum(name).alias(name) for name in counts]).fillna(0)
+    return sizes.unionByName(overall).select(
+        "split",
         "n_rows",
-        (F.col("n_rows") / F.max("n_rows").over(Window.partitionBy())).alias("row_share"),
+        F.try_divide("n_rows", overall.select("n_rows").scalar()).alias("row_share"),
         "count_0",
         "count_1",
-        "positive_rate",
+        F.try_divide("count_1", "n_rows").alias("positive_rate"),
     )
 
 

@@ -81,6 +81,8 @@ def adopt_and_prepare(table: DataFrame, splits: DataFrame, spec: TableSpec, out:
 def _prepare(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpec, draw: dict[str, Any]) -> DataFrame:
     train = with_split(table, splits, spec, [TRAIN])
     preparation = Preparer(spec).fit(train)
+    if not preparation.feature_names():
+        raise ValueError("No feature has a value in the train split")
     audited, sizes, _ = concurrently(
         folder.spark,
         lambda: audit(with_split(table, splits, spec), preparation, spec),

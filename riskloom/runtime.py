@@ -1,4 +1,4 @@
-"""How intermediate results are held: shared storage, caches and size-checked broadcasts."""
+"""How intermediate results are held and joined: shared storage, caches, checked broadcasts and salted keys."""
 
 import tempfile
 import uuid
@@ -14,17 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import column
+
 # A table of fixed-width statistics with at most this many rows may be held in memory and broadcast.
 SMALL_TABLE_ROWS = 100_000
 CONCURRENT_JOBS = 6
 
+# A key with this many rows is hot. Hot keys are looked for in a probe of this share of the rows.
+HOT_KEY_ROWS = 50_000
+PROBE_SHARE = 0.001
+MAX_SALTED_KEYS = 1000
+SALT = "_salt"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
     return configured or context.getCheckpointDir()
@@ -60,9 +68,9 @@ def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
-def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+def name_table(spark: SparkSession, heading: str, names: Iterable[str]) -> DataFrame:
     """One row per name. Reports start from it so that a column without values still gets its row."""
-    return local_table(spark, ({column: name} for name in names), f"{column} string")
+    return local_table(spark, ({heading: name} for name in names), f"{heading} string")
 
 
 def pin(statistics: DataFrame) -> DataFrame:
@@ -83,17 +91,43 @@ def records(summary: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict(recursive=True) for row in rows]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt_hot_keys(rows: DataFrame, lookup: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a many-to-one join and the columns to join on, such that a hot key spreads over many tasks.
+
+    Adaptive execution judges skew by compressed size, and so overlooks millions of copies of one row. Copies
+    differ only in where they lie, so the salt is a row's partition. The probe affects balance, never a result.
+    """
+    key = F.xxhash64(*map(column, by))
+    counts = rows.select(key.alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    if not hot:
+        return rows, lookup, list(by)
+    salts = F.when(key.isin([row.key for row in hot]), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    return (
+        rows.withColumn(SALT, F.spark_partition_id() % salts),
+        lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*by, SALT],
+    )
+
+
 def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Put each group's statistics beside its rows; a null key is a group like any other.
 
     The statistics are broadcast only once they have been counted and found small. Beyond that this is
-    a shuffle join, whose hot keys adaptive execution splits.
+    a shuffle join with salted hot keys.
     """
     statistics = pin(statistics)
     if statistics.isLocal():
         statistics = F.broadcast(statistics)
+    elif not rows.isStreaming:
+        rows, statistics, by = salt_hot_keys(rows, statistics, by)
     keys = {name: f"_key_{position}" for position, name in enumerate(by)}
-    same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+    same_group = [column(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
     return rows.join(statistics.withColumnsRenamed(keys), same_group or F.lit(True), how).drop(*keys.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, named, require_columns
-from riskloom.runtime import attach, checkpoint
+from riskloom.runtime import attach, checkpoint, pin
 from riskloom.spec import TableSpec
 
 HEADER_LINE = 2
@@ -25,7 +25,7 @@ BAD_CELL, MISSING_ID, BAD_LABEL = BAD_VALUES = ("bad_cell", "missing_id", "bad_l
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files in a folder, with ``file_name`` and the modification time as ``sent_at``.
+    """The lines of the files in a folder, with ``file_path`` and the modification time as ``sent_at``.
 
     A file named by a number has that number as ``file_id``; any other has a hash of its path. Large
     files are read in blocks, and a line's number is its place in its block plus the lines before that.
@@ -33,7 +33,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     number_in_name = F.regexp_substr("_metadata.file_name", F.lit(r"^(0|[1-9][0-9]{0,17})(?=\.csv$)"))
     lines = spark.read.text(path).select(
         F.coalesce(number_in_name.cast("bigint"), F.xxhash64("_metadata.file_path")).alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("sent_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -41,11 +41,15 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     )
     # Places depend on how files were packed into tasks, so both uses below must see the same reading.
     lines = checkpoint(lines)
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    sizes = F.count("*").alias("size"), F.max("place").alias("last")
+    blocks = pin(lines.groupBy("file_id", "file_path", "block").agg(*sizes))
+    clash = blocks.where(F.col("block") == 0).groupBy("file_id").count().where(F.col("count") > 1).first()
+    if clash:
+        raise ValueError(f"Several files below {path} have the number {clash.file_id}")
     through_block = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = blocks.select("file_id", "block", (through_block - F.col("last")).alias("shift"))
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    return attach(lines, shifts, ["file_id", "block"]).select("file_id", line_no, "sent_at", "line_text", "file_name")
+    return attach(lines, shifts, ["file_id", "block"]).select("file_id", line_no, "sent_at", "line_text", "file_path")
 
 
 def _once(value: Column) -> Column:
@@ -84,9 +88,10 @@ def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFra
         .when(~well_formed, BAD_CELL)
     )
     picked = F.array(*[F.trim(F.get(cells, F.get("places", index))) for index in range(len(columns))])
-    texts = {name: F.get(wanted, index) for index, name in enumerate(columns)}
     is_readable = F.col("fault").isNull()
-    values = {name: F.when(is_readable & ~text.isin(*NULL_CELLS), text.cast("bigint")) for name, text in texts.items()}
+    # One loop over the cells: a cast per column would generate a method too long for the JVM to compile.
+    as_numbers = F.transform(wanted, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell.cast("bigint")))
+    values = {name: F.get("numbers", index) for index, name in enumerate(columns)}
     reason = (
         F.when(~is_readable, F.col("fault"))
         .when(values[spec.id].isNull(), MISSING_ID)
@@ -98,6 +103,7 @@ def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFra
         .withColumn("cells", _once(F.split("line_text", ",")))
         .withColumn("wanted", _once(picked))
         .withColumn("fault", _once(fault))
+        .withColumn("numbers", _once(F.when(is_readable, as_numbers)))
         .select(*lines.columns, "header_ok", "n_missing_columns", *named(values), reason.alias("reason"))
     )
 

@@ -44,8 +44,8 @@ def segment_stream(
 ) -> StreamingQuery:
     """Keep each run's validation confusion counts by one of the spec's segments in the static ``table``.
 
-    Each batch is joined as a batch job, where adaptive execution can split a hot key or broadcast a small
-    batch; inside a streaming aggregation it could do neither.
+    Each batch is joined as a batch job, where a hot key can be salted and a small batch broadcast; inside a
+    streaming aggregation neither is possible.
     """
     totals = segment_table(segment, out)
 

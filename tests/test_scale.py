@@ -29,6 +29,18 @@ def test_statistics_are_broadcast_only_while_they_are_small(spark, monkeypatch):
         assert_rows(joined, [("a", 1, 1), (None, 2, 1), ("c", 3, 1)])
 
 
+def test_copies_of_one_row_are_joined_by_several_tasks_and_all_kept(spark):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS id")
+    lookup = spark.range(200_000).selectExpr("id", "id * 2 AS doubled")
+    unadapted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, unadapted):
+        salted, repeated, keys = runtime.salt_hot_keys(rows, lookup, ["id"])
+        joined = salted.join(repeated, keys).selectExpr("id", "doubled", "spark_partition_id() AS task").toPandas()
+    assert sorted(joined.id) == sorted(row.id for row in rows.join(lookup, "id").collect())
+    assert (joined.doubled == joined.id * 2).all()
+    assert joined.task[joined.id == 7].value_counts(normalize=True).max() < 0.5
+
+
 def test_checkpoints_and_scratch_outputs_go_to_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import ACCOUNTS
@@ -44,7 +45,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     (tmp_path / "april.csv.gz").write_bytes(gzip.compress(b"x\ny\n"))
     files["april.csv.gz"] = ["x", "y"]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-        lines = read_sheet_files(spark, str(tmp_path))
+        lines = read_sheet_files(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_path", "/", -1))
     expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
     assert lines.rdd.getNumPartitions() > 5
     assert_rows(lines.select("file_name", "line_no", "line_text"), expected)
@@ -52,6 +53,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert file_ids["7.csv"] == 7 and len(set(file_ids.values())) == 3
 
 
+def test_two_files_with_one_number_are_rejected(spark, tmp_path):
+    for month in ("march", "april"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "7.csv").write_text("banner")
+    with pytest.raises(ValueError, match="have the number 7"):
+        read_sheet_files(spark, f"{tmp_path}/*")
+
+
 def test_files_load_with_each_bad_line_quarantined_for_its_reason(spark, tmp_path, out):
     bad = {
         "bad_shape": "1,2",

@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 import subprocess
 import sys
 from dataclasses import replace
@@ -189,6 +190,14 @@ def test_a_stage_without_its_hand_over_says_so(accounts, out):
         Study(accounts, ACCOUNTS, out).run_stage("tune")
 
 
+def test_a_lock_is_not_tested_on_a_split_drawn_after_it(finished, out):
+    shutil.copytree(finished.out.path, out.path)
+    redrawn = replace(finished, out=out, seed=1)
+    redrawn.run_stage("prepare")
+    with pytest.raises(MissingOutput, match="Run the tune stage again"):
+        redrawn.run_stage("final")
+
+
 def test_preparation_summary_describes_the_saved_split(spark, odd_dir, accounts, out):
     summary = features.split_and_prepare(spark, str(odd_dir), out.path)
     rows = accounts.join(prepare.read_splits(out), "id").toPandas()
