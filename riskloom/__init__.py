@@ -1,4 +1,4 @@
-"""Build, judge and run default-risk classifiers on Spark."""
+"""Build, evaluate and run default-risk classifiers on Spark."""
 
 from riskloom.cards import ACCOUNTS
 from riskloom.session import build_session

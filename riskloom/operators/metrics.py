@@ -1,4 +1,4 @@
-"""Judging scored rows. Every operator measures many models or splits at once, one per ``by`` group.
+"""Measuring scored rows. Every operator covers many models or splits at once, one per ``by`` group.
 
 Rows without a score or a known outcome are skipped, repeated rows all count, and none is weighted.
 """
@@ -47,7 +47,8 @@ def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, which every exact curve and area is read from.
 
     ``positives`` and ``negatives`` have exactly that score, and ``tp`` and ``fp`` at least that score.
-    The columns that :func:`running_totals` adds are kept.
+    The columns that :func:`running_totals` adds are kept. The input is scanned three times, so store scores
+    that are costly to compute.
     """
     measurable = scored.where(is_measurable())
     steps = measurable.groupBy(*by, "y_prob").agg(*class_counts())

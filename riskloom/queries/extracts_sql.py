@@ -6,7 +6,7 @@ from riskloom.queries.inputs_sql import LABEL
 _NAMES = ACCOUNT_SCHEMA.names
 _VALUES = ", ".join(f"try_cast(wanted[{place}] AS BIGINT) AS {name}" for place, name in enumerate(_NAMES, start=1))
 
-_JUDGED_LINES = f"""
+_PARSED_LINES = f"""
 WITH lines AS (
     SELECT DISTINCT *, [trim(cell, ' ') FOR cell IN string_split(line_text, ',')] AS cells FROM account_sheets
 ), header_names AS (
@@ -20,7 +20,7 @@ WITH lines AS (
     SELECT *, {_VALUES}
     FROM (SELECT *, [cells[list_position(names, name)] FOR name IN {_NAMES}] AS wanted
           FROM lines JOIN headers USING (file_id) WHERE line_no > 2)
-), judged AS (
+), parsed AS (
     SELECT *, CASE
         WHEN NOT header_ok THEN 'bad_header'
         WHEN cells IS NULL OR len(cells) <> len(names) THEN 'bad_shape'
@@ -30,20 +30,20 @@ WITH lines AS (
     FROM typed
 )"""
 
-LOAD_ACCOUNT_SHEETS = f"{_JUDGED_LINES} SELECT file_id, line_no, {', '.join(_NAMES)} FROM judged WHERE reason IS NULL"
+LOAD_ACCOUNT_SHEETS = f"{_PARSED_LINES} SELECT file_id, line_no, {', '.join(_NAMES)} FROM parsed WHERE reason IS NULL"
 
-QUARANTINED_SHEET_LINES = f"""{_JUDGED_LINES}
-SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL"""
+QUARANTINED_SHEET_LINES = f"""{_PARSED_LINES}
+SELECT file_id, line_no, reason, line_text FROM parsed WHERE reason IS NOT NULL"""
 
-AUDIT_ACCOUNT_SHEETS = f"""{_JUDGED_LINES}
+AUDIT_ACCOUNT_SHEETS = f"""{_PARSED_LINES}
 SELECT file_id, h.header_ok, h.n_missing_columns, count(line_no) AS n_lines,
     count(line_no) FILTER (reason IS NULL) AS n_good,
     count(*) FILTER (reason = 'bad_shape') AS n_bad_shape,
     count(*) FILTER (reason NOT IN ('bad_header', 'bad_shape')) AS n_bad_value
-FROM headers h LEFT JOIN judged USING (file_id) GROUP BY ALL"""
+FROM headers h LEFT JOIN parsed USING (file_id) GROUP BY ALL"""
 
-MERGE_SHEETS_INTO_ACCOUNTS = f"""{_JUDGED_LINES}, latest AS (
-    SELECT {", ".join(_NAMES)} FROM judged WHERE reason IS NULL
+MERGE_SHEETS_INTO_ACCOUNTS = f"""{_PARSED_LINES}, latest AS (
+    SELECT {", ".join(_NAMES)} FROM parsed WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, file_id DESC, line_no DESC) = 1
 ), changed AS (FROM latest EXCEPT FROM accounts)
 SELECT *, if(id IN (SELECT id FROM accounts), 'updated', 'inserted') AS merge_result FROM changed

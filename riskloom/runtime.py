@@ -99,10 +99,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def salt_hot_keys(rows: DataFrame, lookup: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a many-to-one join and the columns to join on, such that a hot key spreads over many tasks.
 
-    Adaptive execution judges skew by compressed size, and so overlooks millions of copies of one row. Copies
+    Adaptive execution measures skew in compressed size, and so overlooks millions of copies of one row. Copies
     differ only in where they lie, so the salt is a row's partition. The probe affects balance, never a result.
     """
-    key = F.xxhash64(*map(column, by))
+    # Equal numbers of different types hash differently, so both sides are hashed in the rows' types.
+    key = F.xxhash64(*[column(name).try_cast(rows.schema[name].dataType) for name in by])
     counts = rows.select(key.alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
     if not hot:

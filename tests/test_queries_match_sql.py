@@ -1,33 +1,53 @@
 """Every named job whose result SQL can state is compared with that statement, run by DuckDB."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
 import pytest
 
 from tests.support import assert_matches_sql
 
 
-def stated(*areas: str) -> list:
+class Case(NamedTuple):
+    tables: str
+    job: Callable
+    sql: str
+
+
+def stated(tables: str, *areas: str) -> list[Case]:
     """The jobs of the areas that have a statement, which is the constant named like the job."""
     cases = []
     for area in areas:
         jobs, statements = import_module(f"riskloom.queries.{area}"), import_module(f"riskloom.queries.{area}_sql")
         for name, job in vars(jobs).items():
-            if getattr(job, "__module__", None) == jobs.__name__ and not name.startswith("_"):
-                if hasattr(statements, name.upper()):
-                    cases.append(pytest.param(job, getattr(statements, name.upper()), id=name))
+            is_job = getattr(job, "__module__", None) == jobs.__name__ and not name.startswith("_")
+            if is_job and hasattr(statements, name.upper()):
+                cases.append(Case(tables, job, getattr(statements, name.upper())))
     return cases
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"), stated("extracts", "exploration", "splits", "features", "evaluation", "diagnostics", "streams")
-)
-def test_with_odd_rows(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, str(odd_dir)), sql, odd_dir)
+CASES = [
+    *stated("odd", "extracts", "exploration", "splits", "features", "evaluation", "diagnostics", "streams"),
+    *stated("degenerate", "exploration", "features", "streams"),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, degenerate_dir):
+    """The selected cases, started side by side, because one job on tiny tables leaves most cores idle."""
+    folders = {"odd": odd_dir, "degenerate": degenerate_dir}
+
+    def compare(case: Case) -> None:
+        assert_matches_sql(case.job(spark, str(folders[case.tables])), case.sql, folders[case.tables])
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"), [*stated("exploration", "features"), *(case for case in stated("streams") if "quality" in case.id)]
-)
-def test_with_degenerate_columns(spark, degenerate_dir, job, sql):
-    assert_matches_sql(job(spark, str(degenerate_dir)), sql, degenerate_dir)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{case.tables}")
+def test_job_matches_its_statement(comparisons, case):
+    comparisons[case].result()

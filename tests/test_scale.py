@@ -31,7 +31,7 @@ def test_statistics_are_broadcast_only_while_they_are_small(spark, monkeypatch):
 
 def test_copies_of_one_row_are_joined_by_several_tasks_and_all_kept(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS id")
-    lookup = spark.range(200_000).selectExpr("id", "id * 2 AS doubled")
+    lookup = spark.range(200_000).selectExpr("int(id) AS id", "id * 2 AS doubled")
     unadapted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, unadapted):
         salted, repeated, keys = runtime.salt_hot_keys(rows, lookup, ["id"])
