@@ -71,16 +71,21 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, Co
     def wanted(cells: DataFrame) -> DataFrame:
         """Turn ``offset`` from the parent's first rank into each cell's own, and keep cells with a wanted rank."""
         placed = cells.withColumn("offset", offset + F.sum(size).over(siblings) - size)
-        return pin(placed.withColumn("ranks", F.array(*ranks.values())).where(F.exists("ranks", holds)))
-
-    coarse = count_cells(values, by, magnitude_cell(value))
-    cells = wanted(coarse.withColumns({"n": F.sum(size).over(Window.partitionBy(*by)), "offset": F.lit(0)}))
+        # Comparing with the first and last rank wanted from the parent rules out most cells cheaply.
+        near = placed.where((offset <= F.col("last")) & (offset + size > F.col("first")))
+        kept = near.withColumn("ranks", F.array(*ranks.values())).where(F.exists("ranks", holds))
+        held = F.filter("ranks", holds)
+        return pin(kept.withColumns({"first": F.array_min(held), "last": F.array_max(held)}))
+
+    n = F.sum(size).over(Window.partitionBy(*by))
+    whole_group = {"n": n, "offset": F.lit(0), "first": F.lit(0), "last": n}
+    cells = wanted(count_cells(values, by, magnitude_cell(value)).withColumns(whole_group))
     while not cells.where(low < high).isEmpty():
         # Whole numbers that are the same as doubles cannot be cut by width, but are few.
         sortable = (size <= SORTABLE_CELL) | (low.cast("double") == high.cast("double"))
         finer = F.when(sortable, value).otherwise(F.width_bucket(value, low, high, F.lit(SUBCELLS)))
         inside = attach(values.select(*by, value), cells, by).where(value.between(low, high))
-        cells = wanted(count_cells(inside, [*by, "n", "offset"], finer))
+        cells = wanted(count_cells(inside, [*by, *whole_group], finer))
     found = {name: F.max(F.when(holds(F.col("ranks")[index]), low)) for index, name in enumerate(ranks)}
     return cells.groupBy(*by).agg(F.max("n").alias("n"), *named(found))
 

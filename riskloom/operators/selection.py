@@ -14,15 +14,16 @@ from riskloom.functions.scores import TEN_METRICS
 from riskloom.operators.metrics import classification_metrics
 from riskloom.operators.splitting import TRAIN, VALIDATION
 from riskloom.operators.thresholds import decision_sweep, default_and_tuned, side_by_side
-from riskloom.runtime import attach, pin
+from riskloom.runtime import pin, records
 
 # The metrics that reports lead with, the one that decides rankings first.
 HEADLINE_METRICS = ("pr_auc", "roc_auc", "balanced_accuracy", "f1", "recall", "precision")
 
 
 def validation_scores(scored: DataFrame, register: DataFrame) -> DataFrame:
-    """The validation rows of the registered runs."""
-    return attach(scored.where(F.col("split") == VALIDATION), register.select("run_id"), ["run_id"])
+    """The validation rows of the registered runs, by a filter that lets the scan skip the other runs' files."""
+    run_ids = [run["run_id"] for run in records(register.select("run_id"))]
+    return scored.where((F.col("split") == VALIDATION) & F.col("run_id").isin(run_ids))
 
 
 def validation_results(scored: DataFrame, register: DataFrame) -> DataFrame:

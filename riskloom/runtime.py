@@ -1,5 +1,6 @@
 """How intermediate results are held and joined: shared storage, caches, checked broadcasts and salted keys."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, count_true
 
 # A table of fixed-width statistics with at most this many rows may be held in memory and broadcast.
 SMALL_TABLE_ROWS = 100_000
@@ -77,10 +78,10 @@ def pin(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics once: in memory if they prove small, otherwise in a checkpoint."""
     if statistics.isLocal():
         return statistics
-    head = statistics.take(SMALL_TABLE_ROWS + 1)
-    if len(head) > SMALL_TABLE_ROWS:
+    head = statistics.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    if head.num_rows > SMALL_TABLE_ROWS:
         return checkpoint(statistics)
-    return local_table(statistics.sparkSession, (row.asDict() for row in head), statistics.schema)
+    return statistics.sparkSession.createDataFrame(head.combine_chunks(), statistics.schema)
 
 
 def records(summary: DataFrame) -> list[dict[str, Any]]:
@@ -123,12 +124,14 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str =
     a shuffle join with salted hot keys.
     """
     statistics = pin(statistics)
+    has_null_key = not statistics.where(count_true(column(name).isNull() for name in by) > 0).isEmpty()
+    equal = F.equal_null if has_null_key else operator.eq
     if statistics.isLocal():
         statistics = F.broadcast(statistics)
     elif not rows.isStreaming:
         rows, statistics, by = salt_hot_keys(rows, statistics, by)
     keys = {name: f"_key_{position}" for position, name in enumerate(by)}
-    same_group = [column(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+    same_group = [equal(column(name), F.col(key)) for name, key in keys.items()]
     return rows.join(statistics.withColumnsRenamed(keys), same_group or F.lit(True), how).drop(*keys.values())
 
 

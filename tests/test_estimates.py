@@ -69,13 +69,23 @@ def test_ranking_metrics(spark, data_dir):
         assert row[4:] == pytest.approx(expected[4:], abs=0.005)
 
 
-def test_spread_out_scores_are_estimated_without_ordering_them(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("squeeze", "may_order"),
+    [
+        pytest.param(lambda risk: risk, False, id="spread out"),
+        pytest.param(lambda risk: 0.3 + risk * 1e-7, False, id="one crowd"),
+        pytest.param(lambda risk: 0.3 + risk * 0.004, False, id="one wide crowd"),
+        pytest.param(lambda risk: np.floor(risk * 4) / 5 + 0.1 + risk * 1e-7, True, id="several crowds"),
+    ],
+)
+def test_scores_are_ordered_only_as_a_last_resort(spark, monkeypatch, squeeze, may_order):
     random = np.random.default_rng(5)
-    scores = random.beta(2, 5, 20_000)
-    rows = zip((random.random(20_000) < scores).astype(int).tolist(), scores.tolist())
+    risk = random.beta(2, 5, 20_000)
+    rows = zip((random.random(20_000) < risk).astype(int).tolist(), squeeze(risk).tolist())
     table = table_of(spark, "y_true bigint, y_prob double", rows)
     exact = metrics.ranking_metrics(table, []).first()
-    monkeypatch.delattr(metrics, "ranking_metrics")
+    if not may_order:
+        monkeypatch.delattr(metrics, "ranking_metrics")
     assert tuple(metrics.estimated_ranking_metrics(table, []).first()) == pytest.approx(tuple(exact), abs=0.001)
 
 
