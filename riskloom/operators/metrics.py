@@ -4,7 +4,6 @@ Rows without a score or a known outcome are skipped, repeated rows all count, an
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +21,11 @@ from riskloom.functions.scores import (
     share,
 )
 from riskloom.operators.running_totals import balanced_edges, running_totals
-from riskloom.runtime import attach, pin
+from riskloom.runtime import attach, cached, pin
 
-# Estimated ranking metrics count scores in this many cells per unit of log-odds, and across a crowd of scores.
+# Estimated ranking metrics count scores in this many cells per unit of log-odds. A second pass adds FINER_CELLS.
 CELLS_PER_LOG_ODDS = 256
-CELLS_PER_CROWD = 4096
+FINER_CELLS = 8192
 
 
 def with_locked_threshold(scored: DataFrame, runs: DataFrame) -> DataFrame:
@@ -93,51 +92,53 @@ def classification_metrics(
     return score_steps(scored, by).groupBy(*by).agg(*_areas(_precision()), *sums).withColumns(decision_metrics())
 
 
-def _bounded_areas(scored: DataFrame, by: Sequence[str], cell: Sequence[Column]) -> DataFrame:
-    """Areas from class counts per cell of scores, and the largest ``error`` that either can have.
+def _count_cells(scored: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    return scored.groupBy(*keys).agg(*class_counts(), F.min("y_prob").alias("low"), F.max("y_prob").alias("high"))
+
+
+def _bounded_areas(cells: DataFrame, by: Sequence[str], tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The areas of the groups whose cells fix them to within the tolerance, and the keys of the other groups.
 
     The order inside a cell is unknown, but the best and the worst order bound each area, and the estimate is
-    their midpoint. ``crowd`` is the score range of the fullest cells whose order matters.
+    their midpoint.
     """
     positives, negatives, tp, fp = map(F.col, ("positives", "negatives", "tp", "fp"))
     downwards = Window.partitionBy(*by).orderBy(F.desc("low"))
+    cells = cells.withColumns({"tp": F.sum(positives).over(downwards), "fp": F.sum(negatives).over(downwards)})
+
     unordered = (F.col("low") < F.col("high")) & (positives > 0)
-    fullness = F.when(unordered, positives + negatives)
-    cells = (
-        scored.groupBy(*by, *cell)
-        .agg(*class_counts(), F.min("y_prob").alias("low"), F.max("y_prob").alias("high"))
-        .withColumns({"tp": F.sum(positives).over(downwards), "fp": F.sum(negatives).over(downwards)})
-        .withColumn("is_full", fullness * 100 >= F.max(fullness).over(Window.partitionBy(*by)))
-    )
     best = F.when(unordered, tp / (tp + fp - negatives)).otherwise(_precision())
     worst = F.when(unordered, (tp - positives + 1) / (tp - positives + 1 + fp)).otherwise(_precision())
     unordered_pairs = F.sum(F.when(unordered, positives.cast("double") * negatives))
     roc_gap = share(unordered_pairs, F.sum(positives).cast("double") * F.sum(negatives))
     pr_gap = share(F.sum(positives * (best - worst)), F.sum(positives))
-    low, high = (F.when(F.col("is_full"), F.col(end)) for end in ("low", "high"))
-    crowd = F.struct(F.min(low).alias("low"), F.max(high).alias("high"))
-    error = F.greatest(roc_gap, pr_gap) / 2
-    return pin(cells.groupBy(*by).agg(*_areas((best + worst) / 2), error.alias("error"), crowd.alias("crowd")))
+
+    is_close = F.greatest(roc_gap, pr_gap) / 2 < tolerance
+    areas = pin(cells.groupBy(*by).agg(*_areas((best + worst) / 2), is_close.alias("is_close")))
+    return areas.where("is_close").drop("is_close"), areas.where("NOT is_close").select(*by, "is_close")
 
 
 def estimated_ranking_metrics(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """:func:`ranking_metrics` within a guaranteed ``tolerance``, usually from one pass that shuffles only counts.
 
-    A group whose scores crowd together too closely for that gets a second pass with finer cells there. Only
-    if that too leaves more doubt than the tolerance are its scores ordered.
+    A group whose scores crowd into too few cells gets a second pass, in which each cell is cut in proportion
+    to its size. Only if that too leaves more doubt than the tolerance are the group's scores ordered.
     """
-    scored, is_close = scored.where(is_measurable()), F.col("error") < tolerance
-    coarse = F.rint(F.log(clipped_probability() / (1 - clipped_probability())) * CELLS_PER_LOG_ODDS)
-    fine = F.width_bucket("y_prob", "crowd.low", "crowd.high", F.lit(CELLS_PER_CROWD))
-    results, remaining = [], scored
-    for cell in ([coarse], [coarse, fine]):
-        estimates = _bounded_areas(remaining, by, cell)
-        results.append(estimates.where(is_close).drop("error", "crowd"))
-        doubtful = estimates.where(~is_close).select(*by, "crowd")
-        if doubtful.isEmpty():
-            return reduce(DataFrame.unionByName, results)
-        remaining = attach(scored, doubtful, by)
-    return reduce(DataFrame.unionByName, results, ranking_metrics(remaining, by))
+    log_odds = F.log(clipped_probability() / (1 - clipped_probability()))
+    scored = scored.where(is_measurable()).withColumn("cell", F.floor(log_odds * CELLS_PER_LOG_ODDS))
+    keys = [*by, "cell"]
+    with cached(_count_cells(scored, keys)) as cells:
+        settled, crowded = _bounded_areas(cells, by, tolerance)
+        if not crowded.isEmpty():
+            size = F.col("positives") + F.col("negatives")
+            parts = F.ceil(FINER_CELLS * size / F.sum(size).over(Window.partitionBy(*by)))
+            cuts = attach(cells, crowded, by).select(*keys, "low", "high", parts.alias("parts"))
+            finer = _count_cells(attach(scored, cuts, keys), [*keys, F.width_bucket("y_prob", "low", "high", "parts")])
+            refined, crowded = _bounded_areas(finer, by, tolerance)
+            settled = settled.unionByName(refined)
+    if crowded.isEmpty():
+        return settled
+    return settled.unionByName(ranking_metrics(attach(scored, crowded, by), by))
 
 
 def _points(by: Sequence[str], steps: DataFrame, point: dict[str, Column], origin: dict[str, Column]) -> DataFrame:

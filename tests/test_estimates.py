@@ -75,7 +75,8 @@ def test_ranking_metrics(spark, data_dir):
         pytest.param(lambda risk: risk, False, id="spread out"),
         pytest.param(lambda risk: 0.3 + risk * 1e-7, False, id="one crowd"),
         pytest.param(lambda risk: 0.3 + risk * 0.004, False, id="one wide crowd"),
-        pytest.param(lambda risk: np.floor(risk * 4) / 5 + 0.1 + risk * 1e-7, True, id="several crowds"),
+        pytest.param(lambda risk: np.floor(risk * 4) / 5 + 0.1 + risk * 1e-7, False, id="several crowds"),
+        pytest.param(lambda risk: 0.3 + np.floor(risk * 4) * 1e-5 + risk * 1e-12, True, id="crowds within a crowd"),
     ],
 )
 def test_scores_are_ordered_only_as_a_last_resort(spark, monkeypatch, squeeze, may_order):
