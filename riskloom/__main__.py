@@ -1,3 +1,6 @@
+"""Entry point for ``python -m riskloom`` and ``spark-submit``."""
+
 from riskloom.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

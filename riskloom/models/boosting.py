@@ -47,6 +47,7 @@ class BoostedTrees(Learner):
     weighted = True
     replaced = {
         "leaf_order": "the best leaves of several trees are split in each pass, not one leaf at a time",
+        "max_depth": "one level more than max_leaves needs, not unlimited",
     }
 
     def __post_init__(self) -> None:
@@ -166,6 +167,7 @@ def _measure(
 
     total = binned.sum(lambda blocks, _: sum(map(reduce_block, blocks), np.zeros(4 + math.prod(shape))))
     loss, weight, sums = total[:2], total[2:4], total[4:].reshape(shape)
+    # A cut moves its own bin and all higher ones.
     for feature in np.split(sums, slot_ends[:-1], axis=2):
         feature[:] = feature[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
     return (-loss / weight).tolist(), np.split(sums, leaf_ends[:-1], axis=1)

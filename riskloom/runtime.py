@@ -52,12 +52,16 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the length of a block, unless the caller has cached it already."""
+    """Cache a table for the length of a block, unless the caller has cached it already.
+
+    The cache is filled at once, so that jobs which then start side by side do not each compute the table.
+    """
     if table.storageLevel != StorageLevel.NONE:
         yield table
         return
     table.persist()
     try:
+        table.count()
         yield table
     finally:
         table.unpersist()

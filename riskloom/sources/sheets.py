@@ -111,10 +111,11 @@ def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFra
 def parse_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
     """The lines after the headers, with one bigint per wanted column and a ``reason`` that is null if good.
 
-    A file whose header does not name each wanted column exactly once has all its lines rejected.
+    A file whose header does not name each wanted column exactly once has all its lines rejected. Only
+    rejected lines keep their text.
     """
-    parsed = _parse(lines, columns, spec).drop("header_ok", "n_missing_columns")
-    return parsed.where(F.col("line_no") > HEADER_LINE)
+    parsed = _parse(lines, columns, spec).where(F.col("line_no") > HEADER_LINE).drop("header_ok", "n_missing_columns")
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def good_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
