@@ -62,6 +62,17 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def create(self) -> str:
+        """Make the folder and return its full URI, by which a task can reach it too."""
+        file_system, path = self._locate()
+        file_system.mkdirs(path)
+        return self.uri
+
+    @property
+    def uri(self) -> str:
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         file_system, path = self._locate()
         return file_system.isFile(path)
