@@ -1,0 +1,34 @@
+"""Exact binomial tails and confidence bounds as Spark SQL expressions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BISECTION_STEPS = 40
+
+
+def lower_tail(events: Column, trials: Column, rate: Column) -> Column:
+    """The probability of at most ``events`` in ``trials`` at a rate strictly between 0 and 1.
+
+    The terms are summed as logarithms, so millions of trials do not underflow.
+    """
+
+    def state(term: Column, total: Column) -> Column:
+        return F.struct(term.alias("term"), total.alias("total"))
+
+    def add_term(so_far: Column, count: Column) -> Column:
+        term = so_far.term + F.log((trials - count + 1) / count * rate / (1 - rate))
+        return state(term, F.greatest(term, so_far.total) + F.log1p(F.exp(-F.abs(term - so_far.total))))
+
+    none = trials * F.log1p(-rate)
+    some = F.aggregate(F.sequence(F.lit(1), events), state(none, none), add_term).total
+    return F.exp(F.when(events > 0, some).otherwise(none))
+
+
+def upper_bound(events: Column, trials: Column, error_chance: Column) -> Column:
+    """The one-sided Clopper-Pearson bound: the rate at which so few events have only ``error_chance``."""
+
+    def lower(bound: Column, step: Column) -> Column:
+        tried = bound - F.pow(F.lit(0.5), step)
+        return F.when(lower_tail(events, trials, tried) <= error_chance, tried).otherwise(bound)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.lit(1.0), lower)

@@ -1,0 +1,40 @@
+"""Named jobs over a folder of corpus tables. Each applies one operator to a whole table and reports on every row."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.llm.main_text import extract_main_text
+from riskloom.llm.packing import pack_documents
+from riskloom.llm.quality import judge_quality
+from riskloom.llm.tokens import tokenizer_file
+from riskloom.sources.tables import read_table
+
+END_ID = 2
+SEQUENCE_TOKENS = 4096
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
+
+def describe_pieces(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4096 tokens and about equal attention cost."""
+    documents = read_table(spark, data_dir, "documents")
+    return describe_pieces(pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes the base rules and the cutoffs of its language."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,0 +1,66 @@
+"""Counts over the words and lines of a text, as Spark SQL expressions that need no shuffle."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SPACE = r"\x20\x09-\x0D"
+SYMBOLS = "#*$%&|<>"
+REPEAT_WINDOW = 3
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it and wherever the optimizer moves it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _count_characters(text: Column, character_class: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
+
+
+def _repeated_lines(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    return let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice. Sorting the windows puts equal ones side by side."""
+    steps = range(REPEAT_WINDOW)
+
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *[words[start + step] for step in steps]).alias("text"), start.alias("start"))
+
+    def covered(windows: Column) -> Column:
+        def has_twin(window: Column, rank: Column) -> Column:
+            return (window.text == F.get(windows, rank - 1).text) | (window.text == F.get(windows, rank + 1).text)
+
+        places = F.transform(F.filter(windows, has_twin), lambda twin: F.array(*[twin.start + step for step in steps]))
+        return F.size(F.array_distinct(F.flatten(places)))
+
+    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at))
+    return F.when(F.size(words) > REPEAT_WINDOW, let(in_order, covered)).otherwise(0)
+
+
+def text_statistics(text: Column) -> Column:
+    """A struct of counts for a whole text; all are 0 for null. Words are runs of anything but ASCII white space.
+
+    ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of ``#*$%&|<>``;
+    ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_repeat_words``, the words in three-word
+    windows that occur twice or more; ``n_capitals``; and ``n_digits``.
+    """
+    text = F.coalesce(text, F.lit(""))
+
+    def counts(words: Column) -> Column:
+        values = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": _count_characters(text, SYMBOLS),
+            "n_dup_lines": _repeated_lines(text),
+            "n_repeat_words": _repeated_words(words),
+            "n_capitals": _count_characters(text, r"\p{Lu}"),
+            "n_digits": _count_characters(text, "0-9"),
+        }
+        return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
+
+    return let(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), counts)
