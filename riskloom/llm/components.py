@@ -1,0 +1,79 @@
+"""Connected components of a graph of any size, without a task that holds a whole component."""
+
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.runtime import checkpoint
+
+LINKS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 4
+_LINKS = "high long, high_bucket long, low long, low_bucket long"
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to ``labels``, which give each position the smallest position that it is connected to."""
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+    return labels
+
+
+def _contract(key: tuple[pa.Scalar, ...], links: pa.Table, owner: str, via_leaders: bool) -> pa.Table:
+    """Replace the links that a bucket owns by links towards the smallest node that it sees in their component.
+
+    A node points to its leader, the smallest node of its component and bucket, and only leaders point to the root.
+    So a root never gains more than one link per bucket.
+    """
+    nodes, ends = np.unique(np.append(links["high"].to_numpy(), links["low"].to_numpy()), return_inverse=True)
+    high, low = np.split(ends, 2)
+    own = np.arange(len(nodes))
+    roots = leaders = merge_labels(own, high, low)
+    buckets = np.empty(len(nodes), np.int64)
+    buckets[high], buckets[low] = links["high_bucket"].to_numpy(), links["low_bucket"].to_numpy()
+    if via_leaders:
+        _, firsts, groups = np.unique(buckets * len(nodes) + roots, return_index=True, return_inverse=True)
+        leaders = firsts[groups]
+    owned = links[owner].to_numpy() == key[0].as_py()
+    moved = np.union1d(high[owned], low[owned])
+    moved = np.setdiff1d(np.union1d(moved, leaders[moved]), roots)
+    targets = np.where(leaders != own, leaders, roots)[moved]
+    return pa.table(
+        {"high": nodes[moved], "high_bucket": buckets[moved], "low": nodes[targets], "low_bucket": buckets[targets]}
+    )
+
+
+def _step(links: DataFrame, seen_by: Column, owner: str, via_leaders: bool = True) -> DataFrame:
+    contract = partial(_contract, owner=owner, via_leaders=via_leaders)
+    grouped = links.withColumn("bucket", seen_by).groupBy("bucket")
+    return grouped.applyInArrow(lambda key, rows: contract(key, rows), _LINKS)
+
+
+def _summary(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38, 0)"))).first())
+
+
+def connected_components(links: DataFrame, links_per_bucket: int = LINKS_PER_BUCKET) -> DataFrame:
+    """From links between ``left`` and ``right`` ids: each ``node`` with a smaller id in reach, and its ``component``.
+
+    The component is the smallest id in reach. Rounds alternate the large-star and small-star steps of Kiveris et al.
+    (2014), applied to a whole bucket of nodes at a time, until the links stop changing. Each is checkpointed.
+    """
+    ends = {"high": F.greatest("left", "right"), "low": F.least("left", "right")}
+    links = checkpoint(links.where("left != right").withColumns(ends).select(*ends).distinct())
+    summary, previous = _summary(links), None
+    count = max(MIN_BUCKETS, ceil(summary[0] / links_per_bucket))
+    links = links.withColumns({f"{end}_bucket": F.pmod(F.xxhash64(end), F.lit(count)) for end in ends})
+    both_ends = F.explode(F.array_distinct(F.array("high_bucket", "low_bucket")))
+    while summary != previous:
+        links = checkpoint(_step(_step(links, both_ends, "low_bucket"), F.col("high_bucket"), "high_bucket"))
+        summary, previous = _summary(links), summary
+    stars = _step(links, F.col("high_bucket"), "high_bucket", via_leaders=False)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
