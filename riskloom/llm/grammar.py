@@ -1,0 +1,100 @@
+"""Re-Pair compression of a run of token ids (Larsson and Moffat, 1999), many pairs to a round."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, run_starts
+
+# A rule is stored as two symbols and a length, so it pays from its fifth use.
+MIN_USES = 5
+MIN_GAIN = 0.01
+NARROW_TERMINALS = 1 << 15
+
+
+@dataclass(frozen=True)
+class Grammar:
+    """Symbols below the number of ``terminals`` stand for those ids; each later one for a ``left`` and ``right`` one.
+
+    ``lengths`` gives every symbol's number of ids, so a position is found without expanding what precedes it.
+    """
+
+    terminals: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    lengths: np.ndarray
+
+    def extract(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Ids ``start`` to ``stop`` of what the symbols stand for. Only rules that reach into the range are opened."""
+        ids = np.empty(stop - start, ID_TYPE)
+        symbols, places = symbols.astype(np.intp), offsets_of(self.lengths[symbols])[:-1] - start
+        while len(symbols):
+            inside = (places < len(ids)) & (places + self.lengths[symbols] > 0)
+            symbols, places = symbols[inside], places[inside]
+            is_terminal = symbols < len(self.terminals)
+            ids[places[is_terminal]] = self.terminals[symbols[is_terminal]]
+            rules, places = symbols[~is_terminal] - len(self.terminals), places[~is_terminal]
+            left = self.left[rules]
+            symbols = np.concatenate([left, self.right[rules]], dtype=np.intp)
+            places = np.append(places, places + self.lengths[left])
+        return ids
+
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """All that the symbols stand for. Each distinct symbol is expanded once."""
+        distinct = pa.array(symbols).dictionary_encode()
+        used = distinct.dictionary.to_numpy()
+        offsets = offsets_of(self.lengths[used])
+        phrases = binary_column(self.extract(used, 0, offsets[-1]), offsets).cast(pa.large_binary())
+        return flat_values(phrases.take(distinct.indices), ID_TYPE)[0]
+
+
+def _frequent_pairs(pairs: np.ndarray, limit: int) -> np.ndarray:
+    """The most frequent pairs that are worth a rule, rarest first."""
+    in_order = np.sort(pairs)
+    # Every run loses its first MIN_USES - 1 entries, which leaves only the frequent pairs.
+    surplus = in_order[MIN_USES - 1 :][in_order[MIN_USES - 1 :] == in_order[: 1 - MIN_USES]]
+    firsts = run_starts(surplus)
+    by_count = np.argsort(np.diff(firsts, append=len(surplus)), kind="stable")
+    return surplus[firsts][by_count[max(len(firsts) - limit, 0) :]]
+
+
+def _replaceable(ranks: np.ndarray) -> np.ndarray:
+    """Where a pair outranks both pairs that overlap it. In a run of one symbol every other pair does."""
+    priority = np.zeros(len(ranks) + 2, np.int32)
+    priority[1:-1] = 2 * ranks
+    priority[1:-1:2] += 1
+    return np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]) & (ranks > 0))
+
+
+def compress(ids: np.ndarray, min_gain: float = MIN_GAIN) -> tuple[Grammar, np.ndarray]:
+    """A grammar, and the sequence of its symbols that stands for the ids.
+
+    Each round counts adjacent pairs and replaces the frequent ones by new symbols; where two overlap, the more
+    frequent wins. Rounds end with one that shortens the sequence by less than ``min_gain``, or when the symbols of
+    the chosen width are used up.
+    """
+    alphabet = pa.array(ids).dictionary_encode()
+    terminals = alphabet.dictionary.to_numpy()
+    bits = 16 if len(terminals) <= NARROW_TERMINALS else 32
+    symbol_type, pair_type = np.dtype(f"<u{bits // 8}"), np.dtype(f"<u{bits // 4}")
+    symbols = alphabet.indices.to_numpy().astype(symbol_type)
+    rules, lengths = np.empty(0, pair_type), np.ones(len(terminals), ID_TYPE)
+    while len(symbols) > MIN_USES:
+        pairs = symbols[:-1].astype(pair_type) << bits | symbols[1:]
+        frequent = _frequent_pairs(pairs, (1 << bits) - len(lengths))
+        ranks = pc.index_in(pairs, pa.array(frequent)).fill_null(-1).to_numpy() + 1
+        places = _replaceable(ranks)
+        chosen = ranks[places] - 1
+        pays = np.bincount(chosen, minlength=len(frequent)) >= MIN_USES
+        places, chosen = places[pays[chosen]], chosen[pays[chosen]]
+
+        symbols[places] = (len(lengths) - 1 + np.cumsum(pays))[chosen]
+        symbols = np.delete(symbols, places + 1)
+        added = frequent[pays]
+        rules = np.append(rules, added)
+        lengths = np.append(lengths, lengths[added >> bits] + lengths[added.astype(symbol_type)])
+        if len(places) <= min_gain * len(symbols):
+            break
+    return Grammar(terminals, (rules >> bits).astype(symbol_type), rules.astype(symbol_type), lengths), symbols

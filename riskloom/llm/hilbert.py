@@ -1,0 +1,72 @@
+"""Shifted Hilbert curves through random projections of vectors."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from riskloom.llm.arrays import scramble
+
+# Keys stay exact as doubles. Whatever a curve leaves of these bits spreads out the vectors that share a cell.
+KEY_BITS = 52
+
+
+def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
+    """The place on the Hilbert curve of each row of ``bits``-bit grid coordinates (Skilling, 2004)."""
+    axes = [axis.astype(np.int64) for axis in cells.T]
+    for level in range(bits - 1, 0, -1):
+        below = (1 << level) - 1
+        for axis in axes:
+            reflect = (axis >> level) & 1 == 1
+            exchanged = np.where(reflect, 0, (axes[0] ^ axis) & below)
+            axes[0] ^= np.where(reflect, below, exchanged)
+            axis ^= exchanged
+    gray = np.zeros(len(cells), np.int64)
+    for level in range(bits - 1, -1, -1):
+        for axis in axes:
+            gray = gray << 1 | (axis >> level) & 1
+    for shift in (1, 2, 4, 8, 16, 32):
+        gray ^= gray >> shift
+    return gray
+
+
+@dataclass(frozen=True)
+class Curves:
+    """Several orderings of vectors in which a query lies near the vectors that have a large inner product with it.
+
+    Vectors are scaled by the longest and lifted onto the unit sphere by one more component, and queries are
+    normalised, which turns the largest inner product into the smallest distance (Bachrach et al., 2014).
+    """
+
+    longest: float
+    centre: np.ndarray
+    projections: np.ndarray
+    shifts: np.ndarray
+    bits: int
+
+    @staticmethod
+    def _on_sphere(vectors: np.ndarray, longest: float, is_query: np.ndarray) -> np.ndarray:
+        norms = np.linalg.norm(vectors, axis=1)
+        scale = np.maximum(np.where(is_query, norms, longest), np.finfo(float).tiny)
+        return np.column_stack([vectors / scale[:, None], np.sqrt(np.maximum(1 - (norms / scale) ** 2, 0))])
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, longest: float, count: int, axes: int, bits: int, seed: int) -> "Curves":
+        """Draw orthogonal projections and shifts, and scale the axes so that the sample spreads over the grid."""
+        random = np.random.default_rng(seed)
+        points = cls._on_sphere(sample, longest, np.zeros(len(sample), bool))
+        left, _, right = np.linalg.svd(random.standard_normal((points.shape[1], count * axes)), full_matrices=False)
+        directions = left @ right
+        directions /= np.maximum((points @ directions).std(axis=0), 1e-9)
+        return cls(longest, points.mean(axis=0), np.stack(np.hsplit(directions, count)), random.random((count, axes)), bits)
+
+    def keys(self, vectors: np.ndarray, ids: np.ndarray, is_query: np.ndarray) -> np.ndarray:
+        """One row of keys per curve."""
+        points = self._on_sphere(vectors, self.longest, is_query) - self.centre
+        tie_bits = KEY_BITS - self.bits * self.shifts.shape[1]
+        ties = scramble(ids.view(np.uint64)).view(np.int64) & ((1 << tie_bits) - 1)
+        keys = []
+        for projection, shift in zip(self.projections, self.shifts):
+            # The points fill four fifths of each axis, and the shift moves them within the rest.
+            places = np.nan_to_num(0.4 * (1 + np.tanh(0.8 * points @ projection)) + 0.2 * shift)
+            keys.append(hilbert_index((places * (1 << self.bits)).astype(np.int64), self.bits) << tie_bits | ties)
+        return np.stack(keys)

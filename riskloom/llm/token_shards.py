@@ -1,0 +1,91 @@
+"""The bytes of one grammar-compressed shard of token ids.
+
+All numbers are little-endian. A shard is a header, the tables of :func:`_layout`, and the symbols. A reader loads the
+header and tables, and then fetches only the symbols of the range that it wants.
+"""
+
+import struct
+import zlib
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+
+from riskloom.llm.arrays import ID_TYPE, offsets_of
+from riskloom.llm.grammar import Grammar, compress
+
+MAGIC = b"REPAIR01"
+# The magic; documents, terminals, rules and symbols; bytes per symbol; CRC-32 of the tables and of the symbols.
+HEADER = "<8s4Q3I"
+# The position among the ids is stored for every so many symbols.
+MARK_SPACING = 256
+
+
+def _layout(documents: int, terminals: int, rules: int, symbols: int, symbol_bytes: int) -> np.dtype:
+    return np.dtype(
+        [
+            ("doc_ids", "<i8", (documents,)),
+            ("doc_offsets", "<i8", (documents + 1,)),
+            ("marks", "<i8", (symbols // MARK_SPACING + 1,)),
+            ("terminals", ID_TYPE, (terminals,)),
+            ("rule_lengths", ID_TYPE, (rules,)),
+            ("left", f"<u{symbol_bytes}", (rules,)),
+            ("right", f"<u{symbol_bytes}", (rules,)),
+            ("id_is_null", "?", (documents,)),
+        ]
+    )
+
+
+def encode_shard(doc_ids: pa.Array, ids: np.ndarray, doc_offsets: np.ndarray) -> bytes:
+    """Compress the ids of some documents with a grammar of their own."""
+    grammar, symbols = compress(ids)
+    sizes = (len(doc_ids), len(grammar.terminals), len(grammar.left), len(symbols), symbols.itemsize)
+    contents = (
+        doc_ids.fill_null(0).to_numpy(),
+        doc_offsets,
+        offsets_of(grammar.lengths[symbols])[::MARK_SPACING],
+        grammar.terminals,
+        grammar.lengths[len(grammar.terminals) :],
+        grammar.left,
+        grammar.right,
+        doc_ids.is_null().to_numpy(zero_copy_only=False),
+    )
+    tables = np.array(contents, _layout(*sizes)).tobytes()
+    return struct.pack(HEADER, MAGIC, *sizes, zlib.crc32(tables), zlib.crc32(symbols)) + tables + symbols.tobytes()
+
+
+class Shard:
+    """A shard that starts at ``offset`` of an open file."""
+
+    def __init__(self, file: BinaryIO, offset: int = 0):
+        file.seek(offset)
+        magic, *sizes, tables_crc, self._symbols_crc = struct.unpack(HEADER, file.read(struct.calcsize(HEADER)))
+        if magic != MAGIC:
+            raise ValueError(f"No token shard starts at byte {offset}")
+        stored = file.read(_layout(*sizes).itemsize)
+        if zlib.crc32(stored) != tables_crc:
+            raise ValueError(f"The tables of the token shard at byte {offset} are damaged")
+        tables = np.frombuffer(stored, _layout(*sizes))[0]
+        self._file, self._symbols_at, self._n_symbols, self._marks = file, file.tell(), sizes[3], tables["marks"]
+        lengths = np.append(np.ones(len(tables["terminals"]), ID_TYPE), tables["rule_lengths"])
+        self.grammar = Grammar(tables["terminals"], tables["left"], tables["right"], lengths)
+        self.doc_ids = pa.array(tables["doc_ids"], mask=tables["id_is_null"])
+        self.doc_offsets: np.ndarray = tables["doc_offsets"]
+
+    def _symbols(self, start: int, stop: int) -> np.ndarray:
+        dtype = self.grammar.left.dtype
+        self._file.seek(self._symbols_at + start * dtype.itemsize)
+        return np.frombuffer(self._file.read((min(stop, self._n_symbols) - start) * dtype.itemsize), dtype)
+
+    def read_all(self) -> np.ndarray:
+        symbols = self._symbols(0, self._n_symbols)
+        if zlib.crc32(symbols) != self._symbols_crc:
+            raise ValueError("The symbols of a token shard are damaged")
+        return self.grammar.expand(symbols)
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        """The part of ids ``start`` to ``stop`` that the shard holds, from the symbols between the nearest marks."""
+        start, stop = np.clip([start, max(start, stop)], 0, self.doc_offsets[-1])
+        first, last = np.searchsorted(self._marks, [start, stop], "right")
+        symbols, skipped = self._symbols((first - 1) * MARK_SPACING, last * MARK_SPACING), self._marks[first - 1]
+        return self.grammar.extract(symbols, start - skipped, stop - skipped)
