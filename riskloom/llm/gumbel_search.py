@@ -1,0 +1,121 @@
+"""Sampling distinct segmentations by A* search under Gumbel noise.
+
+Add an independent Gumbel variable to the log probability of every segmentation, and the k largest are a sample
+without replacement. The largest within a set of segmentations is itself a Gumbel variable, located at the log of the
+set's probability, so it can be drawn from the top down and serves as an exact A* bound (Maddison et al., 2014; Kool
+et al., 2019).
+"""
+
+import heapq
+from collections.abc import Sequence
+from itertools import count
+from math import exp, expm1, inf, log, log1p
+from random import Random
+from typing import NamedTuple
+
+import numpy as np
+
+from riskloom.llm.piece_lattice import Draw, Lattice
+
+TINY = 1e-300
+
+
+class Segmentation(NamedTuple):
+    """``log_inclusion`` is the log chance of being sampled, given the best perturbed score that was not."""
+
+    pieces: np.ndarray
+    log_probability: float
+    log_inclusion: float
+
+
+class _Path(NamedTuple):
+    """A whole segmentation as edges, with the log probability of its steps from each one on."""
+
+    edges: np.ndarray
+    log_rest: np.ndarray
+
+
+class _Branch(NamedTuple):
+    """The segmentations that share the first ``depth`` edges of a path, which end within ``word``, and then take
+    ``edge``. Without an edge: all that share them, but for the path itself."""
+
+    path: _Path
+    depth: int
+    word: int
+    edge: int | None = None
+
+
+def _log_one_minus_exp(value: float) -> float:
+    return log(max(-expm1(value), TINY))
+
+
+def _log_add(first: float, second: float) -> float:
+    return max(first, second) + log1p(exp(-abs(first - second)))
+
+
+class Search:
+    """The search of one text. ``draws`` are independent samples of the lattice, one for each segmentation wanted."""
+
+    def __init__(self, lattice: Lattice, draws: Sequence[Draw], text: int, seed: int):
+        self._lattice, self._draws, self._random = lattice, draws, Random(seed)
+        self._first_word, self._last_word = lattice.word_offsets[text : text + 2].tolist()
+        self._agenda: list[tuple[float, int, _Branch]] = []
+        self._tickets = count()
+        self._found: list[_Path] = []
+
+    def _gumbel(self, location: float) -> float:
+        return location - log(self._random.expovariate(1.0) + TINY)
+
+    def _edges_from(self, node: int) -> range:
+        return range(*self._lattice.first_edge[node : node + 2].tolist())
+
+    def _push(self, score: float, branch: _Branch) -> None:
+        heapq.heappush(self._agenda, (-score, next(self._tickets), branch))
+
+    def _finish(self, score: float, opening: np.ndarray, depth: int, word: int, next_word: int) -> None:
+        """Emit the segmentation that holds a branch's score. That is a plain sample of the branch, so the words
+        after the opening come from an unused draw. The rest of the branch goes back below that score."""
+        draw = self._draws[len(self._found)]
+        edges = np.concatenate([opening, draw.edges[draw.word_offsets[next_word] : draw.word_offsets[self._last_word]]])
+        log_rest = np.zeros(len(edges) + 1)
+        np.cumsum(self._lattice.log_step[edges[::-1]], out=log_rest[-2::-1])
+        path = _Path(edges, log_rest)
+        self._found.append(path)
+        if log_rest[depth] < 0:
+            unbounded = self._gumbel(log_rest[0] - log_rest[depth] + _log_one_minus_exp(log_rest[depth]))
+            self._push(-_log_add(-score, -unbounded), _Branch(path, depth, word))
+
+    def _take(self, score: float, branch: _Branch) -> None:
+        """Follow a branch's edge, and sample on to the end of its word."""
+        lattice, taken = self._lattice, [branch.edge]
+        while choices := self._edges_from(lattice.target[taken[-1]]):
+            taken += self._random.choices(choices, [exp(lattice.log_step[edge]) for edge in choices])
+        opening = np.concatenate([branch.path.edges[: branch.depth], taken], dtype=np.int32)
+        self._finish(score, opening, branch.depth + 1, branch.word + (len(taken) == 1), branch.word + 1)
+
+    def _split(self, score: float, branch: _Branch) -> None:
+        """Divide a branch by its next edge, and draw the parts' scores given that the largest is the branch's."""
+        lattice, (path, depth, word, _) = self._lattice, branch
+        followed = int(path.edges[depth])
+        others = [edge for edge in self._edges_from(lattice.source[followed]) if edge != followed]
+        parts = [(self._gumbel(float(lattice.log_step[edge])), _Branch(path, depth, word, edge)) for edge in others]
+        if (log_rest := float(path.log_rest[depth + 1])) < 0:
+            further = _Branch(path, depth + 1, word + (not self._edges_from(lattice.target[followed])))
+            parts.append((self._gumbel(float(lattice.log_step[followed]) + _log_one_minus_exp(log_rest)), further))
+        largest = max(drawn for drawn, _ in parts)
+        for drawn, part in parts:
+            self._push(score if drawn == largest else -_log_add(-score, _log_one_minus_exp(drawn - largest) - drawn), part)
+
+    def run(self) -> list[Segmentation]:
+        """As many distinct segmentations as there are draws, or all if there are fewer, best perturbed score first."""
+        self._finish(self._gumbel(0.0), np.empty(0, np.int32), 0, self._first_word, self._first_word)
+        while self._agenda and len(self._found) < len(self._draws):
+            negated, _, branch = heapq.heappop(self._agenda)
+            (self._split if branch.edge is None else self._take)(-negated, branch)
+        threshold = -self._agenda[0][0] if self._agenda else -inf
+        results = []
+        for edges, log_rest in self._found:
+            margin = float(log_rest[0]) - threshold
+            log_inclusion = margin if margin < -30 else _log_one_minus_exp(-exp(min(margin, 30)))
+            results.append(Segmentation(self._lattice.piece[edges], float(log_rest[0]), log_inclusion))
+        return results

@@ -1,0 +1,172 @@
+"""All segmentations of texts into SentencePiece pieces, as a lattice with the probability of every step."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
+
+from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, ranges, scramble
+
+SPACE_MARK = "▁"
+# No UTF-8 text holds this byte, so it ends a word in the lattice.
+END_BYTE = 0xFF
+# The length of a character in UTF-8, by its first byte.
+CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
+
+
+class Vocabulary(NamedTuple):
+    """A model's pieces as arrays. ``arcs`` holds the trie: state ``n + 1`` follows ``arcs[n] = state * 256 + byte``."""
+
+    surfaces: list[bytes]
+    log_probabilities: np.ndarray
+    arcs: np.ndarray
+    piece_at_state: np.ndarray
+    fallback_pieces: np.ndarray
+    fallback_lengths: np.ndarray
+    splits_at_spaces: bool
+    adds_space: bool
+
+    @classmethod
+    def of(cls, model: SentencePieceProcessor) -> "Vocabulary":
+        """A unigram model's scores are log probabilities. A BPE model's are merge ranks, and get Zipf's law."""
+        pieces = range(model.get_piece_size())
+        surfaces = [b"" if model.is_control(n) else model.id_to_piece(n).replace(SPACE_MARK, " ").encode() for n in pieces]
+        surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
+        fallback_pieces, fallback_lengths = np.full(256, model.unk_id()), CHARACTER_BYTES.copy()
+        states: dict[int, int] = {}
+        ends = {}
+        for piece in pieces:
+            if model.is_byte(piece):
+                byte = int(model.id_to_piece(piece)[1:-1], 16)
+                surfaces[piece], fallback_pieces[byte], fallback_lengths[byte] = bytes([byte]), piece, 1
+            elif not (model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece)):
+                state = 0
+                for byte in surfaces[piece]:
+                    state = states.setdefault(state * 256 + byte, len(states) + 1)
+                ends[state] = piece
+        ordinary = np.array(list(ends.values()))
+        piece_at_state = np.full(len(states) + 1, -1, np.int32)
+        piece_at_state[list(ends)] = ordinary
+
+        scores = np.array([model.get_score(piece) for piece in ends.values()])
+        if np.array_equal(scores, np.round(scores)):
+            weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
+            scores = np.log(weights / weights.sum())
+        log_probabilities = np.full(len(pieces), scores.min())
+        log_probabilities[ordinary] = scores
+        splits = not any(b" " in surfaces[piece].lstrip(b" ") for piece in ordinary)
+        tables = (np.array(list(states)), piece_at_state, fallback_pieces, fallback_lengths)
+        return cls(surfaces, log_probabilities, *tables, splits, model.normalize("a").startswith(SPACE_MARK))
+
+    def transitions(self) -> np.ndarray:
+        """The trie as a table: the next state at ``state * 256 + byte``, or 0."""
+        table = np.zeros(len(self.piece_at_state) * 256, np.min_scalar_type(len(self.arcs)))
+        table[self.arcs] = np.arange(1, len(self.arcs) + 1)
+        return table
+
+
+def spell(surfaces: pa.Array, ids: pa.Array) -> pa.Array:
+    """The bytes that each row's pieces stand for."""
+    pieces, offsets = flat_values(ids, ID_TYPE)
+    data, piece_offsets = flat_values(surfaces.take(pieces))
+    return binary_column(data, piece_offsets[offsets])
+
+
+class Draw(NamedTuple):
+    """One segmentation of every text: its edges in order, and where each word's edges begin."""
+
+    edges: np.ndarray
+    word_offsets: np.ndarray
+
+
+class Lattice:
+    """The lattice of some normalised texts. No piece spans two words, so each distinct word is built once.
+
+    A node is a place in a word. Edges ``first_edge[node]`` to ``first_edge[node + 1]`` leave it, and a word's last
+    node has none. An edge has a ``piece``, a ``source`` and ``target`` node, and ``log_step``: the log probability of
+    taking it from its source, when a segmentation's probability is the product of its pieces' to the power ``alpha``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, transitions: np.ndarray, texts: Sequence[bytes], alpha: float):
+        data, text_offsets = flat_values(pa.array(texts, pa.large_binary()))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & vocabulary.splits_at_spaces
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_column(data, cuts).dictionary_encode()
+        spelling, starts = flat_values(pc.binary_join_element_wise(words.dictionary, bytes([END_BYTE]), b""))
+
+        self.word_offsets = np.searchsorted(cuts, text_offsets)
+        self._word_nodes = starts[words.indices.to_numpy()].astype(np.int32)
+        self._add_edges(vocabulary, transitions, spelling)
+        self._weigh_steps(alpha * vocabulary.log_probabilities, starts)
+
+    def _add_edges(self, vocabulary: Vocabulary, transitions: np.ndarray, spelling: np.ndarray) -> None:
+        """Walk the trie from every node at once. A character that is no piece falls back to bytes, or to unknown."""
+        found = []
+        is_covered = spelling == END_BYTE
+        nodes, states, length = np.arange(len(spelling)), np.zeros(len(spelling), np.intp), 0
+        while len(nodes):
+            states = transitions[states * 256 + spelling[nodes + length]].astype(np.intp)
+            alive = np.flatnonzero(states)
+            nodes, states, length = nodes[alive], states[alive], length + 1
+            pieces = vocabulary.piece_at_state[states]
+            whole = np.flatnonzero(pieces >= 0)
+            sources = nodes[whole]
+            found.append((sources, pieces[whole], length))
+            is_covered[sources[CHARACTER_BYTES[spelling[sources]] == length]] = True
+        sources = np.flatnonzero(~is_covered)
+        found.insert(0, (sources, vocabulary.fallback_pieces[spelling[sources]], vocabulary.fallback_lengths[spelling[sources]]))
+
+        degrees = np.bincount(np.concatenate([sources for sources, _, _ in found]), minlength=len(spelling))
+        self.first_edge = offsets_of(degrees).astype(np.int32)
+        self.source = np.repeat(np.arange(len(spelling), dtype=np.int32), degrees)
+        self.piece, self.target = np.empty(len(self.source), ID_TYPE), np.empty_like(self.source)
+        free = self.first_edge.copy()
+        for sources, pieces, lengths in reversed(found):
+            edges = free[sources]
+            self.piece[edges], self.target[edges], free[sources] = pieces, sources + lengths, edges + 1
+        self._goes_on = spelling[self.target] != END_BYTE
+
+    def _weigh_steps(self, piece_weights: np.ndarray, starts: np.ndarray) -> None:
+        """Sum the weight of all ways to finish a word, from its end backwards."""
+        self.log_step = np.empty(len(self.source))
+        to_finish = np.zeros(len(self.first_edge))
+        firsts, nodes = starts[:-1], starts[1:] - 2
+        while len(nodes):
+            degrees = self.first_edge[nodes + 1] - self.first_edge[nodes]
+            edges, groups = ranges(self.first_edge[nodes], degrees), offsets_of(degrees)[:-1]
+            weights = piece_weights[self.piece[edges]] + to_finish[self.target[edges]]
+            to_finish[nodes] = totals = np.logaddexp.reduceat(weights, groups)
+            self.log_step[edges] = weights - np.repeat(totals, degrees)
+            firsts, nodes = firsts[nodes > firsts], nodes[nodes > firsts] - 1
+        self._step = np.exp(self.log_step).astype(np.float32)
+        # A node's last edge takes whatever rounding has left over.
+        self._step[self.first_edge[1:] - 1] = np.inf
+
+    def draw(self, seeds: np.ndarray) -> Draw:
+        """Sample a segmentation of each text, all words side by side. A text's draw depends only on it and its seed."""
+        counts = np.diff(self.word_offsets)
+        streams = np.repeat(seeds, counts) + (ranges(np.zeros_like(counts), counts).view(np.uint64) << 32)
+        words, nodes, steps = np.arange(len(streams)), self._word_nodes, []
+        n_edges = np.zeros(len(words), np.int32)
+        while len(words):
+            edges = self.first_edge[nodes]
+            luck = (scramble(streams + np.uint64(len(steps))) >> 40).astype(np.float32) * np.float32(2**-24)
+            undecided, luck = np.arange(len(words)), luck - self._step[edges]
+            while len(passed := np.flatnonzero(luck >= 0)):
+                undecided = undecided[passed]
+                edges[undecided] += 1
+                luck = luck[passed] - self._step[edges[undecided]]
+            steps.append((words, edges))
+            n_edges[words] = len(steps)
+            going = np.flatnonzero(self._goes_on[edges])
+            words, streams, nodes = words[going], streams[going], self.target[edges[going]]
+        offsets = offsets_of(n_edges)
+        in_order = np.empty(offsets[-1], np.int32)
+        for number, (words, edges) in enumerate(steps):
+            in_order[offsets[words] + number] = edges
+        return Draw(in_order, offsets)

@@ -4,26 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.main_text import extract_main_text
+from riskloom.llm.neighbours import nearest_neighbours
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import judge_quality
+from riskloom.llm.repeated_spans import remove_repeated_spans
+from riskloom.llm.segmentations import sample_segmentations
+from riskloom.llm.sharding import fit_kd_tree, stored_size, with_slots
+from riskloom.llm.simhash import near_duplicate_groups
+from riskloom.llm.text_statistics import SPACE
+from riskloom.llm.token_store import read_token_store, write_token_store
 from riskloom.llm.tokens import tokenizer_file
+from riskloom.llm.warc import index_records, resolve_revisits, salvage_archives, write_archives
+from riskloom.runtime import checkpoint
+from riskloom.sources.folders import Folder
 from riskloom.sources.tables import read_table
 
 END_ID = 2
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
+STORE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+SHARDS = 40
+NEIGHBOURS = 20
+QUERY_SPACING = 20
+REPEAT_WORDS = 35
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 
 
-def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens and about equal attention cost."""
     documents = read_table(spark, data_dir, "documents")
-    return describe_pieces(pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS))
+    pieces = pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
+    return with_checksums(pieces).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +57,54 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 35-word windows that occur twice, and a digest of the words that stay."""
+    shortened = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("document.text", F.lit("")), f"[{SPACE}]+", " "))
+    return shortened.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that it reaches in steps of at most four bits."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives below ``out``, and describe each record as it is read back."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), Folder.at(spark, out))
+    records = resolve_revisits(checkpoint(index_records(salvage_archives(archives))))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards of near-equal bytes, cut by language, source and length.
+
+    Equal texts are rows like any other. A k-d tree is refitted to gain a shard, so ``grown_shard`` is null.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    tree = fit_kd_tree(documents, ["lang", "source", F.log(stored_size())], n_shards=SHARDS)
+    checksum = F.crc32(F.coalesce("document.text", F.lit("")).cast("binary")).alias("text_crc32")
+    placed = tree.assign(documents).select("document.doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard")
+    return with_slots(placed, ["doc_id", "size", "text_crc32"]).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the documents' token ids as compressed files below ``out``, and describe each as it is read back."""
+    documents = read_table(spark, data_dir, "documents")
+    store = write_token_store(documents, Folder.at(spark, out), tokenizer_file(STORE_TOKENIZER), END_ID)
+    return read_token_store(store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct SentencePiece segmentations of each document, with their scores and a check of their decoding."""
+    sampled = sample_segmentations(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return sampled.withColumns({"n_pieces": F.expr("length(ids) div 4"), "ids_crc32": F.crc32("ids")})
