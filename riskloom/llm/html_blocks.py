@@ -1,7 +1,7 @@
 """Reading a page into blocks of text, each with its root-to-leaf tag path."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -25,6 +25,9 @@ ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}
 ENDS |= dict.fromkeys(("tr", "tbody", "tfoot"), {"td", "th", "tr"})
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What the parser would choke on or take for text: a byte order mark, a tag that the page ends in, and a character
+# number far beyond any character.
+UNREADABLE = re.compile(r"\A\ufeff|<[A-Za-z/!][^<>]*\Z|&#[0-9]{100,};?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -66,7 +69,7 @@ class _BlockReader(HTMLParser):
         self.page = Page()
         self._numbers: dict[Step, int] = {}
         self._open = [_Open("body", 0, 0, False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
@@ -77,11 +80,11 @@ class _BlockReader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
+        while self._depths[tag]:
             if self._open[-1].tag in BLOCKS and not self._open[-1].unseen:
                 self.end_block()
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._depths[closed].pop()
             if closed == tag:
                 return
 
@@ -96,6 +99,9 @@ class _BlockReader(HTMLParser):
             self.page.paths.append(step)
         return self._numbers[step]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCKS and not self._open[-1].unseen
         if is_block:
@@ -113,13 +119,12 @@ class _BlockReader(HTMLParser):
         hidden = tag in UNSEEN or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
         place = (self._extend_path(tag, attributes), len(self._open)) if is_block else (parent.path, parent.block_depth)
         linked = parent.linked or (tag == "a" and "href" in attributes)
+        self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, *place, parent.unseen or hidden, linked))
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        # An inline end tag never reaches beyond the block that it stands in.
-        inline = self._open[self._open[-1].block_depth + 1 :] if self._open[-1].tag != tag else self._open[-1:]
-        if tag in BLOCKS or tag in UNSEEN or tag == "a" or any(element.tag == tag for element in inline):
+        # Of the inline elements, only a link may close the blocks that were opened inside it.
+        if self._depths[tag] and (tag in BLOCKS or tag == "a" or self._depths[tag][-1] > self._open[-1].block_depth):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -135,7 +140,7 @@ def read_page(html: str) -> Page:
     One line break is white space, and two in a row end a block.
     """
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(UNREADABLE.sub("", html))
     reader.close()
     reader.end_block()
     return reader.page
