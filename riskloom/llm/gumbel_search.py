@@ -64,7 +64,7 @@ class Search:
         self._found: list[_Path] = []
 
     def _gumbel(self, location: float) -> float:
-        return location - log(self._random.expovariate(1.0) + TINY)
+        return float(location) - log(self._random.expovariate(1.0) + TINY)
 
     def _edges_from(self, node: int) -> range:
         return range(*self._lattice.first_edge[node : node + 2].tolist())
@@ -96,12 +96,12 @@ class Search:
     def _split(self, score: float, branch: _Branch) -> None:
         """Divide a branch by its next edge, and draw the parts' scores given that the largest is the branch's."""
         lattice, (path, depth, word, _) = self._lattice, branch
-        followed = int(path.edges[depth])
+        followed, shared = int(path.edges[depth]), path.log_rest[0] - path.log_rest[depth]
         others = [edge for edge in self._edges_from(lattice.source[followed]) if edge != followed]
-        parts = [(self._gumbel(float(lattice.log_step[edge])), _Branch(path, depth, word, edge)) for edge in others]
+        parts = [(self._gumbel(shared + lattice.log_step[edge]), _Branch(path, depth, word, edge)) for edge in others]
         if (log_rest := float(path.log_rest[depth + 1])) < 0:
             further = _Branch(path, depth + 1, word + (not self._edges_from(lattice.target[followed])))
-            parts.append((self._gumbel(float(lattice.log_step[followed]) + _log_one_minus_exp(log_rest)), further))
+            parts.append((self._gumbel(shared + lattice.log_step[followed] + _log_one_minus_exp(log_rest)), further))
         largest = max(drawn for drawn, _ in parts)
         for drawn, part in parts:
             self._push(score if drawn == largest else -_log_add(-score, _log_one_minus_exp(drawn - largest) - drawn), part)
