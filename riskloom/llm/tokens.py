@@ -1,9 +1,8 @@
 """Encoding texts with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-import struct
+import re
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, slices
+from riskloom.llm.word_cache import WordCache
 
-REMEMBERED_WORDS = 1_200_000
-REMEMBERED_WORD_BYTES = 64
-WORDS_PER_CALL = 4096
+LATIN_END = 0x250
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 PROBE_WORDS = ("It's", " 12", " Äpfel", ",\n\n ", " (or", " so)", " in", " the", " 'end'", " e", ".g", ". ")
+PROBE_LETTERS = ("Unheardof", " the", " Äpfelßaft", " déjàVU", " x")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,6 +30,47 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class _WordTokenizer:
+    """A tokenizer, with what probes show about the ways in which its work may be divided."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        self.cache = WordCache()
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        splits = self._encode("".join(PROBE_WORDS)) == sum(map(self._encode, PROBE_WORDS), ())
+        splits &= not any(token.rstrip or token.content.isalpha() or set(token.content) & set(" .,") for token in added)
+        # For each byte, whether a text may be cut at a space before it, and at a full stop or comma after it.
+        self.opens_word = (np.arange(256) > ord(" ")) & splits
+        self.opens_word[[*WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        self.closes_word = np.array([bytes([byte]).isalpha() for byte in range(256)]) & splits
+
+        # A word of Latin letters is normalised letter by letter, so a table can prepare it for the model.
+        forms = {code: self._prepare(chr(code)) for code in range(LATIN_END) if chr(code).isalpha() or code == ord(" ")}
+        self._forms = {code: "".join(parts) for code, parts in forms.items() if len(parts) <= 1}
+        letters = "".join(chr(code) for code in self._forms if code != ord(" "))
+        agrees = splits and all(self._encode(word) == self._encode_letters(word) for word in PROBE_LETTERS)
+        self._is_letters = re.compile(f" ?[{letters}]+" if agrees else "(?!)").fullmatch
+
+    def _prepare(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _encode(self, text: str) -> tuple[int, ...]:
+        return tuple(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_letters(self, word: str) -> tuple[int, ...]:
+        return tuple([token.id for token in self._merge(word.translate(self._forms))])
+
+    def encode_word(self, word: bytes) -> tuple[int, ...]:
+        text = word.decode("utf-8", "replace")
+        return self._encode_letters(text) if self._is_letters(text) else self._encode(text)
+
+
 class Encoder:
     """A tokenizer for use in tasks, which encodes each distinct word once.
 
@@ -40,60 +80,25 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-        # A worker keeps its copy of a broadcast value, so its tasks share the words that they have met.
-        self._known = spark.sparkContext.broadcast({})
-        self._end = struct.pack("<I", end_id)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cuts_at_byte(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte, whether a text may be cut at a space before it, and at a full stop or comma after it."""
-        whole, *words = self._ids(["".join(PROBE_WORDS), *PROBE_WORDS])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        splits = whole == b"".join(words) and not any(token.rstrip or set(token.content) & set(" .,") for token in added)
-        opens = np.arange(256) > ord(" ")
-        opens[[*WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        closes = np.array([bytes([byte]).isalpha() for byte in range(256)])
-        return opens & splits, closes & splits
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[start : start + WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        known: dict[bytes, bytes] = self._known.value
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._ids([words[place].decode(errors="replace") for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
+        # A worker keeps its copy of a broadcast value, so its tasks share one tokenizer and the words that it has met.
+        self._loaded = spark.sparkContext.broadcast([])
+        self._end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text followed by the end id, as binary values. Null is the empty text."""
+        if not self._loaded.value:
+            self._loaded.value.append(_WordTokenizer(self._definition.value))
+        tokenizer: _WordTokenizer = self._loaded.value[0]
+
         data, text_offsets = flat_values(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        opens, closes = self._cuts_at_byte
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = opens[data[spaces + 1]]
+        is_cut[spaces] = tokenizer.opens_word[data[spaces + 1]]
         before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        is_cut[before_stops + 1] = closes[data[before_stops]]
+        is_cut[before_stops + 1] = tokenizer.closes_word[data[before_stops]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        ids, word_offsets = flat_values(self._word_ids(words.dictionary.to_pylist()).take(words.indices), ID_TYPE)
+        ids, word_offsets = flat_values(tokenizer.cache.ids_of(data, cuts, tokenizer.encode_word), ID_TYPE)
         bodies = binary_column(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
         return pc.binary_join_element_wise(bodies, self._end, b"")
 

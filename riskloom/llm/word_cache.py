@@ -1,0 +1,73 @@
+"""A cache from words to their token ids that answers for a whole array of words at once."""
+
+from collections.abc import Callable, Sequence
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+
+from riskloom.llm.arrays import ID_TYPE, binary_column, offsets_of, scramble
+
+# A key is a word's own bytes and its length, in three 64-bit parts. Words that fill it are never found again.
+KEY_PARTS = 3
+MAX_WORD_BYTES = 8 * KEY_PARTS - 1
+# For each part of a key and each length of a word, the bits that belong to the word.
+PART_MASKS = np.array(
+    [[256 ** min(max(length - 8 * part, 0), 8) - 1 for length in range(MAX_WORD_BYTES + 1)] for part in range(KEY_PARTS)],
+    np.uint64,
+)
+SLOT_BITS = 23
+ID_BYTES_PER_WORD = 24
+
+
+class WordCache:
+    """Holds about ``capacity`` words in 60 bytes each, and starts afresh when it is full.
+
+    Each hash slot remembers the latest word that fell into it, and a hit is confirmed on the word's bytes.
+    """
+
+    def __init__(self, capacity: int = 1_500_000):
+        self._capacity = capacity
+        self._clear(0, 0)
+
+    def _clear(self, more_words: int, more_bytes: int) -> None:
+        self._slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self._keys = np.zeros((KEY_PARTS, self._capacity + more_words + 1), np.uint64)
+        self._offsets = np.zeros(self._capacity + more_words + 2, np.int64)
+        self._id_bytes = np.zeros(ID_BYTES_PER_WORD * self._capacity + more_bytes, np.uint8)
+        # Entry 0 is the empty word, to which the unused slots point.
+        self._size = 1
+
+    def _append(self, keys: np.ndarray, slots: np.ndarray, encoded: Sequence[Sequence[int]]) -> None:
+        first, self._size = self._size, self._size + len(encoded)
+        offsets = self._offsets[first] + offsets_of(list(map(len, encoded))) * ID_TYPE.itemsize
+        self._offsets[first : self._size + 1], self._keys[:, first : self._size] = offsets, keys
+        self._id_bytes[offsets[0] : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), ID_TYPE).view(np.uint8)
+        self._slots[slots] = np.arange(first, self._size)
+
+    def ids_of(self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[bytes], Sequence[int]]) -> pa.Array:
+        """The ids of the words between ``cuts``, as binary values. ``encode`` sees each distinct unknown word."""
+        lengths = np.minimum(np.diff(cuts), MAX_WORD_BYTES)
+        eight_bytes_at = np.ndarray(len(data) + 8 * KEY_PARTS - 7, "<u8", np.pad(data, (0, 8 * KEY_PARTS)), strides=(1,))
+        keys = np.array([eight_bytes_at[8 * part :][cuts[:-1]] & masks[lengths] for part, masks in enumerate(PART_MASKS)])
+        keys[-1] |= lengths.view(np.uint64) << 56
+        slots = (scramble(keys[0] ^ scramble(keys[1] ^ keys[2])) >> (64 - SLOT_BITS)).view(np.int64)
+
+        entries = self._slots[slots].astype(np.intp)
+        is_unknown = lengths == MAX_WORD_BYTES
+        for stored, wanted in zip(self._keys, keys):
+            is_unknown |= stored[entries] != wanted
+        unknown = np.flatnonzero(is_unknown)
+        words = binary_column(data, cuts).take(unknown).dictionary_encode()
+        encoded = list(map(encode, words.dictionary.to_numpy(zero_copy_only=False)))
+        n_bytes = sum(map(len, encoded)) * ID_TYPE.itemsize
+        if self._size + len(encoded) > self._keys.shape[1] or self._offsets[self._size] + n_bytes > len(self._id_bytes):
+            self._clear(len(lengths), n_bytes + int(np.diff(self._offsets[: self._size + 1])[entries].sum()))
+            return self.ids_of(data, cuts, encode)
+
+        places = np.empty(len(encoded), np.intp)
+        places[words.indices.to_numpy()] = unknown
+        entries[unknown] = self._size + words.indices.to_numpy()
+        self._append(keys[:, places], slots[places], encoded)
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._id_bytes)]
+        return pa.Array.from_buffers(pa.large_binary(), self._size, buffers).take(entries)
