@@ -1,6 +1,7 @@
 """All segmentations of texts into SentencePiece pieces, as a lattice with the probability of every step."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,10 @@ CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 
 class Vocabulary(NamedTuple):
-    """A model's pieces as arrays. ``arcs`` holds the trie: state ``n + 1`` follows ``arcs[n] = state * 256 + byte``."""
+    """A model's pieces as arrays. In their trie, state ``n + 1`` follows ``arcs[n] = state * 256 + byte``.
+
+    ``spanned[first, second]`` tells whether a piece or a character can hold the two bytes side by side.
+    """
 
     surfaces: list[bytes]
     log_probabilities: np.ndarray
@@ -26,7 +30,7 @@ class Vocabulary(NamedTuple):
     piece_at_state: np.ndarray
     fallback_pieces: np.ndarray
     fallback_lengths: np.ndarray
-    splits_at_spaces: bool
+    spanned: np.ndarray
     adds_space: bool
 
     @classmethod
@@ -57,9 +61,11 @@ class Vocabulary(NamedTuple):
             scores = np.log(weights / weights.sum())
         log_probabilities = np.full(len(pieces), scores.min())
         log_probabilities[ordinary] = scores
-        splits = not any(b" " in surfaces[piece].lstrip(b" ") for piece in ordinary)
+        spanned = np.tile(np.arange(256) >> 6 == 0b10, (256, 1))
+        for pair in {pair for piece in ordinary for pair in pairwise(surfaces[piece])}:
+            spanned[pair] = True
         tables = (np.array(list(states)), piece_at_state, fallback_pieces, fallback_lengths)
-        return cls(surfaces, log_probabilities, *tables, splits, model.normalize("a").startswith(SPACE_MARK))
+        return cls(surfaces, log_probabilities, *tables, spanned, model.normalize("a").startswith(SPACE_MARK))
 
     def transitions(self) -> np.ndarray:
         """The trie as a table: the next state at ``state * 256 + byte``, or 0."""
@@ -83,7 +89,7 @@ class Draw(NamedTuple):
 
 
 class Lattice:
-    """The lattice of some normalised texts. No piece spans two words, so each distinct word is built once.
+    """The lattice of some normalised texts, cut into words wherever no piece can span. Each distinct word is built once.
 
     A node is a place in a word. Edges ``first_edge[node]`` to ``first_edge[node + 1]`` leave it, and a word's last
     node has none. An edge has a ``piece``, a ``source`` and ``target`` node, and ``log_step``: the log probability of
@@ -93,7 +99,7 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, transitions: np.ndarray, texts: Sequence[bytes], alpha: float):
         data, text_offsets = flat_values(pa.array(texts, pa.large_binary()))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & vocabulary.splits_at_spaces
+        is_cut[1:-1] = ~vocabulary.spanned[data[:-1], data[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
