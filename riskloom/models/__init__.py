@@ -1,8 +1 @@
-"""Three families of classifiers, trained across the cluster on prepared features."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive this package's functions with the job, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Three families of classifiers, trained by MLlib on prepared features."""

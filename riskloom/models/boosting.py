@@ -1,32 +1,32 @@
-"""Gradient-boosted trees from histograms that are summed over all rows.
+"""Gradient-boosted trees with early stopping."""
 
-Growing a tree takes one pass over the data per level, which is what makes boosting slow on a cluster.
-Here the trees overlap: every pass plants one tree, adds a level to those under way and completes the
-oldest, so an iteration costs one Spark job. A tree's upper splits are therefore chosen a few iterations
-early, while its last splits and all its leaf values see the effect of every tree before it.
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil, log
 
-MLlib's ``GBTClassifier`` cannot stand in: it has no limit on leaves, no L2 penalty and no patience.
-"""
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.models.training import Fit, Learner, TrainingSet, describe_estimator
+
+# A first attempt plants this many trees divided by the learning rate, and each further one GROWTH times as many.
+FIRST_REACH = 2.5
+GROWTH = 3
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass
-from typing import Any
 
-import numpy as np
-from pyspark.sql import Column
+def _scores(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
+    """Minus the weighted mean log loss before the first tree and after each. MLlib reports twice that loss."""
+    return [-log(2), *(-loss / 2 for loss in model.evaluateEachIteration(rows))]
 
-from riskloom.models.log_odds import log_losses, sigmoid
-from riskloom.models.shards import Block, Shards, apply_to_features
-from riskloom.models.training import Fit, Learner, TrainingSet
-from riskloom.models.trees import Edges, Tree, histograms, margins, to_bins
-from riskloom.runtime import cached, concurrently
 
-# Each row's log-odds are cached anew this often; passes in between apply the newer trees themselves.
-PASSES_PER_CACHE = 32
-# A leaf with less curvature than this would get an unstable value.
-MIN_LEAF_HESSIAN = 1e-3
+def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model cut to its first trees, by a constructor that only MLlib's JVM side offers."""
+    context, whole = spark.sparkContext, model._java_obj
+    ml = context._jvm.org.apache.spark.ml
+    trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = context._gateway.new_array(context._gateway.jvm.double, count)
+    trees[:], weights[:] = list(whole.trees())[:count], model.treeWeights[:count]
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))
 
 
 @dataclass(frozen=True)
@@ -43,28 +43,44 @@ class BoostedTrees(Learner):
     tolerance: float = 1e-7
 
     family = "hist_gradient_boosting"
-    method = "Newton boosting on histograms summed over shards"
-    weighted = True
-    replaced = {
-        "leaf_order": "the best leaves of several trees are split in each pass, not one leaf at a time",
-        "max_depth": "one level more than max_leaves needs, not unlimited",
-    }
+    model_type = GBTClassificationModel
 
     def __post_init__(self) -> None:
-        if not (2 <= self.max_leaves <= 256 and 2 <= self.max_bins <= 256):
-            raise ValueError("max_leaves and max_bins must lie from 2 to 256")
+        if min(self.max_leaves, self.max_bins) < 2:
+            raise ValueError("max_leaves and max_bins must be at least 2")
         if min(self.learning_rate, self.max_iterations, self.min_leaf_rows, self.patience) <= 0 or self.l2 < 0:
             raise ValueError(f"Settings must be positive: {self}")
 
+    @property
+    def max_depth(self) -> int:
+        return (self.max_leaves - 1).bit_length()
+
+    def replaced(self) -> dict[str, str]:
+        return {
+            "max_leaves": f"a depth of {self.max_depth}, which allows {2**self.max_depth} leaves",
+            "l2": "nothing: leaf values are mean gradients, without a penalty",
+            "learning_rate": "a step size that applies from the second tree on; the first counts in full",
+        }
+
     def fit(self, data: TrainingSet) -> Fit:
-        shards, edges = concurrently(data.rows.sparkSession, data.shards, lambda: data.bin_edges(self.max_bins))
-        curves: dict[str, list[float]] = {"train_score": [], "holdout_score": []}
-        with closing(self._iterations(shards, edges, data.class_weights)) as iterations:
-            while not self.should_stop(curves["holdout_score"]):
-                trees, scores = next(iterations)
-                for curve, score in zip(curves.values(), scores):
-                    curve.append(score)
-        return Fit({"edges": edges, "trees": [tree._asdict() for tree in trees]}, curves)
+        """MLlib's own stopping has no patience, and it cannot add to a model. So the stopping rule is applied to the
+        curve of a finished model, which is cut there; if the rule has not held yet, a longer one is fitted."""
+        estimator = GBTClassifier(
+            weightCol="weight",
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
+            seed=data.seed,
+        )
+        planned, stop = ceil(FIRST_REACH / self.learning_rate), None
+        while stop is None:
+            model = estimator.setMaxIter(min(planned, self.max_iterations)).fit(data.fitted_rows)
+            holdout = _scores(model, data.held_out_rows)
+            stop = next((count for count in range(len(holdout)) if self.should_stop(holdout[: count + 1])), None)
+            planned *= GROWTH
+        curves = {"train_score": _scores(model, data.fitted_rows)[: stop + 1], "holdout_score": holdout[: stop + 1]}
+        return Fit(_first_trees(data.vectors.sparkSession, model, stop), describe_estimator(estimator), curves)
 
     def should_stop(self, holdout_scores: Sequence[float]) -> bool:
         """Whether iterations are used up, or none of the last ``patience`` beat the one before them."""
@@ -74,100 +90,3 @@ class BoostedTrees(Learner):
             if max(recent) <= earlier + self.tolerance:
                 return True
         return iteration >= self.max_iterations
-
-    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
-        edges, trees = parameters["edges"], [Tree(**tree) for tree in parameters["trees"]]
-        return apply_to_features(lambda rows: sigmoid(margins(trees, to_bins(rows, edges))), features)
-
-    def _iterations(
-        self, shards: Shards, edges: Edges, class_weights: Sequence[float]
-    ) -> Iterator[tuple[list[Tree], list[float]]]:
-        """The ensemble, from no tree on and one tree longer each time, with its train and holdout score."""
-        cuts = [(feature, number) for feature, between in enumerate(edges) for number in range(1, len(between) + 1)]
-        budgets = self._leaf_budgets()
-        trees: list[Tree] = []
-        growing: list[Tree] = []
-        n_reported = -1
-        while True:
-            binned, n_applied = _binned(shards, edges, trees), len(trees)
-            with cached(binned.blocks):
-                for _ in range(PASSES_PER_CACHE):
-                    growing.insert(0, Tree())
-                    scores, sums = _measure(binned, edges, class_weights, trees[n_applied:], growing)
-                    if len(trees) > n_reported:
-                        n_reported = len(trees)
-                        yield trees, scores
-                    growing = [self._grow(*each, cuts) for each in zip(growing, sums, budgets)]
-                    if len(growing) == len(budgets):
-                        trees.append(growing.pop())
-
-    def _leaf_budgets(self) -> list[int]:
-        """The leaves that a tree may have after each of its passes. Less than doubling favours the best ones."""
-        passes = math.ceil(math.log2(self.max_leaves)) + 1
-        return [math.ceil(self.max_leaves ** (step / passes)) for step in range(1, passes + 1)]
-
-    def _grow(self, tree: Tree, sums: np.ndarray, budget: int, cuts: Sequence[tuple[int, int]]) -> Tree:
-        """Split the leaves that gain most, as far as the budget allows, and give every leaf its Newton step."""
-        whole, moved = sums[:, :, :1], sums[:, :, 1:]
-        gains = self._worth(moved) + self._worth(whole - moved) - whole[0] ** 2 / self._curvature(whole)
-        best_gains = gains.max(axis=1, initial=0)
-        splits, leaves = list(tree.splits), list(whole[:, :, 0].T)
-        for leaf in np.argsort(-best_gains, kind="stable")[: budget - len(leaves)].tolist():
-            if best_gains[leaf] > 0:
-                cut = gains[leaf].argmax()
-                splits.append((leaf, *cuts[cut]))
-                leaves.append(moved[:, leaf, cut])
-                leaves[leaf] = leaves[leaf] - leaves[-1]
-        return Tree(splits, [float(-self.learning_rate * leaf[0] / self._curvature(leaf)) for leaf in leaves])
-
-    def _curvature(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(sums[1], MIN_LEAF_HESSIAN) + self.l2
-
-    def _worth(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that a Newton step on a leaf with these sums saves; minus infinity if it is too small."""
-        gradient, hessian, rows = sums
-        allowed = (rows >= self.min_leaf_rows) & (hessian >= MIN_LEAF_HESSIAN)
-        return np.where(allowed, gradient**2 / self._curvature(sums), -np.inf)
-
-
-def _binned(shards: Shards, edges: Edges, trees: Sequence[Tree]) -> Shards:
-    """Each row as one byte per feature, with its log-odds so far.
-
-    This always derives straight from the checkpointed shards, so lineage does not grow with the iterations.
-    """
-
-    def bin_block(block: Block) -> Block:
-        features, labels, held_out = block
-        bins = to_bins(features, edges)
-        return bins, labels, held_out, margins(trees, bins)
-
-    return shards.map(bin_block)
-
-
-def _measure(
-    binned: Shards, edges: Edges, class_weights: Sequence[float], newer: Sequence[Tree], growing: Sequence[Tree]
-) -> tuple[list[float], list[np.ndarray]]:
-    """One pass over all rows, after applying the ``newer`` trees.
-
-    Returns minus the mean loss on fitted and on held-out rows, and for each growing tree its sums of gradient,
-    hessian and rows as ``[kind, leaf, slot]``: in slot 0 the whole leaf's, then what each possible cut would move.
-    """
-    n_bins = [len(between) + 1 for between in edges]
-    leaf_ends = np.cumsum([len(tree.values) for tree in growing])
-    slot_ends = np.cumsum([1, *map(len, edges)])
-    shape = (3, leaf_ends[-1], slot_ends[-1])
-
-    def reduce_block(block: Block) -> np.ndarray:
-        bins, labels, held_out, margin = block
-        margin, weights = margin + margins(newer, bins), np.take(class_weights, labels)
-        losses = [np.bincount(held_out, amount, 2) for amount in (weights * log_losses(margin, labels), weights)]
-        p, fitted = sigmoid(margin), slice(np.count_nonzero(~held_out))
-        amounts = np.array([weights * (p - labels), weights * p * (1 - p), np.ones_like(p)])
-        return np.append(losses, histograms(growing, bins[:, fitted], n_bins, amounts[:, fitted]))
-
-    total = binned.sum(lambda blocks, _: sum(map(reduce_block, blocks), np.zeros(4 + math.prod(shape))))
-    loss, weight, sums = total[:2], total[2:4], total[4:].reshape(shape)
-    # A cut moves its own bin and all higher ones.
-    for feature in np.split(sums, slot_ends[:-1], axis=2):
-        feature[:] = feature[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
-    return (-loss / weight).tolist(), np.split(sums, leaf_ends[:-1], axis=1)

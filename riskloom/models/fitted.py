@@ -8,23 +8,33 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.functions.scores import DEFAULT_THRESHOLD, decision
 from riskloom.models.catalog import learner_for
-from riskloom.models.training import Fit, Learner, TrainingSet
+from riskloom.models.training import HOLDOUT_SHARE, Fit, Learner, TrainingSet
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.splitting import SEED
-from riskloom.runtime import concurrently, local_table
+from riskloom.runtime import CONCURRENT_JOBS, concurrently, local_table
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
 
+_PLAIN_FIELDS = ("seed", "n_train", "fit_seconds", "concurrent_fits", "threshold")
+
+
+def _with_vectors(rows: DataFrame, preparation: Preparation) -> DataFrame:
+    return preparation.transform(rows).withColumn("features", array_to_vector(F.col("features")))
+
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A classifier with the preparation that it was trained on and the threshold that it decides at."""
+    """A classifier with the preparation that it was trained on and the threshold that it decides at.
+
+    ``fit_seconds`` leaves out the preparation, and was taken while ``concurrent_fits`` fits shared the cluster.
+    """
 
     learner: Learner
     preparation: Preparation
@@ -32,30 +42,28 @@ class FittedModel:
     seed: int
     n_train: int
     fit_seconds: float
+    concurrent_fits: int
     threshold: float = DEFAULT_THRESHOLD
 
-    def probability(self) -> Column:
-        """The probability of label 1, from the prepared ``features`` column."""
-        return self.learner.probability(self.fit.parameters, F.col("features"))
+    def add_probability(self, vectors: DataFrame, name: str) -> DataFrame:
+        """Add the probability of label 1 to rows with a ``features`` vector."""
+        model = self.fit.model.copy().setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
+        return model.transform(vectors.drop(name)).withColumn(name, vector_to_array(F.col(name))[1])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``y_prob`` and ``y_pred`` to a table or a stream with the raw features."""
-        scored = self.preparation.transform(rows).withColumn("y_prob", self.probability()).drop("features")
+        scored = self.add_probability(_with_vectors(rows, self.preparation), "y_prob").drop("features")
         return scored.withColumn("y_pred", decision(self.threshold))
 
     def describe(self) -> dict[str, Any]:
-        """How the model came about."""
+        """How the model came about: the settings asked for, and what the estimator really used."""
         return {
             "model_name": self.learner.family,
-            "learner": self.learner.method,
             "settings": asdict(self.learner),
-            "replaced_settings": dict(self.learner.replaced),
-            "supports_sample_weight": self.learner.weighted,
-            "used_sample_weight": self.learner.weighted,
-            "seed": self.seed,
-            "n_train": self.n_train,
-            "fit_seconds": self.fit_seconds,
-            "threshold": self.threshold,
+            "replaced_settings": self.learner.replaced(),
+            "estimator": dict(self.fit.estimator),
+            "holdout_share": HOLDOUT_SHARE if self.learner.stops_early else 0.0,
+            **{name: getattr(self, name) for name in _PLAIN_FIELDS},
         }
 
     def curves_document(self) -> dict[str, Any]:
@@ -71,33 +79,35 @@ class FittedModel:
         return local_table(spark, rows, ", ".join(["iteration int", *(f"{name} double" for name in curves)]))
 
     def save(self, folder: Folder) -> None:
-        """Write everything that scoring needs, as JSON that keeps every digit."""
+        """Write everything that scoring needs: the classifier in MLlib's format, and the rest as JSON."""
         folder.write_document("model.json", self.describe())
         folder.write_document("preparation.json", self.preparation.to_document())
-        folder.write_document("parameters.json", self.fit.parameters)
         folder.write_document("training_curves.json", self.curves_document())
+        self.fit.model.save((folder / "classifier").path)
 
     @classmethod
     def load(cls, folder: Folder) -> "FittedModel":
         record = folder.read_document("model.json")
+        learner = learner_for(record["model_name"], record["settings"])
+        classifier = learner.model_type.load((folder / "classifier").path)
         return cls(
-            learner_for(record["model_name"], record["settings"]),
+            learner,
             Preparation.from_document(folder.read_document("preparation.json")),
-            Fit(folder.read_document("parameters.json"), folder.read_document("training_curves.json")["curves"]),
-            *(record[name] for name in ("seed", "n_train", "fit_seconds", "threshold")),
+            Fit(classifier, record["estimator"], folder.read_document("training_curves.json")["curves"]),
+            *(record[name] for name in _PLAIN_FIELDS),
         )
 
 
-def _timed_fit(learner: Learner, data: TrainingSet) -> FittedModel:
+def _timed_fit(learner: Learner, data: TrainingSet, concurrent_fits: int) -> FittedModel:
     started = time.perf_counter()
     fit = learner.fit(data)
-    return FittedModel(learner, data.preparation, fit, data.seed, data.n_rows, time.perf_counter() - started)
+    seconds = time.perf_counter() - started
+    return FittedModel(learner, data.preparation, fit, data.seed, data.n_rows, seconds, concurrent_fits)
 
 
 def fit_model(train: DataFrame, spec: TableSpec, learner: Learner, seed: int = SEED) -> FittedModel:
     """Prepare rows with a key, ``y_true`` and the raw features, and fit one learner to them."""
-    with TrainingSet.of(train, spec, seed) as data:
-        return _timed_fit(learner, data)
+    return _timed_fit(learner, TrainingSet(train, spec, seed, learner.stops_early), 1)
 
 
 @dataclass(frozen=True)
@@ -107,13 +117,20 @@ class Candidates:
     models: Mapping[int, FittedModel]
 
     @classmethod
-    def fit(cls, train: DataFrame, spec: TableSpec, learners: Sequence[Learner], seed: int = SEED) -> "Candidates":
-        """Prepare the rows once and fit the learners side by side."""
+    def fit(
+        cls,
+        train: DataFrame,
+        spec: TableSpec,
+        learners: Sequence[Learner],
+        seed: int = SEED,
+        at_once: int = CONCURRENT_JOBS,
+    ) -> "Candidates":
+        """Prepare the rows once and fit the learners, ``at_once`` side by side. One at a time gives pure fit times."""
         if not learners:
             raise ValueError("There is no configuration to fit")
-        with TrainingSet.of(train, spec, seed) as data:
-            models = concurrently(train.sparkSession, *(partial(_timed_fit, learner, data) for learner in learners))
-        return cls(dict(enumerate(models, start=1)))
+        data = TrainingSet(train, spec, seed, any(learner.stops_early for learner in learners))
+        fits = [partial(_timed_fit, learner, data, min(at_once, len(learners))) for learner in learners]
+        return cls(dict(enumerate(concurrently(train.sparkSession, *fits, at_once=at_once), start=1)))
 
     def register(self, spark: SparkSession) -> DataFrame:
         """One row per model: its family, its number in the family, its settings and how it was fitted."""
@@ -124,21 +141,25 @@ class Candidates:
             rows.append(
                 {
                     **record,
+                    **model.fit.estimator,
                     "run_id": run_id,
                     "config_idx": seen[model.learner.family],
                     "params_json": json.dumps(record["settings"], sort_keys=True),
+                    "learner_params_json": json.dumps(model.fit.estimator["learner_parameters"]),
                     "replaced_json": json.dumps(record["replaced_settings"]),
                 }
             )
         schema = """run_id bigint, model_name string, config_idx int, learner string, params_json string,
-            replaced_json string, supports_sample_weight boolean, used_sample_weight boolean, seed bigint,
-            n_train bigint, fit_seconds double"""
+            learner_params_json string, replaced_json string, supports_sample_weight boolean,
+            used_sample_weight boolean, holdout_share double, seed bigint, n_train bigint, fit_seconds double,
+            concurrent_fits int"""
         return local_table(spark, rows, schema)
 
     def score(self, rows: DataFrame, key: str) -> DataFrame:
         """``run_id``, key, ``split``, ``y_true`` and ``y_prob`` for every model and row, from one pass."""
-        preparation = next(iter(self.models.values())).preparation
-        scores = [model.probability().alias(str(run_id)) for run_id, model in self.models.items()]
         kept = [column(key), "split", "y_true"]
-        stacked = preparation.transform(rows).select(*kept, *scores).unpivot(kept, None, "run_id", "y_prob")
+        scored = _with_vectors(rows, next(iter(self.models.values())).preparation).select(*kept, "features")
+        for run_id, model in self.models.items():
+            scored = model.add_probability(scored, str(run_id))
+        stacked = scored.drop("features").unpivot(kept, None, "run_id", "y_prob")
         return stacked.select(F.col("run_id").cast("bigint"), *kept, "y_prob")

@@ -1,89 +1,36 @@
-"""The linear baseline, solved by MLlib."""
+"""The linear baseline."""
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 
-from riskloom.models.training import Fit, Learner, TrainingSet
-from riskloom.runtime import cached
-
-# Newton's method squares the number of features, so wider inputs go to L-BFGS.
-MAX_NEWTON_FEATURES = 512
-NEWTON_STEPS = 25
-NEWTON_FITS = 4
+from riskloom.models.training import Fit, Learner, TrainingSet, describe_estimator
 
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Minimises the class-balanced summed log loss plus ``l2 / 2`` times the sum of squared coefficients.
-
-    Newton's method needs about a dozen passes over the rows where L-BFGS needs over a hundred, so it is
-    tried first. It takes undamped steps, and L-BFGS takes over whenever those fail to settle.
-    """
+    """Minimises the class-balanced summed log loss plus ``l2 / 2`` times the sum of squared coefficients, by L-BFGS."""
 
     l2: float = 1.0
     max_iterations: int = 2000
+    tolerance: float = 1e-7
 
     family = "logistic_regression"
-    method = "MLlib GeneralizedLinearRegression, or LogisticRegression where that does not converge"
-    weighted = True
+    model_type = LogisticRegressionModel
+    stops_early = False
 
     def __post_init__(self) -> None:
-        if self.l2 < 0 or self.max_iterations <= 0:
+        if min(self.l2, self.tolerance) < 0 or self.max_iterations <= 0:
             raise ValueError(f"Settings must be positive: {self}")
 
     def fit(self, data: TrainingSet) -> Fit:
-        negative_weight, positive_weight = data.class_weights
-        # The assembler stores the mostly zero indicators sparsely, which makes each pass several times cheaper.
-        assembler = VectorAssembler(inputCols=["dense"], outputCol="compact")
-        prepared = data.preparation.transform(data.rows).withColumn("dense", array_to_vector(F.col("features")))
-        rows = assembler.transform(prepared).select(
-            F.col("compact").alias("features"),
-            F.col("y_true").alias("label"),
-            F.when(F.col("y_true") == 1, positive_weight).otherwise(negative_weight).alias("weight"),
-        )
-        suits_newton = self.l2 > 0 and all(data.class_sizes) and data.n_features <= MAX_NEWTON_FEATURES
-        with cached(rows):
-            model = (suits_newton and self._by_newton(rows, data.n_rows)) or self._by_lbfgs(rows, data.n_rows)
-        return Fit({"coefficients": model.coefficients.toArray().tolist(), "intercept": model.intercept}, {})
-
-    def _by_newton(self, rows: DataFrame, total_weight: float) -> Any | None:
-        """MLlib multiplies this solver's penalty by the sum of ``weight * p * (1 - p)``, which depends on the
-        solution. So the fit is repeated until the sum that it assumed is the sum that it produces."""
-        curvature, p = total_weight / 5, F.col("prediction")
-        steps = min(NEWTON_STEPS, self.max_iterations)
-        # Rounding noise in a step grows with the number of rows, and must not count as progress.
-        tolerance = max(1e-7, 1e-14 * total_weight)
-        solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=steps, tol=tolerance)
-        for _ in range(NEWTON_FITS):
-            model = solver.setRegParam(self.l2 / curvature).fit(rows)
-            assumed, curvature = curvature, model.transform(rows).agg(F.sum(F.col("weight") * p * (1 - p))).first()[0]
-            if model.summary.numIterations >= steps or not curvature > 0:
-                return None
-            if math.isclose(assumed, curvature, rel_tol=0.005):
-                return model
-        return None
-
-    def _by_lbfgs(self, rows: DataFrame, total_weight: float) -> Any:
-        """MLlib multiplies this solver's penalty by the total weight."""
-        return LogisticRegression(
+        # MLlib minimises the mean loss, and the weights sum to the number of rows.
+        estimator = LogisticRegression(
             family="binomial",
             weightCol="weight",
-            regParam=self.l2 / total_weight,
+            regParam=self.l2 / data.n_rows,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-9,
-        ).fit(rows)
-
-    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
-        terms = F.zip_with(features, F.lit(parameters["coefficients"]), lambda value, slope: value * slope)
-        margin = F.aggregate(terms, F.lit(parameters["intercept"]), lambda total, term: total + term)
-        return 1 / (1 + F.exp(-margin))
+            tol=self.tolerance,
+        )
+        return Fit(estimator.fit(data.vectors), describe_estimator(estimator), {})

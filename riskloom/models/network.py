@@ -1,114 +1,81 @@
-"""A neural network trained by averaging over shards.
+"""A feed-forward network with early stopping."""
 
-An epoch is one Spark job. Every task runs mini-batch Adam over its own random shard from the same
-weights, and the results are averaged by shard size (McMahan et al., 2017). The same job measures the
-weights that it started from, which gives the previous epoch's loss and held-out accuracy.
-
-MLlib's ``MultilayerPerceptronClassifier`` cannot stand in: it has no ReLU, penalty, batches or holdout.
-"""
-
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
-
-import numpy as np
-from pyspark.sql import Column
+from math import inf
 
-from riskloom.models.layers import adam_step, as_layers, forward, gradient, initial_weights
-from riskloom.models.log_odds import log_losses, sigmoid
-from riskloom.models.shards import Block, apply_to_features
-from riskloom.models.training import Fit, Learner, TrainingSet
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from riskloom.functions.scores import decision, mean_losses, row_classes
+from riskloom.models.training import Fit, Learner, TrainingSet, describe_estimator
 
-class _Progress(NamedTuple):
-    """The weights and Adam's two running means as the rows of ``state``, and the steps taken to get there."""
 
-    state: np.ndarray
-    steps: float
+def _progress(model: MultilayerPerceptronClassificationModel, data: TrainingSet) -> tuple[float, float]:
+    """The mean log loss on the fitted rows and the accuracy on the held-out ones, from one pass."""
+    scored = model.transform(data.vectors).select(
+        "held_out", F.col("label").alias("y_true"), vector_to_array(F.col("probability"))[1].alias("y_prob")
+    )
+    accuracy = F.avg((decision() == F.col("y_true")).cast("int")).alias("accuracy")
+    fitted, held_out = sorted(scored.groupBy("held_out").agg(accuracy, *mean_losses(*row_classes())).collect())
+    return fitted.log_loss, held_out.accuracy
 
 
 @dataclass(frozen=True)
 class Network(Learner):
-    """An unweighted ReLU network that keeps the epoch with the best held-out accuracy."""
+    """An unweighted network that keeps the first epoch with the best held-out accuracy.
+
+    An epoch is ``steps_per_epoch`` L-BFGS steps over all fitted rows, from the weights of the epoch before.
+    """
 
     hidden_layers: tuple[int, ...] = (64, 32)
     l2: float = 1e-4
     learning_rate: float = 1e-3
     batch_size: int = 256
     max_epochs: int = 200
+    steps_per_epoch: int = 5
     patience: int = 10
     tolerance: float = 1e-4
 
     family = "mlp_neural_network"
-    method = "mini-batch Adam on shards, averaged after each epoch"
-    weighted = False
+    model_type = MultilayerPerceptronClassificationModel
     first_iteration = 1
-    replaced = {"batch_order": "shards take their batches side by side, not in one sequence"}
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "hidden_layers", tuple(self.hidden_layers))
-        positive = (*self.hidden_layers, self.learning_rate, self.batch_size, self.max_epochs, self.patience)
-        if min(positive) <= 0 or self.l2 < 0:
+        counts = (*self.hidden_layers, self.batch_size, self.max_epochs, self.steps_per_epoch, self.patience)
+        if min(self.learning_rate, *counts) <= 0 or self.l2 < 0:
             raise ValueError(f"Settings must be positive: {self}")
 
+    def replaced(self) -> dict[str, str]:
+        return {
+            "activation": "sigmoid hidden layers instead of ReLU",
+            "l2": "nothing: only early stopping limits the weights",
+            "learning_rate": "the line search of L-BFGS",
+            "batch_size": f"all fitted rows, with {self.steps_per_epoch} steps to an epoch",
+        }
+
     def fit(self, data: TrainingSet) -> Fit:
-        sizes = [data.n_features, *self.hidden_layers, 1]
-        weights = initial_weights(sizes, data.seed)
-        at_rest = np.zeros_like(weights)
-        progress, _, _ = self._epoch(data, sizes, _Progress(np.array([weights, at_rest, at_rest]), steps=0))
+        layers = [data.n_features, *self.hidden_layers, 2]
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.steps_per_epoch, seed=data.seed)
+        description, rows = describe_estimator(estimator), data.fitted_rows
         losses: list[float] = []
         accuracies: list[float] = []
         while not self.should_stop(accuracies):
-            following, loss, accuracy = self._epoch(data, sizes, progress)
-            if accuracy > max(accuracies, default=-1):
-                weights = progress.state[0]
+            model = estimator.fit(rows)
+            loss, accuracy = _progress(model, data)
+            if accuracy > max(accuracies, default=-inf):
+                best = model
             losses.append(loss)
             accuracies.append(accuracy)
-            progress = following
-        parameters = {"sizes": sizes, "kept_epoch": int(np.argmax(accuracies)) + 1, "weights": weights.tolist()}
-        return Fit(parameters, {"train_loss": losses, "holdout_accuracy": accuracies})
+            estimator.setInitialWeights(model.weights)
+        return Fit(best, description, {"train_loss": losses, "holdout_accuracy": accuracies})
 
     def should_stop(self, accuracies: Sequence[float]) -> bool:
         """Whether epochs are used up, or more than ``patience`` in a row failed to beat the best before them."""
-        best, stalls = -np.inf, 0
+        best, stalls = -inf, 0
         for accuracy in accuracies:
             stalls = stalls + 1 if accuracy < best + self.tolerance else 0
             best = max(best, accuracy)
         return stalls > self.patience or len(accuracies) >= self.max_epochs
-
-    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
-        layers = as_layers(np.array(parameters["weights"]), parameters["sizes"])
-        # One product per row: in a single large product the last digits depend on a row's place in the batch.
-        return apply_to_features(lambda rows: sigmoid(forward(layers, rows[:, None, :])[1]), features)
-
-    def _epoch(self, data: TrainingSet, sizes: Sequence[int], start: _Progress) -> tuple[_Progress, float, float]:
-        """The progress after one more epoch, then the train loss and the held-out accuracy before it."""
-        l2, learning_rate, batch_size, seed = self.l2, self.learning_rate, self.batch_size, data.seed
-        first_state, first_steps = start
-
-        def reduce_shard(blocks: Iterator[Block], shard: int) -> np.ndarray:
-            state, steps, tallies = first_state.copy(), first_steps, np.zeros(4)
-            measured, layers = as_layers(first_state[0], sizes), as_layers(state[0], sizes)
-            random = np.random.default_rng([seed, shard, int(steps)])
-            for features, labels, held_out in blocks:
-                tallies += _tally(measured, features, labels, held_out)
-                fitted = random.permutation(np.flatnonzero(~held_out))
-                for first in range(0, len(fitted), batch_size):
-                    rows, steps = fitted[first : first + batch_size], steps + 1
-                    adam_step(state, gradient(layers, features[rows], labels[rows], l2), steps, learning_rate)
-                # Unused weights decay towards subnormal numbers, on which arithmetic is many times slower.
-                state[np.abs(state) < 1e-100] = 0
-            n_fitted = tallies[1]
-            return np.concatenate([tallies, n_fitted * np.append(steps, state)])
-
-        total = data.shards().sum(reduce_shard)
-        loss, n_fitted, n_right, n_held_out, steps = total[:5].tolist()
-        averaged = _Progress(total[5:].reshape(first_state.shape) / n_fitted, steps / n_fitted)
-        return averaged, loss / n_fitted, n_right / n_held_out
-
-
-def _tally(layers: Sequence[np.ndarray], features: np.ndarray, labels: np.ndarray, held_out: np.ndarray) -> list[float]:
-    """The summed loss and the number of fitted rows, then the right predictions and the number of held-out rows."""
-    margins = np.concatenate([forward(layers, part)[1] for part in np.array_split(features, len(labels) // 1024 + 1)])
-    right = (margins >= 0) == labels
-    return [log_losses(margins, labels)[~held_out].sum(), (~held_out).sum(), right[held_out].sum(), held_out.sum()]

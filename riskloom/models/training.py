@@ -1,89 +1,101 @@
 """What every learner is given and gives back."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Mapping
+from math import ceil
 from typing import Any, ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator
+from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, long_form
+from riskloom.functions.columns import column
 from riskloom.functions.ranks import shuffle_key
-from riskloom.models.shards import Shards, shard_count
-from riskloom.operators.preparation import Preparer, scale_numbers
-from riskloom.operators.quantiles import equal_count_edges
+from riskloom.operators.preparation import Preparer
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
 from riskloom.runtime import cached, checkpoint, concurrently
 from riskloom.spec import TableSpec
 
 # The share of each class that learners with early stopping keep back to watch their progress.
 HOLDOUT_SHARE = 0.1
+# Training rows are spread over all cores, in partitions whose dense features take between these sizes.
+MIN_PARTITION_BYTES = 2 << 20
+MAX_PARTITION_BYTES = 128 << 20
 
 
 class TrainingSet:
-    """Training rows with the preparation learned from them. Fits that run side by side share what is built here.
+    """Training rows, prepared once for all the learners that are fitted to them.
 
-    ``rows`` has the key, ``y_true``, ``held_out`` and the raw features.
+    ``vectors`` is a checkpoint of ``features``, ``label``, the class-balancing ``weight`` and ``held_out``.
     """
 
-    def __init__(self, train: DataFrame, spec: TableSpec, seed: int = SEED) -> None:
-        self.key, self.seed = spec.id, seed
-        self.class_sizes = class_sizes(train, "y_true")
-        self.n_rows = sum(self.class_sizes)
-        if self.n_rows < 2:
-            raise ValueError("Fitting needs at least two training rows")
-        self.preparation, self.rows = concurrently(
-            train.sparkSession,
-            lambda: Preparer(spec).fit(train),
-            lambda: hold_out(train, spec.id, self.class_sizes, HOLDOUT_SHARE, seed),
-        )
-        self.n_features = len(self.preparation.feature_names())
-        if not self.n_features:
-            raise ValueError("No feature has a value in the training rows")
-        self._shards: Shards | None = None
-        self._edges: dict[int, list[list[float]]] = {}
-        self._shards_lock, self._edges_lock = Lock(), Lock()
-
-    @classmethod
-    @contextmanager
-    def of(cls, train: DataFrame, spec: TableSpec, seed: int = SEED) -> Iterator["TrainingSet"]:
-        """A training set whose rows stay cached for the length of a block."""
+    def __init__(self, train: DataFrame, spec: TableSpec, seed: int = SEED, with_holdout: bool = True) -> None:
+        self.seed = seed
         with cached(train):
-            yield cls(train, spec, seed)
+            self.class_sizes = class_sizes(train, "y_true")
+            self.n_rows = sum(self.class_sizes)
+            if self.n_rows < 2:
+                raise ValueError("Fitting needs at least two training rows")
+
+            def mark_holdout() -> DataFrame:
+                if with_holdout:
+                    return hold_out(train, spec.id, self.class_sizes, HOLDOUT_SHARE, seed)
+                return train.withColumn("held_out", F.lit(False))
+
+            self.preparation, rows = concurrently(train.sparkSession, lambda: Preparer(spec).fit(train), mark_holdout)
+            self.n_features = len(self.preparation.feature_names())
+            if not self.n_features:
+                raise ValueError("No feature has a value in the training rows")
+            self.vectors = checkpoint(self._as_vectors(self._spread(rows, spec.id)))
+
+    def _spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Deal the rows out by their keys, so that a fit does not depend on how the input is laid out."""
+        size, cores = 8 * self.n_rows * self.n_features, rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(ceil(size / MAX_PARTITION_BYTES), min(cores, ceil(size / MIN_PARTITION_BYTES)))
+        order = shuffle_key(column(key), self.seed, "training")
+        return rows.repartition(partitions, order).sortWithinPartitions(order)
+
+    def _as_vectors(self, rows: DataFrame) -> DataFrame:
+        n_classes = sum(size > 0 for size in self.class_sizes)
+        weights = F.lit([self.n_rows / (n_classes * size) if size else 0.0 for size in self.class_sizes])
+        dense = self.preparation.transform(rows).select(
+            array_to_vector(F.col("features")).alias("dense"),
+            F.col("y_true").cast("double").alias("label"),
+            weights[F.col("y_true").cast("int")].alias("weight"),
+            "held_out",
+        )
+        # The assembler stores the mostly zero indicators sparsely, which makes each pass several times cheaper.
+        sized = VectorSizeHint(inputCol="dense", size=self.n_features, handleInvalid="optimistic").transform(dense)
+        return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("dense")
 
     @property
-    def class_weights(self) -> list[float]:
-        """The weights of labels 0 and 1 that make the classes count equally; over all rows they sum to ``n_rows``."""
-        n_classes = sum(size > 0 for size in self.class_sizes)
-        return [self.n_rows / (n_classes * size) if size else 0.0 for size in self.class_sizes]
-
-    def shards(self) -> Shards:
-        """The prepared rows, checkpointed in random shards whose content follows from the keys and the seed alone."""
-        with self._shards_lock:
-            if self._shards is None:
-                count, order = shard_count(self.n_rows), shuffle_key(column(self.key), self.seed, "shard")
-                shuffled = self.rows.repartition(count, order).sortWithinPartitions(order)
-                packed = Shards.pack(self.preparation.transform(shuffled), count)
-                self._shards = Shards(checkpoint(packed.blocks), count)
-            return self._shards
-
-    def bin_edges(self, bins: int) -> list[list[float]]:
-        """For each prepared feature, the ascending edges between at most ``bins`` bins."""
-        with self._edges_lock:
-            if bins not in self._edges:
-                rules = self.preparation.number_rules()
-                values = long_form(scale_numbers(self.rows, list(rules), rules), list(rules))
-                found = sorted(equal_count_edges(values, ["feature"], bins).collect())
-                numeric = [[edge for feature, edge in found if feature == name] for name in rules]
-                self._edges[bins] = numeric + [[0.5]] * (self.n_features - len(numeric))
-            return self._edges[bins]
+    def fitted_rows(self) -> DataFrame:
+        return self.vectors.where(~F.col("held_out"))
+
+    @property
+    def held_out_rows(self) -> DataFrame:
+        return self.vectors.where(F.col("held_out"))
+
+
+def describe_estimator(estimator: Estimator) -> dict[str, Any]:
+    """An estimator's class, all its parameters, and whether it can and does weight rows."""
+    parameters = {param.name: value for param, value in estimator.extractParamMap().items()}
+    return {
+        "learner": type(estimator).__name__,
+        "learner_parameters": dict(sorted(parameters.items())),
+        "supports_sample_weight": estimator.hasParam("weightCol"),
+        "used_sample_weight": bool(parameters.get("weightCol")),
+    }
 
 
 class Fit(NamedTuple):
-    """What a learner found, and its training curves by name. Both are plain values that JSON can hold."""
+    """A fitted MLlib model, :func:`describe_estimator` of what fitted it, and its training curves by name."""
 
-    parameters: Mapping[str, Any]
+    model: ProbabilisticClassificationModel
+    estimator: Mapping[str, Any]
     curves: Mapping[str, list[float]]
 
 
@@ -91,18 +103,15 @@ class Learner(ABC):
     """One configuration of a model family. Subclasses are frozen dataclasses whose fields are the settings."""
 
     family: ClassVar[str]
-    method: ClassVar[str]
-    # Whether rows are weighted so that both classes count equally.
-    weighted: ClassVar[bool]
+    model_type: ClassVar[type[ProbabilisticClassificationModel]]
+    stops_early: ClassVar[bool] = True
     # The number of the first point of the training curves.
     first_iteration: ClassVar[int] = 0
-    # Settings whose usual single-machine meaning had to be replaced to train on a cluster, and by what.
-    replaced: ClassVar[Mapping[str, str]] = {}
 
     @abstractmethod
     def fit(self, data: TrainingSet) -> Fit:
         """Train on every row of ``data``, or on those not held out if the family stops early."""
 
-    @abstractmethod
-    def probability(self, parameters: Mapping[str, Any], features: Column) -> Column:
-        """The probability of label 1. It depends on the row's own features and nothing else."""
+    def replaced(self) -> dict[str, str]:
+        """The settings that MLlib lacks, and what stands in for each."""
+        return {}
