@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.cards import ACCOUNT_SCHEMA, ACCOUNTS, PREDICTION_SCHEMA, RECORD_SCHEMA
+from riskloom.functions.dates import utc_month
 from riskloom.models.catalog import SEARCHED, learners_for
+from riskloom.models.training import Learner
+from riskloom.operators.drift import population_stability
 from riskloom.operators.splitting import SEED, TRAIN, SplitShares, with_split
-from riskloom.plans import final, ingest, logged
+from riskloom.plans import final, ingest, logged, refresh
+from riskloom.plans.compare import compare as compare_families
 from riskloom.plans.diagnose import diagnose
+from riskloom.plans.explain import explain
 from riskloom.plans.study import STAGES, Study
+from riskloom.plans.tune import read_lock
+from riskloom.plans.tune import tune as tune_and_lock
 from riskloom.session import build_session
 from riskloom.sources.folders import Folder, Published
 from riskloom.sources.sheets import read_sheet_files
 from riskloom.sources.tables import read_csv_table
 from riskloom.streaming import monitors, records
+from riskloom.streaming.live_table import LiveTable
 from riskloom.streaming.runner import stream_table
 
 Arguments = argparse.Namespace
@@ -28,8 +36,9 @@ OPTIONS = {
     "splits": {"required": True, "help": "Parquet table of id, y_true and split"},
     "predictions": {"required": True, "help": "Parquet table of logged scores"},
     "runs": {"required": True, "help": "Parquet register of runs with their locked thresholds"},
-    "records": {"required": True, "help": "Parquet table of unlabelled records"},
+    "records": {"required": True, "help": "Parquet table of unlabelled records; in bulk also a stream-latest folder"},
     "model": {"required": True, "help": "output folder of the final stage"},
+    "calibration": {"required": True, "help": "output folder of learn-calibration"},
     "lock": {"required": True, "help": "JSON file with model_name, settings and threshold, or a tuning folder"},
     "search": {"help": "JSON file of {family: [settings, ...]} to tune instead of the built-in search"},
     "stage": {"choices": list(STAGES), "help": "run this stage alone, on what the earlier ones saved"},
@@ -53,8 +62,21 @@ def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_sheet_files(spark, args.sheets)
 
 
+def _accounts_and_splits(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return _accounts(spark, args), spark.read.parquet(args.splits)
+
+
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
-    return with_split(_accounts(spark, args), spark.read.parquet(args.splits), ACCOUNTS, [TRAIN])
+    return with_split(*_accounts_and_splits(spark, args), ACCOUNTS, [TRAIN])
+
+
+def _searched(spark: SparkSession, args: Arguments) -> Sequence[Learner]:
+    return learners_for(Folder(spark, args.search).read_document()) if args.search else SEARCHED
+
+
+def _records(spark: SparkSession, args: Arguments) -> DataFrame:
+    kept_by_stream = LiveTable(Folder(spark, args.records))
+    return kept_by_stream.read() if kept_by_stream.exists() else spark.read.parquet(args.records)
 
 
 def _arriving(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -77,21 +99,58 @@ def merge_sheets(spark: SparkSession, args: Arguments, out: Folder) -> Published
 
 def study(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Run every unfinished stage of a study, or the one named by --stage."""
-    searched = learners_for(Folder(spark, args.search).read_document()) if args.search else SEARCHED
     shares = SplitShares(args.test_share, args.validation_share)
-    plan = Study(_accounts(spark, args), ACCOUNTS, out, args.seed, shares, searched=searched)
+    plan = Study(_accounts(spark, args), ACCOUNTS, out, args.seed, shares, searched=_searched(spark, args))
     return plan.run_stage(args.stage) if args.stage else Published(out, plan.run())
 
 
+def compare(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Compare the model families on a given split."""
+    return compare_families(*_accounts_and_splits(spark, args), ACCOUNTS, out, seed=args.seed)
+
+
+def tune(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Search configurations and thresholds on a given split, and lock the winner."""
+    return tune_and_lock(*_accounts_and_splits(spark, args), ACCOUNTS, out, _searched(spark, args), args.seed)
+
+
 def refit(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Refit a locked configuration on a given split and test it once."""
-    splits, lock = spark.read.parquet(args.splits), Folder(spark, args.lock)
-    return final.refit_and_test(_accounts(spark, args), splits, ACCOUNTS, lock, out, args.seed)
+    return final.refit_and_test(*_accounts_and_splits(spark, args), ACCOUNTS, Folder(spark, args.lock), out, args.seed)
+
+
+def retrain(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Merge delivered extracts, extend the split and refit a locked configuration."""
+    (accounts, splits), lock = _accounts_and_splits(spark, args), Folder(spark, args.lock)
+    table, shares = accounts.select(ACCOUNT_SCHEMA.names), SplitShares(args.test_share, args.validation_share)
+    return refresh.retrain(table, _lines(spark, args), splits, ACCOUNTS, lock, out, shares, args.seed)
+
+
+def importance(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Measure how much a locked configuration relies on each feature."""
+    learner = read_lock(Folder(spark, args.lock)).learner
+    return explain(*_accounts_and_splits(spark, args), ACCOUNTS, learner, out, args.seed)
 
 
 def score(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Score unlabelled records in bulk with a saved model."""
-    return final.score_records(spark.read.parquet(args.records), ["record_id", "id"], Folder(spark, args.model), out)
+    return final.score_records(_records(spark, args), ["record_id", "id"], Folder(spark, args.model), out)
+
+
+def drift(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Measure month by month how far records have moved from the train split."""
+    by_month = _records(spark, args).distinct().withColumn("observed_month", utc_month("observed_at"))
+    return out.publish("drift", population_stability(_train(spark, args), by_month, ACCOUNTS, ["observed_month"]))
+
+
+def learn_calibration(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Learn from logged validation scores how to turn each run's scores into probabilities."""
+    return logged.learn_calibration(spark.read.parquet(args.predictions), out)
+
+
+def calibrate(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Apply a saved calibration to logged scores, with or without labels."""
+    return out.publish("scores", logged.calibrate(spark.read.parquet(args.predictions), Folder(spark, args.calibration)))
 
 
 def diagnose_logged(spark: SparkSession, args: Arguments, out: Folder) -> Published:
@@ -145,8 +204,15 @@ COMMANDS: dict[Command, Sequence[str]] = {
     load_sheets: ["sheets"],
     merge_sheets: ["accounts", "sheets"],
     study: ["accounts", "stage", "seed", "test-share", "validation-share", "search"],
+    compare: ["accounts", "splits", "seed"],
+    tune: ["accounts", "splits", "seed", "search"],
     refit: ["accounts", "splits", "lock", "seed"],
+    retrain: ["accounts", "sheets", "splits", "lock", "seed", "test-share", "validation-share"],
+    importance: ["accounts", "splits", "lock", "seed"],
     score: ["model", "records"],
+    drift: ["records", "accounts", "splits"],
+    learn_calibration: ["predictions"],
+    calibrate: ["predictions", "calibration"],
     diagnose_logged: ["predictions", "runs", "accounts"],
     export_logged: ["predictions", "runs"],
     stream_scores: ["records", "model", "every"],

@@ -1,0 +1,15 @@
+"""Calendar values that do not depend on the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SECONDS_PER_DAY = 86_400
+
+
+def utc_date(timestamp: str | Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_month(timestamp: str | Column) -> Column:
+    """Text such as ``2025-03``."""
+    return F.substring_index(utc_date(timestamp).cast("string"), "-", 2)

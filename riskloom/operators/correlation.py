@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, long_form, named, numbers
 from riskloom.functions.ranks import highest, rank_by
+from riskloom.runtime import pin
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,13 +24,16 @@ def _pearson(joint: Column, spread_a: Column, spread_b: Column) -> Column:
     return F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
 
 
+def _ranked(correlations: DataFrame) -> DataFrame:
+    return correlations.withColumn("feature_rank", rank_by(highest(F.abs("correlation")), "feature"))
+
+
 def label_correlations(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Each feature's signed correlation with the label, ranked by strength."""
     values = long_form(table, numbers(table, features), keep=[column(label).cast("double").alias("y_true")])
     pair = ("y_true", "value")
     correlation = _pearson(F.regr_sxy(*pair), F.regr_sxx(*pair), F.regr_syy(*pair))
-    correlations = values.groupBy("feature").agg(correlation.alias("correlation"))
-    return correlations.withColumn("feature_rank", rank_by(highest(F.abs("correlation")), "feature"))
+    return _ranked(values.groupBy("feature").agg(correlation.alias("correlation")))
 
 
 class _Moments(NamedTuple):
@@ -115,9 +119,15 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pooled.select(F.inline(F.array_distinct(F.array(*orders))), "n_pairs", "correlation")
 
 
-def top_correlation_matrix(table: DataFrame, ranked: DataFrame, label: str, top: int = 12) -> DataFrame:
-    """The matrix of the features that :func:`label_correlations` ranked first, and of the label after them."""
-    closest = ranked.orderBy("feature_rank").take(top)
-    columns = [*(row.feature for row in closest), label]
+def label_row(matrix: DataFrame, label: str) -> DataFrame:
+    """:func:`label_correlations`, read from a :func:`correlation_matrix` of the features and the label."""
+    beside_label = matrix.where((F.col("column_a") == label) & (F.col("column_b") != label))
+    return _ranked(beside_label.select(F.col("column_b").alias("feature"), "correlation"))
+
+
+def top_correlation_matrix(matrix: DataFrame, label: str, top: int = 12) -> DataFrame:
+    """The part of such a matrix for the features closest to the label, and for the label after them."""
+    matrix = pin(matrix)
+    columns = [*(row.feature for row in label_row(matrix, label).orderBy("feature_rank").take(top)), label]
     ranks = {f"rank_{x}": F.array_position(F.lit(columns), F.col(f"column_{x}")).cast("int") for x in "ab"}
-    return correlation_matrix(table, columns).select("column_a", "column_b", *named(ranks), "correlation")
+    return matrix.select("column_a", "column_b", *named(ranks), "correlation").where("rank_a > 0 AND rank_b > 0")

@@ -1,0 +1,55 @@
+"""How far the distribution of each feature has moved from the one that a model was trained on."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import count_true, long_form, nan_as_null
+from riskloom.operators.quantiles import values_at_ranks
+from riskloom.runtime import attach, cached, pin
+from riskloom.spec import TableSpec
+
+# Shares are raised to this, so that a bin that is empty on one side adds a finite amount.
+MIN_SHARE = 0.0001
+
+
+def quantile_edges(train: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list]:
+    """Edge ``k`` of a column is the ``ceil(k * n / bins)``-th smallest of its ``n`` values; without values it has none."""
+    ranks = {f"edge_{k}": F.expr(f"({k} * n - 1) div {bins}") for k in range(1, bins)}
+    found = values_at_ranks(long_form(train, columns), ["feature"], ranks).select("feature", F.array(*ranks))
+    return {name: [] for name in columns} | dict(found.collect())
+
+
+def population_stability(
+    train: DataFrame, records: DataFrame, spec: TableSpec, by: Sequence[str], bins: int = 10
+) -> DataFrame:
+    """Per group of records and feature: ``n_records`` and ``psi``, the population stability index against ``train``.
+
+    Amounts are binned at the train quantiles, each code is a bin, and so is null. Equal distributions give 0, and
+    values above 0.25 are commonly taken as a reason to retrain. Without train rows the index is null.
+    """
+
+    def count_bins(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        values = {name: nan_as_null(rows, name) for name in spec.features}
+        for name, own in edges.items():
+            values[name] = F.when(values[name].isNotNull(), count_true(values[name] > edge for edge in own))
+        return pin(long_form(rows, values, keep=groups).groupBy(*groups, "feature", "value").count())
+
+    def term(actual: Column, expected: Column) -> Column:
+        actual, expected = F.greatest(actual, F.lit(MIN_SHARE)), F.greatest(expected, F.lit(MIN_SHARE))
+        return (actual - expected) * F.log(actual / expected)
+
+    with cached(train):
+        edges, n_train = quantile_edges(train, spec.numeric, bins), train.count()
+        baseline = count_bins(train, []).select("feature", "value", (F.col("count") / n_train).alias("expected"))
+    observed, keys, expected = count_bins(records, by), [*by, "feature"], F.col("expected")
+
+    # The train bins that a group leaves empty add what all train bins would, less what the occupied ones would.
+    if_empty = term(F.lit(0.0), expected)
+    all_bins = baseline.groupBy("feature").agg(F.sum(if_empty).alias("all_empty"), F.count("*").alias("n_bins"))
+    unoccupied = F.when(F.count(expected) < F.max("n_bins"), F.max("all_empty") - F.sum(if_empty)).otherwise(0.0)
+    sized = attach(observed, observed.groupBy(*keys).agg(F.sum("count").alias("n_records")), keys)
+    compared = attach(attach(sized, baseline, ["feature", "value"], "left"), all_bins, ["feature"], "left")
+    psi = F.sum(term(F.col("count") / F.col("n_records"), expected)) + unoccupied
+    return compared.groupBy(*keys, "n_records").agg(F.when(F.lit(n_train > 0), psi).alias("psi"))

@@ -1,0 +1,63 @@
+"""Which features a model relies on, by how much worse it ranks when one of them is shuffled."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column
+from riskloom.functions.ranks import rank_by, shuffle_key
+from riskloom.operators.metrics import ranking_metrics
+from riskloom.operators.running_totals import RANGES_PER_PARTITION, running_totals
+from riskloom.operators.splitting import SEED
+from riskloom.runtime import checkpoint, pin, shuffle_partitions
+from riskloom.spec import TableSpec
+
+
+def _shuffled(rows: DataFrame, key: str, repeats: int, seed: int, name: str) -> DataFrame:
+    """Each row as a struct, with its ``place`` in one random order per ``repeat``. No task holds a whole order."""
+    copies = rows.select(F.struct("*").alias(name), F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
+    draw = F.xxhash64(shuffle_key(F.col(name)[key], seed, name), "repeat")
+    count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    edges = [2.0**64 * (step / count - 0.5) for step in range(1, count)]
+    drawn = copies.withColumns({"draw": draw, "one": F.lit(1)})
+    numbered = running_totals(drawn, ["repeat"], "draw", ["one"], edges, keep=[name])
+    return numbered.select("repeat", F.col("one_through").alias("place"), name)
+
+
+def pair_with_donors(rows: DataFrame, key: str, repeats: int, seed: int = SEED) -> DataFrame:
+    """For each ``repeat``, a uniformly random one-to-one pairing of every ``row`` with a ``donor`` row. Keys are unique."""
+    own, donors = (_shuffled(rows, key, repeats, seed, name) for name in ("row", "donor"))
+    return own.join(donors, ["repeat", "place"]).drop("place")
+
+
+def permutation_importance(
+    rows: DataFrame, spec: TableSpec, score: Callable[[DataFrame], DataFrame], repeats: int = 5, seed: int = SEED
+) -> DataFrame:
+    """Each feature's mean drop in average precision over the repeats, with its standard deviation and rank.
+
+    ``score`` adds ``y_prob`` to rows with the raw features. Within a repeat all features use the same permutation,
+    so the rows are shuffled ``repeats`` times and not once for each feature.
+    """
+    rows = checkpoint(rows.select(column(spec.id), "y_true", *map(column, spec.features)))
+    base = ranking_metrics(checkpoint(score(rows).select("y_true", "y_prob")), []).first()
+    pairs = pair_with_donors(rows, spec.id, repeats, seed)
+    # Scoring multiplies the rows by the number of features, which adaptive execution cannot foresee.
+    variants = pairs.repartition(shuffle_partitions(rows.sparkSession), F.col("row")[spec.id]).withColumn(
+        "feature", F.explode(F.lit(list(spec.features)))
+    )
+    inputs = [
+        F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col("row")[name]).alias(name)
+        for name in spec.features
+    ]
+    by = ["feature", "repeat"]
+    scored = checkpoint(score(variants.select(*by, "row.y_true", *inputs)).select(*by, "y_true", "y_prob"))
+    drop = base.pr_auc - F.col("pr_auc")
+    summary = ranking_metrics(scored, by).groupBy("feature").agg(
+        F.max(F.col("n_positive") + F.col("n_negative")).alias("n_validation"),
+        F.lit(base.pr_auc).cast("double").alias("base_pr_auc"),
+        F.avg(drop).alias("importance"),
+        F.stddev_samp(drop).alias("importance_std"),
+    )
+    rank = rank_by(F.desc("importance"), "feature").alias("feature_rank")
+    return pin(summary.select("feature", rank, *summary.columns[1:]))

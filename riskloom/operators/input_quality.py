@@ -1,59 +1,49 @@
 """Whether new records look like the rows that a model was trained on."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import long_form, nan_as_null, numbers
+from riskloom.functions.dates import utc_date
 from riskloom.operators.distributions import fences
-from riskloom.operators.preparation import is_unseen, learn_codes, seen_codes
 from riskloom.operators.quantiles import exact_quantiles
-from riskloom.runtime import cached
 from riskloom.spec import TableSpec
 
-SECONDS_PER_DAY = 86_400
-
-
-class InputBaseline(NamedTuple):
-    """Each numeric feature's outlier fences (``None`` without spread), and each code feature's known codes."""
-
-    fences: Mapping[str, Sequence[float] | None]
-    codes: Mapping[str, Sequence[int]]
-
-    @classmethod
-    def learn(cls, train: DataFrame, spec: TableSpec) -> "InputBaseline":
-        with cached(train):
-            values = long_form(train, numbers(train, spec.numeric))
-            quartiles = exact_quantiles(values, ["feature"], {"q1": 0.25, "q3": 0.75})
-            rules = learn_codes(train, spec.codes)
-        spread = quartiles.where(F.col("q1") < F.col("q3")).select("feature", F.array(*fences()))
-        return cls(dict.fromkeys(spec.numeric) | dict(spread.collect()), seen_codes(spec.codes, rules))
-
-    def is_unusual(self, feature: str, value: Column) -> Column:
-        """Whether a value is a code that training never had, or an amount strictly outside the fences."""
-        if feature in self.codes:
-            return is_unseen(value, self.codes[feature])
-        return ~value.between(*self.fences[feature]) if self.fences[feature] else F.lit(False)
-
-
-def daily_counts(records: DataFrame, baseline: InputBaseline) -> DataFrame:
-    """One row per UTC day of ``observed_at``, whatever the session's time zone. Also runs on a stream."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / SECONDS_PER_DAY).cast("int"))
-    values = {name: nan_as_null(records, name) for name in (*baseline.fences, *baseline.codes)}
-    per_feature = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_records"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.count_if(baseline.is_unusual(name, value)).alias("n_unusual"),
-        )
-        for name, value in values.items()
-    ]
-    return records.groupBy(day.alias("observed_date")).agg(F.array(*per_feature).alias("features"))
+Fences = Mapping[str, Sequence[float]]
+
+
+def learn_fences(train: DataFrame, columns: Sequence[str]) -> Fences:
+    """The lower and upper outlier fence of each column that has any spread."""
+    quartiles = exact_quantiles(long_form(train, numbers(train, columns)), ["feature"], {"q1": 0.25, "q3": 0.75})
+    return dict(quartiles.where(F.col("q1") < F.col("q3")).select("feature", F.array(*fences())).collect())
+
 
+def daily_counts(records: DataFrame, spec: TableSpec, learned: Fences) -> DataFrame:
+    """How often each feature has each ``value`` on each UTC day of ``observed_at``. Also runs on a stream.
 
-def daily_report(counts: DataFrame) -> DataFrame:
-    """:func:`daily_counts` as one row per day and feature."""
-    return counts.select("observed_date", F.inline("features"))
+    A code's value is the code. An amount's is 1 strictly outside its fences, and otherwise 0.
+    """
+    values = {name: nan_as_null(records, name) for name in spec.features}
+    for name in spec.numeric:
+        is_outside = ~values[name].between(*learned[name]) if name in learned else F.lit(False)
+        values[name] = F.when(values[name].isNotNull(), is_outside.cast("tinyint"))
+    cells = long_form(records, values, keep=[utc_date("observed_at").alias("observed_date")])
+    return cells.groupBy("observed_date", "feature", "value").count()
+
+
+def daily_report(counts: DataFrame, spec: TableSpec, known_codes: DataFrame) -> DataFrame:
+    """From :func:`daily_counts`, one row per day and feature. ``known_codes`` has a row per ``feature`` and ``value``."""
+    known = known_codes.select("feature", "value", F.lit(True).alias("is_known"))
+    value, count = F.col("value"), F.col("count")
+    stands_out = F.when(F.col("feature").isin(*spec.numeric), value == 1).otherwise(F.col("is_known").isNull())
+    return (
+        counts.join(known, ["feature", "value"], "left")
+        .groupBy("observed_date", "feature")
+        .agg(
+            F.sum(count).alias("n_records"),
+            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("n_missing"),
+            F.sum(F.when(value.isNotNull() & stands_out, count).otherwise(0)).alias("n_unusual"),
+        )
+    )

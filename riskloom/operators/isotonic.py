@@ -1,0 +1,80 @@
+"""Order-keeping corrections that turn scores into probabilities that match observed rates.
+
+MLlib's ``IsotonicRegression`` fits one curve per job. Here every group gets its own from the same two shuffles.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.scores import has_score, is_measurable
+from riskloom.operators.running_totals import balanced_edges, with_range_number
+from riskloom.runtime import attach, pin
+
+# Tasks receive this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A score finds its stretch of the correction among those of one of this many ranges.
+LOOKUP_RANGES = 128
+
+
+def _pool_violators(blocks: pa.Table) -> pa.Table:
+    """Merge neighbouring blocks of scores until their positive rates rise. Rates are compared in whole numbers."""
+    pooled: list[dict] = []
+    for block in blocks.sort_by("low").to_pylist():
+        while pooled and pooled[-1]["positives"] * block["n"] >= block["positives"] * pooled[-1]["n"]:
+            lower = pooled.pop()
+            block.update(low=lower["low"], n=block["n"] + lower["n"], positives=block["positives"] + lower["positives"])
+        pooled.append(block)
+    return pa.Table.from_pylist(pooled, blocks.schema)
+
+
+def fit_corrections(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's least-squares isotonic fit: blocks of scores from ``low`` to ``high`` with their ``rate``.
+
+    Violators may be pooled in any order. So balanced ranges of the distinct scores are pooled side by side, and a
+    group's last step sees only what they leave: some dozens of blocks for each range.
+    """
+    measurable = scored.where(is_measurable())
+    steps = measurable.groupBy(*by, F.col("y_prob").alias("low")).agg(
+        F.max("y_prob").alias("high"), F.count("*").alias("n"), F.count_if(F.col("y_true") == 1).alias("positives")
+    )
+    blocks = with_range_number(steps, "low", balanced_edges(measurable, "y_prob"))
+    for keys in ([*by, "range_no"], by):
+        blocks = blocks.groupBy(*keys).applyInArrow(_pool_violators, blocks.schema.toNullable())
+    return blocks.drop("range_no").withColumn("rate", F.col("positives") / F.col("n"))
+
+
+def _stretches(corrections: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each block with the slope up to the next. Together they cover every score, from ``start`` to below ``stop``."""
+    ascending = Window.partitionBy(*by).orderBy("low")
+    return corrections.select(
+        *by,
+        F.when(F.row_number().over(ascending) > 1, F.col("low")).otherwise(float("-inf")).alias("start"),
+        F.lead("low", default=float("inf")).over(ascending).alias("stop"),
+        "high",
+        "rate",
+        F.coalesce(F.lead("rate").over(ascending), "rate").alias("next_rate"),
+    )
+
+
+def apply_corrections(scored: DataFrame, corrections: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``calibrated_prob``: flat within a block and beyond the ends, and linear between blocks. Needs no labels.
+
+    Rows without a score, and groups without a correction, are left out.
+    """
+    stretches = pin(_stretches(corrections, by))
+    edges = stretches.approxQuantile("high", [step / LOOKUP_RANGES for step in range(LOOKUP_RANGES)], 0.001)
+    spanned = with_range_number(with_range_number(stretches, "start", edges, "first"), "stop", edges, "last")
+    lookup = spanned.select(
+        *by, F.explode(F.sequence("first", "last")).alias("range_no"), F.struct(*stretches.drop(*by).columns).alias("at")
+    )
+    placed = attach(with_range_number(scored.where(has_score()), "y_prob", edges), lookup, [*by, "range_no"])
+    score, at = F.col("y_prob"), F.col("at")
+    sloped = F.least(at.rate + (at.next_rate - at.rate) * ((score - at.high) / (at.stop - at.high)), at.next_rate)
+    calibrated = F.when(score <= at.high, at.rate).otherwise(sloped)
+    return placed.where((score >= at.start) & (score < at.stop)).select(*scored.columns, calibrated.alias("calibrated_prob"))

@@ -2,55 +2,55 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bins import band_label
-from riskloom.functions.columns import column, long_form, nan_as_null
+from riskloom.operators.value_counts import Source, stacked
 from riskloom.runtime import local_table
 from riskloom.spec import Bands
 
 
-def _rates(table: DataFrame, columns: Sequence[str] | Mapping[str, Column], label: str) -> DataFrame:
-    cells = long_form(table, columns, keep=[column(label).alias("y_true")])
-    rate = F.avg("y_true").alias("default_rate")
-    return cells.groupBy("feature", "value").agg(F.count("*").alias("n"), rate)
+def _rates(cells: DataFrame) -> DataFrame:
+    copies, label = F.col("copies"), F.col("y_true")
+    rate = F.sum(label * copies) / F.sum(F.when(label.isNotNull(), copies))
+    return cells.groupBy("feature", "value").agg(F.sum(copies).alias("n"), rate.alias("default_rate"))
 
 
-def rate_by_code(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+def rate_by_code(table: Source, columns: Sequence[str], label: str) -> DataFrame:
     """Size and positive rate of each code of each column. Rows without a code form a group too."""
-    rates = _rates(table, columns, label).withColumnRenamed("value", "code")
+    rates = _rates(stacked(table, columns, label)).withColumnRenamed("value", "code")
     return rates.withColumn("default_rate_pct", F.col("default_rate") * 100)
 
 
-def rate_by_status(table: DataFrame, columns: Sequence[str], label: str, min_support: int = 50) -> DataFrame:
+def rate_by_status(table: Source, columns: Sequence[str], label: str, min_support: int = 50) -> DataFrame:
     """Size and positive rate of each known status in each period, marking groups large enough to trust."""
     return (
-        _rates(table, columns, label)
+        _rates(stacked(table, columns, label))
         .where(F.col("value").isNotNull())
         .withColumnsRenamed({"feature": "pay_col", "value": "status"})
         .withColumn("is_supported", F.col("n") >= min_support)
     )
 
 
-def rate_by_band(table: DataFrame, banded: Sequence[Bands], label: str) -> DataFrame:
+def rate_by_band(table: Source, banded: Sequence[Bands], label: str) -> DataFrame:
     """Size and positive rate of every band, empty or not. Rows in no band form band 0, ``missing``."""
-    labels = {bands.column: band_label(column(bands.column), bands) for bands in banded}
+    cells, band = stacked(table, [bands.column for bands in banded], label), F.lit(None).cast("string")
+    for bands in banded:
+        band = F.when(F.col("feature") == bands.column, band_label(F.col("value"), bands)).otherwise(band)
     listed = (
         {"feature": bands.column, "bin_label": name, "bin_no": bin_no}
         for bands in banded
         for bin_no, name in enumerate(bands.labels, start=1)
     )
-    all_bands = local_table(table.sparkSession, listed, "feature string, bin_label string, bin_no int")
-    rates = _rates(table, labels, label).withColumn("bin_label", F.col("value").cast("string")).drop("value")
+    all_bands = local_table(cells.sparkSession, listed, "feature string, bin_label string, bin_no int")
+    rates = _rates(cells.withColumn("value", band)).withColumnRenamed("value", "bin_label")
     return all_bands.join(rates, ["feature", "bin_label"], "full").fillna({"bin_label": "missing", "bin_no": 0, "n": 0})
 
 
-def unexpected_codes(table: DataFrame, documented: Mapping[str, Sequence[int]]) -> DataFrame:
+def unexpected_codes(table: Source, documented: Mapping[str, Sequence[int]]) -> DataFrame:
     """Each code that occurs although it is not documented, with the number of rows that have it."""
-    strays = {
-        name: F.when(~column(name).isin(*codes), nan_as_null(table, name))
-        for name, codes in documented.items()
-    }
-    cells = long_form(table, strays).where(F.col("value").isNotNull())
-    return cells.groupBy("feature", F.col("value").alias("code")).agg(F.count("*").alias("n"))
+    cells = stacked(table, list(documented)).where(F.col("value").isNotNull())
+    for name, codes in documented.items():
+        cells = cells.where((F.col("feature") != name) | ~F.col("value").isin(*codes))
+    return cells.groupBy("feature", F.col("value").alias("code")).agg(F.sum("copies").alias("n"))

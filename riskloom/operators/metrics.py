@@ -48,7 +48,7 @@ def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, which every exact curve and area is read from.
 
     ``positives`` and ``negatives`` have exactly that score, and ``tp`` and ``fp`` at least that score.
-    The columns that :func:`running_totals` adds are kept. The input is scanned three times, so store scores
+    The columns that :func:`running_totals` adds are kept. The input is scanned twice, so store scores
     that are costly to compute.
     """
     measurable = scored.where(is_measurable())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bins import log_scale
@@ -11,6 +11,7 @@ from riskloom.functions.ranks import highest, rank_by
 from riskloom.functions.scores import share
 from riskloom.operators.distributions import box_stats, fences, histogram, is_outlier
 from riskloom.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
+from riskloom.operators.value_counts import Source, stacked
 from riskloom.runtime import attach, name_table
 from riskloom.spec import KeyFeature
 
@@ -19,25 +20,37 @@ def _for_every(features: Sequence[str], summary: DataFrame) -> DataFrame:
     return name_table(summary.sparkSession, "feature", features).join(summary, "feature", "left")
 
 
-def describe(table: DataFrame, features: Sequence[str]) -> DataFrame:
+def _count(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+
+def _mean(value: Column) -> Column:
+    return F.try_divide(F.sum(value.cast("double") * F.col("copies")), _count(F.col("value").isNotNull()))
+
+
+def describe(table: Source, features: Sequence[str]) -> DataFrame:
     """Centre, spread and skew of each feature, and its shares of zeros, negatives and outliers.
 
     Spread and skew are sample statistics. Zeros and negatives are shares of all rows; outliers are a
     share of the rows that have a value.
     """
-    values = long_form(table, features)
-    value, n = F.col("value"), F.count("value").cast("double")
-    sample_skew = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
+    values, value = stacked(table, features), F.col("value")
+    n = _count(value.isNotNull()).cast("double")
+    # The median lies within one standard deviation of the mean, so moments around it lose no digits.
+    offset = value - F.col("median")
+    shift, square, cube = _mean(offset), _mean(offset * offset), _mean(offset * offset * offset)
+    variance = square - shift * shift
+    sample_skew = (cube - 3 * shift * square + 2 * shift**3) / variance**1.5 * F.sqrt(n * (n - 1)) / (n - 2)
     summary = {
-        "mean": F.avg(value),
+        "mean": _mean(value),
         "median": F.max("median"),
-        "std": F.stddev_samp(value),
+        "std": F.when(n >= 2, F.sqrt(variance * n / (n - 1))),
         "min_value": F.min(value),
         "max_value": F.max(value),
-        "skew": F.when(n >= 3, F.when(F.min(value) == F.max(value), 0.0).otherwise(sample_skew)),
-        "zero_rate": F.count_if(value == 0) / F.count("*"),
-        "negative_rate": F.count_if(value < 0) / F.count("*"),
-        "iqr_outlier_rate": share(F.count_if(is_outlier()), n),
+        "skew": F.when(n >= 3, F.when(variance > 0, sample_skew).otherwise(0.0)),
+        "zero_rate": _count(value == 0) / F.sum("copies"),
+        "negative_rate": _count(value < 0) / F.sum("copies"),
+        "iqr_outlier_rate": share(_count(is_outlier()), n),
     }
     with_quartiles = attach(values, exact_quantiles(values, ["feature"], QUARTILES), ["feature"], "left")
     described = with_quartiles.groupBy("feature").agg(*named(summary))
@@ -76,11 +89,11 @@ def most_outliers(rates: DataFrame, top: int = 12) -> DataFrame:
     return ranked.where(F.col("feature_rank") <= top)
 
 
-def summary_by_class(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def summary_by_class(table: Source, features: Sequence[str], label: str) -> DataFrame:
     """The mean and the exact median of each feature, with the two classes side by side."""
     by = ["feature", "y_true"]
-    values = long_form(table, numbers(table, features), keep=[column(label).alias("y_true")])
-    means = values.groupBy(*by).agg(F.avg("value").alias("mean"))
+    values = stacked(table, features, label)
+    means = values.groupBy(*by).agg(_mean(F.col("value")).alias("mean"))
     both = means.join(exact_quantiles(values, by, {"median": 0.5}), by, "left")
     return (
         _for_every(features, both)
@@ -104,33 +117,41 @@ def estimated_percentiles(
     )
 
 
-def clip_to_quantiles(table: DataFrame, features: Sequence[KeyFeature]) -> DataFrame:
-    """Clip each feature to its floor and cap quantiles over the whole table. Missing values stay missing."""
-    columns = numbers(table, (feature.column for feature in features))
+def _clip_bounds(table: Source, features: Sequence[KeyFeature]) -> dict[str, tuple[float, float]]:
+    """The floor and cap quantiles of each feature that has a value."""
+    if not features:
+        return {}
     shares = sorted({bound for feature in features for bound in (feature.floor, feature.cap)})
     names = {bound: f"bound_{index}" for index, bound in enumerate(shares)}
-    quantiles = exact_quantiles(long_form(table, columns), ["feature"], dict(zip(names.values(), shares)))
-    bounds = {row.feature: row for row in quantiles.collect()}
-    for feature in features:
-        if feature.column in bounds:
-            value, row = columns[feature.column], bounds[feature.column]
-            floor, cap = row[names[feature.floor]], row[names[feature.cap]]
-            columns[feature.column] = F.when(value < floor, floor).when(value > cap, cap).otherwise(value)
-    return table.withColumns(columns)
-
-
-def class_histograms(
-    table: DataFrame, features: Sequence[KeyFeature], label: str, bins: int = 40
-) -> DataFrame:
-    """Each feature's distribution per class, on bins that both classes share."""
+    keys = {feature.column: feature for feature in features}
+    quantiles = exact_quantiles(stacked(table, list(keys)), ["feature"], dict(zip(names.values(), shares)))
+    rows = {row.feature: row for row in quantiles.collect()}
+    return {name: (row[names[keys[name].floor]], row[names[keys[name].cap]]) for name, row in rows.items()}
+
+
+def _clip(value: Column, floor: float, cap: float) -> Column:
+    return F.when(value < floor, floor).when(value > cap, cap).otherwise(value)
+
+
+def clip_to_quantiles(table: DataFrame, features: Sequence[KeyFeature]) -> DataFrame:
+    """Clip each feature to its floor and cap quantiles over the whole table. Missing values stay missing."""
     columns = numbers(table, (feature.column for feature in features))
-    columns |= {key.column: log_scale(columns[key.column]) for key in features if key.log_scale}
-    values = long_form(table, columns, keep=[column(label).alias("y_true")])
-    return histogram(values, ["feature"], bins, series=["y_true"])
+    clipped = {name: _clip(columns[name], *bounds) for name, bounds in _clip_bounds(table, features).items()}
+    return table.withColumns(columns | clipped)
 
 
-def class_box_stats(table: DataFrame, features: Sequence[KeyFeature], label: str) -> DataFrame:
-    """Quartiles and whiskers of each feature per class, after :func:`clip_to_quantiles`."""
-    names = [feature.column for feature in features]
-    values = long_form(clip_to_quantiles(table, features), names, keep=[column(label).alias("y_true")])
-    return box_stats(values, ["feature", "y_true"])
+def class_histograms(table: Source, features: Sequence[KeyFeature], label: str, bins: int = 40) -> DataFrame:
+    """Each feature's distribution per class, on bins that both classes share."""
+    value, is_logged = F.col("value").cast("double"), F.col("feature").isin([f.column for f in features if f.log_scale])
+    values = stacked(table, [feature.column for feature in features], label)
+    scaled = values.withColumn("value", F.when(is_logged, log_scale(value)).otherwise(value))
+    return histogram(scaled, ["feature"], bins, series=["y_true"])
+
+
+def class_box_stats(table: Source, features: Sequence[KeyFeature], label: str) -> DataFrame:
+    """Quartiles and whiskers of each feature per class, after clipping as in :func:`clip_to_quantiles`."""
+    clipped = value = F.col("value").cast("double")
+    for name, bounds in _clip_bounds(table, features).items():
+        clipped = F.when(F.col("feature") == name, _clip(value, *bounds)).otherwise(clipped)
+    values = stacked(table, [feature.column for feature in features], label)
+    return box_stats(values.withColumn("value", clipped), ["feature", "y_true"])

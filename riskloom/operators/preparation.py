@@ -21,7 +21,8 @@ from riskloom.operators.quantiles import Position, values_at_ranks
 from riskloom.runtime import cached, concurrently, local_table, pin
 from riskloom.spec import TableSpec
 
-# More distinct codes than this means that a column with the role of a code is really a key or an amount.
+# Indicators form a dense array in every row. More distinct codes than this means that a column with the role of a
+# code is really a key or an amount.
 MAX_INDICATORS = 20_000
 
 
@@ -80,10 +81,20 @@ def learn_numbers(train: DataFrame, columns: Sequence[str]) -> dict[str, NumberR
     return {name: rules[name] for name in columns if name in rules}
 
 
+def count_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each non-null ``value`` of each ``feature``."""
+    return long_form(train, columns).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+
+
+def commonest_codes(train: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """The commonest code (the smallest on a tie) of each column that has a value, among any number of codes."""
+    commonest = F.min_by("value", F.struct(-F.col("count"), "value"))
+    return dict(count_codes(train, columns).groupBy("feature").agg(commonest).collect())
+
+
 def learn_codes(train: DataFrame, columns: Sequence[str]) -> dict[str, CodeRule]:
-    """The codes, and the commonest of them (the smallest on a tie), of each column that has a value."""
-    counts = long_form(train, columns).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
-    seen = counts.take(MAX_INDICATORS + 1)
+    """The codes to encode, and the commonest of them, of each column that has a value."""
+    seen = count_codes(train, columns).take(MAX_INDICATORS + 1)
     if len(seen) > MAX_INDICATORS:
         raise ValueError(f"The code features have more than {MAX_INDICATORS} distinct values in all")
     tallies: dict[str, dict[int, int]] = defaultdict(dict)
@@ -167,7 +178,12 @@ class Preparer(Estimator):
         )
 
 
-def fill_missing(table: DataFrame, rules: Mapping[str, NumberRule | CodeRule]) -> DataFrame:
+def fill_codes(table: DataFrame, codes: Mapping[str, int]) -> DataFrame:
+    """Replace missing values by the code given for their column."""
+    return table.withColumns({name: F.coalesce(nan_as_null(table, name), F.lit(code)) for name, code in codes.items()})
+
+
+def fill_missing(table: DataFrame, rules: Mapping[str, NumberRule]) -> DataFrame:
     """Replace missing values in the columns that have a rule."""
     return table.withColumns({name: rule.fill(nan_as_null(table, name)) for name, rule in rules.items()})
 
@@ -178,18 +194,11 @@ def scale_numbers(table: DataFrame, columns: Sequence[str], rules: Mapping[str,
     return table.withColumns({name: scaled.get(name, F.lit(None).cast("double")) for name in columns})
 
 
-def seen_codes(columns: Sequence[str], rules: Mapping[str, CodeRule]) -> dict[str, Sequence[int]]:
-    """The codes that training saw in each column: none where it had no value."""
-    return {name: rules[name].codes if name in rules else [] for name in columns}
-
-
-def is_unseen(value: Column, codes: Sequence[int]) -> Column:
-    """Whether a value is present and none of the codes."""
-    return value.isNotNull() & ~value.isin(list(codes))
-
-
 def _count_unseen(table: DataFrame, columns: Sequence[str], rules: Mapping[str, CodeRule]) -> Column:
-    return count_true(is_unseen(nan_as_null(table, name), codes) for name, codes in seen_codes(columns, rules).items())
+    """How many of a row's codes training never saw. It saw none in a column where it had no value."""
+    seen = {name: list(rules[name].codes) if name in rules else [] for name in columns}
+    values = {name: nan_as_null(table, name) for name in columns}
+    return count_true(value.isNotNull() & ~value.isin(seen[name]) for name, value in values.items())
 
 
 def encode_codes(table: DataFrame, columns: Sequence[str], rules: Mapping[str, CodeRule]) -> DataFrame:

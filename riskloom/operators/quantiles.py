@@ -4,6 +4,8 @@ Spark's exact ``percentile`` holds every distinct value of a group in one task's
 pass counts values in coarse cells, which tells the cell that holds each wanted rank. Later passes look
 only inside those cells, until each is a single value. Only counts are shuffled. Two passes suffice for
 groups of up to about a hundred million values, and each further pass covers thousands of times more.
+
+Where there is a ``copies`` column, each row stands for that many equal values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -49,10 +51,19 @@ class Position(NamedTuple):
         return F.when(value_below == value_above, value_below).otherwise(between)
 
 
+def value_columns(values: DataFrame) -> list[str]:
+    return ["value", "copies"] if "copies" in values.columns else ["value"]
+
+
+def row_count(values: DataFrame) -> Column:
+    """The aggregate that counts values."""
+    return F.sum("copies") if "copies" in values.columns else F.count("*")
+
+
 def count_cells(values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
     """The ``size``, ``low`` and ``high`` of each cell of each group."""
     counts = values.where(F.col("value").isNotNull()).groupBy(*by, cell.alias("cell"))
-    summary = {"size": F.count("*"), "low": F.min("value"), "high": F.max("value")}
+    summary = {"size": row_count(values), "low": F.min("value"), "high": F.max("value")}
     return counts.agg(*named(summary)).drop("cell")
 
 
@@ -63,6 +74,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, Co
     is out of range gives null, and a group with no rank in range gives no row.
     """
     value, low, high, size, offset = map(F.col, ("value", "low", "high", "size", "offset"))
+    values = values.select(*by, *value_columns(values))
     siblings = Window.partitionBy(*by, "offset").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
 
     def holds(rank: Column) -> Column:
@@ -84,7 +96,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, Co
         # Whole numbers that are the same as doubles cannot be cut by width, but are few.
         sortable = (size <= SORTABLE_CELL) | (low.cast("double") == high.cast("double"))
         finer = F.when(sortable, value).otherwise(F.width_bucket(value, low, high, F.lit(SUBCELLS)))
-        inside = attach(values.select(*by, value), cells, by).where(value.between(low, high))
+        inside = attach(values, cells, by).where(value.between(low, high))
         cells = wanted(count_cells(inside, [*by, *whole_group], finer))
     found = {name: F.max(F.when(holds(F.col("ranks")[index]), low)) for index, name in enumerate(ranks)}
     return cells.groupBy(*by).agg(F.max("n").alias("n"), *named(found))
@@ -109,19 +121,3 @@ def estimated_quantiles(values: DataFrame, by: Sequence[str], shares: Mapping[st
         F.percentile_approx(value, [float(share) for share in shares.values()], SKETCH_ACCURACY).alias("at"),
     )
     return sketches.select(*by, "n", *[F.col("at")[index].alias(name) for index, name in enumerate(shares)])
-
-
-def equal_count_edges(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """Up to ``bins - 1`` rows per group, whose ``edge`` values cut it into bins of about equal count.
-
-    Edges fall between fine cells that are counted exactly, so unlike a sketch's they do not depend on the
-    order of the rows.
-    """
-    size, ascending = F.col("size"), Window.partitionBy(*by).orderBy("low")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through, n = F.sum(size).over(ascending), F.sum(size).over(whole)
-    fills_a_bin = F.floor(through * bins / n) > F.floor((through - size) * bins / n)
-    gap = F.col("high") / 2 + F.lead("low").over(ascending) / 2
-    edge = F.when(fills_a_bin | (F.count("*").over(whole) <= bins), gap)
-    cells = count_cells(values, by, magnitude_cell(F.col("value"), resolution=512))
-    return cells.select(*by, edge.alias("edge")).where(F.col("edge").isNotNull())

@@ -11,34 +11,44 @@ from riskloom.functions.columns import named
 from riskloom.runtime import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
-PROBES_PER_RANGE = 100
+PROBE_SHARE = 0.01
 
 
 def balanced_edges(rows: DataFrame, order: str) -> list[float]:
     """Edges that cut a column into ranges of about equal size, a few for each shuffle partition.
 
-    As in Spark's own sort, they come from a probe whose size follows the number of ranges, not of rows.
-    They are fixed once, so a retried task sees the same ranges. They affect balance, never a result.
+    They come from one pass, in which a sketch of bounded size reads a probe of the rows. They are fixed once,
+    so a retried task sees the same ranges. They affect balance, never a result.
     """
     ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    probed = ranges * PROBES_PER_RANGE
-    probe = rows.select(order).sample(probed / max(rows.count(), probed), seed=0)
+    probe = rows.select(order).sample(PROBE_SHARE, seed=0)
     return probe.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
 
 
+def with_range_number(rows: DataFrame, order: str, edges: Sequence[float], name: str = "range_no") -> DataFrame:
+    """Number the ranges between the edges in ascending order, and add each row's. A range includes its lower edge."""
+    numbered = Bucketizer(splits=sorted({-inf, 0.0, *edges, inf}), inputCol=order, outputCol=name).transform(rows)
+    return numbered.withColumn(name, F.col(name).cast("int").alias(name, metadata={}))
+
+
 def running_totals(
-    steps: DataFrame, by: Sequence[str], order: str, counts: Sequence[str], edges: Sequence[float]
+    steps: DataFrame,
+    by: Sequence[str],
+    order: str,
+    counts: Sequence[str],
+    edges: Sequence[float],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Accumulate counts in ascending ``order``. ``steps`` has one row per group and non-null order value.
 
     Each count ``c`` gains ``c_through`` (the sum up to and including the row), ``c_total`` (the group's
-    sum) and ``c_previous`` (its value in the row before; null in the first).
+    sum) and ``c_previous`` (its value in the row before; null in the first). Of the other
+    columns, those in ``keep`` stay.
 
     No window spans a whole group of rows. Groups are cut into ranges at ``edges``, and each range is led
     by one extra row that carries in what it needs to know about the others.
     """
-    splits = sorted({-inf, 0.0, *edges, inf})
-    steps = Bucketizer(splits=splits, inputCol=order, outputCol="range_no").transform(steps)
+    steps = with_range_number(steps, order, edges)
 
     across = Window.partitionBy(*by).orderBy("range_no")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -61,6 +71,6 @@ def running_totals(
     leaders = ranges.select(*by, "range_no", *named(carried))
     return (
         steps.unionByName(leaders, allowMissingColumns=True)
-        .select(*by, order, *counts, *named(totals))
+        .select(*by, order, *keep, *counts, *named(totals))
         .where(F.col(order).isNotNull())
     )

@@ -12,7 +12,7 @@ from riskloom.functions.columns import column, named, require_columns
 from riskloom.functions.ranks import shuffle_key
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.quantiles import values_at_ranks
-from riskloom.runtime import attach, pin
+from riskloom.runtime import attach, checkpoint, pin
 from riskloom.spec import TableSpec
 
 SEED = 42
@@ -85,7 +85,7 @@ def _cut_by_class(
     bounds = values_at_ranks(rows.select("y_true", hashed.alias("value")), ["y_true"], first_ranks)
     taken = [F.when(hashed >= F.col(bound), name) for name, bound in zip(cuts, first_ranks)]
     split = F.coalesce(*taken, F.lit(rest))
-    return attach(rows, bounds, ["y_true"], "left").withColumn("split", split).drop(*first_ranks)
+    return attach(rows, bounds.drop("n"), ["y_true"], "left").withColumn("split", split).drop(*first_ranks)
 
 
 def _keys_and_labels(table: DataFrame, spec: TableSpec) -> DataFrame:
@@ -106,6 +106,22 @@ def stratified_split(
     return _cut_by_class(rows, spec.id, class_sizes(table, spec.label), cuts, TRAIN, seed)
 
 
+def extend_split(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, shares: SplitShares = SplitShares(), seed: int = SEED
+) -> DataFrame:
+    """Each row's key, current ``y_true``, ``is_new`` and ``split``.
+
+    A key in ``splits`` keeps its split, even if its label has changed. The new rows get a :func:`stratified_split`
+    among themselves, and saved keys without a row are dropped.
+    """
+    require_columns(splits, [spec.id, "split"], "The saved split")
+    saved = splits.select(column(spec.id), F.lit(False).alias("is_new"), "split")
+    rows = checkpoint(_keys_and_labels(table, spec).join(saved, spec.id, "left"))
+    arrivals = rows.where(F.col("is_new").isNull()).select(column(spec.id), F.col("y_true").alias(spec.label))
+    drawn = stratified_split(arrivals, spec, shares, seed).withColumn("is_new", F.lit(True))
+    return rows.where(~F.col("is_new")).unionByName(drawn)
+
+
 def stable_split(
     table: DataFrame, spec: TableSpec, shares: SplitShares = SplitShares(), seed: int = SEED
 ) -> DataFrame:
@@ -200,9 +216,23 @@ def alignment(table: DataFrame, splits: DataFrame, spec: TableSpec, by: Sequence
     return counted.withColumn("is_aligned", F.greatest(*VIOLATIONS) == 0)
 
 
+def _require_none(violations: Mapping[str, int | None]) -> None:
+    if found := ", ".join(f"{name}={count}" for name, count in violations.items() if count):
+        raise SplitMismatch(f"The saved split does not match the table: {found}")
+
+
 def require_alignment(table: DataFrame, splits: DataFrame, spec: TableSpec) -> None:
     """Raise :class:`SplitMismatch` unless every row has exactly one valid split and its saved label."""
-    counts = alignment(table, splits, spec).first()
-    if not counts.is_aligned:
-        found = ", ".join(f"{name}={counts[name]}" for name in VIOLATIONS if counts[name])
-        raise SplitMismatch(f"The saved split does not match the table: {found}")
+    _require_none(alignment(table, splits, spec).select(*VIOLATIONS).first().asDict())
+
+
+def require_one_split_per_key(splits: DataFrame, spec: TableSpec) -> None:
+    """:func:`require_alignment` for a split just drawn row by row from the table, which needs no join."""
+    key = column(spec.id)
+    per_key = splits.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(F.col("split").isin(*SPLITS)).alias("named"))
+    violations = {
+        "null_ids": F.sum(F.when(key.isNull(), F.col("rows"))),
+        "repeated_ids": F.count_if(key.isNotNull() & (F.col("rows") > 1)),
+        "bad_splits": F.sum(F.col("rows") - F.col("named")),
+    }
+    _require_none(per_key.agg(*named(violations)).first().asDict())

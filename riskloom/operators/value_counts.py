@@ -1,0 +1,37 @@
+"""A table reduced to how often each column has each value, which is all that reports on single columns need."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import column, long_form
+from riskloom.runtime import checkpoint
+
+
+class ValueCounts(NamedTuple):
+    """The ``copies`` of each ``value`` of each ``feature`` in each class ``y_true``, beside the table that they count."""
+
+    table: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[str], label: str) -> "ValueCounts":
+        """One scan, after which any number of reports can be drawn without another."""
+        cells = stacked(table, list(dict.fromkeys(columns)), label)
+        return cls(table, checkpoint(cells.groupBy("y_true", "feature", "value").agg(F.sum("copies").alias("copies"))))
+
+
+# Reports on single columns take a table, or its counts where several reports share them.
+Source = DataFrame | ValueCounts
+
+
+def stacked(source: Source, columns: Sequence[str], label: str | None = None) -> DataFrame:
+    """Rows of ``feature`` and ``value``, with ``y_true`` if a label is named, that each stand for ``copies`` cells."""
+    if isinstance(source, ValueCounts):
+        schema = stacked(source.table, columns, label).schema
+        chosen = source.counts.where(F.col("feature").isin(*columns))
+        return chosen.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    classes = [column(label).alias("y_true")] if label else []
+    return long_form(source, columns, keep=classes).withColumn("copies", F.lit(1).cast("bigint"))

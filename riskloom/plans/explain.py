@@ -1,0 +1,23 @@
+"""Finding out what a locked configuration relies on. Test rows are never read."""
+
+from pyspark.sql import DataFrame
+
+from riskloom.models.fitted import fit_model
+from riskloom.models.training import Learner
+from riskloom.operators.importance import permutation_importance
+from riskloom.operators.splitting import SEED, TRAIN, VALIDATION, require_alignment, with_split
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+def explain(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, learner: Learner, out: Folder, seed: int = SEED
+) -> Published:
+    """Fit on train, and publish the model's settings and its features' importance on validation, which is returned."""
+    require_alignment(table, splits, spec)
+    model = fit_model(with_split(table, splits, spec, [TRAIN]), spec, learner, seed)
+    importance = permutation_importance(with_split(table, splits, spec, [VALIDATION]), spec, model.score, seed=seed)
+    with out.new_version() as folder:
+        folder.write_document("model.json", model.describe())
+        folder.write_csv("feature_importance", importance)
+    return Published(folder, importance)

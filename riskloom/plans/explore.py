@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import long_form
 from riskloom.operators import correlation, label_rates, numeric_features, profiling
+from riskloom.operators.value_counts import ValueCounts
 from riskloom.runtime import concurrently, pin, records
 from riskloom.sources.folders import Folder, Published
 from riskloom.spec import TableSpec
@@ -33,28 +34,37 @@ def profile(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
 
 
 def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
-    """Publish the class, code, distribution and correlation tables, and return the main findings."""
+    """Publish the class, code, distribution and correlation tables, and return the main findings.
+
+    The table is read three times: for its labels, for its value counts and for its correlations.
+    """
     spec.check(table)
-    label = spec.label
-    imbalance, strays, described, correlations = concurrently(
+    label, shown = spec.label, [part.column for part in (*spec.key_features, *spec.bands)]
+    counts, imbalance, matrix = concurrently(
         out.spark,
+        lambda: ValueCounts.of(table, [*spec.numeric, *spec.documented_codes, *spec.status_columns, *shown], label),
         lambda: pin(profiling.imbalance_summary(table, label)),
-        lambda: pin(label_rates.unexpected_codes(table, spec.documented_codes)),
-        lambda: pin(numeric_features.describe(table, spec.numeric)),
-        lambda: pin(correlation.label_correlations(table, spec.features, label)),
+        lambda: pin(correlation.correlation_matrix(table, [*spec.features, label])),
+    )
+    strays, described, correlations = concurrently(
+        out.spark,
+        lambda: pin(label_rates.unexpected_codes(counts, spec.documented_codes)),
+        lambda: pin(numeric_features.describe(counts, spec.numeric)),
+        lambda: pin(correlation.label_row(matrix, label)),
     )
     strongest = correlations.where(F.col("feature_rank") <= TOP_FINDINGS)
     skewed = numeric_features.most_skewed(described, TOP_FINDINGS)
+    findings = _findings(imbalance, strays, strongest, skewed)
     with out.new_version() as folder:
         folder.write_reports(
             {
-                "class_box_stats": lambda: numeric_features.class_box_stats(table, spec.key_features, label),
-                "class_histograms": lambda: numeric_features.class_histograms(table, spec.key_features, label),
-                "summary_by_class": lambda: numeric_features.summary_by_class(table, spec.numeric, label),
-                "top_correlation_matrix": lambda: correlation.top_correlation_matrix(table, correlations, label),
-                "rate_by_code": lambda: label_rates.rate_by_code(table, list(spec.documented_codes), label),
-                "rate_by_status": lambda: label_rates.rate_by_status(table, spec.status_columns, label),
-                "rate_by_band": lambda: label_rates.rate_by_band(table, spec.bands, label),
+                "class_box_stats": lambda: numeric_features.class_box_stats(counts, spec.key_features, label),
+                "class_histograms": lambda: numeric_features.class_histograms(counts, spec.key_features, label),
+                "summary_by_class": lambda: numeric_features.summary_by_class(counts, spec.numeric, label),
+                "top_correlation_matrix": lambda: correlation.top_correlation_matrix(matrix, label),
+                "rate_by_code": lambda: label_rates.rate_by_code(counts, list(spec.documented_codes), label),
+                "rate_by_status": lambda: label_rates.rate_by_status(counts, spec.status_columns, label),
+                "rate_by_band": lambda: label_rates.rate_by_band(counts, spec.bands, label),
                 "class_imbalance": lambda: imbalance,
                 "unexpected_codes": lambda: strays,
                 "numeric_diagnostics": lambda: described,
@@ -62,14 +72,17 @@ def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
                 "label_correlations": lambda: correlations,
             }
         )
+        # There may be any number of unexpected codes. The document counts them, and Spark writes them all.
+        stray_counts = strays.groupBy("feature").agg(F.count("*").alias("n_codes"), F.sum("n").alias("n_rows"))
         document = {
             "class_imbalance": records(imbalance)[0],
-            "unexpected_codes": records(strays.orderBy("feature", "code")),
+            "unexpected_codes": records(stray_counts.orderBy("feature")),
             "top_correlations": records(strongest.orderBy("feature_rank")),
             "most_skewed": records(skewed.orderBy("feature_rank")),
         }
         folder.write_document("findings.json", document)
-    return Published(folder, _findings(imbalance, strays, strongest, skewed))
+        folder.write_json("findings", findings.select("section", F.struct("item", "value", "item_rank").alias("finding")))
+    return Published(folder, findings)
 
 
 def _findings(imbalance: DataFrame, strays: DataFrame, strongest: DataFrame, skewed: DataFrame) -> DataFrame:

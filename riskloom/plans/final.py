@@ -75,5 +75,4 @@ def score_records(records_to_score: DataFrame, keys: Sequence[str], saved: Folde
     require_columns(records_to_score, keys, "The table to score")
     # Copies get the same score, so they are removed afterwards, when there is far less to shuffle.
     scored = read_model(saved).score(records_to_score).select(*map(column, keys), "y_prob", "y_pred").distinct()
-    with out.new_version() as folder:
-        return Published(folder, folder.write_parquet("scores", scored))
+    return out.publish("scores", scored)

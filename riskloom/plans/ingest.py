@@ -28,14 +28,14 @@ def load_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec, out:
     return Published(folder, loaded)
 
 
-def merge_sheets(table: DataFrame, lines: DataFrame, spec: TableSpec, out: Folder) -> Published:
-    """Publish ``accounts``: the table with each key's most recent good line put in its place.
-
-    ``table`` may be this job's own earlier output.
-    """
+def merged_table(table: DataFrame, lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table with each key's most recent good line put in its place. It may be the result of an earlier merge."""
     spec.check(table)
     table = table.drop("merge_result")
     delivered = good_rows(parse_sheets(lines, table.columns, spec), table.columns, keep=DELIVERY_ORDER)
-    merged = apply_corrections(table, latest_per_key(delivered, spec.id, DELIVERY_ORDER), spec.id)
-    with out.new_version() as folder:
-        return Published(folder, folder.write_parquet("accounts", merged))
+    return apply_corrections(table, latest_per_key(delivered, spec.id, DELIVERY_ORDER), spec.id)
+
+
+def merge_sheets(table: DataFrame, lines: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the :func:`merged_table` as ``accounts``."""
+    return out.publish("accounts", merged_table(table, lines, spec))

@@ -1,9 +1,10 @@
-"""Jobs on scores that earlier runs logged, which fit nothing themselves."""
+"""Jobs on scores that earlier runs logged, which fit no classifier themselves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import CONFUSION_CELLS, decision, has_score
+from riskloom.operators.isotonic import apply_corrections, fit_corrections
 from riskloom.operators.metrics import additive_metrics, with_locked_threshold
 from riskloom.operators.selection import tuned_ranking, validation_results
 from riskloom.operators.splitting import TEST, VALIDATION
@@ -66,3 +67,14 @@ def measure_held_out(scored: DataFrame, out: Folder) -> Published:
     metrics = additive_metrics(tested, chosen.columns, F.col("threshold"))
     shown = [*chosen.columns, *CONFUSION_CELLS, "precision", "recall", "f1", "balanced_accuracy"]
     return Published(folder, metrics.select(*shown))
+
+
+def learn_calibration(scored: DataFrame, out: Folder) -> Published:
+    """Publish and return each run's order-keeping correction, learned from its validation scores alone."""
+    validation = scored.where(F.col("split") == VALIDATION).distinct()
+    return out.publish("corrections", fit_corrections(validation, ["run_id"]))
+
+
+def calibrate(scored: DataFrame, saved: Folder) -> DataFrame:
+    """Each logged score, once, with the ``calibrated_prob`` that its run's saved correction gives. Needs no labels."""
+    return apply_corrections(scored.distinct(), saved.current().read_parquet("corrections"), ["run_id"])

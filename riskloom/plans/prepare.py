@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import column
 from riskloom.operators.preparation import Preparation, Preparer, audit, prepared_columns
@@ -17,6 +18,7 @@ from riskloom.operators.splitting import (
     VALIDATION,
     SplitShares,
     require_alignment,
+    require_one_split_per_key,
     split_summary,
     stratified_split,
     with_split,
@@ -33,7 +35,7 @@ def _write_splits(folder: Folder, splits: DataFrame, spec: TableSpec) -> DataFra
 def _draw_splits(folder: Folder, table: DataFrame, spec: TableSpec, shares: SplitShares, seed: int) -> DataFrame:
     """Write a fresh split and check what was written, so that a row without a split fails the job."""
     splits = _write_splits(folder, stratified_split(table, spec, shares, seed), spec)
-    require_alignment(table, splits, spec)
+    require_one_split_per_key(splits, spec)
     return splits
 
 
@@ -112,8 +114,8 @@ def store_model_inputs(table: DataFrame, splits: DataFrame, spec: TableSpec, out
         return Published(folder, folder.write_parquet("inputs", with_split(table, splits, spec), ["split"]))
 
 
-def read_model_inputs(saved: Folder, split_name: str) -> DataFrame:
+def read_model_inputs(saved: Folder, split_name: str, schema: StructType | None = None) -> DataFrame:
     """One split of :func:`store_model_inputs`. The other splits' rows are not scanned."""
     if split_name not in SPLITS:
         raise ValueError(f"Unknown split {split_name!r}; choose from {', '.join(SPLITS)}")
-    return saved.current().read_parquet("inputs").where(F.col("split") == split_name)
+    return saved.current().read_parquet("inputs", schema).where(F.col("split") == split_name)

@@ -1,0 +1,32 @@
+"""Bringing a locked model up to date with delivered extracts."""
+
+from pyspark.sql import DataFrame
+
+from riskloom.functions.columns import column
+from riskloom.operators.splitting import SEED, SplitShares, extend_split
+from riskloom.plans.final import refit_and_test
+from riskloom.plans.ingest import merged_table
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+
+def retrain(
+    table: DataFrame,
+    lines: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    lock_source: Folder,
+    out: Folder,
+    shares: SplitShares = SplitShares(),
+    seed: int = SEED,
+) -> Published:
+    """Merge the extracts, extend the split without moving a row, and refit and test the locked configuration.
+
+    It publishes ``accounts`` and ``splits``, which comparison and tuning can start from, and the final stage's outputs
+    below ``final``. Returns each merged row's label and split, with the score and decision of the test rows.
+    """
+    with out.new_version() as folder:
+        merged = folder.write_parquet("accounts", merged_table(table, lines, spec))
+        extended = folder.write_parquet("splits", extend_split(merged, splits, spec, shares, seed))
+        tested = refit_and_test(merged, extended, spec, lock_source, folder / "final", seed).table
+    return Published(folder, extended.join(tested.select(column(spec.id), "y_prob", "y_pred"), spec.id, "left"))

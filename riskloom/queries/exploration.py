@@ -139,6 +139,4 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the twelve features closest to the label correlate with one another and with it."""
-    accounts = _accounts(spark, data_dir)
-    ranked = correlation.label_correlations(accounts, ACCOUNTS.features, ACCOUNTS.label)
-    return correlation.top_correlation_matrix(accounts, ranked, ACCOUNTS.label)
+    return correlation.top_correlation_matrix(correlation_matrix(spark, data_dir), ACCOUNTS.label)

@@ -73,3 +73,27 @@ SELECT split, count(DISTINCT id) AS n_rows,
     0::BIGINT AS n_missing
 FROM {stacked(SPLIT_ACCOUNTS, ACCOUNTS.features, "id, split")} c
 LEFT JOIN train_codes t ON t.feature = c.feature AND code = x GROUP BY split"""
+
+POPULATION_DRIFT = f"""
+WITH cells AS (
+    FROM {stacked(TRAIN_ACCOUNTS, ACCOUNTS.features, "'train' AS part")} UNION ALL
+    FROM {stacked(INCOMING_ONCE, ACCOUNTS.features, "strftime(make_timestamp(epoch_us(observed_at)), '%Y-%m') AS part")}
+), sorted AS (
+    SELECT feature, list(x ORDER BY x) AS xs FROM cells WHERE part = 'train' AND x IS NOT NULL GROUP BY ALL
+), edges AS (
+    SELECT feature, [xs[ceil(k * len(xs) / 10)::BIGINT] FOR k IN range(1, 10)] AS edges FROM sorted
+), shares AS (
+    SELECT part, feature, bin, count(*) AS n, n / sum(n) OVER (PARTITION BY part, feature) AS share
+    FROM (
+        SELECT part, feature, if(x IS NULL OR feature IN {ACCOUNTS.codes}, x, coalesce(len([e FOR e IN edges IF e < x]), 0)) AS bin
+        FROM cells LEFT JOIN edges USING (feature)
+    ) GROUP BY part, feature, bin
+), compared AS (
+    SELECT m.part, feature, sum(n) FILTER (s.part = m.part) AS n,
+        greatest(max(share) FILTER (s.part = m.part), 0.0001) AS a, greatest(max(share) FILTER (s.part = 'train'), 0.0001) AS e
+    FROM (SELECT DISTINCT part FROM shares WHERE part != 'train') m JOIN shares s ON s.part IN (m.part, 'train')
+    GROUP BY m.part, feature, bin
+)
+SELECT part AS observed_month, feature, sum(n)::BIGINT AS n_records,
+    if(EXISTS {TRAIN_ACCOUNTS}, sum((a - e) * ln(a / e)), NULL) AS psi
+FROM compared GROUP BY part, feature"""

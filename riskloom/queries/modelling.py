@@ -14,8 +14,9 @@ from riskloom.models.logistic import Logistic
 from riskloom.models.network import Network
 from riskloom.models.training import Learner
 from riskloom.operators.splitting import TRAIN, VALIDATION
-from riskloom.plans import final, trial
+from riskloom.plans import final, refresh, trial
 from riskloom.plans.compare import compare
+from riskloom.plans.explain import explain
 from riskloom.plans.study import Study
 from riskloom.plans.tune import publish_lock, tune
 from riskloom.queries.inputs import accounts_and_splits, accounts_in
@@ -43,7 +44,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, out: str | None =
     """The linear baseline's coefficient for each prepared feature, and its intercept."""
     model = _fit(spark, data_dir, out, Logistic())
     terms = [*model.preparation.feature_names(), "intercept"]
-    values = [*model.fit.parameters["coefficients"], model.fit.parameters["intercept"]]
+    values = [*model.fit.model.coefficients.toArray().tolist(), model.fit.model.intercept]
     rows = ({"term": term, "coefficient": value} for term, value in zip(terms, values))
     return local_table(spark, rows, "term string, coefficient double")
 
@@ -72,7 +73,8 @@ def network_training_curve(spark: SparkSession, data_dir: str, out: str | None =
     """The network's loss and held-out accuracy after each epoch, marking the epoch whose weights are kept."""
     model = _fit(spark, data_dir, out, Network())
     curve = model.curve_table(spark).withColumnRenamed("iteration", "epoch")
-    return curve.withColumn("is_kept", F.col("epoch") == model.fit.parameters["kept_epoch"])
+    accuracies = model.fit.curves["holdout_accuracy"]
+    return curve.withColumn("is_kept", F.col("epoch") == accuracies.index(max(accuracies)) + 1)
 
 
 def search_boosted_trees(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -86,8 +88,8 @@ def search_neural_networks(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def model_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each family fitted on train: its learner, full settings, fit time and use of row weights."""
-    candidates = Candidates.fit(accounts_in(spark, data_dir, TRAIN), ACCOUNTS, COMPARED)
+    """For each family, fitted on train by itself: its learner, full settings, fit time and use of row weights."""
+    candidates = Candidates.fit(accounts_in(spark, data_dir, TRAIN), ACCOUNTS, COMPARED, at_once=1)
     return candidates.register(spark).drop("run_id", "config_idx")
 
 
@@ -124,3 +126,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, out: str | None =
     saved = final.publish_model(*accounts_and_splits(spark, data_dir), ACCOUNTS, STANDING_LOCK, folder / "model")
     records = read_table(spark, data_dir, "incoming_accounts")
     return final.score_records(records, ["record_id", ACCOUNTS.id], saved, folder / "scored").table
+
+
+def retrain_on_delivered_sheets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The whole refresh: each merged account's split, and the refitted standing lock's scores of the test accounts."""
+    folder, (accounts, splits) = Folder.at(spark, out), accounts_and_splits(spark, data_dir)
+    lines, lock = read_table(spark, data_dir, "account_sheets"), publish_lock(STANDING_LOCK, folder / "lock")
+    return refresh.retrain(accounts, lines, splits, ACCOUNTS, lock, folder).table
+
+
+def feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How much the standing lock's validation average precision falls when each feature is shuffled."""
+    return explain(*accounts_and_splits(spark, data_dir), ACCOUNTS, STANDING_LOCK.learner, Folder.at(spark, out)).table

@@ -21,10 +21,11 @@ from riskloom.functions.columns import column, count_true
 SMALL_TABLE_ROWS = 100_000
 CONCURRENT_JOBS = 6
 
-# A key with this many rows is hot. Hot keys are looked for in a probe of this share of the rows.
+# A key is hot if it has this many rows, and at least this share of what a task would get if all were dealt evenly.
+# Hot keys are looked for in a probe of the rows.
 HOT_KEY_ROWS = 50_000
+HOT_TASK_SHARE = 0.25
 PROBE_SHARE = 0.001
-MAX_SALTED_KEYS = 1000
 SALT = "_salt"
 
 
@@ -50,6 +51,12 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def with_fixed_partitions(table: DataFrame) -> DataFrame:
+    """The same rows, planned once: every job that reads them sees the same partitions. Nothing is stored."""
+    planned = table.sparkSession._jsparkSession.createDataFrame(table._jdf.javaRDD(), table._jdf.schema())
+    return DataFrame(planned, table.sparkSession)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block, unless the caller has cached it already.
@@ -82,9 +89,10 @@ def pin(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics once: in memory if they prove small, otherwise in a checkpoint."""
     if statistics.isLocal():
         return statistics
-    head = statistics.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    stored = checkpoint(statistics)
+    head = stored.limit(SMALL_TABLE_ROWS + 1).toArrow()
     if head.num_rows > SMALL_TABLE_ROWS:
-        return checkpoint(statistics)
+        return stored
     return statistics.sparkSession.createDataFrame(head.combine_chunks(), statistics.schema)
 
 
@@ -106,11 +114,14 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, by: Sequence[str]) -> tupl
 
     Adaptive execution measures skew in compressed size, and so overlooks millions of copies of one row. Copies
     differ only in where they lie, so the salt is a row's partition. The probe affects balance, never a result.
+    Every hot key is split. By their definition there are at most a few for each shuffle partition.
     """
     # Equal numbers of different types hash differently, so both sides are hashed in the rows' types.
     key = F.xxhash64(*[column(name).try_cast(rows.schema[name].dataType) for name in by])
     counts = rows.select(key.alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    task_rows = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    is_hot = F.col("count") >= F.greatest(F.lit(HOT_KEY_ROWS * PROBE_SHARE), HOT_TASK_SHARE * task_rows)
+    hot = counts.where(is_hot).collect()
     if not hot:
         return rows, lookup, list(by)
     salts = F.when(key.isin([row.key for row in hot]), shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -139,8 +150,8 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str =
     return rows.join(statistics.withColumnsRenamed(keys), same_group or F.lit(True), how).drop(*keys.values())
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = CONCURRENT_JOBS) -> list[Any]:
     """Submit independent Spark jobs side by side, so that short stages fill the cluster; keeps their order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

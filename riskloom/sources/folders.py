@@ -145,6 +145,11 @@ class Folder:
         yield version
         version.write_lines(FINISHED_MARKER, [])
 
+    def publish(self, name: str, table: DataFrame) -> "Published":
+        """Write a new version that holds one Parquet table."""
+        with self.new_version() as version:
+            return Published(version, version.write_parquet(name, table))
+
     def find_current(self) -> "Folder | None":
         """The latest finished version, if there is one."""
         newest_first = (self / name for _, name in reversed(self._versions()))

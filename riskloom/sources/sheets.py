@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, named, require_columns
-from riskloom.runtime import attach, checkpoint, pin
+from riskloom.runtime import attach, pin, with_fixed_partitions
 from riskloom.spec import TableSpec
 
 HEADER_LINE = 2
@@ -40,7 +40,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     # Places depend on how files were packed into tasks, so both uses below must see the same reading.
-    lines = checkpoint(lines)
+    lines = with_fixed_partitions(lines)
     sizes = F.count("*").alias("size"), F.max("place").alias("last")
     blocks = pin(lines.groupBy("file_id", "file_path", "block").agg(*sizes))
     clash = blocks.where(F.col("block") == 0).groupBy("file_id").count().where(F.col("count") > 1).first()

@@ -1,8 +1,7 @@
 """Stored tables that a stream keeps current. Readers always see the result of a whole number of batches."""
 
+from collections import deque
 from collections.abc import Callable
-from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,68 +11,52 @@ from riskloom.streaming.runner import start
 
 Transform = Callable[[DataFrame], DataFrame]
 
-MANIFEST = "manifest.json"
+BATCH_FILE = "_batch.json"
 # A replaced version stays readable for this many batches, so that readers under way can finish.
-GRACE_BATCHES = 10
+GRACE_BATCHES = 3
 
 
 class LiveTable:
-    """A table below ``out`` with one version per batch, whose manifest lists the parts that make it up.
+    """A table below ``out`` with one version per batch. Each finished version is the whole table, as plain Parquet.
 
-    ``merge`` reduces any union of parts to the rows that they stand for together.
+    ``merge`` reduces the stored rows and a batch's rows together to the next table.
     """
 
     def __init__(self, out: Folder, merge: Transform = lambda rows: rows) -> None:
         self._folder = out / "table"
         self._merge = merge
-        self._written: dict[str, NewVersion] = {}
-        self._last_listed: dict[str, int] = {}
+        self._written: deque[NewVersion] = deque()
+
+    def exists(self) -> bool:
+        return self._folder.find_current() is not None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._folder.current().read_document(MANIFEST)["parts"]
-        rows = reduce(DataFrame.unionByName, map(self._rows, parts))
-        return rows if len(parts) == 1 else self._merge(rows)
+        return self._folder.current().read_parquet("")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table. Doing so twice is harmless."""
-        self._publish(rows, batch_id, [], 1)
+        with self._folder.new_version() as version:
+            version.write_parquet("", rows)
+            version.write_document(BATCH_FILE, batch_id)
+        self._written.append(version)
+        if len(self._written) > GRACE_BATCHES + 1:
+            self._written.popleft().discard()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch in, unless it is replayed after a stop and already is.
-
-        A batch absorbs the newest parts while they cover no more batches than it does. After ``n`` batches
-        there are at most ``log2(n) + 1`` parts, and no row has been rewritten more often than that.
-        """
-        current = self._folder.find_current()
-        manifest = current.read_document(MANIFEST) if current else {"batch_id": -1, "parts": []}
-        if manifest["batch_id"] > batch_id:
-            raise RuntimeError(f"{self._folder.path} is ahead of the stream's checkpoint")
-        if manifest["batch_id"] == batch_id:
-            return
-        parts, n_batches = manifest["parts"], 1
-        while parts and parts[-1]["n_batches"] <= n_batches:
-            absorbed = parts.pop()
-            rows, n_batches = rows.unionByName(self._rows(absorbed)), n_batches + absorbed["n_batches"]
-        self._publish(self._merge(rows), batch_id, parts, n_batches)
-
-    def _rows(self, part: dict[str, Any]) -> DataFrame:
-        return (self._folder / part["version"]).read_parquet("rows")
-
-    def _publish(self, rows: DataFrame, batch_id: int, kept: list[dict[str, Any]], n_batches: int) -> None:
-        with self._folder.new_version() as version:
-            parts = [*kept, {"version": version.name, "n_batches": n_batches}]
-            version.write_parquet("rows", rows)
-            version.write_document(MANIFEST, {"batch_id": batch_id, "parts": parts})
-        self._written[version.name] = version
-        self._last_listed |= {part["version"]: batch_id for part in parts}
-        for name in [name for name in self._written if self._last_listed[name] < batch_id - GRACE_BATCHES]:
-            self._written.pop(name).discard()
-            del self._last_listed[name]
+        """Merge a batch in, unless it is replayed after a stop and already is. This rewrites the table."""
+        if current := self._folder.find_current():
+            stored_batch = current.read_document(BATCH_FILE)
+            if stored_batch > batch_id:
+                raise RuntimeError(f"{self._folder.path} is ahead of the stream's checkpoint")
+            if stored_batch == batch_id:
+                return
+            rows = rows.unionByName(current.read_parquet(""))
+        self.replace(self._merge(rows), batch_id)
 
 
 def keep_report(totals: DataFrame, report: Transform, out: Folder, every: str | None) -> StreamingQuery:
-    """After each batch, replace the table in ``out`` by a report on a streaming aggregation with few groups."""
+    """After each batch, replace the table in ``out`` by a report on a streaming aggregation."""
     table = LiveTable(out)
     writer = totals.writeStream.outputMode("complete")
     return start(writer.foreachBatch(lambda rows, batch_id: table.replace(report(rows), batch_id)), out, every)

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.columns import column
+from riskloom.functions.ranks import shuffle_key
 from riskloom.operators import errors
 from riskloom.operators.metrics import additive_metrics, with_locked_threshold
 from riskloom.operators.splitting import VALIDATION
 from riskloom.operators.thresholds import best_thresholds, grid_counts, sweep_counts
+from riskloom.runtime import cached, pin
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
 from riskloom.streaming.live_table import LiveTable, keep_report
-from riskloom.streaming.runner import start
+from riskloom.streaming.runner import frozen, start
+
+KEYS_PER_BUCKET = 1_000_000
 
 
 def metrics_stream(scores: DataFrame, runs: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
@@ -44,13 +48,29 @@ def segment_stream(
 ) -> StreamingQuery:
     """Keep each run's validation confusion counts by one of the spec's segments in the static ``table``.
 
-    Each batch is joined as a batch job, where a hot key can be salted and a small batch broadcast; inside a
-    streaming aggregation neither is possible.
+    The first start stores each key's segment in buckets by key, and ``table`` is never read again. A batch is reduced
+    to counts per run and key, so that copies cannot skew the join, and reads only the buckets that it touches.
     """
-    totals = segment_table(segment, out)
+    key_type, totals = table.schema[spec.id].dataType, segment_table(segment, out)
+
+    def with_bucket(rows: DataFrame, count: int) -> DataFrame:
+        hashed = shuffle_key(column(spec.id).try_cast(key_type), 0, "bucket")
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(count)).cast("int"))
+
+    def store_segments(folder: Folder) -> None:
+        count = table.count() // KEYS_PER_BUCKET + 1
+        folder.write_document("buckets.json", count)
+        folder.write_parquet("segments", with_bucket(narrow, count).hint("rebalance", "bucket"), ["bucket"])
+
+    narrow, thresholds = table.select(column(spec.id), column(segment)), pin(runs.select("run_id", "locked_threshold"))
+    stored = frozen(out, store_segments)
+    n_buckets = stored.read_document("buckets.json")
+    segments = stored.read_parquet("segments", with_bucket(narrow, n_buckets).schema)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes = errors.with_attributes(errors.with_outcomes(batch, runs), table, spec)
-        totals.upsert(errors.outcome_counts(outcomes, ["run_id", column(segment)]), batch_id)
+        per_key = errors.outcome_counts(errors.with_outcomes(batch, thresholds), ["run_id", column(spec.id)])
+        with cached(with_bucket(per_key, n_buckets)) as counts:
+            touched = segments.where(F.col("bucket").isin(counts.agg(F.collect_set("bucket")).first()[0]))
+            totals.upsert(errors.add_up(counts.join(touched, ["bucket", spec.id]), ["run_id", segment]), batch_id)
 
     return start(scores.where(F.col("split") == VALIDATION).writeStream.foreachBatch(add_batch), out, every)

@@ -4,7 +4,7 @@ No record is dropped for being late, so there is no watermark: the streams that
 once remember all that they have seen, on the executors' disks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,28 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.columns import column
-from riskloom.operators.input_quality import InputBaseline, daily_counts, daily_report
+from riskloom.operators.input_quality import daily_counts, daily_report, learn_fences
 from riskloom.operators.merging import latest_per_key
-from riskloom.operators.preparation import Preparer
+from riskloom.operators.preparation import Preparer, count_codes
 from riskloom.plans.final import read_model
 from riskloom.plans.prepare import read_preparation, write_preparation
+from riskloom.runtime import cached
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
 from riskloom.streaming.live_table import LiveTable, keep_report
-from riskloom.streaming.runner import start, state_on_disk
+from riskloom.streaming.runner import frozen, start, state_on_disk
 
 RECORD_KEY = "record_id"
 
 
-def _frozen(out: Folder, save: Callable[[Folder], None]) -> Folder:
-    """What ``save`` wrote before the stream's first start. Restarts use it too, and learn nothing anew."""
-    frozen = out / "frozen"
-    if frozen.find_current() is None:
-        with frozen.new_version() as folder:
-            save(folder)
-    return frozen.current()
-
-
 def _first_arrivals(records: DataFrame) -> DataFrame:
     """Each record once. Spark shuffles every copy to the task that remembers it, so copies are thinned first."""
 
@@ -59,7 +51,7 @@ def score_stream(
     records: DataFrame, saved_model: Folder, spec: TableSpec, out: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Append each new record's ``y_prob`` and ``y_pred``, from the model as it was at the first start."""
-    model = read_model(_frozen(out, lambda folder: read_model(saved_model).save(folder / "model")))
+    model = read_model(frozen(out, lambda folder: read_model(saved_model).save(folder / "model")))
     scored = model.score(_first_arrivals(records))
     return _append(scored.select(RECORD_KEY, column(spec.id), "y_prob", "y_pred"), out, every)
 
@@ -68,7 +60,7 @@ def prepare_stream(
     records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Append each new record's ``features``, by the rules learned from ``train`` at the first start."""
-    preparation = read_preparation(_frozen(out, lambda folder: write_preparation(folder, Preparer(spec).fit(train))))
+    preparation = read_preparation(frozen(out, lambda folder: write_preparation(folder, Preparer(spec).fit(train))))
     prepared = preparation.transform(_first_arrivals(records))
     return _append(prepared.select(RECORD_KEY, column(spec.id), "features"), out, every)
 
@@ -89,8 +81,11 @@ def quality_stream(
     """Keep each day's counts of missing values and of values that are unusual against ``train``."""
 
     def save_baseline(folder: Folder) -> None:
-        folder.write_document("baseline.json", InputBaseline.learn(train, spec)._asdict())
+        with cached(train):
+            folder.write_document("fences.json", learn_fences(train, spec.numeric))
+            folder.write_parquet("codes", count_codes(train, spec.codes))
 
-    baseline = InputBaseline(**_frozen(out, save_baseline).read_document("baseline.json"))
+    baseline = frozen(out, save_baseline)
+    counts = daily_counts(_first_arrivals(records), spec, baseline.read_document("fences.json"))
     with state_on_disk(out.spark):
-        return keep_report(daily_counts(_first_arrivals(records), baseline), daily_report, out, every)
+        return keep_report(counts, lambda rows: daily_report(rows, spec, baseline.read_parquet("codes")), out, every)

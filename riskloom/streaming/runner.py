@@ -1,6 +1,6 @@
 """Reading a table as a stream, and starting a query that can be stopped and resumed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,15 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
 
+def frozen(out: Folder, save: Callable[[Folder], None]) -> Folder:
+    """What ``save`` wrote before the stream's first start. Restarts use it too, and learn nothing anew."""
+    versions = out / "frozen"
+    if versions.find_current() is None:
+        with versions.new_version() as folder:
+            save(folder)
+    return versions.current()
+
+
 def start(writer: DataStreamWriter, out: Folder, every: str | None) -> StreamingQuery:
     """Start or resume from the checkpoint in ``out``.
 

@@ -14,9 +14,9 @@ from riskloom.runtime import local_table
 
 # One short fit of each family, for tests of what happens around the fitting.
 QUICK_LEARNERS = (
-    Logistic(),
+    Logistic(max_iterations=20),
     BoostedTrees(learning_rate=0.3, max_iterations=4, max_leaves=4),
-    Network(hidden_layers=(8,), learning_rate=0.01, batch_size=32, max_epochs=4),
+    Network(hidden_layers=(8,), max_epochs=4),
 )
 
 TABLES = (
@@ -68,6 +68,11 @@ def assert_rows(table, expected) -> None:
         assert _same(got, wanted), f"\n     got {got}\nexpected {wanted}"
 
 
+def assert_same_scores(first, second, rows) -> None:
+    """Two fitted models give the rows the same probabilities."""
+    assert_rows(first.score(rows).select("id", "y_prob"), second.score(rows).select("id", "y_prob").collect())
+
+
 def assert_matches_sql(table, sql: str, data_dir: Path) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
@@ -75,6 +80,18 @@ def assert_matches_sql(table, sql: str, data_dir: Path) -> None:
         assert_rows(table, expected.fetchall())
 
 
+def count_reads(table):
+    """The table, and a function that tells how many times its rows have been read since."""
+    size, rows_read = table.count(), table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: rows_read.value / size
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     before = {key: spark.conf.get(key) for key in settings}

@@ -1,5 +1,6 @@
 import json
 from dataclasses import asdict
+from functools import partial
 
 import pytest
 
@@ -23,7 +24,9 @@ def run(command, data_dir, out, *more: str) -> None:
     cli.main([command.__name__.replace("_", "-"), *paths, f"--out={out.path}", *more])
 
 
-@pytest.mark.parametrize("command", [cli.load_sheets, cli.merge_sheets, cli.diagnose_logged, cli.export_logged])
+@pytest.mark.parametrize(
+    "command", [cli.load_sheets, cli.merge_sheets, cli.diagnose_logged, cli.export_logged, cli.drift]
+)
 def test_batch_commands_say_where_they_published(odd_dir, out, capsys, command):
     run(command, odd_dir, out)
     assert f"Published {out.current().path}" in capsys.readouterr().out
@@ -57,3 +60,27 @@ def test_stages_run_alone_and_hand_over_to_refitting_and_scoring(odd_dir, tmp_pa
     assert summary["seed"] == 3 and {row["split"]: row["row_share"] for row in summary["splits"]}["test"] == 0.5
     assert (out / "final").current().read_document("summary.json")["settings"] == asdict(TREES)
     assert (out / "scored").read_parquet("table").count() > 0
+
+
+def test_a_refreshed_split_is_compared_and_tuned_and_its_model_scores_a_streams_table(odd_dir, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(cli, "compare_families", partial(cli.compare_families, learners=[TREES]))
+    (tmp_path / "search.json").write_text(json.dumps({TREES.family: [asdict(TREES)]}))
+    (tmp_path / "lock.json").write_text(json.dumps({"model_name": TREES.family, "settings": asdict(TREES), "threshold": 0.5}))
+    run(cli.retrain, odd_dir, out / "refresh", f"--lock={tmp_path}/lock.json")
+    refreshed = (out / "refresh").current()
+    tables = f"--accounts={refreshed.path}/accounts", f"--splits={refreshed.path}/splits"
+    run(cli.compare, odd_dir, out / "compare", *tables)
+    run(cli.tune, odd_dir, out / "tune", *tables, f"--search={tmp_path}/search.json")
+    n_train = refreshed.read_parquet("splits").where("split = 'train'").count()
+    assert (out / "compare").current().read_document("summary.json")["n_train"] == n_train
+    assert (out / "tune").current().read_document("lock.json")["settings"] == asdict(TREES)
+
+    run(cli.stream_latest, odd_dir, out / "latest")
+    run(cli.score, odd_dir, out / "scored", f"--model={refreshed.path}/final", f"--records={out.path}/latest")
+    assert (out / "scored").current().read_parquet("scores").count() == (out / "latest/table").current().read_parquet("").count()
+
+
+def test_a_learned_calibration_is_applied(odd_dir, out):
+    run(cli.learn_calibration, odd_dir, out / "learned")
+    run(cli.calibrate, odd_dir, out / "applied", f"--calibration={out.path}/learned")
+    assert 0 <= (out / "applied").current().read_parquet("scores").first().calibrated_prob <= 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.operators import quantiles
 from riskloom.operators.distributions import box_stats, histogram
-from riskloom.operators.quantiles import QUARTILES, equal_count_edges, exact_quantiles, values_at_ranks
+from riskloom.operators.quantiles import QUARTILES, exact_quantiles, values_at_ranks
 from riskloom.operators.running_totals import running_totals
 from tests.support import assert_rows, table_of
 
@@ -68,14 +68,6 @@ def test_no_values_give_no_rows(spark):
     assert_rows(exact_quantiles(table_of(spark, "name string, value double", []), ["name"], QUARTILES), [])
 
 
-def test_edges_balance_the_bins_and_separate_few_values(spark):
-    spread = np.random.default_rng(2).lognormal(size=4000)
-    edges = equal_count_edges(as_table(spark, {"spread": spread, "few": [0] * 500 + [1, 5]}), ["name"], 8).collect()
-    assert sorted(row.edge for row in edges if row.name == "few") == [0.5, 3.0]
-    sizes = np.bincount(np.searchsorted(sorted(row.edge for row in edges if row.name == "spread"), spread))
-    assert sizes == pytest.approx([500] * 8, abs=15)
-
-
 @pytest.mark.parametrize("edges", [[], [3.0], [1.0, 1.0, 2.5, 2.6, 4.0, 99.0]])
 def test_running_totals_do_not_depend_on_the_ranges(spark, edges):
     rows = [("a", 1.0, 5), ("a", 2.0, 0), ("a", 3.0, 2), ("a", 4.0, 1), (None, 3.0, 7)]

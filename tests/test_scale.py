@@ -8,10 +8,18 @@ import pandas as pd
 import pytest
 from pyspark import StorageLevel
 
-from riskloom import runtime
+from riskloom import ACCOUNTS, TableSpec, runtime
 from riskloom.operators.correlation import correlation_matrix
+from riskloom.operators.metrics import classification_metrics
+from riskloom.operators.preparation import MAX_INDICATORS, commonest_codes, fill_codes
+from riskloom.plans import prepare
+from riskloom.plans.explore import explore
 from riskloom.queries import diagnostics, evaluation, exploration, splits
-from tests.support import assert_rows, session_settings, table_of
+from riskloom.sources.tables import read_table
+from riskloom.streaming.live_table import LiveTable
+from riskloom.streaming.records import quality_stream
+from riskloom.streaming.runner import stream_table
+from tests.support import assert_rows, count_reads, session_settings, table_of
 
 
 def plan_of(table) -> str:
@@ -41,6 +49,48 @@ def test_copies_of_one_row_are_joined_by_several_tasks_and_all_kept(spark):
     assert joined.task[joined.id == 7].value_counts(normalize=True).max() < 0.5
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(runtime, "HOT_KEY_ROWS", 4)
+    rows = spark.range(4400, numPartitions=4).selectExpr("id % 1100 AS id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        salted, _, keys = runtime.salt_hot_keys(rows, spark.range(1100), ["id"])
+    assert salted.select(*keys).distinct().count() == 4400
+
+
+def test_large_statistics_are_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_TABLE_ROWS", 10)
+    rows, reads = count_reads(spark.range(100))
+    assert runtime.pin(rows).count() == 100 and reads() == 1
+
+
+def test_whole_jobs_read_their_table_a_few_times(spark, accounts, odd_dir, out):
+    table, reads = count_reads(accounts)
+    explore(table, ACCOUNTS, out / "explore").table.collect()
+    assert reads() == 3
+    table, reads = count_reads(accounts)
+    prepare.split(table, ACCOUNTS, out / "split").table.collect()
+    assert reads() <= 4
+    scores, reads = count_reads(read_table(spark, str(odd_dir), "predictions"))
+    classification_metrics(scores, ["run_id", "split"]).collect()
+    assert reads() == 2
+
+
+def test_a_code_column_may_have_any_number_of_values_where_nothing_is_encoded(spark, out):
+    size = max(runtime.SMALL_TABLE_ROWS, MAX_INDICATORS) + 10
+    spec = TableSpec("id", "label", ("amount",), ("grade",), documented_codes={"grade": (1, 2)})
+    table = spark.range(size + 2).selectExpr("id", "id % 2 AS label", "id % 7 AS amount", f"if(id < {size}, id, 5) AS grade")
+    findings = explore(table, spec, out / "explore").table
+    assert findings.where("section = 'unexpected_code'").count() == size - 2
+
+    rows = [(1, 0, None), (2, 99, size - 1), (3, None, size)]
+    records = table_of(spark, "record_id bigint, amount bigint, grade bigint", rows)
+    assert fill_codes(records, commonest_codes(table, spec.codes)).first().grade == 5
+    stored = out.write_parquet("records", records.selectExpr("*", "timestamp_seconds(0) AS observed_at"))
+    quality_stream(stream_table(spark, (out / "records").path, stored.schema), table, spec, out).awaitTermination()
+    assert_rows(LiveTable(out).read().drop("observed_date"), [("amount", 3, 1, 1), ("grade", 3, 1, 1)])
+
+
 def test_checkpoints_and_scratch_outputs_go_to_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))

@@ -21,11 +21,11 @@ from riskloom.plans.compare import compare
 from riskloom.plans.study import STAGES, Study
 from riskloom.plans.tune import publish_lock, read_lock, read_tuned_models, tune
 from riskloom.queries import features
-from riskloom.sources.folders import Folder, MissingOutput
-from tests.support import QUICK_LEARNERS, assert_rows
+from riskloom.sources.folders import FINISHED_MARKER, Folder, MissingOutput
+from tests.support import QUICK_LEARNERS, assert_rows, assert_same_scores
 
 _, TREES, NETWORK = QUICK_LEARNERS
-SEARCHED = (replace(TREES, max_iterations=1, max_leaves=2), TREES, NETWORK, replace(NETWORK, learning_rate=1e-6))
+SEARCHED = (replace(TREES, max_iterations=1, max_leaves=2), TREES, NETWORK, replace(NETWORK, steps_per_epoch=1))
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def f1(scored: pd.DataFrame, threshold: float) -> float:
         ("profile", "profile.json column_summary preview"),
         (
             "explore",
-            """findings.json class_imbalance unexpected_codes rate_by_code rate_by_status rate_by_band
+            """findings.json findings class_imbalance unexpected_codes rate_by_code rate_by_status rate_by_band
             numeric_diagnostics most_outliers summary_by_class class_histograms class_box_stats label_correlations
             top_correlation_matrix""",
         ),
@@ -101,7 +101,8 @@ def test_the_comparison_ranks_by_the_predictions_that_it_wrote(finished):
         scored = predictions[predictions.model_name == row.model_name]
         expected = (len(scored), average_precision(scored), f1(scored, 0.5))
         assert (row.n_validation, row.pr_auc, row.f1) == pytest.approx(expected)
-        assert FittedModel.load(folder / "models" / row.model_name).learner.weighted == row.used_sample_weight
+        saved = FittedModel.load(folder / "models" / row.model_name)
+        assert saved.fit.estimator["used_sample_weight"] == row.used_sample_weight
 
 
 def test_tuning_locks_the_best_configuration_at_its_best_threshold(finished):
@@ -146,9 +147,10 @@ def test_test_rows_change_neither_the_lock_nor_any_model(accounts, finished, out
     tuned = tune(changed, flipped, ACCOUNTS, out / "tune", SEARCHED).folder
     refitted = final.refit_and_test(changed, flipped, ACCOUNTS, tuned, out / "final").folder
     assert read_lock(tuned) == read_lock(finished.out / "tune")
+    models = read_tuned_models(tuned)
     for name, model in read_tuned_models(finished.out / "tune").items():
-        assert read_tuned_models(tuned)[name].fit == model.fit
-    assert final.read_model(refitted).fit == final.read_model(finished.out / "final").fit
+        assert_same_scores(models[name], model, accounts)
+    assert_same_scores(final.read_model(refitted), final.read_model(finished.out / "final"), accounts)
 
 
 def test_a_stopped_study_continues_and_redoes_only_what_a_change_touches(finished, monkeypatch):
@@ -169,6 +171,22 @@ def test_a_stopped_study_continues_and_redoes_only_what_a_change_touches(finishe
     assert not replace(finished, table=finished.table.fillna(0)).is_finished("profile")
 
 
+@pytest.mark.parametrize(("last_file", "is_finished"), [(study.ORIGIN_FILE, False), (FINISHED_MARKER, True)])
+def test_a_stop_on_either_side_of_the_finish_marker_is_resumed(accounts, out, monkeypatch, last_file, is_finished):
+    plan, write_lines = Study(accounts, ACCOUNTS, out), Folder.write_lines
+
+    def stop_once_created(folder, name, lines):
+        write_lines(folder, name, [] if name == last_file else lines)
+        if name == last_file:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_lines", stop_once_created)
+        plan.run_stage("profile")
+    assert plan.is_finished("profile") == is_finished
+    assert (out / "profile").find_current() is None or is_finished
+
+
 def test_stages_stop_on_a_split_that_does_not_match(accounts, splits, out):
     stale = splits.where("id > 0")
     lock = publish_lock(Lock(TREES, 0.5), out / "lock")

@@ -3,19 +3,20 @@
 import shutil
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom import ACCOUNTS
-from riskloom.cards import RECORD_SCHEMA
+from riskloom.cards import PREDICTION_SCHEMA, RECORD_SCHEMA
 from riskloom.models.catalog import Lock
 from riskloom.plans.final import publish_model, score_records
 from riskloom.queries import streams, streams_sql
 from riskloom.sources.tables import read_table
-from riskloom.streaming import live_table, records
+from riskloom.streaming import live_table, monitors, records
 from riskloom.streaming.live_table import LiveTable
 from riskloom.streaming.runner import stream_table
-from tests.support import QUICK_LEARNERS, assert_matches_sql, assert_rows, session_settings, table_of
+from tests.support import QUICK_LEARNERS, assert_matches_sql, assert_rows, count_reads, session_settings, table_of
 
 STREAMED = ("incoming_accounts.parquet", "predictions.parquet")
 
@@ -87,13 +88,37 @@ def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, odd_dir, liv
     assert_matches_sql(latest, streams_sql.STREAM_LATEST_ACCOUNTS, odd_dir)
 
 
+@pytest.mark.parametrize("batches", [3, 7])
+def test_the_latest_version_is_the_whole_table_as_plain_parquet(spark, odd_dir, tmp_path, out, batches):
+    incoming = read_table(spark, str(odd_dir), "incoming_accounts")
+    incoming.repartition(batches).write.parquet(str(tmp_path / "arriving"))
+    arriving = stream_table(spark, str(tmp_path / "arriving"), RECORD_SCHEMA, files_per_batch=1)
+    records.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
+    forget_commit(out, batches - 1)
+    records.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
+    stored = pd.read_parquet((out / "table").current().path)
+    expected = incoming.toPandas().sort_values(["observed_at", "record_id"]).groupby("id").record_id.last()
+    assert sorted(zip(stored.id, stored.record_id)) == list(expected.items())
+
+
+def test_segment_counts_are_stored_whole_and_batches_do_not_read_the_accounts(spark, accounts, odd_dir, out, monkeypatch):
+    monkeypatch.setattr(monitors, "KEYS_PER_BUCKET", 300)
+    counted, reads = count_reads(accounts)
+    logged = stream_table(spark, str(odd_dir / STREAMED[1]), PREDICTION_SCHEMA, files_per_batch=1)
+    runs = read_table(spark, str(odd_dir), "model_runs")
+    monitors.segment_stream(logged, runs, counted, ACCOUNTS, "pay_0", out).awaitTermination()
+    stored = spark.read.parquet((out / "table").current().path).selectExpr("run_id", "tn + fp + fn + tp AS n")
+    assert_matches_sql(stored, f"SELECT run_id, n FROM ({streams_sql.STREAM_SEGMENT_ERRORS})", odd_dir)
+    assert reads() == 2
+
+
 def test_a_single_file_can_be_streamed(spark, data_root):
     data_dir = data_root / "sf0.001"
     latest = streams.stream_latest_accounts(spark, str(data_dir))
     assert_matches_sql(latest, streams_sql.STREAM_LATEST_ACCOUNTS, data_dir)
 
 
-def test_upserts_keep_few_parts_and_remove_only_their_own_stale_versions(spark, out, monkeypatch):
+def test_upserts_count_each_batch_once_and_remove_only_their_own_stale_versions(spark, out, monkeypatch):
     monkeypatch.setattr(live_table, "GRACE_BATCHES", 0)
     one = table_of(spark, "n bigint", [(1,)])
 
@@ -105,6 +130,6 @@ def test_upserts_keep_few_parts_and_remove_only_their_own_stale_versions(spark,
     for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
         resumed.upsert(one, batch_id)
     assert_rows(totals().read(), [(7,)])
-    assert sorted(int(path.name[1:7]) for path in Path(out.path, "table").iterdir()) == [1, 4, 6, 7]
+    assert sorted(int(path.name[1:7]) for path in Path(out.path, "table").iterdir()) == [1, 7]
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         resumed.upsert(one, 0)
