@@ -11,7 +11,7 @@ compares the segments' top patterns, and a task descends into one segment. No li
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, count, pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ BITS = 64
 FANOUT = 4
 SEGMENT_CODES = 8192
 CODES_PER_FRONT = 1024
+MAX_FRONT_BLOCKS = 4
 FRONTIER = 1 << 15
 MAX_RADIUS = 15
 
@@ -85,8 +86,9 @@ class GrayTree:
 
 def _orderings(code: Column, n_codes: int, radius: int, codes_per_front: int) -> Column:
     """The code with each choice of blocks in front. There are more blocks as the codes grow, to keep fronts rare."""
-    enough = (n for n in count(radius + 1) if n_codes >> (BITS * (n - radius) // n) <= codes_per_front or n > radius + 3)
-    n_blocks = next(enough)
+    n_blocks = radius + 1
+    while n_blocks - radius < MAX_FRONT_BLOCKS and n_codes >> (BITS - BITS * radius // n_blocks) > codes_per_front:
+        n_blocks += 1
     blocks = list(pairwise(BITS * number // n_blocks for number in range(n_blocks + 1)))
     orderings = []
     for front in combinations(blocks, n_blocks - radius):

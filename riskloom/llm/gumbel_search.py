@@ -104,7 +104,8 @@ class Search:
             parts.append((self._gumbel(shared + lattice.log_step[followed] + _log_one_minus_exp(log_rest)), further))
         largest = max(drawn for drawn, _ in parts)
         for drawn, part in parts:
-            self._push(score if drawn == largest else -_log_add(-score, _log_one_minus_exp(drawn - largest) - drawn), part)
+            below = -_log_add(-score, _log_one_minus_exp(drawn - largest) - drawn)
+            self._push(score if drawn == largest else below, part)
 
     def run(self) -> list[Segmentation]:
         """As many distinct segmentations as there are draws, or all if there are fewer, best perturbed score first."""

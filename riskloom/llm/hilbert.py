@@ -57,7 +57,8 @@ class Curves:
         left, _, right = np.linalg.svd(random.standard_normal((points.shape[1], count * axes)), full_matrices=False)
         directions = left @ right
         directions /= np.maximum((points @ directions).std(axis=0), 1e-9)
-        return cls(longest, points.mean(axis=0), np.stack(np.hsplit(directions, count)), random.random((count, axes)), bits)
+        projections, shifts = np.stack(np.hsplit(directions, count)), random.random((count, axes))
+        return cls(longest, points.mean(axis=0), projections, shifts, bits)
 
     def keys(self, vectors: np.ndarray, ids: np.ndarray, is_query: np.ndarray) -> np.ndarray:
         """One row of keys per curve."""

@@ -89,7 +89,7 @@ def path_scores(page: Page, settings: PathRatios) -> list[float]:
         is_links = link_chars[number] > settings.max_link_share * chars[number] and not is_prose
         weights.append(float(blocks[number] > 0 and not surrounds[number] and not is_links))
     if any(weight and article for weight, article in zip(weights, articles)):
-        weights = [weight if article else weight * settings.outside_weight for weight, article in zip(weights, articles)]
+        weights = [weight * (1 if inside else settings.outside_weight) for weight, inside in zip(weights, articles)]
 
     def smoothed_ratios(totals: Iterable[int]) -> list[float]:
         # The geometric mean of a path's total and its mean per block: many paragraphs outweigh one long notice.

@@ -108,21 +108,23 @@ def _brute_force(vectors: DataFrame, probes: pa.Table, width: int, k: int) -> Da
 def _positions(rows: DataFrame, curves: Curves, width: int) -> DataFrame:
     """For every vector and query on every curve, the number of vectors before it."""
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = _matrix(batch, width)
             is_query = batch["is_query"].to_numpy(zero_copy_only=False)
             for curve, keys in enumerate(curves.keys(vectors, ids, is_query)):
-                yield pa.record_batch({"vec_id": ids, "is_query": is_query, "curve": np.full(len(ids), curve), "key": keys})
+                place = {"curve": np.full(len(ids), curve), "key": keys}
+                yield pa.record_batch({"vec_id": ids, "is_query": is_query, **place})
 
-    keys = checkpoint(rows.mapInArrow(place, "vec_id long, is_query boolean, curve long, key long"))
+    keys = checkpoint(rows.mapInArrow(locate, "vec_id long, is_query boolean, curve long, key long"))
     is_vector = (~F.col("is_query")).cast("long")
-    return checkpoint(with_sum_before(keys, "position", is_vector, ["key", "vec_id", "is_query"], ["curve"]).drop("key"))
+    positions = with_sum_before(keys, "position", is_vector, ["key", "vec_id", "is_query"], ["curve"])
+    return checkpoint(positions.drop("key"))
 
 
 def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
     """The least distance within which that share of the true neighbours lies from its query, on some curve."""
-    from_query = positions.where("is_query").select(F.col("vec_id").alias("query_id"), "curve", F.col("position").alias("own"))
+    from_query = positions.where("is_query").selectExpr("vec_id AS query_id", "curve", "position AS own")
     # Both broadcast sides have at most probe_queries * k rows for each curve.
     pairs = from_query.join(F.broadcast(truth), "query_id")
     apart = positions.where("NOT is_query").join(F.broadcast(pairs), ["vec_id", "curve"])
@@ -131,34 +133,36 @@ def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
     return gaps[ceil(recall * len(gaps)) - 1] if gaps else 0
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
-    """Consecutive rows of one curve, block and kind."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
+    """A few consecutive rows at a time, all of one curve, block and kind."""
     for batch in batches:
-        curve, block, is_query = (batch[name].to_numpy(zero_copy_only=False) for name in ("curve", "block", "is_query"))
-        cuts = np.unique(np.concatenate([run_starts(values) for values in (curve, block, is_query)]))
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("curve", "block", "is_query")]
+        cuts = np.unique(np.concatenate([range(0, batch.num_rows, QUERIES_AT_ONCE), *map(run_starts, keys)]))
         for start, stop in pairwise([*cuts, batch.num_rows]):
-            yield (curve[start], block[start]), is_query[start], batch.slice(start, stop - start)
+            yield tuple(values[start] for values in keys), batch.slice(start, stop - start)
 
 
 def _search_windows(placed: DataFrame, window: int, block_rows: int, width: int, k: int) -> DataFrame:
     """A task holds one block of a curve while the queries whose windows touch it stream past."""
 
+    def visit(visitors: pa.RecordBatch, first: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        own = visitors["position"].to_numpy() - first
+        near = np.arange(max(own[0] - window, 0), min(own[-1] + window + 1, len(ids)))
+        return _best(*_matrix(visitors, width), ids[near], vectors[near], k, abs(near - own[:, None]) <= window)
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for (block, is_query), runs in groupby(_runs(batches), itemgetter(0, 1)):
+        for (curve, block, is_query), runs in groupby(_runs(batches), itemgetter(0)):
             if not is_query:
-                held, (ids, vectors) = block, _matrix(pa.Table.from_batches(rows for _, _, rows in runs), width)
-            elif block == held:
-                for visitors in (rows.slice(at, QUERIES_AT_ONCE) for *_, rows in runs for at in range(0, len(rows), QUERIES_AT_ONCE)):
-                    own = visitors["position"].to_numpy() - block[1] * block_rows
-                    near = np.arange(max(own[0] - window, 0), min(own[-1] + window + 1, len(ids)))
-                    yield _best(*_matrix(visitors, width), ids[near], vectors[near], k, abs(near - own[:, None]) <= window)
+                held, indexed = (curve, block), _matrix(pa.Table.from_batches(rows for _, rows in runs), width)
+            elif (curve, block) == held:
+                yield from (visit(rows, block * block_rows, *indexed) for _, rows in runs)
 
     reach = F.when(F.col("is_query"), window).otherwise(0)
     first, last = F.greatest(F.col("position") - reach, F.lit(0)), F.col("position") + reach
     visits = placed.withColumn("block", F.explode(F.sequence(F.floor(first / block_rows), F.floor(last / block_rows))))
-    in_order = visits.repartitionByRange("curve", "block").sortWithinPartitions("curve", "block", "is_query", "position")
-    return in_order.mapInArrow(search, _SCORED)
+    ranges = visits.repartitionByRange("curve", "block")
+    return ranges.sortWithinPartitions("curve", "block", "is_query", "position").mapInArrow(search, _SCORED)
 
 
 def _width(*tables: DataFrame) -> int:
@@ -184,14 +188,17 @@ def nearest_neighbours(
     rows = vectors.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
     norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     width, longest = rows.agg(F.max(F.size("embedding")), F.max(F.when(~F.col("is_query"), norm))).first()
-    curves = Curves.fit(_matrix(sample, width)[1], longest, settings.curves, settings.axes, settings.bits, settings.seed)
+    _, sampled = _matrix(sample, width)
+    curves = Curves.fit(sampled, longest, settings.curves, settings.axes, settings.bits, settings.seed)
     positions = _positions(rows, curves, width)
     window = max(k + 1, _window_for(_brute_force(vectors, probes, width, k), positions, settings.target_recall))
     placed = positions.join(rows, ["vec_id", "is_query"])
     return _ranked(_search_windows(placed, window, settings.block_rows, width, k), k)
 
 
-def measure_recall(found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = 20, limit: int = 1000) -> float:
+def measure_recall(
+    found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = 20, limit: int = 1000
+) -> float:
     """The share of true neighbours that were found, by brute force for at most ``limit`` queries.
 
     They are taken from the other end of the order in which a search picks the queries that set its window.

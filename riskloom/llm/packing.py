@@ -22,7 +22,7 @@ POOL_BYTES = 4 << 20
 MIN_POOL_SEQUENCES = 64
 
 _CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_PIECES = f"{_CHUNKS}, length long, sequence_id long, offset long, cost double"
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ class Vocabulary(NamedTuple):
     def of(cls, model: SentencePieceProcessor) -> "Vocabulary":
         """A unigram model's scores are log probabilities. A BPE model's are merge ranks, and get Zipf's law."""
         pieces = range(model.get_piece_size())
-        surfaces = [b"" if model.is_control(n) else model.id_to_piece(n).replace(SPACE_MARK, " ").encode() for n in pieces]
+        surfaces = [model.id_to_piece(piece).replace(SPACE_MARK, " ").encode() for piece in pieces]
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
         fallback_pieces, fallback_lengths = np.full(256, model.unk_id()), CHARACTER_BYTES.copy()
         states: dict[int, int] = {}
@@ -46,7 +46,9 @@ class Vocabulary(NamedTuple):
             if model.is_byte(piece):
                 byte = int(model.id_to_piece(piece)[1:-1], 16)
                 surfaces[piece], fallback_pieces[byte], fallback_lengths[byte] = bytes([byte]), piece, 1
-            elif not (model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece)):
+            elif model.is_control(piece):
+                surfaces[piece] = b""
+            elif not (model.is_unknown(piece) or model.is_unused(piece)):
                 state = 0
                 for byte in surfaces[piece]:
                     state = states.setdefault(state * 256 + byte, len(states) + 1)
@@ -89,7 +91,7 @@ class Draw(NamedTuple):
 
 
 class Lattice:
-    """The lattice of some normalised texts, cut into words wherever no piece can span. Each distinct word is built once.
+    """The lattice of normalised texts, cut into words wherever no piece can span. Each distinct word is built once.
 
     A node is a place in a word. Edges ``first_edge[node]`` to ``first_edge[node + 1]`` leave it, and a word's last
     node has none. An edge has a ``piece``, a ``source`` and ``target`` node, and ``log_step``: the log probability of
@@ -125,7 +127,8 @@ class Lattice:
             found.append((sources, pieces[whole], length))
             is_covered[sources[CHARACTER_BYTES[spelling[sources]] == length]] = True
         sources = np.flatnonzero(~is_covered)
-        found.insert(0, (sources, vocabulary.fallback_pieces[spelling[sources]], vocabulary.fallback_lengths[spelling[sources]]))
+        unknown = spelling[sources]
+        found.insert(0, (sources, vocabulary.fallback_pieces[unknown], vocabulary.fallback_lengths[unknown]))
 
         degrees = np.bincount(np.concatenate([sources for sources, _, _ in found]), minlength=len(spelling))
         self.first_edge = offsets_of(degrees).astype(np.int32)

@@ -14,7 +14,7 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, named
 from riskloom.llm.binomial import lower_tail, upper_bound
 from riskloom.llm.skew import salted_lookup
 from riskloom.llm.text_statistics import text_statistics
@@ -39,7 +39,8 @@ class Rule:
 
     def cutoffs(self, levels: int) -> Column:
         """The cutoffs of levels 1 to ``levels``."""
-        return F.lit([self.loosest * (self.strictest / self.loosest) ** (step / (levels - 1)) for step in range(levels)])
+        tightening = self.strictest / self.loosest
+        return F.lit([self.loosest * tightening ** (step / (levels - 1)) for step in range(levels)])
 
     def levels_passed(self, levels: int) -> Column:
         """The strictest level that a document passes. An undefined signal passes all."""
@@ -85,8 +86,7 @@ def _row_key(policy: RiskPolicy) -> dict[str, Column]:
 
 def measure_documents(documents: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """The text statistics of every row, whether it fails the base rules, and the strictest level that it passes."""
-    keys = [value.alias(name) for name, value in _row_key(policy).items()]
-    counted = documents.select(*keys, F.inline(F.array(text_statistics(F.col("text")))))
+    counted = documents.select(*named(_row_key(policy)), F.inline(F.array(text_statistics(F.col("text")))))
     words = F.col("n_words")
     return counted.withColumns(
         {
@@ -179,7 +179,5 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, policy: RiskPol
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     key = _row_key(policy)
     rejected = judge_quality(documents, labels, policy).where(~F.col("kept")).select(F.struct(*key).alias("key"))
-    keyed = documents.select(
-        F.struct(*[value.alias(name) for name, value in key.items()]).alias("key"), F.struct("*").alias("row")
-    )
+    keyed = documents.select(F.struct(*named(key)).alias("key"), F.struct("*").alias("row"))
     return keyed.join(rejected, "key", "left_anti").select("row.*")

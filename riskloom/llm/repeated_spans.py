@@ -18,7 +18,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,11 +79,12 @@ class _Graph:
     def _edge_marks(self, shared_anchors: DataFrame) -> DataFrame:
         """The edges at which a path must stop: those that occur once, and those next to a branching node."""
         edges = self.join_walks(shared_anchors, Walks.edges, "key long, before long, after long").repartition("key")
-        neighbours = [pick(side).alias(f"{pick.__name__}_{side}") for side in ("before", "after") for pick in (F.min, F.max)]
-        graph = edges.groupBy("key").agg(F.count("block").alias("places"), *neighbours)
+        least = [F.min(side).alias(f"min_{side}") for side in ("before", "after")]
+        greatest = [F.max(side).alias(f"max_{side}") for side in ("before", "after")]
+        graph = edges.groupBy("key").agg(F.count("block").alias("places"), *least, *greatest)
         stops = graph.where("places = 1 OR min_before != max_before OR min_after != max_after")
 
-        def branches(side: str, mark: Mark):
+        def branches(side: str, mark: Mark) -> Column:
             is_only_neighbour = (F.col(side) == F.col(f"min_{side}")) & (F.col(side) == F.col(f"max_{side}"))
             return F.when(is_only_neighbour, 0).otherwise(mark.value)
 
@@ -138,7 +139,8 @@ def remove_repeated_spans(
         counts = {"n_words": np.diff(walks.word_offsets), "n_removed": n_removed}
         return {"kept": kept, "has_text": walks.rows["text"].is_valid(), **counts, "others": walks.rows["others"]}
 
-    schema = StructType.fromDDL("kept binary, has_text boolean, n_words long, n_removed long").add(rows.schema["others"])
+    schema = StructType.fromDDL("kept binary, has_text boolean, n_words long, n_removed long")
+    schema.add(rows.schema["others"])
     shortened = graph.join_walks(graph.verified_paths().select("block", "n_words", "starts"), cut, schema)
     text = F.when(F.col("has_text"), F.col("kept").cast("string"))
     fields = [(text if name == "text" else F.col("others")[name]).alias(name) for name in documents.columns]

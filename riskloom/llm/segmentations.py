@@ -52,7 +52,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids = [np.array(pieces, ID_TYPE).tobytes() for pieces in model.processor.encode(_texts(batch), num_threads=1)]
+            encoded = model.processor.encode(_texts(batch), num_threads=1)
+            ids = [np.array(pieces, ID_TYPE).tobytes() for pieces in encoded]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -94,7 +95,8 @@ def sample_segmentations(
         transitions = model.vocabulary.transitions()
         for batch in slices(batches, "text"):
             texts = [model.processor.normalize(text).replace(SPACE_MARK, " ").encode() for text in _texts(batch)]
-            lattice, keys = Lattice(model.vocabulary, transitions, texts, alpha), batch["key"].to_numpy().view(np.uint64)
+            lattice = Lattice(model.vocabulary, transitions, texts, alpha)
+            keys = batch["key"].to_numpy().view(np.uint64)
             draws = [lattice.draw(scramble(keys + np.uint64(number))) for number in range(samples)]
             searches = (Search(lattice, draws, row, key).run() for row, key in enumerate(keys.tolist()))
             found = [(row, rank, *one) for row, some in enumerate(searches) for rank, one in enumerate(some, 1)]

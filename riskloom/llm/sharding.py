@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, named
 from riskloom.llm.skew import with_sum_before
 from riskloom.runtime import checkpoint, local_table
 from riskloom.sources.folders import Folder
@@ -83,8 +83,8 @@ class KdTree:
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Each row, new ones too, as the struct ``document`` beside its ``size`` and ``shard``. Nothing is shuffled."""
-        placed = {"size": stored_size(), "point": self.point, "shard": F.lit(0)}
-        points = documents.select(F.struct("*").alias("document"), *[value.alias(name) for name, value in placed.items()])
+        at_root = {"document": F.struct("*"), "size": stored_size(), "point": self.point, "shard": F.lit(0)}
+        points = documents.select(*named(at_root))
         for splits in self.levels:
             points = _descend(points, splits)
         return points.drop("point")
@@ -106,7 +106,8 @@ def _point(positions: Sequence[Column], lows: Sequence[float | None], highs: Seq
     tie = F.shiftrightunsigned(F.xxhash64("doc_id", stored_size()), 64 - TIE_BITS)
     coordinates = []
     for position, low, high in zip(positions, lows, highs):
-        share = F.lit(0.0) if low == high else F.least(F.greatest((position - low) / (high - low), F.lit(0.0)), F.lit(1.0))
+        share = F.lit(0.0) if low == high else (position - low) / (high - low)
+        share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
         coordinates.append(F.shiftleft((share * ((1 << VALUE_BITS) - 1)).cast("long"), TIE_BITS) + tie)
     return F.array(*coordinates)
 
@@ -182,8 +183,9 @@ def with_slots(assigned: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, tree: KdTree, out: Folder) -> Folder:
-    """Write the documents as Parquet, one folder per shard, in a new version of ``out``. It replaces a ``shard`` column."""
+    """Write the documents as Parquet in a new version of ``out``, one folder per value of a new ``shard`` column."""
     columns = [F.col("document")[name].alias(name) for name in documents.columns if name != "shard"]
+    by_shard = tree.assign(documents).select(*columns, "shard").hint("rebalance", "shard")
     with out.new_version() as version:
-        version.write_parquet("shards", tree.assign(documents).select(*columns, "shard").hint("rebalance", "shard"), ["shard"])
+        version.write_parquet("shards", by_shard, ["shard"])
     return version

@@ -71,7 +71,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     # A text's hash stands in for a missing id, in a range above that of ordinary ids.
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"), F.struct("*").alias("row"))
+    key = F.coalesce(F.col("doc_id").cast("long"), stand_in)
+    keyed = documents.select(key.alias("doc_id"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(keyed.select("doc_id", "row.text"), shingle_words, max_distance)
     firsts = keyed.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.running_totals import RANGES_PER_PARTITION, with_range_number
 from riskloom.runtime import shuffle_partitions
 
 MIN_SALTS = 16
-RANGES_PER_PARTITION = 4
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -36,7 +35,7 @@ def with_sum_before(
     count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     placed = rows.withColumns({"_place": F.coalesce(F.col(order[0]).cast("double"), F.lit(-inf)), "_amount": amount})
     edges = placed.approxQuantile("_place", [step / count for step in range(1, count)], 0.25 / count)
-    ranged = Bucketizer(splits=sorted({-inf, 0.0, *edges, inf}), inputCol="_place", outputCol="_range").transform(placed)
+    ranged = with_range_number(placed, "_place", edges, "_range")
 
     def before(partition: Sequence[str], ordering: Sequence[str]) -> Column:
         so_far = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)

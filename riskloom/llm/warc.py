@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import named
 from riskloom.llm.arrays import SLICE_BYTES, slices
 from riskloom.llm.skew import salted_lookup
 from riskloom.llm.storage import create_file, open_file
@@ -56,7 +57,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with the first id that has its payload. A revisit loses the payload."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = {"payload": payload, "size": F.length(payload), "digest": F.unhex(F.sha1(payload))}
-    rows = pages.select(F.col("page_id").cast("long"), "url", *[value.alias(name) for name, value in described.items()])
+    rows = pages.select(F.col("page_id").cast("long"), "url", *named(described))
     copies = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     firsts = copies.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     planned = salted_lookup(rows, firsts.drop("copies"), "digest", "page_id")
@@ -139,8 +140,10 @@ def salvage_archives(folder: Folder, max_record_bytes: int = MAX_RECORD_BYTES) -
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    listing = folder.spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return listing.load(folder.path).select(F.col("_metadata.file_path").alias("uri")).mapInArrow(read, ENTRIES)
+    # Only the names are selected, so Spark lists the files and deals them out by size without reading them.
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    files = folder.spark.read.load(folder.path, "binaryFile", **options)
+    return files.select(F.col("_metadata.file_path").alias("uri")).mapInArrow(read, ENTRIES)
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
@@ -150,7 +153,8 @@ def quarantine_log(entries: DataFrame) -> DataFrame:
 
 def index_records(entries: DataFrame) -> DataFrame:
     """The responses and revisits without their payloads, with their places, ``page_id`` and ``payload_bytes``."""
-    described = {"page_id": F.col("fields")["warc-page-id"].try_cast("long"), "payload_bytes": F.length("payload").cast("long")}
+    page_id = F.col("fields")["warc-page-id"].try_cast("long")
+    described = {"page_id": page_id, "payload_bytes": F.length("payload").cast("long")}
     records = entries.where(F.col("record_type").isin("response", "revisit"))
     return records.withColumns(described).drop("damage", "fields", "payload")
 

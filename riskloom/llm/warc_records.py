@@ -97,9 +97,11 @@ def _read_plain(source: _Source, offset: int, max_bytes: int) -> Record:
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > max_bytes:
         raise _Damage("unusable content length")
     start, length = offset + len(header) + len(BLANK_LINE), int(fields["content-length"])
-    block = source.read(start, length)
+    # A damaged length can be huge, so a long block is fetched only once its end has been found.
+    block = source.read(start, min(length, READ_BYTES))
     if source.read(start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("record does not end at its length")
+    block += source.read(start + len(block), length - len(block))
     _check_digest(fields.get("warc-block-digest", ""), block)
     return Record(offset, start + length + len(BLANK_LINE) - offset, fields, block)
 

@@ -12,14 +12,19 @@ from riskloom.llm.arrays import ID_TYPE, binary_column, offsets_of, scramble
 KEY_PARTS = 3
 MAX_WORD_BYTES = 8 * KEY_PARTS - 1
 # For each part of a key and each length of a word, the bits that belong to the word.
-PART_MASKS = np.array(
-    [[256 ** min(max(length - 8 * part, 0), 8) - 1 for length in range(MAX_WORD_BYTES + 1)] for part in range(KEY_PARTS)],
-    np.uint64,
-)
+PART_MASKS = (0xFF * np.tri(MAX_WORD_BYTES + 1, k=-1, dtype=np.uint8)).view("<u8").T.copy()
 SLOT_BITS = 23
 ID_BYTES_PER_WORD = 24
 
 
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    padded = np.pad(data, (0, 8 * KEY_PARTS))
+    eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    keys = np.array([eight_bytes_at[8 * part :][starts] & masks[lengths] for part, masks in enumerate(PART_MASKS)])
+    keys[-1] |= lengths.view(np.uint64) << 56
+    return keys
+
+
 class WordCache:
     """Holds about ``capacity`` words in 60 bytes each, and starts afresh when it is full.
 
@@ -48,9 +53,7 @@ class WordCache:
     def ids_of(self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[bytes], Sequence[int]]) -> pa.Array:
         """The ids of the words between ``cuts``, as binary values. ``encode`` sees each distinct unknown word."""
         lengths = np.minimum(np.diff(cuts), MAX_WORD_BYTES)
-        eight_bytes_at = np.ndarray(len(data) + 8 * KEY_PARTS - 7, "<u8", np.pad(data, (0, 8 * KEY_PARTS)), strides=(1,))
-        keys = np.array([eight_bytes_at[8 * part :][cuts[:-1]] & masks[lengths] for part, masks in enumerate(PART_MASKS)])
-        keys[-1] |= lengths.view(np.uint64) << 56
+        keys = _keys(data, cuts[:-1], lengths)
         slots = (scramble(keys[0] ^ scramble(keys[1] ^ keys[2])) >> (64 - SLOT_BITS)).view(np.int64)
 
         entries = self._slots[slots].astype(np.intp)

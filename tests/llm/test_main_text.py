@@ -44,7 +44,8 @@ LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(9)
             id="names-that-only-describe",
         ),
         pytest.param(
-            "<title>t</title><style>p{}</style><script>var t='</p>';</script><p> Fish &amp;\n\t<b>ch</b>ips&#33; &lt;b&gt;"
+            "<title>t</title><style>p{}</style><script>var t='</p>';</script>"
+            "<p> Fish &amp;\n\t<b>ch</b>ips&#33; &lt;b&gt;"
             "<!-- note --><span hidden>x</span><i style='display: none'>y</i><br>next<br> <br>last&nbsp;one</span></b>",
             ["Fish & chips! <b> next", "last one"],
             id="markup",

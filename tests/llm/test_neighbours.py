@@ -1,5 +1,6 @@
 from itertools import product
 from math import inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -35,22 +36,22 @@ def test_the_curve_visits_every_cell_once_in_single_steps(axes, bits):
 
 
 def test_clustered_vectors_of_unequal_length_need_only_narrow_windows(spark, monkeypatch):
-    random, windows = np.random.default_rng(11), []
+    random, search = np.random.default_rng(11), Mock(wraps=neighbours._search_windows)
     vectors = random.normal(size=(60, 24))[random.integers(0, 60, 3000)] + 0.1 * random.normal(size=(3000, 24))
     vectors *= random.uniform(0.95, 1, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
-    search = neighbours._search_windows
-    monkeypatch.setattr(neighbours, "_search_windows", lambda rows, window, *rest: windows.append(window) or search(rows, window, *rest))
+    monkeypatch.setattr(neighbours, "_search_windows", search)
     table = table_of(spark, SCHEMA, enumerate(vectors.tolist()))
     asked = table.where("vec_id % 10 = 0")
     found = nearest_neighbours(table, asked, 10, CurveSearch(block_rows=100, probe_queries=100)).toPandas()
     measured = recall(found, vectors, range(0, 3000, 10), 10)
-    assert measured >= 0.9 and windows[0] < 60
+    assert measured >= 0.9 and search.call_args.args[1] < 60
     assert measure_recall(spark.createDataFrame(found), table, asked, 10) == pytest.approx(measured)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [inf, 1.0]), (None, [9.0, 9.0])]
-    rows = [*unusable, (7, [3.0]), (7, [3.0]), (8, [-1.0, 0.5]), *((n, [1.0, 1.0]) for n in range(10, 40))]
+    unusable = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [inf, 1.0])]
+    copies = [(n, [1.0, 1.0]) for n in range(10, 40)]
+    rows = [*unusable, (None, [9.0, 9.0]), (7, [3.0]), (7, [3.0]), (8, [-1.0, 0.5]), *copies]
     table = table_of(spark, f"{SCHEMA}, score int, place int", [(*row, 0, 0) for row in rows])
     found = sorted(nearest_neighbours(table, table.where("vec_id <= 10 OR vec_id = 39"), 3).collect())
     assert [(query_id, vec_id, score) for query_id, _, vec_id, score in found] == [

@@ -62,7 +62,8 @@ def test_every_id_lies_in_one_piece_whatever_the_layout(odd_docs, odd_rows):
     pieces = pack(odd_docs).collect()
     encoded = zip(odd_rows, encode(row[1] for row in odd_rows))
     expected = Counter((row[0], len(ids), *token) for row, ids in encoded for token in enumerate(ids))
-    assert Counter((p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(ids_of(p.ids), p.start)) == expected
+    found = Counter((p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(ids_of(p.ids), p.start))
+    assert found == expected
     filled = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.length == len(ids_of(piece.ids)) > 0

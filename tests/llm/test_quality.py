@@ -32,7 +32,8 @@ def exact_tail(events: int, trials: int, rate: float) -> float:
 
 
 def test_without_labels_only_the_base_rules_apply(spark, odd_rows):
-    rows = [*odd_rows, document(1, "a b c\n\n \na b c\na b c \n#<x>& a a a a"), document(2, "a a a a"), document(4, "a a a")]
+    texts = ("a b c\n\n \na b c\na b c \n#<x>& a a a a", "a a a a", "a a a")
+    rows = [*odd_rows, *(document(1, text) for text in texts)]
     judged = quality.judge_quality(table_of(spark, DOCUMENT_SCHEMA, rows), table_of(spark, LABEL_SCHEMA, []))
     expected = [(row[0], *counts, not counts[-1]) for row in rows for counts in [base_statistics(row[1])]]
     assert as_multiset(judged.select(*BASE_COLUMNS, "kept").collect()) == as_multiset(expected)
@@ -71,19 +72,22 @@ def test_junk_goes_in_large_pooled_and_unseen_strata_and_clean_documents_stay(sp
     languages = ["en"] * 150 + ["de", "fr", None] * 50 + ["unlabelled"] * 10
     texts = [prose(random, 80) for _ in languages]
     # Every fifth text is deliberately corrupted.
-    rows = [document(n, texts[n].replace(" ", "### ") if n % 5 == 0 else texts[n], lang) for n, lang in enumerate(languages)]
+    stored = [text if n % 5 else text.replace(" ", "### ") for n, text in enumerate(texts)]
+    rows = [document(n, stored[n], lang) for n, lang in enumerate(languages)]
     rows += [rows[0], rows[1], document(None, rows[0][1]), document(None, texts[0]), document(5, texts[5])]
     labels = [(n, int(n % 5 > 0)) for n in range(300)] + [(1, 1), (2, 0), (None, 1), (301, None), (999, 1)]
     kept = quality.keep_good_documents(table_of(spark, DOCUMENT_SCHEMA, rows), table_of(spark, LABEL_SCHEMA, labels))
     assert as_multiset(kept.collect()) == as_multiset(row for row in rows if "###" not in row[1])
-    assert not any(node in kept._jdf.queryExecution().executedPlan().toString() for node in ("Python", "Arrow", "Pandas"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
 
 
 def test_many_strata_are_joined_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(quality, "SMALL_TABLE_ROWS", 1)
     measured = table_of(spark, MEASURED_SCHEMA, [(1, "a", False, 3), (2, "a", False, 4), (3, "b", False, 3)])
     calibration = table_of(spark, "stratum string, level int", [("a", 4), (quality.POOLED, 2)])
-    assert sorted(quality.apply_cutoffs(measured, calibration).select("doc_id", "kept").collect()) == [(1, False), (2, True), (3, True)]
+    verdicts = quality.apply_cutoffs(measured, calibration).select("doc_id", "kept")
+    assert sorted(verdicts.collect()) == [(1, False), (2, True), (3, True)]
 
 
 def test_an_empty_table_gives_no_verdicts(spark, no_docs):

@@ -17,7 +17,8 @@ def kept_words(texts, window: int) -> list[list[str]]:
     documents = [words_of(text) for text in texts]
     windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in documents]
     counts = Counter(found for own in windows for found in own)
-    covered = [{at + step for at, found in enumerate(own) if counts[found] > 1 for step in range(window)} for own in windows]
+    starts = [[at for at, found in enumerate(own) if counts[found] > 1] for own in windows]
+    covered = [{at + step for at in own for step in range(window)} for own in starts]
     return [[word for at, word in enumerate(words) if at not in gone] for words, gone in zip(documents, covered)]
 
 
@@ -36,7 +37,8 @@ def test_odd_rows_lose_just_their_repeated_words_and_keep_their_columns(odd_docs
         for row, kept in zip(odd_rows, kept_words([row[1] for row in odd_rows], 35))
     ]
     rows = result.collect()
-    assert as_multiset((doc[0], words_of(doc.text), *doc[2:], *counts) for doc, *counts in rows) == as_multiset(expected)
+    found = [(doc[0], words_of(doc.text), *doc[2:], *counts) for doc, *counts in rows]
+    assert as_multiset(found) == as_multiset(expected)
     assert all(tuple(row.document) in odd_rows for row in rows if row.n_removed == 0)
     assert result.select("document.*").columns == odd_docs.columns
 
@@ -80,9 +82,10 @@ def test_an_empty_table_gives_no_rows(no_docs):
 
 def test_the_named_job_matches_brute_force_and_shuffles_texts_and_edges_once(spark, small_dir):
     documents = pd.read_parquet(small_dir / "documents.parquet")
+    sizes = [len(words_of(text)) for text in documents.text]
     expected = [
-        (doc_id, len(words_of(text)), len(words_of(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, text, kept in zip(documents.doc_id, documents.text, kept_words(documents.text, 35))
+        (doc_id, size, size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, size, kept in zip(documents.doc_id, sizes, kept_words(documents.text, 35))
     ]
     result = queries.repeated_passage_removal(spark, str(small_dir))
     assert as_multiset(result.collect()) == as_multiset(expected)

@@ -36,7 +36,8 @@ def vocabulary(model) -> Vocabulary:
 def all_segmentations(model, vocabulary, text: str) -> dict[tuple[int, ...], float]:
     def ways(rest: str) -> list[tuple[int, ...]]:
         heads = [(model.piece_to_id(rest[:size]), rest[size:]) for size in range(1, len(rest) + 1)]
-        return [(piece, *more) for piece, tail in heads if piece != model.unk_id() for more in ways(tail)] if rest else [()]
+        known = [(piece, tail) for piece, tail in heads if piece != model.unk_id()]
+        return [(piece, *more) for piece, tail in known for more in ways(tail)] if rest else [()]
 
     weights = {way: exp(ALPHA * vocabulary.log_probabilities[list(way)].sum()) for way in ways(model.normalize(text))}
     return {way: weight / sum(weights.values()) for way, weight in weights.items()}
@@ -67,7 +68,8 @@ def test_samples_follow_sampling_without_replacement_and_inclusion_scores_are_un
     found, estimates = searches(vocabulary, "on it", 3, trials), Counter()
     for rank, chances in enumerate(expected):
         seen = Counter(tuple(some[rank].pieces) for some in found)
-        assert sum((seen[way] - trials * chance) ** 2 / (trials * chance) for way, chance in chances.items()) < 3 * len(exact)
+        chi_square = sum((seen[way] - trials * chance) ** 2 / (trials * chance) for way, chance in chances.items())
+        assert chi_square < 3 * len(exact)
     for one in (one for some in found for one in some):
         estimates[tuple(one.pieces)] += exp(one.log_probability - one.log_inclusion) / trials
     assert dict(estimates) == pytest.approx(exact, abs=0.008)

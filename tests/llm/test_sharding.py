@@ -14,7 +14,10 @@ from tests.support import table_of
 def test_every_cut_is_the_weighted_median_of_the_widest_axis(spark, monkeypatch):
     monkeypatch.setattr(sharding, "HISTOGRAM_ROWS", 64)
     documents = spark.range(1500).selectExpr(
-        "id AS doc_id", "repeat('é', int(id * id % 97)) AS text", "if(id % 3 = 0, 'hot', string(id % 7)) AS source", "sin(id) AS x"
+        "id AS doc_id",
+        "repeat('é', int(id * id % 97)) AS text",
+        "if(id % 3 = 0, 'hot', string(id % 7)) AS source",
+        "sin(id) AS x",
     )
     tree = fit_kd_tree(documents, ["source", "x"], n_shards=5)
     rows = tree.assign(documents.withColumn("at", tree.point)).select("document.at", "size", "shard").collect()
@@ -53,7 +56,8 @@ def test_tables_with_fewer_rows_than_shards_are_placed(spark, values):
 def test_the_named_job_fills_forty_shards_evenly(spark, data_root):
     shards = queries.document_shards(spark, str(data_root / "sf0.01")).toPandas()
     rows = shards.merge(pd.read_parquet(data_root / "sf0.01/documents.parquet"), how="outer", validate="1:1")
-    assert list(zip(rows["size"], rows.text_crc32)) == [(len(text) + 16, zlib.crc32(text)) for text in rows.text.str.encode("utf-8")]
+    expected = [(len(text) + 16, zlib.crc32(text)) for text in rows.text.str.encode("utf-8")]
+    assert list(zip(rows["size"], rows.text_crc32)) == expected
     sizes = rows.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(40)) and (sizes - sizes.mean()).abs().max() < rows["size"].max()
     assert (rows.slot == rows.groupby("shard").doc_id.rank() - 1).all()

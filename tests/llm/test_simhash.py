@@ -33,7 +33,8 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def by_all_pairs(codes: dict[int, int], radius: int) -> dict:
-    return smallest_reachable(codes, ((a, b) for a in codes for b in codes if (codes[a] ^ codes[b]).bit_count() <= radius))
+    links = ((a, b) for a in codes for b in codes if (codes[a] ^ codes[b]).bit_count() <= radius)
+    return smallest_reachable(codes, links)
 
 
 def signed(code: int) -> int:
@@ -54,12 +55,15 @@ def test_gray_rank_orders_codes_so_that_neighbours_differ_in_one_bit(spark):
 def test_each_bit_of_a_code_is_held_by_exactly_one_node_above_it():
     codes = np.sort(np.random.default_rng(12).integers(0, 1 << 20, 500)) | 5 << 40
     tree, below = GrayTree(codes), np.arange(500)
-    masks, patterns = ([level[below // FANOUT**n] for n, level in enumerate(part)] for part in (tree.masks, tree.patterns))
+    masks = [level[below // FANOUT**height] for height, level in enumerate(tree.masks)]
+    patterns = [level[below // FANOUT**height] for height, level in enumerate(tree.patterns)]
     assert (sum(masks) == -1).all() and (np.bitwise_or.reduce(masks) == -1).all() and (sum(patterns) == codes).all()
     assert tree.patterns[-1][0] == 5 << 40
 
 
-@pytest.mark.parametrize(("radius", "segment_codes", "codes_per_front"), [(4, 40, 1024), (4, 4096, 0), (0, 40, 1024), (7, 64, 1024)])
+@pytest.mark.parametrize(
+    ("radius", "segment_codes", "codes_per_front"), [(4, 40, 1024), (4, 4096, 0), (0, 40, 1024), (7, 64, 0)]
+)
 def test_the_index_loses_no_link_in_crowds_and_chains(spark, radius, segment_codes, codes_per_front):
     random = Random(13)
 

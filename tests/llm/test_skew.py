@@ -16,7 +16,8 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark):
 
 
 def test_sums_before_a_row_span_ranges_and_groups(spark):
-    rows = spark.range(2000).selectExpr("if(id = 0, NULL, id * 7919 % 2003) AS place", "int(id % 10 = 0) AS part", "id % 5 AS n")
+    columns = "if(id = 0, NULL, id * 7919 % 2003) AS place", "int(id % 10 = 0) AS part", "id % 5 AS n"
+    rows = spark.range(2000).selectExpr(*columns)
     with session_settings(spark, UNADAPTED):
         summed = with_sum_before(rows, "before", F.col("n"), ["place"], ["part"])
         found = summed.withColumn("task", F.spark_partition_id()).toPandas().sort_values("place", na_position="first")

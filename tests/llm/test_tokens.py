@@ -1,7 +1,6 @@
 import json
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings

@@ -19,8 +19,8 @@ BLOCKS = [prose(Random(number), 40 * number).encode() + b"\r\n\r\nWARC/1.1\r\n"
 
 
 def records_of(blocks, compress: bool) -> list[bytes]:
-    fields = {"WARC-Type": "resource", "WARC-Date": "2024-01-01T00:00:00Z"}
-    return [encode_record({**fields, "WARC-Record-ID": f"<urn:n:{n}>"}, block, compress) for n, block in enumerate(blocks)]
+    fields = {"WARC-Type": "resource", "WARC-Date": "2024-01-01T00:00:00Z", "WARC-Record-ID": "<urn:example:1>"}
+    return [encode_record(fields, block, compress) for block in blocks]
 
 
 def read(archive: bytes, max_record_bytes: int = 1 << 24) -> list[Record | Gap]:
@@ -34,7 +34,8 @@ def test_only_the_damaged_record_is_lost_and_its_bytes_are_logged(compress, dama
     for victim in list(range(len(BLOCKS))) * 10:
         records = records_of(BLOCKS, compress)
         record = records[victim]
-        place = random.randrange(20, len(record) - 12) if compress else len(record) - random.randint(1, len(BLOCKS[victim]))
+        checked = range(20, len(record) - 12) if compress else range(len(record) - len(BLOCKS[victim]), len(record))
+        place = random.choice(checked)
         rest = {
             "flip": bytes([record[place] ^ 0x55]) + record[place + 1 :],
             "cut": record[place + 3 :],
@@ -44,7 +45,8 @@ def test_only_the_damaged_record_is_lost_and_its_bytes_are_logged(compress, dama
         records[victim] = record[:place] + rest[damage]
         entries = read(b"".join(records))
         assert [entry.block for entry in entries if isinstance(entry, Record)] == BLOCKS[:victim] + BLOCKS[victim + 1 :]
-        assert [entry[:2] for entry in entries] == list(zip(accumulate(map(len, records), initial=0), map(len, records)))
+        lengths = list(map(len, records))
+        assert [entry[:2] for entry in entries] == list(zip(accumulate(lengths, initial=0), lengths))
 
 
 @pytest.mark.parametrize(
@@ -82,8 +84,8 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, out, compress)
     resolved = warc.resolve_revisits(warc.index_records(entries))
     expected = []
     for page_id, _, html in pages:
-        payload, revisits = (html or "").encode(), page_id in (9, None)
-        expected.append((page_id, len(payload), sha1_base32(payload), *(("revisit", 4) if revisits else ("response", None))))
+        payload, kind = (html or "").encode(), ("revisit", 4) if page_id in (9, None) else ("response", None)
+        expected.append((page_id, len(payload), sha1_base32(payload), *kind))
     found = resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
     assert as_multiset(found) == as_multiset(expected)
     stored = entries.where("payload IS NOT NULL").collect()
@@ -110,7 +112,8 @@ def test_an_empty_table_gives_no_records(spark, out):
 
 def test_the_named_job_writes_standard_gzip_and_describes_every_page(spark, small_dir, out):
     pages = pd.read_parquet(small_dir / "pages.parquet")
-    expected = [(n, len(html.encode()), sha1_base32(html.encode()), "response", None) for n, html in zip(pages.page_id, pages.html)]
+    payloads = zip(pages.page_id, pages.html.str.encode("utf-8"))
+    expected = [(page_id, len(payload), sha1_base32(payload), "response", None) for page_id, payload in payloads]
     assert as_multiset(queries.archived_pages(spark, str(small_dir), out.path).collect()) == as_multiset(expected)
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out.current().path).glob("part-*.warc.gz"))
     assert plain.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == len(pages)
