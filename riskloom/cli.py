@@ -150,7 +150,8 @@ def learn_calibration(spark: SparkSession, args: Arguments, out: Folder) -> Publ
 
 def calibrate(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Apply a saved calibration to logged scores, with or without labels."""
-    return out.publish("scores", logged.calibrate(spark.read.parquet(args.predictions), Folder(spark, args.calibration)))
+    scored = spark.read.parquet(args.predictions)
+    return out.publish("scores", logged.calibrate(scored, Folder(spark, args.calibration)))
 
 
 def diagnose_logged(spark: SparkSession, args: Arguments, out: Folder) -> Published:

@@ -15,7 +15,7 @@ MIN_SHARE = 0.0001
 
 
 def quantile_edges(train: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list]:
-    """Edge ``k`` of a column is the ``ceil(k * n / bins)``-th smallest of its ``n`` values; without values it has none."""
+    """Edge ``k`` of a column is the ``ceil(k * n / bins)``-th smallest of its ``n`` values, if it has any."""
     ranks = {f"edge_{k}": F.expr(f"({k} * n - 1) div {bins}") for k in range(1, bins)}
     found = values_at_ranks(long_form(train, columns), ["feature"], ranks).select("feature", F.array(*ranks))
     return {name: [] for name in columns} | dict(found.collect())

@@ -26,7 +26,7 @@ def _shuffled(rows: DataFrame, key: str, repeats: int, seed: int, name: str) ->
 
 
 def pair_with_donors(rows: DataFrame, key: str, repeats: int, seed: int = SEED) -> DataFrame:
-    """For each ``repeat``, a uniformly random one-to-one pairing of every ``row`` with a ``donor`` row. Keys are unique."""
+    """For each ``repeat``, a random one-to-one pairing of every ``row`` with a ``donor`` row. Keys are unique."""
     own, donors = (_shuffled(rows, key, repeats, seed, name) for name in ("row", "donor"))
     return own.join(donors, ["repeat", "place"]).drop("place")
 

@@ -34,7 +34,7 @@ def daily_counts(records: DataFrame, spec: TableSpec, learned: Fences) -> DataFr
 
 
 def daily_report(counts: DataFrame, spec: TableSpec, known_codes: DataFrame) -> DataFrame:
-    """From :func:`daily_counts`, one row per day and feature. ``known_codes`` has a row per ``feature`` and ``value``."""
+    """From :func:`daily_counts`, one row per day and feature. ``known_codes`` has ``feature`` and ``value``."""
     known = known_codes.select("feature", "value", F.lit(True).alias("is_known"))
     value, count = F.col("value"), F.col("count")
     stands_out = F.when(F.col("feature").isin(*spec.numeric), value == 1).otherwise(F.col("is_known").isNull())

@@ -70,11 +70,10 @@ def apply_corrections(scored: DataFrame, corrections: DataFrame, by: Sequence[st
     stretches = pin(_stretches(corrections, by))
     edges = stretches.approxQuantile("high", [step / LOOKUP_RANGES for step in range(LOOKUP_RANGES)], 0.001)
     spanned = with_range_number(with_range_number(stretches, "start", edges, "first"), "stop", edges, "last")
-    lookup = spanned.select(
-        *by, F.explode(F.sequence("first", "last")).alias("range_no"), F.struct(*stretches.drop(*by).columns).alias("at")
-    )
+    stretch = F.struct(*stretches.drop(*by).columns).alias("at")
+    lookup = spanned.select(*by, F.explode(F.sequence("first", "last")).alias("range_no"), stretch)
     placed = attach(with_range_number(scored.where(has_score()), "y_prob", edges), lookup, [*by, "range_no"])
     score, at = F.col("y_prob"), F.col("at")
     sloped = F.least(at.rate + (at.next_rate - at.rate) * ((score - at.high) / (at.stop - at.high)), at.next_rate)
-    calibrated = F.when(score <= at.high, at.rate).otherwise(sloped)
-    return placed.where((score >= at.start) & (score < at.stop)).select(*scored.columns, calibrated.alias("calibrated_prob"))
+    calibrated = F.when(score <= at.high, at.rate).otherwise(sloped).alias("calibrated_prob")
+    return placed.where((score >= at.start) & (score < at.stop)).select(*scored.columns, calibrated)

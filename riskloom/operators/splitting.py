@@ -228,8 +228,8 @@ def require_alignment(table: DataFrame, splits: DataFrame, spec: TableSpec) -> N
 
 def require_one_split_per_key(splits: DataFrame, spec: TableSpec) -> None:
     """:func:`require_alignment` for a split just drawn row by row from the table, which needs no join."""
-    key = column(spec.id)
-    per_key = splits.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(F.col("split").isin(*SPLITS)).alias("named"))
+    key, is_named = column(spec.id), F.col("split").isin(*SPLITS)
+    per_key = splits.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(is_named).alias("named"))
     violations = {
         "null_ids": F.sum(F.when(key.isNull(), F.col("rows"))),
         "repeated_ids": F.count_if(key.isNotNull() & (F.col("rows") > 1)),

@@ -11,7 +11,7 @@ from riskloom.runtime import checkpoint
 
 
 class ValueCounts(NamedTuple):
-    """The ``copies`` of each ``value`` of each ``feature`` in each class ``y_true``, beside the table that they count."""
+    """The ``copies`` of each ``value`` of each ``feature`` in each class ``y_true``, beside the counted table."""
 
     table: DataFrame
     counts: DataFrame

@@ -81,7 +81,7 @@ def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
             "most_skewed": records(skewed.orderBy("feature_rank")),
         }
         folder.write_document("findings.json", document)
-        folder.write_json("findings", findings.select("section", F.struct("item", "value", "item_rank").alias("finding")))
+        folder.write_json("findings", findings.selectExpr("section", "struct(item, value, item_rank) AS finding"))
     return Published(folder, findings)
 
 

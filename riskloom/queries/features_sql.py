@@ -85,12 +85,14 @@ WITH cells AS (
 ), shares AS (
     SELECT part, feature, bin, count(*) AS n, n / sum(n) OVER (PARTITION BY part, feature) AS share
     FROM (
-        SELECT part, feature, if(x IS NULL OR feature IN {ACCOUNTS.codes}, x, coalesce(len([e FOR e IN edges IF e < x]), 0)) AS bin
+        SELECT part, feature,
+            if(x IS NULL OR feature IN {ACCOUNTS.codes}, x, coalesce(len([e FOR e IN edges IF e < x]), 0)) AS bin
         FROM cells LEFT JOIN edges USING (feature)
     ) GROUP BY part, feature, bin
 ), compared AS (
     SELECT m.part, feature, sum(n) FILTER (s.part = m.part) AS n,
-        greatest(max(share) FILTER (s.part = m.part), 0.0001) AS a, greatest(max(share) FILTER (s.part = 'train'), 0.0001) AS e
+        greatest(max(share) FILTER (s.part = m.part), 0.0001) AS a,
+        greatest(max(share) FILTER (s.part = 'train'), 0.0001) AS e
     FROM (SELECT DISTINCT part FROM shares WHERE part != 'train') m JOIN shares s ON s.part IN (m.part, 'train')
     GROUP BY m.part, feature, bin
 )

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from riskloom import cli
+from riskloom.models.catalog import Lock
 from tests.support import QUICK_LEARNERS
 
 TABLE_OPTIONS = {
@@ -62,10 +63,10 @@ def test_stages_run_alone_and_hand_over_to_refitting_and_scoring(odd_dir, tmp_pa
     assert (out / "scored").read_parquet("table").count() > 0
 
 
-def test_a_refreshed_split_is_compared_and_tuned_and_its_model_scores_a_streams_table(odd_dir, tmp_path, out, monkeypatch):
+def test_a_refresh_feeds_comparing_tuning_and_the_scoring_of_a_streams_table(odd_dir, tmp_path, out, monkeypatch):
     monkeypatch.setattr(cli, "compare_families", partial(cli.compare_families, learners=[TREES]))
     (tmp_path / "search.json").write_text(json.dumps({TREES.family: [asdict(TREES)]}))
-    (tmp_path / "lock.json").write_text(json.dumps({"model_name": TREES.family, "settings": asdict(TREES), "threshold": 0.5}))
+    (tmp_path / "lock.json").write_text(json.dumps(Lock(TREES, 0.5).to_document()))
     run(cli.retrain, odd_dir, out / "refresh", f"--lock={tmp_path}/lock.json")
     refreshed = (out / "refresh").current()
     tables = f"--accounts={refreshed.path}/accounts", f"--splits={refreshed.path}/splits"
@@ -77,7 +78,8 @@ def test_a_refreshed_split_is_compared_and_tuned_and_its_model_scores_a_streams_
 
     run(cli.stream_latest, odd_dir, out / "latest")
     run(cli.score, odd_dir, out / "scored", f"--model={refreshed.path}/final", f"--records={out.path}/latest")
-    assert (out / "scored").current().read_parquet("scores").count() == (out / "latest/table").current().read_parquet("").count()
+    n_accounts = (out / "latest/table").current().read_parquet("").count()
+    assert (out / "scored").current().read_parquet("scores").count() == n_accounts
 
 
 def test_a_learned_calibration_is_applied(odd_dir, out):

@@ -40,9 +40,10 @@ def test_recalibration_is_each_runs_least_squares_isotonic_fit(spark, odd_dir, m
 
 
 def test_a_saved_correction_applies_without_labels(spark, out):
-    rows = [(1, n, "validation", label, score) for n, (label, score) in enumerate([(0, 0.2), (1, 0.4), (0, 0.6), (1, 0.8)])]
-    logged.learn_calibration(table_of(spark, "run_id int, id int, split string, y_true int, y_prob double", rows), out)
-    unlabelled = table_of(spark, "run_id int, y_prob double", [(1, 0.0), (1, 0.3), (1, 0.5), (1, 1.0), (1, None), (2, 0.5)])
+    rows = [(1, "validation", label, score) for label, score in [(0, 0.2), (1, 0.4), (0, 0.6), (1, 0.8)]]
+    logged.learn_calibration(table_of(spark, "run_id int, split string, y_true int, y_prob double", rows), out)
+    scores = [(1, 0.0), (1, 0.3), (1, 0.5), (1, 1.0), (1, None), (2, 0.5)]
+    unlabelled = table_of(spark, "run_id int, y_prob double", scores)
     assert_rows(logged.calibrate(unlabelled, out), [(1, 0.0, 0.0), (1, 0.3, 0.25), (1, 0.5, 0.5), (1, 1.0, 1.0)])
 
 
@@ -52,11 +53,13 @@ def test_every_repeat_is_another_permutation_whatever_the_layout(spark):
     table = pairs.toPandas().pivot(index="own", columns="repeat", values="donor")
     assert all(sorted(table[repeat]) == list(table.index) == list(range(500)) for repeat in (1, 2, 3))
     assert np.abs(table.reset_index().corr() - np.eye(4)).max(axis=None) < 0.15
-    assert_rows(pair_with_donors(rows.repartition(5), "key", 3).select("repeat", "row.key", "donor.key"), pairs.collect())
+    again = pair_with_donors(rows.repartition(5), "key", 3)
+    assert_rows(again.select("repeat", "row.key", "donor.key"), pairs.collect())
 
 
 def test_importance_is_the_mean_drop_in_average_precision(spark):
-    rows = spark.range(200).selectExpr("id AS key", "int(sin(id) > 0.4) AS y_true", "sin(id) AS amount", "cos(7 * id) AS noise", "1 AS grade")
+    features = "sin(id) AS amount", "cos(7 * id) AS noise", "1 AS grade"
+    rows = spark.range(200).selectExpr("id AS key", "int(sin(id) > 0.4) AS y_true", *features)
     formula = "0.5 + 0.3 * amount + 0.1 * noise + 0.05 * grade"
     found = permutation_importance(rows, SPEC, lambda table: table.withColumn("y_prob", F.expr(formula)), repeats=3)
 
@@ -65,7 +68,7 @@ def test_importance_is_the_mean_drop_in_average_precision(spark):
         return float((hits.cumsum() / np.arange(1, 201))[hits == 1].mean())
 
     frame = rows.toPandas()
-    donors = pair_with_donors(rows, "key", 3).selectExpr("repeat", "row.key AS own", "donor.key").toPandas().sort_values("own")
+    donors = pair_with_donors(rows, "key", 3).orderBy("row.key").select("repeat", "donor.key").toPandas()
     base, expected = average_precision(frame), []
     for rank, name in enumerate(SPEC.features, 1):
         shuffles = (frame.assign(**{name: frame[name].to_numpy()[part.key]}) for _, part in donors.groupby("repeat"))
@@ -82,13 +85,14 @@ def test_drift_is_zero_for_equal_distributions_and_null_without_train_rows(spark
     moved = {"amount": emptied + math.log(2) / 2, "noise": emptied + math.log(2) / 2, "grade": 2 * emptied}
     expected = [*(("same", name, 2, 0.0) for name in moved), *(("moved", name, 2, psi) for name, psi in moved.items())]
     assert_rows(population_stability(train, records, SPEC, ["month"]), expected)
-    assert_rows(population_stability(train.limit(0), train, SPEC, ["month"]), [("same", name, 2, None) for name in moved])
+    undefined = [("same", name, 2, None) for name in moved]
+    assert_rows(population_stability(train.limit(0), train, SPEC, ["month"]), undefined)
 
 
 @pytest.mark.parametrize(("n_new", "sizes"), [(100, {"train": 60, "validation": 20, "test": 20}), (0, {})])
 def test_extending_a_split_moves_no_row(spark, n_new, sizes):
     table = spark.range(2 + n_new).selectExpr("id AS key", "id % 2 AS label")
-    saved = table_of(spark, "key bigint, y_true bigint, split string", [(0, 1, "test"), (1, 1, "train"), (-1, 0, "test")])
+    saved = table_of(spark, "key long, y_true long, split string", [(0, 1, "test"), (1, 1, "train"), (-1, 0, "test")])
     extended = extend_split(table, saved, SPEC)
     assert_rows(extended.where("NOT is_new"), [(0, 0, False, "test"), (1, 1, False, "train")])
     assert Counter(row.split for row in extended.where("is_new").collect()) == sizes

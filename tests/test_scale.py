@@ -79,7 +79,8 @@ def test_whole_jobs_read_their_table_a_few_times(spark, accounts, odd_dir, out):
 def test_a_code_column_may_have_any_number_of_values_where_nothing_is_encoded(spark, out):
     size = max(runtime.SMALL_TABLE_ROWS, MAX_INDICATORS) + 10
     spec = TableSpec("id", "label", ("amount",), ("grade",), documented_codes={"grade": (1, 2)})
-    table = spark.range(size + 2).selectExpr("id", "id % 2 AS label", "id % 7 AS amount", f"if(id < {size}, id, 5) AS grade")
+    grade = f"if(id < {size}, id, 5) AS grade"
+    table = spark.range(size + 2).selectExpr("id", "id % 2 AS label", "id % 7 AS amount", grade)
     findings = explore(table, spec, out / "explore").table
     assert findings.where("section = 'unexpected_code'").count() == size - 2
 

@@ -101,7 +101,7 @@ def test_the_latest_version_is_the_whole_table_as_plain_parquet(spark, odd_dir,
     assert sorted(zip(stored.id, stored.record_id)) == list(expected.items())
 
 
-def test_segment_counts_are_stored_whole_and_batches_do_not_read_the_accounts(spark, accounts, odd_dir, out, monkeypatch):
+def test_segment_counts_are_whole_and_no_batch_reads_the_accounts(spark, accounts, odd_dir, out, monkeypatch):
     monkeypatch.setattr(monitors, "KEYS_PER_BUCKET", 300)
     counted, reads = count_reads(accounts)
     logged = stream_table(spark, str(odd_dir / STREAMED[1]), PREDICTION_SCHEMA, files_per_batch=1)

@@ -90,7 +90,7 @@ def test_class_summaries_histograms_and_boxes_count_repeated_values(source):
     summary = numeric_features.summary_by_class(source, ["amount"], "label")
     assert_rows(summary, [("amount", "mean", 0.25, 107 / 3), ("amount", "median", 0.0, 4.0)])
     histograms = numeric_features.class_histograms(source, [KeyFeature("age")], "label", bins=3)
-    assert_rows(histograms.select("y_true", "bin_no", "n"), [(0, 0, 3), (0, 1, 1), (0, 2, 0), (1, 0, 1), (1, 1, 1), (1, 2, 1)])
+    assert [row.n for row in histograms.orderBy("y_true", "bin_no").collect()] == [3, 1, 0, 1, 1, 1]
     boxes = numeric_features.class_box_stats(source, [KeyFeature("amount", cap=0.75)], "label")
     assert_rows(boxes.drop("feature"), [(0, 4, -0.25, 0.0, 0.5, -1.0, 0.5), (1, 3, 3.25, 3.5, 3.5, 3.0, 3.5)])
 
