@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, log
+from math import cbrt, ceil, log
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.training import Fit, Learner, TrainingSet, describe_estimator
 
-# A first attempt plants this many trees divided by the learning rate, and each further one GROWTH times as many.
-FIRST_REACH = 2.5
-GROWTH = 3
+# More rows and smaller steps support more trees. A first attempt plans REACH times the cube root of the rows over the
+# learning rate, and each further one GROWTH times as many. The plan affects the time taken, never the model.
+REACH = 0.13
+GROWTH = 2
 
 
 def _scores(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
@@ -73,7 +74,7 @@ class BoostedTrees(Learner):
             maxBins=self.max_bins,
             seed=data.seed,
         )
-        planned, stop = ceil(FIRST_REACH / self.learning_rate), None
+        planned, stop = self.patience + ceil(REACH * cbrt(data.n_rows) / self.learning_rate), None
         while stop is None:
             model = estimator.setMaxIter(min(planned, self.max_iterations)).fit(data.fitted_rows)
             holdout = _scores(model, data.held_out_rows)
