@@ -14,6 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +60,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def _matrix(rows: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids, and vectors as doubles. Shorter vectors are filled up with zeros."""
-    vectors = pa.chunked_array([rows["embedding"]]).combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    lengths, matrix = pc.list_value_length(rows["embedding"]).to_numpy(), np.zeros((rows.num_rows, width))
+    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["embedding"]).to_numpy()
     return rows["vec_id"].to_numpy(), matrix
 
 
