@@ -26,7 +26,8 @@ def _progress(model: MultilayerPerceptronClassificationModel, data: TrainingSet)
 class Network(Learner):
     """An unweighted network that keeps the first epoch with the best held-out accuracy.
 
-    An epoch is ``steps_per_epoch`` L-BFGS steps over all fitted rows, from the weights of the epoch before.
+    An epoch is ``steps_per_epoch`` L-BFGS steps over all fitted rows, from the weights of the epoch before. The first
+    is longer: accuracy peaks well before the ranking is good, and a half-trained state must not become the best.
     """
 
     hidden_layers: tuple[int, ...] = (64, 32)
@@ -34,7 +35,8 @@ class Network(Learner):
     learning_rate: float = 1e-3
     batch_size: int = 256
     max_epochs: int = 200
-    steps_per_epoch: int = 5
+    first_epoch_steps: int = 20
+    steps_per_epoch: int = 3
     patience: int = 10
     tolerance: float = 1e-4
 
@@ -44,8 +46,8 @@ class Network(Learner):
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "hidden_layers", tuple(self.hidden_layers))
-        counts = (*self.hidden_layers, self.batch_size, self.max_epochs, self.steps_per_epoch, self.patience)
-        if min(self.learning_rate, *counts) <= 0 or self.l2 < 0:
+        counts = (self.batch_size, self.max_epochs, self.first_epoch_steps, self.steps_per_epoch, self.patience)
+        if min(self.learning_rate, *self.hidden_layers, *counts) <= 0 or self.l2 < 0:
             raise ValueError(f"Settings must be positive: {self}")
 
     def replaced(self) -> dict[str, str]:
@@ -53,12 +55,12 @@ class Network(Learner):
             "activation": "sigmoid hidden layers instead of ReLU",
             "l2": "nothing: only early stopping limits the weights",
             "learning_rate": "the line search of L-BFGS",
-            "batch_size": f"all fitted rows, with {self.steps_per_epoch} steps to an epoch",
+            "batch_size": f"all rows, in epochs of {self.steps_per_epoch} steps ({self.first_epoch_steps} at first)",
         }
 
     def fit(self, data: TrainingSet) -> Fit:
         layers = [data.n_features, *self.hidden_layers, 2]
-        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.steps_per_epoch, seed=data.seed)
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.first_epoch_steps, seed=data.seed)
         description, rows = describe_estimator(estimator), data.fitted_rows
         losses: list[float] = []
         accuracies: list[float] = []
@@ -69,7 +71,7 @@ class Network(Learner):
                 best = model
             losses.append(loss)
             accuracies.append(accuracy)
-            estimator.setInitialWeights(model.weights)
+            estimator.setInitialWeights(model.weights).setMaxIter(self.steps_per_epoch)
         return Fit(best, description, {"train_loss": losses, "holdout_accuracy": accuracies})
 
     def should_stop(self, accuracies: Sequence[float]) -> bool:

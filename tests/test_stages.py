@@ -25,7 +25,7 @@ from riskloom.sources.folders import FINISHED_MARKER, Folder, MissingOutput
 from tests.support import QUICK_LEARNERS, assert_rows, assert_same_scores
 
 _, TREES, NETWORK = QUICK_LEARNERS
-SEARCHED = (replace(TREES, max_iterations=1, max_leaves=2), TREES, NETWORK, replace(NETWORK, steps_per_epoch=1))
+SEARCHED = (replace(TREES, max_iterations=1, max_leaves=2), TREES, NETWORK, replace(NETWORK, first_epoch_steps=1))
 
 
 @pytest.fixture(scope="module")
