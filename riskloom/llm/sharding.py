@@ -29,6 +29,7 @@ TIE_BITS = 40
 MAX_SHARDS = 1 << 20
 HISTOGRAM_ROWS = 1 << 15
 MIN_CELLS = 4
+POINTS_PER_TASK = 1_000_000
 
 
 class Split(NamedTuple):
@@ -67,10 +68,19 @@ def stored_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
 
 
+def _beside(points: DataFrame, nodes: Sequence[dict], columns: str) -> DataFrame:
+    """Put some numbers of each node beside its points. There are at most ``MAX_SHARDS`` nodes; one needs no join."""
+    table = local_table(points.sparkSession, nodes, f"shard int, {columns}")
+    if len(nodes) != 1:
+        return points.join(F.broadcast(table), "shard", "left")
+    inside = F.col("shard") == nodes[0]["shard"]
+    return points.withColumns({name: F.when(inside, nodes[0][name]).cast(kind) for name, kind in table.dtypes[1:]})
+
+
 def _descend(points: DataFrame, splits: Sequence[Split]) -> DataFrame:
-    table = local_table(points.sparkSession, map(Split._asdict, splits), "shard int, axis int, cut long, right int")
     child = F.when(F.col("point")[F.col("axis")] > F.col("cut"), F.col("right")).otherwise(F.col("shard"))
-    return points.join(F.broadcast(table), "shard", "left").withColumn("shard", child).select(*points.columns)
+    rows = _beside(points, [split._asdict() for split in splits], "axis int, cut long, right int")
+    return rows.withColumn("shard", child).select(*points.columns)
 
 
 @dataclass(frozen=True)
@@ -117,10 +127,9 @@ def _weighted_medians(points: DataFrame, searches: dict[int, _Search]) -> dict[i
     cuts: dict[int, int] = {}
     while open_searches := [search for shard, search in searches.items() if shard not in cuts]:
         cells = max(MIN_CELLS, HISTOGRAM_ROWS // len(open_searches))
-        bounds = local_table(points.sparkSession, map(vars, open_searches), "shard int, axis int, low long, high long")
         coordinate = F.col("point")[F.col("axis")]
         histogram = (
-            points.join(F.broadcast(bounds), "shard")
+            _beside(points, list(map(vars, open_searches)), "axis int, low long, high long")
             .where(coordinate.between(F.col("low"), F.col("high")))
             .groupBy("shard", F.expr(f"(point[axis] - low) div ((high - low) div {cells} + 1)").alias("cell"))
             .agg(F.sum("size").alias("size"), F.min(coordinate).alias("low"), F.max(coordinate).alias("high"))
@@ -160,16 +169,18 @@ def fit_kd_tree(
         raise ValueError("Give at least one dimension, and either target_bytes or n_shards")
     positions = _positions(documents, dimensions)
     extremes = [F.array(*map(pick, positions)) for pick in (F.min, F.max)]
-    total, lows, highs = documents.agg(F.sum(stored_size()), *extremes).first()
+    n_rows, total, lows, highs = documents.agg(F.count("*"), F.sum(stored_size()), *extremes).first()
     n_shards = ceil((total or 1) / target_bytes) if n_shards is None else n_shards
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be between 1 and {MAX_SHARDS}")
 
     point = _point(positions, lows, highs)
     points = documents.select(F.lit(0).alias("shard"), stored_size().alias("size"), point.alias("point"))
+    # Points are far smaller than documents, so the passes over them need far fewer tasks.
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / POINTS_PER_TASK))
     leaves, levels = {0: n_shards}, []
     for _ in range((n_shards - 1).bit_length()):
-        points = checkpoint(points)
+        points = checkpoint(points).coalesce(tasks)
         levels.append(_split_level(points, leaves, len(positions)))
         for shard, _, _, right in levels[-1]:
             leaves[right], leaves[shard] = shard + leaves[shard] - right, right - shard
