@@ -119,9 +119,15 @@ def error_summary(counts: DataFrame, by: Sequence[str], segment: str) -> DataFra
     return totals.join(worst, list(by), "left")
 
 
-def mistakes(outcomes: DataFrame, error_type: str) -> DataFrame:
-    """The false positives (``FP``) or the false negatives (``FN``), with repeated rows once."""
-    return outcomes.where(F.col("error_type") == error_type).distinct()
+def mistakes(outcomes: DataFrame, error_type: str, key: str) -> DataFrame:
+    """The false positives (``FP``) or the false negatives (``FN``), with repeated rows once.
+
+    A key has one distinct row per run. Gathering those drops copies before the shuffle, and leaves the rows
+    partitioned by key for a join.
+    """
+    others = F.struct(*[column(name) for name in outcomes.columns if name != key])
+    per_key = outcomes.where(F.col("error_type") == error_type).groupBy(column(key))
+    return per_key.agg(F.collect_set(others).alias("rows")).select(column(key), F.inline("rows"))
 
 
 def most_confident(wrong: DataFrame, by: Sequence[str], key: str, top: int = 25) -> DataFrame:

@@ -43,14 +43,18 @@ def _write_diagnostics(
     outcomes = errors.with_outcomes(scored.where(F.col("split") == VALIDATION), runs)
     outcomes = folder.write_parquet("predictions_with_errors", errors.with_attributes(outcomes, table, spec))
     counts = pin(errors.outcome_counts(outcomes, [*by, column(segment)]))
+
+    def hard_cases(error_type: str) -> DataFrame:
+        return errors.most_confident(errors.mistakes(outcomes, error_type, spec.id), by, spec.id)
+
     folder.write_reports(
         {
             "score_box_by_outcome": lambda: errors.score_box_by_outcome(outcomes, by),
             "calibration": lambda: calibration_table(outcomes, by),
             "score_histogram": lambda: score_histogram(outcomes, by),
             "segment_error_rates": lambda: errors.segment_error_rates(outcomes, by, spec),
-            "top_false_positives": lambda: errors.most_confident(errors.mistakes(outcomes, "FP"), by, spec.id),
-            "top_false_negatives": lambda: errors.most_confident(errors.mistakes(outcomes, "FN"), by, spec.id),
+            "top_false_positives": lambda: hard_cases("FP"),
+            "top_false_negatives": lambda: hard_cases("FN"),
             "confusion": lambda: errors.add_up(counts, by),
         }
     )

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -38,10 +38,8 @@ def table_of(spark, schema: str, rows):
 
 def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
-        path = data_dir / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in data_dir.glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

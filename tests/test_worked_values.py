@@ -131,7 +131,7 @@ def test_tied_segments_and_mistakes_go_by_code_and_key(outcomes):
     worst = errors.worst_segments(errors.outcome_counts(outcomes, ["run_id", "grade"]), ["run_id"], "grade", top=2)
     assert_rows(worst.select("segment_rank", "grade"), [(1, 2), (2, None)])
     for kind, keys in (("FP", [1, 4]), ("FN", [6, 7])):
-        surest = errors.most_confident(errors.mistakes(outcomes.union(outcomes), kind), ["run_id"], "id", top=2)
+        surest = errors.most_confident(errors.mistakes(outcomes.union(outcomes), kind, "id"), ["run_id"], "id", top=2)
         assert_rows(surest.select("case_rank", "id"), enumerate(keys, 1))
 
 
