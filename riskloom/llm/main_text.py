@@ -21,8 +21,8 @@ from riskloom.llm.html_blocks import CONTAINERS, HEADINGS, Page, read_page
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # Tags, and words in a class, id or role, by which a page marks its article and what surrounds it.
 ARTICLE_TAGS = frozenset(("article", "main"))
-SURROUND_TAGS = frozenset(("aside", "dialog", "footer", "form", "menu", "nav"))
-HEADER_NAMES = frozenset(("header", "masthead"))
+SURROUND_TAGS = frozenset(("aside", "dialog", "footer", "menu", "nav"))
+HEADER_NAMES = frozenset(("banner", "header", "masthead"))
 SURROUND_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright footer menu modal nav navbar navigation newsletter notice pagination popup "
@@ -38,7 +38,8 @@ class PathRatios:
 
     A path lends its ratios to its relatives, times ``decay`` for every container between them. Paths with less than
     ``threshold`` of the best score go, and so do those with more than ``max_link_share`` of their text in links. On
-    a page that marks an article, text outside it counts at ``outside_weight``.
+    a page that marks an article, text outside it counts at ``outside_weight``, unless the article has less than that
+    share of the text.
     """
 
     decay: float = 0.45
@@ -48,12 +49,18 @@ class PathRatios:
 
 
 def _regions(page: Page) -> tuple[list[bool], list[int]]:
-    """For each path, whether it is marked as surroundings, and the article that it lies in (0 for none)."""
+    """For each path, whether it is marked as surroundings, and the article that it lies in (0 for none).
+
+    A form or a suggestive name does not count on an element that wraps the page's title or main part.
+    """
+    wraps = [step.tag in ("h1", "main") for step in page.paths]
+    for number in reversed(range(len(page.paths))):
+        wraps[page.paths[number].parent] |= wraps[number]
     surrounds, articles = [False], [0]
     for number, (parent, tag, names) in enumerate(page.paths[1:], 1):
         is_header = (tag == "header" or bool(names & HEADER_NAMES)) and not articles[parent]
-        is_named = bool(names & SURROUND_NAMES) and not names & QUALIFIERS
-        surrounds.append(surrounds[parent] or tag in SURROUND_TAGS or is_header or is_named)
+        is_suspect = (tag == "form" or bool(names & SURROUND_NAMES) and not names & QUALIFIERS) and not wraps[number]
+        surrounds.append(surrounds[parent] or tag in SURROUND_TAGS or is_header or is_suspect)
         articles.append(number if tag in ARTICLE_TAGS else articles[parent])
     return surrounds, articles
 
@@ -88,8 +95,9 @@ def path_scores(page: Page, settings: PathRatios) -> list[float]:
         is_prose = bool(articles[number]) and (step.tag == "p" or step.tag in HEADINGS)
         is_links = link_chars[number] > settings.max_link_share * chars[number] and not is_prose
         weights.append(float(blocks[number] > 0 and not surrounds[number] and not is_links))
-    if any(weight and article for weight, article in zip(weights, articles)):
-        weights = [weight * (1 if inside else settings.outside_weight) for weight, inside in zip(weights, articles)]
+    inside = sum(weight * count for weight, count, article in zip(weights, chars, articles) if article)
+    if inside > settings.outside_weight * sum(weight * count for weight, count in zip(weights, chars)):
+        weights = [weight * (1 if article else settings.outside_weight) for weight, article in zip(weights, articles)]
 
     def smoothed_ratios(totals: Iterable[int]) -> list[float]:
         # The geometric mean of a path's total and its mean per block: many paragraphs outweigh one long notice.

@@ -50,6 +50,12 @@ LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(9)
             ["Fish & chips! <b> next", "last one"],
             id="markup",
         ),
+        pytest.param(
+            f"<form><div class='sidebar-left'><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>"
+            "<div class='next'><article>Read on</article></div></div></form>",
+            ["Title", ONE, TWO],
+            id="wrappers-and-a-teaser",
+        ),
         pytest.param(f"<nav>{LINKS}</nav><footer>{ONE}</footer>", [], id="no-article"),
         pytest.param("<div>" * 20_000 + ONE + "<b>" * 20_000 + "</i>" * 20_000, [ONE], id="deep"),
         pytest.param(f"{ONE} <![if x]> <![odd[ y ]]> <p", [ONE], id="broken"),
