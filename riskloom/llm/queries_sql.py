@@ -1,0 +1,37 @@
+"""DuckDB statements for those results of :mod:`riskloom.llm.queries` that SQL can state."""
+
+from riskloom.llm.queries import REPEAT_WORDS
+
+ARCHIVED_PAGES = """
+WITH digests AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS hex,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+), quintets AS (
+    SELECT *, [(('0x' || substr(hex, n // 4 * 5 + 1, 5))::INT >> (15 - n % 4 * 5)) & 31 FOR n IN range(32)] AS digits
+    FROM digests
+)
+SELECT page_id, payload_bytes,
+    array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', digit + 1, 1) FOR digit IN digits], '')
+        AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM quintets"""
+
+REPEATED_PASSAGE_REMOVAL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, place + {REPEAT_WORDS} <= n_words AS is_whole FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {REPEAT_WORDS - 1} FOLLOWING)
+), starts AS (
+    SELECT doc_id, word, place, is_whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
+), kept AS (
+    FROM starts QUALIFY NOT bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS {REPEAT_WORDS - 1} PRECEDING)
+), joined AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN joined USING (doc_id)"""
