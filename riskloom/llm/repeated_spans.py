@@ -97,13 +97,20 @@ class _Graph:
         shared_anchors = self._shared_anchors()
         marks = shared_anchors.unionByName(self._edge_marks(shared_anchors))
         paths = self.join_walks(marks, Walks.paths, "path binary, n_words int, starts array<int>")
-        return paths.withColumn("copies", F.sum(F.size("starts")).over(Window.partitionBy("path"))).where("copies > 1")
+        # A block's later copies of a path verify each other, so only its first travels to meet the other blocks.
+        copies = F.size("starts")
+        first = F.struct(F.lit(-1).alias("venue"), F.slice("starts", 1, 1).alias("starts"))
+        later = F.struct(F.col("block").alias("venue"), F.slice("starts", 2, copies).alias("starts"))
+        both = F.inline(F.slice(F.array(first, later), 1, copies))
+        parts = paths.select("block", "path", "n_words", copies.alias("copies"), both)
+        met = parts.withColumn("copies", F.sum("copies").over(Window.partitionBy("path", "venue")))
+        return met.where("copies > 1").drop("copies", "venue")
 
 
 def find_repeated_spans(
     documents: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES, key_bits: int = 64
 ) -> DataFrame:
-    """Every occurrence of a repeated nonbranching path: ``doc_id``, ``start``, ``n_words``, ``path`` and ``copies``.
+    """Every occurrence of a repeated nonbranching path: ``doc_id``, ``start``, ``n_words`` and ``path``.
 
     ``start`` counts the document's words before the span, and ``path`` is the digest of its words. Each window that
     also starts anywhere else, the same document included, lies in exactly one span.
@@ -114,9 +121,9 @@ def find_repeated_spans(
         path_rows, starts, lengths = _spans(paths)
         rows = np.searchsorted(walks.word_offsets, starts, "right") - 1
         place = {"doc_id": walks.rows["doc_id"].take(rows), "start": starts - walks.word_offsets[rows]}
-        return {**place, "n_words": lengths, **{name: paths[name].take(path_rows) for name in ("path", "copies")}}
+        return {**place, "n_words": lengths, "path": paths["path"].take(path_rows)}
 
-    schema = "doc_id long, start long, n_words long, path binary, copies long"
+    schema = "doc_id long, start long, n_words long, path binary"
     return graph.join_walks(graph.verified_paths(), locate, schema).drop("block")
 
 

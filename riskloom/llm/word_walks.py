@@ -119,7 +119,7 @@ class Walks:
         }
 
     def paths(self, marks: pa.Table) -> dict[str, pa.Array]:
-        """Compact the repeated edges into maximal nonbranching paths; one row per distinct sequence of words."""
+        """Compact the repeated edges into maximal nonbranching paths, each with the ``starts`` of its copies."""
         places, keys = self._candidates(marks)
         on_edges = marks.filter(pc.field("mark") != Mark.SHARED_ANCHOR.value)
         found = np.append(on_edges["mark"].to_numpy(), 0)[_lookup(keys, on_edges["key"].to_numpy())]

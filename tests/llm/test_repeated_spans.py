@@ -67,7 +67,8 @@ def test_spans_are_the_maximal_nonbranching_paths(spark):
                 expected.append([doc_id, at, window, len(found)])
             following = {(other, start + 1) for other, start in found}
     spans = find_repeated_spans(table_of(spark, SCHEMA, enumerate(map(" ".join, documents))), window, 2000)
-    assert as_multiset(spans.select("doc_id", "start", "n_words", "copies").collect()) == as_multiset(expected)
+    found = spans.selectExpr("doc_id", "start", "n_words", "count(*) OVER (PARTITION BY path)").collect()
+    assert as_multiset(found) == as_multiset(expected)
 
 
 def test_what_stays_keeps_its_layout(spark):
