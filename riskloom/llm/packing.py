@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, ranges, slices
 from riskloom.llm.tokens import Encoder
+from riskloom.runtime import shuffle_partitions
 
 POOL_BYTES = 4 << 20
 MIN_POOL_SEQUENCES = 64
@@ -136,8 +137,11 @@ def pack_documents(
             }
         )
 
-    chunks = texts.mapInArrow(cut, _CHUNKS).withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
-    return chunks.groupBy("pool").applyInArrow(pack, _PIECES)
+    dealt_to = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
+    chunks = texts.mapInArrow(cut, _CHUNKS).withColumn("pool", dealt_to)
+    # Pools are equally large, so tasks take them in turn; hashing would give some tasks several times their share.
+    in_turn = chunks.repartitionById(min(pools, shuffle_partitions(documents.sparkSession)), "pool")
+    return in_turn.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

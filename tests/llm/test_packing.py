@@ -81,6 +81,10 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert [row.piece_offsets for row in sequences] == [[0, 3], [0]]
 
 
+def test_the_ids_are_shuffled_once(odd_docs):
+    assert pack(odd_docs.checkpoint())._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_pieces(no_docs):
     assert pack(no_docs).collect() == []
 
