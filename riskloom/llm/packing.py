@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, ranges, slices
-from riskloom.llm.tokens import Encoder
+from riskloom.llm.tokens import ENCODE_BYTES, Encoder
 from riskloom.runtime import shuffle_partitions
 
 POOL_BYTES = 4 << 20
@@ -116,7 +116,7 @@ def pack_documents(
     encoder = Encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODE_BYTES):
             yield _chunks(batch["doc_id"], encoder.encode(batch["text"]), capacity)
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:

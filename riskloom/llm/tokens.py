@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, slices
 from riskloom.llm.word_cache import WordCache
 
+# Encoding needs some twenty times the memory of the text that it is given at once.
+ENCODE_BYTES = 1 << 19
 LATIN_END = 0x250
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -111,7 +113,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     encoder = Encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
