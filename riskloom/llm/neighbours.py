@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import run_starts
 from riskloom.llm.hilbert import KEY_BITS, Curves
 from riskloom.llm.skew import with_sum_before
-from riskloom.runtime import checkpoint, local_table
+from riskloom.runtime import attach, checkpoint, local_table
 
 QUERIES_AT_ONCE = 128
 VECTORS_AT_ONCE = 4096
+# A block is copied to a further task whenever its visiting queries exceed its rows so many times.
+VISITORS_PER_ROW = 4
+_WORK = ("curve", "block", "copy")
 _SCORED = "query_id long, vec_id long, score double"
 
 
@@ -133,16 +136,29 @@ def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
     return gaps[ceil(recall * len(gaps)) - 1] if gaps else 0
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
-    """A few consecutive rows at a time, all of one curve, block and kind."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """A few consecutive rows at a time, all of one kind and for one copy of a block."""
     for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("curve", "block", "is_query")]
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in (*_WORK, "is_query")]
         cuts = np.unique(np.concatenate([range(0, batch.num_rows, QUERIES_AT_ONCE), *map(run_starts, keys)]))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield tuple(values[start] for values in keys), batch.slice(start, stop - start)
 
 
-def _search_windows(placed: DataFrame, window: int, block_rows: int, width: int, k: int) -> DataFrame:
+def _visits(positions: DataFrame, window: int, block_rows: int) -> DataFrame:
+    """Each vector in every copy of its block, and each query in one copy of every block that its window touches."""
+    position, reach = F.col("position"), F.when(F.col("is_query"), window).otherwise(0)
+    first, last = F.floor(F.greatest(position - reach, F.lit(0)) / block_rows), F.floor((position + reach) / block_rows)
+    visits = positions.withColumn("block", F.explode(F.sequence(first, last)))
+    needed = F.ceil(F.count_if("is_query") / (VISITORS_PER_ROW * block_rows)).alias("copies")
+    crowded = visits.groupBy("curve", "block").agg(needed).where("copies > 1")
+    copies = F.coalesce("copies", F.lit(1))
+    one, every = F.array(F.pmod(F.xxhash64("vec_id"), copies)), F.sequence(F.lit(0), copies - 1)
+    copy = F.explode(F.when(F.col("is_query"), one).otherwise(every))
+    return attach(visits, crowded, ["curve", "block"], "left").withColumn("copy", copy).drop("copies")
+
+
+def _search_windows(visits: DataFrame, window: int, block_rows: int, width: int, k: int) -> DataFrame:
     """A task holds one block of a curve while the queries whose windows touch it stream past."""
 
     def visit(visitors: pa.RecordBatch, first: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
@@ -152,17 +168,14 @@ def _search_windows(placed: DataFrame, window: int, block_rows: int, width: int,
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for (curve, block, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+        for (curve, block, copy, is_query), runs in groupby(_runs(batches), itemgetter(0)):
             if not is_query:
-                held, indexed = (curve, block), _matrix(pa.Table.from_batches(rows for _, rows in runs), width)
-            elif (curve, block) == held:
+                held, indexed = (curve, block, copy), _matrix(pa.Table.from_batches(rows for _, rows in runs), width)
+            elif (curve, block, copy) == held:
                 yield from (visit(rows, block * block_rows, *indexed) for _, rows in runs)
 
-    reach = F.when(F.col("is_query"), window).otherwise(0)
-    first, last = F.greatest(F.col("position") - reach, F.lit(0)), F.col("position") + reach
-    visits = placed.withColumn("block", F.explode(F.sequence(F.floor(first / block_rows), F.floor(last / block_rows))))
-    ranges = visits.repartitionByRange("curve", "block")
-    return ranges.sortWithinPartitions("curve", "block", "is_query", "position").mapInArrow(search, _SCORED)
+    in_order = visits.repartitionByRange(*_WORK).sortWithinPartitions(*_WORK, "is_query", "position")
+    return in_order.mapInArrow(search, _SCORED)
 
 
 def _width(*tables: DataFrame) -> int:
@@ -192,8 +205,8 @@ def nearest_neighbours(
     curves = Curves.fit(sampled, longest, settings.curves, settings.axes, settings.bits, settings.seed)
     positions = _positions(rows, curves, width)
     window = max(k + 1, _window_for(_brute_force(vectors, probes, width, k), positions, settings.target_recall))
-    placed = positions.join(rows, ["vec_id", "is_query"])
-    return _ranked(_search_windows(placed, window, settings.block_rows, width, k), k)
+    visits = _visits(positions, window, settings.block_rows).join(rows, ["vec_id", "is_query"])
+    return _ranked(_search_windows(visits, window, settings.block_rows, width, k), k)
 
 
 def measure_recall(

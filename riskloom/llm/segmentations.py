@@ -22,7 +22,7 @@ _SAMPLES = "doc_id long, rank int, ids binary, log_probability double, log_inclu
 
 
 class _Model:
-    """A model file, read on the driver and broadcast to the tasks."""
+    """A model file, read once and broadcast to the tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
         proto = Path(path).read_bytes()

@@ -60,6 +60,18 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
+def test_a_crowd_of_equal_queries_is_spread_over_copies_of_its_blocks(spark, monkeypatch):
+    search = Mock(wraps=neighbours._search_windows)
+    monkeypatch.setattr(neighbours, "_search_windows", search)
+    embedding = "if(id < 400, array(1D, 0D), array(cos(id), sin(id))) AS embedding"
+    table = spark.range(600).selectExpr("id AS vec_id", embedding)
+    found = nearest_neighbours(table, table, 2, CurveSearch(curves=2, block_rows=10))
+    crowd = sorted(found.where("query_id BETWEEN 2 AND 399").collect())
+    assert crowd == [(query_id, n + 1, n, 1.0) for query_id in range(2, 400) for n in (0, 1)]
+    visitors = search.call_args.args[0].where("is_query").groupBy("curve", "block", "copy").count()
+    assert max(row["count"] for row in visitors.collect()) < 70
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_tiny_tables_give_all_their_candidates(spark, size):
     table = table_of(spark, SCHEMA, [(n, [1.0, float(n)]) for n in range(size)])
