@@ -7,16 +7,42 @@ ratios" (2013).
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
 from math import sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import slices
-from riskloom.llm.html_blocks import CONTAINERS, HEADINGS, Page, read_page
+
+# HTML elements by the part that they play in a page.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+UNSEEN = frozenset(
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
+    "title video".split()
+)
+CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset(
+    "address blockquote caption dd details dl dt figcaption figure hgroup hr legend li ol p pre summary table tbody td "
+    "tfoot th thead tr ul".split()
+)
+BLOCKS = CONTAINERS | TEXT_BLOCKS
+PAGE_FRAME = frozenset(("html", "head", "body"))
+# The open elements that a start tag ends, because their end tags are optional.
+ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+ENDS |= dict.fromkeys(("tr", "tbody", "tfoot"), {"td", "th", "tr"})
+
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What the parser would choke on or take for text: a byte order mark, a tag that the page ends in, and a character
+# number far beyond any character.
+UNREADABLE = re.compile(r"\A\ufeff|<[A-Za-z/!][^<>]*\Z|&#[0-9]{100,};?")
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # Tags, and words in a class, id or role, by which a page marks its article and what surrounds it.
@@ -32,6 +58,127 @@ SURROUND_NAMES = frozenset(
 QUALIFIERS = frozenset(("category", "has", "layout", "no", "tag", "with", "without"))
 
 
+# Reading a page into blocks of text, each with its root-to-leaf tag path
+
+
+class Step(NamedTuple):
+    """The last element of a tag path: its tag, the words of its class, id and role, and the path that it extends."""
+
+    parent: int
+    tag: str
+    names: frozenset[str]
+
+
+class Block(NamedTuple):
+    path: int
+    text: str
+    link_chars: int
+
+
+@dataclass
+class Page:
+    """Distinct tag paths, each after its parent and numbered by position, and the blocks in page order."""
+
+    paths: list[Step] = field(default_factory=lambda: [Step(0, "body", frozenset())])
+    blocks: list[Block] = field(default_factory=list)
+
+
+class _Open(NamedTuple):
+    tag: str
+    path: int
+    block_depth: int
+    unseen: bool
+    linked: bool
+
+
+class _BlockReader(HTMLParser):
+    """Follows the open elements, forgiving missing and stray end tags. Inline elements do not extend a path."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.page = Page()
+        self._numbers: dict[Step, int] = {}
+        self._open = [_Open("body", 0, 0, False, False)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._parts: list[str] = []
+        self._link_chars = 0
+        self._after_break = False
+
+    def end_block(self) -> None:
+        if text := " ".join("".join(self._parts).split()):
+            self.page.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))
+        self._parts, self._link_chars = [], 0
+
+    def _close(self, tag: str) -> None:
+        while self._depths[tag]:
+            if self._open[-1].tag in BLOCKS and not self._open[-1].unseen:
+                self.end_block()
+            closed = self._open.pop().tag
+            self._depths[closed].pop()
+            if closed == tag:
+                return
+
+    def _innermost_block(self) -> str:
+        return self._open[self._open[-1].block_depth].tag
+
+    def _extend_path(self, tag: str, attributes: dict[str, str | None]) -> int:
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        step = Step(self._open[-1].path, tag, frozenset(map(str.lower, NAME_WORD.findall(names))))
+        if step not in self._numbers:
+            self._numbers[step] = len(self.page.paths)
+            self.page.paths.append(step)
+        return self._numbers[step]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        is_block = tag in BLOCKS and not self._open[-1].unseen
+        if is_block:
+            self.end_block()
+            while (inner := self._innermost_block()) == "p" or inner in HEADINGS or inner in ENDS.get(tag, ()):
+                self._close(inner)
+        elif tag == "br":
+            if self._after_break:
+                self.end_block()
+            self._parts.append(" ")
+            self._after_break = True
+        if tag in VOID or tag in PAGE_FRAME:
+            return
+        attributes, parent = dict(attrs), self._open[-1]
+        hidden = tag in UNSEEN or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        place = (self._extend_path(tag, attributes), len(self._open)) if is_block else (parent.path, parent.block_depth)
+        linked = parent.linked or (tag == "a" and "href" in attributes)
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Open(tag, *place, parent.unseen or hidden, linked))
+
+    def handle_endtag(self, tag: str) -> None:
+        # Of the inline elements, only a link may close the blocks that were opened inside it.
+        if self._depths[tag] and (tag in BLOCKS or tag == "a" or self._depths[tag][-1] > self._open[-1].block_depth):
+            self._close(tag)
+
+    def handle_data(self, data: str) -> None:
+        if not self._open[-1].unseen:
+            self._parts.append(data)
+            self._link_chars += len(data.strip()) if self._open[-1].linked else 0
+            self._after_break = self._after_break and data.isspace()
+
+
+def read_page(html: str) -> Page:
+    """The visible text of a page in blocks, with character references decoded and white space collapsed.
+
+    One line break is white space, and two in a row end a block.
+    """
+    reader = _BlockReader()
+    reader.feed(UNREADABLE.sub("", html))
+    reader.close()
+    reader.end_block()
+    return reader.page
+
+
+# Scoring the paths
+
+
 @dataclass(frozen=True)
 class PathRatios:
     """How paths are scored.
@@ -132,3 +279,10 @@ def extract_main_text(pages: DataFrame, settings: PathRatios = PathRatios()) ->
 
     source = pages.select("page_id", "url", F.col("html").alias("text"))
     return source.mapInArrow(extract, source.schema.toNullable())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    texts = extract_main_text(pages)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -15,14 +15,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import run_starts
-from riskloom.llm.hilbert import KEY_BITS, Curves
+from riskloom.llm.arrays import run_starts, scramble
 from riskloom.llm.skew import with_sum_before
 from riskloom.runtime import attach, checkpoint, local_table
 
+# Keys stay exact as doubles. Whatever a curve leaves of these bits spreads out the vectors that share a cell.
+KEY_BITS = 52
+
+NEIGHBOURS = 20
+QUERY_SPACING = 20
 QUERIES_AT_ONCE = 128
 VECTORS_AT_ONCE = 4096
 # A block is copied to a further task whenever its visiting queries exceed its rows so many times.
@@ -31,6 +35,75 @@ _WORK = ("curve", "block", "copy")
 _SCORED = "query_id long, vec_id long, score double"
 
 
+# Shifted Hilbert curves through random projections
+
+
+def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
+    """The place on the Hilbert curve of each row of ``bits``-bit grid coordinates (Skilling, 2004)."""
+    axes = [axis.astype(np.int64) for axis in cells.T]
+    for level in range(bits - 1, 0, -1):
+        below = (1 << level) - 1
+        for axis in axes:
+            reflect = (axis >> level) & 1 == 1
+            exchanged = np.where(reflect, 0, (axes[0] ^ axis) & below)
+            axes[0] ^= np.where(reflect, below, exchanged)
+            axis ^= exchanged
+    gray = np.zeros(len(cells), np.int64)
+    for level in range(bits - 1, -1, -1):
+        for axis in axes:
+            gray = gray << 1 | (axis >> level) & 1
+    for shift in (1, 2, 4, 8, 16, 32):
+        gray ^= gray >> shift
+    return gray
+
+
+@dataclass(frozen=True)
+class Curves:
+    """Several orderings of vectors in which a query lies near the vectors that have a large inner product with it.
+
+    Vectors are scaled by the longest and lifted onto the unit sphere by one more component, and queries are
+    normalised, which turns the largest inner product into the smallest distance (Bachrach et al., 2014).
+    """
+
+    longest: float
+    centre: np.ndarray
+    projections: np.ndarray
+    shifts: np.ndarray
+    bits: int
+
+    @staticmethod
+    def _on_sphere(vectors: np.ndarray, longest: float, is_query: np.ndarray) -> np.ndarray:
+        norms = np.linalg.norm(vectors, axis=1)
+        scale = np.maximum(np.where(is_query, norms, longest), np.finfo(float).tiny)
+        return np.column_stack([vectors / scale[:, None], np.sqrt(np.maximum(1 - (norms / scale) ** 2, 0))])
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, longest: float, count: int, axes: int, bits: int, seed: int) -> "Curves":
+        """Draw orthogonal projections and shifts, and scale the axes so that the sample spreads over the grid."""
+        random = np.random.default_rng(seed)
+        points = cls._on_sphere(sample, longest, np.zeros(len(sample), bool))
+        left, _, right = np.linalg.svd(random.standard_normal((points.shape[1], count * axes)), full_matrices=False)
+        directions = left @ right
+        directions /= np.maximum((points @ directions).std(axis=0), 1e-9)
+        projections, shifts = np.stack(np.hsplit(directions, count)), random.random((count, axes))
+        return cls(longest, points.mean(axis=0), projections, shifts, bits)
+
+    def keys(self, vectors: np.ndarray, ids: np.ndarray, is_query: np.ndarray) -> np.ndarray:
+        """One row of keys per curve."""
+        points = self._on_sphere(vectors, self.longest, is_query) - self.centre
+        tie_bits = KEY_BITS - self.bits * self.shifts.shape[1]
+        ties = scramble(ids.view(np.uint64)).view(np.int64) & ((1 << tie_bits) - 1)
+        keys = []
+        for projection, shift in zip(self.projections, self.shifts):
+            # The points fill four fifths of each axis, and the shift moves them within the rest.
+            places = np.nan_to_num(0.4 * (1 + np.tanh(0.8 * points @ projection)) + 0.2 * shift)
+            keys.append(hilbert_index((places * (1 << self.bits)).astype(np.int64), self.bits) << tie_bits | ties)
+        return np.stack(keys)
+
+
+# The search
+
+
 @dataclass(frozen=True)
 class CurveSearch:
     """``curves`` orderings over ``axes`` projected axes of ``bits`` bits, cut into blocks of ``block_rows``.
@@ -58,7 +131,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     first = Window.partitionBy("vec_id").orderBy("embedding")
     rows = usable.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.withColumn("place", F.row_number().over(first)).where("place = 1").drop("place")
+    return rows.withColumn("place", F.row_number().over(first)).where(F.col("place") == 1).drop("place")
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,10 +165,6 @@ def _ranked(scored: DataFrame, k: int) -> DataFrame:
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _some(rows: DataFrame, limit: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(limit).toArrow()
-
-
 def _brute_force(vectors: DataFrame, probes: pa.Table, width: int, k: int) -> DataFrame:
     """The exact neighbours of a bounded number of queries, in one pass over the vectors."""
     query_ids, queries = _matrix(probes, width)
@@ -127,10 +196,12 @@ def _positions(rows: DataFrame, curves: Curves, width: int) -> DataFrame:
 
 def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
     """The least distance within which that share of the true neighbours lies from its query, on some curve."""
-    from_query = positions.where("is_query").selectExpr("vec_id AS query_id", "curve", "position AS own")
+    from_query = positions.where(F.col("is_query")).select(
+        F.col("vec_id").alias("query_id"), "curve", F.col("position").alias("own")
+    )
     # Both broadcast sides have at most probe_queries * k rows for each curve.
     pairs = from_query.join(F.broadcast(truth), "query_id")
-    apart = positions.where("NOT is_query").join(F.broadcast(pairs), ["vec_id", "curve"])
+    apart = positions.where(~F.col("is_query")).join(F.broadcast(pairs), ["vec_id", "curve"])
     nearest = apart.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("position") - F.col("own"))).alias("gap"))
     gaps = sorted(row.gap for row in nearest.collect())
     return gaps[ceil(recall * len(gaps)) - 1] if gaps else 0
@@ -151,7 +222,7 @@ def _visits(positions: DataFrame, window: int, block_rows: int) -> DataFrame:
     first, last = F.floor(F.greatest(position - reach, F.lit(0)) / block_rows), F.floor((position + reach) / block_rows)
     visits = positions.withColumn("block", F.explode(F.sequence(first, last)))
     needed = F.ceil(F.count_if("is_query") / (VISITORS_PER_ROW * block_rows)).alias("copies")
-    crowded = visits.groupBy("curve", "block").agg(needed).where("copies > 1")
+    crowded = visits.groupBy("curve", "block").agg(needed).where(F.col("copies") > 1)
     copies = F.coalesce("copies", F.lit(1))
     one, every = F.array(F.pmod(F.xxhash64("vec_id"), copies)), F.sequence(F.lit(0), copies - 1)
     copy = F.explode(F.when(F.col("is_query"), one).otherwise(every))
@@ -178,12 +249,8 @@ def _search_windows(visits: DataFrame, window: int, block_rows: int, width: int,
     return in_order.mapInArrow(search, _SCORED)
 
 
-def _width(*tables: DataFrame) -> int:
-    return max(table.agg(F.max(F.size("embedding"))).first()[0] or 0 for table in tables)
-
-
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, k: int = 20, settings: CurveSearch = CurveSearch()
+    embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, settings: CurveSearch = CurveSearch()
 ) -> DataFrame:
     """For each query the ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
@@ -194,7 +261,8 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = checkpoint(usable_vectors(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
     queries = checkpoint(usable_vectors(queries))
-    sample, probes = _some(vectors, settings.sample_rows), _some(queries, settings.probe_queries)
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_rows).toArrow()
+    probes = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.probe_queries).toArrow()
     if not (sample.num_rows and probes.num_rows):
         return _ranked(local_table(embeddings.sparkSession, [], _SCORED), k)
 
@@ -210,7 +278,7 @@ def nearest_neighbours(
 
 
 def measure_recall(
-    found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = 20, limit: int = 1000
+    found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, limit: int = 1000
 ) -> float:
     """The share of true neighbours that were found, by brute force for at most ``limit`` queries.
 
@@ -218,5 +286,12 @@ def measure_recall(
     """
     vectors, queries = usable_vectors(embeddings), usable_vectors(queries)
     probes = queries.orderBy(F.desc(F.xxhash64("vec_id")), "vec_id").limit(limit).toArrow()
-    truth = checkpoint(_brute_force(vectors, probes, _width(vectors, queries), k))
+    width = vectors.unionByName(queries).agg(F.max(F.size("embedding"))).first()[0] or 0
+    truth = checkpoint(_brute_force(vectors, probes, width, k))
     return 1 - truth.join(found, ["query_id", "vec_id"], "left_anti").count() / max(truth.count(), 1)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)

@@ -12,13 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, ranges, slices
-from riskloom.llm.tokens import ENCODE_BYTES, Encoder
+from riskloom.llm.tokens import ENCODE_BYTES, END_ID, Encoder, tokenizer_file
 from riskloom.runtime import shuffle_partitions
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
 POOL_BYTES = 4 << 20
 MIN_POOL_SEQUENCES = 64
 
@@ -91,7 +93,7 @@ def pack_documents(
     documents: DataFrame,
     tokenizer_path: str,
     end_id: int,
-    capacity: int = 4096,
+    capacity: int = SEQUENCE_TOKENS,
     cost: AttentionCost = AttentionCost(),
     cut_to_fit: bool = True,
     pool_bytes: int = POOL_BYTES,
@@ -144,7 +146,7 @@ def pack_documents(
     return in_turn.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
+def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per sequence: ``n_tokens``, ``cost``, the ``piece_offsets`` at which attention restarts, and ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two already.
@@ -160,3 +162,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     return sequences.select(
         "sequence_id", "n_tokens", "cost", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids")
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4096 tokens and about equal attention cost."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")

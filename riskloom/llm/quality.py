@@ -7,33 +7,131 @@ correction; across strata the error chance is divided (Bonferroni). All certifie
 labels may choose freely among them. See Angelopoulos et al., "Learn then Test" (2021).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, named
-from riskloom.llm.binomial import lower_tail, upper_bound
 from riskloom.llm.skew import salted_lookup
-from riskloom.llm.text_statistics import text_statistics
 from riskloom.runtime import SMALL_TABLE_ROWS, checkpoint
 
+SPACE = r"\x20\x09-\x0D"
+SYMBOLS = "#*$%&|<>"
+REPEAT_WINDOW = 3
+
+BISECTION_STEPS = 40
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 POOLED = "pooled"
 
 
+# Counts over the words and lines of a text
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it and wherever the optimizer moves it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _count_characters(text: Column, character_class: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
+
+
+def _repeated_lines(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    return let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice. Sorting the windows puts equal ones side by side."""
+    steps = range(REPEAT_WINDOW)
+
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *[words[start + step] for step in steps]).alias("text"), start.alias("start"))
+
+    def covered(windows: Column) -> Column:
+        def has_twin(window: Column, rank: Column) -> Column:
+            return (window.text == F.get(windows, rank - 1).text) | (window.text == F.get(windows, rank + 1).text)
+
+        places = F.transform(F.filter(windows, has_twin), lambda twin: F.array(*[twin.start + step for step in steps]))
+        return F.size(F.array_distinct(F.flatten(places)))
+
+    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at))
+    return F.when(F.size(words) > REPEAT_WINDOW, let(in_order, covered)).otherwise(0)
+
+
+def text_statistics(text: Column) -> Column:
+    """A struct of counts for a whole text; all are 0 for null. Words are runs of anything but ASCII white space.
+
+    ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of ``#*$%&|<>``;
+    ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_repeat_words``, the words in three-word
+    windows that occur twice or more; ``n_capitals``; and ``n_digits``.
+    """
+    text = F.coalesce(text, F.lit(""))
+
+    def counts(words: Column) -> Column:
+        values = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": _count_characters(text, SYMBOLS),
+            "n_dup_lines": _repeated_lines(text),
+            "n_repeat_words": _repeated_words(words),
+            "n_capitals": _count_characters(text, r"\p{Lu}"),
+            "n_digits": _count_characters(text, "0-9"),
+        }
+        return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
+
+    return let(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), counts)
+
+
+# Exact binomial tails and bounds
+
+
+def lower_tail(events: Column, trials: Column, rate: Column) -> Column:
+    """The probability of at most ``events`` in ``trials`` at a rate strictly between 0 and 1.
+
+    The terms are summed as logarithms, so millions of trials do not underflow.
+    """
+
+    def state(term: Column, total: Column) -> Column:
+        return F.struct(term.alias("term"), total.alias("total"))
+
+    def add_term(so_far: Column, count: Column) -> Column:
+        term = so_far.term + F.log((trials - count + 1) / count * rate / (1 - rate))
+        return state(term, F.greatest(term, so_far.total) + F.log1p(F.exp(-F.abs(term - so_far.total))))
+
+    none = trials * F.log1p(-rate)
+    some = F.aggregate(F.sequence(F.lit(1), events), state(none, none), add_term).total
+    return F.exp(F.when(events > 0, some).otherwise(none))
+
+
+def upper_bound(events: Column, trials: Column, error_chance: Column) -> Column:
+    """The one-sided Clopper-Pearson bound: the rate at which so few events have only ``error_chance``."""
+
+    def lower(bound: Column, step: Column) -> Column:
+        tried = bound - F.pow(F.lit(0.5), step)
+        return F.when(lower_tail(events, trials, tried) <= error_chance, tried).otherwise(bound)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.lit(1.0), lower)
+
+
+# Rules, their calibration and the verdicts
+
+
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a document whose ``signal``, SQL over its text statistics, lies beyond a cutoff.
+    """Rejects a document if the ratio of two of its text statistics, ``count`` over ``per``, lies beyond a cutoff.
 
     The cutoff moves geometrically from ``loosest`` to ``strictest``. If it falls it is a maximum, else a minimum.
     """
 
     name: str
-    signal: str
+    count: str
+    per: str
     loosest: float
     strictest: float
 
@@ -43,19 +141,19 @@ class Rule:
         return F.lit([self.loosest * tightening ** (step / (levels - 1)) for step in range(levels)])
 
     def levels_passed(self, levels: int) -> Column:
-        """The strictest level that a document passes. An undefined signal passes all."""
-        signal, is_maximum = F.expr(self.signal), self.strictest < self.loosest
-        failed = F.filter(self.cutoffs(levels), lambda cutoff: signal > cutoff if is_maximum else signal < cutoff)
+        """The strictest level that a document passes. An undefined ratio passes all."""
+        ratio, is_maximum = F.try_divide(self.count, self.per), self.strictest < self.loosest
+        failed = F.filter(self.cutoffs(levels), lambda cutoff: ratio > cutoff if is_maximum else ratio < cutoff)
         return levels - F.size(failed)
 
 
 RULES = (
-    Rule("max_symbols_per_word", "try_divide(n_symbols, n_words)", 1.0, 0.05),
-    Rule("max_word_length", "try_divide(word_chars, n_words)", 25.0, 9.0),
-    Rule("min_word_length", "try_divide(word_chars, n_words)", 1.5, 3.2),
-    Rule("max_repeated_lines_per_word", "try_divide(n_dup_lines, n_words)", 0.5, 0.05),
-    Rule("max_capital_share", "try_divide(n_capitals, word_chars)", 0.9, 0.3),
-    Rule("max_digit_share", "try_divide(n_digits, word_chars)", 0.9, 0.25),
+    Rule("max_symbols_per_word", "n_symbols", "n_words", 1.0, 0.05),
+    Rule("max_word_length", "word_chars", "n_words", 25.0, 9.0),
+    Rule("min_word_length", "word_chars", "n_words", 1.5, 3.2),
+    Rule("max_repeated_lines_per_word", "n_dup_lines", "n_words", 0.5, 0.05),
+    Rule("max_capital_share", "n_capitals", "word_chars", 0.9, 0.3),
+    Rule("max_digit_share", "n_digits", "word_chars", 0.9, 0.25),
 )
 
 
@@ -128,8 +226,8 @@ def _choose_levels(counts: DataFrame, policy: RiskPolicy, error_chance: float) -
     certified = ladder.where((level == 0) | (p_value <= error_chance))
     stratum = Window.partitionBy("stratum")
     ranked = certified.withColumn("rank", F.rank().over(stratum.orderBy(false_rejections + F.col("bad_kept"))))
-    best = ranked.where("rank = 1").withColumn("middle", F.percentile_approx("level", 0.5).over(stratum))
-    return best.where("level = middle").drop("rank", "middle")
+    best = ranked.where(F.col("rank") == 1).withColumn("middle", F.percentile_approx("level", 0.5).over(stratum))
+    return best.where(level == F.col("middle")).drop("rank", "middle")
 
 
 def calibrate_cutoffs(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
@@ -181,3 +279,13 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, policy: RiskPol
     rejected = judge_quality(documents, labels, policy).where(~F.col("kept")).select(F.struct(*key).alias("key"))
     keyed = documents.select(F.struct(*named(key)).alias("key"), F.struct("*").alias("row"))
     return keyed.join(rejected, "key", "left_anti").select("row.*")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes the base rules and the cutoffs of its language."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    judged = judge_quality(documents, labels)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )

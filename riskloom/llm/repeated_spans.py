@@ -14,22 +14,176 @@ third of the corpus shares costs two rows per block, and no pair of documents is
 """
 
 from collections.abc import Callable, Mapping
+from enum import IntFlag
+from functools import cached_property
+from hashlib import blake2b
+from itertools import chain
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from riskloom.functions.columns import column
-from riskloom.llm.word_walks import Mark, Walks
+from riskloom.llm.arrays import binary_column, flat_values, offsets_of, ranges, run_starts, scramble
 
+BASE = 0x9E3779B97F4A7C15
+DIGEST_BYTES = 16
+
+REPEAT_WORDS = 35
 BLOCK_BYTES = 2 << 20
 ROW_OVERHEAD_BYTES = 16
 ANCHOR_WORDS = 12
 
 
+# One block of documents as walks through the graph
+
+
+class Mark(IntFlag):
+    """What the rest of the corpus says about one of a block's anchors or edges."""
+
+    SHARED_ANCHOR = 1
+    LONE_EDGE = 2
+    JOINS = 4
+    FORKS = 8
+
+
+def _window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every ``width`` consecutive words."""
+    count = max(len(word_hashes) - width + 1, 0)
+    sums = np.zeros(len(word_hashes) + 1, np.uint64)
+    np.cumsum(word_hashes * np.cumprod(np.full(len(word_hashes), BASE, np.uint64)), out=sums[1:])
+    inverse_powers = np.cumprod(np.full(count, pow(BASE, -1, 1 << 64), np.uint64))
+    return scramble((sums[width:] - sums[:count]) * inverse_powers).view(np.int64)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _lookup(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each key's position in ``known``, or -1."""
+    return pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy()
+
+
+class Walks:
+    """The words of a block, numbered through all its documents. An edge is known by the number of its first word.
+
+    Rows are put in a fixed order, so every pass over a block, and every retry, numbers the words alike. Keys are cut
+    to ``key_bits`` bits; fewer mean more false matches to verify, and never another result.
+    """
+
+    def __init__(self, block: pa.Table, window: int, anchor: int, key_bits: int):
+        self.rows = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.window, self._anchor, self._spare_bits = window, anchor, 64 - key_bits
+        self._data, self._text_offsets = flat_values(self.rows["text"].combine_chunks())
+        is_space = (self._data == 0x20) | ((self._data >= 0x09) & (self._data <= 0x0D))
+        follows_gap = np.append(True, is_space)
+        follows_gap[self._text_offsets] = True
+        self._word_bytes = np.flatnonzero(follows_gap[:-1] & ~is_space)
+        self.word_offsets = np.searchsorted(self._word_bytes, self._text_offsets)
+
+    @cached_property
+    def _words(self) -> list[bytes]:
+        return list(chain.from_iterable(map(bytes.split, binary_column(self._data, self._text_offsets).to_pylist())))
+
+    @cached_property
+    def _word_hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, self._words), np.uint64, len(self._words))
+
+    def _keys(self, width: int) -> np.ndarray:
+        return _window_hashes(self._word_hashes, width) >> self._spare_bits
+
+    def _anchored_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every edge, and its anchor: the least key among the short runs of words inside it."""
+        places = ranges(self.word_offsets[:-1], np.maximum(np.diff(self.word_offsets) - self.window + 1, 0))
+        return places, _sliding_minimum(self._keys(self._anchor), self.window - self._anchor + 1)[places]
+
+    def anchors(self) -> np.ndarray:
+        """The anchors of all edges; twice, if their words occur more than once in the block."""
+        chosen = self._anchored_edges()[1]
+        distinct = np.unique(chosen[run_starts(chosen)])
+        counts = np.bincount(_lookup(self._keys(self._anchor), distinct) + 1, minlength=len(distinct) + 1)[1:]
+        return np.repeat(distinct, np.minimum(counts, 2))
+
+    def _candidates(self, marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The places and keys of the edges whose anchor is shared. No other edge can repeat."""
+        shared = marks["key"].to_numpy()[marks["mark"].to_numpy() == Mark.SHARED_ANCHOR]
+        places, anchors = self._anchored_edges()
+        places = places[_lookup(anchors, shared) >= 0]
+        return places, self._keys(self.window)[places]
+
+    def edges(self, marks: pa.Table) -> dict[str, np.ndarray]:
+        """The candidate edges with hashes of the words ``before`` and ``after`` them; 0 at a document's ends.
+
+        An edge that the block holds more than once gets two rows, with its least and its greatest neighbours.
+        """
+        places, keys = self._candidates(marks)
+        order = np.argsort(keys)
+        places, keys = places[order], keys[order]
+        firsts = run_starts(keys)
+        is_repeated = np.diff(firsts, append=len(keys)) > 1
+        is_boundary = np.zeros(len(self._word_bytes) + 1, bool)
+        is_boundary[self.word_offsets] = True
+        hashes = np.append(self._word_hashes.view(np.int64), 0)
+
+        def extremes(boundary: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+            words = np.where(is_boundary[boundary], 0, hashes[neighbour])
+            return np.append(np.minimum.reduceat(words, firsts), np.maximum.reduceat(words, firsts)[is_repeated])
+
+        return {
+            "key": np.append(keys[firsts], keys[firsts][is_repeated]),
+            "before": extremes(places, places - 1),
+            "after": extremes(places + self.window, places + self.window),
+        }
+
+    def paths(self, marks: pa.Table) -> dict[str, pa.Array]:
+        """Compact the repeated edges into maximal nonbranching paths, each with the ``starts`` of its copies."""
+        places, keys = self._candidates(marks)
+        on_edges = marks.filter(pc.field("mark") != Mark.SHARED_ANCHOR.value)
+        found = np.append(on_edges["mark"].to_numpy(), 0)[_lookup(keys, on_edges["key"].to_numpy())]
+        places, found = places[found != Mark.LONE_EDGE], found[found != Mark.LONE_EDGE]
+        row = np.searchsorted(self.word_offsets, places, "right")
+        breaks = np.ones(len(places) + 1, bool)
+        breaks[1:-1] = (np.diff(places + row) > 1) | (found[:-1] & Mark.FORKS > 0) | (found[1:] & Mark.JOINS > 0)
+        starts, stops = places[breaks[:-1]], places[breaks[1:]] + self.window
+
+        spelled = (b" ".join(self._words[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist()))
+        digests = pa.array([blake2b(words, digest_size=DIGEST_BYTES).digest() for words in spelled], pa.binary())
+        distinct = digests.dictionary_encode()
+        order = np.argsort(distinct.indices.to_numpy(), kind="stable")
+        offsets = offsets_of(np.bincount(distinct.indices.to_numpy()))
+        return {
+            "path": distinct.dictionary,
+            "n_words": pa.array((stops - starts)[order[offsets[:-1]]], pa.int32()),
+            "starts": pa.ListArray.from_arrays(offsets, pa.array(starts[order], pa.int32())),
+        }
+
+    def without(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Each text without the words of some spans and the white space after them, and how many words it lost."""
+        size = len(self._word_bytes) + 1
+        is_removed = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size)) > 0
+        is_removed = is_removed[:-1]
+        cuts = np.union1d(self._word_bytes[run_starts(is_removed)], self._text_offsets)
+        word_at_cut = np.searchsorted(self._word_bytes, cuts[:-1])
+        has_word = word_at_cut < np.searchsorted(self._word_bytes, cuts[1:])
+        is_kept = ~(has_word & np.append(is_removed, False)[word_at_cut])
+        offsets = offsets_of(np.diff(cuts) * is_kept)[np.searchsorted(cuts, self._text_offsets)]
+        texts = binary_column(self._data[np.repeat(is_kept, np.diff(cuts))], offsets)
+        return texts, np.diff(offsets_of(is_removed)[self.word_offsets])
+
+
+# The graph of the whole corpus
+
+
 def _from_block(block: pa.Table, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.Table:
     table = pa.table(dict(columns))
     return table.append_column("block", pa.repeat(block["block"][0], table.num_rows))
@@ -73,7 +227,8 @@ class _Graph:
             return _from_block(block, {"key": Walks(block, *settings).anchors()})
 
         anchors = self._blocks.groupBy("block").applyInArrow(list_anchors, "key long, block int")
-        shared = anchors.withColumn("places", F.count("*").over(Window.partitionBy("key"))).where("places > 1")
+        counted = anchors.withColumn("places", F.count("*").over(Window.partitionBy("key")))
+        shared = counted.where(F.col("places") > 1)
         return shared.select("block", "key", F.lit(Mark.SHARED_ANCHOR.value).alias("mark"))
 
     def _edge_marks(self, shared_anchors: DataFrame) -> DataFrame:
@@ -82,7 +237,8 @@ class _Graph:
         least = [F.min(side).alias(f"min_{side}") for side in ("before", "after")]
         greatest = [F.max(side).alias(f"max_{side}") for side in ("before", "after")]
         graph = edges.groupBy("key").agg(F.count("block").alias("places"), *least, *greatest)
-        stops = graph.where("places = 1 OR min_before != max_before OR min_after != max_after")
+        joins, forks = F.col("min_before") != F.col("max_before"), F.col("min_after") != F.col("max_after")
+        stops = graph.where((F.col("places") == 1) | joins | forks)
 
         def branches(side: str, mark: Mark) -> Column:
             is_only_neighbour = (F.col(side) == F.col(f"min_{side}")) & (F.col(side) == F.col(f"max_{side}"))
@@ -104,11 +260,11 @@ class _Graph:
         both = F.inline(F.slice(F.array(first, later), 1, copies))
         parts = paths.select("block", "path", "n_words", copies.alias("copies"), both)
         met = parts.withColumn("copies", F.sum("copies").over(Window.partitionBy("path", "venue")))
-        return met.where("copies > 1").drop("copies", "venue")
+        return met.where(F.col("copies") > 1).drop("copies", "venue")
 
 
 def find_repeated_spans(
-    documents: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES, key_bits: int = 64
+    documents: DataFrame, window: int = REPEAT_WORDS, block_bytes: int = BLOCK_BYTES, key_bits: int = 64
 ) -> DataFrame:
     """Every occurrence of a repeated nonbranching path: ``doc_id``, ``start``, ``n_words`` and ``path``.
 
@@ -128,7 +284,7 @@ def find_repeated_spans(
 
 
 def remove_repeated_spans(
-    documents: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES, key_bits: int = 64
+    documents: DataFrame, window: int = REPEAT_WORDS, block_bytes: int = BLOCK_BYTES, key_bits: int = 64
 ) -> DataFrame:
     """Remove every word that a repeated window covers, at all its places. Windows are judged on the input.
 
@@ -152,3 +308,32 @@ def remove_repeated_spans(
     text = F.when(F.col("has_text"), F.col("kept").cast("string"))
     fields = [(text if name == "text" else F.col("others")[name]).alias(name) for name in documents.columns]
     return shortened.select(F.struct(*fields).alias("document"), "n_words", "n_removed")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 35-word windows that occur twice, and a digest of the words that stay."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    shortened = remove_repeated_spans(documents.select("doc_id", "text"), REPEAT_WORDS)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("document.text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return shortened.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+# The result of repeated_passage_removal in DuckDB SQL.
+REPEATED_PASSAGE_REMOVAL_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, place + {REPEAT_WORDS} <= n_words AS is_whole FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {REPEAT_WORDS - 1} FOLLOWING)
+), starts AS (
+    SELECT doc_id, word, place, is_whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
+), kept AS (
+    FROM starts QUALIFY NOT bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS {REPEAT_WORDS - 1} PRECEDING)
+), joined AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN joined USING (doc_id)"""

@@ -11,7 +11,7 @@ from math import ceil, inf
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,6 +20,7 @@ from riskloom.llm.skew import with_sum_before
 from riskloom.runtime import checkpoint, local_table
 from riskloom.sources.folders import Folder
 
+SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 # A coordinate holds a dimension's value in its high bits. A hash of the row fills the rest and breaks ties, so a
 # source or length that a third of the rows share is cut like any other range.
@@ -128,10 +129,12 @@ def _weighted_medians(points: DataFrame, searches: dict[int, _Search]) -> dict[i
     while open_searches := [search for shard, search in searches.items() if shard not in cuts]:
         cells = max(MIN_CELLS, HISTOGRAM_ROWS // len(open_searches))
         coordinate = F.col("point")[F.col("axis")]
+        # Coordinates exceed the precision of a double, so the cells come from integer division.
+        cell_width = F.call_function("div", F.col("high") - F.col("low"), F.lit(cells)) + 1
         histogram = (
             _beside(points, list(map(vars, open_searches)), "axis int, low long, high long")
             .where(coordinate.between(F.col("low"), F.col("high")))
-            .groupBy("shard", F.expr(f"(point[axis] - low) div ((high - low) div {cells} + 1)").alias("cell"))
+            .groupBy("shard", F.call_function("div", coordinate - F.col("low"), cell_width).alias("cell"))
             .agg(F.sum("size").alias("size"), F.min(coordinate).alias("low"), F.max(coordinate).alias("high"))
         )
         in_order = sorted(histogram.toArrow().to_pylist(), key=itemgetter("shard", "cell"))
@@ -200,3 +203,15 @@ def write_shards(documents: DataFrame, tree: KdTree, out: Folder) -> Folder:
     with out.new_version() as version:
         version.write_parquet("shards", by_shard, ["shard"])
     return version
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards of near-equal bytes, cut by language, source and length.
+
+    Equal texts are rows like any other. A k-d tree is refitted to gain a shard, so ``grown_shard`` is null.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tree = fit_kd_tree(documents, ["lang", "source", F.log(stored_size())], n_shards=SHARDS)
+    checksum = F.crc32(F.coalesce("document.text", F.lit("")).cast("binary")).alias("text_crc32")
+    placed = tree.assign(documents).select("document.doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard")
+    return with_slots(placed, ["doc_id", "size", "text_crc32"]).withColumn("grown_shard", F.lit(None).cast("int"))

@@ -1,24 +1,267 @@
-"""Near-duplicate documents by SimHash fingerprints."""
+"""Near-duplicate documents: SimHash fingerprints, linked through a hierarchical index in Gray order.
+
+Neighbours in Gray order share many bits. Each node of the index holds the masked pattern that all codes below it
+share and that no higher node holds already. A search adds up its differences from the patterns on its way down, and
+drops a whole group once the sum exceeds the radius (the HA-index of Tang et al., 2015).
+
+To spread the search, the bits are cut into blocks. Codes within the radius agree on all but ``radius`` blocks, so
+there is one ordering for each choice of agreeing blocks, with those in front (Manku et al., 2007). Each ordering is
+range-partitioned by Gray rank and cut into segments of bounded size, however many codes share their front. Spark
+compares the segments' top patterns, and a task descends into one segment. No link is lost.
+"""
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, repeat
+from functools import partial
+from itertools import combinations, islice, pairwise, repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.arrays import slices
-from riskloom.llm.components import connected_components
-from riskloom.llm.gray_index import BITS, spanning_links
+from riskloom.llm.arrays import run_starts, slices
 from riskloom.llm.skew import salted_lookup
 from riskloom.runtime import checkpoint
 
+LINKS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 4
+_LINKS = "high long, high_bucket long, low long, low_bucket long"
+
+BITS = 64
+FANOUT = 4
+SEGMENT_CODES = 8192
+CODES_PER_FRONT = 1024
+MAX_FRONT_BLOCKS = 4
+FRONTIER = 1 << 15
+MAX_RADIUS = 15
+
+_SEGMENTS = "ordering int, front_mask long, fronts array<long>, mask long, pattern long, codes binary, nodes binary"
+
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 0xFFFF
 
 
+# Connected components, without a task that holds a whole one
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to ``labels``, which give each position the smallest position that it is connected to."""
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+    return labels
+
+
+def _contract(key: tuple[pa.Scalar, ...], links: pa.Table, owner: str, via_leaders: bool) -> pa.Table:
+    """Replace the links that a bucket owns by links towards the smallest node that it sees in their component.
+
+    A node points to its leader, the smallest node of its component and bucket, and only leaders point to the root.
+    So a root never gains more than one link per bucket.
+    """
+    nodes, ends = np.unique(np.append(links["high"].to_numpy(), links["low"].to_numpy()), return_inverse=True)
+    high, low = np.split(ends, 2)
+    own = np.arange(len(nodes))
+    roots = leaders = merge_labels(own, high, low)
+    buckets = np.empty(len(nodes), np.int64)
+    buckets[high], buckets[low] = links["high_bucket"].to_numpy(), links["low_bucket"].to_numpy()
+    if via_leaders:
+        _, firsts, groups = np.unique(buckets * len(nodes) + roots, return_index=True, return_inverse=True)
+        leaders = firsts[groups]
+    owned = links[owner].to_numpy() == key[0].as_py()
+    moved = np.union1d(high[owned], low[owned])
+    moved = np.setdiff1d(np.union1d(moved, leaders[moved]), roots)
+    targets = np.where(leaders != own, leaders, roots)[moved]
+    return pa.table(
+        {"high": nodes[moved], "high_bucket": buckets[moved], "low": nodes[targets], "low_bucket": buckets[targets]}
+    )
+
+
+def _step(links: DataFrame, seen_by: Column, owner: str, via_leaders: bool = True) -> DataFrame:
+    contract = partial(_contract, owner=owner, via_leaders=via_leaders)
+    grouped = links.withColumn("bucket", seen_by).groupBy("bucket")
+    return grouped.applyInArrow(lambda key, rows: contract(key, rows), _LINKS)
+
+
+def _summary(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38, 0)"))).first())
+
+
+def connected_components(links: DataFrame, links_per_bucket: int = LINKS_PER_BUCKET) -> DataFrame:
+    """From links between ``left`` and ``right`` ids: each ``node`` with a smaller id in reach, and its ``component``.
+
+    The component is the smallest id in reach. Rounds alternate the large-star and small-star steps of Kiveris et al.
+    (2014), applied to a whole bucket of nodes at a time, until the links stop changing. Each is checkpointed.
+    """
+    ends = {"high": F.greatest("left", "right"), "low": F.least("left", "right")}
+    links = checkpoint(links.where(F.col("left") != F.col("right")).withColumns(ends).select(*ends).distinct())
+    summary, previous = _summary(links), None
+    count = max(MIN_BUCKETS, ceil(summary[0] / links_per_bucket))
+    links = links.withColumns({f"{end}_bucket": F.pmod(F.xxhash64(end), F.lit(count)) for end in ends})
+    both_ends = F.explode(F.array_distinct(F.array("high_bucket", "low_bucket")))
+    while summary != previous:
+        links = checkpoint(_step(_step(links, both_ends, "low_bucket"), F.col("high_bucket"), "high_bucket"))
+        summary, previous = _summary(links), summary
+    stars = _step(links, F.col("high_bucket"), "high_bucket", via_leaders=False)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+# The Gray-order index
+
+
+class GrayTree:
+    """The index over one segment. Level 0 holds the codes, and a node's children are the next ``FANOUT`` below."""
+
+    def __init__(self, codes: np.ndarray):
+        ones, zeros = [codes], [~codes]
+        while len(ones[-1]) > 1:
+            groups = np.arange(0, len(ones[-1]), FANOUT)
+            ones.append(np.bitwise_and.reduceat(ones[-1], groups))
+            zeros.append(np.bitwise_and.reduceat(zeros[-1], groups))
+        shared = [one | zero for one, zero in zip(ones, zeros)]
+        self.masks = [own & ~np.repeat(above, FANOUT)[: len(own)] for own, above in pairwise(shared)] + shared[-1:]
+        self.patterns = [one & mask for one, mask in zip(ones, self.masks)]
+
+    def _common_labels(self, labels: np.ndarray) -> list[np.ndarray]:
+        """For each node, the label that all its codes have, or -1."""
+        levels = [labels[: len(self.masks[0])]]
+        while len(levels[-1]) > 1:
+            groups = np.arange(0, len(levels[-1]), FANOUT)
+            least, greatest = np.minimum.reduceat(levels[-1], groups), np.maximum.reduceat(levels[-1], groups)
+            levels.append(np.where(least == greatest, least, -1))
+        return levels
+
+    def connect(self, queries: np.ndarray, first_label: int, front_mask: int, radius: int) -> np.ndarray:
+        """Component labels of the codes and the queries, which are numbered from ``first_label``.
+
+        A query links to the codes within the radius that have its front. It skips groups that it is connected to
+        already, so a crowd of near copies is never compared pair by pair.
+        """
+        labels = np.arange(max(len(self.masks[0]), first_label + len(queries)))
+        common = self._common_labels(labels)
+        everyone = np.arange(len(queries))
+        pending = [(len(self.masks) - 1, everyone, np.zeros_like(everyone), np.zeros(len(queries), np.uint8))]
+        while pending:
+            level, query, node, distance = pending.pop()
+            differing = (queries[query] & self.masks[level][node]) ^ self.patterns[level][node]
+            distance = distance + np.bitwise_count(differing.view(np.uint64))
+            alive = (distance <= radius) & (differing & front_mask == 0)
+            alive &= common[level][node] != labels[first_label + query]
+            query, node, distance = query[alive], node[alive], distance[alive]
+            if level > 0:
+                children = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                real = np.flatnonzero(children < len(self.masks[level - 1]))
+                for start in range(0, len(real), FRONTIER):
+                    part = real[start : start + FRONTIER]
+                    pending.append((level - 1, query[part // FANOUT], children[part], distance[part // FANOUT]))
+            elif len(query):
+                labels = merge_labels(labels, first_label + query, node)
+                common = self._common_labels(labels)
+        return labels
+
+
+def _orderings(code: Column, n_codes: int, radius: int, codes_per_front: int) -> Column:
+    """The code with each choice of blocks in front. There are more blocks as the codes grow, to keep fronts rare."""
+    n_blocks = radius + 1
+    while n_blocks - radius < MAX_FRONT_BLOCKS and n_codes >> (BITS - BITS * radius // n_blocks) > codes_per_front:
+        n_blocks += 1
+    blocks = list(pairwise(BITS * number // n_blocks for number in range(n_blocks + 1)))
+    orderings = []
+    for front in combinations(blocks, n_blocks - radius):
+        moved = F.lit(0).cast("long")
+        for low, high in [*front, *(block for block in blocks if block not in front)]:
+            bits = F.shiftrightunsigned(F.shiftleft(code, BITS - high), BITS - high + low)
+            moved = F.shiftleft(moved, high - low).bitwiseOR(bits)
+        front_mask = -1 << (BITS - sum(high - low for low, high in front))
+        fields = {"ordering": F.lit(len(orderings)), "front_mask": F.lit(front_mask).cast("long"), "code": moved}
+        orderings.append(F.struct(*[value.alias(name) for name, value in fields.items()]))
+    return F.inline(F.array(*orderings))
+
+
+def with_gray_rank(codes: DataFrame) -> DataFrame:
+    """Add ``rank``, the place of ``code`` in the reflected Gray sequence, counted from the smallest long."""
+    ranked = codes.withColumn("rank", F.col("code"))
+    for shift in (1, 2, 4, 8, 16, 32):
+        ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
+    return ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(-1 << (BITS - 1))))
+
+
+def build_segments(
+    codes: DataFrame, radius: int, segment_codes: int = SEGMENT_CODES, codes_per_front: int = CODES_PER_FRONT
+) -> DataFrame:
+    """The upper level of the index: one row per segment, with the ``mask`` and ``pattern`` that its codes share."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordering, front_mask, code, node = (values.to_numpy() for values in batch.columns)
+            cuts = np.union1d(run_starts(ordering), [*range(0, len(code), segment_codes), len(code)])
+            for start, stop in pairwise(cuts):
+                ones, zeros = np.bitwise_and.reduce(code[start:stop]), np.bitwise_and.reduce(~code[start:stop])
+                segment = {
+                    "ordering": ordering[start],
+                    "front_mask": front_mask[start],
+                    "fronts": np.unique(code[[start, stop - 1]] & front_mask[start]),
+                    "mask": ones | zeros,
+                    "pattern": ones,
+                    "codes": code[start:stop].tobytes(),
+                    "nodes": node[start:stop].tobytes(),
+                }
+                yield pa.record_batch({name: [value] for name, value in segment.items()})
+
+    ranked = with_gray_rank(codes.select("node", _orderings(F.col("code"), codes.count(), radius, codes_per_front)))
+    in_order = ranked.repartitionByRange("ordering", "rank").sortWithinPartitions("ordering", "rank")
+    segments = in_order.select("ordering", "front_mask", "code", "node").mapInArrow(cut, _SEGMENTS)
+    first_code = F.substring("codes", 1, BITS // 8)
+    return checkpoint(segments.withColumn("segment", F.struct("ordering", first_code.alias("first_code"))))
+
+
+def _searches(segments: DataFrame, radius: int) -> DataFrame:
+    """Each segment by itself, and beside each other segment that shares a front and is not ruled out by its pattern."""
+    tops = segments.select("segment", "mask", "pattern", "ordering", F.explode("fronts").alias("front"))
+    others = tops.toDF("other", "other_mask", "other_pattern", "ordering", "front")
+    known_to_both = F.col("mask").bitwiseAND(F.col("other_mask"))
+    differences = F.bit_count(F.col("pattern").bitwiseXOR(F.col("other_pattern")).bitwiseAND(known_to_both))
+    near = tops.join(others, ["ordering", "front"]).where((F.col("segment") < F.col("other")) & (differences <= radius))
+    trees = segments.select("segment", "front_mask", "codes", "nodes")
+    visitors = segments.select("segment", "codes", "nodes").toDF("other", "other_codes", "other_nodes")
+    visits = near.select("segment", "other").join(trees, "segment").join(visitors, "other")
+    return trees.unionByName(visits.repartition("segment", "other"), allowMissingColumns=True).drop("segment", "other")
+
+
+def spanning_links(
+    codes: DataFrame, radius: int, segment_codes: int = SEGMENT_CODES, codes_per_front: int = CODES_PER_FRONT
+) -> DataFrame:
+    """``left`` and ``right`` nodes that connect just what all pairs within ``radius`` bits would connect.
+
+    ``codes`` has one row per distinct ``code``, with its ``node``. A search returns fewer links than it has codes.
+    """
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"The radius must be between 0 and {MAX_RADIUS} bits")
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(batch.num_rows):
+                row = batch.slice(number, 1).to_pylist()[0]
+                indexed = np.frombuffer(row["codes"], np.int64)
+                queries = np.frombuffer(row["other_codes"] or row["codes"], np.int64)
+                nodes = np.frombuffer(row["nodes"] + (row["other_nodes"] or b""), np.int64)
+                labels = GrayTree(indexed).connect(queries, len(nodes) - len(queries), row["front_mask"], radius)
+                linked = np.flatnonzero(labels != np.arange(len(labels)))
+                yield pa.record_batch({"left": nodes[linked], "right": nodes[labels[linked]]})
+
+    segments = build_segments(codes, radius, segment_codes, codes_per_front)
+    return _searches(segments, radius).mapInArrow(search, "left long, right long")
+
+
+# Fingerprints and groups of documents
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in over half the XXH64 hashes of a text's word shingles, repeats included.
 
@@ -34,7 +277,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and the ``fingerprint`` of each whole text, its 64 bits held in a signed long."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -48,7 +291,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_BIT_DISTANCE
+) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row: the smallest id that links lead to.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Equal ones enter the index once. Null and empty
@@ -64,7 +309,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     return salted_lookup(coded, by_code, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_BIT_DISTANCE
+) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest id.
 
     Rows with a null id are linked like the others and rank after them. A repeated row stays once.
@@ -74,6 +321,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     key = F.coalesce(F.col("doc_id").cast("long"), stand_in)
     keyed = documents.select(key.alias("doc_id"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(keyed.select("doc_id", "row.text"), shingle_words, max_distance)
-    firsts = keyed.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    firsts = keyed.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
-    return firsts.withColumn("copy", F.row_number().over(same_id)).where("copy = 1").select("row.*")
+    return firsts.withColumn("copy", F.row_number().over(same_id)).where(F.col("copy") == 1).select("row.*")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that it reaches in steps of at most four bits."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    groups = near_duplicate_groups(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))

@@ -2,30 +2,214 @@
 
 Each task writes one file of shards. The ``manifest`` table gives every shard's file, byte offset and ``start`` in
 the stream.
+
+All numbers are little-endian. A shard is a header, the tables of :func:`_layout`, and the symbols. A reader loads the
+header and tables, and then fetches only the symbols of the range that it wants.
 """
 
+import struct
+import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import ID_TYPE, SLICE_BYTES, binary_column, flat_values, slices
+from riskloom.llm.arrays import ID_TYPE, SLICE_BYTES, binary_column, flat_values, offsets_of, run_starts, slices
 from riskloom.llm.skew import salted_lookup, with_sum_before
 from riskloom.llm.storage import create_file, open_file
-from riskloom.llm.token_shards import Shard, encode_shard
-from riskloom.llm.tokens import Encoder
+from riskloom.llm.tokens import END_ID, Encoder, tokenizer_file
 from riskloom.runtime import checkpoint, shuffle_partitions
 from riskloom.sources.folders import Folder
 
+# A rule is stored as two symbols and a length, so it pays from its fifth use.
+MIN_USES = 5
+MIN_GAIN = 0.01
+NARROW_TERMINALS = 1 << 15
+
+MAGIC = b"REPAIR01"
+# The magic; documents, terminals, rules and symbols; bytes per symbol; CRC-32 of the tables and of the symbols.
+HEADER = "<8s4Q3I"
+# The position among the ids is stored for every so many symbols.
+MARK_SPACING = 256
+
+STORE_TOKENIZER = "byte_bpe_50k.json"
 # Ranges meet the shards that they overlap in a join on stretches of this many ids.
 STRETCH_IDS = 1 << 20
 
 
+# Re-Pair compression (Larsson and Moffat, 1999), many pairs to a round
+
+
+@dataclass(frozen=True)
+class Grammar:
+    """Symbols below the number of ``terminals`` stand for those ids; each later one for a ``left`` and ``right`` one.
+
+    ``lengths`` gives every symbol's number of ids, so a position is found without expanding what precedes it.
+    """
+
+    terminals: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    lengths: np.ndarray
+
+    def extract(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Ids ``start`` to ``stop`` of what the symbols stand for. Only rules that reach into the range are opened."""
+        ids = np.empty(stop - start, ID_TYPE)
+        symbols, places = symbols.astype(np.intp), offsets_of(self.lengths[symbols])[:-1] - start
+        while len(symbols):
+            inside = (places < len(ids)) & (places + self.lengths[symbols] > 0)
+            symbols, places = symbols[inside], places[inside]
+            is_terminal = symbols < len(self.terminals)
+            ids[places[is_terminal]] = self.terminals[symbols[is_terminal]]
+            rules, places = symbols[~is_terminal] - len(self.terminals), places[~is_terminal]
+            left = self.left[rules]
+            symbols = np.concatenate([left, self.right[rules]], dtype=np.intp)
+            places = np.append(places, places + self.lengths[left])
+        return ids
+
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """All that the symbols stand for. Each distinct symbol is expanded once."""
+        distinct = pa.array(symbols).dictionary_encode()
+        used = distinct.dictionary.to_numpy()
+        offsets = offsets_of(self.lengths[used])
+        phrases = binary_column(self.extract(used, 0, offsets[-1]), offsets).cast(pa.large_binary())
+        return flat_values(phrases.take(distinct.indices), ID_TYPE)[0]
+
+
+def _frequent_pairs(pairs: np.ndarray, limit: int) -> np.ndarray:
+    """The most frequent pairs that are worth a rule, rarest first."""
+    in_order = np.sort(pairs)
+    # Every run loses its first MIN_USES - 1 entries, which leaves only the frequent pairs.
+    surplus = in_order[MIN_USES - 1 :][in_order[MIN_USES - 1 :] == in_order[: 1 - MIN_USES]]
+    firsts = run_starts(surplus)
+    by_count = np.argsort(np.diff(firsts, append=len(surplus)), kind="stable")
+    return surplus[firsts][by_count[max(len(firsts) - limit, 0) :]]
+
+
+def _replaceable(ranks: np.ndarray) -> np.ndarray:
+    """Where a pair outranks both pairs that overlap it. In a run of one symbol every other pair does."""
+    priority = np.zeros(len(ranks) + 2, np.int32)
+    priority[1:-1] = 2 * ranks
+    priority[1:-1:2] += 1
+    return np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]) & (ranks > 0))
+
+
+def compress(ids: np.ndarray, min_gain: float = MIN_GAIN) -> tuple[Grammar, np.ndarray]:
+    """A grammar, and the sequence of its symbols that stands for the ids.
+
+    Each round counts adjacent pairs and replaces the frequent ones by new symbols; where two overlap, the more
+    frequent wins. Rounds end with one that shortens the sequence by less than ``min_gain``, or when the symbols of
+    the chosen width are used up.
+    """
+    alphabet = pa.array(ids).dictionary_encode()
+    terminals = alphabet.dictionary.to_numpy()
+    bits = 16 if len(terminals) <= NARROW_TERMINALS else 32
+    symbol_type, pair_type = np.dtype(f"<u{bits // 8}"), np.dtype(f"<u{bits // 4}")
+    symbols = alphabet.indices.to_numpy().astype(symbol_type)
+    rules, lengths = np.empty(0, pair_type), np.ones(len(terminals), ID_TYPE)
+    while len(symbols) > MIN_USES:
+        pairs = symbols[:-1].astype(pair_type) << bits | symbols[1:]
+        frequent = _frequent_pairs(pairs, (1 << bits) - len(lengths))
+        ranks = pc.index_in(pairs, pa.array(frequent)).fill_null(-1).to_numpy() + 1
+        places = _replaceable(ranks)
+        chosen = ranks[places] - 1
+        pays = np.bincount(chosen, minlength=len(frequent)) >= MIN_USES
+        places, chosen = places[pays[chosen]], chosen[pays[chosen]]
+
+        symbols[places] = (len(lengths) - 1 + np.cumsum(pays))[chosen]
+        symbols = np.delete(symbols, places + 1)
+        added = frequent[pays]
+        rules = np.append(rules, added)
+        lengths = np.append(lengths, lengths[added >> bits] + lengths[added.astype(symbol_type)])
+        if len(places) <= min_gain * len(symbols):
+            break
+    return Grammar(terminals, (rules >> bits).astype(symbol_type), rules.astype(symbol_type), lengths), symbols
+
+
+# The bytes of one shard
+
+
+def _layout(documents: int, terminals: int, rules: int, symbols: int, symbol_bytes: int) -> np.dtype:
+    return np.dtype(
+        [
+            ("doc_ids", "<i8", (documents,)),
+            ("doc_offsets", "<i8", (documents + 1,)),
+            ("marks", "<i8", (symbols // MARK_SPACING + 1,)),
+            ("terminals", ID_TYPE, (terminals,)),
+            ("rule_lengths", ID_TYPE, (rules,)),
+            ("left", f"<u{symbol_bytes}", (rules,)),
+            ("right", f"<u{symbol_bytes}", (rules,)),
+            ("id_is_null", "?", (documents,)),
+        ]
+    )
+
+
+def encode_shard(doc_ids: pa.Array, ids: np.ndarray, doc_offsets: np.ndarray) -> bytes:
+    """Compress the ids of some documents with a grammar of their own."""
+    grammar, symbols = compress(ids)
+    sizes = (len(doc_ids), len(grammar.terminals), len(grammar.left), len(symbols), symbols.itemsize)
+    contents = (
+        doc_ids.fill_null(0).to_numpy(),
+        doc_offsets,
+        offsets_of(grammar.lengths[symbols])[::MARK_SPACING],
+        grammar.terminals,
+        grammar.lengths[len(grammar.terminals) :],
+        grammar.left,
+        grammar.right,
+        doc_ids.is_null().to_numpy(zero_copy_only=False),
+    )
+    tables = np.array(contents, _layout(*sizes)).tobytes()
+    return struct.pack(HEADER, MAGIC, *sizes, zlib.crc32(tables), zlib.crc32(symbols)) + tables + symbols.tobytes()
+
+
+class Shard:
+    """A shard that starts at ``offset`` of an open file."""
+
+    def __init__(self, file: BinaryIO, offset: int = 0):
+        file.seek(offset)
+        magic, *sizes, tables_crc, self._symbols_crc = struct.unpack(HEADER, file.read(struct.calcsize(HEADER)))
+        if magic != MAGIC:
+            raise ValueError(f"No token shard starts at byte {offset}")
+        stored = file.read(_layout(*sizes).itemsize)
+        if zlib.crc32(stored) != tables_crc:
+            raise ValueError(f"The tables of the token shard at byte {offset} are damaged")
+        tables = np.frombuffer(stored, _layout(*sizes))[0]
+        self._file, self._symbols_at, self._n_symbols, self._marks = file, file.tell(), sizes[3], tables["marks"]
+        lengths = np.append(np.ones(len(tables["terminals"]), ID_TYPE), tables["rule_lengths"])
+        self.grammar = Grammar(tables["terminals"], tables["left"], tables["right"], lengths)
+        self.doc_ids = pa.array(tables["doc_ids"], mask=tables["id_is_null"])
+        self.doc_offsets: np.ndarray = tables["doc_offsets"]
+
+    def _symbols(self, start: int, stop: int) -> np.ndarray:
+        dtype = self.grammar.left.dtype
+        self._file.seek(self._symbols_at + start * dtype.itemsize)
+        return np.frombuffer(self._file.read((min(stop, self._n_symbols) - start) * dtype.itemsize), dtype)
+
+    def read_all(self) -> np.ndarray:
+        symbols = self._symbols(0, self._n_symbols)
+        if zlib.crc32(symbols) != self._symbols_crc:
+            raise ValueError("The symbols of a token shard are damaged")
+        return self.grammar.expand(symbols)
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        """The part of ids ``start`` to ``stop`` that the shard holds, from the symbols between the nearest marks."""
+        start, stop = np.clip([start, max(start, stop)], 0, self.doc_offsets[-1])
+        first, last = np.searchsorted(self._marks, [start, stop], "right")
+        symbols, skipped = self._symbols((first - 1) * MARK_SPACING, last * MARK_SPACING), self._marks[first - 1]
+        return self.grammar.extract(symbols, start - skipped, stop - skipped)
+
+
+# Writing and reading a store
+
+
 def write_token_store(
     documents: DataFrame, out: Folder, tokenizer_path: str, end_id: int, shard_bytes: int = SLICE_BYTES
 ) -> Folder:
@@ -86,8 +270,9 @@ def read_token_ranges(store: Folder, ranges: DataFrame) -> DataFrame:
     folder = version.uri
 
     def stretches(table: DataFrame) -> DataFrame:
-        spanned = f"sequence(greatest(start, 0) div {STRETCH_IDS}, (stop - 1) div {STRETCH_IDS})"
-        return table.where("stop > greatest(start, 0)").withColumn("stretch", F.explode(F.expr(spanned)))
+        first, last = F.greatest("start", F.lit(0)), F.col("stop") - 1
+        spanned = F.sequence(*[F.call_function("div", place, F.lit(STRETCH_IDS)) for place in (first, last)])
+        return table.where(F.col("stop") > first).withColumn("stretch", F.explode(spanned))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (row for batch in batches for row in batch.to_pylist())
@@ -104,7 +289,7 @@ def read_token_ranges(store: Folder, ranges: DataFrame) -> DataFrame:
     overlaps = (
         salted_lookup(wanted, stretches(manifest).groupBy("stretch").agg(places), "stretch", "start")
         .select("start", "stop", F.explode("shards").alias("shard"))
-        .where("shard.start < stop AND shard.stop > start")
+        .where((F.col("shard.start") < F.col("stop")) & (F.col("shard.stop") > F.col("start")))
         .distinct()
     )
     by_shard = overlaps.repartitionByRange("shard", "start").sortWithinPartitions("shard")
@@ -112,3 +297,10 @@ def read_token_ranges(store: Folder, ranges: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("shard", "ids")))
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, part: F.concat(so_far, part.ids))
     return parts.groupBy("start", "stop").agg(joined.alias("ids"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the documents' token ids as compressed files below ``out``, and describe each as it is read back."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    store = write_token_store(documents, Folder.at(spark, out), tokenizer_file(STORE_TOKENIZER), END_ID)
+    return read_token_store(store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

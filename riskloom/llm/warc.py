@@ -1,14 +1,18 @@
 """Writing pages as WARC archives with each payload stored once, and reading archives that may be damaged."""
 
 import base64
+import hashlib
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from itertools import count
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,9 +21,19 @@ from riskloom.functions.columns import named
 from riskloom.llm.arrays import SLICE_BYTES, slices
 from riskloom.llm.skew import salted_lookup
 from riskloom.llm.storage import create_file, open_file
-from riskloom.llm.warc_records import BLANK_LINE, Gap, Record, encode_record, salvage, sha1_base32
+from riskloom.runtime import checkpoint
 from riskloom.sources.folders import Folder
 
+GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_WINDOW = 31
+BLANK_LINE = b"\r\n\r\n"
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+RECORD_START = re.compile(GZIP_MAGIC + b"|" + VERSION_LINE.pattern)
+REQUIRED_FIELDS = frozenset(("warc-type", "warc-record-id", "warc-date", "content-length"))
+MAX_HEADER_BYTES = 1 << 20
+READ_BYTES = 1 << 20
+STEP_BYTES = 1 << 13
+
 ARCHIVE_BYTES = 1 << 30
 MAX_RECORD_BYTES = 1 << 29
 ENTRY_OVERHEAD_BYTES = 256
@@ -32,6 +46,145 @@ ENTRIES = (
 )
 
 
+# Records as bytes: encoding one, and finding all that a damaged archive still holds
+
+
+class Record(NamedTuple):
+    """A record that passed every check. It was read from ``length`` bytes at ``offset`` of its archive."""
+
+    offset: int
+    length: int
+    fields: dict[str, str]
+    block: bytes
+
+
+class Gap(NamedTuple):
+    """Bytes that hold no valid record, and the check that failed at their start."""
+
+    offset: int
+    length: int
+    reason: str
+
+
+class _Damage(Exception):
+    """A check failed."""
+
+
+def sha1_base32(data: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
+def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
+    """One record, as a gzip member of its own if compressed. Fields without a value are left out."""
+    fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    header = "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
+    record = header.encode() + BLANK_LINE + block + BLANK_LINE
+    return zlib.compress(record, wbits=GZIP_WINDOW) if compress else record
+
+
+class _Source:
+    """Bytes at any position of a stream, through one buffer that follows the reader."""
+
+    def __init__(self, stream: BinaryIO | None, size: int, buffer: bytes = b""):
+        self._stream, self.size = stream, size
+        self._buffer, self._start = buffer, 0
+
+    def read(self, offset: int, length: int) -> bytes:
+        length = max(min(length, self.size - offset), 0)
+        if length and not self._start <= offset <= self._start + len(self._buffer) - length:
+            self._stream.seek(offset)
+            self._buffer, self._start = self._stream.read(max(length, READ_BYTES)), offset
+        return self._buffer[offset - self._start : offset - self._start + length]
+
+    def next_start(self, offset: int) -> int:
+        """Where the next gzip member or version line may begin, or the end."""
+        overlap = len(b"WARC/1.1\r\n")
+        for start in range(offset, self.size, STEP_BYTES):
+            if found := RECORD_START.search(self.read(start, STEP_BYTES + overlap)):
+                return start + found.start()
+        return self.size
+
+
+def _check_digest(labelled: str, block: bytes) -> None:
+    algorithm, _, value = labelled.lower().partition(":")
+    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+        digest = hashlib.new(algorithm, block).digest()
+        if value.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
+            raise _Damage("block digest differs")
+
+
+def _read_plain(source: _Source, offset: int, max_bytes: int) -> Record:
+    head = source.read(offset, STEP_BYTES)
+    if not VERSION_LINE.match(head):
+        raise _Damage("no version line")
+    header, ended, _ = (head if BLANK_LINE in head else source.read(offset, MAX_HEADER_BYTES)).partition(BLANK_LINE)
+    lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")[1:]
+    parts = [line.partition(":") for line in lines]
+    fields = {name.lower(): value.strip(" \t") for name, _, value in parts}
+    required = sorted(name.lower() for name, _, _ in parts if name.lower() in REQUIRED_FIELDS)
+    if not ended or not all(colon for _, colon, _ in parts) or required != sorted(REQUIRED_FIELDS):
+        raise _Damage("malformed header")
+    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > max_bytes:
+        raise _Damage("unusable content length")
+    start, length = offset + len(header) + len(BLANK_LINE), int(fields["content-length"])
+    # A damaged length can be huge, so a long block is fetched only once its end has been found.
+    block = source.read(start, min(length, READ_BYTES))
+    if source.read(start + length, len(BLANK_LINE)) != BLANK_LINE:
+        raise _Damage("record does not end at its length")
+    block += source.read(start + len(block), length - len(block))
+    _check_digest(fields.get("warc-block-digest", ""), block)
+    return Record(offset, start + length + len(BLANK_LINE) - offset, fields, block)
+
+
+def _read_member(source: _Source, offset: int, max_bytes: int) -> list[Record | Gap]:
+    """What one gzip member holds, once its checksum has passed. All entries carry the member's place."""
+    inflater, content, end = zlib.decompressobj(GZIP_WINDOW), bytearray(), offset
+    while not inflater.eof:
+        chunk = source.read(end, STEP_BYTES)
+        if not chunk:
+            raise _Damage("truncated gzip member")
+        try:
+            content += inflater.decompress(chunk)
+        except zlib.error as error:
+            raise _Damage("corrupt gzip member") from error
+        if len(content) > max_bytes:
+            raise _Damage("gzip member too large")
+        end += len(chunk) - len(inflater.unused_data)
+    entries = list(_scan(_Source(None, len(content), bytes(content)), max_bytes, members=False))
+    return [entry._replace(offset=offset, length=end - offset) for entry in entries or [Gap(0, 0, "empty gzip member")]]
+
+
+def _scan(source: _Source, max_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
+    offset, gap = 0, None
+    while offset < source.size:
+        try:
+            is_member = members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC
+            entries = _read_member(source, offset, max_bytes) if is_member else [_read_plain(source, offset, max_bytes)]
+        except _Damage as damage:
+            gap = gap or Gap(offset, 0, str(damage))
+            offset = source.next_start(offset + 1)
+            continue
+        if gap:
+            yield gap._replace(length=offset - gap.offset)
+        yield from entries
+        offset, gap = offset + entries[0].length, None
+    if gap:
+        yield gap._replace(length=source.size - gap.offset)
+
+
+def salvage(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
+    """The valid records of a plain or gzipped archive and the gaps between them, which together cover every byte.
+
+    A record must pass the gzip checksum, have a version line and a well-formed header, end where its length says and
+    match its block digest. After a failed check, reading resumes at the next member or version line that passes.
+    """
+    return _scan(_Source(stream, size), max_record_bytes)
+
+
+# Writing and reading folders of archives
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{digest}')}>"
 
@@ -59,8 +212,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     described = {"payload": payload, "size": F.length(payload), "digest": F.unhex(F.sha1(payload))}
     rows = pages.select(F.col("page_id").cast("long"), "url", *named(described))
     copies = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-    firsts = copies.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    planned = salted_lookup(rows, firsts.drop("copies"), "digest", "page_id")
+    firsts = copies.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
+    planned = salted_lookup(rows, firsts.where(F.col("copies") > 1).drop("copies"), "digest", "page_id")
     is_response = F.col("first_id").isNull() | F.col("first_id").eqNullSafe(F.col("page_id"))
     return planned.withColumn("payload", F.when(is_response, F.col("payload")))
 
@@ -161,8 +314,36 @@ def index_records(entries: DataFrame) -> DataFrame:
 
 def resolve_revisits(index: DataFrame) -> DataFrame:
     """Give each revisit its response's ``payload_bytes``, and its page id as ``refers_to``; null if that is lost."""
-    responses = index.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_record"))
-    originals = responses.agg(F.min("page_id").alias("refers_to"), F.max("payload_bytes").alias("original_bytes"))
-    revisits = salted_lookup(index.where("record_type = 'revisit'"), originals, "refers_to_record", "record_id")
-    resolved = revisits.withColumn("payload_bytes", F.col("original_bytes")).drop("original_bytes")
-    return index.where("record_type = 'response'").unionByName(resolved, allowMissingColumns=True)
+    responses = index.where(F.col("record_type") == "response")
+    revisits = index.where(F.col("record_type") == "revisit")
+    originals = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(
+        F.min("page_id").alias("refers_to"), F.max("payload_bytes").alias("original_bytes")
+    )
+    matched = salted_lookup(revisits, originals, "refers_to_record", "record_id")
+    resolved = matched.withColumn("payload_bytes", F.col("original_bytes")).drop("original_bytes")
+    return responses.unionByName(resolved, allowMissingColumns=True)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives below ``out``, and describe each record as it is read back."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    archives = write_archives(pages, Folder.at(spark, out))
+    records = resolve_revisits(checkpoint(index_records(salvage_archives(archives))))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+# The result of archived_pages in DuckDB SQL.
+ARCHIVED_PAGES_SQL = """
+WITH digests AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS hex,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+), quintets AS (
+    SELECT *, [(('0x' || substr(hex, n // 4 * 5 + 1, 5))::INT >> (15 - n % 4 * 5)) & 31 FOR n IN range(32)] AS digits
+    FROM digests
+)
+SELECT page_id, payload_bytes,
+    array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', digit + 1, 1) FOR digit IN digits], '')
+        AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM quintets"""

@@ -3,7 +3,7 @@ from random import Random
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from riskloom.llm import queries
+from riskloom.llm.packing import PACKING_TOKENIZER
 from riskloom.llm.tokens import tokenizer_file
 from riskloom.sources.folders import Folder
 from tests.llm.corpus import DOCUMENT_SCHEMA, STRANGE_TEXTS, document, ids_of, prose
@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     packed = {doc_id: [] for doc_id in clean}
     for piece in sorted(pieces, key=lambda piece: piece.start):
         packed[piece.doc_id] += ids_of(piece.ids)
-    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     for doc_id, text in clean.items():
         assert packed[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 

@@ -7,8 +7,7 @@ from random import Random
 import pandas as pd
 import pytest
 
-from riskloom.llm import queries
-from riskloom.llm.main_text import extract_main_text, main_text
+from riskloom.llm.main_text import extract_main_text, main_text, page_texts
 from tests.llm.corpus import as_multiset, prose
 from tests.support import table_of
 
@@ -79,4 +78,4 @@ def test_the_named_job_returns_exactly_the_articles(spark, data_root):
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected.append((page.page_id, page.url, text, len(text)))
-    assert sorted(queries.page_texts(spark, str(data_root / "sf0.1")).collect()) == sorted(expected)
+    assert sorted(page_texts(spark, str(data_root / "sf0.1")).collect()) == sorted(expected)

@@ -6,9 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.llm import neighbours, queries
-from riskloom.llm.hilbert import hilbert_index
-from riskloom.llm.neighbours import CurveSearch, measure_recall, nearest_neighbours
+from riskloom.llm import neighbours
+from riskloom.llm.neighbours import CurveSearch, hilbert_index, measure_recall, nearest_embeddings, nearest_neighbours
 from tests.support import table_of
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -80,5 +79,5 @@ def test_tiny_tables_give_all_their_candidates(spark, size):
 
 def test_the_named_job_reaches_its_recall(spark, data_root):
     stored = pd.read_parquet(data_root / "sf0.1/embeddings.parquet").sort_values("vec_id")
-    found = queries.nearest_embeddings(spark, str(data_root / "sf0.1")).toPandas()
+    found = nearest_embeddings(spark, str(data_root / "sf0.1")).toPandas()
     assert recall(found, np.stack(stored.embedding).astype(float), range(0, len(stored), 20), 20) >= 0.9

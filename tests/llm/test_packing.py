@@ -8,8 +8,14 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from riskloom.llm import queries
-from riskloom.llm.packing import AttentionCost, assemble_sequences, balance, pack_documents
+from riskloom.llm.packing import (
+    PACKING_TOKENIZER,
+    AttentionCost,
+    assemble_sequences,
+    balance,
+    pack_documents,
+    packed_pieces,
+)
 from riskloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import as_multiset, ids_of
 
@@ -17,12 +23,12 @@ CAPACITY = 96
 
 
 def encode(texts) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
 def pack(documents):
-    return pack_documents(documents, tokenizer_file(queries.PACKING_TOKENIZER), 2, CAPACITY, pool_bytes=1)
+    return pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), 2, CAPACITY, pool_bytes=1)
 
 
 @pytest.mark.parametrize("cut_to_fit", [True, False])
@@ -92,7 +98,7 @@ def test_an_empty_table_gives_no_pieces(no_docs):
 def test_the_named_job_checksums_every_piece(spark, small_dir):
     documents = pd.read_parquet(small_dir / "documents.parquet")
     ids = dict(zip(documents.doc_id, encode(documents.text)))
-    pieces = queries.packed_pieces(spark, str(small_dir)).toPandas()
+    pieces = packed_pieces(spark, str(small_dir)).toPandas()
     assert pieces.groupby("doc_id").length.sum().to_dict() == {doc_id: len(found) for doc_id, found in ids.items()}
     assert pieces.sequence_id.nunique() == ceil(pieces.length.sum() / 4096)
     for piece in pieces.itertuples():

@@ -6,9 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import quality, queries
-from riskloom.llm.binomial import lower_tail, upper_bound
-from riskloom.llm.quality import RiskPolicy
+from riskloom.llm import quality
+from riskloom.llm.quality import RiskPolicy, lower_tail, quality_verdicts, upper_bound
 from tests.llm.corpus import DOCUMENT_SCHEMA, as_multiset, document, prose, words_of
 from tests.support import table_of
 
@@ -95,7 +94,7 @@ def test_an_empty_table_gives_no_verdicts(spark, no_docs):
 
 
 def test_the_named_job_agrees_with_the_labels(spark, data_root):
-    verdicts = queries.quality_verdicts(spark, str(data_root / "sf0.01")).toPandas()
+    verdicts = quality_verdicts(spark, str(data_root / "sf0.01")).toPandas()
     labelled = verdicts[~verdicts.base_failed].merge(pd.read_parquet(data_root / "sf0.01/labels.parquet"))
     assert labelled.groupby("quality").kept.mean().to_dict() == pytest.approx({0: 0, 1: 1}, abs=0.01)
     assert not verdicts.kept[verdicts.base_failed].any()

@@ -5,8 +5,7 @@ from random import Random
 import pandas as pd
 import pytest
 
-from riskloom.llm import queries
-from riskloom.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
+from riskloom.llm.repeated_spans import find_repeated_spans, remove_repeated_spans, repeated_passage_removal
 from tests.llm.corpus import as_multiset, words_of
 from tests.support import table_of
 
@@ -88,7 +87,7 @@ def test_the_named_job_matches_brute_force_and_shuffles_texts_and_edges_once(spa
         (doc_id, size, size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, size, kept in zip(documents.doc_id, sizes, kept_words(documents.text, 35))
     ]
-    result = queries.repeated_passage_removal(spark, str(small_dir))
+    result = repeated_passage_removal(spark, str(small_dir))
     assert as_multiset(result.collect()) == as_multiset(expected)
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1

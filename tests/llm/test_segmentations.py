@@ -7,11 +7,17 @@ import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm import queries
 from riskloom.llm.arrays import scramble
-from riskloom.llm.gumbel_search import Search
-from riskloom.llm.piece_lattice import Lattice, Vocabulary
-from riskloom.llm.segmentations import decode_pieces, encode_pieces, sample_segmentations
+from riskloom.llm.segmentations import (
+    PIECE_MODEL,
+    Lattice,
+    Search,
+    Vocabulary,
+    decode_pieces,
+    encode_pieces,
+    sample_segmentations,
+    sampled_segmentations,
+)
 from riskloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import STRANGE_TEXTS, as_multiset, ids_of
 
@@ -20,7 +26,7 @@ ALPHA = 0.1
 
 @pytest.fixture(scope="module")
 def path() -> str:
-    return tokenizer_file(queries.PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +107,7 @@ def test_tables_without_any_text(odd_docs, no_docs, path):
 
 
 def test_the_named_job_samples_every_document(spark, small_dir, model):
-    rows = queries.sampled_segmentations(spark, str(small_dir)).toPandas()
+    rows = sampled_segmentations(spark, str(small_dir)).toPandas()
     rows = rows.merge(pd.read_parquet(small_dir / "documents.parquet"), how="outer")
     assert (rows.groupby("doc_id").ids_crc32.nunique() == 3).all() and (rows.log_inclusion <= 0).all()
     assert [model.decode(ids_of(ids)) for ids in rows.ids] == list(rows.text)

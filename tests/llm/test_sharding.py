@@ -5,8 +5,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.llm import queries, sharding
-from riskloom.llm.sharding import fit_kd_tree, with_slots, write_shards
+from riskloom.llm import sharding
+from riskloom.llm.sharding import document_shards, fit_kd_tree, with_slots, write_shards
 from tests.llm.corpus import as_multiset
 from tests.support import table_of
 
@@ -54,7 +54,7 @@ def test_tables_with_fewer_rows_than_shards_are_placed(spark, values):
 
 
 def test_the_named_job_fills_forty_shards_evenly(spark, data_root):
-    shards = queries.document_shards(spark, str(data_root / "sf0.01")).toPandas()
+    shards = document_shards(spark, str(data_root / "sf0.01")).toPandas()
     rows = shards.merge(pd.read_parquet(data_root / "sf0.01/documents.parquet"), how="outer", validate="1:1")
     expected = [(len(text) + 16, zlib.crc32(text)) for text in rows.text.str.encode("utf-8")]
     assert list(zip(rows["size"], rows.text_crc32)) == expected

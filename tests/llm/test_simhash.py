@@ -6,10 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm import queries
-from riskloom.llm.components import connected_components
-from riskloom.llm.gray_index import FANOUT, GrayTree, spanning_links, with_gray_rank
-from riskloom.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from riskloom.llm.simhash import (
+    FANOUT,
+    GrayTree,
+    connected_components,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_components,
+    near_duplicate_groups,
+    spanning_links,
+    with_gray_rank,
+)
 from tests.llm.corpus import as_multiset, words_of
 from tests.support import table_of
 
@@ -107,4 +114,4 @@ def test_the_named_job_matches_all_pairs(spark, small_dir):
     documents = pd.read_parquet(small_dir / "documents.parquet")
     codes = dict(zip(documents.doc_id, map(plain_fingerprint, documents.text)))
     expected = [(doc_id, f"{codes[doc_id]:016x}", first) for doc_id, first in by_all_pairs(codes, 4).items()]
-    assert sorted(queries.near_duplicate_components(spark, str(small_dir)).collect()) == sorted(expected)
+    assert sorted(near_duplicate_components(spark, str(small_dir)).collect()) == sorted(expected)

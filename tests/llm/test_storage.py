@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from riskloom.llm import queries, token_store, warc
+from riskloom.llm import token_store, warc
 from riskloom.llm.storage import create_file
+from riskloom.llm.token_store import STORE_TOKENIZER
 from riskloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import as_multiset
 
@@ -36,6 +37,6 @@ def test_retried_writers_store_every_row_once(odd_docs, odd_rows, out, first_att
     pages = odd_docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html")
     archives = warc.write_archives(pages, out / "archives", archive_bytes=10_000)
     assert as_multiset(warc.index_records(warc.salvage_archives(archives)).select("page_id").collect()) == ids
-    store = token_store.write_token_store(odd_docs, out / "tokens", tokenizer_file(queries.STORE_TOKENIZER), 2)
+    store = token_store.write_token_store(odd_docs, out / "tokens", tokenizer_file(STORE_TOKENIZER), 2)
     assert as_multiset(token_store.read_token_store(store).select("doc_id").collect()) == ids
     assert any(Path(store.path).glob(".part-*")) == (first_attempts_fail == "while-writing")

@@ -8,8 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import flat_values
-from riskloom.llm.tokens import Encoder, tokenize, tokenizer_file
-from riskloom.llm.word_cache import WordCache
+from riskloom.llm.tokens import Encoder, WordCache, tokenize, tokenizer_file
 from tests.llm.corpus import as_multiset, ids_of
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")

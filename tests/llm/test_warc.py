@@ -9,8 +9,8 @@ from random import Random
 import pandas as pd
 import pytest
 
-from riskloom.llm import queries, warc
-from riskloom.llm.warc_records import GZIP_MAGIC, Gap, Record, encode_record, salvage, sha1_base32
+from riskloom.llm import warc
+from riskloom.llm.warc import GZIP_MAGIC, Gap, Record, archived_pages, encode_record, salvage, sha1_base32
 from tests.llm.corpus import as_multiset, prose
 from tests.support import table_of
 
@@ -114,6 +114,6 @@ def test_the_named_job_writes_standard_gzip_and_describes_every_page(spark, smal
     pages = pd.read_parquet(small_dir / "pages.parquet")
     payloads = zip(pages.page_id, pages.html.str.encode("utf-8"))
     expected = [(page_id, len(payload), sha1_base32(payload), "response", None) for page_id, payload in payloads]
-    assert as_multiset(queries.archived_pages(spark, str(small_dir), out.path).collect()) == as_multiset(expected)
+    assert as_multiset(archived_pages(spark, str(small_dir), out.path).collect()) == as_multiset(expected)
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out.current().path).glob("part-*.warc.gz"))
     assert plain.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == len(pages)
