@@ -7,30 +7,29 @@ the stage before it kept. All but the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import queries
-from riskloom.llm.packing import pack_documents
+from riskloom.llm.packing import PACKING_TOKENIZER, SEQUENCE_TOKENS, pack_documents
 from riskloom.llm.quality import keep_good_documents
-from riskloom.llm.repeated_spans import remove_repeated_spans
-from riskloom.llm.simhash import drop_near_duplicates
-from riskloom.llm.tokens import tokenizer_file
+from riskloom.llm.repeated_spans import REPEAT_WORDS, remove_repeated_spans
+from riskloom.llm.simhash import MAX_BIT_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
+from riskloom.llm.tokens import END_ID, tokenizer_file
 from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or the cutoffs that the ``labels`` table certifies."""
-    return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return keep_good_documents(docs, labels)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts and update ``n_chars``. A document goes only if it loses every word."""
-    shortened = remove_repeated_spans(docs, queries.REPEAT_WORDS)
-    kept = shortened.where("n_removed = 0 OR n_removed < n_words").select("document.*")
+    shortened = remove_repeated_spans(docs, REPEAT_WORDS)
+    kept = shortened.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))).select("document.*")
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -38,8 +37,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences; one row per piece, with its token ids and their checksum."""
-    pieces = pack_documents(docs, tokenizer_file(queries.PACKING_TOKENIZER), queries.END_ID, queries.SEQUENCE_TOKENS)
-    return queries.with_checksums(pieces)
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
 
 
 STAGES = [
@@ -56,8 +56,9 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     Every stage is written as Parquet under its name and read back by the next. They form a new version below
     ``out``, or below the session's shared folder.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with Folder.at(spark, out).new_version() as version:
         for name, stage in STAGES:
-            docs = version.write_parquet(name, stage(spark, docs, sf_dir))
+            stage(spark, docs, sf_dir).write.parquet(f"{version.path}/{name}")
+            docs = spark.read.parquet(f"{version.path}/{name}")
     return docs
