@@ -201,7 +201,7 @@ def write_shards(documents: DataFrame, tree: KdTree, out: Folder) -> Folder:
     columns = [F.col("document")[name].alias(name) for name in documents.columns if name != "shard"]
     by_shard = tree.assign(documents).select(*columns, "shard").hint("rebalance", "shard")
     with out.new_version() as version:
-        version.write_parquet("shards", by_shard, ["shard"])
+        by_shard.write.partitionBy("shard").parquet(f"{version.path}/shards")
     return version
 
 

@@ -239,7 +239,7 @@ def write_token_store(
 
         shards = checkpoint(in_order.mapInArrow(write, "task long, file string, offset long, n_tokens long"))
         manifest = with_sum_before(shards, "start", F.col("n_tokens"), ["task", "offset"]).drop("task")
-        version.write_parquet("manifest", manifest)
+        manifest.write.parquet(f"{version.path}/manifest")
     return version
 
 
@@ -256,8 +256,9 @@ def read_token_store(store: Folder) -> DataFrame:
             places = {"start": entry["start"] + shard.doc_offsets[:-1], "n_tokens": np.diff(shard.doc_offsets)}
             yield pa.record_batch({"doc_id": shard.doc_ids, **places, "ids": ids})
 
+    manifest = store.spark.read.parquet(f"{version.path}/manifest")
     # The manifest is tiny beside the work that it stands for, so its rows are dealt out by number, not by size.
-    shards = version.read_parquet("manifest").repartitionByRange(shuffle_partitions(store.spark), "start")
+    shards = manifest.repartitionByRange(shuffle_partitions(store.spark), "start")
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -283,7 +284,8 @@ def read_token_ranges(store: Folder, ranges: DataFrame) -> DataFrame:
                     ids = shard.read(row["start"] - place["start"], row["stop"] - place["start"]).tobytes()
                     yield pa.RecordBatch.from_pylist([{**row, "shard": place["start"], "ids": ids}])
 
-    manifest = version.read_parquet("manifest").withColumn("stop", F.col("start") + F.col("n_tokens"))
+    manifest = store.spark.read.parquet(f"{version.path}/manifest")
+    manifest = manifest.withColumn("stop", F.col("start") + F.col("n_tokens"))
     places = F.collect_list(F.struct("start", "stop", "file", "offset")).alias("shards")
     wanted = stretches(ranges.select(F.col("start").cast("long"), F.col("stop").cast("long")).dropna().distinct())
     overlaps = (

@@ -249,7 +249,7 @@ def write_archives(
                     size = archive.tell()
                 yield pa.record_batch({"archive": [name], "size": [size]})
 
-        version.write_parquet("manifest", planned.mapInArrow(write, "archive string, size long"))
+        planned.mapInArrow(write, "archive string, size long").write.parquet(f"{version.path}/manifest")
     return version
 
 

@@ -13,8 +13,9 @@ from tests.support import table_of
 def run(spark, tmp_path, rows) -> Folder:
     tables, out = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path / "out"))
     documents = table_of(spark, DOCUMENT_SCHEMA, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
-    tables.write_parquet("documents.parquet", documents)
-    tables.write_parquet("labels.parquet", table_of(spark, "doc_id long, quality int", [(n, 1) for n in range(100)]))
+    documents.write.parquet(f"{tables.path}/documents.parquet")
+    labels = table_of(spark, "doc_id long, quality int", [(n, 1) for n in range(100)])
+    labels.write.parquet(f"{tables.path}/labels.parquet")
     corpus_pipeline.run(spark, tables.path, out.path)
     return out.current()
 
@@ -28,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = clean | planted | dict(enumerate(STRANGE_TEXTS, 300))
     stages = run(spark, tmp_path, [document(*row) for row in [*texts.items(), (4, clean[4])]])
 
-    tables = [stages.read_parquet(name) for name, _ in corpus_pipeline.STAGES]
+    tables = [spark.read.parquet((stages / name).path) for name, _ in corpus_pipeline.STAGES]
     assert tables[0].schema == tables[1].schema == tables[2].schema and "odd.name" in tables[0].columns
     good, distinct, shortened, pieces = (table.collect() for table in tables)
     assert {row.doc_id for row in good} == {*clean, 200, 201, 203}
@@ -44,4 +45,4 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_later_stages_accept_that_nothing_is_left(spark, tmp_path):
-    assert run(spark, tmp_path, [document(1, None)]).read_parquet("packing").collect() == []
+    assert spark.read.parquet((run(spark, tmp_path, [document(1, None)]) / "packing").path).collect() == []

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import neighbours
 from riskloom.llm.neighbours import CurveSearch, hilbert_index, measure_recall, nearest_embeddings, nearest_neighbours
@@ -40,7 +41,7 @@ def test_clustered_vectors_of_unequal_length_need_only_narrow_windows(spark, mon
     vectors *= random.uniform(0.95, 1, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     monkeypatch.setattr(neighbours, "_search_windows", search)
     table = table_of(spark, SCHEMA, enumerate(vectors.tolist()))
-    asked = table.where("vec_id % 10 = 0")
+    asked = table.where(F.col("vec_id") % 10 == 0)
     found = nearest_neighbours(table, asked, 10, CurveSearch(block_rows=100, probe_queries=100)).toPandas()
     measured = recall(found, vectors, range(0, 3000, 10), 10)
     assert measured >= 0.9 and search.call_args.args[1] < 60
@@ -52,7 +53,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     copies = [(n, [1.0, 1.0]) for n in range(10, 40)]
     rows = [*unusable, (None, [9.0, 9.0]), (7, [3.0]), (7, [3.0]), (8, [-1.0, 0.5]), *copies]
     table = table_of(spark, f"{SCHEMA}, score int, place int", [(*row, 0, 0) for row in rows])
-    found = sorted(nearest_neighbours(table, table.where("vec_id <= 10 OR vec_id = 39"), 3).collect())
+    asked = table.where((F.col("vec_id") <= 10) | (F.col("vec_id") == 39))
+    found = sorted(nearest_neighbours(table, asked, 3).collect())
     assert [(query_id, vec_id, score) for query_id, _, vec_id, score in found] == [
         *[(7, 10, 3.0), (7, 11, 3.0), (7, 12, 3.0), (8, 10, -0.5), (8, 11, -0.5), (8, 12, -0.5)],
         *[(10, 7, 3.0), (10, 11, 2.0), (10, 12, 2.0), (39, 7, 3.0), (39, 10, 2.0), (39, 11, 2.0)],
@@ -65,9 +67,9 @@ def test_a_crowd_of_equal_queries_is_spread_over_copies_of_its_blocks(spark, mon
     embedding = "if(id < 400, array(1D, 0D), array(cos(id), sin(id))) AS embedding"
     table = spark.range(600).selectExpr("id AS vec_id", embedding)
     found = nearest_neighbours(table, table, 2, CurveSearch(curves=2, block_rows=10))
-    crowd = sorted(found.where("query_id BETWEEN 2 AND 399").collect())
+    crowd = sorted(found.where(F.col("query_id").between(2, 399)).collect())
     assert crowd == [(query_id, n + 1, n, 1.0) for query_id in range(2, 400) for n in (0, 1)]
-    visitors = search.call_args.args[0].where("is_query").groupBy("curve", "block", "copy").count()
+    visitors = search.call_args.args[0].where(F.col("is_query")).groupBy("curve", "block", "copy").count()
     assert max(row["count"] for row in visitors.collect()) < 70
 
 

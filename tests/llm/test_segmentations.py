@@ -5,6 +5,7 @@ from math import exp
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.arrays import scramble
@@ -102,7 +103,7 @@ def test_plain_encoding_is_the_models_own(odd_docs, odd_rows, path, model):
 
 def test_tables_without_any_text(odd_docs, no_docs, path):
     assert sample_segmentations(no_docs, path).collect() == []
-    (row,) = sample_segmentations(odd_docs.where("text IS NULL"), path).collect()
+    (row,) = sample_segmentations(odd_docs.where(F.col("text").isNull()), path).collect()
     assert row[1:] == (1, b"", 0.0, 0.0, True)
 
 

@@ -36,10 +36,10 @@ def test_every_cut_is_the_weighted_median_of_the_widest_axis(spark, monkeypatch)
     assert np.ptp(np.bincount(shards, sizes)) <= 2 * sizes.max()
 
 
-def test_odd_rows_are_written_once_to_as_many_shards_as_the_target_needs(odd_docs, odd_rows, out):
+def test_odd_rows_are_written_once_to_as_many_shards_as_the_target_needs(spark, odd_docs, odd_rows, out):
     tree = fit_kd_tree(odd_docs, ["lang", "odd.name", "doc_id"], target_bytes=60_000)
     assert tree.n_shards == ceil(sum(len((row[1] or "").encode()) + 16 for row in odd_rows) / 60_000)
-    stored = write_shards(odd_docs, tree, out).read_parquet("shards")
+    stored = spark.read.parquet((write_shards(odd_docs, tree, out) / "shards").path)
     assert as_multiset(stored.drop("shard").collect()) == as_multiset(odd_docs.drop("shard").collect())
     for _, shard in with_slots(stored.select("doc_id", "shard"), ["doc_id"]).toPandas().groupby("shard"):
         assert list(shard.sort_values(["doc_id", "slot"], na_position="first").slot) == list(range(len(shard)))

@@ -8,6 +8,7 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import warc
 from riskloom.llm.warc import GZIP_MAGIC, Gap, Record, archived_pages, encode_record, salvage, sha1_base32
@@ -88,7 +89,7 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, out, compress)
         expected.append((page_id, len(payload), sha1_base32(payload), *kind))
     found = resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
     assert as_multiset(found) == as_multiset(expected)
-    stored = entries.where("payload IS NOT NULL").collect()
+    stored = entries.where(F.col("payload").isNotNull()).collect()
     assert sorted(row.payload.decode() for row in stored) == sorted(["", "", "<p>é</p>", long, pages[-1][2]])
     assert len({row.archive for row in stored}) > 1
 
@@ -100,7 +101,8 @@ def test_damaged_files_are_salvaged_across_the_cluster(spark, out):
     Path(out.path, "whole.warc").write_bytes(b"".join(records_of(BLOCKS[3:], False)))
     Path(out.path, ".left-by-a-lost-task.warc.gz").write_bytes(records[0])
     entries = warc.salvage_archives(out)
-    assert sorted(row.payload for row in entries.where("damage IS NULL").collect()) == sorted(BLOCKS[:1] + BLOCKS[2:])
+    saved = entries.where(F.col("damage").isNull()).collect()
+    assert sorted(row.payload for row in saved) == sorted(BLOCKS[:1] + BLOCKS[2:])
     (gap,) = warc.quarantine_log(entries).collect()
     assert gap.archive.endswith("torn.warc.gz") and (gap.offset, gap.length) == (len(records[0]), len(records[1]) - 9)
 
