@@ -7,25 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.cards import ACCOUNT_SCHEMA, ACCOUNTS, PREDICTION_SCHEMA, RECORD_SCHEMA
-from riskloom.functions.dates import utc_month
+from riskloom.functions.columns import utc_month
 from riskloom.models.catalog import SEARCHED, learners_for
 from riskloom.models.training import Learner
-from riskloom.operators.drift import population_stability
 from riskloom.operators.splitting import SEED, TRAIN, SplitShares, with_split
-from riskloom.plans import final, ingest, logged, refresh
-from riskloom.plans.compare import compare as compare_families
-from riskloom.plans.diagnose import diagnose
-from riskloom.plans.explain import explain
 from riskloom.plans.study import STAGES, Study
-from riskloom.plans.tune import read_lock
-from riskloom.plans.tune import tune as tune_and_lock
+from riskloom.queries import diagnostics, evaluation, extracts, modelling, streams
+from riskloom.queries.diagnostics import diagnose
+from riskloom.queries.features import population_stability
+from riskloom.queries.modelling import explain, read_lock
+from riskloom.queries.modelling import compare as compare_families
+from riskloom.queries.modelling import tune as tune_and_lock
 from riskloom.session import build_session
 from riskloom.sources.folders import Folder, Published
 from riskloom.sources.sheets import read_sheet_files
 from riskloom.sources.tables import read_csv_table
-from riskloom.streaming import monitors, records
-from riskloom.streaming.live_table import LiveTable
-from riskloom.streaming.runner import stream_table
+from riskloom.streaming.live_table import LiveTable, stream_table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments, Folder], Published | StreamingQuery]
@@ -62,14 +59,6 @@ def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_sheet_files(spark, args.sheets)
 
 
-def _accounts_and_splits(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    return _accounts(spark, args), spark.read.parquet(args.splits)
-
-
-def _train(spark: SparkSession, args: Arguments) -> DataFrame:
-    return with_split(*_accounts_and_splits(spark, args), ACCOUNTS, [TRAIN])
-
-
 def _searched(spark: SparkSession, args: Arguments) -> Sequence[Learner]:
     return learners_for(Folder(spark, args.search).read_document()) if args.search else SEARCHED
 
@@ -79,22 +68,15 @@ def _records(spark: SparkSession, args: Arguments) -> DataFrame:
     return kept_by_stream.read() if kept_by_stream.exists() else spark.read.parquet(args.records)
 
 
-def _arriving(spark: SparkSession, args: Arguments) -> DataFrame:
-    return stream_table(spark, args.records, RECORD_SCHEMA)
-
-
-def _logging(spark: SparkSession, args: Arguments) -> DataFrame:
-    return stream_table(spark, args.predictions, PREDICTION_SCHEMA)
-
-
 def load_sheets(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Load delivered extracts into a typed table and quarantine what cannot be read."""
-    return ingest.load_sheets(_lines(spark, args), ACCOUNT_SCHEMA.names, ACCOUNTS, out)
+    return extracts.load_sheets(_lines(spark, args), ACCOUNT_SCHEMA.names, ACCOUNTS, out)
 
 
 def merge_sheets(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Publish the accounts with delivered corrections applied."""
-    return ingest.merge_sheets(_accounts(spark, args).select(ACCOUNT_SCHEMA.names), _lines(spark, args), ACCOUNTS, out)
+    accounts = _accounts(spark, args).select(ACCOUNT_SCHEMA.names)
+    return extracts.merge_sheets(accounts, _lines(spark, args), ACCOUNTS, out)
 
 
 def study(spark: SparkSession, args: Arguments, out: Folder) -> Published:
@@ -106,52 +88,69 @@ def study(spark: SparkSession, args: Arguments, out: Folder) -> Published:
 
 def compare(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Compare the model families on a given split."""
-    return compare_families(*_accounts_and_splits(spark, args), ACCOUNTS, out, seed=args.seed)
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    return compare_families(accounts, splits, ACCOUNTS, out, seed=args.seed)
 
 
 def tune(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Search configurations and thresholds on a given split, and lock the winner."""
-    return tune_and_lock(*_accounts_and_splits(spark, args), ACCOUNTS, out, _searched(spark, args), args.seed)
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    return tune_and_lock(accounts, splits, ACCOUNTS, out, _searched(spark, args), args.seed)
 
 
 def refit(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Refit a locked configuration on a given split and test it once."""
-    return final.refit_and_test(*_accounts_and_splits(spark, args), ACCOUNTS, Folder(spark, args.lock), out, args.seed)
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    return modelling.refit_and_test(accounts, splits, ACCOUNTS, Folder(spark, args.lock), out, args.seed)
 
 
 def retrain(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Merge delivered extracts, extend the split and refit a locked configuration."""
-    (accounts, splits), lock = _accounts_and_splits(spark, args), Folder(spark, args.lock)
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    lock = Folder(spark, args.lock)
     table, shares = accounts.select(ACCOUNT_SCHEMA.names), SplitShares(args.test_share, args.validation_share)
-    return refresh.retrain(table, _lines(spark, args), splits, ACCOUNTS, lock, out, shares, args.seed)
+    return modelling.retrain(table, _lines(spark, args), splits, ACCOUNTS, lock, out, shares, args.seed)
 
 
 def importance(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Measure how much a locked configuration relies on each feature."""
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
     learner = read_lock(Folder(spark, args.lock)).learner
-    return explain(*_accounts_and_splits(spark, args), ACCOUNTS, learner, out, args.seed)
+    return explain(accounts, splits, ACCOUNTS, learner, out, args.seed)
 
 
 def score(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Score unlabelled records in bulk with a saved model."""
-    return final.score_records(_records(spark, args), ["record_id", "id"], Folder(spark, args.model), out)
+    return modelling.score_records(_records(spark, args), ["record_id", "id"], Folder(spark, args.model), out)
 
 
 def drift(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Measure month by month how far records have moved from the train split."""
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
     by_month = _records(spark, args).distinct().withColumn("observed_month", utc_month("observed_at"))
-    return out.publish("drift", population_stability(_train(spark, args), by_month, ACCOUNTS, ["observed_month"]))
+    with out.new_version() as folder:
+        population_stability(train, by_month, ACCOUNTS, ["observed_month"]).write.parquet(f"{folder.path}/drift")
+    return Published(folder, spark.read.parquet(f"{folder.path}/drift"))
 
 
 def learn_calibration(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Learn from logged validation scores how to turn each run's scores into probabilities."""
-    return logged.learn_calibration(spark.read.parquet(args.predictions), out)
+    return diagnostics.learn_calibration(spark.read.parquet(args.predictions), out)
 
 
 def calibrate(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Apply a saved calibration to logged scores, with or without labels."""
     scored = spark.read.parquet(args.predictions)
-    return out.publish("scores", logged.calibrate(scored, Folder(spark, args.calibration)))
+    with out.new_version() as folder:
+        diagnostics.calibrate(scored, Folder(spark, args.calibration)).write.parquet(f"{folder.path}/scores")
+    return Published(folder, spark.read.parquet(f"{folder.path}/scores"))
 
 
 def diagnose_logged(spark: SparkSession, args: Arguments, out: Folder) -> Published:
@@ -162,43 +161,56 @@ def diagnose_logged(spark: SparkSession, args: Arguments, out: Folder) -> Publis
 
 def export_logged(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Publish logged scores and their decisions as CSV."""
-    return logged.export_predictions(spark.read.parquet(args.predictions), spark.read.parquet(args.runs), out)
+    return evaluation.export_scores(spark.read.parquet(args.predictions), spark.read.parquet(args.runs), out)
 
 
 def stream_scores(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Score records as they arrive."""
-    return records.score_stream(_arriving(spark, args), Folder(spark, args.model), ACCOUNTS, out, args.every)
+    arriving = stream_table(spark, args.records, RECORD_SCHEMA)
+    return streams.score_stream(arriving, Folder(spark, args.model), ACCOUNTS, out, args.every)
 
 
 def stream_features(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Turn records into model inputs as they arrive."""
-    return records.prepare_stream(_arriving(spark, args), _train(spark, args), ACCOUNTS, out, args.every)
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    arriving = stream_table(spark, args.records, RECORD_SCHEMA)
+    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
+    return streams.prepare_stream(arriving, train, ACCOUNTS, out, args.every)
 
 
 def stream_latest(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Keep each account's latest record."""
-    return records.latest_stream(_arriving(spark, args), ACCOUNTS, out, args.every)
+    arriving = stream_table(spark, args.records, RECORD_SCHEMA)
+    return streams.latest_stream(arriving, ACCOUNTS, out, args.every)
 
 
 def stream_quality(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Keep daily counts of missing and unusual values in arriving records."""
-    return records.quality_stream(_arriving(spark, args), _train(spark, args), ACCOUNTS, out, args.every)
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    arriving = stream_table(spark, args.records, RECORD_SCHEMA)
+    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
+    return streams.quality_stream(arriving, train, ACCOUNTS, out, args.every)
 
 
 def stream_metrics(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Keep every run's metrics current as scores are logged."""
-    return monitors.metrics_stream(_logging(spark, args), spark.read.parquet(args.runs), out, args.every)
+    scores = stream_table(spark, args.predictions, PREDICTION_SCHEMA)
+    return streams.metrics_stream(scores, spark.read.parquet(args.runs), out, args.every)
 
 
 def stream_thresholds(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Keep every run's best threshold current as scores are logged."""
-    return monitors.threshold_stream(_logging(spark, args), out, args.every)
+    scores = stream_table(spark, args.predictions, PREDICTION_SCHEMA)
+    return streams.threshold_stream(scores, out, args.every)
 
 
 def stream_segments(spark: SparkSession, args: Arguments, out: Folder) -> StreamingQuery:
     """Keep every run's errors by latest repayment status current as scores are logged."""
+    scores = stream_table(spark, args.predictions, PREDICTION_SCHEMA)
     runs, accounts = spark.read.parquet(args.runs), _accounts(spark, args)
-    return monitors.segment_stream(_logging(spark, args), runs, accounts, ACCOUNTS, "pay_0", out, args.every)
+    return streams.segment_stream(scores, runs, accounts, ACCOUNTS, "pay_0", out, args.every)
 
 
 COMMANDS: dict[Command, Sequence[str]] = {

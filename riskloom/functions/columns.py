@@ -1,11 +1,19 @@
-"""Naming, checking and stacking columns."""
+"""Column expressions that many jobs share: names, bins, repeatable orders and calendar values."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+# The last digits of a distributed sum depend on the order of its terms, so they must not decide a rank.
+COMPARED_DECIMALS = 9
+
+SECONDS_PER_DAY = 86_400
+
+
+# Naming, checking and stacking
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold spaces, dots or dashes."""
@@ -58,3 +66,72 @@ def long_form(
     wide = table.select(*keep, *named(columns))
     kept = [column(name) for name in wide.columns[: len(keep)]]
     return wide.unpivot(kept, [column(name) for name in columns], "feature", "value")
+
+
+# Scales, bands and bins
+
+
+def log_scale(value: Column) -> Column:
+    """``ln(1 + x)`` with negative amounts taken as 0. A missing value stays missing."""
+    return F.log1p(F.when(value < 0, 0).otherwise(value))
+
+
+def equal_width_bin(value: Column, start: Column, width: Column, bins: int) -> Column:
+    """The last bin ``i`` whose lower end ``start + i * width`` the value reaches.
+
+    This bisects the published bin ends. Dividing by the width would misplace values that lie on one.
+    """
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last + 1) // 2
+        reached = value >= start + width * middle
+        return F.when(reached, among(middle, last)).otherwise(among(first, middle - 1))
+
+    return among(0, bins - 1)
+
+
+def magnitude_cell(value: Column, resolution: int = 128) -> Column:
+    """A key shared by the values of one sign that agree to about one part in ``resolution``.
+
+    Cells are intervals, need no knowledge of the data, and are bounded in number by the range of a double.
+    """
+    number = value.cast("double")
+    # No double has a logarithm below -745, so the shifted magnitude is positive and the signs stay apart.
+    return F.signum(number) * F.rint((F.log(F.abs(number)) + 746) * resolution)
+
+
+# Orders that come out the same however the data is partitioned
+
+
+def highest(metric: str | Column) -> Column:
+    """Sort key: larger values first, undefined ones last, and near-equal ones tied."""
+    return F.round(metric, COMPARED_DECIMALS).desc_nulls_last()
+
+
+def lowest(metric: str | Column) -> Column:
+    """Sort key: smaller values first, undefined ones last, and near-equal ones tied."""
+    return F.round(metric, COMPARED_DECIMALS).asc_nulls_last()
+
+
+def rank_by(*order: str | Column, within: Sequence[str] = ()) -> Column:
+    """Position from 1. Use it on summaries, or filter on it at once so that tasks keep only their best."""
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+
+
+def shuffle_key(key: Column, seed: int, purpose: str) -> Column:
+    """A pseudo-random 64-bit number that depends on nothing but the key, the seed and the purpose."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
+
+
+# Calendar values that do not depend on the session's time zone
+
+
+def utc_date(timestamp: str | Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_month(timestamp: str | Column) -> Column:
+    """Text such as ``2025-03``."""
+    return F.substring_index(utc_date(timestamp).cast("string"), "-", 2)

@@ -4,10 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from riskloom.models.boosting import BoostedTrees
-from riskloom.models.logistic import Logistic
-from riskloom.models.network import Network
-from riskloom.models.training import Learner
+from riskloom.models.training import BoostedTrees, Learner, Logistic, Network
 
 FAMILIES = {learner.family: learner for learner in (Logistic, BoostedTrees, Network)}
 

@@ -1,19 +1,28 @@
-"""What every learner is given and gives back."""
+"""Training rows, and the three MLlib learners that are fitted to them: a linear model, boosted trees and a network."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from math import ceil
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from math import cbrt, ceil, inf, log
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+    ProbabilisticClassificationModel,
+)
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
-from riskloom.functions.ranks import shuffle_key
+from riskloom.functions.columns import column, shuffle_key
+from riskloom.functions.scores import decision, mean_losses, row_classes
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
 from riskloom.runtime import cached, checkpoint, concurrently
@@ -25,6 +34,11 @@ HOLDOUT_SHARE = 0.1
 MIN_PARTITION_BYTES = 2 << 20
 MAX_PARTITION_BYTES = 128 << 20
 
+# More rows and smaller steps support more trees. A first attempt plans REACH times the cube root of the rows over the
+# learning rate, and each further one GROWTH times as many. The plan affects the time taken, never the model.
+REACH = 0.13
+GROWTH = 2
+
 
 class TrainingSet:
     """Training rows, prepared once for all the learners that are fitted to them.
@@ -115,3 +129,190 @@ class Learner(ABC):
     def replaced(self) -> dict[str, str]:
         """The settings that MLlib lacks, and what stands in for each."""
         return {}
+
+
+# The linear baseline
+
+
+@dataclass(frozen=True)
+class Logistic(Learner):
+    """Minimises the class-balanced summed log loss plus ``l2 / 2`` times the sum of squared coefficients, by L-BFGS."""
+
+    l2: float = 1.0
+    max_iterations: int = 2000
+    tolerance: float = 1e-7
+
+    family = "logistic_regression"
+    model_type = LogisticRegressionModel
+    stops_early = False
+
+    def __post_init__(self) -> None:
+        if min(self.l2, self.tolerance) < 0 or self.max_iterations <= 0:
+            raise ValueError(f"Settings must be positive: {self}")
+
+    def fit(self, data: TrainingSet) -> Fit:
+        # MLlib minimises the mean loss, and the weights sum to the number of rows.
+        estimator = LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=self.l2 / data.n_rows,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        return Fit(estimator.fit(data.vectors), describe_estimator(estimator), {})
+
+
+# Gradient-boosted trees with early stopping
+
+
+def _scores(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
+    """Minus the weighted mean log loss before the first tree and after each. MLlib reports twice that loss."""
+    return [-log(2), *(-loss / 2 for loss in model.evaluateEachIteration(rows))]
+
+
+def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model cut to its first trees, by a constructor that only MLlib's JVM side offers."""
+    context, whole = spark.sparkContext, model._java_obj
+    ml = context._jvm.org.apache.spark.ml
+    trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = context._gateway.new_array(context._gateway.jvm.double, count)
+    trees[:], weights[:] = list(whole.trees())[:count], model.treeWeights[:count]
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))
+
+
+@dataclass(frozen=True)
+class BoostedTrees(Learner):
+    """Class-balanced boosting that stops after ``patience`` iterations without a better held-out loss."""
+
+    learning_rate: float = 0.05
+    max_iterations: int = 300
+    max_leaves: int = 31
+    min_leaf_rows: int = 40
+    l2: float = 0.0
+    max_bins: int = 255
+    patience: int = 10
+    tolerance: float = 1e-7
+
+    family = "hist_gradient_boosting"
+    model_type = GBTClassificationModel
+
+    def __post_init__(self) -> None:
+        if min(self.max_leaves, self.max_bins) < 2:
+            raise ValueError("max_leaves and max_bins must be at least 2")
+        if min(self.learning_rate, self.max_iterations, self.min_leaf_rows, self.patience) <= 0 or self.l2 < 0:
+            raise ValueError(f"Settings must be positive: {self}")
+
+    @property
+    def max_depth(self) -> int:
+        return (self.max_leaves - 1).bit_length()
+
+    def replaced(self) -> dict[str, str]:
+        return {
+            "max_leaves": f"a depth of {self.max_depth}, which allows {2**self.max_depth} leaves",
+            "l2": "nothing: leaf values are mean gradients, without a penalty",
+            "learning_rate": "a step size that applies from the second tree on; the first counts in full",
+        }
+
+    def fit(self, data: TrainingSet) -> Fit:
+        """MLlib's own stopping has no patience, and it cannot add to a model. So the stopping rule is applied to the
+        curve of a finished model, which is cut there; if the rule has not held yet, a longer one is fitted."""
+        estimator = GBTClassifier(
+            weightCol="weight",
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
+            seed=data.seed,
+        )
+        planned, stop = self.patience + ceil(REACH * cbrt(data.n_rows) / self.learning_rate), None
+        while stop is None:
+            model = estimator.setMaxIter(min(planned, self.max_iterations)).fit(data.fitted_rows)
+            holdout = _scores(model, data.held_out_rows)
+            stop = next((count for count in range(len(holdout)) if self.should_stop(holdout[: count + 1])), None)
+            planned *= GROWTH
+        curves = {"train_score": _scores(model, data.fitted_rows)[: stop + 1], "holdout_score": holdout[: stop + 1]}
+        return Fit(_first_trees(data.vectors.sparkSession, model, stop), describe_estimator(estimator), curves)
+
+    def should_stop(self, holdout_scores: Sequence[float]) -> bool:
+        """Whether iterations are used up, or none of the last ``patience`` beat the one before them."""
+        iteration = len(holdout_scores) - 1
+        if iteration >= self.patience:
+            earlier, *recent = holdout_scores[-self.patience - 1 :]
+            if max(recent) <= earlier + self.tolerance:
+                return True
+        return iteration >= self.max_iterations
+
+
+# A feed-forward network with early stopping
+
+
+def _progress(model: MultilayerPerceptronClassificationModel, data: TrainingSet) -> tuple[float, float]:
+    """The mean log loss on the fitted rows and the accuracy on the held-out ones, from one pass."""
+    scored = model.transform(data.vectors).select(
+        "held_out", F.col("label").alias("y_true"), vector_to_array(F.col("probability"))[1].alias("y_prob")
+    )
+    accuracy = F.avg((decision() == F.col("y_true")).cast("int")).alias("accuracy")
+    fitted, held_out = sorted(scored.groupBy("held_out").agg(accuracy, *mean_losses(*row_classes())).collect())
+    return fitted.log_loss, held_out.accuracy
+
+
+@dataclass(frozen=True)
+class Network(Learner):
+    """An unweighted network that keeps the first epoch with the best held-out accuracy.
+
+    An epoch is ``steps_per_epoch`` L-BFGS steps over all fitted rows, from the weights of the epoch before. The first
+    is longer: accuracy peaks well before the ranking is good, and a half-trained state must not become the best.
+    """
+
+    hidden_layers: tuple[int, ...] = (64, 32)
+    l2: float = 1e-4
+    learning_rate: float = 1e-3
+    batch_size: int = 256
+    max_epochs: int = 200
+    first_epoch_steps: int = 20
+    steps_per_epoch: int = 3
+    patience: int = 10
+    tolerance: float = 1e-4
+
+    family = "mlp_neural_network"
+    model_type = MultilayerPerceptronClassificationModel
+    first_iteration = 1
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "hidden_layers", tuple(self.hidden_layers))
+        counts = (self.batch_size, self.max_epochs, self.first_epoch_steps, self.steps_per_epoch, self.patience)
+        if min(self.learning_rate, *self.hidden_layers, *counts) <= 0 or self.l2 < 0:
+            raise ValueError(f"Settings must be positive: {self}")
+
+    def replaced(self) -> dict[str, str]:
+        return {
+            "activation": "sigmoid hidden layers instead of ReLU",
+            "l2": "nothing: only early stopping limits the weights",
+            "learning_rate": "the line search of L-BFGS",
+            "batch_size": f"all rows, in epochs of {self.steps_per_epoch} steps ({self.first_epoch_steps} at first)",
+        }
+
+    def fit(self, data: TrainingSet) -> Fit:
+        layers = [data.n_features, *self.hidden_layers, 2]
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.first_epoch_steps, seed=data.seed)
+        description, rows = describe_estimator(estimator), data.fitted_rows
+        losses: list[float] = []
+        accuracies: list[float] = []
+        while not self.should_stop(accuracies):
+            model = estimator.fit(rows)
+            loss, accuracy = _progress(model, data)
+            if accuracy > max(accuracies, default=-inf):
+                best = model
+            losses.append(loss)
+            accuracies.append(accuracy)
+            estimator.setInitialWeights(model.weights).setMaxIter(self.steps_per_epoch)
+        return Fit(best, description, {"train_loss": losses, "holdout_accuracy": accuracies})
+
+    def should_stop(self, accuracies: Sequence[float]) -> bool:
+        """Whether epochs are used up, or more than ``patience`` in a row failed to beat the best before them."""
+        best, stalls = -inf, 0
+        for accuracy in accuracies:
+            stalls = stalls + 1 if accuracy < best + self.tolerance else 0
+            best = max(best, accuracy)
+        return stalls > self.patience or len(accuracies) >= self.max_epochs

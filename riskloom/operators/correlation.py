@@ -10,8 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, long_form, named, numbers
-from riskloom.functions.ranks import highest, rank_by
+from riskloom.functions.columns import column, highest, long_form, named, numbers, rank_by
 from riskloom.runtime import pin
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
@@ -130,4 +129,5 @@ def top_correlation_matrix(matrix: DataFrame, label: str, top: int = 12) -> Data
     matrix = pin(matrix)
     columns = [*(row.feature for row in label_row(matrix, label).orderBy("feature_rank").take(top)), label]
     ranks = {f"rank_{x}": F.array_position(F.lit(columns), F.col(f"column_{x}")).cast("int") for x in "ab"}
-    return matrix.select("column_a", "column_b", *named(ranks), "correlation").where("rank_a > 0 AND rank_b > 0")
+    ranked_pairs = matrix.select("column_a", "column_b", *named(ranks), "correlation")
+    return ranked_pairs.where((F.col("rank_a") > 0) & (F.col("rank_b") > 0))

@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.bins import band_label
-from riskloom.functions.columns import column, long_form, named, require_columns
-from riskloom.functions.ranks import rank_by
+from riskloom.functions.columns import column, long_form, named, rank_by, require_columns
 from riskloom.functions.scores import CONFUSION_CELLS, confusion_counts, decision, has_score, outcome, row_classes
 from riskloom.operators.distributions import box_stats
 from riskloom.operators.metrics import with_locked_threshold
 from riskloom.runtime import SALT, pin, salt_hot_keys
-from riskloom.spec import TableSpec
+from riskloom.spec import TableSpec, band_label
 
 
 def with_outcomes(scored: DataFrame, runs: DataFrame) -> DataFrame:

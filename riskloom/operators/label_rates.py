@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.bins import band_label
 from riskloom.operators.value_counts import Source, stacked
 from riskloom.runtime import local_table
-from riskloom.spec import Bands
+from riskloom.spec import Bands, band_label
 
 
 def _rates(cells: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def _bounded_areas(cells: DataFrame, by: Sequence[str], tolerance: float) -> tup
 
     is_close = F.greatest(roc_gap, pr_gap) / 2 < tolerance
     areas = pin(cells.groupBy(*by).agg(*_areas((best + worst) / 2), is_close.alias("is_close")))
-    return areas.where("is_close").drop("is_close"), areas.where("NOT is_close").select(*by, "is_close")
+    return areas.where(F.col("is_close")).drop("is_close"), areas.where(~F.col("is_close")).select(*by, "is_close")
 
 
 def estimated_ranking_metrics(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:

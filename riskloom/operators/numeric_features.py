@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.bins import log_scale
-from riskloom.functions.columns import column, long_form, named, numbers
-from riskloom.functions.ranks import highest, rank_by
+from riskloom.functions.columns import column, highest, log_scale, long_form, named, numbers, rank_by
 from riskloom.functions.scores import share
 from riskloom.operators.distributions import box_stats, fences, histogram, is_outlier
 from riskloom.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles

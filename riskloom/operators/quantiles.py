@@ -15,8 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.bins import magnitude_cell
-from riskloom.functions.columns import named
+from riskloom.functions.columns import magnitude_cell, named
 from riskloom.runtime import attach, pin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.ranks import highest, lowest, rank_by
+from riskloom.functions.columns import highest, lowest, rank_by
 from riskloom.functions.scores import TEN_METRICS
 from riskloom.operators.metrics import classification_metrics
 from riskloom.operators.splitting import TRAIN, VALIDATION

@@ -8,8 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, named, require_columns
-from riskloom.functions.ranks import shuffle_key
+from riskloom.functions.columns import column, named, require_columns, shuffle_key
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.quantiles import values_at_ranks
 from riskloom.runtime import attach, checkpoint, pin

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.ranks import highest, rank_by
+from riskloom.functions.columns import highest, rank_by
 from riskloom.functions.scores import (
     DEFAULT_THRESHOLD,
     TEN_METRICS,

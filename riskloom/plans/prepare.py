@@ -24,12 +24,15 @@ from riskloom.operators.splitting import (
     with_split,
 )
 from riskloom.runtime import concurrently, pin, records
-from riskloom.sources.folders import Folder, Published
+from riskloom.sources.folders import CSV_OPTIONS, Folder, Published
 from riskloom.spec import TableSpec
 
 
 def _write_splits(folder: Folder, splits: DataFrame, spec: TableSpec) -> DataFrame:
-    return folder.write_parquet("splits", splits.select(column(spec.id), "y_true", "split"), ["split"])
+    """Store the assignment in one folder per split, and return it as stored."""
+    assignment = splits.select(column(spec.id), "y_true", "split")
+    assignment.write.partitionBy("split").parquet(f"{folder.path}/splits")
+    return folder.spark.read.schema(assignment.schema).parquet(f"{folder.path}/splits")
 
 
 def _draw_splits(folder: Folder, table: DataFrame, spec: TableSpec, shares: SplitShares, seed: int) -> DataFrame:
@@ -50,11 +53,6 @@ def read_preparation(saved: Folder) -> Preparation:
     return Preparation.from_document(saved.current().read_document("preparation.json"))
 
 
-def read_splits(saved: Folder) -> DataFrame:
-    """The split in the current version of a folder."""
-    return saved.current().read_parquet("splits")
-
-
 def split(
     table: DataFrame, spec: TableSpec, out: Folder, shares: SplitShares = SplitShares(), seed: int = SEED
 ) -> Published:
@@ -85,11 +83,12 @@ def _prepare(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpe
     preparation = Preparer(spec).fit(train)
     if not preparation.feature_names():
         raise ValueError("No feature has a value in the train split")
+    first_rows = prepared_columns(preview(train, spec.id), preparation, spec.id)
     audited, sizes, _ = concurrently(
         folder.spark,
         lambda: audit(with_split(table, splits, spec), preparation, spec),
         lambda: pin(split_summary(splits)),
-        lambda: folder.write_csv("train_preview", prepared_columns(preview(train, spec.id), preparation, spec.id)),
+        lambda: first_rows.write.csv(f"{folder.path}/train_preview", **CSV_OPTIONS),
     )
     roles = {"id": spec.id, "label": spec.label, "numeric": spec.numeric, "codes": spec.codes}
     write_preparation(folder, preparation)
@@ -102,7 +101,7 @@ def _prepare(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpe
 def prepare_held_out(table: DataFrame, spec: TableSpec, saved: Folder) -> DataFrame:
     """Key, ``split`` and ``features`` of the validation and test rows, from saved files and learning nothing."""
     version = saved.current()
-    splits = read_splits(version)
+    splits = saved.spark.read.parquet(f"{version.path}/splits")
     require_alignment(table, splits, spec)
     held_out = with_split(table, splits, spec, [VALIDATION, TEST])
     return read_preparation(version).transform(held_out).select(column(spec.id), "split", "features")
@@ -110,12 +109,16 @@ def prepare_held_out(table: DataFrame, spec: TableSpec, saved: Folder) -> DataFr
 
 def store_model_inputs(table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder) -> Published:
     """Publish each row's key, split, label and raw features, in one folder per split."""
+    inputs = with_split(table, splits, spec)
     with out.new_version() as folder:
-        return Published(folder, folder.write_parquet("inputs", with_split(table, splits, spec), ["split"]))
+        inputs.write.partitionBy("split").parquet(f"{folder.path}/inputs")
+    stored = out.spark.read.schema(inputs.schema).parquet(f"{folder.path}/inputs")
+    return Published(folder, stored.select(*map(column, inputs.columns)))
 
 
 def read_model_inputs(saved: Folder, split_name: str, schema: StructType | None = None) -> DataFrame:
     """One split of :func:`store_model_inputs`. The other splits' rows are not scanned."""
     if split_name not in SPLITS:
         raise ValueError(f"Unknown split {split_name!r}; choose from {', '.join(SPLITS)}")
-    return saved.current().read_parquet("inputs", schema).where(F.col("split") == split_name)
+    inputs = saved.spark.read.load(f"{saved.current().path}/inputs", "parquet", schema)
+    return inputs.where(F.col("split") == split_name).select(*map(column, (schema or inputs.schema).names))

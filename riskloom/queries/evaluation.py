@@ -3,80 +3,140 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.scores import CONFUSION_CELLS, TEN_METRICS
+from riskloom.functions.columns import column
+from riskloom.functions.scores import CONFUSION_CELLS, TEN_METRICS, decision, has_score
 from riskloom.operators import metrics, selection, thresholds
-from riskloom.plans import logged
-from riskloom.queries.inputs import BY_RUN, BY_RUN_AND_SPLIT, validation_predictions
-from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table
-
-
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "predictions")
+from riskloom.operators.splitting import TEST, VALIDATION
+from riskloom.runtime import attach, pin
+from riskloom.sources.folders import CSV_OPTIONS, Folder, Published
+
+BY_RUN = ["run_id"]
+BY_RUN_AND_SPLIT = ["run_id", "split"]
+
+
+def export_scores(scored: DataFrame, runs: DataFrame, out: Folder) -> Published:
+    """Publish scores and their decisions as CSV, one folder per run and split, and return them as read back."""
+    rows = metrics.with_locked_threshold(scored.where(has_score()), runs).distinct()
+    rows = rows.select(
+        *scored.columns,
+        decision().alias("y_pred_default"),
+        "locked_threshold",
+        decision(F.col("locked_threshold")).alias("y_pred_locked"),
+    )
+    with out.new_version() as folder:
+        rows.write.partitionBy("run_id", "split").csv(f"{folder.path}/predictions", **CSV_OPTIONS)
+    stored = out.spark.read.csv(f"{folder.path}/predictions", rows.schema, mode="FAILFAST", **CSV_OPTIONS)
+    return Published(folder, stored.select(*map(column, rows.columns)))
+
+
+def report_tuning_gain(scored: DataFrame, out: Folder) -> Published:
+    """Publish each run's validation metrics at 0.5 and at its best threshold, in long (returned) and wide form."""
+    by = ["run_id"]
+    sweep = thresholds.threshold_sweep(scored.where(F.col("split") == VALIDATION), by)
+    compared = pin(thresholds.default_and_tuned(sweep, by))
+    with out.new_version() as folder:
+        folder.write_reports({"long": lambda: compared, "wide": lambda: thresholds.side_by_side(compared, by)})
+    return Published(folder, compared)
+
+
+def lock_best_run(scored: DataFrame, register: DataFrame, out: Folder) -> Published:
+    """Publish a nested summary of each family's best run and threshold, and return its ranking as read back."""
+    ranking = selection.tuned_ranking(selection.validation_results(scored, register), scored)
+    family = F.struct("model_rank", *ranking.drop("model_rank").columns)
+    summary = ranking.agg(
+        F.min_by(F.struct("model_name", "run_id", "params_json", "threshold"), "model_rank").alias("winner"),
+        F.sort_array(F.collect_list(family)).alias("families"),
+    )
+    with out.new_version() as folder:
+        summary.write.json(f"{folder.path}/summary", ignoreNullFields=False)
+    stored = out.spark.read.json(f"{folder.path}/summary", summary.schema, mode="FAILFAST")
+    return Published(folder, stored.select(F.inline("families")).select(*ranking.columns))
 
 
-def _runs_of(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_runs").where(F.col("stage") == stage)
+def measure_held_out(scored: DataFrame, out: Folder) -> Published:
+    """Publish each run's best validation threshold as a lock, then return its test metrics at the saved value."""
+    by, split = ["run_id"], F.col("split")
+    chosen = thresholds.best_thresholds(thresholds.decision_sweep(scored.where(split == VALIDATION), by), by, ["f1"])
+    chosen = chosen.select(*by, "threshold", F.col("f1").alias("validation_f1"))
+    with out.new_version() as folder:
+        chosen.write.json(f"{folder.path}/lock", ignoreNullFields=False)
+    lock = out.spark.read.json(f"{folder.path}/lock", chosen.schema, mode="FAILFAST")
+    tested = attach(scored.where(split == TEST), lock, by)
+    measured = metrics.additive_metrics(tested, chosen.columns, F.col("threshold"))
+    shown = [*chosen.columns, *CONFUSION_CELLS, "precision", "recall", "f1", "balanced_accuracy"]
+    return Published(folder, measured.select(*shown))
 
 
-def _results_of(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    return selection.validation_results(_predictions(spark, data_dir), _runs_of(spark, data_dir, stage))
+# Jobs over a folder of card tables
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four outcomes of every run and split at the default threshold."""
-    counted = metrics.additive_metrics(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    counted = metrics.additive_metrics(predictions, BY_RUN_AND_SPLIT)
     return counted.select(*BY_RUN_AND_SPLIT, *CONFUSION_CELLS)
 
 
 def locked_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision metrics of every run and split at the run's own locked threshold."""
-    scored = metrics.with_locked_threshold(_predictions(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    scored = metrics.with_locked_threshold(predictions, runs)
     measured = metrics.additive_metrics(scored, [*BY_RUN_AND_SPLIT, "locked_threshold"], F.col("locked_threshold"))
     return measured.drop(*CONFUSION_CELLS, "log_loss", "brier_score")
 
 
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and Brier score of every run and split, which judge the probabilities themselves."""
-    measured = metrics.additive_metrics(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    measured = metrics.additive_metrics(predictions, BY_RUN_AND_SPLIT)
     return measured.select(*BY_RUN_AND_SPLIT, "n", "log_loss", "brier_score")
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area and average precision of every run and split."""
-    return metrics.ranking_metrics(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return metrics.ranking_metrics(predictions, BY_RUN_AND_SPLIT)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area and average precision of every run and split to within 0.005, without ordering all scores."""
-    return metrics.estimated_ranking_metrics(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return metrics.estimated_ranking_metrics(predictions, BY_RUN_AND_SPLIT)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard ten metrics of every run and split at the default threshold."""
-    measured = metrics.classification_metrics(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    measured = metrics.classification_metrics(predictions, BY_RUN_AND_SPLIT)
     return measured.select(*BY_RUN_AND_SPLIT, "n", *TEN_METRICS)
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of every run and split, without redundant points."""
-    return metrics.roc_curve(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return metrics.roc_curve(predictions, BY_RUN_AND_SPLIT)
 
 
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact precision-recall curve of every run and split, with the baseline of guessing."""
-    return metrics.precision_recall_curve(_predictions(spark, data_dir), BY_RUN_AND_SPLIT)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return metrics.precision_recall_curve(predictions, BY_RUN_AND_SPLIT)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ten validation metrics at each of 91 thresholds."""
-    sweep = thresholds.threshold_sweep(validation_predictions(spark, data_dir), BY_RUN)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    validation = predictions.where(F.col("split") == VALIDATION)
+    sweep = thresholds.threshold_sweep(validation, BY_RUN)
     return sweep.select(*BY_RUN, "threshold", *TEN_METRICS)
 
 
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best validation threshold, once for F1 and once for balanced accuracy."""
-    sweep = thresholds.decision_sweep(validation_predictions(spark, data_dir), BY_RUN)
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    validation = predictions.where(F.col("split") == VALIDATION)
+    sweep = thresholds.decision_sweep(validation, BY_RUN)
     return thresholds.best_thresholds(sweep, BY_RUN).select(
         *BY_RUN, "criterion", "threshold", "f1", "balanced_accuracy", "precision", "recall"
     )
@@ -84,54 +144,71 @@ def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_vs_tuned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """What tuning the threshold gains for each run; published in this long form and with one row per run."""
-    compared = logged.report_tuning_gain(_predictions(spark, data_dir), Folder.at(spark, out)).table
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    compared = report_tuning_gain(predictions, Folder.at(spark, out)).table
     return compared.select(*BY_RUN, "metric_set", "threshold", *TEN_METRICS)
 
 
 def train_vs_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's train and validation metrics side by side, to show overfitting."""
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     pairs = [f"{split}_{name}" for name in ("n", "pr_auc", "roc_auc", "f1") for split in ("train", "validation")]
-    return selection.train_and_validation(_predictions(spark, data_dir), BY_RUN).select(*BY_RUN, *pairs, "pr_auc_gap")
+    return selection.train_and_validation(predictions, BY_RUN).select(*BY_RUN, *pairs, "pr_auc_gap")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compared models, ranked by validation average precision."""
-    return selection.leaderboard(_results_of(spark, data_dir, "comparison")).select(
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    compared_runs = selection.validation_results(predictions, runs.where(F.col("stage") == "comparison"))
+    return selection.leaderboard(compared_runs).select(
         "run_id", "model_name", "model_rank", *selection.HEADLINE_METRICS, "accuracy", "log_loss", "brier_score"
     )
 
 
 def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six validation metrics of every registered run, one per row, ready for charts."""
-    results = selection.validation_results(_predictions(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    results = selection.validation_results(predictions, runs)
     return selection.metrics_long(results, ["run_id", "model_name"])
 
 
 def rank_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searched configurations, ranked within each family by validation average precision."""
-    ranked = selection.rank_configs(_results_of(spark, data_dir, "search"))
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    searched_runs = selection.validation_results(predictions, runs.where(F.col("stage") == "search"))
+    ranked = selection.rank_configs(searched_runs)
     return ranked.select("run_id", "model_name", "config_idx", "n", "pr_auc", "config_rank")
 
 
 def best_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best searched configuration of each family, with the metrics that decided."""
-    return selection.best_configs(_results_of(spark, data_dir, "search")).select(
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    searched_runs = selection.validation_results(predictions, runs.where(F.col("stage") == "search"))
+    return selection.best_configs(searched_runs).select(
         "model_name", "run_id", "config_idx", "params_json", "pr_auc", "roc_auc", "balanced_accuracy", "brier_score"
     )
 
 
 def tuned_model_ranking(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each family's best searched run and threshold, ranked, and published as a summary that names the winner."""
-    searched = _runs_of(spark, data_dir, "search")
-    return logged.lock_best_run(_predictions(spark, data_dir), searched, Folder.at(spark, out)).table
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    searched = runs.where(F.col("stage") == "search")
+    return lock_best_run(predictions, searched, Folder.at(spark, out)).table
 
 
 def held_out_metrics_at_tuned_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each run's test metrics at a threshold that was chosen on validation and saved beforehand."""
-    return logged.measure_held_out(_predictions(spark, data_dir), Folder.at(spark, out)).table
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return measure_held_out(predictions, Folder.at(spark, out)).table
 
 
 def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The logged scores with default and locked decisions, published as CSV and read back."""
-    runs = read_table(spark, data_dir, "model_runs")
-    return logged.export_predictions(_predictions(spark, data_dir), runs, Folder.at(spark, out)).table
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    return export_scores(predictions, runs, Folder.at(spark, out)).table

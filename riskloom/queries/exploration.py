@@ -1,78 +1,183 @@
-"""Profiling and exploring the labelled accounts."""
+"""Getting to know a labelled table before anything is fitted.
 
-from pyspark.sql import DataFrame, SparkSession
+Both stages describe whatever rows they are given. Pass only the train rows to keep the held-out ones unseen.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.cards import ACCOUNTS
-from riskloom.functions.bins import log_scale
+from riskloom.functions.columns import log_scale, long_form
 from riskloom.operators import correlation, label_rates, numeric_features, profiling
-from riskloom.plans import explore
-from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table
-
-
-def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "accounts")
+from riskloom.operators.value_counts import ValueCounts
+from riskloom.runtime import concurrently, pin, records
+from riskloom.sources.folders import Folder, Published
+from riskloom.spec import TableSpec
+
+TOP_FINDINGS = 10
+
+
+def profile(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the table's profile, which is returned, with a summary of each column and a preview."""
+    spec.check(table)
+    reports = {
+        "column_summary": lambda: profiling.column_summary(table),
+        "preview": lambda: profiling.preview(table, spec.id),
+    }
+    with out.new_version() as folder:
+        summary, _ = concurrently(
+            out.spark, lambda: pin(profiling.table_profile(table, spec)), lambda: folder.write_reports(reports)
+        )
+        folder.write_document("profile.json", {**records(summary)[0], "columns": dict(table.dtypes)})
+    return Published(folder, summary)
+
+
+def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the class, code, distribution and correlation tables, and return the main findings.
+
+    The table is read three times: for its labels, for its value counts and for its correlations.
+    """
+    spec.check(table)
+    label, shown = spec.label, [part.column for part in (*spec.key_features, *spec.bands)]
+    counts, imbalance, matrix = concurrently(
+        out.spark,
+        lambda: ValueCounts.of(table, [*spec.numeric, *spec.documented_codes, *spec.status_columns, *shown], label),
+        lambda: pin(profiling.imbalance_summary(table, label)),
+        lambda: pin(correlation.correlation_matrix(table, [*spec.features, label])),
+    )
+    strays, described, correlations = concurrently(
+        out.spark,
+        lambda: pin(label_rates.unexpected_codes(counts, spec.documented_codes)),
+        lambda: pin(numeric_features.describe(counts, spec.numeric)),
+        lambda: pin(correlation.label_row(matrix, label)),
+    )
+    strongest = correlations.where(F.col("feature_rank") <= TOP_FINDINGS)
+    skewed = numeric_features.most_skewed(described, TOP_FINDINGS)
+    findings = _findings(imbalance, strays, strongest, skewed)
+    with out.new_version() as folder:
+        folder.write_reports(
+            {
+                "class_box_stats": lambda: numeric_features.class_box_stats(counts, spec.key_features, label),
+                "class_histograms": lambda: numeric_features.class_histograms(counts, spec.key_features, label),
+                "summary_by_class": lambda: numeric_features.summary_by_class(counts, spec.numeric, label),
+                "top_correlation_matrix": lambda: correlation.top_correlation_matrix(matrix, label),
+                "rate_by_code": lambda: label_rates.rate_by_code(counts, list(spec.documented_codes), label),
+                "rate_by_status": lambda: label_rates.rate_by_status(counts, spec.status_columns, label),
+                "rate_by_band": lambda: label_rates.rate_by_band(counts, spec.bands, label),
+                "class_imbalance": lambda: imbalance,
+                "unexpected_codes": lambda: strays,
+                "numeric_diagnostics": lambda: described,
+                "most_outliers": lambda: numeric_features.most_outliers(described),
+                "label_correlations": lambda: correlations,
+            }
+        )
+        # There may be any number of unexpected codes. The document counts them, and Spark writes them all.
+        stray_counts = strays.groupBy("feature").agg(F.count("*").alias("n_codes"), F.sum("n").alias("n_rows"))
+        document = {
+            "class_imbalance": records(imbalance)[0],
+            "unexpected_codes": records(stray_counts.orderBy("feature")),
+            "top_correlations": records(strongest.orderBy("feature_rank")),
+            "most_skewed": records(skewed.orderBy("feature_rank")),
+        }
+        folder.write_document("findings.json", document)
+        nested = findings.select("section", F.struct("item", "value", "item_rank").alias("finding"))
+        nested.write.json(f"{folder.path}/findings", ignoreNullFields=False)
+    return Published(folder, findings)
+
+
+def _findings(imbalance: DataFrame, strays: DataFrame, strongest: DataFrame, skewed: DataFrame) -> DataFrame:
+    """The findings as one long table of ``section``, ``item``, ``value`` and ``item_rank``."""
+
+    def section(name: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
+        rank = F.col("feature_rank") if "feature_rank" in rows.columns else F.lit(None).cast("int")
+        picked = rows.select(F.lit(name), item, F.col(value).cast("double"), rank)
+        return picked.toDF("section", "item", "value", "item_rank")
+
+    balance = long_form(imbalance, ["n_samples", "positive_rate", "majority_class", "majority_accuracy"])
+    sections = [
+        section("imbalance", balance, F.col("feature"), "value"),
+        section("unexpected_code", strays, F.concat_ws("_", "feature", "code"), "code"),
+        section("correlation", strongest, F.col("feature"), "correlation"),
+        section("skew", skewed, F.col("feature"), "skew"),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
+# Jobs over a folder of card tables
 
 
 def profile_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Shape, missing cells, repeated rows and class balance, published with a column summary and a preview."""
-    return explore.profile(_accounts(spark, data_dir), ACCOUNTS, Folder.at(spark, out)).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return profile(accounts, ACCOUNTS, Folder.at(spark, out)).table
 
 
 def explore_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The main findings on imbalance, stray codes, correlation and skew, published with the tables behind them."""
-    return explore.explore(_accounts(spark, data_dir), ACCOUNTS, Folder.at(spark, out)).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return explore(accounts, ACCOUNTS, Folder.at(spark, out)).table
 
 
 def preview_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five accounts with the smallest ids."""
-    return profiling.preview(_accounts(spark, data_dir), ACCOUNTS.id)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return profiling.preview(accounts, ACCOUNTS.id)
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were entered more than once under different ids, and whether their labels disagree."""
-    return profiling.duplicate_groups(_accounts(spark, data_dir), ACCOUNTS)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return profiling.duplicate_groups(accounts, ACCOUNTS)
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type, missing count and exact number of distinct values."""
-    return profiling.column_summary(_accounts(spark, data_dir))
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return profiling.column_summary(accounts)
 
 
 def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's missing count, range and estimated number of distinct values, in one cheap pass."""
-    return profiling.estimated_column_summary(_accounts(spark, data_dir))
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return profiling.estimated_column_summary(accounts)
 
 
 def class_imbalance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare defaults are, and what guessing would score."""
-    return profiling.imbalance_summary(_accounts(spark, data_dir), ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return profiling.imbalance_summary(accounts, ACCOUNTS.label)
 
 
 def default_rate_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of each sex, education and marriage code."""
-    return label_rates.rate_by_code(_accounts(spark, data_dir), list(ACCOUNTS.documented_codes), ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return label_rates.rate_by_code(accounts, list(ACCOUNTS.documented_codes), ACCOUNTS.label)
 
 
 def default_rate_by_pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the default rate varies with the repayment status in each of the six months."""
-    return label_rates.rate_by_status(_accounts(spark, data_dir), ACCOUNTS.status_columns, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return label_rates.rate_by_status(accounts, ACCOUNTS.status_columns, ACCOUNTS.label)
 
 
 def default_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of each credit limit band and age band."""
-    return label_rates.rate_by_band(_accounts(spark, data_dir), ACCOUNTS.bands, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return label_rates.rate_by_band(accounts, ACCOUNTS.bands, ACCOUNTS.label)
 
 
 def unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that occur although the data dictionary does not list them."""
-    return label_rates.unexpected_codes(_accounts(spark, data_dir), ACCOUNTS.documented_codes)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return label_rates.unexpected_codes(accounts, ACCOUNTS.documented_codes)
 
 
 def continuous_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, skew and the shares of zeros, negatives and outliers of each numeric feature."""
-    return numeric_features.describe(_accounts(spark, data_dir), ACCOUNTS.numeric)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return numeric_features.describe(accounts, ACCOUNTS.numeric)
 
 
 def top_skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +187,8 @@ def top_skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_outlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve numeric features with the largest share of outliers, and their fences."""
-    rates = numeric_features.outlier_rates(_accounts(spark, data_dir), ACCOUNTS.numeric)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    rates = numeric_features.outlier_rates(accounts, ACCOUNTS.numeric)
     return numeric_features.most_outliers(rates).select(
         "feature", "feature_rank", "lower_fence", "upper_fence", "n_outliers", "iqr_outlier_rate"
     )
@@ -90,51 +196,60 @@ def top_outlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's outliers, counted against fences from estimated quartiles."""
-    rates = numeric_features.outlier_rates(_accounts(spark, data_dir), ACCOUNTS.numeric, exact=False)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    rates = numeric_features.outlier_rates(accounts, ACCOUNTS.numeric, exact=False)
     return rates.drop("lower_fence", "upper_fence")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and clipping percentiles of each numeric feature, overall and by class."""
-    return numeric_features.estimated_percentiles(_accounts(spark, data_dir), ACCOUNTS.numeric, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return numeric_features.estimated_percentiles(accounts, ACCOUNTS.numeric, ACCOUNTS.label)
 
 
 def summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's mean and median among accounts that pay and accounts that default."""
-    return numeric_features.summary_by_class(_accounts(spark, data_dir), ACCOUNTS.numeric, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return numeric_features.summary_by_class(accounts, ACCOUNTS.numeric, ACCOUNTS.label)
 
 
 def log_scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's heavy-tailed key amounts on a logarithmic scale."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
     amounts = [feature.column for feature in ACCOUNTS.key_features if feature.log_scale]
     scaled = [log_scale(F.col(name)).alias(f"{name}_log") for name in amounts]
-    return _accounts(spark, data_dir).select(ACCOUNTS.id, *scaled)
+    return accounts.select(ACCOUNTS.id, *scaled)
 
 
 def clip_to_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's key features, with extremes capped at percentiles of the whole table."""
-    clipped = numeric_features.clip_to_quantiles(_accounts(spark, data_dir), ACCOUNTS.key_features)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    clipped = numeric_features.clip_to_quantiles(accounts, ACCOUNTS.key_features)
     return clipped.select(ACCOUNTS.id, *(feature.column for feature in ACCOUNTS.key_features))
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each key feature in either class, on 40 shared bins."""
-    return numeric_features.class_histograms(_accounts(spark, data_dir), ACCOUNTS.key_features, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return numeric_features.class_histograms(accounts, ACCOUNTS.key_features, ACCOUNTS.label)
 
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and whiskers of each key feature in either class, after capping extremes."""
-    return numeric_features.class_box_stats(_accounts(spark, data_dir), ACCOUNTS.key_features, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return numeric_features.class_box_stats(accounts, ACCOUNTS.key_features, ACCOUNTS.label)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every feature and the label with one another."""
-    return correlation.correlation_matrix(_accounts(spark, data_dir), [*ACCOUNTS.features, ACCOUNTS.label])
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return correlation.correlation_matrix(accounts, [*ACCOUNTS.features, ACCOUNTS.label])
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by the strength of their correlation with the label."""
-    return correlation.label_correlations(_accounts(spark, data_dir), ACCOUNTS.features, ACCOUNTS.label)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return correlation.label_correlations(accounts, ACCOUNTS.features, ACCOUNTS.label)
 
 
 def top_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

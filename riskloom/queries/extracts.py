@@ -1,34 +1,99 @@
 """Loading, auditing and merging delivered account extracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.cards import ACCOUNT_SCHEMA, ACCOUNTS
-from riskloom.plans import ingest
+from riskloom.functions.columns import column
+from riskloom.runtime import cached, concurrently
 from riskloom.sources import sheets
-from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table
+from riskloom.sources.folders import Folder, Published
+from riskloom.sources.sheets import good_rows, parse_sheets, rejected_lines
+from riskloom.spec import TableSpec
+
+# Of several lines for one key, the greatest in these columns is the most recent.
+DELIVERY_ORDER = ("sent_at", "file_id", "line_no")
 
 _COLUMNS = ACCOUNT_SCHEMA.names
 
 
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The whole row that is greatest in ``order`` for each key. Tasks reduce a hot key before the shuffle."""
+    payload = F.struct(*[column(name) for name in rows.columns if name != key])
+    latest = rows.groupBy(column(key)).agg(F.max_by(payload, F.struct(*order)).alias("latest"))
+    return latest.select(column(key), "latest.*")
+
+
+def apply_corrections(table: DataFrame, corrections: DataFrame, key: str) -> DataFrame:
+    """Replace or add whole rows from ``corrections``, which has one row per key.
+
+    ``merge_result`` tells whether a row was ``inserted``, ``updated`` or left ``unchanged``.
+    """
+    payload = F.struct(*[column(name) for name in table.columns if name != key])
+    old, new = F.col("old"), F.col("new")
+    both = table.select(column(key), payload.alias("old")).join(
+        corrections.select(column(key), payload.alias("new")), key, "full"
+    )
+    result = F.when(old.isNull(), "inserted").when(new.isNull() | old.eqNullSafe(new), "unchanged")
+    merged = both.withColumns({"row": F.coalesce(new, old), "merge_result": result.otherwise("updated")})
+    return merged.select(column(key), "row.*", "merge_result")
+
+
+def load_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec, out: Folder) -> Published:
+    """Publish the good lines as the typed table ``accounts``, and the others as ``quarantine``.
+
+    ``lines`` is a stored table of lines or comes from ``read_sheet_files``. Repeated lines count once.
+    """
+    with out.new_version() as folder, cached(parse_sheets(lines, columns, spec)) as parsed:
+        concurrently(
+            out.spark,
+            lambda: good_rows(parsed, columns).distinct().write.parquet(f"{folder.path}/accounts"),
+            lambda: rejected_lines(parsed, columns).distinct().write.parquet(f"{folder.path}/quarantine"),
+        )
+    return Published(folder, out.spark.read.parquet(f"{folder.path}/accounts"))
+
+
+def merged_table(table: DataFrame, lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table with each key's most recent good line put in its place. It may be the result of an earlier merge."""
+    spec.check(table)
+    table = table.drop("merge_result")
+    delivered = good_rows(parse_sheets(lines, table.columns, spec), table.columns, keep=DELIVERY_ORDER)
+    return apply_corrections(table, latest_per_key(delivered, spec.id, DELIVERY_ORDER), spec.id)
+
+
+def merge_sheets(table: DataFrame, lines: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the :func:`merged_table` as ``accounts``."""
+    with out.new_version() as folder:
+        merged_table(table, lines, spec).write.parquet(f"{folder.path}/accounts")
+    return Published(folder, out.spark.read.parquet(f"{folder.path}/accounts"))
+
+
+# Jobs over a folder of card tables
+
+
 def load_account_sheets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The readable lines of the extracts as typed accounts; the other lines go to quarantine."""
-    lines = read_table(spark, data_dir, "account_sheets")
-    return ingest.load_sheets(lines, _COLUMNS, ACCOUNTS, Folder.at(spark, out)).table
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    return load_sheets(lines, _COLUMNS, ACCOUNTS, Folder.at(spark, out)).table
 
 
 def quarantined_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that cannot be loaded, with the reason, to send back to whoever delivered it."""
-    parsed = sheets.parse_sheets(read_table(spark, data_dir, "account_sheets"), _COLUMNS, ACCOUNTS)
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    parsed = sheets.parse_sheets(lines, _COLUMNS, ACCOUNTS)
     return sheets.rejected_lines(parsed, _COLUMNS).select("file_id", "line_no", "reason", "line_text").distinct()
 
 
 def audit_account_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each extract, whether its header is usable and how many of its lines can be read."""
-    return sheets.audit_sheets(read_table(spark, data_dir, "account_sheets"), _COLUMNS, ACCOUNTS)
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    return sheets.audit_sheets(lines, _COLUMNS, ACCOUNTS)
 
 
 def merge_sheets_into_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The accounts with the latest delivered corrections applied and new accounts added."""
-    accounts, lines = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_sheets")
-    return ingest.merge_sheets(accounts, lines, ACCOUNTS, Folder.at(spark, out)).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    return merge_sheets(accounts, lines, ACCOUNTS, Folder.at(spark, out)).table

@@ -1,48 +1,393 @@
 """Fitting, comparing, tuning, testing and applying models of whether an account defaults."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.cards import ACCOUNTS
-from riskloom.functions.scores import TEN_METRICS
-from riskloom.models.boosting import BoostedTrees
-from riskloom.models.catalog import COMPARED, NETWORK_SEARCH, STANDING_LOCK, TREE_SEARCH
-from riskloom.models.fitted import Candidates, FittedModel
-from riskloom.models.logistic import Logistic
-from riskloom.models.network import Network
-from riskloom.models.training import Learner
-from riskloom.operators.splitting import TRAIN, VALIDATION
-from riskloom.plans import final, refresh, trial
-from riskloom.plans.compare import compare
-from riskloom.plans.explain import explain
-from riskloom.plans.study import Study
-from riskloom.plans.tune import publish_lock, tune
-from riskloom.queries.inputs import accounts_and_splits, accounts_in
-from riskloom.runtime import local_table
-from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table
-
-
-def _fit(spark: SparkSession, data_dir: str, out: str | None, learner: Learner) -> FittedModel:
-    return trial.fit_on_train(*accounts_and_splits(spark, data_dir), ACCOUNTS, Folder.at(spark, out), learner)
+from riskloom.functions.columns import column, rank_by, require_columns, shuffle_key
+from riskloom.functions.scores import CONFUSION_CELLS, TEN_METRICS, decision
+from riskloom.models.catalog import COMPARED, NETWORK_SEARCH, SEARCHED, STANDING_LOCK, TREE_SEARCH, Lock
+from riskloom.models.fitted import Candidates, FittedModel, fit_model
+from riskloom.models.training import BoostedTrees, Learner, Logistic, Network
+from riskloom.operators.metrics import (
+    additive_metrics,
+    classification_metrics,
+    precision_recall_curve,
+    ranking_metrics,
+    roc_curve,
+)
+from riskloom.operators.running_totals import RANGES_PER_PARTITION, running_totals
+from riskloom.operators.selection import leaderboard, metrics_long, rank_configs, train_and_validation, tuned_ranking
+from riskloom.operators.splitting import (
+    FIT_SETS,
+    SEED,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    SplitShares,
+    extend_split,
+    require_alignment,
+    with_split,
+)
+from riskloom.operators.thresholds import best_thresholds, default_and_tuned, side_by_side, threshold_sweep
+from riskloom.queries.extracts import merged_table
+from riskloom.runtime import attach, checkpoint, local_table, pin, records, shuffle_partitions
+from riskloom.sources.folders import CSV_OPTIONS, Folder, Published
+from riskloom.spec import TableSpec
+
+LOCK_FILE = "lock.json"
+
+
+# Fitting on the train split and measuring on validation; test rows are never read
+
+
+class Trial(NamedTuple):
+    """Fitted candidates, their stored validation scores, and their register with metrics.
+
+    In ``results`` the ten validation metrics have their plain names, and the train ones start ``train_``.
+    """
+
+    candidates: Candidates
+    validation: DataFrame
+    results: DataFrame
+
+
+def run_trial(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, folder: Folder, learners: Sequence[Learner], seed: int
+) -> Trial:
+    """Fit and measure the learners, keeping their train and validation scores in ``folder``."""
+    candidates = Candidates.fit(with_split(table, splits, spec, [TRAIN]), spec, learners, seed)
+    rows = with_split(table, splits, spec, [TRAIN, VALIDATION])
+    scored = candidates.score(rows, spec.id)
+    scored.write.partitionBy("split").parquet(f"{folder.path}/scores")
+    scores = folder.spark.read.schema(scored.schema).parquet(f"{folder.path}/scores")
+    scores = scores.select(*map(column, scored.columns))
+    plain_names = {"validation_n": "n_validation"} | {f"validation_{name}": name for name in TEN_METRICS}
+    metrics = train_and_validation(scores, ["run_id"]).drop("train_n").withColumnsRenamed(plain_names)
+    results = pin(candidates.register(folder.spark).join(metrics, "run_id"))
+    if results.isEmpty():
+        raise ValueError("Models cannot be compared without validation rows")
+    return Trial(candidates, scores.where(F.col("split") == VALIDATION), results)
+
+
+def search(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder, learners: Sequence[Learner], seed: int = SEED
+) -> Published:
+    """Publish and return every configuration's settings, metrics and rank, and save each family's first."""
+    with out.new_version() as folder:
+        trial = run_trial(table, splits, spec, folder, learners, seed)
+        ranked = pin(rank_configs(trial.results))
+        ranked.write.csv(f"{folder.path}/search_results", **CSV_OPTIONS)
+        for best in ranked.where(F.col("config_rank") == 1).collect():
+            trial.candidates.models[best.run_id].save(folder / "models" / best.model_name)
+    return Published(folder, ranked)
+
+
+def fit_on_train(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder, learner: Learner, seed: int = SEED
+) -> FittedModel:
+    """Fit one learner on the train split, and publish it with its settings and training curves."""
+    model = fit_model(with_split(table, splits, spec, [TRAIN]), spec, learner, seed)
+    with out.new_version() as folder:
+        model.save(folder / "model")
+    return model
+
+
+def compare(
+    table: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    out: Folder,
+    learners: Sequence[Learner] = COMPARED,
+    seed: int = SEED,
+) -> Published:
+    """Fit one learner per family and publish the models, predictions and curves. Returns the ranking."""
+    if len({learner.family for learner in learners}) < len(learners):
+        raise ValueError("A comparison takes one configuration per family; tune to try several")
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        trial = run_trial(table, splits, spec, folder, learners, seed)
+        ranking = pin(leaderboard(trial.results).orderBy("model_rank"))
+        by = ["model_name"]
+        scored = attach(trial.validation, ranking.select("run_id", *by), ["run_id"])
+        folder.write_reports(
+            summaries={
+                "ranking": lambda: ranking,
+                "metrics_long": lambda: metrics_long(ranking, by),
+                "confusion": lambda: additive_metrics(scored, by).select(*by, *CONFUSION_CELLS),
+            },
+            details={
+                "roc_points": lambda: roc_curve(scored, by),
+                "precision_recall_points": lambda: precision_recall_curve(scored, by),
+                "validation_predictions": lambda: scored.withColumn("y_pred", decision()),
+            },
+        )
+        ranked = ranking.collect()
+        models = {row.model_name: trial.candidates.models[row.run_id] for row in ranked}
+        for name, model in models.items():
+            model.save(folder / "models" / name)
+        summary = {
+            "winner": ranked[0].model_name,
+            "ranked_by": "validation pr_auc",
+            "n_train": ranked[0].n_train,
+            "n_validation": ranked[0].n_validation,
+            "models": {name: model.describe() for name, model in models.items()},
+        }
+        folder.write_document("summary.json", summary)
+    return Published(folder, ranking)
+
+
+# Choosing each family's configuration and threshold, and locking the winner
+
+
+def tune(
+    table: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    out: Folder,
+    learners: Sequence[Learner] = SEARCHED,
+    seed: int = SEED,
+) -> Published:
+    """Publish the search, each family's best model and the lock. Returns one row per family."""
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        trial = run_trial(table, splits, spec, folder, learners, seed)
+        ranking = tuned_ranking(trial.results, trial.validation).withColumn("is_locked", F.col("model_rank") == 1)
+        ranking = pin(ranking.join(trial.results.select("run_id", "n_validation"), "run_id"))
+        by = ["model_name"]
+        scored = attach(trial.validation, ranking.select("run_id", *by, "threshold"), ["run_id"])
+        sweep = pin(threshold_sweep(scored, by))
+        decisions = {"y_pred_default": decision(), "y_pred_tuned": decision(F.col("threshold"))}
+        folder.write_reports(
+            summaries={
+                "search_results": lambda: rank_configs(trial.results),
+                "threshold_sweep": lambda: sweep,
+                "default_vs_tuned": lambda: default_and_tuned(sweep, by),
+                "default_vs_tuned_wide": lambda: side_by_side(default_and_tuned(sweep, by), by),
+                "ranking": lambda: ranking,
+            },
+            details={"validation_predictions": lambda: scored.withColumns(decisions)},
+        )
+        _save_choices(folder, trial.candidates, ranking, best_thresholds(sweep, by))
+    return Published(folder, ranking)
+
+
+def _save_choices(folder: Folder, candidates: Candidates, ranking: DataFrame, thresholds: DataFrame) -> None:
+    """Save each family's best model at its threshold, and write the lock of the first-ranked one."""
+    choices, locks = records(thresholds), []
+    families: dict[str, Any] = {}
+    for best in ranking.orderBy("model_rank").collect():
+        model = replace(candidates.models[best.run_id], threshold=best.threshold)
+        model.save(folder / "models" / best.model_name)
+        locks.append(Lock(model.learner, model.threshold).to_document())
+        by_criterion = {row["criterion"]: row for row in choices if row["model_name"] == best.model_name}
+        families[best.model_name] = {**locks[-1], "config_idx": best.config_idx, "best_by": by_criterion}
+    rules = {"model_chosen_by": "validation pr_auc", "threshold_chosen_by": "validation f1"}
+    folder.write_document(LOCK_FILE, {**locks[0], **rules, "families": families})
+
+
+def publish_lock(lock: Lock, out: Folder) -> Folder:
+    """Publish a lock that was decided without this stage."""
+    with out.new_version() as folder:
+        folder.write_document(LOCK_FILE, lock.to_document())
+    return folder
+
+
+def read_lock(source: Folder) -> Lock:
+    """The lock in a JSON file, or in the current version of a folder that one was published to."""
+    lock_file = source if source.is_file() else source.current() / LOCK_FILE
+    return Lock.from_document(lock_file.read_document())
+
+
+def read_tuned_models(tuned: Folder) -> dict[str, FittedModel]:
+    """Each family's best model, as fitted on the train split."""
+    version = tuned.current()
+    return {name: FittedModel.load(version / "models" / name) for name in version.read_document(LOCK_FILE)["families"]}
+
+
+# Refitting the locked configuration, testing it once and putting it to work
+
+
+def _refit(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpec, lock: Lock, seed: int) -> FittedModel:
+    """Learn preparation, class weights and model anew from train and validation together, and save them."""
+    model = fit_model(with_split(table, splits, spec, FIT_SETS["refit"]), spec, lock.learner, seed)
+    model = replace(model, threshold=lock.threshold)
+    model.save(folder / "model")
+    return model
+
+
+def refit_and_test(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, lock_source: Folder, out: Folder, seed: int = SEED
+) -> Published:
+    """Publish the refitted model with its test metrics and curves. Returns the test predictions."""
+    lock = read_lock(lock_source)
+    require_alignment(table, splits, spec)
+    with out.new_version() as folder:
+        model = _refit(folder, table, splits, spec, lock, seed)
+        scored = model.score(with_split(table, splits, spec, [TEST])).select(
+            column(spec.id),
+            F.lit(lock.learner.family).alias("model_name"),
+            "y_true",
+            "y_prob",
+            F.lit(float(lock.threshold)).alias("locked_threshold"),
+            "y_pred",
+        )
+        scored.write.parquet(f"{folder.path}/test_predictions")
+        scored, by = out.spark.read.parquet(f"{folder.path}/test_predictions"), ["model_name"]
+        metrics = pin(classification_metrics(scored, by, lock.threshold))
+        folder.write_reports(
+            summaries={"test_metrics": lambda: metrics, "confusion": lambda: metrics.select(*by, *CONFUSION_CELLS)},
+            details={
+                "roc_points": lambda: roc_curve(scored, by),
+                "precision_recall_points": lambda: precision_recall_curve(scored, by),
+            },
+        )
+        summary = {**model.describe(), "fitted_on": FIT_SETS["refit"], "test": next(iter(records(metrics)), None)}
+        folder.write_document("summary.json", summary)
+    return Published(folder, scored)
+
+
+def publish_model(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, lock: Lock, out: Folder, seed: int = SEED
+) -> Folder:
+    """Publish the refitted model for scoring, without looking at the test split."""
+    with out.new_version() as folder:
+        _refit(folder, table, splits, spec, lock, seed)
+    return folder
+
+
+def read_model(saved: Folder) -> FittedModel:
+    """The model, with its preparation and threshold, in the current version of a folder."""
+    return FittedModel.load(saved.current() / "model")
+
+
+def score_records(records_to_score: DataFrame, keys: Sequence[str], saved: Folder, out: Folder) -> Published:
+    """Publish ``scores``: the keys, ``y_prob`` and ``y_pred`` of each record. Repeated records count once."""
+    require_columns(records_to_score, keys, "The table to score")
+    # Copies get the same score, so they are removed afterwards, when there is far less to shuffle.
+    scored = read_model(saved).score(records_to_score).select(*map(column, keys), "y_prob", "y_pred").distinct()
+    with out.new_version() as folder:
+        scored.write.parquet(f"{folder.path}/scores")
+    return Published(folder, out.spark.read.parquet(f"{folder.path}/scores"))
+
+
+def retrain(
+    table: DataFrame,
+    lines: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    lock_source: Folder,
+    out: Folder,
+    shares: SplitShares = SplitShares(),
+    seed: int = SEED,
+) -> Published:
+    """Merge the extracts, extend the split without moving a row, and refit and test the locked configuration.
+
+    It publishes ``accounts`` and ``splits``, which comparison and tuning can start from, and the final stage's outputs
+    below ``final``. Returns each merged row's label and split, with the score and decision of the test rows.
+    """
+    with out.new_version() as folder:
+        merged_table(table, lines, spec).write.parquet(f"{folder.path}/accounts")
+        merged = out.spark.read.parquet(f"{folder.path}/accounts")
+        extend_split(merged, splits, spec, shares, seed).write.parquet(f"{folder.path}/splits")
+        extended = out.spark.read.parquet(f"{folder.path}/splits")
+        tested = refit_and_test(merged, extended, spec, lock_source, folder / "final", seed).table
+    return Published(folder, extended.join(tested.select(column(spec.id), "y_prob", "y_pred"), spec.id, "left"))
+
+
+# What a model relies on
+
+
+def _shuffled(rows: DataFrame, key: str, repeats: int, seed: int, name: str) -> DataFrame:
+    """Each row as a struct, with its ``place`` in one random order per ``repeat``. No task holds a whole order."""
+    copies = rows.select(F.struct("*").alias(name), F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
+    draw = F.xxhash64(shuffle_key(F.col(name)[key], seed, name), "repeat")
+    count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    edges = [2.0**64 * (step / count - 0.5) for step in range(1, count)]
+    drawn = copies.withColumns({"draw": draw, "one": F.lit(1)})
+    numbered = running_totals(drawn, ["repeat"], "draw", ["one"], edges, keep=[name])
+    return numbered.select("repeat", F.col("one_through").alias("place"), name)
+
+
+def pair_with_donors(rows: DataFrame, key: str, repeats: int, seed: int = SEED) -> DataFrame:
+    """For each ``repeat``, a random one-to-one pairing of every ``row`` with a ``donor`` row. Keys are unique."""
+    own, donors = (_shuffled(rows, key, repeats, seed, name) for name in ("row", "donor"))
+    return own.join(donors, ["repeat", "place"]).drop("place")
+
+
+def permutation_importance(
+    rows: DataFrame, spec: TableSpec, score: Callable[[DataFrame], DataFrame], repeats: int = 5, seed: int = SEED
+) -> DataFrame:
+    """Each feature's mean drop in average precision over the repeats, with its standard deviation and rank.
+
+    ``score`` adds ``y_prob`` to rows with the raw features. Within a repeat all features use the same permutation,
+    so the rows are shuffled ``repeats`` times and not once for each feature.
+    """
+    rows = checkpoint(rows.select(column(spec.id), "y_true", *map(column, spec.features)))
+    base = ranking_metrics(checkpoint(score(rows).select("y_true", "y_prob")), []).first()
+    pairs = pair_with_donors(rows, spec.id, repeats, seed)
+    # Scoring multiplies the rows by the number of features, which adaptive execution cannot foresee.
+    variants = pairs.repartition(shuffle_partitions(rows.sparkSession), F.col("row")[spec.id]).withColumn(
+        "feature", F.explode(F.lit(list(spec.features)))
+    )
+    inputs = [
+        F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col("row")[name]).alias(name)
+        for name in spec.features
+    ]
+    by = ["feature", "repeat"]
+    scored = checkpoint(score(variants.select(*by, "row.y_true", *inputs)).select(*by, "y_true", "y_prob"))
+    drop = base.pr_auc - F.col("pr_auc")
+    summary = ranking_metrics(scored, by).groupBy("feature").agg(
+        F.max(F.col("n_positive") + F.col("n_negative")).alias("n_validation"),
+        F.lit(base.pr_auc).cast("double").alias("base_pr_auc"),
+        F.avg(drop).alias("importance"),
+        F.stddev_samp(drop).alias("importance_std"),
+    )
+    rank = rank_by(F.desc("importance"), "feature").alias("feature_rank")
+    return pin(summary.select("feature", rank, *summary.columns[1:]))
+
+
+def explain(
+    table: DataFrame, splits: DataFrame, spec: TableSpec, learner: Learner, out: Folder, seed: int = SEED
+) -> Published:
+    """Fit on train, and publish the model's settings and its features' importance on validation, which is returned."""
+    require_alignment(table, splits, spec)
+    model = fit_model(with_split(table, splits, spec, [TRAIN]), spec, learner, seed)
+    importance = permutation_importance(with_split(table, splits, spec, [VALIDATION]), spec, model.score, seed=seed)
+    with out.new_version() as folder:
+        folder.write_document("model.json", model.describe())
+        importance.write.csv(f"{folder.path}/feature_importance", **CSV_OPTIONS)
+    return Published(folder, importance)
+
+
+# Jobs over a folder of card tables
 
 
 def _validation_scores(spark: SparkSession, data_dir: str, out: str | None, learner: Learner) -> DataFrame:
-    scored = _fit(spark, data_dir, out, learner).score(accounts_in(spark, data_dir, VALIDATION))
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    model = fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), learner)
+    scored = model.score(with_split(accounts, splits, ACCOUNTS, [VALIDATION]))
     return scored.select(ACCOUNTS.id, "y_true", "y_prob", "y_pred")
 
 
 def _search(spark: SparkSession, data_dir: str, out: str | None, learners: Sequence[Learner]) -> DataFrame:
-    results = trial.search(*accounts_and_splits(spark, data_dir), ACCOUNTS, Folder.at(spark, out), learners).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    results = search(accounts, splits, ACCOUNTS, Folder.at(spark, out), learners).table
     validation = [F.col(name).alias(f"validation_{name}") for name in ("pr_auc", "roc_auc", "f1")]
     return results.select("config_idx", "config_rank", "n_train", "n_validation", "train_pr_auc", *validation)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The linear baseline's coefficient for each prepared feature, and its intercept."""
-    model = _fit(spark, data_dir, out, Logistic())
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    model = fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), Logistic())
     terms = [*model.preparation.feature_names(), "intercept"]
     values = [*model.fit.model.coefficients.toArray().tolist(), model.fit.model.intercept]
     rows = ({"term": term, "coefficient": value} for term, value in zip(terms, values))
@@ -66,12 +411,16 @@ def fit_neural_network(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def boosting_training_curve(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Minus the loss on fitted and held-out rows after each tree, until the held-out loss stops improving."""
-    return _fit(spark, data_dir, out, BoostedTrees()).curve_table(spark)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    return fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), BoostedTrees()).curve_table(spark)
 
 
 def network_training_curve(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The network's loss and held-out accuracy after each epoch, marking the epoch whose weights are kept."""
-    model = _fit(spark, data_dir, out, Network())
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    model = fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), Network())
     curve = model.curve_table(spark).withColumnRenamed("iteration", "epoch")
     accuracies = model.fit.curves["holdout_accuracy"]
     return curve.withColumn("is_kept", F.col("epoch") == accuracies.index(max(accuracies)) + 1)
@@ -89,13 +438,18 @@ def search_neural_networks(spark: SparkSession, data_dir: str, out: str | None =
 
 def model_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each family, fitted on train by itself: its learner, full settings, fit time and use of row weights."""
-    candidates = Candidates.fit(accounts_in(spark, data_dir, TRAIN), ACCOUNTS, COMPARED, at_once=1)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
+    candidates = Candidates.fit(train, ACCOUNTS, COMPARED, at_once=1)
     return candidates.register(spark).drop("run_id", "config_idx")
 
 
 def compare_model_families(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole comparison stage: a linear model, boosted trees and a network, ranked on validation."""
-    ranking = compare(*accounts_and_splits(spark, data_dir), ACCOUNTS, Folder.at(spark, out)).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    ranking = compare(accounts, splits, ACCOUNTS, Folder.at(spark, out)).table
     return ranking.select(
         "model_name", "model_rank", "used_sample_weight", "n_train", "n_validation", "train_pr_auc", *TEN_METRICS
     )
@@ -103,38 +457,44 @@ def compare_model_families(spark: SparkSession, data_dir: str, out: str | None =
 
 def tune_and_lock(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole tuning stage: each family's best configuration and threshold, and which family is locked."""
-    ranking = tune(*accounts_and_splits(spark, data_dir), ACCOUNTS, Folder.at(spark, out)).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    ranking = tune(accounts, splits, ACCOUNTS, Folder.at(spark, out)).table
     metrics = ["pr_auc", "roc_auc", "threshold", "default_f1", "tuned_f1"]
     return ranking.select("model_name", "n_validation", "config_idx", *metrics, "is_locked")
 
 
 def refit_and_test_once(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole final stage for the standing lock: the refitted model's predictions on the test accounts."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
     folder = Folder.at(spark, out)
     lock = publish_lock(STANDING_LOCK, folder / "lock")
-    return final.refit_and_test(*accounts_and_splits(spark, data_dir), ACCOUNTS, lock, folder).table
-
-
-def run_whole_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Every stage in order, to one locked test result. With the same ``out``, a stopped study continues."""
-    return Study(read_table(spark, data_dir, "accounts"), ACCOUNTS, Folder.at(spark, out)).run()
+    return refit_and_test(accounts, splits, ACCOUNTS, lock, folder).table
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The incoming records, scored in bulk by the standing lock's model after it was saved and reloaded."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    incoming = spark.read.parquet(f"{data_dir}/incoming_accounts.parquet")
     folder = Folder.at(spark, out)
-    saved = final.publish_model(*accounts_and_splits(spark, data_dir), ACCOUNTS, STANDING_LOCK, folder / "model")
-    records = read_table(spark, data_dir, "incoming_accounts")
-    return final.score_records(records, ["record_id", ACCOUNTS.id], saved, folder / "scored").table
+    saved = publish_model(accounts, splits, ACCOUNTS, STANDING_LOCK, folder / "model")
+    return score_records(incoming, ["record_id", ACCOUNTS.id], saved, folder / "scored").table
 
 
 def retrain_on_delivered_sheets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole refresh: each merged account's split, and the refitted standing lock's scores of the test accounts."""
-    folder, (accounts, splits) = Folder.at(spark, out), accounts_and_splits(spark, data_dir)
-    lines, lock = read_table(spark, data_dir, "account_sheets"), publish_lock(STANDING_LOCK, folder / "lock")
-    return refresh.retrain(accounts, lines, splits, ACCOUNTS, lock, folder).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    folder = Folder.at(spark, out)
+    lock = publish_lock(STANDING_LOCK, folder / "lock")
+    return retrain(accounts, lines, splits, ACCOUNTS, lock, folder).table
 
 
 def feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How much the standing lock's validation average precision falls when each feature is shuffled."""
-    return explain(*accounts_and_splits(spark, data_dir), ACCOUNTS, STANDING_LOCK.learner, Folder.at(spark, out)).table
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    return explain(accounts, splits, ACCOUNTS, STANDING_LOCK.learner, Folder.at(spark, out)).table

@@ -1,79 +1,275 @@
-"""The streaming jobs, each run until it has caught up. With the same ``out``, a later call resumes."""
+"""Streams over unlabelled records, which may arrive late, twice or out of order, and over logged scores.
 
+No record is dropped for being late, so there is no watermark: the streams that count each ``record_id`` once remember
+all that they have seen, on the executors' disks. Streams over scores keep sums, whose size does not depend on how many
+scores arrive.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.cards import ACCOUNTS, PREDICTION_SCHEMA, RECORD_SCHEMA
+from riskloom.functions.columns import column, long_form, nan_as_null, numbers, shuffle_key, utc_date
 from riskloom.functions.scores import CONFUSION_CELLS
 from riskloom.models.catalog import STANDING_LOCK
+from riskloom.operators import errors
+from riskloom.operators.distributions import fences
 from riskloom.operators.errors import error_rates, segment_label
-from riskloom.operators.splitting import TRAIN
-from riskloom.plans.final import publish_model
-from riskloom.queries.inputs import accounts_and_splits, accounts_in
+from riskloom.operators.metrics import additive_metrics, with_locked_threshold
+from riskloom.operators.preparation import Preparer, count_codes
+from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.splitting import TRAIN, VALIDATION, with_split
+from riskloom.operators.thresholds import best_thresholds, grid_counts, sweep_counts
+from riskloom.plans.prepare import read_preparation, write_preparation
+from riskloom.queries.extracts import latest_per_key
+from riskloom.queries.modelling import publish_model, read_model
+from riskloom.runtime import cached, pin
 from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming import monitors, records
-from riskloom.streaming.live_table import LiveTable
-from riskloom.streaming.runner import stream_table
+from riskloom.spec import TableSpec
+from riskloom.streaming.live_table import LiveTable, frozen, keep_report, start, state_on_disk, stream_table
+
+Fences = Mapping[str, Sequence[float]]
+
+RECORD_KEY = "record_id"
+
+KEYS_PER_BUCKET = 1_000_000
+
+
+# Daily counts of missing and unusual inputs
+
+
+def learn_fences(train: DataFrame, columns: Sequence[str]) -> Fences:
+    """The lower and upper outlier fence of each column that has any spread."""
+    quartiles = exact_quantiles(long_form(train, numbers(train, columns)), ["feature"], {"q1": 0.25, "q3": 0.75})
+    return dict(quartiles.where(F.col("q1") < F.col("q3")).select("feature", F.array(*fences())).collect())
+
+
+def daily_counts(records: DataFrame, spec: TableSpec, learned: Fences) -> DataFrame:
+    """How often each feature has each ``value`` on each UTC day of ``observed_at``. Also runs on a stream.
+
+    A code's value is the code. An amount's is 1 strictly outside its fences, and otherwise 0.
+    """
+    values = {name: nan_as_null(records, name) for name in spec.features}
+    for name in spec.numeric:
+        is_outside = ~values[name].between(*learned[name]) if name in learned else F.lit(False)
+        values[name] = F.when(values[name].isNotNull(), is_outside.cast("tinyint"))
+    cells = long_form(records, values, keep=[utc_date("observed_at").alias("observed_date")])
+    return cells.groupBy("observed_date", "feature", "value").count()
+
+
+def daily_report(counts: DataFrame, spec: TableSpec, known_codes: DataFrame) -> DataFrame:
+    """From :func:`daily_counts`, one row per day and feature. ``known_codes`` has ``feature`` and ``value``."""
+    known = known_codes.select("feature", "value", F.lit(True).alias("is_known"))
+    value, count = F.col("value"), F.col("count")
+    stands_out = F.when(F.col("feature").isin(*spec.numeric), value == 1).otherwise(F.col("is_known").isNull())
+    return (
+        counts.join(known, ["feature", "value"], "left")
+        .groupBy("observed_date", "feature")
+        .agg(
+            F.sum(count).alias("n_records"),
+            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("n_missing"),
+            F.sum(F.when(value.isNotNull() & stands_out, count).otherwise(0)).alias("n_unusual"),
+        )
+    )
+
+
+# Streams over unlabelled records
+
+
+def _first_arrivals(records: DataFrame) -> DataFrame:
+    """Each record once. Spark shuffles every copy to the task that remembers it, so copies are thinned first."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[RECORD_KEY]
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return records.mapInArrow(thin, records.schema).dropDuplicates([RECORD_KEY])
+
+
+def score_stream(
+    records: DataFrame, saved_model: Folder, spec: TableSpec, out: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Append each new record's ``y_prob`` and ``y_pred``, from the model as it was at the first start."""
+    model = read_model(frozen(out, lambda folder: read_model(saved_model).save(folder / "model")))
+    scored = model.score(_first_arrivals(records)).select(RECORD_KEY, column(spec.id), "y_prob", "y_pred")
+    with state_on_disk(out.spark):
+        return start(scored.writeStream.format("parquet").option("path", f"{out.path}/table"), out, every)
+
+
+def prepare_stream(
+    records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Append each new record's ``features``, by the rules learned from ``train`` at the first start."""
+    preparation = read_preparation(frozen(out, lambda folder: write_preparation(folder, Preparer(spec).fit(train))))
+    prepared = preparation.transform(_first_arrivals(records)).select(RECORD_KEY, column(spec.id), "features")
+    with state_on_disk(out.spark):
+        return start(prepared.writeStream.format("parquet").option("path", f"{out.path}/table"), out, every)
 
 
-def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "incoming_accounts"), RECORD_SCHEMA)
+def latest_table(spec: TableSpec, out: Folder) -> LiveTable:
+    """The table of :func:`latest_stream`."""
+    return LiveTable(out, lambda rows: latest_per_key(rows, spec.id, ["observed_at", RECORD_KEY]))
 
 
-def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "predictions"), PREDICTION_SCHEMA)
+def latest_stream(records: DataFrame, spec: TableSpec, out: Folder, every: str | None = None) -> StreamingQuery:
+    """Keep each key's most recently observed record. The stored table is the only state."""
+    return start(records.writeStream.foreachBatch(latest_table(spec, out).upsert), out, every)
+
+
+def quality_stream(
+    records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Keep each day's counts of missing values and of values that are unusual against ``train``."""
+
+    def save_baseline(folder: Folder) -> None:
+        with cached(train):
+            folder.write_document("fences.json", learn_fences(train, spec.numeric))
+            count_codes(train, spec.codes).write.parquet(f"{folder.path}/codes")
+
+    baseline = frozen(out, save_baseline)
+    known_codes = out.spark.read.parquet(f"{baseline.path}/codes")
+    counts = daily_counts(_first_arrivals(records), spec, baseline.read_document("fences.json"))
+    with state_on_disk(out.spark):
+        return keep_report(counts, lambda rows: daily_report(rows, spec, known_codes), out, every)
+
+
+# Streams over logged scores
+
+
+def metrics_stream(scores: DataFrame, runs: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
+    """Keep the confusion counts, decision metrics and losses of every run and split at its locked threshold."""
+    metrics = additive_metrics(with_locked_threshold(scores, runs), ["run_id", "split"], F.col("locked_threshold"))
+    return keep_report(metrics, lambda rows: rows, out, every)
+
+
+def threshold_stream(scores: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
+    """Keep each run's best F1 threshold over all its validation scores so far."""
+    by = ["run_id"]
+    counts = grid_counts(scores.where(F.col("split") == VALIDATION), by)
+    return keep_report(counts, lambda rows: best_thresholds(sweep_counts(rows, by), by, ["f1"]), out, every)
+
+
+def segment_table(segment: str, out: Folder) -> LiveTable:
+    """The table of :func:`segment_stream`."""
+    return LiveTable(out, lambda counts: errors.add_up(counts, ["run_id", segment]))
+
+
+def segment_stream(
+    scores: DataFrame,
+    runs: DataFrame,
+    table: DataFrame,
+    spec: TableSpec,
+    segment: str,
+    out: Folder,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep each run's validation confusion counts by one of the spec's segments in the static ``table``.
+
+    The first start stores each key's segment in buckets by key, and ``table`` is never read again. A batch is reduced
+    to counts per run and key, so that copies cannot skew the join, and reads only the buckets that it touches.
+    """
+    key_type, totals = table.schema[spec.id].dataType, segment_table(segment, out)
+
+    def with_bucket(rows: DataFrame, count: int) -> DataFrame:
+        hashed = shuffle_key(column(spec.id).try_cast(key_type), 0, "bucket")
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(count)).cast("int"))
+
+    def store_segments(folder: Folder) -> None:
+        count = table.count() // KEYS_PER_BUCKET + 1
+        folder.write_document("buckets.json", count)
+        bucketed = with_bucket(narrow, count).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{folder.path}/segments")
+
+    narrow, thresholds = table.select(column(spec.id), column(segment)), pin(runs.select("run_id", "locked_threshold"))
+    stored = frozen(out, store_segments)
+    n_buckets = stored.read_document("buckets.json")
+    segments = out.spark.read.schema(with_bucket(narrow, n_buckets).schema).parquet(f"{stored.path}/segments")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        per_key = errors.outcome_counts(errors.with_outcomes(batch, thresholds), ["run_id", column(spec.id)])
+        with cached(with_bucket(per_key, n_buckets)) as counts:
+            touched = segments.where(F.col("bucket").isin(counts.agg(F.collect_set("bucket")).first()[0]))
+            totals.upsert(errors.add_up(counts.join(touched, ["bucket", spec.id]), ["run_id", segment]), batch_id)
+
+    return start(scores.where(F.col("split") == VALIDATION).writeStream.foreachBatch(add_batch), out, every)
+
+
+# Jobs over a folder of card tables. Each runs until it has caught up; with the same out, a later call resumes.
 
 
 def stream_score_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each arriving record, scored once by the standing lock's model, which only the first start fits."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    arriving = stream_table(spark, f"{data_dir}/incoming_accounts.parquet", RECORD_SCHEMA)
     folder = Folder.at(spark, out)
     saved = folder / "model"
     if saved.find_current() is None:
-        publish_model(*accounts_and_splits(spark, data_dir), ACCOUNTS, STANDING_LOCK, saved)
-    records.score_stream(_incoming(spark, data_dir), saved, ACCOUNTS, folder).awaitTermination()
-    return records.read_appended(folder)
+        publish_model(accounts, splits, ACCOUNTS, STANDING_LOCK, saved)
+    score_stream(arriving, saved, ACCOUNTS, folder).awaitTermination()
+    return spark.read.parquet(f"{folder.path}/table")
 
 
 def stream_prepared_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each arriving record's model input, once, by the preparation frozen from the train accounts."""
-    folder, train = Folder.at(spark, out), accounts_in(spark, data_dir, TRAIN)
-    records.prepare_stream(_incoming(spark, data_dir), train, ACCOUNTS, folder).awaitTermination()
-    return records.read_appended(folder)
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    arriving = stream_table(spark, f"{data_dir}/incoming_accounts.parquet", RECORD_SCHEMA)
+    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
+    folder = Folder.at(spark, out)
+    prepare_stream(arriving, train, ACCOUNTS, folder).awaitTermination()
+    return spark.read.parquet(f"{folder.path}/table")
 
 
 def stream_latest_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each account's most recently observed record, however late or often records arrive."""
+    arriving = stream_table(spark, f"{data_dir}/incoming_accounts.parquet", RECORD_SCHEMA)
     folder = Folder.at(spark, out)
-    records.latest_stream(_incoming(spark, data_dir), ACCOUNTS, folder).awaitTermination()
-    return records.latest_table(ACCOUNTS, folder).read().drop("observed_at")
+    latest_stream(arriving, ACCOUNTS, folder).awaitTermination()
+    return latest_table(ACCOUNTS, folder).read().drop("observed_at")
 
 
 def stream_daily_input_quality(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per day and feature, how many arriving records lack it or have a value unlike those in train."""
-    folder, train = Folder.at(spark, out), accounts_in(spark, data_dir, TRAIN)
-    records.quality_stream(_incoming(spark, data_dir), train, ACCOUNTS, folder).awaitTermination()
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
+    arriving = stream_table(spark, f"{data_dir}/incoming_accounts.parquet", RECORD_SCHEMA)
+    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
+    folder = Folder.at(spark, out)
+    quality_stream(arriving, train, ACCOUNTS, folder).awaitTermination()
     return LiveTable(folder).read()
 
 
 def stream_running_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Confusion counts, F1 and losses of every run and split over all the scores logged so far."""
-    folder, runs = Folder.at(spark, out), read_table(spark, data_dir, "model_runs")
-    monitors.metrics_stream(_logged(spark, data_dir), runs, folder).awaitTermination()
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    scores = stream_table(spark, f"{data_dir}/predictions.parquet", PREDICTION_SCHEMA)
+    folder = Folder.at(spark, out)
+    metrics_stream(scores, runs, folder).awaitTermination()
     return LiveTable(folder).read().select("run_id", "split", *CONFUSION_CELLS, "f1", "log_loss", "brier_score")
 
 
 def stream_best_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each run's best F1 threshold over the validation scores logged so far."""
+    scores = stream_table(spark, f"{data_dir}/predictions.parquet", PREDICTION_SCHEMA)
     folder = Folder.at(spark, out)
-    monitors.threshold_stream(_logged(spark, data_dir), folder).awaitTermination()
+    threshold_stream(scores, folder).awaitTermination()
     return LiveTable(folder).read().select("run_id", "n", "threshold", "f1", "balanced_accuracy", "precision", "recall")
 
 
 def stream_segment_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each run's errors by latest repayment status over the validation scores logged so far."""
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    scores = stream_table(spark, f"{data_dir}/predictions.parquet", PREDICTION_SCHEMA)
     folder = Folder.at(spark, out)
-    runs, accounts = read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "accounts")
-    monitors.segment_stream(_logged(spark, data_dir), runs, accounts, ACCOUNTS, "pay_0", folder).awaitTermination()
-    return error_rates(monitors.segment_table("pay_0", folder).read()).select(
+    segment_stream(scores, runs, accounts, ACCOUNTS, "pay_0", folder).awaitTermination()
+    return error_rates(segment_table("pay_0", folder).read()).select(
         "run_id", segment_label("pay_0").alias("pay_status"), "n", "fp_count", "fn_count", "error_rate"
     )

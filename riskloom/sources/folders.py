@@ -8,16 +8,14 @@ step, and a job that stops midway leaves it readable.
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import column
 from riskloom.runtime import concurrently, scratch_path
 
 Reports = Mapping[str, Callable[[], DataFrame]]
@@ -33,7 +31,7 @@ class MissingOutput(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Folder:
-    """A path, with the tables and small documents below it."""
+    """A path, with the versions and small documents below it."""
 
     spark: SparkSession
     path: str
@@ -77,11 +75,6 @@ class Folder:
         file_system, path = self._locate()
         return file_system.isFile(path)
 
-    def _saved(self, name: str) -> "Folder":
-        if not (self / name).exists():
-            raise MissingOutput(f"Nothing is saved at {(self / name).path}")
-        return self / name
-
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         file_system, path = (self / name)._locate()
         with closing(file_system.create(path, False)) as stream:
@@ -93,33 +86,12 @@ class Folder:
 
     def read_document(self, name: str = "") -> Any:
         """The named JSON file or, without a name, the one at this very path."""
-        file_system, path = self._saved(name)._locate()
+        file_system, path = (self / name)._locate()
+        if not file_system.exists(path):
+            raise MissingOutput(f"Nothing is saved at {(self / name).path}")
         with closing(file_system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
-    def write_parquet(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as stored, so that later steps do not compute it again."""
-        table.write.partitionBy(*partition_by).parquet((self / name).path)
-        return self.read_parquet(name, table.schema)
-
-    def read_parquet(self, name: str, schema: StructType | None = None) -> DataFrame:
-        if schema is None:
-            return self.spark.read.parquet(self._saved(name).path)
-        return self.spark.read.schema(schema).parquet(self._saved(name).path).select(*map(column, schema.names))
-
-    def write_csv(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        table.write.partitionBy(*partition_by).options(**CSV_OPTIONS).csv((self / name).path)
-
-    def read_csv(self, name: str, schema: StructType) -> DataFrame:
-        stored = self.spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(self._saved(name).path)
-        return stored.select(*map(column, schema.names))
-
-    def write_json(self, name: str, table: DataFrame) -> None:
-        table.write.json((self / name).path, ignoreNullFields=False)
-
-    def read_json(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.json(self._saved(name).path, schema, mode="FAILFAST")
-
     def write_reports(self, summaries: Reports, details: Reports | None = None) -> None:
         """Build independent reports side by side and write each as CSV under its name.
 
@@ -128,7 +100,8 @@ class Folder:
         """
 
         def write(name: str, build: Callable[[], DataFrame]) -> None:
-            self.write_csv(name, build().hint("rebalance") if name in summaries else build())
+            report = build().hint("rebalance") if name in summaries else build()
+            report.write.csv(f"{self.path}/{name}", **CSV_OPTIONS)
 
         concurrently(self.spark, *(partial(write, *report) for report in {**(details or {}), **summaries}.items()))
 
@@ -145,11 +118,6 @@ class Folder:
         yield version
         version.write_lines(FINISHED_MARKER, [])
 
-    def publish(self, name: str, table: DataFrame) -> "Published":
-        """Write a new version that holds one Parquet table."""
-        with self.new_version() as version:
-            return Published(version, version.write_parquet(name, table))
-
     def find_current(self) -> "Folder | None":
         """The latest finished version, if there is one."""
         newest_first = (self / name for _, name in reversed(self._versions()))

@@ -6,16 +6,6 @@ from pyspark.sql.types import StructType
 from riskloom.functions.columns import column, nan_as_null, require_columns
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a named table lies in a data folder: a Parquet file, or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A named table of a data folder, with the columns that its files really have."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their declared types, with NaN as null. Raises if one is missing."""
     require_columns(table, schema.names, "The table")

@@ -1,13 +1,25 @@
-"""Stored tables that a stream keeps current. Readers always see the result of a whole number of batches."""
+"""Streams that can be stopped and resumed, and the stored tables that they keep current.
+
+Readers of such a table always see the result of a whole number of batches.
+"""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.sources.folders import Folder, NewVersion
-from riskloom.streaming.runner import start
+
+# Keeps state on the executors' disks and checkpoints only its changes.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -16,6 +28,46 @@ BATCH_FILE = "_batch.json"
 GRACE_BATCHES = 3
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there later. A single file works too."""
+    source = Folder(spark, path)
+    if source.is_file():
+        # Spark watches only folders and patterns, so the file is named by a pattern that matches it alone.
+        source = source.parent / f"{{{source.name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+
+
+def frozen(out: Folder, save: Callable[[Folder], None]) -> Folder:
+    """What ``save`` wrote before the stream's first start. Restarts use it too, and learn nothing anew."""
+    versions = out / "frozen"
+    if versions.find_current() is None:
+        with versions.new_version() as folder:
+            save(folder)
+    return versions.current()
+
+
+def start(writer: DataStreamWriter, out: Folder, every: str | None) -> StreamingQuery:
+    """Start or resume from the checkpoint in ``out``.
+
+    With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught up.
+    """
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", (out / "checkpoint").path).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block may hold more state than fits in memory, unless the session says otherwise."""
+    unset = [key for key in DISK_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, DISK_STATE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 class LiveTable:
     """A table below ``out`` with one version per batch. Each finished version is the whole table, as plain Parquet.
 
@@ -32,12 +84,12 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._folder.current().read_parquet("")
+        return self._folder.spark.read.parquet(self._folder.current().path)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table. Doing so twice is harmless."""
         with self._folder.new_version() as version:
-            version.write_parquet("", rows)
+            rows.write.parquet(version.path)
             version.write_document(BATCH_FILE, batch_id)
         self._written.append(version)
         if len(self._written) > GRACE_BATCHES + 1:
@@ -51,7 +103,7 @@ class LiveTable:
                 raise RuntimeError(f"{self._folder.path} is ahead of the stream's checkpoint")
             if stored_batch == batch_id:
                 return
-            rows = rows.unionByName(current.read_parquet(""))
+            rows = rows.unionByName(current.spark.read.parquet(current.path))
         self.replace(self._merge(rows), batch_id)
 
 

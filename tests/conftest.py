@@ -5,7 +5,6 @@ import pytest
 
 from riskloom import build_session
 from riskloom.sources.folders import Folder
-from riskloom.sources.tables import read_table
 from tests import awkward_tables
 
 
@@ -50,9 +49,9 @@ def degenerate_dir(data_root, tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="session")
 def accounts(spark, odd_dir):
-    return read_table(spark, str(odd_dir), "accounts")
+    return spark.read.parquet(f"{odd_dir}/accounts.parquet")
 
 
 @pytest.fixture(scope="session")
 def splits(spark, odd_dir):
-    return read_table(spark, str(odd_dir), "saved_splits")
+    return spark.read.parquet(f"{odd_dir}/saved_splits.parquet")

@@ -7,9 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql.types import StructType
 
-from riskloom.models.boosting import BoostedTrees
-from riskloom.models.logistic import Logistic
-from riskloom.models.network import Network
+from riskloom.models.training import BoostedTrees, Logistic, Network
 from riskloom.runtime import local_table
 
 # One short fit of each family, for tests of what happens around the fitting.

@@ -3,6 +3,7 @@ from dataclasses import asdict
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import cli
 from riskloom.models.catalog import Lock
@@ -49,7 +50,7 @@ def test_stream_commands_catch_up_and_end(odd_dir, out, command):
     assert (out / "table").exists() and (out / "checkpoint/commits/0").exists()
 
 
-def test_stages_run_alone_and_hand_over_to_refitting_and_scoring(odd_dir, tmp_path, out):
+def test_stages_run_alone_and_hand_over_to_refitting_and_scoring(spark, odd_dir, tmp_path, out):
     search = tmp_path / "search.json"
     search.write_text(json.dumps({TREES.family: [asdict(TREES)]}))
     run(cli.study, odd_dir, out, "--stage=prepare", "--seed=3", "--test-share=0.5", "--validation-share=0.1")
@@ -60,10 +61,10 @@ def test_stages_run_alone_and_hand_over_to_refitting_and_scoring(odd_dir, tmp_pa
     summary = (out / "prepare").current().read_document("split_summary.json")
     assert summary["seed"] == 3 and {row["split"]: row["row_share"] for row in summary["splits"]}["test"] == 0.5
     assert (out / "final").current().read_document("summary.json")["settings"] == asdict(TREES)
-    assert (out / "scored").read_parquet("table").count() > 0
+    assert spark.read.parquet((out / "scored" / "table").path).count() > 0
 
 
-def test_a_refresh_feeds_comparing_tuning_and_the_scoring_of_a_streams_table(odd_dir, tmp_path, out, monkeypatch):
+def test_a_refresh_feeds_comparing_tuning_and_scoring_a_streams_table(spark, odd_dir, tmp_path, out, monkeypatch):
     monkeypatch.setattr(cli, "compare_families", partial(cli.compare_families, learners=[TREES]))
     (tmp_path / "search.json").write_text(json.dumps({TREES.family: [asdict(TREES)]}))
     (tmp_path / "lock.json").write_text(json.dumps(Lock(TREES, 0.5).to_document()))
@@ -72,17 +73,17 @@ def test_a_refresh_feeds_comparing_tuning_and_the_scoring_of_a_streams_table(odd
     tables = f"--accounts={refreshed.path}/accounts", f"--splits={refreshed.path}/splits"
     run(cli.compare, odd_dir, out / "compare", *tables)
     run(cli.tune, odd_dir, out / "tune", *tables, f"--search={tmp_path}/search.json")
-    n_train = refreshed.read_parquet("splits").where("split = 'train'").count()
+    n_train = spark.read.parquet((refreshed / "splits").path).where(F.col("split") == "train").count()
     assert (out / "compare").current().read_document("summary.json")["n_train"] == n_train
     assert (out / "tune").current().read_document("lock.json")["settings"] == asdict(TREES)
 
     run(cli.stream_latest, odd_dir, out / "latest")
     run(cli.score, odd_dir, out / "scored", f"--model={refreshed.path}/final", f"--records={out.path}/latest")
-    n_accounts = (out / "latest/table").current().read_parquet("").count()
-    assert (out / "scored").current().read_parquet("scores").count() == n_accounts
+    n_accounts = spark.read.parquet((out / "latest/table").current().path).count()
+    assert spark.read.parquet(((out / "scored").current() / "scores").path).count() == n_accounts
 
 
-def test_a_learned_calibration_is_applied(odd_dir, out):
+def test_a_learned_calibration_is_applied(spark, odd_dir, out):
     run(cli.learn_calibration, odd_dir, out / "learned")
     run(cli.calibrate, odd_dir, out / "applied", f"--calibration={out.path}/learned")
-    assert 0 <= (out / "applied").current().read_parquet("scores").first().calibrated_prob <= 1
+    assert 0 <= spark.read.parquet(((out / "applied").current() / "scores").path).first().calibrated_prob <= 1

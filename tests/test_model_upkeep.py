@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from riskloom import TableSpec
 from riskloom.operators import running_totals
-from riskloom.operators.drift import population_stability
-from riskloom.operators.importance import pair_with_donors, permutation_importance
 from riskloom.operators.splitting import extend_split
-from riskloom.plans import logged
 from riskloom.queries import diagnostics
+from riskloom.queries.features import population_stability
+from riskloom.queries.modelling import pair_with_donors, permutation_importance
 from tests.support import assert_rows, table_of
 
 SPEC = TableSpec("key", "label", numeric=("amount", "noise"), codes=("grade",))
@@ -41,10 +40,10 @@ def test_recalibration_is_each_runs_least_squares_isotonic_fit(spark, odd_dir, m
 
 def test_a_saved_correction_applies_without_labels(spark, out):
     rows = [(1, "validation", label, score) for label, score in [(0, 0.2), (1, 0.4), (0, 0.6), (1, 0.8)]]
-    logged.learn_calibration(table_of(spark, "run_id int, split string, y_true int, y_prob double", rows), out)
+    diagnostics.learn_calibration(table_of(spark, "run_id int, split string, y_true int, y_prob double", rows), out)
     scores = [(1, 0.0), (1, 0.3), (1, 0.5), (1, 1.0), (1, None), (2, 0.5)]
     unlabelled = table_of(spark, "run_id int, y_prob double", scores)
-    assert_rows(logged.calibrate(unlabelled, out), [(1, 0.0, 0.0), (1, 0.3, 0.25), (1, 0.5, 0.5), (1, 1.0, 1.0)])
+    assert_rows(diagnostics.calibrate(unlabelled, out), [(1, 0.0, 0.0), (1, 0.3, 0.25), (1, 0.5, 0.5), (1, 1.0, 1.0)])
 
 
 def test_every_repeat_is_another_permutation_whatever_the_layout(spark):
@@ -94,5 +93,5 @@ def test_extending_a_split_moves_no_row(spark, n_new, sizes):
     table = spark.range(2 + n_new).selectExpr("id AS key", "id % 2 AS label")
     saved = table_of(spark, "key long, y_true long, split string", [(0, 1, "test"), (1, 1, "train"), (-1, 0, "test")])
     extended = extend_split(table, saved, SPEC)
-    assert_rows(extended.where("NOT is_new"), [(0, 0, False, "test"), (1, 1, False, "train")])
-    assert Counter(row.split for row in extended.where("is_new").collect()) == sizes
+    assert_rows(extended.where(~F.col("is_new")), [(0, 0, False, "test"), (1, 1, False, "train")])
+    assert Counter(row.split for row in extended.where(F.col("is_new")).collect()) == sizes

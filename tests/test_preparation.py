@@ -78,5 +78,5 @@ def test_roles_must_not_overlap_and_columns_must_exist(spark):
 
 
 def test_preview_shows_the_first_prepared_train_rows(spark, odd_dir):
-    prepared = features.prepared_features(spark, str(odd_dir)).where("split = 'train'").orderBy("id").take(5)
+    prepared = features.prepared_features(spark, str(odd_dir)).where(F.col("split") == "train").orderBy("id").take(5)
     assert_rows(features.prepared_train_preview(spark, str(odd_dir)), [(row.id, *row.features) for row in prepared])

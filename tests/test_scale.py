@@ -7,18 +7,17 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from riskloom import ACCOUNTS, TableSpec, runtime
 from riskloom.operators.correlation import correlation_matrix
 from riskloom.operators.metrics import classification_metrics
 from riskloom.operators.preparation import MAX_INDICATORS, commonest_codes, fill_codes
 from riskloom.plans import prepare
-from riskloom.plans.explore import explore
 from riskloom.queries import diagnostics, evaluation, exploration, splits
-from riskloom.sources.tables import read_table
-from riskloom.streaming.live_table import LiveTable
-from riskloom.streaming.records import quality_stream
-from riskloom.streaming.runner import stream_table
+from riskloom.queries.exploration import explore
+from riskloom.queries.streams import quality_stream
+from riskloom.streaming.live_table import LiveTable, stream_table
 from tests.support import assert_rows, count_reads, session_settings, table_of
 
 
@@ -71,7 +70,7 @@ def test_whole_jobs_read_their_table_a_few_times(spark, accounts, odd_dir, out):
     table, reads = count_reads(accounts)
     prepare.split(table, ACCOUNTS, out / "split").table.collect()
     assert reads() <= 4
-    scores, reads = count_reads(read_table(spark, str(odd_dir), "predictions"))
+    scores, reads = count_reads(spark.read.parquet(f"{odd_dir}/predictions.parquet"))
     classification_metrics(scores, ["run_id", "split"]).collect()
     assert reads() == 2
 
@@ -82,12 +81,13 @@ def test_a_code_column_may_have_any_number_of_values_where_nothing_is_encoded(sp
     grade = f"if(id < {size}, id, 5) AS grade"
     table = spark.range(size + 2).selectExpr("id", "id % 2 AS label", "id % 7 AS amount", grade)
     findings = explore(table, spec, out / "explore").table
-    assert findings.where("section = 'unexpected_code'").count() == size - 2
+    assert findings.where(F.col("section") == "unexpected_code").count() == size - 2
 
     rows = [(1, 0, None), (2, 99, size - 1), (3, None, size)]
     records = table_of(spark, "record_id bigint, amount bigint, grade bigint", rows)
     assert fill_codes(records, commonest_codes(table, spec.codes)).first().grade == 5
-    stored = out.write_parquet("records", records.selectExpr("*", "timestamp_seconds(0) AS observed_at"))
+    records.withColumn("observed_at", F.timestamp_seconds(F.lit(0))).write.parquet(f"{out.path}/records")
+    stored = spark.read.parquet(f"{out.path}/records")
     quality_stream(stream_table(spark, (out / "records").path, stored.schema), table, spec, out).awaitTermination()
     assert_rows(LiveTable(out).read().drop("observed_date"), [("amount", 3, 1, 1), ("grade", 3, 1, 1)])
 

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from riskloom import ACCOUNTS
 from riskloom.cards import ACCOUNT_SCHEMA
-from riskloom.plans.ingest import load_sheets, merge_sheets
-from riskloom.sources.folders import MissingOutput
+from riskloom.queries.extracts import load_sheets, merge_sheets
+from riskloom.sources.folders import CSV_OPTIONS, MissingOutput
 from riskloom.sources.sheets import read_sheet_files
-from riskloom.sources.tables import read_csv_table, read_table
+from riskloom.sources.tables import read_csv_table
 from tests.awkward_tables import HEADER, sheet_line
 from tests.support import assert_rows, session_settings, table_of
 
@@ -30,12 +30,14 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(out):
         out.current().read_document("run-1.json")
 
 
-@pytest.mark.parametrize("kind", ["csv", "json", "parquet"])
-def test_tables_come_back_without_loss(spark, out, kind):
+@pytest.mark.parametrize(
+    ("kind", "options"), [("csv", CSV_OPTIONS), ("json", {"ignoreNullFields": False}), ("parquet", {})]
+)
+def test_tables_come_back_without_loss(spark, out, kind, options):
     rows = [(2**63 - 1, 0.1 + 0.2, ' {"a": [1, 2]} '), (-1, 5e-324, None), (None, 1 - 2**-53, "größer\\")]
     table = table_of(spark, "key bigint, score double, text string", rows)
-    getattr(out, f"write_{kind}")("table", table)
-    assert set(getattr(out, f"read_{kind}")("table", table.schema).collect()) == set(rows)
+    table.write.save(out.path, kind, **options)
+    assert set(spark.read.load(out.path, kind, table.schema, mode="FAILFAST", **options).collect()) == set(rows)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
@@ -74,14 +76,15 @@ def test_files_load_with_each_bad_line_quarantined_for_its_reason(spark, tmp_pat
     published = load_sheets(read_sheet_files(spark, str(tmp_path / "in")), ACCOUNT_SCHEMA.names, ACCOUNTS, out)
     assert_rows(published.table, [(1, 3, 5, 70, *[1] * 22, 0)])
     rejected = [(1, number, *case) for number, case in enumerate(bad.items(), start=4)]
-    quarantine = out.current().read_parquet("quarantine").select("file_id", "line_no", "reason", "line_text")
+    quarantine = spark.read.parquet((out.current() / "quarantine").path)
+    quarantine = quarantine.select("file_id", "line_no", "reason", "line_text")
     assert_rows(quarantine, [*rejected, (2, 3, "bad_header", sheet_line())])
 
 
 def test_merging_the_same_sheets_again_changes_nothing(spark, odd_dir, accounts, out):
-    lines = read_table(spark, str(odd_dir), "account_sheets")
+    lines = spark.read.parquet(f"{odd_dir}/account_sheets.parquet")
     first = merge_sheets(accounts, lines, ACCOUNTS, out).table
-    second = merge_sheets(out.current().read_parquet("accounts"), lines, ACCOUNTS, out).table
+    second = merge_sheets(spark.read.parquet((out.current() / "accounts").path), lines, ACCOUNTS, out).table
     assert {row.merge_result for row in first.collect()} == {"inserted", "updated", "unchanged"}
     assert_rows(second, [(*row[:-1], "unchanged") for row in first.collect()])
 

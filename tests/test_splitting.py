@@ -91,7 +91,8 @@ def test_named_splits_cover_every_account_once(spark, odd_dir, splits, job):
 
 def test_holdout_takes_a_tenth_of_each_class(spark):
     rows = labelled(spark, 800, 201).withColumnRenamed("is late", "y_true")
-    assert_rows(hold_out(rows, "key", (800, 201), 0.1).where("held_out").groupBy("y_true").count(), [(0, 81), (1, 20)])
+    held_out = hold_out(rows, "key", (800, 201), 0.1).where(F.col("held_out"))
+    assert_rows(held_out.groupBy("y_true").count(), [(0, 81), (1, 20)])
 
 
 @pytest.mark.parametrize(("test", "validation"), [(0, 0.2), (0.2, 1), (-0.1, 0.2), (0.7, 0.3), (math.nan, 0.2)])

@@ -16,11 +16,10 @@ from riskloom import ACCOUNTS, KeyFeature, TableSpec
 from riskloom.models.catalog import Lock
 from riskloom.models.fitted import FittedModel
 from riskloom.operators.splitting import SplitMismatch
-from riskloom.plans import final, prepare, study, trial
-from riskloom.plans.compare import compare
+from riskloom.plans import prepare, study
 from riskloom.plans.study import STAGES, Study
-from riskloom.plans.tune import publish_lock, read_lock, read_tuned_models, tune
-from riskloom.queries import features
+from riskloom.queries import features, modelling
+from riskloom.queries.modelling import compare, publish_lock, read_lock, read_tuned_models, tune
 from riskloom.sources.folders import FINISHED_MARKER, Folder, MissingOutput
 from tests.support import QUICK_LEARNERS, assert_rows, assert_same_scores
 
@@ -127,17 +126,17 @@ def test_diagnostics_reproduce_the_tuned_decisions_and_export_the_curves(spark,
     assert curves[NETWORK.family]["lengths"] == {"train_loss": 4, "holdout_accuracy": 4}
 
 
-def test_the_result_matches_the_written_test_predictions(accounts, finished):
+def test_the_result_matches_the_written_test_predictions(spark, accounts, finished):
     result, n = finished.run().first(), accounts.count()
-    scored = output(finished, "final").read_parquet("test_predictions").toPandas()
+    scored = spark.read.parquet((output(finished, "final") / "test_predictions").path).toPandas()
     assert (result.n_test, result.n_validation) == (math.ceil(n / 5), math.ceil((n - result.n_test) / 4))
     assert result.tn + result.fp + result.fn + result.tp == len(scored) == result.n_test
     assert (result.pr_auc, result.f1) == pytest.approx((average_precision(scored), f1(scored, result.threshold)))
-    assert final.read_model(finished.out / "final").n_train == result.n_train + result.n_validation
+    assert modelling.read_model(finished.out / "final").n_train == result.n_train + result.n_validation
 
 
 def test_test_rows_change_neither_the_lock_nor_any_model(accounts, finished, out):
-    splits = prepare.read_splits(finished.out / "prepare")
+    splits = finished.out.spark.read.parquet((output(finished, "prepare") / "splits").path)
     is_test = F.col("split") == "test"
     scrambled = {name: F.when(is_test, F.col("id") % 977).otherwise(F.col(name)) for name in ACCOUNTS.features}
     flipped = splits.withColumn("y_true", F.when(is_test, 1 - F.col("y_true")).otherwise(F.col("y_true")))
@@ -145,12 +144,12 @@ def test_test_rows_change_neither_the_lock_nor_any_model(accounts, finished, out
     changed = changed.select(accounts.columns)
 
     tuned = tune(changed, flipped, ACCOUNTS, out / "tune", SEARCHED).folder
-    refitted = final.refit_and_test(changed, flipped, ACCOUNTS, tuned, out / "final").folder
+    refitted = modelling.refit_and_test(changed, flipped, ACCOUNTS, tuned, out / "final").folder
     assert read_lock(tuned) == read_lock(finished.out / "tune")
     models = read_tuned_models(tuned)
     for name, model in read_tuned_models(finished.out / "tune").items():
         assert_same_scores(models[name], model, accounts)
-    assert_same_scores(final.read_model(refitted), final.read_model(finished.out / "final"), accounts)
+    assert_same_scores(modelling.read_model(refitted), modelling.read_model(finished.out / "final"), accounts)
 
 
 def test_a_stopped_study_continues_and_redoes_only_what_a_change_touches(finished, monkeypatch):
@@ -188,18 +187,18 @@ def test_a_stop_on_either_side_of_the_finish_marker_is_resumed(accounts, out, mo
 
 
 def test_stages_stop_on_a_split_that_does_not_match(accounts, splits, out):
-    stale = splits.where("id > 0")
+    stale = splits.where(F.col("id") > 0)
     lock = publish_lock(Lock(TREES, 0.5), out / "lock")
     for stage in (
         lambda: compare(accounts, stale, ACCOUNTS, out),
         lambda: tune(accounts, stale, ACCOUNTS, out),
-        lambda: final.refit_and_test(accounts, stale, ACCOUNTS, lock, out),
+        lambda: modelling.refit_and_test(accounts, stale, ACCOUNTS, lock, out),
         lambda: prepare.adopt_and_prepare(accounts, stale, ACCOUNTS, out),
     ):
         with pytest.raises(SplitMismatch, match="missing_ids=6"):
             stage()
     with pytest.raises(SplitMismatch, match="repeated_ids=6"):
-        prepare.split(accounts.union(accounts.where("id < 0")), ACCOUNTS, out)
+        prepare.split(accounts.union(accounts.where(F.col("id") < 0)), ACCOUNTS, out)
     assert out.find_current() is None
 
 
@@ -218,7 +217,7 @@ def test_a_lock_is_not_tested_on_a_split_drawn_after_it(finished, out):
 
 def test_preparation_summary_describes_the_saved_split(spark, odd_dir, accounts, out):
     summary = features.split_and_prepare(spark, str(odd_dir), out.path)
-    rows = accounts.join(prepare.read_splits(out), "id").toPandas()
+    rows = accounts.join(out.spark.read.parquet((out.current() / "splits").path), "id").toPandas()
     width = len(ACCOUNTS.numeric) + int(rows.query("split == 'train'")[list(ACCOUNTS.codes)].nunique().sum())
     labels = {"overall": rows.y_true, **dict(list(rows.groupby("split").y_true))}
     expected = [
@@ -227,19 +226,20 @@ def test_preparation_summary_describes_the_saved_split(spark, odd_dir, accounts,
     assert_rows(summary, expected)
     assert len(Path(out.current().path, "feature_names.txt").read_text().splitlines()) == width
     with pytest.raises(SplitMismatch, match="extra_ids=6"):
-        prepare.prepare_held_out(accounts.where("id > 0"), ACCOUNTS, out)
+        prepare.prepare_held_out(accounts.where(F.col("id") > 0), ACCOUNTS, out)
 
 
 def test_one_split_of_the_stored_inputs_is_read_by_name(accounts, splits, out):
     prepare.store_model_inputs(accounts, splits, ACCOUNTS, out)
-    expected = splits.where("split = 'test'").select("id").collect()
+    expected = splits.where(F.col("split") == "test").select("id").collect()
     assert_rows(prepare.read_model_inputs(out, "test").select("id"), expected)
     with pytest.raises(ValueError, match="Unknown split"):
         prepare.read_model_inputs(out, "Test")
 
 
 def test_a_search_saves_its_first_ranked_model(accounts, splits, out):
-    best = trial.search(accounts, splits, ACCOUNTS, out, SEARCHED[:2]).table.where("config_rank = 1").first()
+    ranked = modelling.search(accounts, splits, ACCOUNTS, out, SEARCHED[:2]).table
+    best = ranked.where(F.col("config_rank") == 1).first()
     assert FittedModel.load(out.current() / "models" / TREES.family).learner == SEARCHED[best.config_idx - 1]
 
 
@@ -265,8 +265,9 @@ def test_the_command_line_scores_in_a_new_process_from_the_saved_folder_alone(sp
     records, model = str(odd_dir / "incoming_accounts.parquet"), finished.out / "final"
     command = [sys.executable, "-m", "riskloom", "score", "--model", model.path, "--records", records]
     subprocess.run([*command, "--out", out.path], check=True, cwd=Path(__file__).parents[1], timeout=300)
-    expected = final.read_model(model).score(spark.read.parquet(records).distinct())
-    assert_rows(out.current().read_parquet("scores"), expected.select("record_id", "id", "y_prob", "y_pred").collect())
+    expected = modelling.read_model(model).score(spark.read.parquet(records).distinct())
+    stored = spark.read.parquet((out.current() / "scores").path)
+    assert_rows(stored, expected.select("record_id", "id", "y_prob", "y_pred").collect())
 
 
 def test_a_lock_may_be_a_hand_written_file(spark, tmp_path):

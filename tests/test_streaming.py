@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from riskloom import ACCOUNTS
 from riskloom.cards import PREDICTION_SCHEMA, RECORD_SCHEMA
 from riskloom.models.catalog import Lock
-from riskloom.plans.final import publish_model, score_records
 from riskloom.queries import streams, streams_sql
-from riskloom.sources.tables import read_table
-from riskloom.streaming import live_table, monitors, records
-from riskloom.streaming.live_table import LiveTable
-from riskloom.streaming.runner import stream_table
+from riskloom.queries.modelling import publish_model, score_records
+from riskloom.streaming import live_table
+from riskloom.streaming.live_table import LiveTable, stream_table
 from tests.support import QUICK_LEARNERS, assert_matches_sql, assert_rows, count_reads, session_settings, table_of
 
 STREAMED = ("incoming_accounts.parquet", "predictions.parquet")
@@ -70,7 +68,7 @@ def test_streamed_scores_equal_bulk_scores_of_the_first_model(spark, accounts, s
     forget_commit(out, 0)
     publish_model(accounts, splits, ACCOUNTS, Lock(QUICK_LEARNERS[2], 0.1), out / "model")
     deliver(odd_dir, live_dir, 2, 0)
-    incoming = read_table(spark, str(odd_dir), "incoming_accounts")
+    incoming = spark.read.parquet(f"{odd_dir}/incoming_accounts.parquet")
     in_bulk = score_records(incoming, ["record_id", "id"], first_model, out / "bulk").table.collect()
     assert len(in_bulk) == incoming.select("record_id").distinct().count()
     assert sorted(streams.stream_score_accounts(spark, str(live_dir), out.path).collect()) == sorted(in_bulk)
@@ -78,35 +76,35 @@ def test_streamed_scores_equal_bulk_scores_of_the_first_model(spark, accounts, s
 
 def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, odd_dir, live_dir, out):
     arriving = stream_table(spark, str(live_dir / STREAMED[0]), RECORD_SCHEMA, files_per_batch=1)
-    query = records.latest_stream(arriving, ACCOUNTS, out, every="1 second")
+    query = streams.latest_stream(arriving, ACCOUNTS, out, every="1 second")
     try:
         deliver(odd_dir, live_dir, 1, 0, 2)
         query.processAllAvailable()
     finally:
         query.stop()
-    latest = records.latest_table(ACCOUNTS, out).read().drop("observed_at")
+    latest = streams.latest_table(ACCOUNTS, out).read().drop("observed_at")
     assert_matches_sql(latest, streams_sql.STREAM_LATEST_ACCOUNTS, odd_dir)
 
 
 @pytest.mark.parametrize("batches", [3, 7])
 def test_the_latest_version_is_the_whole_table_as_plain_parquet(spark, odd_dir, tmp_path, out, batches):
-    incoming = read_table(spark, str(odd_dir), "incoming_accounts")
+    incoming = spark.read.parquet(f"{odd_dir}/incoming_accounts.parquet")
     incoming.repartition(batches).write.parquet(str(tmp_path / "arriving"))
     arriving = stream_table(spark, str(tmp_path / "arriving"), RECORD_SCHEMA, files_per_batch=1)
-    records.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
+    streams.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
     forget_commit(out, batches - 1)
-    records.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
+    streams.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
     stored = pd.read_parquet((out / "table").current().path)
     expected = incoming.toPandas().sort_values(["observed_at", "record_id"]).groupby("id").record_id.last()
     assert sorted(zip(stored.id, stored.record_id)) == list(expected.items())
 
 
 def test_segment_counts_are_whole_and_no_batch_reads_the_accounts(spark, accounts, odd_dir, out, monkeypatch):
-    monkeypatch.setattr(monitors, "KEYS_PER_BUCKET", 300)
+    monkeypatch.setattr(streams, "KEYS_PER_BUCKET", 300)
     counted, reads = count_reads(accounts)
     logged = stream_table(spark, str(odd_dir / STREAMED[1]), PREDICTION_SCHEMA, files_per_batch=1)
-    runs = read_table(spark, str(odd_dir), "model_runs")
-    monitors.segment_stream(logged, runs, counted, ACCOUNTS, "pay_0", out).awaitTermination()
+    runs = spark.read.parquet(f"{odd_dir}/model_runs.parquet")
+    streams.segment_stream(logged, runs, counted, ACCOUNTS, "pay_0", out).awaitTermination()
     stored = spark.read.parquet((out / "table").current().path).selectExpr("run_id", "tn + fp + fn + tp AS n")
     assert_matches_sql(stored, f"SELECT run_id, n FROM ({streams_sql.STREAM_SEGMENT_ERRORS})", odd_dir)
     assert reads() == 2

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import Bands, KeyFeature, TableSpec
-from riskloom.functions.bins import log_scale
+from riskloom.functions.columns import log_scale
 from riskloom.operators import correlation, errors, label_rates, numeric_features, profiling, selection
 from riskloom.operators.value_counts import ValueCounts
-from riskloom.plans import logged
+from riskloom.queries import evaluation
 from tests.support import assert_rows, table_of
 
 AGES = Bands("age", (0, 25, 35, 45), ("young", "middle", "older"))
@@ -58,12 +58,12 @@ def runs(spark):
 
 @pytest.fixture(scope="module")
 def outcomes(scored, runs, table):
-    return errors.with_attributes(errors.with_outcomes(scored.where("run_id = 1"), runs), table, SPEC)
+    return errors.with_attributes(errors.with_outcomes(scored.where(F.col("run_id") == 1), runs), table, SPEC)
 
 
 def test_equal_classes_make_class_zero_the_majority(table):
     assert_rows(profiling.imbalance_summary(table, "label"), [(8, 4, 4, 0.5, 0, 0.5, 0.5, 0.5)])
-    assert_rows(profiling.imbalance_summary(table.where("id > 3"), "label"), [(5, 1, 4, 0.8, 1, 0.8, 0.8, 0.5)])
+    assert_rows(profiling.imbalance_summary(table.where(F.col("id") > 3), "label"), [(5, 1, 4, 0.8, 1, 0.8, 0.8, 0.5)])
 
 
 def test_label_rates_keep_missing_codes_drop_missing_statuses_and_list_empty_bands(source):
@@ -96,7 +96,7 @@ def test_class_summaries_histograms_and_boxes_count_repeated_values(source):
 
 
 def test_log_scale_floors_at_zero_and_keeps_nulls(table):
-    scaled = table.where("id IN (1, 2, 5, 8)").select("id", log_scale(F.col("amount")))
+    scaled = table.where(F.col("id").isin(1, 2, 5, 8)).select("id", log_scale(F.col("amount")))
     assert_rows(scaled, [(1, 0.0), (2, 0.0), (5, math.log(4)), (8, None)])
 
 
@@ -145,21 +145,21 @@ def test_tied_configurations_rank_by_number_but_are_chosen_by_their_other_metric
 
 
 def test_the_wide_file_shows_what_tuning_gains(scored, out):
-    folder = Path(logged.report_tuning_gain(scored, out).folder.path)
+    folder = Path(evaluation.report_tuning_gain(scored, out).folder.path)
     wide = pd.concat(map(pd.read_csv, folder.glob("wide/*.csv"))).sort_values("run_id")
     shown = wide[["default_threshold", "default_f1", "tuned_threshold", "tuned_f1"]]
     np.testing.assert_allclose(shown, [[0.5, 2 / 7, 0.11, 2 / 3], [0.5, 0, 0.11, 1]])
 
 
 def test_the_ranking_summary_names_the_winner(scored, runs, out):
-    folder = Path(logged.lock_best_run(scored, runs, out).folder.path)
+    folder = Path(evaluation.lock_best_run(scored, runs, out).folder.path)
     summary = json.loads("".join(part.read_text() for part in folder.glob("summary/*.json")))
     assert summary["winner"] == {"model_name": "b", "run_id": 2, "params_json": '{"depth": 2}', "threshold": 0.11}
     assert [family["run_id"] for family in summary["families"]] == [2, 1]
 
 
 def test_exports_have_one_folder_per_run_and_split(scored, runs, out):
-    folder = Path(logged.export_predictions(scored, runs, out).folder.path, "predictions")
+    folder = Path(evaluation.export_scores(scored, runs, out).folder.path, "predictions")
     layout = {str(part.parent.relative_to(folder)) for part in folder.rglob("*.csv")}
     assert layout == {"run_id=1/split=validation", "run_id=2/split=validation", "run_id=2/split=test"}
     (part,) = folder.glob("run_id=2/split=test/*.csv")
