@@ -5,10 +5,11 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from itertools import count
-from typing import BinaryIO, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -33,6 +34,7 @@ REQUIRED_FIELDS = frozenset(("warc-type", "warc-record-id", "warc-date", "conten
 MAX_HEADER_BYTES = 1 << 20
 READ_BYTES = 1 << 20
 STEP_BYTES = 1 << 13
+PAGE_BYTES = 1 << 23
 
 ARCHIVE_BYTES = 1 << 30
 MAX_RECORD_BYTES = 1 << 29
@@ -86,15 +88,14 @@ def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
 class _Source:
     """Bytes at any position of a stream, through one buffer that follows the reader."""
 
-    def __init__(self, stream: BinaryIO | None, size: int, buffer: bytes = b""):
-        self._stream, self.size = stream, size
-        self._buffer, self._start = buffer, 0
+    def __init__(self, fetch: Callable[[int, int], bytes], size: int):
+        self._fetch, self.size = fetch, size
+        self._buffer, self._start = b"", 0
 
     def read(self, offset: int, length: int) -> bytes:
         length = max(min(length, self.size - offset), 0)
         if length and not self._start <= offset <= self._start + len(self._buffer) - length:
-            self._stream.seek(offset)
-            self._buffer, self._start = self._stream.read(max(length, READ_BYTES)), offset
+            self._buffer, self._start = self._fetch(offset, max(length, READ_BYTES)), offset
         return self._buffer[offset - self._start : offset - self._start + length]
 
     def next_start(self, offset: int) -> int:
@@ -125,9 +126,11 @@ def _read_plain(source: _Source, offset: int, max_bytes: int) -> Record:
     required = sorted(name.lower() for name, _, _ in parts if name.lower() in REQUIRED_FIELDS)
     if not ended or not all(colon for _, colon, _ in parts) or required != sorted(REQUIRED_FIELDS):
         raise _Damage("malformed header")
-    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > max_bytes:
+    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("unusable content length")
     start, length = offset + len(header) + len(BLANK_LINE), int(fields["content-length"])
+    if length > max_bytes:
+        raise _Damage("record too large")
     # A damaged length can be huge, so a long block is fetched only once its end has been found.
     block = source.read(start, min(length, READ_BYTES))
     if source.read(start + length, len(BLANK_LINE)) != BLANK_LINE:
@@ -137,30 +140,82 @@ def _read_plain(source: _Source, offset: int, max_bytes: int) -> Record:
     return Record(offset, start + length + len(BLANK_LINE) - offset, fields, block)
 
 
-def _read_member(source: _Source, offset: int, max_bytes: int) -> list[Record | Gap]:
-    """What one gzip member holds, once its checksum has passed. All entries carry the member's place."""
-    inflater, content, end = zlib.decompressobj(GZIP_WINDOW), bytearray(), offset
-    while not inflater.eof:
-        chunk = source.read(end, STEP_BYTES)
-        if not chunk:
-            raise _Damage("truncated gzip member")
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        if len(content) > max_bytes:
-            raise _Damage("gzip member too large")
-        end += len(chunk) - len(inflater.unused_data)
-    entries = list(_scan(_Source(None, len(content), bytes(content)), max_bytes, members=False))
-    return [entry._replace(offset=offset, length=end - offset) for entry in entries or [Gap(0, 0, "empty gzip member")]]
+class _Member:
+    """The content of a gzip member of any size, as far as it can be inflated.
+
+    A first reading finds its ``size``, its ``end`` in the archive and any ``damage``. One page of the content is
+    held, and any other is inflated again from the state that the inflater had at its start.
+    """
+
+    def __init__(self, source: _Source, offset: int):
+        self._source, self._starts, self._states = source, [], []
+        self.size, self.end, self.damage = 0, offset, None
+        inflater = zlib.decompressobj(GZIP_WINDOW)
+        while not (inflater.eof or self.damage):
+            self._starts.append(self.size)
+            self._states.append((inflater.copy(), self.end))
+            self._page, self.end, self.damage = self._inflate(inflater, self.end, PAGE_BYTES)
+            self.size += len(self._page)
+        self._held = len(self._starts) - 1
+
+    def _inflate(self, inflater: Any, offset: int, length: int) -> tuple[bytes, int, str | None]:
+        """At most ``length`` bytes of content, the place in the archive after them, and the check that failed."""
+        content = bytearray()
+        while len(content) < length and not inflater.eof:
+            chunk = self._source.read(offset, STEP_BYTES)
+            try:
+                inflated = inflater.decompress(chunk, length - len(content))
+            except zlib.error:
+                return bytes(content), offset, "corrupt gzip member"
+            if not (chunk or inflated):
+                return bytes(content), offset, "truncated gzip member"
+            content += inflated
+            offset += len(chunk) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        return bytes(content), offset, None
+
+    def fetch(self, offset: int, length: int) -> bytes:
+        parts, stop = [], min(offset + length, self.size)
+        for number in range(bisect_right(self._starts, offset) - 1, bisect_right(self._starts, stop - 1)):
+            if number != self._held:
+                inflater, place = self._states[number]
+                self._held, self._page = number, self._inflate(inflater.copy(), place, PAGE_BYTES)[0]
+            parts.append(self._page[max(offset - self._starts[number], 0) : stop - self._starts[number]])
+        return b"".join(parts)
+
+    def end_of(self, size: int) -> int:
+        """The place in the archive up to which the first ``size`` bytes of content reach."""
+        number = bisect_right(self._starts, size) - 1
+        inflater, place = self._states[number]
+        return self._inflate(inflater.copy(), place, size - self._starts[number])[1]
+
+
+def _read_member(source: _Source, offset: int, max_bytes: int) -> tuple[Iterable[Record | Gap], int, str | None]:
+    """What a gzip member holds, where that ends, and the damage that follows. All entries carry the member's place."""
+    member = _Member(source, offset)
+    size, end = member.size, member.end
+    if member.damage:
+        size = n_sound = 0
+        for entry in _scan(_Source(member.fetch, member.size), max_bytes, members=False):
+            if isinstance(entry, Gap) or "warc-block-digest" not in entry.fields:
+                break
+            size, n_sound = size + entry.length, n_sound + 1
+        # In a member of one record, the damage can only lie in that record.
+        if n_sound < 2:
+            raise _Damage(member.damage)
+        end = member.end_of(size)
+    entries = _scan(_Source(member.fetch, size), max_bytes, members=False) if size else [Gap(0, 0, "empty gzip member")]
+    return (entry._replace(offset=offset, length=end - offset) for entry in entries), end, member.damage
 
 
 def _scan(source: _Source, max_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
     offset, gap = 0, None
     while offset < source.size:
         try:
-            is_member = members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC
-            entries = _read_member(source, offset, max_bytes) if is_member else [_read_plain(source, offset, max_bytes)]
+            if members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC:
+                entries, end, damage_after = _read_member(source, offset, max_bytes)
+            else:
+                record = _read_plain(source, offset, max_bytes)
+                entries, end, damage_after = [record], offset + record.length, None
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = source.next_start(offset + 1)
@@ -168,7 +223,7 @@ def _scan(source: _Source, max_bytes: int, members: bool = True) -> Iterator[Rec
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from entries
-        offset, gap = offset + entries[0].length, None
+        offset, gap = end, Gap(end, 0, damage_after) if damage_after else None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
@@ -178,8 +233,16 @@ def salvage(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Reco
 
     A record must pass the gzip checksum, have a version line and a well-formed header, end where its length says and
     match its block digest. After a failed check, reading resumes at the next member or version line that passes.
+
+    A member may hold any number of records, as when a whole file was gzipped at once. If such a member is damaged,
+    the records before the damage are recovered on the strength of their block digests.
     """
-    return _scan(_Source(stream, size), max_record_bytes)
+
+    def fetch(offset: int, length: int) -> bytes:
+        stream.seek(offset)
+        return stream.read(length)
+
+    return _scan(_Source(fetch, size), max_record_bytes)
 
 
 # Writing and reading folders of archives

@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import tracemalloc
+import zlib
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -72,7 +74,43 @@ def test_long_junk_large_records_and_members_of_many_records_are_read():
     gap, *records = read(junk + b"".join(members) + gzip.compress(b"".join(records_of(blocks, False))))
     assert gap[:2] == (0, len(junk)) and [record.block for record in records] == blocks * 2
     gap, record = read(b"".join(members), max_record_bytes=1 << 20)
-    assert (gap.reason, gap.length, record.block) == ("gzip member too large", len(members[0]), b"small")
+    assert (gap.reason, gap.length, record.block) == ("record too large", len(members[0]), b"small")
+
+
+@pytest.mark.parametrize("page_bytes", [1000, 70_000, warc.PAGE_BYTES])
+def test_a_file_gzipped_as_a_whole_is_read_beyond_the_limit_for_one_record(monkeypatch, page_bytes):
+    monkeypatch.setattr(warc, "PAGE_BYTES", page_bytes)
+    blocks = [*BLOCKS * 200, Random(8).randbytes(3 << 19), bytes(1 << 20), *BLOCKS]
+    entries = read(gzip.compress(b"".join(records_of(blocks, False)), 1) + records_of([b"last"], True)[0], 2 << 20)
+    assert [entry.block for entry in entries] == [*blocks, b"last"]
+
+
+def test_a_huge_member_is_never_held_in_memory():
+    (record,), deflater = records_of([bytes(1 << 19)], False), zlib.compressobj(1, wbits=warc.GZIP_WINDOW)
+    archive = b"".join(deflater.compress(record) for _ in range(300)) + deflater.flush()
+    tracemalloc.start()
+    n_records = sum(isinstance(entry, Record) for entry in salvage(io.BytesIO(archive), len(archive), 1 << 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_records == 300 and peak < 6 * warc.PAGE_BYTES
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("damage", ["truncate", "overwrite"])
+def test_records_before_the_damage_in_a_shared_member_are_recovered_once(monkeypatch, level, damage):
+    monkeypatch.setattr(warc, "PAGE_BYTES", 50_000)
+    blocks = [prose(Random(number), 300).encode() for number in range(400)]
+    whole = gzip.compress(b"".join(records_of(blocks, False)), level)
+    middle = len(whole) // 2
+    rest = b"" if damage == "truncate" else Random(9).randbytes(64) + whole[middle + 64 :]
+    archive = whole[:middle] + rest + records_of([b"last"], True)[0]
+    entries = read(archive)
+    found = [entry.block for entry in entries if isinstance(entry, Record)]
+    assert found[:180] == blocks[:180] and found[-1] == b"last"
+    assert len(set(found)) == len(found) and set(found[:-1]) < set(blocks)
+    assert "gzip member" in next(entry.reason for entry in entries if isinstance(entry, Gap))
+    offsets, lengths = zip(*dict.fromkeys(entry[:2] for entry in entries))
+    assert [*offsets, len(archive)] == list(accumulate(lengths, initial=0))
 
 
 @pytest.mark.parametrize("compress", [True, False])
