@@ -1,9 +1,13 @@
 """Approximate nearest neighbours by inner product along shifted Hilbert curves.
 
 Each curve puts the vectors in one order, which is range-partitioned into blocks. A query scores the window of vectors
-around its own place on every curve, and the windows' best are merged. The window is not guessed: a few queries are
-answered by brute force, and it is made just wide enough to reach the target recall on them. It is narrow for
-clustered vectors. For vectors without any structure it must cover a large share of them, as for any index.
+around its own place on every curve, and the windows' best are merged. A curve parts close vectors where it crosses
+the middle of an axis, so a query may also score the windows around its nearest mirror images across those middles
+(after the multi-probe search of Lv et al., 2007).
+
+Neither the width nor the number of windows is guessed: a few queries are answered by brute force, and the cheapest
+choice that reaches the target recall on them is taken. Clustered vectors need one narrow window per curve. For
+vectors without any structure the windows must cover a large share of them, as for any index.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,12 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import run_starts, scramble
+from riskloom.llm.arrays import ranges, run_starts, scramble
 from riskloom.llm.skew import with_sum_before
 from riskloom.runtime import attach, checkpoint, local_table
 
 # Keys stay exact as doubles. Whatever a curve leaves of these bits spreads out the vectors that share a cell.
 KEY_BITS = 52
+# Queries are mirrored in any subset of this many leading axes, which decide the coarsest part of a key.
+MIRRORED_AXES = 8
+# In choosing the number of windows, each counts as this many vectors more than it holds.
+WINDOW_OVERHEAD = 128
 
 NEIGHBOURS = 20
 QUERY_SPACING = 20
@@ -88,17 +96,26 @@ class Curves:
         projections, shifts = np.stack(np.hsplit(directions, count)), random.random((count, axes))
         return cls(longest, points.mean(axis=0), projections, shifts, bits)
 
-    def keys(self, vectors: np.ndarray, ids: np.ndarray, is_query: np.ndarray) -> np.ndarray:
-        """One row of keys per curve."""
-        points = self._on_sphere(vectors, self.longest, is_query) - self.centre
-        tie_bits = KEY_BITS - self.bits * self.shifts.shape[1]
-        ties = scramble(ids.view(np.uint64)).view(np.int64) & ((1 << tie_bits) - 1)
-        keys = []
+    def keys(
+        self, vectors: np.ndarray, ids: np.ndarray, is_query: np.ndarray, mirrors: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each curve, the row, mirror number and key of every vector and of every query's mirror images.
+
+        Mirror 0 is the point itself, and later ones lie further from it.
+        """
+        points, axes = self._on_sphere(vectors, self.longest, is_query) - self.centre, self.shifts.shape[1]
+        subsets = np.arange(1 << min(axes, MIRRORED_AXES))[:, None] >> np.arange(axes) & 1
+        counts = np.where(is_query, min(mirrors, len(subsets)), 1)
+        row, mirror = np.repeat(np.arange(len(ids)), counts), ranges(np.zeros_like(counts), counts)
+        side, tie_bits = 1 << self.bits, KEY_BITS - self.bits * axes
+        ties = scramble(ids[row].view(np.uint64)).view(np.int64) & ((1 << tie_bits) - 1)
         for projection, shift in zip(self.projections, self.shifts):
             # The points fill four fifths of each axis, and the shift moves them within the rest.
             places = np.nan_to_num(0.4 * (1 + np.tanh(0.8 * points @ projection)) + 0.2 * shift)
-            keys.append(hilbert_index((places * (1 << self.bits)).astype(np.int64), self.bits) << tie_bits | ties)
-        return np.stack(keys)
+            nearest = np.argsort(np.abs(places[is_query] - 0.5) @ subsets.T, kind="stable")[:, :mirrors]
+            cells = (places[row] * side).astype(np.int64)
+            cells[is_query[row]] ^= subsets[nearest.ravel()] * (side - 1)
+            yield row, mirror, hilbert_index(cells, self.bits) << tie_bits | ties
 
 
 # The search
@@ -108,12 +125,14 @@ class Curves:
 class CurveSearch:
     """``curves`` orderings over ``axes`` projected axes of ``bits`` bits, cut into blocks of ``block_rows``.
 
-    At most ``sample_rows`` vectors scale the axes, and at most ``probe_queries`` queries set the window.
+    A query has at most ``mirrors`` windows on a curve, its own included. At most ``sample_rows`` vectors scale the
+    axes, and at most ``probe_queries`` queries set the windows.
     """
 
     curves: int = 8
     axes: int = 8
     bits: int = 5
+    mirrors: int = 16
     block_rows: int = 4096
     target_recall: float = 0.96
     sample_rows: int = 2048
@@ -123,6 +142,8 @@ class CurveSearch:
     def __post_init__(self) -> None:
         if self.axes * self.bits > KEY_BITS or not 0 < self.target_recall <= 1:
             raise ValueError(f"axes * bits may be at most {KEY_BITS}, and target_recall lies in (0, 1]")
+        if self.mirrors < 1:
+            raise ValueError("A query needs at least one window on each curve")
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -177,34 +198,47 @@ def _brute_force(vectors: DataFrame, probes: pa.Table, width: int, k: int) -> Da
     return _ranked(vectors.mapInArrow(score, _SCORED), k)
 
 
-def _positions(rows: DataFrame, curves: Curves, width: int) -> DataFrame:
-    """For every vector and query on every curve, the number of vectors before it."""
+def _positions(rows: DataFrame, curves: Curves, width: int, mirrors: int) -> DataFrame:
+    """For every vector and every ``mirror`` of a query on every curve, the number of vectors before it."""
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = _matrix(batch, width)
             is_query = batch["is_query"].to_numpy(zero_copy_only=False)
-            for curve, keys in enumerate(curves.keys(vectors, ids, is_query)):
-                place = {"curve": np.full(len(ids), curve), "key": keys}
-                yield pa.record_batch({"vec_id": ids, "is_query": is_query, **place})
+            for curve, (row, mirror, keys) in enumerate(curves.keys(vectors, ids, is_query, mirrors)):
+                place = {"mirror": mirror, "curve": np.full(len(row), curve), "key": keys}
+                yield pa.record_batch({"vec_id": ids[row], "is_query": is_query[row], **place})
 
-    keys = checkpoint(rows.mapInArrow(locate, "vec_id long, is_query boolean, curve long, key long"))
+    keys = checkpoint(rows.mapInArrow(locate, "vec_id long, is_query boolean, mirror long, curve long, key long"))
     is_vector = (~F.col("is_query")).cast("long")
     positions = with_sum_before(keys, "position", is_vector, ["key", "vec_id", "is_query"], ["curve"])
     return checkpoint(positions.drop("key"))
 
 
-def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
-    """The least distance within which that share of the true neighbours lies from its query, on some curve."""
-    from_query = positions.where(F.col("is_query")).select(
-        F.col("vec_id").alias("query_id"), "curve", F.col("position").alias("own")
+def _choose_windows(truth: DataFrame, positions: DataFrame, k: int, settings: CurveSearch) -> tuple[int, int]:
+    """The number of mirrors, and the reach around each, that find enough true neighbours among the fewest vectors."""
+    # Both broadcast sides, and the gaps that are collected, have at most probe_queries * k rows for each curve.
+    asked = truth.groupBy("query_id").agg(F.collect_list("vec_id").alias("neighbours"))
+    pairs = (
+        positions.where(F.col("is_query"))
+        .withColumnRenamed("vec_id", "query_id")
+        .join(F.broadcast(asked), "query_id")
+        .groupBy("query_id", "neighbours", "curve")
+        .agg(F.collect_list(F.struct("mirror", F.col("position").alias("own"))).alias("images"))
+        .select("query_id", F.explode("neighbours").alias("vec_id"), "curve", "images")
+    )
+    counts = sorted({min(1 << power, settings.mirrors) for power in range(settings.mirrors.bit_length() + 1)})
+    gap = F.abs(F.col("position") - F.col("own"))
+    nearest = (
+        positions.where(~F.col("is_query"))
+        .join(F.broadcast(pairs), ["vec_id", "curve"])
+        .select("query_id", "vec_id", "position", F.inline("images"))
+        .groupBy("query_id", "vec_id")
+        .agg(F.array(*[F.min(F.when(F.col("mirror") < count, gap)) for count in counts]).alias("gaps"))
     )
-    # Both broadcast sides have at most probe_queries * k rows for each curve.
-    pairs = from_query.join(F.broadcast(truth), "query_id")
-    apart = positions.where(~F.col("is_query")).join(F.broadcast(pairs), ["vec_id", "curve"])
-    nearest = apart.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("position") - F.col("own"))).alias("gap"))
-    gaps = sorted(row.gap for row in nearest.collect())
-    return gaps[ceil(recall * len(gaps)) - 1] if gaps else 0
+    gaps = np.sort([row.gaps for row in nearest.collect()] or [[0] * len(counts)], axis=0)
+    reaches = np.maximum(gaps[ceil(settings.target_recall * len(gaps)) - 1], k + 1).tolist()
+    return min(zip(counts, reaches), key=lambda choice: choice[0] * (2 * choice[1] + WINDOW_OVERHEAD))
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -217,7 +251,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordB
 
 
 def _visits(positions: DataFrame, window: int, block_rows: int) -> DataFrame:
-    """Each vector in every copy of its block, and each query in one copy of every block that its window touches."""
+    """Each vector in every copy of its block, and each window's query in one copy of every block that it touches."""
     position, reach = F.col("position"), F.when(F.col("is_query"), window).otherwise(0)
     first, last = F.floor(F.greatest(position - reach, F.lit(0)) / block_rows), F.floor((position + reach) / block_rows)
     visits = positions.withColumn("block", F.explode(F.sequence(first, last)))
@@ -271,9 +305,10 @@ def nearest_neighbours(
     width, longest = rows.agg(F.max(F.size("embedding")), F.max(F.when(~F.col("is_query"), norm))).first()
     _, sampled = _matrix(sample, width)
     curves = Curves.fit(sampled, longest, settings.curves, settings.axes, settings.bits, settings.seed)
-    positions = _positions(rows, curves, width)
-    window = max(k + 1, _window_for(_brute_force(vectors, probes, width, k), positions, settings.target_recall))
-    visits = _visits(positions, window, settings.block_rows).join(rows, ["vec_id", "is_query"])
+    positions = _positions(rows, curves, width, settings.mirrors)
+    mirrors, window = _choose_windows(_brute_force(vectors, probes, width, k), positions, k, settings)
+    visits = _visits(positions.where(F.col("mirror") < mirrors).drop("mirror"), window, settings.block_rows)
+    visits = visits.join(rows, ["vec_id", "is_query"])
     return _ranked(_search_windows(visits, window, settings.block_rows, width, k), k)
 
 

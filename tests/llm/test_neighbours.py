@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import neighbours
-from riskloom.llm.neighbours import CurveSearch, hilbert_index, measure_recall, nearest_embeddings, nearest_neighbours
+from riskloom.llm.neighbours import (
+    KEY_BITS,
+    Curves,
+    CurveSearch,
+    hilbert_index,
+    measure_recall,
+    nearest_embeddings,
+    nearest_neighbours,
+)
 from tests.support import table_of
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -48,6 +56,31 @@ def test_clustered_vectors_of_unequal_length_need_only_narrow_windows(spark, mon
     assert measure_recall(spark.createDataFrame(found), table, asked, 10) == pytest.approx(measured)
 
 
+def test_a_querys_first_mirror_is_itself_and_the_others_lie_in_other_halves_of_the_grid():
+    vectors = np.random.default_rng(12).normal(size=(50, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    curves, ids = Curves.fit(vectors, 1.0, count=2, axes=3, bits=4, seed=0), np.arange(50)
+    plain = curves.keys(vectors, ids, ids < 10, mirrors=1)
+    for (_, _, own), (row, mirror, keys) in zip(plain, curves.keys(vectors, ids, ids < 10, mirrors=16)):
+        assert list(np.bincount(row)) == [8] * 10 + [1] * 40 and list(keys[mirror == 0]) == list(own)
+        assert all(sorted(keys[row == query] >> KEY_BITS - 3) == list(range(8)) for query in range(10))
+
+
+def test_mirrors_reach_the_recall_among_fewer_vectors_where_there_are_no_clusters(spark, monkeypatch):
+    vectors, search = np.random.default_rng(13).normal(size=(40_000, 16)), Mock(wraps=neighbours._search_windows)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    monkeypatch.setattr(neighbours, "_search_windows", search)
+    table = table_of(spark, SCHEMA, enumerate(vectors.tolist()))
+    asked, scored = table.where(F.col("vec_id") % 100 == 0), {}
+    for mirrors in (1, 16):
+        found = nearest_neighbours(table, asked, 10, CurveSearch(curves=2, mirrors=mirrors)).toPandas()
+        assert recall(found, vectors, range(0, 40_000, 100), 10) >= 0.9
+        visits, window = search.call_args.args[:2]
+        windows = visits.where(F.col("is_query")).select("vec_id", "curve", "position").distinct()
+        scored[mirrors] = windows.count() * (2 * window + 1)
+    assert scored[16] < 0.6 * scored[1]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [inf, 1.0])]
     copies = [(n, [1.0, 1.0]) for n in range(10, 40)]
