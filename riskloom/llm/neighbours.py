@@ -37,6 +37,7 @@ NEIGHBOURS = 20
 QUERY_SPACING = 20
 QUERIES_AT_ONCE = 128
 VECTORS_AT_ONCE = 4096
+CANDIDATES_AT_ONCE = 1 << 18
 # A block is copied to a further task whenever its visiting queries exceed its rows so many times.
 VISITORS_PER_ROW = 4
 _WORK = ("curve", "block", "copy")
@@ -180,6 +181,29 @@ def _best(
     return pa.record_batch({"query_id": query_ids[query[kept]], "vec_id": ids[vector[kept]], "score": scores[kept]})
 
 
+def _merged(windows: Iterable[pa.RecordBatch], k: int, limit: int = CANDIDATES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Merge a task's windows into each query's best ``k``. Candidates are passed on once they outgrow ``limit``."""
+
+    def best_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        query_ids, ids, scores = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
+        order = np.lexsort((ids, -scores, query_ids))
+        distinct = order[np.union1d(run_starts(query_ids[order]), run_starts(ids[order]))]
+        kept = distinct[np.arange(len(distinct)) - np.searchsorted(query_ids[distinct], query_ids[distinct]) < k]
+        return pa.record_batch({"query_id": query_ids[kept], "vec_id": ids[kept], "score": scores[kept]})
+
+    held, size = [], 0
+    for batch in windows:
+        held.append(batch)
+        size += batch.num_rows
+        if size > limit:
+            held = [best_of(held)]
+            if held[0].num_rows > limit // 2:
+                yield held.pop()
+            size = sum(map(len, held))
+    if held:
+        yield best_of(held)
+
+
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
     """Merge candidates. Spark applies the limit in each task before it shuffles."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -280,7 +304,7 @@ def _search_windows(visits: DataFrame, window: int, block_rows: int, width: int,
                 yield from (visit(rows, block * block_rows, *indexed) for _, rows in runs)
 
     in_order = visits.repartitionByRange(*_WORK).sortWithinPartitions(*_WORK, "is_query", "position")
-    return in_order.mapInArrow(search, _SCORED)
+    return in_order.mapInArrow(lambda batches: _merged(search(batches), k), _SCORED)
 
 
 def nearest_neighbours(

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,20 @@ def test_mirrors_reach_the_recall_among_fewer_vectors_where_there_are_no_cluster
     assert scored[16] < 0.6 * scored[1]
 
 
+@pytest.mark.parametrize("limit", [10, 200, 10_000])
+def test_merging_in_a_task_keeps_each_querys_best_however_little_it_may_hold(limit):
+    random = np.random.default_rng(14)
+    found = pd.DataFrame({"query_id": random.integers(0, 20, 2000), "vec_id": random.integers(0, 60, 2000)})
+    found["score"] = (found.query_id * found.vec_id % 7).astype(float)
+
+    def best(rows: pd.DataFrame) -> list:
+        in_order = rows.drop_duplicates().sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return in_order.groupby("query_id").head(3).values.tolist()
+
+    merged = pa.Table.from_batches(neighbours._merged(pa.table(found).to_batches(30), 3, limit)).to_pandas()
+    assert best(merged) == best(found) and (len(merged) == 60) == (limit > 10)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [inf, 1.0])]
     copies = [(n, [1.0, 1.0]) for n in range(10, 40)]
