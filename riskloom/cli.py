@@ -14,14 +14,13 @@ from riskloom.operators.splitting import SEED, TRAIN, SplitShares, with_split
 from riskloom.plans.study import STAGES, Study
 from riskloom.queries import diagnostics, evaluation, extracts, modelling, streams
 from riskloom.queries.diagnostics import diagnose
+from riskloom.queries.extracts import read_csv_table, read_sheet_files
 from riskloom.queries.features import population_stability
 from riskloom.queries.modelling import explain, read_lock
 from riskloom.queries.modelling import compare as compare_families
 from riskloom.queries.modelling import tune as tune_and_lock
 from riskloom.session import build_session
 from riskloom.sources.folders import Folder, Published
-from riskloom.sources.sheets import read_sheet_files
-from riskloom.sources.tables import read_csv_table
 from riskloom.streaming.live_table import LiveTable, stream_table
 
 Arguments = argparse.Namespace

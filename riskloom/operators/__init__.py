@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames. None of them reads or writes a caller's files."""
+"""Algorithms that several areas of work share. None of them reads or writes a caller's files."""

@@ -5,7 +5,6 @@ commonest code and one-hot encoded. MLlib's own stages differ on each of these p
 interpolate quantiles, zero a column that has no spread, and order codes as text.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
@@ -16,9 +15,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, count_true, long_form, nan_as_null, numbers, require_columns
+from riskloom.functions.columns import long_form, nan_as_null, numbers, require_columns
 from riskloom.operators.quantiles import Position, values_at_ranks
-from riskloom.runtime import cached, concurrently, local_table, pin
+from riskloom.runtime import cached, concurrently, local_table
 from riskloom.spec import TableSpec
 
 # Indicators form a dense array in every row. More distinct codes than this means that a column with the role of a
@@ -86,12 +85,6 @@ def count_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_form(train, columns).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
 
 
-def commonest_codes(train: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """The commonest code (the smallest on a tie) of each column that has a value, among any number of codes."""
-    commonest = F.min_by("value", F.struct(-F.col("count"), "value"))
-    return dict(count_codes(train, columns).groupBy("feature").agg(commonest).collect())
-
-
 def learn_codes(train: DataFrame, columns: Sequence[str]) -> dict[str, CodeRule]:
     """The codes to encode, and the commonest of them, of each column that has a value."""
     seen = count_codes(train, columns).take(MAX_INDICATORS + 1)
@@ -176,58 +169,3 @@ class Preparer(Estimator):
                 "codes": {name: rule._asdict() for name, rule in code_rules.items()},
             }
         )
-
-
-def fill_codes(table: DataFrame, codes: Mapping[str, int]) -> DataFrame:
-    """Replace missing values by the code given for their column."""
-    return table.withColumns({name: F.coalesce(nan_as_null(table, name), F.lit(code)) for name, code in codes.items()})
-
-
-def fill_missing(table: DataFrame, rules: Mapping[str, NumberRule]) -> DataFrame:
-    """Replace missing values in the columns that have a rule."""
-    return table.withColumns({name: rule.fill(nan_as_null(table, name)) for name, rule in rules.items()})
-
-
-def scale_numbers(table: DataFrame, columns: Sequence[str], rules: Mapping[str, NumberRule]) -> DataFrame:
-    """Fill, centre and scale the columns in place. One without a rule has no scale and becomes null."""
-    scaled = {name: rule.scale(nan_as_null(table, name)) for name, rule in rules.items()}
-    return table.withColumns({name: scaled.get(name, F.lit(None).cast("double")) for name in columns})
-
-
-def _count_unseen(table: DataFrame, columns: Sequence[str], rules: Mapping[str, CodeRule]) -> Column:
-    """How many of a row's codes training never saw. It saw none in a column where it had no value."""
-    seen = {name: list(rules[name].codes) if name in rules else [] for name in columns}
-    values = {name: nan_as_null(table, name) for name in columns}
-    return count_true(value.isNotNull() & ~value.isin(seen[name]) for name, value in values.items())
-
-
-def encode_codes(table: DataFrame, columns: Sequence[str], rules: Mapping[str, CodeRule]) -> DataFrame:
-    """Add ``indicators``, and ``n_unseen``: how many of the row's codes training never saw."""
-    encoded = [rule.indicators(nan_as_null(table, name)) for name, rule in rules.items()]
-    indicators = F.concat(F.array(), *encoded).cast("array<int>")
-    return table.withColumns({"indicators": indicators, "n_unseen": _count_unseen(table, columns, rules)})
-
-
-def prepared_columns(rows: DataFrame, preparation: Preparation, key: str) -> DataFrame:
-    """The key and one named column per prepared feature, for people to read."""
-    entries = [F.col("features")[number].alias(name) for number, name in enumerate(preparation.feature_names())]
-    return preparation.transform(rows).select(column(key), *entries)
-
-
-def audit(rows: DataFrame, preparation: Preparation, spec: TableSpec) -> DataFrame:
-    """Per split, the prepared shape and how many cells were filled or unseen. Raises if any stays missing."""
-    gaps = F.size(F.filter("features", lambda value: value.isNull() | F.isnan(value)))
-    # This search is false only for an array with neither NaN nor null, and is far cheaper than counting.
-    is_complete = ~F.array_contains("features", math.nan)
-    counts = preparation.transform(rows).groupBy("split").agg(
-        F.count("*").alias("n_rows"),
-        F.lit(len(preparation.feature_names())).alias("n_features"),
-        F.sum(count_true(nan_as_null(rows, name).isNull() for name in spec.features)).alias("n_null_inputs"),
-        F.sum(_count_unseen(rows, spec.codes, preparation.code_rules())).alias("n_unseen_codes"),
-        F.sum(F.when(is_complete, 0).otherwise(gaps)).alias("n_missing"),
-    )
-    counts = pin(counts)
-    failed = counts.where(F.col("n_missing") > 0).first()
-    if failed:
-        raise ValueError(f"{failed.n_missing} prepared values are null or NaN in the {failed.split} split")
-    return counts

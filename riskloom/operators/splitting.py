@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, named, require_columns, shuffle_key
-from riskloom.operators.profiling import class_balance
+from riskloom.functions.scores import class_balance
 from riskloom.operators.quantiles import values_at_ranks
-from riskloom.runtime import attach, checkpoint, pin
+from riskloom.runtime import attach, checkpoint
 from riskloom.spec import TableSpec
 
 SEED = 42
@@ -92,7 +92,7 @@ def _keys_and_labels(table: DataFrame, spec: TableSpec) -> DataFrame:
     return table.select(column(spec.id), column(spec.label).alias("y_true"))
 
 
-def stratified_split(
+def split_by_class(
     table: DataFrame, spec: TableSpec, shares: SplitShares = SplitShares(), seed: int = SEED
 ) -> DataFrame:
     """Each row's key, ``y_true`` and ``split``, with exact counts per class and split.
@@ -110,29 +110,17 @@ def extend_split(
 ) -> DataFrame:
     """Each row's key, current ``y_true``, ``is_new`` and ``split``.
 
-    A key in ``splits`` keeps its split, even if its label has changed. The new rows get a :func:`stratified_split`
+    A key in ``splits`` keeps its split, even if its label has changed. The new rows get a :func:`split_by_class`
     among themselves, and saved keys without a row are dropped.
     """
     require_columns(splits, [spec.id, "split"], "The saved split")
     saved = splits.select(column(spec.id), F.lit(False).alias("is_new"), "split")
     rows = checkpoint(_keys_and_labels(table, spec).join(saved, spec.id, "left"))
     arrivals = rows.where(F.col("is_new").isNull()).select(column(spec.id), F.col("y_true").alias(spec.label))
-    drawn = stratified_split(arrivals, spec, shares, seed).withColumn("is_new", F.lit(True))
+    drawn = split_by_class(arrivals, spec, shares, seed).withColumn("is_new", F.lit(True))
     return rows.where(~F.col("is_new")).unionByName(drawn)
 
 
-def stable_split(
-    table: DataFrame, spec: TableSpec, shares: SplitShares = SplitShares(), seed: int = SEED
-) -> DataFrame:
-    """Like :func:`stratified_split` with approximate counts, decided by each row's key alone.
-
-    It needs no shuffle, and a row keeps its split as the table grows or its values are corrected.
-    """
-    draw = shuffle_key(column(spec.id), seed, "stable") / 2.0**64 + 0.5
-    split = F.when(draw < shares.test, TEST).when(draw < shares.test + shares.validation, VALIDATION)
-    return _keys_and_labels(table, spec).withColumn("split", split.otherwise(TRAIN))
-
-
 def hold_out(rows: DataFrame, key: str, sizes: Sequence[int], share: float, seed: int = SEED) -> DataFrame:
     """Add ``held_out``, true for an exact share of each ``y_true`` class, whose ``sizes`` are known."""
     cut = _cut_by_class(rows, key, sizes, {"holdout": _exact(share)}, TRAIN, seed)
@@ -153,36 +141,6 @@ def with_split(table: DataFrame, splits: DataFrame, spec: TableSpec, only: Seque
     )
 
 
-def split_summary(splits: DataFrame) -> DataFrame:
-    """Size and class balance of each split, and of all rows together as ``overall``."""
-    counts = ("n_rows", "count_0", "count_1")
-    sizes = splits.groupBy("split").agg(F.count("*").alias("n_rows"), *class_balance(F.col("y_true")))
-    sizes = pin(sizes.select("split", *counts))
-    overall = sizes.agg(F.lit("overall").alias("split"), *[F.sum(name).alias(name) for name in counts]).fillna(0)
-    return sizes.unionByName(overall).select(
-        "split",
-        "n_rows",
-        F.try_divide("n_rows", overall.select("n_rows").scalar()).alias("row_share"),
-        "count_0",
-        "count_1",
-        F.try_divide("count_1", "n_rows").alias("positive_rate"),
-    )
-
-
-def balanced_weights(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``weight``, such that the ``y_true`` classes of a group weigh the same and rows weigh 1 on average."""
-    group, size = Window.partitionBy(*by), F.col("count")
-    weight = F.sum(size).over(group) / (F.count("*").over(group) * size)
-    weights = rows.groupBy(*by, "y_true").count().select(*by, "y_true", weight.alias("weight"))
-    return attach(rows, weights, [*by, "y_true"])
-
-
-def fit_sets(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every ``fit_set`` that its split belongs to. Test rows belong to none."""
-    memberships = [F.when(F.col("split").isin(*splits), name) for name, splits in FIT_SETS.items()]
-    return rows.withColumn("fit_set", F.explode(F.array(*memberships))).where(F.col("fit_set").isNotNull())
-
-
 def alignment(table: DataFrame, splits: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Count every way in which a saved split differs from the table; one row per group of ``splits``.
 

@@ -1 +1 @@
-"""Whole stages of a modelling study. Each composes operators and publishes one folder of outputs."""
+"""The modelling study, which chains the jobs and continues after a stop."""

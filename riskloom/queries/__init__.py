@@ -1,7 +1,7 @@
 """The jobs, one module for each area of the work.
 
-A module starts with the stages that take any DataFrames, and ends with the jobs over a folder of card-account
-tables, each a function of ``(spark, data_dir)``.
+A job is a function of ``(spark, data_dir)`` over a folder of card-account tables. Its steps stand right above it,
+and take any DataFrames.
 
 Jobs that publish files also take ``out``; without it they write to a new folder below the session's
 shared folder. Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.

@@ -1,79 +1,79 @@
-"""Measuring logged scores, and choosing runs and thresholds from them."""
+"""Measuring logged scores, and choosing runs and thresholds from them.
 
-from pyspark.sql import DataFrame, SparkSession
+Every measure covers many models or splits at once, one per ``by`` group. Rows without a score or a known outcome are
+skipped, repeated rows all count, and none is weighted.
+
+A register has one row per fitted model: ``run_id``, its family ``model_name``, ``config_idx`` and ``params_json``.
+Rankings order registers, which do not grow with the scored data.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
-from riskloom.functions.scores import CONFUSION_CELLS, TEN_METRICS, decision, has_score
-from riskloom.operators import metrics, selection, thresholds
-from riskloom.operators.splitting import TEST, VALIDATION
-from riskloom.runtime import attach, pin
+from riskloom.functions.columns import column, highest, lowest, named, rank_by
+from riskloom.functions.scores import (
+    CONFUSION_CELLS,
+    DEFAULT_THRESHOLD,
+    TEN_METRICS,
+    class_counts,
+    clipped_probability,
+    confusion_counts,
+    decision,
+    decision_metrics,
+    has_score,
+    is_measurable,
+    mean_losses,
+    row_classes,
+    share,
+)
+from riskloom.operators.running_totals import balanced_edges, running_totals
+from riskloom.operators.splitting import TEST, TRAIN, VALIDATION
+from riskloom.runtime import attach, cached, pin, records
 from riskloom.sources.folders import CSV_OPTIONS, Folder, Published
 
 BY_RUN = ["run_id"]
 BY_RUN_AND_SPLIT = ["run_id", "split"]
 
+# Estimated ranking metrics count scores in this many cells per unit of log-odds. A second pass adds FINER_CELLS.
+CELLS_PER_LOG_ODDS = 256
+FINER_CELLS = 8192
 
-def export_scores(scored: DataFrame, runs: DataFrame, out: Folder) -> Published:
-    """Publish scores and their decisions as CSV, one folder per run and split, and return them as read back."""
-    rows = metrics.with_locked_threshold(scored.where(has_score()), runs).distinct()
-    rows = rows.select(
-        *scored.columns,
-        decision().alias("y_pred_default"),
-        "locked_threshold",
-        decision(F.col("locked_threshold")).alias("y_pred_locked"),
-    )
-    with out.new_version() as folder:
-        rows.write.partitionBy("run_id", "split").csv(f"{folder.path}/predictions", **CSV_OPTIONS)
-    stored = out.spark.read.csv(f"{folder.path}/predictions", rows.schema, mode="FAILFAST", **CSV_OPTIONS)
-    return Published(folder, stored.select(*map(column, rows.columns)))
+# The thresholds that are tried, in hundredths: 0.05, 0.06, ..., 0.95.
+THRESHOLD_GRID = range(5, 96)
 
+# What each way of choosing a threshold maximises, with its tie-breaks in order.
+CRITERIA = {
+    "f1": ("f1", "balanced_accuracy", "precision"),
+    "balanced_accuracy": ("balanced_accuracy", "f1", "recall"),
+}
 
-def report_tuning_gain(scored: DataFrame, out: Folder) -> Published:
-    """Publish each run's validation metrics at 0.5 and at its best threshold, in long (returned) and wide form."""
-    by = ["run_id"]
-    sweep = thresholds.threshold_sweep(scored.where(F.col("split") == VALIDATION), by)
-    compared = pin(thresholds.default_and_tuned(sweep, by))
-    with out.new_version() as folder:
-        folder.write_reports({"long": lambda: compared, "wide": lambda: thresholds.side_by_side(compared, by)})
-    return Published(folder, compared)
+# Names of the two sets of metrics that show what tuning gains, and their prefixes in the wide form.
+METRIC_SETS = {"default": "default_0.5", "tuned": "tuned_threshold_f1"}
 
+# The metrics that reports lead with, the one that decides rankings first.
+HEADLINE_METRICS = ("pr_auc", "roc_auc", "balanced_accuracy", "f1", "recall", "precision")
 
-def lock_best_run(scored: DataFrame, register: DataFrame, out: Folder) -> Published:
-    """Publish a nested summary of each family's best run and threshold, and return its ranking as read back."""
-    ranking = selection.tuned_ranking(selection.validation_results(scored, register), scored)
-    family = F.struct("model_rank", *ranking.drop("model_rank").columns)
-    summary = ranking.agg(
-        F.min_by(F.struct("model_name", "run_id", "params_json", "threshold"), "model_rank").alias("winner"),
-        F.sort_array(F.collect_list(family)).alias("families"),
-    )
-    with out.new_version() as folder:
-        summary.write.json(f"{folder.path}/summary", ignoreNullFields=False)
-    stored = out.spark.read.json(f"{folder.path}/summary", summary.schema, mode="FAILFAST")
-    return Published(folder, stored.select(F.inline("families")).select(*ranking.columns))
 
+# Metrics that are sums over rows
 
-def measure_held_out(scored: DataFrame, out: Folder) -> Published:
-    """Publish each run's best validation threshold as a lock, then return its test metrics at the saved value."""
-    by, split = ["run_id"], F.col("split")
-    chosen = thresholds.best_thresholds(thresholds.decision_sweep(scored.where(split == VALIDATION), by), by, ["f1"])
-    chosen = chosen.select(*by, "threshold", F.col("f1").alias("validation_f1"))
-    with out.new_version() as folder:
-        chosen.write.json(f"{folder.path}/lock", ignoreNullFields=False)
-    lock = out.spark.read.json(f"{folder.path}/lock", chosen.schema, mode="FAILFAST")
-    tested = attach(scored.where(split == TEST), lock, by)
-    measured = metrics.additive_metrics(tested, chosen.columns, F.col("threshold"))
-    shown = [*chosen.columns, *CONFUSION_CELLS, "precision", "recall", "f1", "balanced_accuracy"]
-    return Published(folder, measured.select(*shown))
 
+def additive_metrics(
+    scored: DataFrame, by: Sequence[str], threshold: float | Column = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Confusion counts, the six decision metrics and both losses: all that needs no ordering.
 
-# Jobs over a folder of card tables
+    This is a single aggregation with a few numbers of state per group, so it also runs on a stream.
+    """
+    sums = [*confusion_counts(F.col("y_prob") >= threshold, *row_classes()), *mean_losses(*row_classes())]
+    return scored.where(is_measurable()).groupBy(*by).agg(*sums).withColumns(decision_metrics())
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four outcomes of every run and split at the default threshold."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    counted = metrics.additive_metrics(predictions, BY_RUN_AND_SPLIT)
+    counted = additive_metrics(predictions, BY_RUN_AND_SPLIT)
     return counted.select(*BY_RUN_AND_SPLIT, *CONFUSION_CELLS)
 
 
@@ -81,67 +81,294 @@ def locked_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision metrics of every run and split at the run's own locked threshold."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
-    scored = metrics.with_locked_threshold(predictions, runs)
-    measured = metrics.additive_metrics(scored, [*BY_RUN_AND_SPLIT, "locked_threshold"], F.col("locked_threshold"))
+    scored = attach(predictions, runs.select("run_id", "locked_threshold"), BY_RUN)
+    measured = additive_metrics(scored, [*BY_RUN_AND_SPLIT, "locked_threshold"], F.col("locked_threshold"))
     return measured.drop(*CONFUSION_CELLS, "log_loss", "brier_score")
 
 
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and Brier score of every run and split, which judge the probabilities themselves."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    measured = metrics.additive_metrics(predictions, BY_RUN_AND_SPLIT)
+    measured = additive_metrics(predictions, BY_RUN_AND_SPLIT)
     return measured.select(*BY_RUN_AND_SPLIT, "n", "log_loss", "brier_score")
 
 
+# Exact areas and curves
+
+
+def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, which every exact curve and area is read from.
+
+    ``positives`` and ``negatives`` have exactly that score, and ``tp`` and ``fp`` at least that score.
+    The columns that :func:`running_totals` adds are kept. The input is scanned twice, so store scores
+    that are costly to compute.
+    """
+    measurable = scored.where(is_measurable())
+    steps = measurable.groupBy(*by, "y_prob").agg(*class_counts())
+    totals = running_totals(steps, by, "y_prob", ["positives", "negatives"], balanced_edges(measurable, "y_prob"))
+    return totals.withColumns(
+        {
+            flagged: F.col(f"{count}_total") - F.col(f"{count}_through") + F.col(count)
+            for flagged, count in (("tp", "positives"), ("fp", "negatives"))
+        }
+    )
+
+
+def _areas(precision: Column) -> list[Column]:
+    """Aggregates over score steps: class sizes, ROC area with half credit for ties, and average precision."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    return [
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        F.try_divide(F.sum(negatives * (F.col("tp") - positives / 2)), pairs).alias("roc_auc"),
+        share(F.sum(positives * precision), F.sum(positives)).alias("pr_auc"),
+    ]
+
+
+def _precision() -> Column:
+    return F.col("tp") / (F.col("tp") + F.col("fp"))
+
+
+def measure_ranking(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact ``roc_auc`` (null with one class) and ``pr_auc``, the step-wise average precision."""
+    return score_steps(scored, by).groupBy(*by).agg(*_areas(_precision()))
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area and average precision of every run and split."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    return metrics.ranking_metrics(predictions, BY_RUN_AND_SPLIT)
+    return measure_ranking(predictions, BY_RUN_AND_SPLIT)
 
 
-def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area and average precision of every run and split to within 0.005, without ordering all scores."""
-    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    return metrics.estimated_ranking_metrics(predictions, BY_RUN_AND_SPLIT)
+def measure_scores(
+    scored: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """All ten metrics, with the row count ``n``, the class sizes and the confusion counts."""
+    classes = F.col("positives"), F.col("negatives")
+    sums = [*confusion_counts(F.col("y_prob") >= threshold, *classes), *mean_losses(*classes)]
+    return score_steps(scored, by).groupBy(*by).agg(*_areas(_precision()), *sums).withColumns(decision_metrics())
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard ten metrics of every run and split at the default threshold."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    measured = metrics.classification_metrics(predictions, BY_RUN_AND_SPLIT)
+    measured = measure_scores(predictions, BY_RUN_AND_SPLIT)
     return measured.select(*BY_RUN_AND_SPLIT, "n", *TEN_METRICS)
 
 
+def _points(by: Sequence[str], steps: DataFrame, point: dict[str, Column], origin: dict[str, Column]) -> DataFrame:
+    """One ``point`` per step; the step with the highest score also brings the curve's ``origin``."""
+    start = F.struct(*named({**point, "threshold": F.lit(None).cast("double"), **origin}))
+    is_highest = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
+    own = F.struct(*named(point))
+    return steps.select(*by, F.inline(F.when(is_highest, F.array(start, own)).otherwise(F.array(own))))
+
+
+def roc_curve(scored: DataFrame, by: Sequence[str], drop_intermediate: bool = True) -> DataFrame:
+    """The exact ROC points and the origin, by default without points between two identical steps."""
+    steps = score_steps(scored, by)
+    tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
+    if drop_intermediate:
+        repeats = positives.eqNullSafe(F.col("positives_previous")) & negatives.eqNullSafe(F.col("negatives_previous"))
+        steps = steps.where(~repeats | (tp + fp == positives + negatives))
+
+    def at(hits: Column, false_alarms: Column) -> dict[str, Column]:
+        return {
+            "tp": hits,
+            "fp": false_alarms,
+            "tpr": F.try_divide(hits, "positives_total"),
+            "fpr": F.try_divide(false_alarms, "negatives_total"),
+        }
+
+    return _points(by, steps, {"threshold": F.col("y_prob"), **at(tp, fp)}, at(F.lit(0), F.lit(0)))
+
+
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of every run and split, without redundant points."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    return metrics.roc_curve(predictions, BY_RUN_AND_SPLIT)
+    return roc_curve(predictions, BY_RUN_AND_SPLIT)
+
+
+def precision_recall_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A point per distinct score and one for flagging nothing, with the precision of guessing as ``baseline``."""
+    all_positives = F.col("positives_total")
+    point = {
+        "threshold": F.col("y_prob"),
+        "n_flagged": F.col("tp") + F.col("fp"),
+        "precision": _precision(),
+        "recall": F.try_divide("tp", all_positives),
+        "baseline": all_positives / (all_positives + F.col("negatives_total")),
+    }
+    origin = {"n_flagged": F.lit(0), "precision": F.lit(1.0), "recall": F.lit(0.0)}
+    return _points(by, score_steps(scored, by), point, origin)
 
 
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact precision-recall curve of every run and split, with the baseline of guessing."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    return metrics.precision_recall_curve(predictions, BY_RUN_AND_SPLIT)
+    return precision_recall_curve(predictions, BY_RUN_AND_SPLIT)
+
+
+# Areas within a tolerance, without ordering the scores
+
+
+def _count_cells(scored: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    return scored.groupBy(*keys).agg(*class_counts(), F.min("y_prob").alias("low"), F.max("y_prob").alias("high"))
+
+
+def _bounded_areas(cells: DataFrame, by: Sequence[str], tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The areas of the groups whose cells fix them to within the tolerance, and the keys of the other groups.
+
+    The order inside a cell is unknown, but the best and the worst order bound each area, and the estimate is
+    their midpoint.
+    """
+    positives, negatives, tp, fp = map(F.col, ("positives", "negatives", "tp", "fp"))
+    downwards = Window.partitionBy(*by).orderBy(F.desc("low"))
+    cells = cells.withColumns({"tp": F.sum(positives).over(downwards), "fp": F.sum(negatives).over(downwards)})
+
+    unordered = (F.col("low") < F.col("high")) & (positives > 0)
+    best = F.when(unordered, tp / (tp + fp - negatives)).otherwise(_precision())
+    worst = F.when(unordered, (tp - positives + 1) / (tp - positives + 1 + fp)).otherwise(_precision())
+    unordered_pairs = F.sum(F.when(unordered, positives.cast("double") * negatives))
+    roc_gap = share(unordered_pairs, F.sum(positives).cast("double") * F.sum(negatives))
+    pr_gap = share(F.sum(positives * (best - worst)), F.sum(positives))
+
+    is_close = F.greatest(roc_gap, pr_gap) / 2 < tolerance
+    areas = pin(cells.groupBy(*by).agg(*_areas((best + worst) / 2), is_close.alias("is_close")))
+    return areas.where(F.col("is_close")).drop("is_close"), areas.where(~F.col("is_close")).select(*by, "is_close")
+
+
+def estimated_ranking_metrics(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
+    """:func:`measure_ranking` within a guaranteed ``tolerance``, usually from one pass that shuffles only counts.
+
+    A group whose scores crowd into too few cells gets a second pass, in which each cell is cut in proportion
+    to its size. Only if that too leaves more doubt than the tolerance are the group's scores ordered.
+    """
+    log_odds = F.log(clipped_probability() / (1 - clipped_probability()))
+    scored = scored.where(is_measurable()).withColumn("cell", F.floor(log_odds * CELLS_PER_LOG_ODDS))
+    keys = [*by, "cell"]
+    with cached(_count_cells(scored, keys)) as cells:
+        settled, crowded = _bounded_areas(cells, by, tolerance)
+        if not crowded.isEmpty():
+            size = F.col("positives") + F.col("negatives")
+            parts = F.ceil(FINER_CELLS * size / F.sum(size).over(Window.partitionBy(*by)))
+            cuts = attach(cells, crowded, by).select(*keys, "low", "high", parts.alias("parts"))
+            finer = _count_cells(attach(scored, cuts, keys), [*keys, F.width_bucket("y_prob", "low", "high", "parts")])
+            refined, crowded = _bounded_areas(finer, by, tolerance)
+            settled = settled.unionByName(refined)
+    if crowded.isEmpty():
+        return settled
+    return settled.unionByName(measure_ranking(attach(scored, crowded, by), by))
+
+
+def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and average precision of every run and split to within 0.005, without ordering all scores."""
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return estimated_ranking_metrics(predictions, BY_RUN_AND_SPLIT)
+
+
+# Trying decision thresholds and choosing among them
+
+
+def grid_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Class counts by ``reached``, the highest hundredth that a score reaches. Also runs on a stream.
+
+    Flooring ``100 * y_prob`` would put a score of 0.57 below the threshold 0.57, so the score is compared
+    with its nearest hundredth instead.
+    """
+    nearest = F.rint(F.col("y_prob") * 100)
+    reached = F.when(F.col("y_prob") >= nearest / 100, nearest).otherwise(nearest - 1)
+    return scored.where(is_measurable()).groupBy(*by, reached.alias("reached")).agg(*class_counts())
+
+
+def sweep_counts(counts: DataFrame, by: Sequence[str], grid: range = THRESHOLD_GRID) -> DataFrame:
+    """Confusion counts and decision metrics at every ``threshold``, from :func:`grid_counts`."""
+    hundredths = F.explode(F.sequence(F.lit(grid[0]), F.lit(grid[-1]), F.lit(grid.step)))
+    flagged = F.col("reached") >= F.col("hundredths")
+    return (
+        counts.withColumn("hundredths", hundredths)
+        .groupBy(*by, (F.col("hundredths") / 100).alias("threshold"))
+        .agg(*confusion_counts(flagged, F.col("positives"), F.col("negatives")))
+        .withColumns(decision_metrics())
+    )
+
+
+def decision_sweep(scored: DataFrame, by: Sequence[str], grid: range = THRESHOLD_GRID) -> DataFrame:
+    """Confusion counts and decision metrics at every threshold, from one pass over the scores."""
+    return sweep_counts(grid_counts(scored, by), by, grid)
+
+
+def full_sweep(scored: DataFrame, by: Sequence[str], grid: range = THRESHOLD_GRID) -> DataFrame:
+    """:func:`decision_sweep` plus the four metrics that no threshold changes, which are computed once."""
+    fixed = measure_scores(scored, by).select(*by, "roc_auc", "pr_auc", "log_loss", "brier_score")
+    return attach(decision_sweep(scored, by, grid), fixed, by)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ten validation metrics at each of 91 thresholds."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     validation = predictions.where(F.col("split") == VALIDATION)
-    sweep = thresholds.threshold_sweep(validation, BY_RUN)
+    sweep = full_sweep(validation, BY_RUN)
     return sweep.select(*BY_RUN, "threshold", *TEN_METRICS)
 
 
+def _is_best(criterion: str, by: Sequence[str]) -> Column:
+    return rank_by(*map(highest, CRITERIA[criterion]), "threshold", within=by) == 1
+
+
+def _rows_chosen_as(sweep: DataFrame, role: str, choices: dict[str, Column]) -> DataFrame:
+    """Each row once for every choice that falls on it, with the choice's name in the column ``role``."""
+    names = F.array(*[F.when(chosen, name) for name, chosen in choices.items()])
+    return sweep.withColumn(role, names).withColumn(role, F.explode(role)).where(F.col(role).isNotNull())
+
+
+def pick_thresholds(sweep: DataFrame, by: Sequence[str], criteria: Sequence[str] = tuple(CRITERIA)) -> DataFrame:
+    """Each group's best row of a sweep under each ``criterion``. The lowest threshold wins a full tie."""
+    return _rows_chosen_as(sweep, "criterion", {name: _is_best(name, by) for name in criteria})
+
+
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best validation threshold, once for F1 and once for balanced accuracy."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     validation = predictions.where(F.col("split") == VALIDATION)
-    sweep = thresholds.decision_sweep(validation, BY_RUN)
-    return thresholds.best_thresholds(sweep, BY_RUN).select(
+    sweep = decision_sweep(validation, BY_RUN)
+    return pick_thresholds(sweep, BY_RUN).select(
         *BY_RUN, "criterion", "threshold", "f1", "balanced_accuracy", "precision", "recall"
     )
 
 
+def default_and_tuned(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's rows of a sweep at the default and at the best F1 threshold, told apart by ``metric_set``."""
+    choices = {
+        METRIC_SETS["default"]: F.col("threshold") == DEFAULT_THRESHOLD,
+        METRIC_SETS["tuned"]: _is_best("f1", by),
+    }
+    return _rows_chosen_as(sweep, "metric_set", choices)
+
+
+def side_by_side(
+    compared: DataFrame, by: Sequence[str], metrics: Sequence[str] = ("threshold", *TEN_METRICS)
+) -> DataFrame:
+    """The wide form of :func:`default_and_tuned`: one row per group, with ``default_`` and ``tuned_`` columns."""
+    columns = [
+        F.max(F.when(F.col("metric_set") == metric_set, F.col(metric))).alias(f"{prefix}_{metric}")
+        for metric in metrics
+        for prefix, metric_set in METRIC_SETS.items()
+    ]
+    return compared.groupBy(*by).agg(*columns)
+
+
+def report_tuning_gain(scored: DataFrame, out: Folder) -> Published:
+    """Publish each run's validation metrics at 0.5 and at its best threshold, in long (returned) and wide form."""
+    by = ["run_id"]
+    sweep = full_sweep(scored.where(F.col("split") == VALIDATION), by)
+    compared = pin(default_and_tuned(sweep, by))
+    with out.new_version() as folder:
+        folder.write_reports({"long": lambda: compared, "wide": lambda: side_by_side(compared, by)})
+    return Published(folder, compared)
+
+
 def default_vs_tuned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """What tuning the threshold gains for each run; published in this long form and with one row per run."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
@@ -149,50 +376,153 @@ def default_vs_tuned(spark: SparkSession, data_dir: str, out: str | None = None)
     return compared.select(*BY_RUN, "metric_set", "threshold", *TEN_METRICS)
 
 
+def measure_held_out(scored: DataFrame, out: Folder) -> Published:
+    """Publish each run's best validation threshold as a lock, then return its test metrics at the saved value."""
+    by, split = ["run_id"], F.col("split")
+    chosen = pick_thresholds(decision_sweep(scored.where(split == VALIDATION), by), by, ["f1"])
+    chosen = chosen.select(*by, "threshold", F.col("f1").alias("validation_f1"))
+    with out.new_version() as folder:
+        chosen.write.json(f"{folder.path}/lock", ignoreNullFields=False)
+    lock = out.spark.read.json(f"{folder.path}/lock", chosen.schema, mode="FAILFAST")
+    tested = attach(scored.where(split == TEST), lock, by)
+    measured = additive_metrics(tested, chosen.columns, F.col("threshold"))
+    shown = [*chosen.columns, *CONFUSION_CELLS, "precision", "recall", "f1", "balanced_accuracy"]
+    return Published(folder, measured.select(*shown))
+
+
+def held_out_metrics_at_tuned_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each run's test metrics at a threshold that was chosen on validation and saved beforehand."""
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    return measure_held_out(predictions, Folder.at(spark, out)).table
+
+
+# Choosing among fitted models
+
+
+def train_and_validation(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n`` and the ten metrics as ``train_`` and ``validation_`` columns, for groups that have both splits.
+
+    A large ``pr_auc_gap``, train less validation, shows overfitting.
+    """
+    split = F.col("split")
+    metrics = measure_scores(scored.where(split.isin(TRAIN, VALIDATION)), [*by, "split"])
+    columns = [
+        F.max(F.when(split == name, F.col(metric))).alias(f"{name}_{metric}")
+        for metric in ("n", *TEN_METRICS)
+        for name in (TRAIN, VALIDATION)
+    ]
+    both = metrics.groupBy(*by).agg(*columns).dropna(subset=["train_n", "validation_n"])
+    return both.withColumn("pr_auc_gap", F.col("train_pr_auc") - F.col("validation_pr_auc"))
+
+
 def train_vs_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's train and validation metrics side by side, to show overfitting."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     pairs = [f"{split}_{name}" for name in ("n", "pr_auc", "roc_auc", "f1") for split in ("train", "validation")]
-    return selection.train_and_validation(predictions, BY_RUN).select(*BY_RUN, *pairs, "pr_auc_gap")
+    return train_and_validation(predictions, BY_RUN).select(*BY_RUN, *pairs, "pr_auc_gap")
+
+
+def validation_scores(scored: DataFrame, register: DataFrame) -> DataFrame:
+    """The validation rows of the registered runs, by a filter that lets the scan skip the other runs' files."""
+    run_ids = [run["run_id"] for run in records(register.select("run_id"))]
+    return scored.where((F.col("split") == VALIDATION) & F.col("run_id").isin(run_ids))
+
+
+def validation_results(scored: DataFrame, register: DataFrame) -> DataFrame:
+    """The register with each run's validation metrics. A run without measurable scores is left out."""
+    return register.join(measure_scores(validation_scores(scored, register), ["run_id"]), "run_id")
+
+
+def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six validation metrics of every registered run, one per row, ready for charts."""
+    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    results = validation_results(predictions, runs)
+    return results.unpivot(["run_id", "model_name"], list(HEADLINE_METRICS), "metric", "score")
+
+
+def leaderboard(results: DataFrame) -> DataFrame:
+    """Add ``model_rank``, by descending average precision. The first is the winner."""
+    return results.withColumn("model_rank", rank_by(highest("pr_auc"), "model_name", "run_id"))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compared models, ranked by validation average precision."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
-    compared_runs = selection.validation_results(predictions, runs.where(F.col("stage") == "comparison"))
-    return selection.leaderboard(compared_runs).select(
-        "run_id", "model_name", "model_rank", *selection.HEADLINE_METRICS, "accuracy", "log_loss", "brier_score"
+    compared_runs = validation_results(predictions, runs.where(F.col("stage") == "comparison"))
+    return leaderboard(compared_runs).select(
+        "run_id", "model_name", "model_rank", *HEADLINE_METRICS, "accuracy", "log_loss", "brier_score"
     )
 
 
-def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six validation metrics of every registered run, one per row, ready for charts."""
-    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
-    results = selection.validation_results(predictions, runs)
-    return selection.metrics_long(results, ["run_id", "model_name"])
+def rank_in_family(results: DataFrame) -> DataFrame:
+    """Add ``config_rank``, by descending average precision within each family."""
+    order = highest("pr_auc"), "config_idx", "run_id"
+    return results.withColumn("config_rank", rank_by(*order, within=["model_name"]))
 
 
 def rank_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searched configurations, ranked within each family by validation average precision."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
-    searched_runs = selection.validation_results(predictions, runs.where(F.col("stage") == "search"))
-    ranked = selection.rank_configs(searched_runs)
+    searched_runs = validation_results(predictions, runs.where(F.col("stage") == "search"))
+    ranked = rank_in_family(searched_runs)
     return ranked.select("run_id", "model_name", "config_idx", "n", "pr_auc", "config_rank")
 
 
+def best_configs(results: DataFrame) -> DataFrame:
+    """Each family's best run: by average precision, then ROC area, balanced accuracy and Brier score."""
+    order = [*map(highest, ("pr_auc", "roc_auc", "balanced_accuracy")), lowest("brier_score")]
+    place = rank_by(*order, "config_idx", "run_id", within=["model_name"])
+    return results.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def best_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best searched configuration of each family, with the metrics that decided."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
     runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
-    searched_runs = selection.validation_results(predictions, runs.where(F.col("stage") == "search"))
-    return selection.best_configs(searched_runs).select(
+    searched_runs = validation_results(predictions, runs.where(F.col("stage") == "search"))
+    return best_configs(searched_runs).select(
         "model_name", "run_id", "config_idx", "params_json", "pr_auc", "roc_auc", "balanced_accuracy", "brier_score"
     )
 
 
+def tuned_ranking(results: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each family's best run with its best F1 ``threshold`` and what that gains, ranked across families."""
+    best = pin(leaderboard(best_configs(results)))
+    sweep = decision_sweep(validation_scores(scored, best), ["run_id"])
+    gains = side_by_side(default_and_tuned(sweep, ["run_id"]), ["run_id"], ["threshold", "f1", "balanced_accuracy"])
+    return best.join(gains, "run_id").select(
+        "model_name",
+        "model_rank",
+        "run_id",
+        "config_idx",
+        "params_json",
+        "pr_auc",
+        "roc_auc",
+        F.col("tuned_threshold").alias("threshold"),
+        "default_f1",
+        "tuned_f1",
+        "default_balanced_accuracy",
+        "tuned_balanced_accuracy",
+    )
+
+
+def lock_best_run(scored: DataFrame, register: DataFrame, out: Folder) -> Published:
+    """Publish a nested summary of each family's best run and threshold, and return its ranking as read back."""
+    ranking = tuned_ranking(validation_results(scored, register), scored)
+    family = F.struct("model_rank", *ranking.drop("model_rank").columns)
+    summary = ranking.agg(
+        F.min_by(F.struct("model_name", "run_id", "params_json", "threshold"), "model_rank").alias("winner"),
+        F.sort_array(F.collect_list(family)).alias("families"),
+    )
+    with out.new_version() as folder:
+        summary.write.json(f"{folder.path}/summary", ignoreNullFields=False)
+    stored = out.spark.read.json(f"{folder.path}/summary", summary.schema, mode="FAILFAST")
+    return Published(folder, stored.select(F.inline("families")).select(*ranking.columns))
+
+
 def tuned_model_ranking(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each family's best searched run and threshold, ranked, and published as a summary that names the winner."""
     predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
@@ -201,10 +531,22 @@ def tuned_model_ranking(spark: SparkSession, data_dir: str, out: str | None = No
     return lock_best_run(predictions, searched, Folder.at(spark, out)).table
 
 
-def held_out_metrics_at_tuned_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each run's test metrics at a threshold that was chosen on validation and saved beforehand."""
-    predictions = spark.read.parquet(f"{data_dir}/predictions.parquet")
-    return measure_held_out(predictions, Folder.at(spark, out)).table
+# Exporting scores
+
+
+def export_scores(scored: DataFrame, runs: DataFrame, out: Folder) -> Published:
+    """Publish scores and their decisions as CSV, one folder per run and split, and return them as read back."""
+    rows = attach(scored.where(has_score()), runs.select("run_id", "locked_threshold"), BY_RUN).distinct()
+    rows = rows.select(
+        *scored.columns,
+        decision().alias("y_pred_default"),
+        "locked_threshold",
+        decision(F.col("locked_threshold")).alias("y_pred_locked"),
+    )
+    with out.new_version() as folder:
+        rows.write.partitionBy("run_id", "split").csv(f"{folder.path}/predictions", **CSV_OPTIONS)
+    stored = out.spark.read.csv(f"{folder.path}/predictions", rows.schema, mode="FAILFAST", **CSV_OPTIONS)
+    return Published(folder, stored.select(*map(column, rows.columns)))
 
 
 def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -1,111 +1,178 @@
 """Getting to know a labelled table before anything is fitted.
 
-Both stages describe whatever rows they are given. Pass only the train rows to keep the held-out ones unseen.
+The jobs read ``accounts.parquet`` from a folder of card tables. A step that several of them need takes any table,
+and describes whatever rows it is given: pass only the train rows to keep the held-out ones unseen.
 """
 
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskloom.cards import ACCOUNTS
-from riskloom.functions.columns import log_scale, long_form
-from riskloom.operators import correlation, label_rates, numeric_features, profiling
-from riskloom.operators.value_counts import ValueCounts
-from riskloom.runtime import concurrently, pin, records
+from riskloom.functions.columns import (
+    column,
+    count_true,
+    highest,
+    log_scale,
+    long_form,
+    named,
+    nan_as_null,
+    numbers,
+    rank_by,
+)
+from riskloom.functions.scores import class_balance, share
+from riskloom.operators.distributions import box_stats, fences, histogram, is_outlier
+from riskloom.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
+from riskloom.runtime import attach, checkpoint, concurrently, local_table, pin, records
 from riskloom.sources.folders import Folder, Published
-from riskloom.spec import TableSpec
+from riskloom.spec import Bands, KeyFeature, TableSpec, band_label
+
+# Tasks receive this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOP_FINDINGS = 10
+PREVIEW_ROWS = 5
 
+# Distinct-count sketches have 2 ** SKETCH_BITS registers, for a standard error below 0.6%.
+SKETCH_BITS = 15
 
-def profile(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
-    """Publish the table's profile, which is returned, with a summary of each column and a preview."""
-    spec.check(table)
-    reports = {
-        "column_summary": lambda: profiling.column_summary(table),
-        "preview": lambda: profiling.preview(table, spec.id),
-    }
-    with out.new_version() as folder:
-        summary, _ = concurrently(
-            out.spark, lambda: pin(profiling.table_profile(table, spec)), lambda: folder.write_reports(reports)
-        )
-        folder.write_document("profile.json", {**records(summary)[0], "columns": dict(table.dtypes)})
-    return Published(folder, summary)
 
+# Size, gaps, repeats and class balance
 
-def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
-    """Publish the class, code, distribution and correlation tables, and return the main findings.
 
-    The table is read three times: for its labels, for its value counts and for its correlations.
-    """
-    spec.check(table)
-    label, shown = spec.label, [part.column for part in (*spec.key_features, *spec.bands)]
-    counts, imbalance, matrix = concurrently(
-        out.spark,
-        lambda: ValueCounts.of(table, [*spec.numeric, *spec.documented_codes, *spec.status_columns, *shown], label),
-        lambda: pin(profiling.imbalance_summary(table, label)),
-        lambda: pin(correlation.correlation_matrix(table, [*spec.features, label])),
+def preview_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five accounts with the smallest ids, so that the preview does not depend on the file layout."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return accounts.orderBy(ACCOUNTS.id).limit(PREVIEW_ROWS)
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that were entered more than once under different ids, and whether their labels disagree."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    groups = accounts.groupBy(*ACCOUNTS.features).agg(
+        F.min(ACCOUNTS.id).alias("first_id"),
+        F.count("*").alias("n_accounts"),
+        F.count_if(F.col(ACCOUNTS.label) == 1).alias("n_positive"),
     )
-    strays, described, correlations = concurrently(
-        out.spark,
-        lambda: pin(label_rates.unexpected_codes(counts, spec.documented_codes)),
-        lambda: pin(numeric_features.describe(counts, spec.numeric)),
-        lambda: pin(correlation.label_row(matrix, label)),
+    size, positives = F.col("n_accounts"), F.col("n_positive")
+    labels_differ = (positives > 0) & (positives < size)
+    return groups.where(size > 1).select("first_id", size, positives, labels_differ.alias("labels_differ"))
+
+
+def imbalance_summary(table: DataFrame, label: str) -> DataFrame:
+    """One row with the class balance, and the scores of guessing that any model must beat."""
+    counts = table.agg(F.count("*").alias("n_samples"), *class_balance(column(label)))
+    return counts.withColumns(
+        {
+            "majority_class": (F.col("count_1") > F.col("count_0")).cast("bigint"),
+            "majority_accuracy": F.try_divide(F.greatest("count_0", "count_1"), "n_samples"),
+            "baseline_pr_auc": F.col("positive_rate"),
+            "baseline_balanced_accuracy": F.lit(0.5),
+        }
     )
-    strongest = correlations.where(F.col("feature_rank") <= TOP_FINDINGS)
-    skewed = numeric_features.most_skewed(described, TOP_FINDINGS)
-    findings = _findings(imbalance, strays, strongest, skewed)
-    with out.new_version() as folder:
-        folder.write_reports(
-            {
-                "class_box_stats": lambda: numeric_features.class_box_stats(counts, spec.key_features, label),
-                "class_histograms": lambda: numeric_features.class_histograms(counts, spec.key_features, label),
-                "summary_by_class": lambda: numeric_features.summary_by_class(counts, spec.numeric, label),
-                "top_correlation_matrix": lambda: correlation.top_correlation_matrix(matrix, label),
-                "rate_by_code": lambda: label_rates.rate_by_code(counts, list(spec.documented_codes), label),
-                "rate_by_status": lambda: label_rates.rate_by_status(counts, spec.status_columns, label),
-                "rate_by_band": lambda: label_rates.rate_by_band(counts, spec.bands, label),
-                "class_imbalance": lambda: imbalance,
-                "unexpected_codes": lambda: strays,
-                "numeric_diagnostics": lambda: described,
-                "most_outliers": lambda: numeric_features.most_outliers(described),
-                "label_correlations": lambda: correlations,
-            }
+
+
+def class_imbalance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rare defaults are, and what guessing would score."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return imbalance_summary(accounts, ACCOUNTS.label)
+
+
+def summarise_columns(table: DataFrame) -> DataFrame:
+    """Each column's type, missing count and exact distinct count, in which missing counts as one value."""
+    cells = {name: nan_as_null(table, name) for name in table.columns}
+    if len({dtype for _, dtype in table.dtypes}) > 1:
+        cells = {name: cell.cast("string") for name, cell in cells.items()}
+    counts = (
+        long_form(table, cells)
+        .groupBy("feature", "value")
+        .count()
+        .groupBy(F.col("feature").alias("column_name"))
+        .agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_missing"),
+            F.count("*").alias("n_unique"),
         )
-        # There may be any number of unexpected codes. The document counts them, and Spark writes them all.
-        stray_counts = strays.groupBy("feature").agg(F.count("*").alias("n_codes"), F.sum("n").alias("n_rows"))
-        document = {
-            "class_imbalance": records(imbalance)[0],
-            "unexpected_codes": records(stray_counts.orderBy("feature")),
-            "top_correlations": records(strongest.orderBy("feature_rank")),
-            "most_skewed": records(skewed.orderBy("feature_rank")),
-        }
-        folder.write_document("findings.json", document)
-        nested = findings.select("section", F.struct("item", "value", "item_rank").alias("finding"))
-        nested.write.json(f"{folder.path}/findings", ignoreNullFields=False)
-    return Published(folder, findings)
+    )
+    types = ({"column_name": name, "dtype": dtype} for name, dtype in table.dtypes)
+    columns = local_table(table.sparkSession, types, "column_name string, dtype string")
+    return columns.join(counts, "column_name", "left").fillna(0)
 
 
-def _findings(imbalance: DataFrame, strays: DataFrame, strongest: DataFrame, skewed: DataFrame) -> DataFrame:
-    """The findings as one long table of ``section``, ``item``, ``value`` and ``item_rank``."""
+def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's type, missing count and exact number of distinct values."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return summarise_columns(accounts)
 
-    def section(name: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
-        rank = F.col("feature_rank") if "feature_rank" in rows.columns else F.lit(None).cast("int")
-        picked = rows.select(F.lit(name), item, F.col(value).cast("double"), rank)
-        return picked.toDF("section", "item", "value", "item_rank")
 
-    balance = long_form(imbalance, ["n_samples", "positive_rate", "majority_class", "majority_accuracy"])
-    sections = [
-        section("imbalance", balance, F.col("feature"), "value"),
-        section("unexpected_code", strays, F.concat_ws("_", "feature", "code"), "code"),
-        section("correlation", strongest, F.col("feature"), "correlation"),
-        section("skew", skewed, F.col("feature"), "skew"),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's missing count, range and estimated number of distinct values, in one cheap pass."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    names = [field.name for field in accounts.schema if isinstance(field.dataType, NumericType)]
+    value = F.col("value")
+    n_missing = F.count_if(value.isNull())
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    cells = long_form(accounts, names)
+    counts = cells.groupBy(F.col("feature").alias("column_name")).agg(
+        n_missing.alias("n_missing"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        (F.hll_sketch_estimate(sketch) + (n_missing > 0).cast("bigint")).alias("approx_unique"),
+    )
+    listed = local_table(spark, ({"column_name": name} for name in names), "column_name string")
+    return listed.join(counts, "column_name", "left").fillna(0, ["n_missing", "approx_unique"])
+
 
+def duplicate_rows(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row with the number of rows that repeat another in the columns; null equals null."""
+    groups = table.groupBy(*map(column, columns or table.columns)).agg(F.count("*").alias("_copies"))
+    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate_rows"))
 
-# Jobs over a folder of card tables
+
+def table_profile(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row with the table's shape, missing cells, repeated rows and class balance."""
+    spec.check(table)
+    # Whole rows can only repeat where the key does, which a much narrower shuffle finds out.
+    repeated_keys = table.groupBy(spec.id).count().where(F.col("count") > 1).select(spec.id)
+    whole_copies = duplicate_rows(attach(table, repeated_keys, [spec.id]))
+    missing = count_true(nan_as_null(table, name).isNull() for name in table.columns)
+    totals = table.agg(
+        F.count("*").alias("n_rows"),
+        F.coalesce(F.sum(missing), F.lit(0)).alias("missing_cells"),
+        *class_balance(column(spec.label)),
+    )
+    return totals.select(
+        "n_rows",
+        F.lit(len(table.columns)).alias("n_columns"),
+        "missing_cells",
+        whole_copies.scalar().alias("duplicate_rows"),
+        duplicate_rows(table.drop(spec.id)).scalar().alias("duplicate_rows_without_id"),
+        "count_0",
+        "count_1",
+        "positive_rate",
+    )
+
+
+def profile(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the table's profile, which is returned, with a summary of each column and a preview."""
+    spec.check(table)
+    reports = {
+        "column_summary": lambda: summarise_columns(table),
+        "preview": lambda: table.orderBy(column(spec.id)).limit(PREVIEW_ROWS),
+    }
+    with out.new_version() as folder:
+        summary, _ = concurrently(
+            out.spark, lambda: pin(table_profile(table, spec)), lambda: folder.write_reports(reports)
+        )
+        folder.write_document("profile.json", {**records(summary)[0], "columns": dict(table.dtypes)})
+    return Published(folder, summary)
 
 
 def profile_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -114,82 +181,198 @@ def profile_accounts(spark: SparkSession, data_dir: str, out: str | None = None)
     return profile(accounts, ACCOUNTS, Folder.at(spark, out)).table
 
 
-def explore_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The main findings on imbalance, stray codes, correlation and skew, published with the tables behind them."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return explore(accounts, ACCOUNTS, Folder.at(spark, out)).table
+# How often each column has each value, which is all that reports on single columns need
 
 
-def preview_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five accounts with the smallest ids."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return profiling.preview(accounts, ACCOUNTS.id)
+class ValueCounts(NamedTuple):
+    """The ``copies`` of each ``value`` of each ``feature`` in each class ``y_true``, beside the counted table."""
 
+    table: DataFrame
+    counts: DataFrame
 
-def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that were entered more than once under different ids, and whether their labels disagree."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return profiling.duplicate_groups(accounts, ACCOUNTS)
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[str], label: str) -> "ValueCounts":
+        """One scan, after which any number of reports can be drawn without another."""
+        cells = stacked(table, list(dict.fromkeys(columns)), label)
+        return cls(table, checkpoint(cells.groupBy("y_true", "feature", "value").agg(F.sum("copies").alias("copies"))))
 
 
-def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's type, missing count and exact number of distinct values."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return profiling.column_summary(accounts)
+# Reports on single columns take a table, or its counts where several reports share them.
+Source = DataFrame | ValueCounts
 
 
-def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's missing count, range and estimated number of distinct values, in one cheap pass."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return profiling.estimated_column_summary(accounts)
+def stacked(source: Source, columns: Sequence[str], label: str | None = None) -> DataFrame:
+    """Rows of ``feature`` and ``value``, with ``y_true`` if a label is named, that each stand for ``copies`` cells."""
+    if isinstance(source, ValueCounts):
+        schema = stacked(source.table, columns, label).schema
+        chosen = source.counts.where(F.col("feature").isin(*columns))
+        return chosen.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    classes = [column(label).alias("y_true")] if label else []
+    return long_form(source, columns, keep=classes).withColumn("copies", F.lit(1).cast("bigint"))
 
 
-def class_imbalance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How rare defaults are, and what guessing would score."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return profiling.imbalance_summary(accounts, ACCOUNTS.label)
+# Default rates by code, status and band
+
+
+def _rates(cells: DataFrame) -> DataFrame:
+    copies, label = F.col("copies"), F.col("y_true")
+    rate = F.sum(label * copies) / F.sum(F.when(label.isNotNull(), copies))
+    return cells.groupBy("feature", "value").agg(F.sum(copies).alias("n"), rate.alias("default_rate"))
+
+
+def rate_by_code(table: Source, columns: Sequence[str], label: str) -> DataFrame:
+    """Size and positive rate of each code of each column. Rows without a code form a group too."""
+    rates = _rates(stacked(table, columns, label)).withColumnRenamed("value", "code")
+    return rates.withColumn("default_rate_pct", F.col("default_rate") * 100)
 
 
 def default_rate_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of each sex, education and marriage code."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return label_rates.rate_by_code(accounts, list(ACCOUNTS.documented_codes), ACCOUNTS.label)
+    return rate_by_code(accounts, list(ACCOUNTS.documented_codes), ACCOUNTS.label)
+
+
+def rate_by_status(table: Source, columns: Sequence[str], label: str, min_support: int = 50) -> DataFrame:
+    """Size and positive rate of each known status in each period, marking groups large enough to trust."""
+    return (
+        _rates(stacked(table, columns, label))
+        .where(F.col("value").isNotNull())
+        .withColumnsRenamed({"feature": "pay_col", "value": "status"})
+        .withColumn("is_supported", F.col("n") >= min_support)
+    )
 
 
 def default_rate_by_pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the default rate varies with the repayment status in each of the six months."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return label_rates.rate_by_status(accounts, ACCOUNTS.status_columns, ACCOUNTS.label)
+    return rate_by_status(accounts, ACCOUNTS.status_columns, ACCOUNTS.label)
+
+
+def rate_by_band(table: Source, banded: Sequence[Bands], label: str) -> DataFrame:
+    """Size and positive rate of every band, empty or not. Rows in no band form band 0, ``missing``."""
+    cells, band = stacked(table, [bands.column for bands in banded], label), F.lit(None).cast("string")
+    for bands in banded:
+        band = F.when(F.col("feature") == bands.column, band_label(F.col("value"), bands)).otherwise(band)
+    listed = (
+        {"feature": bands.column, "bin_label": name, "bin_no": bin_no}
+        for bands in banded
+        for bin_no, name in enumerate(bands.labels, start=1)
+    )
+    all_bands = local_table(cells.sparkSession, listed, "feature string, bin_label string, bin_no int")
+    rates = _rates(cells.withColumn("value", band)).withColumnRenamed("value", "bin_label")
+    return all_bands.join(rates, ["feature", "bin_label"], "full").fillna({"bin_label": "missing", "bin_no": 0, "n": 0})
 
 
 def default_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of each credit limit band and age band."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return label_rates.rate_by_band(accounts, ACCOUNTS.bands, ACCOUNTS.label)
+    return rate_by_band(accounts, ACCOUNTS.bands, ACCOUNTS.label)
+
+
+def find_stray_codes(table: Source, documented: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Each code that occurs although it is not documented, with the number of rows that have it."""
+    cells = stacked(table, list(documented)).where(F.col("value").isNotNull())
+    for name, codes in documented.items():
+        cells = cells.where((F.col("feature") != name) | ~F.col("value").isin(*codes))
+    return cells.groupBy("feature", F.col("value").alias("code")).agg(F.sum("copies").alias("n"))
 
 
 def unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that occur although the data dictionary does not list them."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return label_rates.unexpected_codes(accounts, ACCOUNTS.documented_codes)
+    return find_stray_codes(accounts, ACCOUNTS.documented_codes)
+
+
+# Centre, spread, skew and outliers of the numeric features
+
+
+def _count(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+
+def _mean(value: Column) -> Column:
+    return F.try_divide(F.sum(value.cast("double") * F.col("copies")), _count(F.col("value").isNotNull()))
+
+
+def describe(table: Source, features: Sequence[str]) -> DataFrame:
+    """Centre, spread and skew of each feature, and its shares of zeros, negatives and outliers.
+
+    Spread and skew are sample statistics. Zeros and negatives are shares of all rows; outliers are a
+    share of the rows that have a value.
+    """
+    values, value = stacked(table, features), F.col("value")
+    n = _count(value.isNotNull()).cast("double")
+    # The median lies within one standard deviation of the mean, so moments around it lose no digits.
+    offset = value - F.col("median")
+    shift, square, cube = _mean(offset), _mean(offset * offset), _mean(offset * offset * offset)
+    variance = square - shift * shift
+    sample_skew = (cube - 3 * shift * square + 2 * shift**3) / variance**1.5 * F.sqrt(n * (n - 1)) / (n - 2)
+    summary = {
+        "mean": _mean(value),
+        "median": F.max("median"),
+        "std": F.when(n >= 2, F.sqrt(variance * n / (n - 1))),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "skew": F.when(n >= 3, F.when(variance > 0, sample_skew).otherwise(0.0)),
+        "zero_rate": _count(value == 0) / F.sum("copies"),
+        "negative_rate": _count(value < 0) / F.sum("copies"),
+        "iqr_outlier_rate": share(_count(is_outlier()), n),
+    }
+    with_quartiles = attach(values, exact_quantiles(values, ["feature"], QUARTILES), ["feature"], "left")
+    described = with_quartiles.groupBy("feature").agg(*named(summary))
+    listed = local_table(values.sparkSession, ({"feature": name} for name in features), "feature string")
+    return listed.join(described, "feature", "left").fillna(0.0, ["iqr_outlier_rate"])
 
 
 def continuous_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, skew and the shares of zeros, negatives and outliers of each numeric feature."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return numeric_features.describe(accounts, ACCOUNTS.numeric)
+    return describe(accounts, ACCOUNTS.numeric)
+
+
+def most_skewed(described: DataFrame, top: int = 10) -> DataFrame:
+    """The rows of :func:`describe` with the largest absolute skew, ranked."""
+    ranked = described.withColumn("feature_rank", rank_by(highest(F.abs("skew")), "feature"))
+    return ranked.where(F.col("feature_rank") <= top).select(
+        "feature", "feature_rank", "skew", "zero_rate", "negative_rate", "iqr_outlier_rate"
+    )
 
 
 def top_skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most lopsided numeric features, which are the case for robust scaling."""
-    return numeric_features.most_skewed(continuous_diagnostics(spark, data_dir))
+    return most_skewed(continuous_diagnostics(spark, data_dir))
+
+
+def outlier_rates(table: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
+    """Each feature's quartiles, fences and outliers. Counts are exact even for estimated quartiles."""
+    values = long_form(table, numbers(table, features))
+    quantiles = exact_quantiles if exact else estimated_quantiles
+    counts = (
+        attach(values, quantiles(values, ["feature"], {"q1": 0.25, "q3": 0.75}), ["feature"])
+        .groupBy("feature", "n", "q1", "q3")
+        .agg(F.count_if(is_outlier()).alias("n_outliers"))
+    )
+    lower, upper = fences()
+    rate = share(F.col("n_outliers"), F.col("n"))
+    listed = local_table(values.sparkSession, ({"feature": name} for name in features), "feature string")
+    return (
+        listed.join(counts, "feature", "left")
+        .fillna(0, ["n", "n_outliers"])
+        .withColumns({"lower_fence": lower, "upper_fence": upper, "iqr_outlier_rate": rate})
+    )
+
+
+def most_outliers(rates: DataFrame, top: int = 12) -> DataFrame:
+    """The rows of :func:`outlier_rates` or :func:`describe` with the highest outlier rate, ranked."""
+    ranked = rates.withColumn("feature_rank", rank_by(F.desc("iqr_outlier_rate"), "feature"))
+    return ranked.where(F.col("feature_rank") <= top)
 
 
 def top_outlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve numeric features with the largest share of outliers, and their fences."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    rates = numeric_features.outlier_rates(accounts, ACCOUNTS.numeric)
-    return numeric_features.most_outliers(rates).select(
+    rates = outlier_rates(accounts, ACCOUNTS.numeric)
+    return most_outliers(rates).select(
         "feature", "feature_rank", "lower_fence", "upper_fence", "n_outliers", "iqr_outlier_rate"
     )
 
@@ -197,20 +380,24 @@ def top_outlier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's outliers, counted against fences from estimated quartiles."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    rates = numeric_features.outlier_rates(accounts, ACCOUNTS.numeric, exact=False)
+    rates = outlier_rates(accounts, ACCOUNTS.numeric, exact=False)
     return rates.drop("lower_fence", "upper_fence")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and clipping percentiles of each numeric feature, overall and by class."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return numeric_features.estimated_percentiles(accounts, ACCOUNTS.numeric, ACCOUNTS.label)
+    populations = F.explode(F.array(F.lit("all"), F.col(ACCOUNTS.label).cast("string"))).alias("population")
+    values = long_form(accounts, numbers(accounts, ACCOUNTS.numeric), keep=[populations])
+    shares = {str(percent): percent / 100 for percent in (1, 25, 50, 75, 99)}
+    return (
+        estimated_quantiles(values, ["feature", "population"], shares)
+        .unpivot(["feature", "population", "n"], list(shares), "pct", "approx_value")
+        .select("feature", "population", F.col("pct").cast("int"), "n", "approx_value")
+    )
 
 
-def summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric feature's mean and median among accounts that pay and accounts that default."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return numeric_features.summary_by_class(accounts, ACCOUNTS.numeric, ACCOUNTS.label)
+# Heavy-tailed features, and how the classes differ
 
 
 def log_scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,37 +408,292 @@ def log_scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.select(ACCOUNTS.id, *scaled)
 
 
+def _clip_bounds(table: Source, features: Sequence[KeyFeature]) -> dict[str, tuple[float, float]]:
+    """The floor and cap quantiles of each feature that has a value."""
+    if not features:
+        return {}
+    shares = sorted({bound for feature in features for bound in (feature.floor, feature.cap)})
+    names = {bound: f"bound_{index}" for index, bound in enumerate(shares)}
+    keys = {feature.column: feature for feature in features}
+    quantiles = exact_quantiles(stacked(table, list(keys)), ["feature"], dict(zip(names.values(), shares)))
+    rows = {row.feature: row for row in quantiles.collect()}
+    return {name: (row[names[keys[name].floor]], row[names[keys[name].cap]]) for name, row in rows.items()}
+
+
+def _clip(value: Column, floor: float, cap: float) -> Column:
+    return F.when(value < floor, floor).when(value > cap, cap).otherwise(value)
+
+
 def clip_to_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's key features, with extremes capped at percentiles of the whole table."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    clipped = numeric_features.clip_to_quantiles(accounts, ACCOUNTS.key_features)
-    return clipped.select(ACCOUNTS.id, *(feature.column for feature in ACCOUNTS.key_features))
+    values = numbers(accounts, (feature.column for feature in ACCOUNTS.key_features))
+    for name, (floor, cap) in _clip_bounds(accounts, ACCOUNTS.key_features).items():
+        values[name] = _clip(values[name], floor, cap)
+    return accounts.withColumns(values).select(ACCOUNTS.id, *values)
+
+
+def centres_by_class(table: Source, features: Sequence[str], label: str) -> DataFrame:
+    """The mean and the exact median of each feature, with the two classes side by side."""
+    by = ["feature", "y_true"]
+    values = stacked(table, features, label)
+    means = values.groupBy(*by).agg(_mean(F.col("value")).alias("mean"))
+    both = means.join(exact_quantiles(values, by, {"median": 0.5}), by, "left")
+    listed = local_table(values.sparkSession, ({"feature": name} for name in features), "feature string")
+    return (
+        listed.join(both, "feature", "left")
+        .unpivot(by, ["mean", "median"], "stat", "value")
+        .groupBy("feature", "stat")
+        .agg(*[F.max(F.when(F.col("y_true") == y, F.col("value"))).alias(f"target_{y}") for y in (0, 1)])
+    )
+
+
+def summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric feature's mean and median among accounts that pay and accounts that default."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return centres_by_class(accounts, ACCOUNTS.numeric, ACCOUNTS.label)
+
+
+def histograms_by_class(table: Source, features: Sequence[KeyFeature], label: str, bins: int = 40) -> DataFrame:
+    """Each feature's distribution per class, on bins that both classes share."""
+    value, is_logged = F.col("value").cast("double"), F.col("feature").isin([f.column for f in features if f.log_scale])
+    values = stacked(table, [feature.column for feature in features], label)
+    scaled = values.withColumn("value", F.when(is_logged, log_scale(value)).otherwise(value))
+    return histogram(scaled, ["feature"], bins, series=["y_true"])
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each key feature in either class, on 40 shared bins."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return numeric_features.class_histograms(accounts, ACCOUNTS.key_features, ACCOUNTS.label)
+    return histograms_by_class(accounts, ACCOUNTS.key_features, ACCOUNTS.label)
+
+
+def boxes_by_class(table: Source, features: Sequence[KeyFeature], label: str) -> DataFrame:
+    """Quartiles and whiskers of each feature per class, after clipping as in :func:`clip_to_quantiles`."""
+    clipped = value = F.col("value").cast("double")
+    for name, bounds in _clip_bounds(table, features).items():
+        clipped = F.when(F.col("feature") == name, _clip(value, *bounds)).otherwise(clipped)
+    values = stacked(table, [feature.column for feature in features], label)
+    return box_stats(values.withColumn("value", clipped), ["feature", "y_true"])
 
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and whiskers of each key feature in either class, after capping extremes."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return numeric_features.class_box_stats(accounts, ACCOUNTS.key_features, ACCOUNTS.label)
+    return boxes_by_class(accounts, ACCOUNTS.key_features, ACCOUNTS.label)
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every feature and the label with one another."""
-    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return correlation.correlation_matrix(accounts, [*ACCOUNTS.features, ACCOUNTS.label])
+# Pearson correlations, each over the rows where both of its columns have a value
+
+
+def _pearson(joint: Column, spread_a: Column, spread_b: Column) -> Column:
+    """From sums of centred products. Null for a constant side, where ``corr`` would raise."""
+    ratio = F.try_divide(joint, F.sqrt(spread_a * spread_b))
+    return F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
+
+
+def _ranked(correlations: DataFrame) -> DataFrame:
+    return correlations.withColumn("feature_rank", rank_by(highest(F.abs("correlation")), "feature"))
+
+
+def correlate_with_label(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each feature's signed correlation with the label, ranked by strength."""
+    values = long_form(table, numbers(table, features), keep=[column(label).cast("double").alias("y_true")])
+    pair = ("y_true", "value")
+    correlation = _pearson(F.regr_sxy(*pair), F.regr_sxx(*pair), F.regr_syy(*pair))
+    return _ranked(values.groupBy("feature").agg(correlation.alias("correlation")))
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by the strength of their correlation with the label."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    return correlation.label_correlations(accounts, ACCOUNTS.features, ACCOUNTS.label)
+    return correlate_with_label(accounts, ACCOUNTS.features, ACCOUNTS.label)
+
+
+class _Moments(NamedTuple):
+    """Square matrices. Entry ``[a, b]`` describes column ``a`` over the rows that have both a and b."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    joint: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Moments":
+        cells = np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns])
+        known = ~np.isnan(cells)
+        # Working around the median keeps the sums of squares accurate for large, similar values.
+        centre = np.array([[np.median(row[has]) if has.any() else 0.0] for row, has in zip(cells, known)])
+        centred, ones = np.where(known, cells - centre, 0.0), known.astype(float)
+        n, sums = ones @ ones.T, centred @ ones.T
+        drift = sums / np.maximum(n, 1)
+        low, high = np.empty_like(n), np.empty_like(n)
+        for b, has in enumerate(known):
+            beside = cells.compress(has, axis=1)
+            low[:, b] = np.fmin.reduce(beside, axis=1, initial=np.inf)
+            high[:, b] = np.fmax.reduce(beside, axis=1, initial=-np.inf)
+        spread, joint = centred**2 @ ones.T - sums * drift, centred @ centred.T - sums * drift.T
+        return cls(n, centre + drift, spread, joint, low, high)
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        n = self.n + other.n
+        step, pull = other.mean - self.mean, other.n / np.maximum(n, 1)
+        return _Moments(
+            n,
+            np.where(self.n > 0, self.mean + step * pull, other.mean),
+            self.spread + other.spread + step * step * self.n * pull,
+            self.joint + other.joint + step * step.T * self.n * pull,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+
+_MOMENT_COLUMNS = [f"{moment}_{side}" for moment in _Moments._fields for side in "ab"]
+
+
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per pair of columns ``a <= b``, with the moments of both sides."""
+    total = None
+    for moments in map(_Moments.of, batches):
+        total = moments if total is None else total.merge(moments)
+    if total is not None:
+        a, b = np.triu_indices(len(total.n))
+        sides = [side for matrix in total for side in (matrix[a, b], matrix[b, a])]
+        yield pa.record_batch([a, b, *sides], ["a", "b", *_MOMENT_COLUMNS])
+
+
+def correlate_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ordered pair of the columns, with ``n_pairs`` and ``correlation``.
+
+    A SQL aggregate per pair is too wide for code generation. Each task instead reduces its rows with a
+    few matrix products, and Spark pools the tasks' moments around each pair's overall means.
+    """
+    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in _MOMENT_COLUMNS)])
+    parts = table.select(*[value.alias(f"c{i}") for i, value in enumerate(numbers(table, columns).values())])
+    parts = parts.mapInArrow(_partition_moments, schema)
+
+    n, pair = F.col("n_a"), Window.partitionBy("a", "b")
+    drifts, spreads = {}, []
+    for side in "ab":
+        mean, drift = F.col(f"mean_{side}"), F.col(f"drift_{side}")
+        drifts[f"drift_{side}"] = mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        varies = F.min(f"low_{side}") < F.max(f"high_{side}")
+        spreads.append(F.when(varies, F.sum(F.col(f"spread_{side}") + n * drift * drift)))
+    correlation = _pearson(F.sum(F.col("joint_a") + n * F.col("drift_a") * F.col("drift_b")), *spreads)
+    on_diagonal = F.col("a") == F.col("b")
+    pooled = parts.withColumns(drifts).groupBy("a", "b").agg(
+        F.sum(n).cast("bigint").alias("n_pairs"),
+        F.when(on_diagonal, F.rint(correlation)).otherwise(correlation).alias("correlation"),
+    )
+
+    a, b = (F.get(F.lit(list(columns)), side) for side in "ab")
+    orders = [F.struct(x.alias("column_a"), y.alias("column_b")) for x, y in ((a, b), (b, a))]
+    return pooled.select(F.inline(F.array_distinct(F.array(*orders))), "n_pairs", "correlation")
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every feature and the label with one another."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return correlate_columns(accounts, [*ACCOUNTS.features, ACCOUNTS.label])
+
+
+def label_row(matrix: DataFrame, label: str) -> DataFrame:
+    """:func:`correlate_with_label`, read from a :func:`correlate_columns` of the features and the label."""
+    beside_label = matrix.where((F.col("column_a") == label) & (F.col("column_b") != label))
+    return _ranked(beside_label.select(F.col("column_b").alias("feature"), "correlation"))
+
+
+def strongest_block(matrix: DataFrame, label: str, top: int = 12) -> DataFrame:
+    """The part of such a matrix for the features closest to the label, and for the label after them."""
+    matrix = pin(matrix)
+    columns = [*(row.feature for row in label_row(matrix, label).orderBy("feature_rank").take(top)), label]
+    ranks = {f"rank_{x}": F.array_position(F.lit(columns), F.col(f"column_{x}")).cast("int") for x in "ab"}
+    ranked_pairs = matrix.select("column_a", "column_b", *named(ranks), "correlation")
+    return ranked_pairs.where((F.col("rank_a") > 0) & (F.col("rank_b") > 0))
 
 
 def top_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the twelve features closest to the label correlate with one another and with it."""
-    return correlation.top_correlation_matrix(correlation_matrix(spark, data_dir), ACCOUNTS.label)
+    return strongest_block(correlation_matrix(spark, data_dir), ACCOUNTS.label)
+
+
+# All reports at once
+
+
+def explore(table: DataFrame, spec: TableSpec, out: Folder) -> Published:
+    """Publish the class, code, distribution and correlation tables, and return the main findings.
+
+    The table is read three times: for its labels, for its value counts and for its correlations.
+    """
+    spec.check(table)
+    label, shown = spec.label, [part.column for part in (*spec.key_features, *spec.bands)]
+    counts, imbalance, matrix = concurrently(
+        out.spark,
+        lambda: ValueCounts.of(table, [*spec.numeric, *spec.documented_codes, *spec.status_columns, *shown], label),
+        lambda: pin(imbalance_summary(table, label)),
+        lambda: pin(correlate_columns(table, [*spec.features, label])),
+    )
+    strays, described, correlations = concurrently(
+        out.spark,
+        lambda: pin(find_stray_codes(counts, spec.documented_codes)),
+        lambda: pin(describe(counts, spec.numeric)),
+        lambda: pin(label_row(matrix, label)),
+    )
+    strongest = correlations.where(F.col("feature_rank") <= TOP_FINDINGS)
+    skewed = most_skewed(described, TOP_FINDINGS)
+    findings = _findings(imbalance, strays, strongest, skewed)
+    with out.new_version() as folder:
+        folder.write_reports(
+            {
+                "class_box_stats": lambda: boxes_by_class(counts, spec.key_features, label),
+                "class_histograms": lambda: histograms_by_class(counts, spec.key_features, label),
+                "summary_by_class": lambda: centres_by_class(counts, spec.numeric, label),
+                "top_correlation_matrix": lambda: strongest_block(matrix, label),
+                "rate_by_code": lambda: rate_by_code(counts, list(spec.documented_codes), label),
+                "rate_by_status": lambda: rate_by_status(counts, spec.status_columns, label),
+                "rate_by_band": lambda: rate_by_band(counts, spec.bands, label),
+                "class_imbalance": lambda: imbalance,
+                "unexpected_codes": lambda: strays,
+                "numeric_diagnostics": lambda: described,
+                "most_outliers": lambda: most_outliers(described),
+                "label_correlations": lambda: correlations,
+            }
+        )
+        # There may be any number of unexpected codes. The document counts them, and Spark writes them all.
+        stray_counts = strays.groupBy("feature").agg(F.count("*").alias("n_codes"), F.sum("n").alias("n_rows"))
+        document = {
+            "class_imbalance": records(imbalance)[0],
+            "unexpected_codes": records(stray_counts.orderBy("feature")),
+            "top_correlations": records(strongest.orderBy("feature_rank")),
+            "most_skewed": records(skewed.orderBy("feature_rank")),
+        }
+        folder.write_document("findings.json", document)
+        nested = findings.select("section", F.struct("item", "value", "item_rank").alias("finding"))
+        nested.write.json(f"{folder.path}/findings", ignoreNullFields=False)
+    return Published(folder, findings)
+
+
+def _findings(imbalance: DataFrame, strays: DataFrame, strongest: DataFrame, skewed: DataFrame) -> DataFrame:
+    """The findings as one long table of ``section``, ``item``, ``value`` and ``item_rank``."""
+
+    def section(name: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
+        rank = F.col("feature_rank") if "feature_rank" in rows.columns else F.lit(None).cast("int")
+        picked = rows.select(F.lit(name), item, F.col(value).cast("double"), rank)
+        return picked.toDF("section", "item", "value", "item_rank")
+
+    balance = long_form(imbalance, ["n_samples", "positive_rate", "majority_class", "majority_accuracy"])
+    sections = [
+        section("imbalance", balance, F.col("feature"), "value"),
+        section("unexpected_code", strays, F.concat_ws("_", "feature", "code"), "code"),
+        section("correlation", strongest, F.col("feature"), "correlation"),
+        section("skew", skewed, F.col("feature"), "skew"),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
+def explore_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The main findings on imbalance, stray codes, correlation and skew, published with the tables behind them."""
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return explore(accounts, ACCOUNTS, Folder.at(spark, out)).table

@@ -1,22 +1,206 @@
-"""Loading, auditing and merging delivered account extracts."""
+"""Loading, auditing and merging delivered extracts: comma-separated files whose header follows a banner line.
+
+Extracts are handled as a table of lines with ``file_id``, ``line_no`` (from 1) and ``line_text``. Each file has its
+own header, so its columns may come in any order, and no file has to fit in one task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.cards import ACCOUNT_SCHEMA, ACCOUNTS
-from riskloom.functions.columns import column
-from riskloom.runtime import cached, concurrently
-from riskloom.sources import sheets
+from riskloom.functions.columns import column, named, require_columns
+from riskloom.runtime import attach, cached, concurrently, pin, with_fixed_partitions
 from riskloom.sources.folders import Folder, Published
-from riskloom.sources.sheets import good_rows, parse_sheets, rejected_lines
 from riskloom.spec import TableSpec
 
+HEADER_LINE = 2
+_COLUMNS = ACCOUNT_SCHEMA.names
+
+# A cell is empty or NaN, both of which mean null, or a whole number short enough to fit a bigint.
+NULL_CELLS = ("", "NaN")
+CELL_PATTERN = "(?:-?[0-9]{1,18}+|NaN|)"
+
+# Why a line is rejected.
+BAD_HEADER, BAD_SHAPE = "bad_header", "bad_shape"
+BAD_CELL, MISSING_ID, BAD_LABEL = BAD_VALUES = ("bad_cell", "missing_id", "bad_label")
+
 # Of several lines for one key, the greatest in these columns is the most recent.
 DELIVERY_ORDER = ("sent_at", "file_id", "line_no")
 
-_COLUMNS = ACCOUNT_SCHEMA.names
+
+# Reading files
+
+
+def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files in a folder, with ``file_path`` and the modification time as ``sent_at``.
+
+    A file named by a number has that number as ``file_id``; any other has a hash of its path. Large
+    files are read in blocks, and a line's number is its place in its block plus the lines before that.
+    """
+    number_in_name = F.regexp_substr("_metadata.file_name", F.lit(r"^(0|[1-9][0-9]{0,17})(?=\.csv$)"))
+    lines = spark.read.text(path).select(
+        F.coalesce(number_in_name.cast("bigint"), F.xxhash64("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    # Places depend on how files were packed into tasks, so both uses below must see the same reading.
+    lines = with_fixed_partitions(lines)
+    sizes = F.count("*").alias("size"), F.max("place").alias("last")
+    blocks = pin(lines.groupBy("file_id", "file_path", "block").agg(*sizes))
+    clash = blocks.where(F.col("block") == 0).groupBy("file_id").count().where(F.col("count") > 1).first()
+    if clash:
+        raise ValueError(f"Several files below {path} have the number {clash.file_id}")
+    through_block = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = blocks.select("file_id", "block", (through_block - F.col("last")).alias("shift"))
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return attach(lines, shifts, ["file_id", "block"]).select("file_id", line_no, "sent_at", "line_text", "file_path")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Well-formed CSV files that share one header, such as a processed copy of an extract.
+
+    Header names are matched like those of extracts, and a cell that cannot be read fails the job. For
+    files with a banner, differing headers or bad lines, use :func:`read_sheet_files`.
+    """
+    text = spark.read.csv(path, header=True, enforceSchema=False, nullValue="NaN", escape='"', mode="FAILFAST")
+    renamed = [column(name).alias(name.strip(" ").lower().replace(" ", "_")) for name in text.columns]
+    table = text.select(*renamed)
+    require_columns(table, schema.names, "The table")
+    return table.select(*[column(field.name).cast(field.dataType).alias(field.name) for field in schema])
+
+
+# Parsing lines, and setting aside those that cannot be read
+
+
+def _once(value: Column) -> Column:
+    """Keep Catalyst from copying a costly expression into every filter that mentions it."""
+    return F.explode(F.array(value))
+
+
+def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file with a header: its cell count, where each wanted column is, and whether all are there once."""
+    wanted, names = F.lit(list(columns)), F.col("names")
+    tidy = F.transform(F.split("line_text", ","), lambda cell: F.translate(F.lower(F.trim(cell)), " ", "_"))
+    n_missing = F.size(F.array_except(wanted, names))
+    n_mentions = F.size(F.filter(names, lambda name: F.array_contains(wanted, name)))
+    return (
+        lines.where((F.col("line_no") == HEADER_LINE) & F.col("line_text").isNotNull())
+        .select("file_id", _once(tidy).alias("names"))
+        .select(
+            "file_id",
+            ((n_missing == 0) & (n_mentions == len(columns))).alias("header_ok"),
+            n_missing.alias("n_missing_columns"),
+            F.size(names).alias("n_cells"),
+            F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("places"),
+        )
+        .distinct()
+    )
+
+
+def _parse(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Every line, banner and header included, with its file's header findings, its values and a ``reason``."""
+    require_columns(lines, ["file_id", "line_no", "line_text"], "The table of lines")
+    cells, wanted = F.col("cells"), F.col("wanted")
+    well_formed = F.concat_ws(",", wanted).rlike(rf"\A{CELL_PATTERN}(?:,{CELL_PATTERN})*+\z")
+    fault = (
+        F.when(~F.col("header_ok"), BAD_HEADER)
+        .when(cells.isNull() | (F.size(cells) != F.col("n_cells")), BAD_SHAPE)
+        .when(~well_formed, BAD_CELL)
+    )
+    picked = F.array(*[F.trim(F.get(cells, F.get("places", index))) for index in range(len(columns))])
+    is_readable = F.col("fault").isNull()
+    # One loop over the cells: a cast per column would generate a method too long for the JVM to compile.
+    as_numbers = F.transform(wanted, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell.cast("bigint")))
+    values = {name: F.get("numbers", index) for index, name in enumerate(columns)}
+    reason = (
+        F.when(~is_readable, F.col("fault"))
+        .when(values[spec.id].isNull(), MISSING_ID)
+        .when(values[spec.label].isNull() | ~values[spec.label].isin(0, 1), BAD_LABEL)
+    )
+    return (
+        attach(lines, _headers(lines, columns), ["file_id"], "left")
+        .fillna({"header_ok": False, "n_missing_columns": len(columns)})
+        .withColumn("cells", _once(F.split("line_text", ",")))
+        .withColumn("wanted", _once(picked))
+        .withColumn("fault", _once(fault))
+        .withColumn("numbers", _once(F.when(is_readable, as_numbers)))
+        .select(*lines.columns, "header_ok", "n_missing_columns", *named(values), reason.alias("reason"))
+    )
+
+
+def audit_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Per file, whether its header is usable and how many of its lines are good, misshapen or hold bad values."""
+    is_data, reason = F.col("line_no") > HEADER_LINE, F.col("reason")
+    file = ["file_id", "header_ok", "n_missing_columns"]
+    verdicts = _parse(lines, columns, spec).select(*file, "line_no", reason).distinct()
+    return verdicts.groupBy(*file).agg(
+        F.count_if(is_data).alias("n_lines"),
+        F.count_if(is_data & reason.isNull()).alias("n_good"),
+        F.count_if(is_data & (reason == BAD_SHAPE)).alias("n_bad_shape"),
+        F.count_if(is_data & reason.isin(*BAD_VALUES)).alias("n_bad_value"),
+    )
+
+
+def audit_account_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each extract, whether its header is usable and how many of its lines can be read."""
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    return audit_sheets(lines, _COLUMNS, ACCOUNTS)
+
+
+def parse_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """The lines after the headers, with one bigint per wanted column and a ``reason`` that is null if good.
+
+    A file whose header does not name each wanted column exactly once has all its lines rejected. Only
+    rejected lines keep their text.
+    """
+    parsed = _parse(lines, columns, spec).where(F.col("line_no") > HEADER_LINE).drop("header_ok", "n_missing_columns")
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+
+
+def good_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+    """The typed rows of :func:`parse_sheets`."""
+    return parsed.where(F.col("reason").isNull()).select(*keep, *map(column, columns))
+
+
+def rejected_lines(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines that :func:`parse_sheets` could not read, as delivered, each with its reason."""
+    return parsed.where(F.col("reason").isNotNull()).drop(*columns)
+
+
+def quarantined_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line that cannot be loaded, with the reason, to send back to whoever delivered it."""
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    parsed = parse_sheets(lines, _COLUMNS, ACCOUNTS)
+    return rejected_lines(parsed, _COLUMNS).select("file_id", "line_no", "reason", "line_text").distinct()
+
+
+def load_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec, out: Folder) -> Published:
+    """Publish the good lines as the typed table ``accounts``, and the others as ``quarantine``.
+
+    ``lines`` is a stored table of lines or comes from ``read_sheet_files``. Repeated lines count once.
+    """
+    with out.new_version() as folder, cached(parse_sheets(lines, columns, spec)) as parsed:
+        concurrently(
+            out.spark,
+            lambda: good_rows(parsed, columns).distinct().write.parquet(f"{folder.path}/accounts"),
+            lambda: rejected_lines(parsed, columns).distinct().write.parquet(f"{folder.path}/quarantine"),
+        )
+    return Published(folder, out.spark.read.parquet(f"{folder.path}/accounts"))
+
+
+def load_account_sheets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The readable lines of the extracts as typed accounts; the other lines go to quarantine."""
+    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
+    return load_sheets(lines, _COLUMNS, ACCOUNTS, Folder.at(spark, out)).table
+
+
+# Merging corrections
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -41,20 +225,6 @@ def apply_corrections(table: DataFrame, corrections: DataFrame, key: str) -> Dat
     return merged.select(column(key), "row.*", "merge_result")
 
 
-def load_sheets(lines: DataFrame, columns: Sequence[str], spec: TableSpec, out: Folder) -> Published:
-    """Publish the good lines as the typed table ``accounts``, and the others as ``quarantine``.
-
-    ``lines`` is a stored table of lines or comes from ``read_sheet_files``. Repeated lines count once.
-    """
-    with out.new_version() as folder, cached(parse_sheets(lines, columns, spec)) as parsed:
-        concurrently(
-            out.spark,
-            lambda: good_rows(parsed, columns).distinct().write.parquet(f"{folder.path}/accounts"),
-            lambda: rejected_lines(parsed, columns).distinct().write.parquet(f"{folder.path}/quarantine"),
-        )
-    return Published(folder, out.spark.read.parquet(f"{folder.path}/accounts"))
-
-
 def merged_table(table: DataFrame, lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The table with each key's most recent good line put in its place. It may be the result of an earlier merge."""
     spec.check(table)
@@ -70,28 +240,6 @@ def merge_sheets(table: DataFrame, lines: DataFrame, spec: TableSpec, out: Folde
     return Published(folder, out.spark.read.parquet(f"{folder.path}/accounts"))
 
 
-# Jobs over a folder of card tables
-
-
-def load_account_sheets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The readable lines of the extracts as typed accounts; the other lines go to quarantine."""
-    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
-    return load_sheets(lines, _COLUMNS, ACCOUNTS, Folder.at(spark, out)).table
-
-
-def quarantined_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line that cannot be loaded, with the reason, to send back to whoever delivered it."""
-    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
-    parsed = sheets.parse_sheets(lines, _COLUMNS, ACCOUNTS)
-    return sheets.rejected_lines(parsed, _COLUMNS).select("file_id", "line_no", "reason", "line_text").distinct()
-
-
-def audit_account_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each extract, whether its header is usable and how many of its lines can be read."""
-    lines = spark.read.parquet(f"{data_dir}/account_sheets.parquet")
-    return sheets.audit_sheets(lines, _COLUMNS, ACCOUNTS)
-
-
 def merge_sheets_into_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The accounts with the latest delivered corrections applied and new accounts added."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")

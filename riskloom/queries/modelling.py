@@ -13,15 +13,7 @@ from riskloom.functions.scores import CONFUSION_CELLS, TEN_METRICS, decision
 from riskloom.models.catalog import COMPARED, NETWORK_SEARCH, SEARCHED, STANDING_LOCK, TREE_SEARCH, Lock
 from riskloom.models.fitted import Candidates, FittedModel, fit_model
 from riskloom.models.training import BoostedTrees, Learner, Logistic, Network
-from riskloom.operators.metrics import (
-    additive_metrics,
-    classification_metrics,
-    precision_recall_curve,
-    ranking_metrics,
-    roc_curve,
-)
 from riskloom.operators.running_totals import RANGES_PER_PARTITION, running_totals
-from riskloom.operators.selection import leaderboard, metrics_long, rank_configs, train_and_validation, tuned_ranking
 from riskloom.operators.splitting import (
     FIT_SETS,
     SEED,
@@ -33,7 +25,22 @@ from riskloom.operators.splitting import (
     require_alignment,
     with_split,
 )
-from riskloom.operators.thresholds import best_thresholds, default_and_tuned, side_by_side, threshold_sweep
+from riskloom.queries.evaluation import (
+    HEADLINE_METRICS,
+    additive_metrics,
+    default_and_tuned,
+    full_sweep,
+    leaderboard,
+    measure_ranking,
+    measure_scores,
+    pick_thresholds,
+    precision_recall_curve,
+    rank_in_family,
+    roc_curve,
+    side_by_side,
+    train_and_validation,
+    tuned_ranking,
+)
 from riskloom.queries.extracts import merged_table
 from riskloom.runtime import attach, checkpoint, local_table, pin, records, shuffle_partitions
 from riskloom.sources.folders import CSV_OPTIONS, Folder, Published
@@ -80,7 +87,7 @@ def search(
     """Publish and return every configuration's settings, metrics and rank, and save each family's first."""
     with out.new_version() as folder:
         trial = run_trial(table, splits, spec, folder, learners, seed)
-        ranked = pin(rank_configs(trial.results))
+        ranked = pin(rank_in_family(trial.results))
         ranked.write.csv(f"{folder.path}/search_results", **CSV_OPTIONS)
         for best in ranked.where(F.col("config_rank") == 1).collect():
             trial.candidates.models[best.run_id].save(folder / "models" / best.model_name)
@@ -117,7 +124,7 @@ def compare(
         folder.write_reports(
             summaries={
                 "ranking": lambda: ranking,
-                "metrics_long": lambda: metrics_long(ranking, by),
+                "metrics_long": lambda: ranking.unpivot(by, list(HEADLINE_METRICS), "metric", "score"),
                 "confusion": lambda: additive_metrics(scored, by).select(*by, *CONFUSION_CELLS),
             },
             details={
@@ -160,11 +167,11 @@ def tune(
         ranking = pin(ranking.join(trial.results.select("run_id", "n_validation"), "run_id"))
         by = ["model_name"]
         scored = attach(trial.validation, ranking.select("run_id", *by, "threshold"), ["run_id"])
-        sweep = pin(threshold_sweep(scored, by))
+        sweep = pin(full_sweep(scored, by))
         decisions = {"y_pred_default": decision(), "y_pred_tuned": decision(F.col("threshold"))}
         folder.write_reports(
             summaries={
-                "search_results": lambda: rank_configs(trial.results),
+                "search_results": lambda: rank_in_family(trial.results),
                 "threshold_sweep": lambda: sweep,
                 "default_vs_tuned": lambda: default_and_tuned(sweep, by),
                 "default_vs_tuned_wide": lambda: side_by_side(default_and_tuned(sweep, by), by),
@@ -172,7 +179,7 @@ def tune(
             },
             details={"validation_predictions": lambda: scored.withColumns(decisions)},
         )
-        _save_choices(folder, trial.candidates, ranking, best_thresholds(sweep, by))
+        _save_choices(folder, trial.candidates, ranking, pick_thresholds(sweep, by))
     return Published(folder, ranking)
 
 
@@ -238,7 +245,7 @@ def refit_and_test(
         )
         scored.write.parquet(f"{folder.path}/test_predictions")
         scored, by = out.spark.read.parquet(f"{folder.path}/test_predictions"), ["model_name"]
-        metrics = pin(classification_metrics(scored, by, lock.threshold))
+        metrics = pin(measure_scores(scored, by, lock.threshold))
         folder.write_reports(
             summaries={"test_metrics": lambda: metrics, "confusion": lambda: metrics.select(*by, *CONFUSION_CELLS)},
             details={
@@ -328,7 +335,7 @@ def permutation_importance(
     so the rows are shuffled ``repeats`` times and not once for each feature.
     """
     rows = checkpoint(rows.select(column(spec.id), "y_true", *map(column, spec.features)))
-    base = ranking_metrics(checkpoint(score(rows).select("y_true", "y_prob")), []).first()
+    base = measure_ranking(checkpoint(score(rows).select("y_true", "y_prob")), []).first()
     pairs = pair_with_donors(rows, spec.id, repeats, seed)
     # Scoring multiplies the rows by the number of features, which adaptive execution cannot foresee.
     variants = pairs.repartition(shuffle_partitions(rows.sparkSession), F.col("row")[spec.id]).withColumn(
@@ -341,7 +348,7 @@ def permutation_importance(
     by = ["feature", "repeat"]
     scored = checkpoint(score(variants.select(*by, "row.y_true", *inputs)).select(*by, "y_true", "y_prob"))
     drop = base.pr_auc - F.col("pr_auc")
-    summary = ranking_metrics(scored, by).groupBy("feature").agg(
+    summary = measure_ranking(scored, by).groupBy("feature").agg(
         F.max(F.col("n_positive") + F.col("n_negative")).alias("n_validation"),
         F.lit(base.pr_auc).cast("double").alias("base_pr_auc"),
         F.avg(drop).alias("importance"),

@@ -17,18 +17,16 @@ from riskloom.cards import ACCOUNTS, PREDICTION_SCHEMA, RECORD_SCHEMA
 from riskloom.functions.columns import column, long_form, nan_as_null, numbers, shuffle_key, utc_date
 from riskloom.functions.scores import CONFUSION_CELLS
 from riskloom.models.catalog import STANDING_LOCK
-from riskloom.operators import errors
 from riskloom.operators.distributions import fences
-from riskloom.operators.errors import error_rates, segment_label
-from riskloom.operators.metrics import additive_metrics, with_locked_threshold
 from riskloom.operators.preparation import Preparer, count_codes
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.splitting import TRAIN, VALIDATION, with_split
-from riskloom.operators.thresholds import best_thresholds, grid_counts, sweep_counts
-from riskloom.plans.prepare import read_preparation, write_preparation
+from riskloom.queries.diagnostics import add_up, error_rates, outcome_counts, segment_label, with_outcomes
+from riskloom.queries.evaluation import additive_metrics, grid_counts, pick_thresholds, sweep_counts
 from riskloom.queries.extracts import latest_per_key
+from riskloom.queries.features import read_preparation, write_preparation
 from riskloom.queries.modelling import publish_model, read_model
-from riskloom.runtime import cached, pin
+from riskloom.runtime import attach, cached, pin
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
 from riskloom.streaming.live_table import LiveTable, frozen, keep_report, start, state_on_disk, stream_table
@@ -144,7 +142,8 @@ def quality_stream(
 
 def metrics_stream(scores: DataFrame, runs: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
     """Keep the confusion counts, decision metrics and losses of every run and split at its locked threshold."""
-    metrics = additive_metrics(with_locked_threshold(scores, runs), ["run_id", "split"], F.col("locked_threshold"))
+    registered = attach(scores, runs.select("run_id", "locked_threshold"), ["run_id"])
+    metrics = additive_metrics(registered, ["run_id", "split"], F.col("locked_threshold"))
     return keep_report(metrics, lambda rows: rows, out, every)
 
 
@@ -152,12 +151,12 @@ def threshold_stream(scores: DataFrame, out: Folder, every: str | None = None) -
     """Keep each run's best F1 threshold over all its validation scores so far."""
     by = ["run_id"]
     counts = grid_counts(scores.where(F.col("split") == VALIDATION), by)
-    return keep_report(counts, lambda rows: best_thresholds(sweep_counts(rows, by), by, ["f1"]), out, every)
+    return keep_report(counts, lambda rows: pick_thresholds(sweep_counts(rows, by), by, ["f1"]), out, every)
 
 
 def segment_table(segment: str, out: Folder) -> LiveTable:
     """The table of :func:`segment_stream`."""
-    return LiveTable(out, lambda counts: errors.add_up(counts, ["run_id", segment]))
+    return LiveTable(out, lambda counts: add_up(counts, ["run_id", segment]))
 
 
 def segment_stream(
@@ -192,10 +191,10 @@ def segment_stream(
     segments = out.spark.read.schema(with_bucket(narrow, n_buckets).schema).parquet(f"{stored.path}/segments")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        per_key = errors.outcome_counts(errors.with_outcomes(batch, thresholds), ["run_id", column(spec.id)])
+        per_key = outcome_counts(with_outcomes(batch, thresholds), ["run_id", column(spec.id)])
         with cached(with_bucket(per_key, n_buckets)) as counts:
             touched = segments.where(F.col("bucket").isin(counts.agg(F.collect_set("bucket")).first()[0]))
-            totals.upsert(errors.add_up(counts.join(touched, ["bucket", spec.id]), ["run_id", segment]), batch_id)
+            totals.upsert(add_up(counts.join(touched, ["bucket", spec.id]), ["run_id", segment]), batch_id)
 
     return start(scores.where(F.col("split") == VALIDATION).writeStream.foreachBatch(add_batch), out, every)
 

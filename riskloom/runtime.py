@@ -80,11 +80,6 @@ def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
-def name_table(spark: SparkSession, heading: str, names: Iterable[str]) -> DataFrame:
-    """One row per name. Reports start from it so that a column without values still gets its row."""
-    return local_table(spark, ({heading: name} for name in names), f"{heading} string")
-
-
 def pin(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics once: in memory if they prove small, otherwise in a checkpoint."""
     if statistics.isLocal():

@@ -1 +1 @@
-"""Reading input tables and extracts, and publishing outputs."""
+"""Versioned folders, through which jobs publish their outputs and read those of earlier jobs."""

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from riskloom import ACCOUNTS
-from riskloom.operators import metrics
 from riskloom.queries import diagnostics, evaluation, evaluation_sql, exploration
 from tests.support import duckdb_over, table_of
 
@@ -84,10 +83,10 @@ def test_scores_are_ordered_only_as_a_last_resort(spark, monkeypatch, squeeze, m
     risk = random.beta(2, 5, 20_000)
     rows = zip((random.random(20_000) < risk).astype(int).tolist(), squeeze(risk).tolist())
     table = table_of(spark, "y_true bigint, y_prob double", rows)
-    exact = metrics.ranking_metrics(table, []).first()
+    exact = evaluation.measure_ranking(table, []).first()
     if not may_order:
-        monkeypatch.delattr(metrics, "ranking_metrics")
-    assert tuple(metrics.estimated_ranking_metrics(table, []).first()) == pytest.approx(tuple(exact), abs=0.001)
+        monkeypatch.delattr(evaluation, "measure_ranking")
+    assert tuple(evaluation.estimated_ranking_metrics(table, []).first()) == pytest.approx(tuple(exact), abs=0.001)
 
 
 def test_calibration_table(spark, data_dir):

@@ -4,14 +4,16 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import decision_metrics
-from riskloom.operators.calibration import calibration_table
-from riskloom.operators.metrics import classification_metrics, ranking_metrics, roc_curve
-from riskloom.operators.thresholds import (
-    best_thresholds,
+from riskloom.queries.diagnostics import rates_by_quantile
+from riskloom.queries.evaluation import (
     decision_sweep,
     default_and_tuned,
+    full_sweep,
+    measure_ranking,
+    measure_scores,
+    pick_thresholds,
+    roc_curve,
     side_by_side,
-    threshold_sweep,
 )
 from tests.support import assert_rows, table_of
 
@@ -24,7 +26,7 @@ def scored(spark, rows):
 
 
 def test_ten_metrics_of_a_worked_example(spark):
-    row = classification_metrics(scored(spark, EIGHT_ROWS + UNMEASURABLE), []).first()
+    row = measure_scores(scored(spark, EIGHT_ROWS + UNMEASURABLE), []).first()
     assert (row.n, row.tn, row.fp, row.fn, row.tp) == (8, 2, 2, 1, 3)
     assert (row.pr_auc, row.roc_auc) == pytest.approx((0.709524, 0.6875), abs=1e-6)
     assert (row.log_loss, row.brier_score) == pytest.approx((0.674464, 0.24125), abs=1e-6)
@@ -54,8 +56,8 @@ def test_areas_match_all_pairs_and_mllib_and_survive_rescaling(spark):
     pr_auc = np.mean([labels[scores >= score].mean() for score in scores[labels]])
     expected = [(int(labels.sum()), int((~labels).sum()), float(roc_auc), float(pr_auc))]
 
-    assert_rows(ranking_metrics(table, []), expected)
-    assert_rows(ranking_metrics(table.withColumn("y_prob", F.pow("y_prob", 9)), []), expected)
+    assert_rows(measure_ranking(table, []), expected)
+    assert_rows(measure_ranking(table.withColumn("y_prob", F.pow("y_prob", 9)), []), expected)
     mllib = BinaryClassificationEvaluator(rawPredictionCol="y_prob", labelCol="y_true", numBins=0)
     assert mllib.evaluate(table) == pytest.approx(roc_auc)
 
@@ -75,12 +77,12 @@ def test_every_score_on_the_grid_reaches_its_own_threshold_and_no_lower_score_do
 
 
 def test_the_lowest_of_equally_good_thresholds_wins(spark):
-    best = best_thresholds(decision_sweep(scored(spark, [(0, 0.28), (1, 0.8)]), []), [])
+    best = pick_thresholds(decision_sweep(scored(spark, [(0, 0.28), (1, 0.8)]), []), [])
     assert_rows(best.select("criterion", "threshold"), [("f1", 0.29), ("balanced_accuracy", 0.29)])
 
 
 def test_wide_form_puts_default_and_tuned_metrics_in_one_row(spark):
-    compared = default_and_tuned(threshold_sweep(scored(spark, EIGHT_ROWS), []), [])
+    compared = default_and_tuned(full_sweep(scored(spark, EIGHT_ROWS), []), [])
     assert_rows(side_by_side(compared, [], ["threshold", "f1"]), [(0.5, 0.11, 2 / 3, 8 / 11)])
 
 
@@ -93,4 +95,4 @@ def test_calibration_matches_interpolated_deciles(spark):
         (int(b), int((bins == b).sum()), float(scores[bins == b].mean()), float(labels[bins == b].mean()))
         for b in set(bins)
     ]
-    assert_rows(calibration_table(scored(spark, zip(labels.tolist(), scores.tolist())), []), expected)
+    assert_rows(rates_by_quantile(scored(spark, zip(labels.tolist(), scores.tolist())), []), expected)

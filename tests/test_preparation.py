@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom import Bands, TableSpec
 from riskloom.operators import preparation
-from riskloom.operators.preparation import Preparer, audit, learn_codes, learn_numbers
+from riskloom.operators.preparation import Preparer, learn_codes, learn_numbers
 from riskloom.queries import features
+from riskloom.queries.features import audit
 from tests.support import assert_rows, table_of
 
 SPEC = TableSpec(id="key", label="label", numeric=("net amount", "empty"), codes=("pay.status",))

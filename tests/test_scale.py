@@ -10,12 +10,12 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from riskloom import ACCOUNTS, TableSpec, runtime
-from riskloom.operators.correlation import correlation_matrix
-from riskloom.operators.metrics import classification_metrics
-from riskloom.operators.preparation import MAX_INDICATORS, commonest_codes, fill_codes
-from riskloom.plans import prepare
+from riskloom.operators.preparation import MAX_INDICATORS
 from riskloom.queries import diagnostics, evaluation, exploration, splits
-from riskloom.queries.exploration import explore
+from riskloom.queries.evaluation import measure_scores
+from riskloom.queries.exploration import correlate_columns, explore
+from riskloom.queries.features import commonest_codes, fill_codes
+from riskloom.queries.splits import publish_split
 from riskloom.queries.streams import quality_stream
 from riskloom.streaming.live_table import LiveTable, stream_table
 from tests.support import assert_rows, count_reads, session_settings, table_of
@@ -68,10 +68,10 @@ def test_whole_jobs_read_their_table_a_few_times(spark, accounts, odd_dir, out):
     explore(table, ACCOUNTS, out / "explore").table.collect()
     assert reads() == 3
     table, reads = count_reads(accounts)
-    prepare.split(table, ACCOUNTS, out / "split").table.collect()
+    publish_split(table, ACCOUNTS, out / "split").table.collect()
     assert reads() <= 4
     scores, reads = count_reads(spark.read.parquet(f"{odd_dir}/predictions.parquet"))
-    classification_metrics(scores, ["run_id", "split"]).collect()
+    measure_scores(scores, ["run_id", "split"]).collect()
     assert reads() == 2
 
 
@@ -147,7 +147,7 @@ def test_correlations_pool_accurately_over_batches_and_partitions(spark):
     small = small.mask(random.random(small.shape) < 0.3).sort_values("a")
     small["d"] = np.where(small.c.isna(), small.a, 0.125)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        rows = correlation_matrix(spark.createDataFrame(small + 1e9), list("abcd")).collect()
+        rows = correlate_columns(spark.createDataFrame(small + 1e9), list("abcd")).collect()
     expected = small.corr()
     assert len(rows) == 16 and np.isnan(expected.c.d)
     for a, b, n_pairs, correlation in rows:

@@ -8,10 +8,8 @@ from pyspark.sql.types import StructType
 
 from riskloom import ACCOUNTS
 from riskloom.cards import ACCOUNT_SCHEMA
-from riskloom.queries.extracts import load_sheets, merge_sheets
+from riskloom.queries.extracts import load_sheets, merge_sheets, read_csv_table, read_sheet_files
 from riskloom.sources.folders import CSV_OPTIONS, MissingOutput
-from riskloom.sources.sheets import read_sheet_files
-from riskloom.sources.tables import read_csv_table
 from tests.awkward_tables import HEADER, sheet_line
 from tests.support import assert_rows, session_settings, table_of
 

@@ -12,14 +12,13 @@ from riskloom import TableSpec
 from riskloom.operators.splitting import (
     SplitMismatch,
     SplitShares,
-    balanced_weights,
     hold_out,
     require_alignment,
     sizes_after_cut,
-    stable_split,
-    stratified_split,
+    split_by_class,
 )
 from riskloom.queries import splits as split_jobs
+from riskloom.queries.splits import stable_split, weigh_classes
 from tests.support import assert_rows, table_of
 
 SPEC = TableSpec(id="key", label="is late", numeric=("x",), codes=())
@@ -34,7 +33,7 @@ def tally(splits):
 
 
 def test_counts_per_class_and_split_are_exact(spark):
-    assert tally(stratified_split(labelled(spark, 23_364, 6_636), SPEC)) == {
+    assert tally(split_by_class(labelled(spark, 23_364, 6_636), SPEC)) == {
         ("train", 0): 14_018,
         ("train", 1): 3_982,
         ("validation", 0): 4_673,
@@ -54,7 +53,7 @@ def test_counts_per_class_and_split_are_exact(spark):
     ],
 )
 def test_tiny_and_absent_classes(spark, zeros, ones, expected):
-    assert tally(stratified_split(labelled(spark, zeros, ones), SPEC)) == expected
+    assert tally(split_by_class(labelled(spark, zeros, ones), SPEC)) == expected
 
 
 @settings(database=None)
@@ -67,9 +66,9 @@ def test_a_cut_takes_its_share_from_both_classes_in_proportion(zeros, ones, shar
 
 def test_membership_follows_the_seed_and_not_the_layout_or_the_key_order(spark):
     table = labelled(spark, 3000, 1000)
-    first = sorted(stratified_split(table, SPEC).collect())
-    assert first == sorted(stratified_split(table.orderBy(F.desc("key")).repartition(5), SPEC).collect())
-    assert first != sorted(stratified_split(table, SPEC, seed=7).collect())
+    first = sorted(split_by_class(table, SPEC).collect())
+    assert first == sorted(split_by_class(table.orderBy(F.desc("key")).repartition(5), SPEC).collect())
+    assert first != sorted(split_by_class(table, SPEC, seed=7).collect())
     assert abs(np.corrcoef([(row.key, row.split == "test") for row in first], rowvar=False)[0, 1]) < 0.05
 
 
@@ -103,7 +102,7 @@ def test_impossible_shares_are_rejected(test, validation):
 
 def test_a_row_without_a_binary_label_is_rejected(spark):
     with pytest.raises(ValueError, match="2 rows have a is late that is neither"):
-        stratified_split(table_of(spark, "key bigint, `is late` bigint", [(1, 0), (2, None), (3, 2)]), SPEC)
+        split_by_class(table_of(spark, "key bigint, `is late` bigint", [(1, 0), (2, None), (3, 2)]), SPEC)
 
 
 def test_alignment_names_each_kind_of_mismatch(spark):
@@ -118,4 +117,4 @@ def test_alignment_names_each_kind_of_mismatch(spark):
 
 
 def test_a_single_class_has_weight_one(spark):
-    assert_rows(balanced_weights(table_of(spark, "y_true bigint", [(1,), (1,)])), [(1, 1.0), (1, 1.0)])
+    assert_rows(weigh_classes(table_of(spark, "y_true bigint", [(1,), (1,)])), [(1, 1.0), (1, 1.0)])

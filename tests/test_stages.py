@@ -16,10 +16,11 @@ from riskloom import ACCOUNTS, KeyFeature, TableSpec
 from riskloom.models.catalog import Lock
 from riskloom.models.fitted import FittedModel
 from riskloom.operators.splitting import SplitMismatch
-from riskloom.plans import prepare, study
+from riskloom.plans import study
 from riskloom.plans.study import STAGES, Study
 from riskloom.queries import features, modelling
 from riskloom.queries.modelling import compare, publish_lock, read_lock, read_tuned_models, tune
+from riskloom.queries.splits import publish_split, read_model_inputs, store_model_inputs
 from riskloom.sources.folders import FINISHED_MARKER, Folder, MissingOutput
 from tests.support import QUICK_LEARNERS, assert_rows, assert_same_scores
 
@@ -193,12 +194,12 @@ def test_stages_stop_on_a_split_that_does_not_match(accounts, splits, out):
         lambda: compare(accounts, stale, ACCOUNTS, out),
         lambda: tune(accounts, stale, ACCOUNTS, out),
         lambda: modelling.refit_and_test(accounts, stale, ACCOUNTS, lock, out),
-        lambda: prepare.adopt_and_prepare(accounts, stale, ACCOUNTS, out),
+        lambda: features.adopt_and_prepare(accounts, stale, ACCOUNTS, out),
     ):
         with pytest.raises(SplitMismatch, match="missing_ids=6"):
             stage()
     with pytest.raises(SplitMismatch, match="repeated_ids=6"):
-        prepare.split(accounts.union(accounts.where(F.col("id") < 0)), ACCOUNTS, out)
+        publish_split(accounts.union(accounts.where(F.col("id") < 0)), ACCOUNTS, out)
     assert out.find_current() is None
 
 
@@ -226,15 +227,15 @@ def test_preparation_summary_describes_the_saved_split(spark, odd_dir, accounts,
     assert_rows(summary, expected)
     assert len(Path(out.current().path, "feature_names.txt").read_text().splitlines()) == width
     with pytest.raises(SplitMismatch, match="extra_ids=6"):
-        prepare.prepare_held_out(accounts.where(F.col("id") > 0), ACCOUNTS, out)
+        features.prepare_held_out(accounts.where(F.col("id") > 0), ACCOUNTS, out)
 
 
 def test_one_split_of_the_stored_inputs_is_read_by_name(accounts, splits, out):
-    prepare.store_model_inputs(accounts, splits, ACCOUNTS, out)
+    store_model_inputs(accounts, splits, ACCOUNTS, out)
     expected = splits.where(F.col("split") == "test").select("id").collect()
-    assert_rows(prepare.read_model_inputs(out, "test").select("id"), expected)
+    assert_rows(read_model_inputs(out, "test").select("id"), expected)
     with pytest.raises(ValueError, match="Unknown split"):
-        prepare.read_model_inputs(out, "Test")
+        read_model_inputs(out, "Test")
 
 
 def test_a_search_saves_its_first_ranked_model(accounts, splits, out):

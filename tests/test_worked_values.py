@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom import Bands, KeyFeature, TableSpec
 from riskloom.functions.columns import log_scale
-from riskloom.operators import correlation, errors, label_rates, numeric_features, profiling, selection
-from riskloom.operators.value_counts import ValueCounts
-from riskloom.queries import evaluation
+from riskloom.queries import diagnostics, evaluation, exploration
+from riskloom.queries.exploration import ValueCounts
 from tests.support import assert_rows, table_of
 
 AGES = Bands("age", (0, 25, 35, 45), ("young", "middle", "older"))
@@ -58,40 +57,41 @@ def runs(spark):
 
 @pytest.fixture(scope="module")
 def outcomes(scored, runs, table):
-    return errors.with_attributes(errors.with_outcomes(scored.where(F.col("run_id") == 1), runs), table, SPEC)
+    return diagnostics.with_attributes(diagnostics.with_outcomes(scored.where(F.col("run_id") == 1), runs), table, SPEC)
 
 
 def test_equal_classes_make_class_zero_the_majority(table):
-    assert_rows(profiling.imbalance_summary(table, "label"), [(8, 4, 4, 0.5, 0, 0.5, 0.5, 0.5)])
-    assert_rows(profiling.imbalance_summary(table.where(F.col("id") > 3), "label"), [(5, 1, 4, 0.8, 1, 0.8, 0.8, 0.5)])
+    assert_rows(exploration.imbalance_summary(table, "label"), [(8, 4, 4, 0.5, 0, 0.5, 0.5, 0.5)])
+    mostly_ones = table.where(F.col("id") > 3)
+    assert_rows(exploration.imbalance_summary(mostly_ones, "label"), [(5, 1, 4, 0.8, 1, 0.8, 0.8, 0.5)])
 
 
 def test_label_rates_keep_missing_codes_drop_missing_statuses_and_list_empty_bands(source):
     by_code = [("grade", 1, 4, 0.25, 25.0), ("grade", 2, 2, 1.0, 100.0), ("grade", None, 2, 0.5, 50.0)]
-    assert_rows(label_rates.rate_by_code(source, ["grade"], "label"), by_code)
+    assert_rows(exploration.rate_by_code(source, ["grade"], "label"), by_code)
     by_status = [("grade", 1, 4, 0.25, True), ("grade", 2, 2, 1.0, False)]
-    assert_rows(label_rates.rate_by_status(source, ["grade"], "label", min_support=4), by_status)
+    assert_rows(exploration.rate_by_status(source, ["grade"], "label", min_support=4), by_status)
     by_band = [("missing", 0, 3, 2 / 3), ("young", 1, 3, 1 / 3), ("middle", 2, 0, None), ("older", 3, 2, 0.5)]
-    assert_rows(label_rates.rate_by_band(source, [AGES], "label").drop("feature"), by_band)
-    assert_rows(label_rates.unexpected_codes(source, {"grade": (1,)}), [("grade", 2, 2)])
+    assert_rows(exploration.rate_by_band(source, [AGES], "label").drop("feature"), by_band)
+    assert_rows(exploration.find_stray_codes(source, {"grade": (1,)}), [("grade", 2, 2)])
 
 
 def test_diagnostics_match_pandas_and_ties_rank_by_name(source):
-    described, frame = numeric_features.describe(source, SPEC.numeric), pd.DataFrame(COLUMNS, dtype=float)
+    described, frame = exploration.describe(source, SPEC.numeric), pd.DataFrame(COLUMNS, dtype=float)
     expected = frame[list(SPEC.numeric)].agg(["mean", "median", "std", "skew"]).T
     assert_rows(described.select("feature", *expected.columns), expected.itertuples())
-    skewed = numeric_features.most_skewed(described, 2).drop("skew")
+    skewed = exploration.most_skewed(described, 2).drop("skew")
     assert_rows(skewed, [("amount", 1, 2 / 8, 1 / 8, 1 / 7), ("mirror", 2, 2 / 8, 4 / 8, 1 / 7)])
-    outlying = numeric_features.most_outliers(described, 4).select("feature_rank", "feature", "iqr_outlier_rate")
+    outlying = exploration.most_outliers(described, 4).select("feature_rank", "feature", "iqr_outlier_rate")
     assert_rows(outlying, [(1, "age", 1 / 7), (2, "amount", 1 / 7), (3, "mirror", 1 / 7), (4, "flat", 0.0)])
 
 
 def test_class_summaries_histograms_and_boxes_count_repeated_values(source):
-    summary = numeric_features.summary_by_class(source, ["amount"], "label")
+    summary = exploration.centres_by_class(source, ["amount"], "label")
     assert_rows(summary, [("amount", "mean", 0.25, 107 / 3), ("amount", "median", 0.0, 4.0)])
-    histograms = numeric_features.class_histograms(source, [KeyFeature("age")], "label", bins=3)
+    histograms = exploration.histograms_by_class(source, [KeyFeature("age")], "label", bins=3)
     assert [row.n for row in histograms.orderBy("y_true", "bin_no").collect()] == [3, 1, 0, 1, 1, 1]
-    boxes = numeric_features.class_box_stats(source, [KeyFeature("amount", cap=0.75)], "label")
+    boxes = exploration.boxes_by_class(source, [KeyFeature("amount", cap=0.75)], "label")
     assert_rows(boxes.drop("feature"), [(0, 4, -0.25, 0.0, 0.5, -1.0, 0.5), (1, 3, 3.25, 3.5, 3.5, 3.0, 3.5)])
 
 
@@ -103,16 +103,16 @@ def test_log_scale_floors_at_zero_and_keeps_nulls(table):
 def test_correlations_rank_by_strength_then_name_with_constants_last(table):
     exact = pd.DataFrame(COLUMNS, dtype=float).corr().replace(np.nan, None).to_dict()
     ranked = [(name, exact["label"][name], rank) for rank, name in enumerate(["age", "amount", "mirror", "flat"], 1)]
-    matrix = correlation.correlation_matrix(table, [*SPEC.numeric, "label"])
-    assert_rows(correlation.label_correlations(table, SPEC.numeric, "label"), ranked)
-    assert_rows(correlation.label_row(matrix, "label"), ranked)
+    matrix = exploration.correlate_columns(table, [*SPEC.numeric, "label"])
+    assert_rows(exploration.correlate_with_label(table, SPEC.numeric, "label"), ranked)
+    assert_rows(exploration.label_row(matrix, "label"), ranked)
     shown = dict(enumerate([ranked[0][0], ranked[1][0], "label"], 1))
     expected = [(shown[a], shown[b], a, b, exact[shown[a]][shown[b]]) for a in shown for b in shown]
-    assert_rows(correlation.top_correlation_matrix(matrix, "label", top=2), expected)
+    assert_rows(exploration.strongest_block(matrix, "label", top=2), expected)
 
 
 def test_segment_rates_are_shares_of_the_whole_segment(outcomes):
-    rates = errors.segment_error_rates(outcomes, ["run_id"], SPEC, min_support=2)
+    rates = diagnostics.rates_by_segment(outcomes, ["run_id"], SPEC, min_support=2)
     assert_rows(
         rates.select("segment", "segment_value", "n", "error_rate", "fp_rate", "fn_rate", "is_supported"),
         [
@@ -128,10 +128,12 @@ def test_segment_rates_are_shares_of_the_whole_segment(outcomes):
 
 
 def test_tied_segments_and_mistakes_go_by_code_and_key(outcomes):
-    worst = errors.worst_segments(errors.outcome_counts(outcomes, ["run_id", "grade"]), ["run_id"], "grade", top=2)
+    counts = diagnostics.outcome_counts(outcomes, ["run_id", "grade"])
+    worst = diagnostics.rank_segments(counts, ["run_id"], "grade", top=2)
     assert_rows(worst.select("segment_rank", "grade"), [(1, 2), (2, None)])
     for kind, keys in (("FP", [1, 4]), ("FN", [6, 7])):
-        surest = errors.most_confident(errors.mistakes(outcomes.union(outcomes), kind, "id"), ["run_id"], "id", top=2)
+        wrong = diagnostics.mistakes(outcomes.union(outcomes), kind, "id")
+        surest = diagnostics.most_confident(wrong, ["run_id"], "id", top=2)
         assert_rows(surest.select("case_rank", "id"), enumerate(keys, 1))
 
 
@@ -140,8 +142,8 @@ def test_tied_configurations_rank_by_number_but_are_chosen_by_their_other_metric
     rows += [(4, "a", 4, None, 0.9, 0.9, 0.0), (5, "b", 2, 0.5, None, 0.5, 0.3), (6, "b", 1, 0.5, None, 0.5, 0.3)]
     metrics = "pr_auc double, roc_auc double, balanced_accuracy double, brier_score double"
     results = table_of(spark, f"run_id int, model_name string, config_idx int, {metrics}", rows)
-    assert_rows(selection.rank_configs(results).select("run_id", "config_rank"), enumerate([3, 1, 2, 4, 2, 1], 1))
-    assert_rows(selection.best_configs(results).select("run_id"), [(1,), (6,)])
+    assert_rows(evaluation.rank_in_family(results).select("run_id", "config_rank"), enumerate([3, 1, 2, 4, 2, 1], 1))
+    assert_rows(evaluation.best_configs(results).select("run_id"), [(1,), (6,)])
 
 
 def test_the_wide_file_shows_what_tuning_gains(scored, out):
