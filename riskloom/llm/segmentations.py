@@ -34,6 +34,8 @@ END_BYTE = 0xFF
 CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 TINY = 1e-300
+# A lattice and its draws take some hundred times the memory of the text that they are built from at once.
+LATTICE_BYTES = 1 << 19
 
 PIECE_MODEL = "piece_bpe_32k.model"
 _SAMPLES = "doc_id long, rank int, ids binary, log_probability double, log_inclusion double, round_trip boolean"
@@ -385,7 +387,7 @@ def sample_segmentations(
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transitions = model.vocabulary.transitions()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", LATTICE_BYTES):
             texts = [model.processor.normalize(text).replace(SPACE_MARK, " ").encode() for text in _texts(batch)]
             lattice = Lattice(model.vocabulary, transitions, texts, alpha)
             keys = batch["key"].to_numpy().view(np.uint64)
