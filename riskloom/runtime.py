@@ -20,6 +20,8 @@ from riskloom.functions.columns import column, count_true
 # A table of fixed-width statistics with at most this many rows may be held in memory and broadcast.
 SMALL_TABLE_ROWS = 100_000
 CONCURRENT_JOBS = 6
+# A scan holds one row group at a time, however long its rows are.
+ROW_GROUP_BYTES = 8 << 20
 
 # A key is hot if it has this many rows, and at least this share of what a task would get if all were dealt evenly.
 # Hot keys are looked for in a probe of the rows.
@@ -51,6 +53,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """:func:`checkpoint` as compressed Parquet, for large tables and those of which a reader needs only some columns."""
+    spark, path = table.sparkSession, scratch_path(table.sparkSession)
+    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def with_fixed_partitions(table: DataFrame) -> DataFrame:
     """The same rows, planned once: every job that reads them sees the same partitions. Nothing is stored."""
     planned = table.sparkSession._jsparkSession.createDataFrame(table._jdf.javaRDD(), table._jdf.schema())
