@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, scramble, slices
+from riskloom.llm.workers import built_once
 
 # A key is a word's own bytes and its length, in three 64-bit parts. Words that fill it are never found again.
 KEY_PARTS = 3
@@ -104,8 +105,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class _WordTokenizer:
     """A tokenizer, with what probes show about the ways in which its work may be divided."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_tokens: bool):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = not special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
@@ -147,20 +149,17 @@ class Encoder:
 
     Most tokenizers split before a space, and between a letter and a full stop or comma, before they merge. They give
     a text the ids of the words so cut. Any other tokenizer is recognised by a probe and is given whole texts.
+
+    Without ``special_tokens``, their strings in a text are plain text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-        # A worker keeps its copy of a broadcast value, so its tasks share one tokenizer and the words that it has met.
-        self._loaded = spark.sparkContext.broadcast([])
-        self._end = np.array([end_id], ID_TYPE).tobytes()
+    def __init__(self, spark: SparkSession, path: str, end_id: int | None, special_tokens: bool = True):
+        self._definition = spark.sparkContext.broadcast((Path(path).read_text(encoding="utf-8"), special_tokens))
+        self._end = b"" if end_id is None else np.array([end_id], ID_TYPE).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text followed by the end id, as binary values. Null is the empty text."""
-        if not self._loaded.value:
-            self._loaded.value.append(_WordTokenizer(self._definition.value))
-        tokenizer: _WordTokenizer = self._loaded.value[0]
-
+        """The ids of each text followed by the end id, if any, as binary values. Null is the empty text."""
+        tokenizer = built_once(self._definition, lambda definition: _WordTokenizer(*definition))
         data, text_offsets = flat_values(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
