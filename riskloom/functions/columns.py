@@ -1,5 +1,6 @@
 """Column expressions that many jobs share: names, bins, repeatable orders and calendar values."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def array_literal(values: Sequence[float | str]) -> Column:
+    """Numbers or strings as one constant of the plan. ``lit`` would make a JVM call and an expression for each."""
+    text = F.lit(json.dumps(list(values)))
+    return F.from_json(text, F.schema_of_json(text))
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row; null does not hold."""
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

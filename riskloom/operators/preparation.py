@@ -10,19 +10,22 @@ from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import long_form, nan_as_null, numbers, require_columns
+from riskloom.functions.columns import array_literal, long_form, named, nan_as_null, numbers, require_columns
 from riskloom.operators.quantiles import Position, values_at_ranks
 from riskloom.runtime import cached, concurrently, local_table
 from riskloom.spec import TableSpec
 
-# Indicators form a dense array in every row. More distinct codes than this means that a column with the role of a
-# code is really a key or an amount.
-MAX_INDICATORS = 20_000
+# The codes are part of every plan and saved model. More distinct codes than this means that a column with the role of
+# a code is really a key or an amount.
+MAX_INDICATORS = 250_000
+# A list of up to this many codes is scanned for a value, and a longer one is bisected.
+SCANNED_CODES = 256
 
 
 class NumberRule(NamedTuple):
@@ -47,12 +50,23 @@ class CodeRule(NamedTuple):
     def fill(self, value: Column) -> Column:
         return F.coalesce(value, F.lit(self.mode))
 
+    def position(self, value: Column) -> Column:
+        """The filled value's place among the codes, from 1; 0 if it is none of them."""
+        codes, code = array_literal(self.codes), self.fill(value)
+        if len(self.codes) <= SCANNED_CODES:
+            return F.array_position(codes, code).cast("int")
+        return F.aggregate(
+            F.lit([2**power for power in reversed(range(len(self.codes).bit_length()))]),
+            F.lit(0),
+            lambda place, step: F.when(F.get(codes, place + step) <= code, place + step).otherwise(place),
+            lambda place: F.when(F.get(codes, place) == code, place + 1).otherwise(0),
+        )
+
     def indicators(self, value: Column) -> Column:
         """One 0 or 1 per code: a window over ``0 … 0 1 0 … 0``, which stays small however many codes exist."""
         size, zero = len(self.codes), F.lit(0.0)
         strip = F.concat(F.array_repeat(zero, size - 1), F.array(F.lit(1.0)), F.array_repeat(zero, size))
-        position = F.array_position(F.lit(list(self.codes)), self.fill(value)).cast("int")
-        return F.slice(strip, size + 1 - position, size)
+        return F.slice(strip, size + 1 - self.position(value), size)
 
 
 def learn_numbers(train: DataFrame, columns: Sequence[str]) -> dict[str, NumberRule]:
@@ -113,12 +127,20 @@ class Preparation(Model, DefaultParamsReadable, DefaultParamsWritable):
     def to_document(self) -> dict[str, Any]:
         return self.getOrDefault(self.rules)
 
+    def inputs(self) -> list[str]:
+        return self.to_document()["inputs"]
+
     def number_rules(self) -> dict[str, NumberRule]:
         return {name: NumberRule(**rule) for name, rule in self.to_document()["numbers"].items()}
 
     def code_rules(self) -> dict[str, CodeRule]:
         return {name: CodeRule(**rule) for name, rule in self.to_document()["codes"].items()}
 
+    def typical_values(self) -> dict[str, float]:
+        """The training median of each number, and the commonest of each code."""
+        medians = {name: rule.median for name, rule in self.number_rules().items()}
+        return medians | {name: rule.mode for name, rule in self.code_rules().items()}
+
     def feature_names(self) -> list[str]:
         return [feature["feature_name"] for feature in self._features()]
 
@@ -141,11 +163,32 @@ class Preparation(Model, DefaultParamsReadable, DefaultParamsWritable):
         return scaled + indicators
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.to_document()["inputs"], "The table to prepare")
+        require_columns(dataset, self.inputs(), "The table to prepare")
         scaled = [rule.scale(nan_as_null(dataset, name)) for name, rule in self.number_rules().items()]
         encoded = [rule.indicators(nan_as_null(dataset, name)) for name, rule in self.code_rules().items()]
         return dataset.withColumn("features", F.concat(F.array(*scaled).cast("array<double>"), *encoded))
 
+    def vectorize(self, dataset: DataFrame) -> DataFrame:
+        """Add the same ``features`` as an MLlib vector that is sparse from the start, however many codes there are."""
+        require_columns(dataset, self.inputs(), "The table to prepare")
+        amounts, codes = enumerate(self.number_rules().items()), enumerate(self.code_rules().items())
+        scaled = {f"_number_{n}": rule.scale(nan_as_null(dataset, name)) for n, (name, rule) in amounts}
+        categories, encoded = [], {}
+        for n, (name, rule) in codes:
+            # Unseen codes form the last category, which the encoder drops. Given the count, it reads no row to fit.
+            count = len(rule.codes) + 1
+            category = F.pmod(rule.position(nan_as_null(dataset, name)) - 1, F.lit(count))
+            declared = {"ml_attr": {"type": "nominal", "num_vals": count}}
+            categories.append(category.alias(f"_code_{n}", metadata=declared))
+            encoded[f"_code_{n}"] = f"_indicators_{n}"
+        parts = dataset.select("*", *named(scaled), *categories)
+        if encoded:
+            parts = OneHotEncoder(inputCols=[*encoded], outputCols=[*encoded.values()]).fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=[*scaled, *encoded.values()], outputCol="_vector", handleInvalid="keep")
+        vector = F.col("_vector").alias("features", metadata={})
+        assembled = assembler.transform(parts).drop("features", *scaled, *encoded, *encoded.values())
+        return assembled.select("*", vector).drop("_vector")
+
 
 class Preparer(Estimator):
     """Learns a :class:`Preparation` from training rows. It can be a stage of a ``pyspark.ml.Pipeline``."""
