@@ -1,32 +1,30 @@
 """Fitted models: making, applying, describing and saving them."""
 
+import hashlib
 import json
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.functions.scores import DEFAULT_THRESHOLD, decision
 from riskloom.models.catalog import learner_for
+from riskloom.models.layout import LaidOut
 from riskloom.models.training import HOLDOUT_SHARE, Fit, Learner, TrainingSet
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.splitting import SEED
-from riskloom.runtime import CONCURRENT_JOBS, concurrently, local_table
+from riskloom.runtime import CONCURRENT_JOBS, cached, concurrently, local_table
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
 
-_PLAIN_FIELDS = ("seed", "n_train", "fit_seconds", "concurrent_fits", "threshold")
-
-
-def _with_vectors(rows: DataFrame, preparation: Preparation) -> DataFrame:
-    return preparation.transform(rows).withColumn("features", array_to_vector(F.col("features")))
+_PLAIN_FIELDS = ("seed", "partitions", "n_train", "fit_seconds", "concurrent_fits", "threshold", "reused")
 
 
 @dataclass(frozen=True)
@@ -34,16 +32,20 @@ class FittedModel:
     """A classifier with the preparation that it was trained on and the threshold that it decides at.
 
     ``fit_seconds`` leaves out the preparation, and was taken while ``concurrent_fits`` fits shared the cluster.
+    The training rows lay in ``partitions`` partitions. A ``reused`` fit was made for an equal configuration or by an
+    earlier run, and keeps the time that it took then.
     """
 
     learner: Learner
     preparation: Preparation
     fit: Fit
     seed: int
+    partitions: int
     n_train: int
     fit_seconds: float
     concurrent_fits: int
     threshold: float = DEFAULT_THRESHOLD
+    reused: bool = False
 
     def add_probability(self, vectors: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 to rows with a ``features`` vector."""
@@ -52,7 +54,7 @@ class FittedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``y_prob`` and ``y_pred`` to a table or a stream with the raw features."""
-        scored = self.add_probability(_with_vectors(rows, self.preparation), "y_prob").drop("features")
+        scored = self.add_probability(self.preparation.vectorize(rows), "y_prob").drop("features")
         return scored.withColumn("y_pred", decision(self.threshold))
 
     def describe(self) -> dict[str, Any]:
@@ -62,6 +64,7 @@ class FittedModel:
             "settings": asdict(self.learner),
             "replaced_settings": self.learner.replaced(),
             "estimator": dict(self.fit.estimator),
+            "work": dict(self.fit.work),
             "holdout_share": HOLDOUT_SHARE if self.learner.stops_early else 0.0,
             **{name: getattr(self, name) for name in _PLAIN_FIELDS},
         }
@@ -90,10 +93,11 @@ class FittedModel:
         record = folder.read_document("model.json")
         learner = learner_for(record["model_name"], record["settings"])
         classifier = learner.model_type.load((folder / "classifier").path)
+        curves = folder.read_document("training_curves.json")["curves"]
         return cls(
             learner,
             Preparation.from_document(folder.read_document("preparation.json")),
-            Fit(classifier, record["estimator"], folder.read_document("training_curves.json")["curves"]),
+            Fit(classifier, record["estimator"], curves, record["work"]),
             *(record[name] for name in _PLAIN_FIELDS),
         )
 
@@ -102,12 +106,58 @@ def _timed_fit(learner: Learner, data: TrainingSet, concurrent_fits: int) -> Fit
     started = time.perf_counter()
     fit = learner.fit(data)
     seconds = time.perf_counter() - started
-    return FittedModel(learner, data.preparation, fit, data.seed, data.n_rows, seconds, concurrent_fits)
+    about = (data.seed, data.partitions, data.n_rows, seconds, concurrent_fits)
+    return FittedModel(learner, data.preparation, fit, *about)
 
 
-def fit_model(train: DataFrame, spec: TableSpec, learner: Learner, seed: int = SEED) -> FittedModel:
+def fit_model(train: DataFrame | LaidOut, spec: TableSpec, learner: Learner, seed: int = SEED) -> FittedModel:
     """Prepare rows with a key, ``y_true`` and the raw features, and fit one learner to them."""
-    return _timed_fit(learner, TrainingSet(train, spec, seed, learner.stops_early), 1)
+    data = TrainingSet(train, spec, seed, learner.stops_early)
+    with cached(data.vectors):
+        return _timed_fit(learner, data, 1)
+
+
+def _digest(document: Any) -> str:
+    return hashlib.sha256(json.dumps(document).encode()).hexdigest()[:24]
+
+
+@dataclass(frozen=True)
+class FitStore:
+    """Finished fits below ``folder``, filed by their training rows and the settings that MLlib really uses.
+
+    Each is published as soon as it ends, so a search that is stopped or widened fits only what is missing. Without a
+    folder nothing is kept, but equal configurations still share one fit.
+    """
+
+    folder: Folder | None = None
+
+    def fit(self, learners: Sequence[Learner], data: TrainingSet, at_once: int = CONCURRENT_JOBS) -> list[FittedModel]:
+        """A model for each learner. Those that need a fit of their own run ``at_once`` side by side."""
+        alike = defaultdict(list)
+        for learner in dict.fromkeys(learners):
+            alike[f"{learner.family}-{_digest(learner.effective_settings())}"].append(learner)
+        of_rows = self.folder and self.folder / _digest(data.identity)
+        side_by_side = min(at_once, len(alike))
+
+        def fit_alike(name: str) -> list[FittedModel]:
+            known = [FittedModel.load(saved) for saved in (of_rows / name).finished_versions()] if of_rows else []
+            models = []
+            for learner in alike[name]:
+                if equal := next((model for model in known if learner.ends_like(model.fit)), None):
+                    models.append(replace(equal, learner=learner, reused=True))
+                    continue
+                models.append(_timed_fit(learner, data, side_by_side))
+                known.append(models[-1])
+                if of_rows:
+                    with (of_rows / name).new_version() as version:
+                        models[-1].save(version)
+            return models
+
+        with cached(data.vectors):
+            jobs = [partial(fit_alike, name) for name in alike]
+            groups = concurrently(data.vectors.sparkSession, *jobs, at_once=at_once)
+        fitted = {model.learner: model for group in groups for model in group}
+        return [fitted[learner] for learner in learners]
 
 
 @dataclass(frozen=True)
@@ -119,18 +169,18 @@ class Candidates:
     @classmethod
     def fit(
         cls,
-        train: DataFrame,
+        train: DataFrame | LaidOut,
         spec: TableSpec,
         learners: Sequence[Learner],
         seed: int = SEED,
         at_once: int = CONCURRENT_JOBS,
+        store: FitStore = FitStore(),
     ) -> "Candidates":
         """Prepare the rows once and fit the learners, ``at_once`` side by side. One at a time gives pure fit times."""
         if not learners:
             raise ValueError("There is no configuration to fit")
         data = TrainingSet(train, spec, seed, any(learner.stops_early for learner in learners))
-        fits = [partial(_timed_fit, learner, data, min(at_once, len(learners))) for learner in learners]
-        return cls(dict(enumerate(concurrently(train.sparkSession, *fits, at_once=at_once), start=1)))
+        return cls(dict(enumerate(store.fit(learners, data, at_once), start=1)))
 
     def register(self, spark: SparkSession) -> DataFrame:
         """One row per model: its family, its number in the family, its settings and how it was fitted."""
@@ -147,18 +197,19 @@ class Candidates:
                     "params_json": json.dumps(record["settings"], sort_keys=True),
                     "learner_params_json": json.dumps(model.fit.estimator["learner_parameters"]),
                     "replaced_json": json.dumps(record["replaced_settings"]),
+                    "work_json": json.dumps(record["work"]),
                 }
             )
         schema = """run_id bigint, model_name string, config_idx int, learner string, params_json string,
             learner_params_json string, replaced_json string, supports_sample_weight boolean,
             used_sample_weight boolean, holdout_share double, seed bigint, n_train bigint, fit_seconds double,
-            concurrent_fits int"""
+            concurrent_fits int, partitions int, work_json string, reused boolean"""
         return local_table(spark, rows, schema)
 
     def score(self, rows: DataFrame, key: str) -> DataFrame:
         """``run_id``, key, ``split``, ``y_true`` and ``y_prob`` for every model and row, from one pass."""
         kept = [column(key), "split", "y_true"]
-        scored = _with_vectors(rows, next(iter(self.models.values())).preparation).select(*kept, "features")
+        scored = next(iter(self.models.values())).preparation.vectorize(rows).select(*kept, "features")
         for run_id, model in self.models.items():
             scored = model.add_probability(scored, str(run_id))
         stacked = scored.drop("features").unpivot(kept, None, "run_id", "y_prob")

@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from math import cbrt, ceil, inf, log
 from typing import Any, ClassVar, NamedTuple
 
@@ -16,28 +17,29 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     ProbabilisticClassificationModel,
 )
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, shuffle_key
+from riskloom.functions.columns import column
 from riskloom.functions.scores import decision, mean_losses, row_classes
+from riskloom.models.layout import LaidOut
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
-from riskloom.runtime import cached, checkpoint, concurrently
+from riskloom.runtime import cached, checkpoint, concurrently, fingerprint
 from riskloom.spec import TableSpec
 
 # The share of each class that learners with early stopping keep back to watch their progress.
 HOLDOUT_SHARE = 0.1
-# Training rows are spread over all cores, in partitions whose dense features take between these sizes.
-MIN_PARTITION_BYTES = 2 << 20
-MAX_PARTITION_BYTES = 128 << 20
 
-# More rows and smaller steps support more trees. A first attempt plans REACH times the cube root of the rows over the
-# learning rate, and each further one GROWTH times as many. The plan affects the time taken, never the model.
-REACH = 0.13
-GROWTH = 2
+# A boosting run's length is forecast by a pilot run with long steps. More rows support a longer way, so the pilot's
+# steps add up to REACH times the cube root of the rows. The plan goes PILOT_MARGIN of its steps beyond its best one.
+# All this affects the time taken, never the model.
+PILOT_STEP = 0.4
+REACH = 0.16
+PILOT_MARGIN = 2
+# Tasks carry every tree grown since the last checkpoint.
+TREES_PER_CHECKPOINT = 4
 
 
 class TrainingSet:
@@ -46,44 +48,44 @@ class TrainingSet:
     ``vectors`` is a checkpoint of ``features``, ``label``, the class-balancing ``weight`` and ``held_out``.
     """
 
-    def __init__(self, train: DataFrame, spec: TableSpec, seed: int = SEED, with_holdout: bool = True) -> None:
-        self.seed = seed
-        with cached(train):
-            self.class_sizes = class_sizes(train, "y_true")
+    def __init__(
+        self, train: DataFrame | LaidOut, spec: TableSpec, seed: int = SEED, with_holdout: bool = True
+    ) -> None:
+        laid_out = LaidOut.of(train, spec, seed)
+        self.seed, self.partitions = seed, laid_out.partitions
+        self._rows = laid_out.rows.select(column(spec.id), "y_true", *map(column, spec.features_of(laid_out.rows)))
+        with cached(self._rows) as rows:
+            self.class_sizes = class_sizes(rows, "y_true")
             self.n_rows = sum(self.class_sizes)
             if self.n_rows < 2:
                 raise ValueError("Fitting needs at least two training rows")
 
             def mark_holdout() -> DataFrame:
                 if with_holdout:
-                    return hold_out(train, spec.id, self.class_sizes, HOLDOUT_SHARE, seed)
-                return train.withColumn("held_out", F.lit(False))
+                    return hold_out(rows, spec.id, self.class_sizes, HOLDOUT_SHARE, seed)
+                return rows.withColumn("held_out", F.lit(False))
 
-            self.preparation, rows = concurrently(train.sparkSession, lambda: Preparer(spec).fit(train), mark_holdout)
+            self.preparation, marked = concurrently(rows.sparkSession, lambda: Preparer(spec).fit(rows), mark_holdout)
             self.n_features = len(self.preparation.feature_names())
             if not self.n_features:
                 raise ValueError("No feature has a value in the training rows")
-            self.vectors = checkpoint(self._as_vectors(self._spread(rows, spec.id)))
-
-    def _spread(self, rows: DataFrame, key: str) -> DataFrame:
-        """Deal the rows out by their keys, so that a fit does not depend on how the input is laid out."""
-        size, cores = 8 * self.n_rows * self.n_features, rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(ceil(size / MAX_PARTITION_BYTES), min(cores, ceil(size / MIN_PARTITION_BYTES)))
-        order = shuffle_key(column(key), self.seed, "training")
-        return rows.repartition(partitions, order).sortWithinPartitions(order)
+            self.vectors = checkpoint(self._as_vectors(marked))
 
     def _as_vectors(self, rows: DataFrame) -> DataFrame:
         n_classes = sum(size > 0 for size in self.class_sizes)
         weights = F.lit([self.n_rows / (n_classes * size) if size else 0.0 for size in self.class_sizes])
-        dense = self.preparation.transform(rows).select(
-            array_to_vector(F.col("features")).alias("dense"),
+        return self.preparation.vectorize(rows).select(
+            "features",
             F.col("y_true").cast("double").alias("label"),
             weights[F.col("y_true").cast("int")].alias("weight"),
             "held_out",
         )
-        # The assembler stores the mostly zero indicators sparsely, which makes each pass several times cheaper.
-        sized = VectorSizeHint(inputCol="dense", size=self.n_features, handleInvalid="optimistic").transform(dense)
-        return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("dense")
+
+    @cached_property
+    def identity(self) -> dict[str, Any]:
+        """Everything about the rows that a fit depends on."""
+        prepared = {"preparation": self.preparation.to_document(), "holdout_share": HOLDOUT_SHARE}
+        return {"rows": fingerprint(self._rows), "seed": self.seed, "partitions": self.partitions, **prepared}
 
     @property
     def fitted_rows(self) -> DataFrame:
@@ -106,11 +108,12 @@ def describe_estimator(estimator: Estimator) -> dict[str, Any]:
 
 
 class Fit(NamedTuple):
-    """A fitted MLlib model, :func:`describe_estimator` of what fitted it, and its training curves by name."""
+    """A fitted MLlib model, :func:`describe_estimator` of what fitted it, its training curves, and the work done."""
 
     model: ProbabilisticClassificationModel
     estimator: Mapping[str, Any]
     curves: Mapping[str, list[float]]
+    work: Mapping[str, Any]
 
 
 class Learner(ABC):
@@ -130,6 +133,14 @@ class Learner(ABC):
         """The settings that MLlib lacks, and what stands in for each."""
         return {}
 
+    def effective_settings(self) -> dict[str, Any]:
+        """What decides the course of a fit. Learners that agree in it differ at most in where they give up."""
+        return asdict(self)
+
+    def ends_like(self, fit: Fit) -> bool:
+        """Whether this learner would stop just where a fit with the same effective settings did."""
+        return True
+
 
 # The linear baseline
 
@@ -160,7 +171,8 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return Fit(estimator.fit(data.vectors), describe_estimator(estimator), {})
+        model = estimator.fit(data.vectors)
+        return Fit(model, describe_estimator(estimator), {}, {"iterations": model.summary.totalIterations})
 
 
 # Gradient-boosted trees with early stopping
@@ -214,25 +226,62 @@ class BoostedTrees(Learner):
             "learning_rate": "a step size that applies from the second tree on; the first counts in full",
         }
 
-    def fit(self, data: TrainingSet) -> Fit:
-        """MLlib's own stopping has no patience, and it cannot add to a model. So the stopping rule is applied to the
-        curve of a finished model, which is cut there; if the rule has not held yet, a longer one is fitted."""
-        estimator = GBTClassifier(
+    def effective_settings(self) -> dict[str, Any]:
+        used = ("learning_rate", "max_depth", "min_leaf_rows", "max_bins", "patience", "tolerance")
+        return {name: getattr(self, name) for name in used}
+
+    def ends_like(self, fit: Fit) -> bool:
+        return self._stop_in(fit.curves["holdout_score"]) == fit.work["trees_kept"]
+
+    def _estimator(self, seed: int, step: float, trees: int) -> GBTClassifier:
+        return GBTClassifier(
             weightCol="weight",
-            stepSize=self.learning_rate,
+            stepSize=step,
+            maxIter=trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
-            seed=data.seed,
+            checkpointInterval=TREES_PER_CHECKPOINT,
+            seed=seed,
         )
-        planned, stop = self.patience + ceil(REACH * cbrt(data.n_rows) / self.learning_rate), None
-        while stop is None:
-            model = estimator.setMaxIter(min(planned, self.max_iterations)).fit(data.fitted_rows)
+
+    def forecast_length(self, data: TrainingSet) -> tuple[int, int]:
+        """How many trees to plan, and how many a pilot run grew to find that out.
+
+        The held-out loss turns after about the same sum of steps, however long each is, so a few long steps show where
+        many short ones will stop. No pilot runs if the limit is within reach, or if the steps are long already.
+        """
+
+        def trees_for(way: float) -> int:
+            return min(self.patience + ceil(way / self.learning_rate), self.max_iterations)
+
+        reach = REACH * cbrt(data.n_rows)
+        if trees_for(reach) == self.max_iterations or 2 * self.learning_rate > PILOT_STEP:
+            return trees_for(reach), 0
+        pilot_trees = ceil(reach / PILOT_STEP) + 1
+        curve = _scores(self._estimator(data.seed, PILOT_STEP, pilot_trees).fit(data.fitted_rows), data.held_out_rows)
+        best = curve.index(max(curve))
+        return trees_for((best + PILOT_MARGIN) * PILOT_STEP) if best < pilot_trees else self.max_iterations, pilot_trees
+
+    def fit(self, data: TrainingSet) -> Fit:
+        """MLlib's own stopping has no patience, and it cannot add to a model. So a run of the forecast length is cut
+        where the rule first holds on its curve. If it never does, one more run goes to the limit."""
+        planned, pilot_trees = self.forecast_length(data)
+        attempts = []
+        for length in (planned, self.max_iterations):
+            attempts.append(length)
+            estimator = self._estimator(data.seed, self.learning_rate, length)
+            model = estimator.fit(data.fitted_rows)
             holdout = _scores(model, data.held_out_rows)
-            stop = next((count for count in range(len(holdout)) if self.should_stop(holdout[: count + 1])), None)
-            planned *= GROWTH
+            if stop := self._stop_in(holdout):
+                break
+        kept = _first_trees(data.vectors.sparkSession, model, stop)
         curves = {"train_score": _scores(model, data.fitted_rows)[: stop + 1], "holdout_score": holdout[: stop + 1]}
-        return Fit(_first_trees(data.vectors.sparkSession, model, stop), describe_estimator(estimator), curves)
+        grown = {"pilot_trees": pilot_trees, "attempts": attempts, "trees_grown": pilot_trees + sum(attempts)}
+        return Fit(kept, describe_estimator(estimator), curves, {**grown, "trees_kept": stop})
+
+    def _stop_in(self, scores: Sequence[float]) -> int | None:
+        return next((trees for trees in range(len(scores)) if self.should_stop(scores[: trees + 1])), None)
 
     def should_stop(self, holdout_scores: Sequence[float]) -> bool:
         """Whether iterations are used up, or none of the last ``patience`` beat the one before them."""
@@ -293,6 +342,14 @@ class Network(Learner):
             "batch_size": f"all rows, in epochs of {self.steps_per_epoch} steps ({self.first_epoch_steps} at first)",
         }
 
+    def effective_settings(self) -> dict[str, Any]:
+        used = ("hidden_layers", "first_epoch_steps", "steps_per_epoch", "patience", "tolerance")
+        return {name: getattr(self, name) for name in used}
+
+    def ends_like(self, fit: Fit) -> bool:
+        accuracies = fit.curves["holdout_accuracy"]
+        return self.should_stop(accuracies) and len(accuracies) <= self.max_epochs
+
     def fit(self, data: TrainingSet) -> Fit:
         layers = [data.n_features, *self.hidden_layers, 2]
         estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.first_epoch_steps, seed=data.seed)
@@ -307,7 +364,7 @@ class Network(Learner):
             losses.append(loss)
             accuracies.append(accuracy)
             estimator.setInitialWeights(model.weights).setMaxIter(self.steps_per_epoch)
-        return Fit(best, description, {"train_loss": losses, "holdout_accuracy": accuracies})
+        return Fit(best, description, {"train_loss": losses, "holdout_accuracy": accuracies}, {"epochs": len(losses)})
 
     def should_stop(self, accuracies: Sequence[float]) -> bool:
         """Whether epochs are used up, or more than ``patience`` in a row failed to beat the best before them."""

@@ -11,7 +11,8 @@ from riskloom.cards import ACCOUNTS
 from riskloom.functions.columns import column, rank_by, require_columns, shuffle_key
 from riskloom.functions.scores import CONFUSION_CELLS, TEN_METRICS, decision
 from riskloom.models.catalog import COMPARED, NETWORK_SEARCH, SEARCHED, STANDING_LOCK, TREE_SEARCH, Lock
-from riskloom.models.fitted import Candidates, FittedModel, fit_model
+from riskloom.models.fitted import Candidates, FitStore, FittedModel, fit_model
+from riskloom.models.layout import LaidOut
 from riskloom.models.training import BoostedTrees, Learner, Logistic, Network
 from riskloom.operators.running_totals import RANGES_PER_PARTITION, running_totals
 from riskloom.operators.splitting import (
@@ -23,7 +24,6 @@ from riskloom.operators.splitting import (
     SplitShares,
     extend_split,
     require_alignment,
-    with_split,
 )
 from riskloom.queries.evaluation import (
     HEADLINE_METRICS,
@@ -47,6 +47,8 @@ from riskloom.sources.folders import CSV_OPTIONS, Folder, Published
 from riskloom.spec import TableSpec
 
 LOCK_FILE = "lock.json"
+# Finished fits are kept beside a job's versions, so that its next run finds them.
+FITS_FOLDER = "fits"
 
 
 # Fitting on the train split and measuring on validation; test rows are never read
@@ -64,12 +66,18 @@ class Trial(NamedTuple):
 
 
 def run_trial(
-    table: DataFrame, splits: DataFrame, spec: TableSpec, folder: Folder, learners: Sequence[Learner], seed: int
+    table: DataFrame,
+    splits: DataFrame,
+    spec: TableSpec,
+    folder: Folder,
+    learners: Sequence[Learner],
+    seed: int,
+    fits: Folder,
 ) -> Trial:
-    """Fit and measure the learners, keeping their train and validation scores in ``folder``."""
-    candidates = Candidates.fit(with_split(table, splits, spec, [TRAIN]), spec, learners, seed)
-    rows = with_split(table, splits, spec, [TRAIN, VALIDATION])
-    scored = candidates.score(rows, spec.id)
+    """Measure the learners, keeping their train and validation scores in ``folder``. Fits what ``fits`` lacks."""
+    joined = LaidOut.joined(table, splits, spec, [TRAIN], [VALIDATION], seed)
+    candidates = Candidates.fit(joined.split(TRAIN), spec, learners, seed, store=FitStore(fits))
+    scored = candidates.score(joined.rows, spec.id)
     scored.write.partitionBy("split").parquet(f"{folder.path}/scores")
     scores = folder.spark.read.schema(scored.schema).parquet(f"{folder.path}/scores")
     scores = scores.select(*map(column, scored.columns))
@@ -86,7 +94,7 @@ def search(
 ) -> Published:
     """Publish and return every configuration's settings, metrics and rank, and save each family's first."""
     with out.new_version() as folder:
-        trial = run_trial(table, splits, spec, folder, learners, seed)
+        trial = run_trial(table, splits, spec, folder, learners, seed, out / FITS_FOLDER)
         ranked = pin(rank_in_family(trial.results))
         ranked.write.csv(f"{folder.path}/search_results", **CSV_OPTIONS)
         for best in ranked.where(F.col("config_rank") == 1).collect():
@@ -94,11 +102,9 @@ def search(
     return Published(folder, ranked)
 
 
-def fit_on_train(
-    table: DataFrame, splits: DataFrame, spec: TableSpec, out: Folder, learner: Learner, seed: int = SEED
-) -> FittedModel:
+def fit_on_train(joined: LaidOut, spec: TableSpec, out: Folder, learner: Learner, seed: int = SEED) -> FittedModel:
     """Fit one learner on the train split, and publish it with its settings and training curves."""
-    model = fit_model(with_split(table, splits, spec, [TRAIN]), spec, learner, seed)
+    model = fit_model(joined.split(TRAIN), spec, learner, seed)
     with out.new_version() as folder:
         model.save(folder / "model")
     return model
@@ -111,13 +117,14 @@ def compare(
     out: Folder,
     learners: Sequence[Learner] = COMPARED,
     seed: int = SEED,
+    fits: Folder | None = None,
 ) -> Published:
     """Fit one learner per family and publish the models, predictions and curves. Returns the ranking."""
     if len({learner.family for learner in learners}) < len(learners):
         raise ValueError("A comparison takes one configuration per family; tune to try several")
     require_alignment(table, splits, spec)
     with out.new_version() as folder:
-        trial = run_trial(table, splits, spec, folder, learners, seed)
+        trial = run_trial(table, splits, spec, folder, learners, seed, fits or out / FITS_FOLDER)
         ranking = pin(leaderboard(trial.results).orderBy("model_rank"))
         by = ["model_name"]
         scored = attach(trial.validation, ranking.select("run_id", *by), ["run_id"])
@@ -158,11 +165,15 @@ def tune(
     out: Folder,
     learners: Sequence[Learner] = SEARCHED,
     seed: int = SEED,
+    fits: Folder | None = None,
 ) -> Published:
-    """Publish the search, each family's best model and the lock. Returns one row per family."""
+    """Publish the search, each family's best model and the lock. Returns one row per family.
+
+    Finished fits are kept in ``fits``, or else below ``out``, so a stopped or widened search redoes none of them.
+    """
     require_alignment(table, splits, spec)
     with out.new_version() as folder:
-        trial = run_trial(table, splits, spec, folder, learners, seed)
+        trial = run_trial(table, splits, spec, folder, learners, seed, fits or out / FITS_FOLDER)
         ranking = tuned_ranking(trial.results, trial.validation).withColumn("is_locked", F.col("model_rank") == 1)
         ranking = pin(ranking.join(trial.results.select("run_id", "n_validation"), "run_id"))
         by = ["model_name"]
@@ -219,9 +230,9 @@ def read_tuned_models(tuned: Folder) -> dict[str, FittedModel]:
 # Refitting the locked configuration, testing it once and putting it to work
 
 
-def _refit(folder: Folder, table: DataFrame, splits: DataFrame, spec: TableSpec, lock: Lock, seed: int) -> FittedModel:
+def _refit(folder: Folder, joined: LaidOut, spec: TableSpec, lock: Lock, seed: int) -> FittedModel:
     """Learn preparation, class weights and model anew from train and validation together, and save them."""
-    model = fit_model(with_split(table, splits, spec, FIT_SETS["refit"]), spec, lock.learner, seed)
+    model = fit_model(joined.split(*FIT_SETS["refit"]), spec, lock.learner, seed)
     model = replace(model, threshold=lock.threshold)
     model.save(folder / "model")
     return model
@@ -233,9 +244,10 @@ def refit_and_test(
     """Publish the refitted model with its test metrics and curves. Returns the test predictions."""
     lock = read_lock(lock_source)
     require_alignment(table, splits, spec)
+    joined = LaidOut.joined(table, splits, spec, FIT_SETS["refit"], [TEST], seed)
     with out.new_version() as folder:
-        model = _refit(folder, table, splits, spec, lock, seed)
-        scored = model.score(with_split(table, splits, spec, [TEST])).select(
+        model = _refit(folder, joined, spec, lock, seed)
+        scored = model.score(joined.split(TEST).rows).select(
             column(spec.id),
             F.lit(lock.learner.family).alias("model_name"),
             "y_true",
@@ -263,7 +275,7 @@ def publish_model(
 ) -> Folder:
     """Publish the refitted model for scoring, without looking at the test split."""
     with out.new_version() as folder:
-        _refit(folder, table, splits, spec, lock, seed)
+        _refit(folder, LaidOut.joined(table, splits, spec, FIT_SETS["refit"], seed=seed), spec, lock, seed)
     return folder
 
 
@@ -363,8 +375,9 @@ def explain(
 ) -> Published:
     """Fit on train, and publish the model's settings and its features' importance on validation, which is returned."""
     require_alignment(table, splits, spec)
-    model = fit_model(with_split(table, splits, spec, [TRAIN]), spec, learner, seed)
-    importance = permutation_importance(with_split(table, splits, spec, [VALIDATION]), spec, model.score, seed=seed)
+    joined = LaidOut.joined(table, splits, spec, [TRAIN], [VALIDATION], seed)
+    model = fit_model(joined.split(TRAIN), spec, learner, seed)
+    importance = permutation_importance(joined.split(VALIDATION).rows, spec, model.score, seed=seed)
     with out.new_version() as folder:
         folder.write_document("model.json", model.describe())
         importance.write.csv(f"{folder.path}/feature_importance", **CSV_OPTIONS)
@@ -377,8 +390,9 @@ def explain(
 def _validation_scores(spark: SparkSession, data_dir: str, out: str | None, learner: Learner) -> DataFrame:
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
     splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
-    model = fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), learner)
-    scored = model.score(with_split(accounts, splits, ACCOUNTS, [VALIDATION]))
+    joined = LaidOut.joined(accounts, splits, ACCOUNTS, [TRAIN], [VALIDATION])
+    model = fit_on_train(joined, ACCOUNTS, Folder.at(spark, out), learner)
+    scored = model.score(joined.split(VALIDATION).rows)
     return scored.select(ACCOUNTS.id, "y_true", "y_prob", "y_pred")
 
 
@@ -394,7 +408,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, out: str | None =
     """The linear baseline's coefficient for each prepared feature, and its intercept."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
     splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
-    model = fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), Logistic())
+    train = LaidOut.joined(accounts, splits, ACCOUNTS, [TRAIN])
+    model = fit_on_train(train, ACCOUNTS, Folder.at(spark, out), Logistic())
     terms = [*model.preparation.feature_names(), "intercept"]
     values = [*model.fit.model.coefficients.toArray().tolist(), model.fit.model.intercept]
     rows = ({"term": term, "coefficient": value} for term, value in zip(terms, values))
@@ -420,14 +435,16 @@ def boosting_training_curve(spark: SparkSession, data_dir: str, out: str | None
     """Minus the loss on fitted and held-out rows after each tree, until the held-out loss stops improving."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
     splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
-    return fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), BoostedTrees()).curve_table(spark)
+    train = LaidOut.joined(accounts, splits, ACCOUNTS, [TRAIN])
+    return fit_on_train(train, ACCOUNTS, Folder.at(spark, out), BoostedTrees()).curve_table(spark)
 
 
 def network_training_curve(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The network's loss and held-out accuracy after each epoch, marking the epoch whose weights are kept."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
     splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
-    model = fit_on_train(accounts, splits, ACCOUNTS, Folder.at(spark, out), Network())
+    train = LaidOut.joined(accounts, splits, ACCOUNTS, [TRAIN])
+    model = fit_on_train(train, ACCOUNTS, Folder.at(spark, out), Network())
     curve = model.curve_table(spark).withColumnRenamed("iteration", "epoch")
     accuracies = model.fit.curves["holdout_accuracy"]
     return curve.withColumn("is_kept", F.col("epoch") == accuracies.index(max(accuracies)) + 1)
@@ -447,7 +464,7 @@ def model_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each family, fitted on train by itself: its learner, full settings, fit time and use of row weights."""
     accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
     splits = spark.read.parquet(f"{data_dir}/saved_splits.parquet")
-    train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
+    train = LaidOut.joined(accounts, splits, ACCOUNTS, [TRAIN])
     candidates = Candidates.fit(train, ACCOUNTS, COMPARED, at_once=1)
     return candidates.register(spark).drop("run_id", "config_idx")
 

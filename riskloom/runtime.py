@@ -54,7 +54,7 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def stored(table: DataFrame) -> DataFrame:
-    """:func:`checkpoint` as compressed Parquet, for large tables and those of which a reader needs only some columns."""
+    """:func:`checkpoint` as compressed Parquet, for tables that are large or whose readers need only some columns."""
     spark, path = table.sparkSession, scratch_path(table.sparkSession)
     table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(table.schema).parquet(path)
@@ -108,6 +108,13 @@ def records(summary: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict(recursive=True) for row in rows]
 
 
+def fingerprint(table: DataFrame) -> list[int]:
+    """The row count and an order-free hash of all cells. Spark's hashes skip nulls, so those are marked."""
+    cells = [part for name in table.columns for part in (column(name), column(name).isNull())]
+    n_rows, total = table.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28, 0)"))).first()
+    return [n_rows, int(total or 0) % 2**63]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

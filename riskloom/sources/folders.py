@@ -105,10 +105,20 @@ class Folder:
 
         concurrently(self.spark, *(partial(write, *report) for report in {**(details or {}), **summaries}.items()))
 
-    def _versions(self) -> list[tuple[int, str]]:
+    def names(self) -> list[str]:
+        """What lies directly in this folder; nothing if it does not exist."""
         file_system, path = self._locate()
-        names = [entry.getPath().getName() for entry in file_system.listStatus(path)] if self.exists() else []
-        return sorted((int(match[1]), match[0]) for match in map(VERSION_NAME.fullmatch, names) if match)
+        return [entry.getPath().getName() for entry in file_system.listStatus(path)] if self.exists() else []
+
+    def move_into(self, parent: "Folder") -> None:
+        """Give this folder another parent, which holds nothing of its name yet."""
+        (file_system, path), (_, target) = self._locate(), (parent / self.name)._locate()
+        parent.create()
+        if file_system.exists(target) or not file_system.rename(path, target):
+            raise OSError(f"Cannot move {self.path} into {parent.path}")
+
+    def _versions(self) -> list[tuple[int, str]]:
+        return sorted((int(match[1]), match[0]) for match in map(VERSION_NAME.fullmatch, self.names()) if match)
 
     @contextmanager
     def new_version(self) -> Iterator["NewVersion"]:
@@ -118,10 +128,14 @@ class Folder:
         yield version
         version.write_lines(FINISHED_MARKER, [])
 
+    def finished_versions(self) -> Iterator["Folder"]:
+        """The finished versions, latest first."""
+        versions = (self / name for _, name in reversed(self._versions()))
+        return (version for version in versions if (version / FINISHED_MARKER).exists())
+
     def find_current(self) -> "Folder | None":
         """The latest finished version, if there is one."""
-        newest_first = (self / name for _, name in reversed(self._versions()))
-        return next((version for version in newest_first if (version / FINISHED_MARKER).exists()), None)
+        return next(self.finished_versions(), None)
 
     def current(self) -> "Folder":
         """The latest finished version, or this folder if it is one; raises :class:`MissingOutput` without."""

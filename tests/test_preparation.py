@@ -6,6 +6,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from riskloom import Bands, TableSpec
+from riskloom.models.fitted import FittedModel, fit_model
+from riskloom.models.training import Logistic
 from riskloom.operators import preparation
 from riskloom.operators.preparation import Preparer, learn_codes, learn_numbers
 from riskloom.queries import features
@@ -42,6 +44,33 @@ def test_features_are_numbers_then_codes_in_numeric_order(spark):
     assert [row.features for row in learned.transform(new).collect()] == expected
 
 
+@pytest.mark.parametrize("scanned_codes", [0, preparation.SCANNED_CODES])
+@pytest.mark.parametrize("code_type", ["int", "double", "string"])
+def test_vectors_equal_the_dense_features_however_codes_are_looked_up(spark, monkeypatch, scanned_codes, code_type):
+    def typed(rows):
+        return table_of(spark, SCHEMA, rows).withColumn("pay.status", F.col("`pay.status`").cast(code_type))
+
+    learned = Preparer(SPEC).fit(typed(TRAIN))
+    new = typed([(n, n / 2, None, code) for n, code in enumerate([None, *range(-3, 12)])])
+    dense = [row.features for row in learned.transform(new).collect()]
+    monkeypatch.setattr(preparation, "SCANNED_CODES", scanned_codes)
+    vectors = learned.vectorize(new)
+    assert vectors.columns == [*new.columns, "features"]
+    assert [list(row.features.toArray()) for row in vectors.collect()] == dense
+
+
+def test_a_linear_model_is_fitted_to_fifty_thousand_codes(spark, out):
+    spec = TableSpec("id", "label", numeric=("amount",), codes=("shop",))
+    shop = F.col("id") % 50_000 * 7
+    label = (F.xxhash64(shop) % 3 == 0).cast("int").alias("y_true")
+    rows = spark.range(100_000).select("id", label, F.sin("id").alias("amount"), shop.alias("shop"))
+    fit_model(rows, spec, Logistic(max_iterations=10)).save(out)
+    model = FittedModel.load(out)
+    vector = model.preparation.vectorize(rows).first().features
+    assert vector.size == 50_001 and len(vector.indices) <= 2
+    assert model.score(rows).where(F.col("y_pred") != F.col("y_true")).count() == 0
+
+
 def test_preparation_is_a_pipeline_stage_that_can_be_saved(spark, out):
     table = table_of(spark, SCHEMA, TRAIN)
     fitted = Pipeline(stages=[Preparer(SPEC)]).fit(table)
@@ -54,7 +83,7 @@ def test_preparation_is_a_pipeline_stage_that_can_be_saved(spark, out):
 def test_either_kind_of_feature_may_be_absent(spark, numeric, codes, width):
     table = table_of(spark, SCHEMA, TRAIN)
     learned = Preparer(TableSpec("key", "label", numeric, codes)).fit(table)
-    assert len(learned.transform(table).first().features) == width
+    assert len(learned.transform(table).first().features) == len(learned.vectorize(table).first().features) == width
 
 
 def test_audit_fails_on_a_prepared_nan(spark):
