@@ -14,13 +14,13 @@ RANGES_PER_PARTITION = 4
 PROBE_SHARE = 0.01
 
 
-def balanced_edges(rows: DataFrame, order: str) -> list[float]:
-    """Edges that cut a column into ranges of about equal size, a few for each shuffle partition.
+def balanced_edges(rows: DataFrame, order: str, min_ranges: int = 1) -> list[float]:
+    """Edges that cut a column into ranges of about equal size, a few for each shuffle partition or more.
 
     They come from one pass, in which a sketch of bounded size reads a probe of the rows. They are fixed once,
     so a retried task sees the same ranges. They affect balance, never a result.
     """
-    ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranges = max(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), min_ranges)
     probe = rows.select(order).sample(PROBE_SHARE, seed=0)
     return probe.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
 

@@ -423,9 +423,11 @@ def train_vs_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_scores(scored: DataFrame, register: DataFrame) -> DataFrame:
-    """The validation rows of the registered runs, by a filter that lets the scan skip the other runs' files."""
-    run_ids = [run["run_id"] for run in records(register.select("run_id"))]
-    return scored.where((F.col("split") == VALIDATION) & F.col("run_id").isin(run_ids))
+    """The validation rows of the registered runs. A small register becomes a filter, which lets the scan skip files."""
+    validation, run_ids = scored.where(F.col("split") == VALIDATION), pin(register.select("run_id"))
+    if run_ids.isLocal():
+        return validation.where(F.col("run_id").isin([run["run_id"] for run in records(run_ids)]))
+    return attach(validation, run_ids, ["run_id"], "left_semi").select(*map(column, scored.columns))
 
 
 def validation_results(scored: DataFrame, register: DataFrame) -> DataFrame:
