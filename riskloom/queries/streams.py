@@ -14,29 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.cards import ACCOUNTS, PREDICTION_SCHEMA, RECORD_SCHEMA
-from riskloom.functions.columns import column, long_form, nan_as_null, numbers, shuffle_key, utc_date
-from riskloom.functions.scores import CONFUSION_CELLS
+from riskloom.functions.columns import column, long_form, nan_as_null, numbers, utc_date
+from riskloom.functions.scores import CONFUSION_CELLS, confusion_counts, row_classes
 from riskloom.models.catalog import STANDING_LOCK
 from riskloom.operators.distributions import fences
 from riskloom.operators.preparation import Preparer, count_codes
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.splitting import TRAIN, VALIDATION, with_split
-from riskloom.queries.diagnostics import add_up, error_rates, outcome_counts, segment_label, with_outcomes
+from riskloom.queries.diagnostics import add_up, error_rates, segment_label, with_outcomes
 from riskloom.queries.evaluation import additive_metrics, grid_counts, pick_thresholds, sweep_counts
-from riskloom.queries.extracts import latest_per_key
 from riskloom.queries.features import read_preparation, write_preparation
 from riskloom.queries.modelling import publish_model, read_model
 from riskloom.runtime import attach, cached, pin
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
+from riskloom.streaming.keyed_lookup import count_by_lookup
 from riskloom.streaming.live_table import LiveTable, frozen, keep_report, start, state_on_disk, stream_table
+from riskloom.streaming.partitioned_table import KeyedTable, PartitionedTable
 
 Fences = Mapping[str, Sequence[float]]
 
 RECORD_KEY = "record_id"
 
-KEYS_PER_BUCKET = 1_000_000
-
 
 # Daily counts of missing and unusual inputs
 
@@ -48,7 +47,7 @@ def learn_fences(train: DataFrame, columns: Sequence[str]) -> Fences:
 
 
 def daily_counts(records: DataFrame, spec: TableSpec, learned: Fences) -> DataFrame:
-    """How often each feature has each ``value`` on each UTC day of ``observed_at``. Also runs on a stream.
+    """How often each feature has each ``value`` on each UTC day of ``observed_at``.
 
     A code's value is the code. An amount's is 1 strictly outside its fences, and otherwise 0.
     """
@@ -110,31 +109,44 @@ def prepare_stream(
         return start(prepared.writeStream.format("parquet").option("path", f"{out.path}/table"), out, every)
 
 
-def latest_table(spec: TableSpec, out: Folder) -> LiveTable:
+def latest_table(spec: TableSpec, out: Folder) -> KeyedTable:
     """The table of :func:`latest_stream`."""
-    return LiveTable(out, lambda rows: latest_per_key(rows, spec.id, ["observed_at", RECORD_KEY]))
+    return KeyedTable(out, spec.id, ["observed_at", RECORD_KEY])
 
 
 def latest_stream(records: DataFrame, spec: TableSpec, out: Folder, every: str | None = None) -> StreamingQuery:
-    """Keep each key's most recently observed record. The stored table is the only state."""
+    """Keep each key's most recently observed record. The table is the only state, and only touched buckets change."""
     return start(records.writeStream.foreachBatch(latest_table(spec, out).upsert), out, every)
 
 
+def quality_table(out: Folder) -> PartitionedTable:
+    """The table of :func:`quality_stream`."""
+    return PartitionedTable(out, "observed_date")
+
+
 def quality_stream(
     records: DataFrame, train: DataFrame, spec: TableSpec, out: Folder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each day's counts of missing values and of values that are unusual against ``train``."""
+    """Keep each day's counts of missing values and of values that are unusual against ``train``.
+
+    A batch adds its new records to the partitions of their own days, however long ago, and leaves the others alone.
+    """
 
     def save_baseline(folder: Folder) -> None:
         with cached(train):
             folder.write_document("fences.json", learn_fences(train, spec.numeric))
             count_codes(train, spec.codes).write.parquet(f"{folder.path}/codes")
 
-    baseline = frozen(out, save_baseline)
-    known_codes = out.spark.read.parquet(f"{baseline.path}/codes")
-    counts = daily_counts(_first_arrivals(records), spec, baseline.read_document("fences.json"))
+    baseline, days = frozen(out, save_baseline), quality_table(out)
+    learned, known_codes = baseline.read_document("fences.json"), out.spark.read.parquet(f"{baseline.path}/codes")
+    sums = [F.sum(name).alias(name) for name in ("n_records", "n_missing", "n_unusual")]
+
+    def add_batch(new_records: DataFrame, batch_id: int) -> None:
+        report = daily_report(daily_counts(new_records, spec, learned), spec, known_codes)
+        days.merge(report, batch_id, lambda rows: rows.groupBy("observed_date", "feature").agg(*sums))
+
     with state_on_disk(out.spark):
-        return keep_report(counts, lambda rows: daily_report(rows, spec, known_codes), out, every)
+        return start(_first_arrivals(records).writeStream.outputMode("update").foreachBatch(add_batch), out, every)
 
 
 # Streams over logged scores
@@ -170,33 +182,19 @@ def segment_stream(
 ) -> StreamingQuery:
     """Keep each run's validation confusion counts by one of the spec's segments in the static ``table``.
 
-    The first start stores each key's segment in buckets by key, and ``table`` is never read again. A batch is reduced
-    to counts per run and key, so that copies cannot skew the join, and reads only the buckets that it touches.
+    The first batch loads each key's segment into the state store. Later ones read no stored segments, also after a
+    restart, and fetch only the state entries of their own keys.
     """
-    key_type, totals = table.schema[spec.id].dataType, segment_table(segment, out)
-
-    def with_bucket(rows: DataFrame, count: int) -> DataFrame:
-        hashed = shuffle_key(column(spec.id).try_cast(key_type), 0, "bucket")
-        return rows.withColumn("bucket", F.pmod(hashed, F.lit(count)).cast("int"))
-
-    def store_segments(folder: Folder) -> None:
-        count = table.count() // KEYS_PER_BUCKET + 1
-        folder.write_document("buckets.json", count)
-        bucketed = with_bucket(narrow, count).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{folder.path}/segments")
-
-    narrow, thresholds = table.select(column(spec.id), column(segment)), pin(runs.select("run_id", "locked_threshold"))
-    stored = frozen(out, store_segments)
-    n_buckets = stored.read_document("buckets.json")
-    segments = out.spark.read.schema(with_bucket(narrow, n_buckets).schema).parquet(f"{stored.path}/segments")
+    totals, by = segment_table(segment, out), ["run_id", segment]
+    outcomes = with_outcomes(scores.where((F.col("split") == VALIDATION) & F.col("y_true").isNotNull()), runs)
+    counts = count_by_lookup(outcomes, table, spec.id, segment, ["run_id", "y_true", "y_pred"], out)
+    cells = confusion_counts(F.col("y_pred") == 1, *[of_class * F.col("count") for of_class in row_classes()])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        per_key = outcome_counts(with_outcomes(batch, thresholds), ["run_id", column(spec.id)])
-        with cached(with_bucket(per_key, n_buckets)) as counts:
-            touched = segments.where(F.col("bucket").isin(counts.agg(F.collect_set("bucket")).first()[0]))
-            totals.upsert(add_up(counts.join(touched, ["bucket", spec.id]), ["run_id", segment]), batch_id)
+        totals.upsert(pin(batch.groupBy(*by).agg(*cells)), batch_id)
 
-    return start(scores.where(F.col("split") == VALIDATION).writeStream.foreachBatch(add_batch), out, every)
+    with state_on_disk(out.spark):
+        return start(counts.writeStream.foreachBatch(add_batch), out, every)
 
 
 # Jobs over a folder of card tables. Each runs until it has caught up; with the same out, a later call resumes.
@@ -242,7 +240,7 @@ def stream_daily_input_quality(spark: SparkSession, data_dir: str, out: str | No
     train = with_split(accounts, splits, ACCOUNTS, [TRAIN])
     folder = Folder.at(spark, out)
     quality_stream(arriving, train, ACCOUNTS, folder).awaitTermination()
-    return LiveTable(folder).read()
+    return quality_table(folder).read()
 
 
 def stream_running_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

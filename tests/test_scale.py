@@ -16,8 +16,8 @@ from riskloom.queries.evaluation import measure_scores
 from riskloom.queries.exploration import correlate_columns, explore
 from riskloom.queries.features import commonest_codes, fill_codes
 from riskloom.queries.splits import publish_split
-from riskloom.queries.streams import quality_stream
-from riskloom.streaming.live_table import LiveTable, stream_table
+from riskloom.queries.streams import quality_stream, quality_table
+from riskloom.streaming.live_table import stream_table
 from tests.support import assert_rows, count_reads, session_settings, table_of
 
 
@@ -89,7 +89,15 @@ def test_a_code_column_may_have_any_number_of_values_where_nothing_is_encoded(sp
     records.withColumn("observed_at", F.timestamp_seconds(F.lit(0))).write.parquet(f"{out.path}/records")
     stored = spark.read.parquet(f"{out.path}/records")
     quality_stream(stream_table(spark, (out / "records").path, stored.schema), table, spec, out).awaitTermination()
-    assert_rows(LiveTable(out).read().drop("observed_date"), [("amount", 3, 1, 1), ("grade", 3, 1, 1)])
+    assert_rows(quality_table(out).read().drop("observed_date"), [("amount", 3, 1, 1), ("grade", 3, 1, 1)])
+
+
+def test_a_register_of_any_size_selects_its_validation_scores(spark, odd_dir, monkeypatch):
+    scored = spark.read.parquet(f"{odd_dir}/predictions.parquet")
+    register = spark.read.parquet(f"{odd_dir}/model_runs.parquet").where(F.col("stage") == "search")
+    expected = scored.where(F.col("split") == "validation").join(register, "run_id", "left_semi").drop("y_prob")
+    monkeypatch.setattr(runtime, "SMALL_TABLE_ROWS", 2)
+    assert_rows(evaluation.validation_scores(scored, register).drop("y_prob"), expected.collect())
 
 
 def test_checkpoints_and_scratch_outputs_go_to_the_configured_folder(spark):

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the arrival order, the batches and the stops."""
 
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pandas as pd
@@ -12,8 +13,10 @@ from riskloom.cards import PREDICTION_SCHEMA, RECORD_SCHEMA
 from riskloom.models.catalog import Lock
 from riskloom.queries import streams, streams_sql
 from riskloom.queries.modelling import publish_model, score_records
-from riskloom.streaming import live_table
+from riskloom.sources.folders import Folder
+from riskloom.streaming import keyed_lookup, live_table, partitioned_table
 from riskloom.streaming.live_table import LiveTable, stream_table
+from riskloom.streaming.partitioned_table import KeyedTable
 from tests.support import QUICK_LEARNERS, assert_matches_sql, assert_rows, count_reads, session_settings, table_of
 
 STREAMED = ("incoming_accounts.parquet", "predictions.parquet")
@@ -87,27 +90,105 @@ def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, odd_dir, liv
 
 
 @pytest.mark.parametrize("batches", [3, 7])
-def test_the_latest_version_is_the_whole_table_as_plain_parquet(spark, odd_dir, tmp_path, out, batches):
+def test_the_latest_records_are_one_plain_parquet_table(spark, odd_dir, tmp_path, out, monkeypatch, batches):
+    monkeypatch.setattr(partitioned_table, "ROWS_PER_BUCKET", 40)
     incoming = spark.read.parquet(f"{odd_dir}/incoming_accounts.parquet")
     incoming.repartition(batches).write.parquet(str(tmp_path / "arriving"))
     arriving = stream_table(spark, str(tmp_path / "arriving"), RECORD_SCHEMA, files_per_batch=1)
     streams.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
     forget_commit(out, batches - 1)
     streams.latest_stream(arriving, ACCOUNTS, out).awaitTermination()
-    stored = pd.read_parquet((out / "table").current().path)
+    stored = pd.read_parquet((out / "table").path)
     expected = incoming.toPandas().sort_values(["observed_at", "record_id"]).groupby("id").record_id.last()
     assert sorted(zip(stored.id, stored.record_id)) == list(expected.items())
 
 
-def test_segment_counts_are_whole_and_no_batch_reads_the_accounts(spark, accounts, odd_dir, out, monkeypatch):
-    monkeypatch.setattr(streams, "KEYS_PER_BUCKET", 300)
+def files_in(folder: Folder) -> set[Path]:
+    return {path.relative_to(folder.path) for path in Path(folder.path).glob("*/*.parquet")}
+
+
+def versions(spark, ids: range, version: int):
+    return spark.range(ids.start, ids.stop, ids.step).withColumn("version", F.lit(version))
+
+
+def test_ten_rows_rewrite_a_small_part_of_a_large_table_and_read_no_other(spark, out, monkeypatch):
+    monkeypatch.setattr(partitioned_table, "ROWS_PER_BUCKET", 1000)
+    KeyedTable(out, "id", ["version"]).upsert(versions(spark, range(100_000), 1), 0)
+    before, read, table = files_in(out / "table"), [], KeyedTable(out, "id", ["version"])
+    read_paths = table._read
+    monkeypatch.setattr(table, "_read", lambda paths, schema: read.extend(paths) or read_paths(paths, schema))
+    table.upsert(versions(spark, range(99_995, 100_003), 2).union(versions(spark, range(2), 0)), 1)
+
+    after = files_in(out / "table")
+    assert len(before) == len(after) == 128 and len(read) == len(after - before) <= 10
+    assert files_in(out / "replaced" / (out / "changes").current().name) == before - after
+    stored = pd.read_parquet((out / "table").path).sort_values("id")
+    assert list(zip(stored.id, stored.version)) == [(n, 1 + (n >= 99_995)) for n in range(100_003)]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 4])
+def test_a_swap_that_is_cut_short_is_completed_even_while_the_buckets_double(spark, out, monkeypatch, moves):
+    monkeypatch.setattr(partitioned_table, "ROWS_PER_BUCKET", 1)
+    KeyedTable(out, "id", ["version"]).upsert(versions(spark, range(6), 1), 0)
+    made, move = count(), Folder.move_into
+
+    def move_or_stop(folder, parent):
+        if next(made) == moves:
+            raise InterruptedError
+        move(folder, parent)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_into", move_or_stop)
+        KeyedTable(out, "id", ["version"]).upsert(versions(spark, range(4, 9), 2), 1)
+    resumed = KeyedTable(out, "id", ["version"])
+    resumed.upsert(versions(spark, range(4, 9), 2), 1)
+    resumed.upsert(versions(spark, range(0), 3), 2)
+    assert_rows(resumed.read(), [(n, 1 + (n >= 4)) for n in range(9)])
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        resumed.upsert(versions(spark, range(1), 1), 0)
+
+
+def test_a_first_batch_without_rows_leaves_an_empty_table(spark, out):
+    table = KeyedTable(out, "id", ["version"])
+    table.upsert(versions(spark, range(0), 1), 0)
+    assert table.read().columns == ["id", "version"] and table.read().isEmpty()
+
+
+def test_a_batch_writes_only_the_days_that_it_touches_late_ones_included(spark, odd_dir, live_dir, out):
+    deliver(odd_dir, live_dir, 0, 1, 2)
+    streams.stream_daily_input_quality(spark, str(live_dir), out.path)
+    before = files_in(out / "table")
+    seen = spark.read.schema(RECORD_SCHEMA).parquet(str(odd_dir / STREAMED[0]))
+    late = seen.orderBy("observed_at").limit(1).withColumn("record_id", F.lit(-(2**50)))
+    late.union(seen).write.mode("append").parquet(str(live_dir / STREAMED[0]))
+    report = streams.stream_daily_input_quality(spark, str(live_dir), out.path)
+
+    (rewritten,) = files_in(out / "table") - before
+    assert len(before) > 30 and rewritten.parent == min(before).parent
+    n_records = seen.select("record_id").distinct().count() + 1
+    assert_rows(report.groupBy("feature").sum("n_records"), [(name, n_records) for name in ACCOUNTS.features])
+
+
+def test_segments_are_read_once_and_later_batches_find_them_in_the_state(
+    spark, accounts, odd_dir, live_dir, out, monkeypatch
+):
+    monkeypatch.setattr(keyed_lookup, "KEYS_PER_ENTRY", 10)
     counted, reads = count_reads(accounts)
-    logged = stream_table(spark, str(odd_dir / STREAMED[1]), PREDICTION_SCHEMA, files_per_batch=1)
+    logged = stream_table(spark, str(live_dir / STREAMED[1]), PREDICTION_SCHEMA, files_per_batch=1)
     runs = spark.read.parquet(f"{odd_dir}/model_runs.parquet")
+    deliver(odd_dir, live_dir, 0)
     streams.segment_stream(logged, runs, counted, ACCOUNTS, "pay_0", out).awaitTermination()
+    # The stored segments are deliberately corrupted, so that any further reading of them would fail.
+    for path in Path((out / "frozen").current().path).glob("lookup/*.parquet"):
+        path.write_bytes(b"unreadable")
+    deliver(odd_dir, live_dir, 1, 2)
+    resumed = streams.segment_stream(logged, runs, counted, ACCOUNTS, "pay_0", out)
+    resumed.awaitTermination()
+
     stored = spark.read.parquet((out / "table").current().path).selectExpr("run_id", "tn + fp + fn + tp AS n")
     assert_matches_sql(stored, f"SELECT run_id, n FROM ({streams_sql.STREAM_SEGMENT_ERRORS})", odd_dir)
-    assert reads() == 2
+    assert reads() == 1
+    assert [batch.stateOperators[0].numRowsUpdated for batch in resumed.recentProgress] == [0, 0]
 
 
 def test_a_single_file_can_be_streamed(spark, data_root):
