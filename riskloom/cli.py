@@ -12,7 +12,7 @@ from riskloom.models.catalog import SEARCHED, learners_for
 from riskloom.models.training import Learner
 from riskloom.operators.splitting import SEED, TRAIN, SplitShares, with_split
 from riskloom.plans.study import STAGES, Study
-from riskloom.queries import diagnostics, evaluation, extracts, modelling, streams
+from riskloom.queries import diagnostics, evaluation, extracts, modelling, reasons, stability, streams
 from riskloom.queries.diagnostics import diagnose
 from riskloom.queries.extracts import read_csv_table, read_sheet_files
 from riskloom.queries.features import population_stability
@@ -21,7 +21,7 @@ from riskloom.queries.modelling import compare as compare_families
 from riskloom.queries.modelling import tune as tune_and_lock
 from riskloom.session import build_session
 from riskloom.sources.folders import Folder, Published
-from riskloom.streaming.live_table import LiveTable, stream_table
+from riskloom.streaming.live_table import stream_table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments, Folder], Published | StreamingQuery]
@@ -39,6 +39,8 @@ OPTIONS = {
     "search": {"help": "JSON file of {family: [settings, ...]} to tune instead of the built-in search"},
     "stage": {"choices": list(STAGES), "help": "run this stage alone, on what the earlier ones saved"},
     "seed": {"type": int, "default": SEED},
+    "folds": {"type": int, "default": stability.FOLDS},
+    "resamples": {"type": int, "default": stability.RESAMPLES},
     "test-share": {"type": float, "default": SplitShares.test},
     "validation-share": {"type": float, "default": SplitShares.validation},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of ending once caught up"},
@@ -63,7 +65,7 @@ def _searched(spark: SparkSession, args: Arguments) -> Sequence[Learner]:
 
 
 def _records(spark: SparkSession, args: Arguments) -> DataFrame:
-    kept_by_stream = LiveTable(Folder(spark, args.records))
+    kept_by_stream = streams.latest_table(ACCOUNTS, Folder(spark, args.records))
     return kept_by_stream.read() if kept_by_stream.exists() else spark.read.parquet(args.records)
 
 
@@ -123,6 +125,27 @@ def importance(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     return explain(accounts, splits, ACCOUNTS, learner, out, args.seed)
 
 
+def cross_validate(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Measure how a locked configuration's metrics vary over folds of the non-test accounts."""
+    accounts = _accounts(spark, args)
+    splits = spark.read.parquet(args.splits)
+    return stability.cross_validate(accounts, splits, ACCOUNTS, Folder(spark, args.lock), out, args.folds, args.seed)
+
+
+def leader_gaps(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Put a bootstrap interval on the lead of each stage's best logged run over its rivals."""
+    scored, runs = spark.read.parquet(args.predictions), spark.read.parquet(args.runs)
+    gaps = stability.leader_gaps(scored, runs, ACCOUNTS.id, args.resamples, seed=args.seed)
+    with out.new_version() as folder:
+        gaps.write.parquet(f"{folder.path}/gaps")
+    return Published(folder, spark.read.parquet(f"{folder.path}/gaps"))
+
+
+def explain_records(spark: SparkSession, args: Arguments, out: Folder) -> Published:
+    """Score unlabelled records with a saved model, and give the flagged ones their main reasons."""
+    return reasons.explain_records(_records(spark, args), ["record_id", "id"], Folder(spark, args.model), out)
+
+
 def score(spark: SparkSession, args: Arguments, out: Folder) -> Published:
     """Score unlabelled records in bulk with a saved model."""
     return modelling.score_records(_records(spark, args), ["record_id", "id"], Folder(spark, args.model), out)
@@ -221,6 +244,9 @@ COMMANDS: dict[Command, Sequence[str]] = {
     refit: ["accounts", "splits", "lock", "seed"],
     retrain: ["accounts", "sheets", "splits", "lock", "seed", "test-share", "validation-share"],
     importance: ["accounts", "splits", "lock", "seed"],
+    cross_validate: ["accounts", "splits", "lock", "folds", "seed"],
+    leader_gaps: ["predictions", "runs", "resamples", "seed"],
+    explain_records: ["model", "records"],
     score: ["model", "records"],
     drift: ["records", "accounts", "splits"],
     learn_calibration: ["predictions"],

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, named, require_columns, shuffle_key
+from riskloom.functions.columns import column, count_true, named, require_columns, shuffle_key
 from riskloom.functions.scores import class_balance
 from riskloom.operators.quantiles import values_at_ranks
 from riskloom.runtime import attach, checkpoint
@@ -127,6 +127,17 @@ def hold_out(rows: DataFrame, key: str, sizes: Sequence[int], share: float, seed
     return cut.withColumn("held_out", F.col("split") != TRAIN).drop("split")
 
 
+def deal_folds(rows: DataFrame, key: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 1, without moving a row. Within each ``y_true`` class the folds differ by at most one row."""
+    if folds < 2:
+        raise ValueError("Cross-validation needs at least two folds")
+    hashed = shuffle_key(column(key), seed, "folds")
+    first_ranks = {f"_cut_{cut}": F.call_function("div", cut * F.col("n"), F.lit(folds)) for cut in range(1, folds)}
+    bounds = values_at_ranks(rows.select("y_true", hashed.alias("value")), ["y_true"], first_ranks)
+    fold = 1 + count_true(hashed >= F.col(bound) for bound in first_ranks)
+    return attach(rows, bounds.drop("n"), ["y_true"], "left").withColumn("fold", fold).drop(*first_ranks)
+
+
 def with_split(table: DataFrame, splits: DataFrame, spec: TableSpec, only: Sequence[str] = ()) -> DataFrame:
     """Key, ``split``, ``y_true`` and features of the rows that have a split, or ``only`` one of those named.
 

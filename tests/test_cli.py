@@ -27,7 +27,7 @@ def run(command, data_dir, out, *more: str) -> None:
 
 
 @pytest.mark.parametrize(
-    "command", [cli.load_sheets, cli.merge_sheets, cli.diagnose_logged, cli.export_logged, cli.drift]
+    "command", [cli.load_sheets, cli.merge_sheets, cli.diagnose_logged, cli.export_logged, cli.drift, cli.leader_gaps]
 )
 def test_batch_commands_say_where_they_published(odd_dir, out, capsys, command):
     run(command, odd_dir, out)
@@ -79,8 +79,12 @@ def test_a_refresh_feeds_comparing_tuning_and_scoring_a_streams_table(spark, odd
 
     run(cli.stream_latest, odd_dir, out / "latest")
     run(cli.score, odd_dir, out / "scored", f"--model={refreshed.path}/final", f"--records={out.path}/latest")
-    n_accounts = spark.read.parquet((out / "latest/table").current().path).count()
+    n_accounts = spark.read.parquet((out / "latest/table").path).count()
     assert spark.read.parquet(((out / "scored").current() / "scores").path).count() == n_accounts
+    run(cli.explain_records, odd_dir, out / "why", f"--model={refreshed.path}/final", f"--records={out.path}/latest")
+    assert spark.read.parquet(((out / "why").current() / "decisions").path).count() == n_accounts
+    run(cli.cross_validate, odd_dir, out / "folds", f"--lock={tmp_path}/lock.json", "--folds=2")
+    assert len((out / "folds").current().read_document("summary.json")["folds"]) == 2
 
 
 def test_a_learned_calibration_is_applied(spark, odd_dir, out):
