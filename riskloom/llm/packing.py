@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of, ranges, slices
+from riskloom.llm.skew import with_tickets
 from riskloom.llm.tokens import ENCODE_BYTES, END_ID, Encoder, tokenizer_file
 from riskloom.runtime import shuffle_partitions
 
@@ -78,7 +79,7 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost, cut_to_f
         heapq.heappush(waiting, (filled + length, spent + cost(length), sequence))
 
 
-def _chunks(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
+def _chunks(keys: pa.RecordBatch, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
     """Cut documents into chunks that fit a sequence, so that even the longest is spread over the pools."""
     ids, offsets = flat_values(encoded, ID_TYPE)
     doc_tokens = np.diff(offsets)
@@ -86,7 +87,8 @@ def _chunks(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBat
     row = np.repeat(np.arange(len(counts)), counts)
     start = ranges(np.zeros_like(counts), counts) * capacity
     chunks = binary_column(ids, np.append(offsets[row] + start, len(ids)))
-    return pa.record_batch({"doc_id": doc_ids.take(row), "start": start, "doc_tokens": doc_tokens[row], "ids": chunks})
+    own = {name: keys[name].take(row) for name in ("ticket", "doc_id")}
+    return pa.record_batch({**own, "start": start, "doc_tokens": doc_tokens[row], "ids": chunks})
 
 
 def pack_documents(
@@ -107,19 +109,20 @@ def pack_documents(
     corpus, whatever its sources and copies, and is balanced by itself. With ``cut_to_fit`` a pool needs less
     than one sequence of padding. The result does not depend on row order or partitioning.
 
-    A null or empty text is the end id alone. Repeated rows and rows with a null id are packed like any other.
-    Other columns are ignored, and an empty table gives no pieces.
+    A null or empty text is the end id alone. A very long one is encoded whole by one task, in some twenty times its
+    size, and then spread over the pools. Repeated rows and rows with a null id are all packed, and are spread like any
+    others however many there are. Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    pools = ceil(total_bytes / max(pool_bytes, MIN_POOL_SEQUENCES * capacity * ID_TYPE.itemsize))
+    pool_bytes = max(pool_bytes, MIN_POOL_SEQUENCES * capacity * ID_TYPE.itemsize)
+    texts, total_bytes = with_tickets(documents.select(F.col("doc_id").cast("long"), "text"), pool_bytes // 4)
+    pools = max(ceil(total_bytes / pool_bytes), 1)
     encoder = Encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", ENCODE_BYTES):
-            yield _chunks(batch["doc_id"], encoder.encode(batch["text"]), capacity)
+            yield _chunks(batch, encoder.encode(batch["text"]), capacity)
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
@@ -139,8 +142,8 @@ def pack_documents(
             }
         )
 
-    dealt_to = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
-    chunks = texts.mapInArrow(cut, _CHUNKS).withColumn("pool", dealt_to)
+    dealt_to = F.pmod(F.xxhash64("doc_id", "ticket", "start"), F.lit(pools)).cast("int")
+    chunks = texts.mapInArrow(cut, f"ticket long, {_CHUNKS}").withColumn("pool", dealt_to).drop("ticket")
     # Pools are equally large, so tasks take them in turn; hashing would give some tasks several times their share.
     in_turn = chunks.repartitionById(min(pools, shuffle_partitions(documents.sparkSession)), "pool")
     return in_turn.groupBy("pool").applyInArrow(pack, _PIECES)

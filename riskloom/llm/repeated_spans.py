@@ -30,13 +30,13 @@ from xxhash import xxh3_64_intdigest
 
 from riskloom.functions.columns import column
 from riskloom.llm.arrays import binary_column, flat_values, offsets_of, ranges, run_starts, scramble
+from riskloom.llm.skew import with_tickets
 
 BASE = 0x9E3779B97F4A7C15
 DIGEST_BYTES = 16
 
 REPEAT_WORDS = 35
 BLOCK_BYTES = 2 << 20
-ROW_OVERHEAD_BYTES = 16
 ANCHOR_WORDS = 12
 
 
@@ -202,9 +202,9 @@ class _Graph:
     def __init__(self, rows: DataFrame, window: int, block_bytes: int, key_bits: int):
         if window < 1 or not 1 <= key_bits <= 64:
             raise ValueError("window must be positive, and key_bits between 1 and 64")
-        size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
-        count = ceil((rows.agg(F.sum(size)).first()[0] or 1) / block_bytes)
-        self._blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+        rows, total_bytes = with_tickets(rows, block_bytes // 4)
+        block = F.pmod(F.xxhash64("doc_id", "ticket"), F.lit(max(ceil(total_bytes / block_bytes), 1)))
+        self._blocks = rows.withColumn("block", block.cast("int")).drop("ticket")
         self._settings = (window, min(ANCHOR_WORDS, window), key_bits)
 
     def join_walks(
@@ -291,7 +291,8 @@ def remove_repeated_spans(
     Returns one row per input row: ``document``, a struct of all its columns with the shortened ``text``, beside
     ``n_words`` and ``n_removed``. Words are runs of anything but ASCII white space, and what stays keeps its layout.
     A null text stays null, and a text shorter than the window is left alone. Repeated rows repeat each other's
-    windows, whatever their ids, which may be null. An empty table gives no rows.
+    windows, whatever their ids, which may be null, and are spread over the blocks like any others. A very long text
+    stays whole within its block, whose task needs about 200 bytes a word. An empty table gives no rows.
     """
     others = [name for name in documents.columns if name != "text"]
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct(*map(column, others)).alias("others"))

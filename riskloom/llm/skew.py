@@ -1,16 +1,25 @@
-"""Joins and running sums that stay spread over the cluster when one key holds most of the rows."""
+"""Joins, groups and running sums that stay spread over the cluster when one key holds most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import column
 from riskloom.operators.running_totals import RANGES_PER_PARTITION, with_range_number
-from riskloom.runtime import shuffle_partitions
+from riskloom.runtime import attach, shuffle_partitions
 
 MIN_SALTS = 16
 
+# A Bloom filter is a table of at most this many 64-bit words. More keys than they are meant for only blunt it.
+MAX_FILTER_WORDS = 1 << 22
+KEYS_PER_WORD = 8
+BITS_PER_KEY = 4
+
+ROW_OVERHEAD_BYTES = 16
+
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table with one row per ``key``, dealing the rows of every key over many tasks.
@@ -24,6 +33,46 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def with_bloom_test(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a flag that is true for every row whose ``key`` is ``listed``, and for a few others. No row is shuffled."""
+    keys = listed.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    word = F.pmod(F.xxhash64(key), F.lit(min(keys.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    places = [F.shiftright(F.hash(key), 6 * number).bitwiseAND(63) for number in range(BITS_PER_KEY)]
+    one = F.lit(1).cast("long")
+    bits = reduce(lambda so_far, place: so_far.bitwiseOR(F.call_function("shiftleft", one, place)), places, F.lit(0))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return tested.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def with_tickets(rows: DataFrame, crowd_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``ticket``, such that those equal in it and ``doc_id`` are few; and the bytes of all rows.
+
+    The ticket is 0 unless the rows of a null or repeated id hold more than ``crowd_bytes`` of ``text``. Such rows are
+    counted, and then made anew with a number each. So tickets follow from the rows alone, and a retry draws the same.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
+    is_crowd = (F.count("*") > 1) & (F.sum(size) > crowd_bytes)
+    ids = rows.groupBy("doc_id").agg(F.sum(size).alias("_bytes"), is_crowd.alias("_is_crowd"))
+    total_bytes, n_crowds = ids.agg(F.sum("_bytes"), F.count_if("_is_crowd")).first()
+    if not n_crowds:
+        return rows.withColumn("ticket", F.lit(0).cast("long")), total_bytes or 0
+
+    names, tasks = list(map(column, rows.columns)), shuffle_partitions(rows.sparkSession)
+    marked = attach(rows, ids.where(F.col("_is_crowd")), ["doc_id"], "left")
+    numbered = (
+        marked.where(F.col("_is_crowd"))
+        .groupBy(*names)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(tasks)))))
+        .repartition(tasks, "doc_id", "text", "_first")
+        .withColumn("_copy", F.explode(F.sequence("_first", "_copies", F.lit(tasks))))
+        .select(*names, F.xxhash64(F.to_json(F.struct(*names)), "_copy").alias("ticket"))
+    )
+    others = marked.where(F.col("_is_crowd").isNull()).select(*names, F.lit(0).alias("ticket"))
+    return others.union(numbered), total_bytes
+
+
 def with_sum_before(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

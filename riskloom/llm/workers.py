@@ -15,7 +15,7 @@ CACHE_MODULE = "riskloom_worker_cache"
 
 
 def built_once(source: Broadcast, build: Callable[[Any], Built]) -> Built:
-    """``build(source.value)``, kept by this process for as long as it holds the broadcast. Losing it costs only time."""
+    """``build(source.value)``, kept by this process while it holds the broadcast. Losing it costs only time."""
     holder = sys.modules.setdefault(CACHE_MODULE, ModuleType(CACHE_MODULE))
     cache = vars(holder).setdefault("built", WeakKeyDictionary())
     if source not in cache:

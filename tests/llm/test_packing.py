@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.packing import (
@@ -78,6 +79,15 @@ def test_every_id_lies_in_one_piece_whatever_the_layout(odd_docs, odd_rows):
     assert as_multiset(pack(odd_docs.orderBy("text").repartition(5)).collect()) == as_multiset(pieces)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_hundred_thousand_rows_without_an_id_of_their_own_fill_all_pools_evenly(spark, doc_id):
+    text = F.when(F.col("id") % 2 == 0, "000000").otherwise((F.col("id") + 100_000).cast("string"))
+    documents = spark.range(100_000).select(F.lit(doc_id).cast("long").alias("doc_id"), text.alias("text"))
+    pieces = pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), 2, capacity=128, pool_bytes=220_000)
+    tokens = [total for _, total in pieces.groupBy(F.col("sequence_id") % 10).sum("length").collect()]
+    assert sum(tokens) == 700_000 and tokens == pytest.approx([70_000] * 10, rel=0.05)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(0, 3, [4, 5]), (0, 0, [1, 2, 3]), (1, 0, [6, 7, 8, 9])]
     rows = [(*place, len(ids), 1.0, np.array(ids, "<u4").tobytes()) for *place, ids in rows]

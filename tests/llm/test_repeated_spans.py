@@ -4,9 +4,10 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.llm.repeated_spans import find_repeated_spans, remove_repeated_spans, repeated_passage_removal
-from tests.llm.corpus import as_multiset, words_of
+from riskloom.llm.repeated_spans import _Graph, find_repeated_spans, remove_repeated_spans, repeated_passage_removal
+from tests.llm.corpus import as_multiset, prose, words_of
 from tests.support import table_of
 
 SCHEMA = "doc_id long, text string"
@@ -70,6 +71,21 @@ def test_spans_are_the_maximal_nonbranching_paths(spark):
     assert as_multiset(found) == as_multiset(expected)
 
 
+def test_a_hundred_thousand_repeated_rows_are_spread_over_bounded_blocks(spark):
+    copies = spark.range(100_000).select(F.when(F.col("id") % 2 == 0, 7).alias("doc_id"), F.lit("a b c").alias("text"))
+    documents = table_of(spark, SCHEMA, [(None, "x a b c"), (8, "a b y")]).union(copies)
+    sizes = _Graph(documents, 3, 100_000, 64)._blocks.groupBy("block").count().toPandas()["count"]
+    assert sizes.max() < 1.1 * sizes.mean() < 6000
+    left = remove_repeated_spans(documents, 3, 100_000).groupBy("document.doc_id", "document.text").count().collect()
+    assert as_multiset(left) == as_multiset([(7, "", 50_000), (None, "", 50_000), (None, "x ", 1), (8, "a b y", 1)])
+
+
+def test_a_passage_is_found_at_both_ends_of_a_very_long_text(spark):
+    passage, middle = prose(Random(1), 40), " ".join(map(str, range(500_000)))
+    (row,) = remove_repeated_spans(table_of(spark, SCHEMA, [(1, f"{passage} {middle} {passage}")])).collect()
+    assert (row.document.text, row.n_removed) == (f"{middle} ", 80)
+
+
 def test_what_stays_keeps_its_layout(spark):
     documents = table_of(spark, SCHEMA, [(1, " Title\n\nx y\tz  end\n"), (2, "x  y\nz"), (3, None), (4, "  ")])
     rows = sorted(remove_repeated_spans(documents, 3).collect())

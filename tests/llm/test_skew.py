@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from riskloom.llm import skew
 from riskloom.llm.skew import salted_lookup, with_sum_before
 from tests.support import session_settings
 
@@ -23,3 +24,12 @@ def test_sums_before_a_row_span_ranges_and_groups(spark):
         found = summed.withColumn("task", F.spark_partition_id()).toPandas().sort_values("place", na_position="first")
     assert (found.before == found.groupby("part").n.cumsum() - found.n).all()
     assert found.task.value_counts(normalize=True).max() < 0.4
+
+
+def test_a_bloom_test_misses_no_listed_key_however_small_the_filter(spark, monkeypatch):
+    rows = spark.range(20_000)
+    listed = rows.where(F.col("id") < 2000).select(F.col("id").cast("int"))
+    for words, most in ((skew.MAX_FILTER_WORDS, 3000), (3, 20_000)):
+        monkeypatch.setattr(skew, "MAX_FILTER_WORDS", words)
+        flagged = {row.id for row in skew.with_bloom_test(rows, listed, "id", "flag").collect() if row.flag}
+        assert flagged >= set(range(2000)) and len(flagged) <= most
