@@ -166,7 +166,8 @@ def fit_kd_tree(
     """Split at weighted medians until the leaves reach ``target_bytes``, or the size that ``n_shards`` implies.
 
     A cut misses its share by at most half a document. Null dimensions lie lowest or are a category of their own, and
-    a null text weighs as an empty one. Rows equal in id, size and dimensions are one point and stay together.
+    a null text weighs as an empty one. Rows equal in id, size and dimensions are one point and stay together. With
+    fewer rows than shards, or none, some shards stay empty.
     """
     if (target_bytes is None) == (n_shards is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or n_shards")
@@ -196,12 +197,17 @@ def with_slots(assigned: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_sum_before(checkpoint(assigned), "slot", F.lit(1), order, by=["shard"])
 
 
-def write_shards(documents: DataFrame, tree: KdTree, out: Folder) -> Folder:
-    """Write the documents as Parquet in a new version of ``out``, one folder per value of a new ``shard`` column."""
-    columns = [F.col("document")[name].alias(name) for name in documents.columns if name != "shard"]
-    by_shard = tree.assign(documents).select(*columns, "shard").hint("rebalance", "shard")
+def write_shards(documents: DataFrame, tree: KdTree, out: Folder, shard_column: str = "shard") -> Folder:
+    """Write the documents with all their columns as Parquet in a new version of ``out``, one folder per shard.
+
+    It raises if ``shard_column`` is taken already. An empty table gives a version without files.
+    """
+    if shard_column.lower() in map(str.lower, documents.columns):
+        raise ValueError(f"The documents have a column {shard_column!r} already; choose another shard_column")
+    columns = [F.col("document")[name].alias(name) for name in documents.columns]
+    placed = tree.assign(documents).select(*columns, F.col("shard").alias(shard_column))
     with out.new_version() as version:
-        by_shard.write.partitionBy("shard").parquet(f"{version.path}/shards")
+        placed.hint("rebalance", shard_column).write.partitionBy(shard_column).parquet(f"{version.path}/shards")
     return version
 
 

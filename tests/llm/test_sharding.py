@@ -39,8 +39,11 @@ def test_every_cut_is_the_weighted_median_of_the_widest_axis(spark, monkeypatch)
 def test_odd_rows_are_written_once_to_as_many_shards_as_the_target_needs(spark, odd_docs, odd_rows, out):
     tree = fit_kd_tree(odd_docs, ["lang", "odd.name", "doc_id"], target_bytes=60_000)
     assert tree.n_shards == ceil(sum(len((row[1] or "").encode()) + 16 for row in odd_rows) / 60_000)
-    stored = spark.read.parquet((write_shards(odd_docs, tree, out) / "shards").path)
-    assert as_multiset(stored.drop("shard").collect()) == as_multiset(odd_docs.drop("shard").collect())
+    with pytest.raises(ValueError, match="choose another shard_column"):
+        write_shards(odd_docs, tree, out)
+    stored = spark.read.parquet((write_shards(odd_docs, tree, out, "part") / "shards").path)
+    assert as_multiset(stored.drop("part").collect()) == as_multiset(odd_rows)
+    stored = stored.drop("shard").withColumnRenamed("part", "shard")
     for _, shard in with_slots(stored.select("doc_id", "shard"), ["doc_id"]).toPandas().groupby("shard"):
         assert list(shard.sort_values(["doc_id", "slot"], na_position="first").slot) == list(range(len(shard)))
 
