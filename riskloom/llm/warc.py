@@ -8,7 +8,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from itertools import count
+from itertools import chain, count
 from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -31,20 +31,24 @@ BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(GZIP_MAGIC + b"|" + VERSION_LINE.pattern)
 REQUIRED_FIELDS = frozenset(("warc-type", "warc-record-id", "warc-date", "content-length"))
-MAX_HEADER_BYTES = 1 << 20
+HTTP_HEADER_END = re.compile(BLANK_LINE)
+# A header may be of any length, but holds no control characters. So the search for its end stops early in junk.
+HEADER_END = re.compile(BLANK_LINE + rb"|[\x00-\x08]")
+ESCAPED_IN_HEADER = {code: f"%{code:02X}" for code in [*range(9), *b"\r\n"]}
 READ_BYTES = 1 << 20
 STEP_BYTES = 1 << 13
 PAGE_BYTES = 1 << 23
 
 ARCHIVE_BYTES = 1 << 30
-MAX_RECORD_BYTES = 1 << 29
+# A longer block is checked and digested as a stream, and stays in its archive.
+HELD_BYTES = 1 << 29
 ENTRY_OVERHEAD_BYTES = 256
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 ENTRIES = (
     "archive string, offset long, length long, damage string, record_type string, record_id string, url string, "
-    "refers_to_record string, payload_digest string, fields map<string, string>, payload binary"
+    "refers_to_record string, payload_bytes long, payload_digest string, fields map<string, string>, payload binary"
 )
 
 
@@ -52,12 +56,17 @@ ENTRIES = (
 
 
 class Record(NamedTuple):
-    """A record that passed every check. It was read from ``length`` bytes at ``offset`` of its archive."""
+    """A record that passed every check. It was read from ``length`` bytes at ``offset`` of its archive.
+
+    The payload is the end of the block, after any HTTP header. ``block`` is ``None`` if it was too long to hold.
+    """
 
     offset: int
     length: int
     fields: dict[str, str]
-    block: bytes
+    block: bytes | None
+    payload_bytes: int
+    payload_digest: str
 
 
 class Gap(NamedTuple):
@@ -68,19 +77,27 @@ class Gap(NamedTuple):
     reason: str
 
 
+class LostRecords(RuntimeError):
+    """Records that were written did not come back."""
+
+
 class _Damage(Exception):
     """A check failed."""
 
 
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
+
+
 def sha1_base32(data: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+    return _base32(hashlib.sha1(data).digest())
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """One record, as a gzip member of its own if compressed. Fields without a value are left out."""
     fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    header = "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
+    header = "\r\n".join(["WARC/1.1", *(line.translate(ESCAPED_IN_HEADER) for line in lines)])
     record = header.encode() + BLANK_LINE + block + BLANK_LINE
     return zlib.compress(record, wbits=GZIP_WINDOW) if compress else record
 
@@ -98,28 +115,48 @@ class _Source:
             self._buffer, self._start = self._fetch(offset, max(length, READ_BYTES)), offset
         return self._buffer[offset - self._start : offset - self._start + length]
 
-    def next_start(self, offset: int) -> int:
-        """Where the next gzip member or version line may begin, or the end."""
+    def find(self, pattern: re.Pattern, offset: int, stop: int) -> int:
+        """Where a pattern, no longer than a version line, next begins; ``stop`` if it does not before that."""
         overlap = len(b"WARC/1.1\r\n")
-        for start in range(offset, self.size, STEP_BYTES):
-            if found := RECORD_START.search(self.read(start, STEP_BYTES + overlap)):
-                return start + found.start()
-        return self.size
-
+        for start in range(offset, stop, STEP_BYTES):
+            if found := pattern.search(self.read(start, STEP_BYTES + overlap)):
+                return min(start + found.start(), stop)
+        return stop
 
-def _check_digest(labelled: str, block: bytes) -> None:
-    algorithm, _, value = labelled.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, block).digest()
-        if value.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
-            raise _Damage("block digest differs")
 
-
-def _read_plain(source: _Source, offset: int, max_bytes: int) -> Record:
-    head = source.read(offset, STEP_BYTES)
-    if not VERSION_LINE.match(head):
+def _read_block(source: _Source, start: int, fields: dict[str, str], held_bytes: int) -> tuple[bytes | None, int, str]:
+    """Check a block of any length, a buffer at a time. Returns it if it is short, and its payload's size and digest."""
+    stop = start + int(fields["content-length"])
+    places = range(start, stop, READ_BYTES)
+    parts = (source.read(place, min(READ_BYTES, stop - place)) for place in places)
+    # A damaged length can be huge, so a long block is fetched only once its end has been found.
+    first = next(parts, b"")
+    if source.read(stop, len(BLANK_LINE)) != BLANK_LINE:
+        raise _Damage("record does not end at its length")
+    payload_start = start
+    if fields.get("content-type", "").startswith("application/http"):
+        blank = start + first.index(BLANK_LINE) if BLANK_LINE in first else source.find(HTTP_HEADER_END, start, stop)
+        payload_start = min(blank + len(BLANK_LINE), stop)
+
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    whole = hashlib.new(algorithm) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+    payload, held, is_held = hashlib.sha1(), [], stop - start <= held_bytes
+    for place, part in zip(places, chain([first], parts)):
+        payload.update(part[max(payload_start - place, 0) :])
+        if whole:
+            whole.update(part)
+        if is_held:
+            held.append(part)
+    if whole and stated.rstrip("=") not in (whole.hexdigest(), _base32(whole.digest()).lower().rstrip("=")):
+        raise _Damage("block digest differs")
+    return b"".join(held) if is_held else None, stop - payload_start, _base32(payload.digest())
+
+
+def _read_plain(source: _Source, offset: int, held_bytes: int) -> Record:
+    if not VERSION_LINE.match(source.read(offset, STEP_BYTES)):
         raise _Damage("no version line")
-    header, ended, _ = (head if BLANK_LINE in head else source.read(offset, MAX_HEADER_BYTES)).partition(BLANK_LINE)
+    start = source.find(HEADER_END, offset, source.size) + len(BLANK_LINE)
+    header, ended, _ = source.read(offset, start - offset).partition(BLANK_LINE)
     lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")[1:]
     parts = [line.partition(":") for line in lines]
     fields = {name.lower(): value.strip(" \t") for name, _, value in parts}
@@ -128,16 +165,8 @@ def _read_plain(source: _Source, offset: int, max_bytes: int) -> Record:
         raise _Damage("malformed header")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("unusable content length")
-    start, length = offset + len(header) + len(BLANK_LINE), int(fields["content-length"])
-    if length > max_bytes:
-        raise _Damage("record too large")
-    # A damaged length can be huge, so a long block is fetched only once its end has been found.
-    block = source.read(start, min(length, READ_BYTES))
-    if source.read(start + length, len(BLANK_LINE)) != BLANK_LINE:
-        raise _Damage("record does not end at its length")
-    block += source.read(start + len(block), length - len(block))
-    _check_digest(fields.get("warc-block-digest", ""), block)
-    return Record(offset, start + length + len(BLANK_LINE) - offset, fields, block)
+    length = start - offset + int(fields["content-length"]) + len(BLANK_LINE)
+    return Record(offset, length, fields, *_read_block(source, start, fields, held_bytes))
 
 
 class _Member:
@@ -189,13 +218,13 @@ class _Member:
         return self._inflate(inflater.copy(), place, size - self._starts[number])[1]
 
 
-def _read_member(source: _Source, offset: int, max_bytes: int) -> tuple[Iterable[Record | Gap], int, str | None]:
+def _read_member(source: _Source, offset: int, held_bytes: int) -> tuple[Iterable[Record | Gap], int, str | None]:
     """What a gzip member holds, where that ends, and the damage that follows. All entries carry the member's place."""
     member = _Member(source, offset)
     size, end = member.size, member.end
     if member.damage:
         size = n_sound = 0
-        for entry in _scan(_Source(member.fetch, member.size), max_bytes, members=False):
+        for entry in _scan(_Source(member.fetch, member.size), held_bytes, members=False):
             if isinstance(entry, Gap) or "warc-block-digest" not in entry.fields:
                 break
             size, n_sound = size + entry.length, n_sound + 1
@@ -203,22 +232,23 @@ def _read_member(source: _Source, offset: int, max_bytes: int) -> tuple[Iterable
         if n_sound < 2:
             raise _Damage(member.damage)
         end = member.end_of(size)
-    entries = _scan(_Source(member.fetch, size), max_bytes, members=False) if size else [Gap(0, 0, "empty gzip member")]
+    content = _Source(member.fetch, size)
+    entries = _scan(content, held_bytes, members=False) if size else [Gap(0, 0, "empty gzip member")]
     return (entry._replace(offset=offset, length=end - offset) for entry in entries), end, member.damage
 
 
-def _scan(source: _Source, max_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
+def _scan(source: _Source, held_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
     offset, gap = 0, None
     while offset < source.size:
         try:
             if members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC:
-                entries, end, damage_after = _read_member(source, offset, max_bytes)
+                entries, end, damage_after = _read_member(source, offset, held_bytes)
             else:
-                record = _read_plain(source, offset, max_bytes)
+                record = _read_plain(source, offset, held_bytes)
                 entries, end, damage_after = [record], offset + record.length, None
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = source.next_start(offset + 1)
+            offset = source.find(RECORD_START, offset + 1, source.size)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
@@ -228,7 +258,7 @@ def _scan(source: _Source, max_bytes: int, members: bool = True) -> Iterator[Rec
         yield gap._replace(length=source.size - gap.offset)
 
 
-def salvage(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(stream: BinaryIO, size: int, held_bytes: int) -> Iterator[Record | Gap]:
     """The valid records of a plain or gzipped archive and the gaps between them, which together cover every byte.
 
     A record must pass the gzip checksum, have a version line and a well-formed header, end where its length says and
@@ -242,7 +272,7 @@ def salvage(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Reco
         stream.seek(offset)
         return stream.read(length)
 
-    return _scan(_Source(fetch, size), max_record_bytes)
+    return _scan(_Source(fetch, size), held_bytes)
 
 
 # Writing and reading folders of archives
@@ -253,7 +283,7 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _page_record(page: dict, date: str, compress: bool) -> bytes:
-    digest = base64.b32encode(page["digest"]).decode()
+    digest = _base32(page["digest"])
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page["page_id"], digest),
@@ -307,12 +337,15 @@ def write_archives(
                 name = f"part-{TaskContext.get().partitionId():05d}-{number:05d}.warc{'.gz' * compress}"
                 with create_file(f"{folder}/{name}") as archive:
                     archive.write(first)
+                    n_records = 1
                     while archive.tell() < archive_bytes and (record := next(records, None)):
                         archive.write(record)
+                        n_records += 1
                     size = archive.tell()
-                yield pa.record_batch({"archive": [name], "size": [size]})
+                yield pa.record_batch({"archive": [name], "size": [size], "n_records": [n_records]})
 
-        planned.mapInArrow(write, "archive string, size long").write.parquet(f"{version.path}/manifest")
+        manifest = planned.mapInArrow(write, "archive string, size long, n_records long")
+        manifest.write.parquet(f"{version.path}/manifest")
     return version
 
 
@@ -320,9 +353,7 @@ def _describe(entry: Record | Gap) -> dict:
     place = {"offset": entry.offset, "length": entry.length}
     if isinstance(entry, Gap):
         return {**place, "damage": entry.reason}
-    fields, payload = entry.fields, entry.block
-    if fields.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(BLANK_LINE)[2]
+    fields, block = entry.fields, entry.block
     is_revisit = fields["warc-type"] == "revisit"
     stated_digest = fields.get("warc-payload-digest", "").rpartition(":")[2].upper() or None
     return place | {
@@ -330,17 +361,19 @@ def _describe(entry: Record | Gap) -> dict:
         "record_id": fields["warc-record-id"],
         "url": fields.get("warc-target-uri"),
         "refers_to_record": fields.get("warc-refers-to"),
-        "payload_digest": stated_digest if is_revisit else sha1_base32(payload),
+        "payload_bytes": None if is_revisit else entry.payload_bytes,
+        "payload_digest": stated_digest if is_revisit else entry.payload_digest,
         "fields": fields,
-        "payload": None if is_revisit else payload,
+        "payload": None if is_revisit or block is None else block[len(block) - entry.payload_bytes :],
     }
 
 
-def salvage_archives(folder: Folder, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def salvage_archives(folder: Folder, held_bytes: int = HELD_BYTES) -> DataFrame:
     """Every valid record and every quarantined gap of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     Both have their ``archive``, ``offset`` and ``length``. A gap has the failed check as ``damage`` and nothing else.
-    Tasks stream whole archives and hold one record at a time; one beyond ``max_record_bytes`` is logged as a gap.
+    Tasks stream whole archives and hold one record at a time. A record longer than ``held_bytes`` is checked and
+    described like any other, but its ``payload`` is null.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
 
@@ -348,7 +381,7 @@ def salvage_archives(folder: Folder, max_record_bytes: int = MAX_RECORD_BYTES) -
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
             with open_file(uri) as stream:
                 rows, held = [], 0
-                for entry in salvage(stream, stream.size(), max_record_bytes):
+                for entry in salvage(stream, stream.size(), held_bytes):
                     rows.append({"archive": uri, **_describe(entry)})
                     held += len(rows[-1].get("payload") or b"") + ENTRY_OVERHEAD_BYTES
                     if held >= SLICE_BYTES:
@@ -368,11 +401,10 @@ def quarantine_log(entries: DataFrame) -> DataFrame:
 
 
 def index_records(entries: DataFrame) -> DataFrame:
-    """The responses and revisits without their payloads, with their places, ``page_id`` and ``payload_bytes``."""
+    """The responses and revisits without their payloads, with their places and ``page_id``."""
     page_id = F.col("fields")["warc-page-id"].try_cast("long")
-    described = {"page_id": page_id, "payload_bytes": F.length("payload").cast("long")}
     records = entries.where(F.col("record_type").isin("response", "revisit"))
-    return records.withColumns(described).drop("damage", "fields", "payload")
+    return records.withColumn("page_id", page_id).drop("damage", "fields", "payload")
 
 
 def resolve_revisits(index: DataFrame) -> DataFrame:
@@ -387,11 +419,28 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def read_back(archives: Folder, quarantine: Folder) -> DataFrame:
+    """Describe every page that :func:`write_archives` stored, from the files and without holding any payload.
+
+    The gaps are published as a new version of ``quarantine``. It raises :class:`LostRecords` unless as many records
+    come back as the manifest lists; :func:`salvage_archives` then still gives those that are left.
+    """
+    page_field = F.map_filter("fields", lambda name, _: name == "warc-page-id")
+    entries = checkpoint(salvage_archives(archives, held_bytes=0).withColumn("fields", page_field))
+    with quarantine.new_version() as log:
+        quarantine_log(entries).write.parquet(log.path)
+    index = index_records(entries)
+    n_written = archives.spark.read.parquet(f"{archives.path}/manifest").agg(F.sum("n_records")).first()[0] or 0
+    if (n_read := index.count()) != n_written:
+        raise LostRecords(f"{n_read} of {n_written} records came back; the gaps are listed in {log.path}")
+    return resolve_revisits(index)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the pages as WARC archives below ``out``, and describe each record as it is read back."""
+    """Write the pages as WARC archives below ``out``, and describe each as it is read back. Gaps are logged."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    archives = write_archives(pages, Folder.at(spark, out))
-    records = resolve_revisits(checkpoint(index_records(salvage_archives(archives))))
+    folder = Folder.at(spark, out)
+    records = read_back(write_archives(pages, folder), folder / "quarantine")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -26,8 +26,8 @@ def records_of(blocks, compress: bool) -> list[bytes]:
     return [encode_record(fields, block, compress) for block in blocks]
 
 
-def read(archive: bytes, max_record_bytes: int = 1 << 24) -> list[Record | Gap]:
-    return list(salvage(io.BytesIO(archive), len(archive), max_record_bytes))
+def read(archive: bytes, held_bytes: int = 1 << 24) -> list[Record | Gap]:
+    return list(salvage(io.BytesIO(archive), len(archive), held_bytes))
 
 
 @pytest.mark.parametrize("compress", [True, False])
@@ -73,8 +73,20 @@ def test_long_junk_large_records_and_members_of_many_records_are_read():
     junk, members = random.randbytes(2 << 20), records_of(blocks, True)
     gap, *records = read(junk + b"".join(members) + gzip.compress(b"".join(records_of(blocks, False))))
     assert gap[:2] == (0, len(junk)) and [record.block for record in records] == blocks * 2
-    gap, record = read(b"".join(members), max_record_bytes=1 << 20)
-    assert (gap.reason, gap.length, record.block) == ("record too large", len(members[0]), b"small")
+    large, small = read(b"".join(members), held_bytes=1 << 20)
+    assert large[3:] == (None, len(blocks[0]), sha1_base32(blocks[0])) and small.block == b"small"
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_a_record_too_long_to_hold_is_still_checked_in_bounded_memory(compress):
+    (archive,) = records_of([bytes(80 << 20)], compress)
+    tracemalloc.start()
+    (record,) = read(archive, held_bytes=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert record.payload_bytes == 80 << 20 and peak < 6 * warc.PAGE_BYTES
+    (gap,) = read(archive[:-99] + b"x" + archive[-98:], held_bytes=0)
+    assert gap.length == len(archive) and isinstance(gap, Gap)
 
 
 @pytest.mark.parametrize("page_bytes", [1000, 70_000, warc.PAGE_BYTES])
@@ -145,9 +157,34 @@ def test_damaged_files_are_salvaged_across_the_cluster(spark, out):
     assert gap.archive.endswith("torn.warc.gz") and (gap.offset, gap.length) == (len(records[0]), len(records[1]) - 9)
 
 
+def test_the_named_job_returns_a_page_and_an_address_larger_than_any_buffer(spark, tmp_path):
+    pages = [(1, "x" * 3 * warc.READ_BYTES + "\x00", "é" * 2 * warc.PAGE_BYTES), (2, "b", "small")]
+    pd.DataFrame(pages, columns=["page_id", "url", "html"]).to_parquet(tmp_path / "pages.parquet")
+    expected = [(n, len(html.encode()), sha1_base32(html.encode()), "response", None) for n, _, html in pages]
+    assert sorted(archived_pages(spark, str(tmp_path)).collect()) == expected
+
+
+def test_the_named_job_logs_damage_between_writing_and_reading_and_fails(spark, small_dir, out, monkeypatch):
+    write_archives = warc.write_archives
+
+    def write_and_damage(pages, folder):
+        version = write_archives(pages, folder)
+        with min(Path(version.path).glob("part-*")).open("r+b") as archive:
+            archive.seek(100)
+            archive.write(b"damage")
+        return version
+
+    monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    n_pages = len(pd.read_parquet(small_dir / "pages.parquet"))
+    with pytest.raises(warc.LostRecords, match=f"{n_pages - 1} of {n_pages} records"):
+        archived_pages(spark, str(small_dir), out.path)
+    (gap,) = spark.read.parquet((out / "quarantine").current().path).collect()
+    assert gap.offset == 0 and gap.length > 100 and "gzip" in gap.damage
+
+
 def test_an_empty_table_gives_no_records(spark, out):
     entries = warc.salvage_archives(warc.write_archives(table_of(spark, PAGE_SCHEMA, []), out))
-    assert warc.resolve_revisits(warc.index_records(entries)).collect() == []
+    assert entries.collect() == warc.read_back(out.current(), out / "quarantine").collect() == []
 
 
 def test_the_named_job_writes_standard_gzip_and_describes_every_page(spark, small_dir, out):
