@@ -22,7 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import ID_TYPE, SLICE_BYTES, binary_column, flat_values, offsets_of, run_starts, slices
+from riskloom.llm.arrays import (
+    ID_TYPE,
+    SLICE_BYTES,
+    binary_column,
+    flat_values,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+    slices,
+)
 from riskloom.llm.skew import salted_lookup, with_sum_before
 from riskloom.llm.storage import create_file, open_file
 from riskloom.llm.tokens import END_ID, Encoder, tokenizer_file
@@ -31,8 +41,6 @@ from riskloom.sources.folders import Folder
 
 # A rule is stored as two symbols and a length, so it pays from its fifth use.
 MIN_USES = 5
-MIN_GAIN = 0.01
-NARROW_TERMINALS = 1 << 15
 
 MAGIC = b"REPAIR01"
 # The magic; documents, terminals, rules and symbols; bytes per symbol; CRC-32 of the tables and of the symbols.
@@ -84,54 +92,66 @@ class Grammar:
         return flat_values(phrases.take(distinct.indices), ID_TYPE)[0]
 
 
-def _frequent_pairs(pairs: np.ndarray, limit: int) -> np.ndarray:
-    """The most frequent pairs that are worth a rule, rarest first."""
+def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
+    """The pairs that are worth a rule, rarest first. Ties are in a scrambled order, so a long repeat folds evenly."""
     in_order = np.sort(pairs)
     # Every run loses its first MIN_USES - 1 entries, which leaves only the frequent pairs.
     surplus = in_order[MIN_USES - 1 :][in_order[MIN_USES - 1 :] == in_order[: 1 - MIN_USES]]
     firsts = run_starts(surplus)
-    by_count = np.argsort(np.diff(firsts, append=len(surplus)), kind="stable")
-    return surplus[firsts][by_count[max(len(firsts) - limit, 0) :]]
+    return surplus[firsts][np.lexsort((scramble(surplus[firsts]), np.diff(firsts, append=len(surplus))))]
 
 
-def _replaceable(ranks: np.ndarray) -> np.ndarray:
-    """Where a pair outranks both pairs that overlap it. In a run of one symbol every other pair does."""
-    priority = np.zeros(len(ranks) + 2, np.int32)
-    priority[1:-1] = 2 * ranks
-    priority[1:-1:2] += 1
-    return np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]) & (ranks > 0))
+def _overlapping_themselves(pairs: np.ndarray, touches_next: np.ndarray) -> np.ndarray:
+    """Every second pair within a run of one symbol, which cannot be replaced along with the pair before it."""
+    repeats = np.flatnonzero(touches_next & (pairs[1:] == pairs[:-1])) + 1
+    lengths = np.diff(run_starts(repeats - np.arange(len(repeats))), append=len(repeats))
+    return repeats[ranges(np.zeros_like(lengths), lengths) % 2 == 0]
 
 
-def compress(ids: np.ndarray, min_gain: float = MIN_GAIN) -> tuple[Grammar, np.ndarray]:
-    """A grammar, and the sequence of its symbols that stands for the ids.
+def _replaceable(ranks: np.ndarray, touches_next: np.ndarray) -> np.ndarray:
+    """Where a frequent pair outranks both pairs that overlap it."""
+    wins = ranks > 0
+    wins[:-1] &= ~touches_next | (ranks[:-1] > ranks[1:])
+    wins[1:] &= ~touches_next | (ranks[1:] > ranks[:-1])
+    return np.flatnonzero(wins)
+
+
+def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
+    """A grammar, and the sequence of its symbols that stands for the ids. No pair is left that would pay for a rule.
 
     Each round counts adjacent pairs and replaces the frequent ones by new symbols; where two overlap, the more
-    frequent wins. Rounds end with one that shortens the sequence by less than ``min_gain``, or when the symbols of
-    the chosen width are used up.
+    frequent wins. A pair's count never rises, so later rounds visit only the places of frequent and of new pairs,
+    through a linked list. Symbols get the narrowest type that holds them all.
     """
     alphabet = pa.array(ids).dictionary_encode()
-    terminals = alphabet.dictionary.to_numpy()
-    bits = 16 if len(terminals) <= NARROW_TERMINALS else 32
-    symbol_type, pair_type = np.dtype(f"<u{bits // 8}"), np.dtype(f"<u{bits // 4}")
-    symbols = alphabet.indices.to_numpy().astype(symbol_type)
-    rules, lengths = np.empty(0, pair_type), np.ones(len(terminals), ID_TYPE)
-    while len(symbols) > MIN_USES:
-        pairs = symbols[:-1].astype(pair_type) << bits | symbols[1:]
-        frequent = _frequent_pairs(pairs, (1 << bits) - len(lengths))
+    terminals, symbols, end = alphabet.dictionary.to_numpy(), alphabet.indices.to_numpy().astype(np.uint64), len(ids)
+    following, preceding = np.arange(1, end + 2), np.arange(-1, end)
+    is_left, may_pay = np.ones(end, bool), np.arange(end + 1) < end - 1
+    rules, lengths = np.empty(0, np.uint64), np.ones(len(terminals), ID_TYPE)
+    while len(live := np.flatnonzero(may_pay)):
+        partners = following[live]
+        pairs, touches_next = symbols[live] << 32 | symbols[partners], partners[:-1] == live[1:]
+        overlapping = _overlapping_themselves(pairs, touches_next)
+        frequent = _frequent_pairs(np.delete(pairs, overlapping))
         ranks = pc.index_in(pairs, pa.array(frequent)).fill_null(-1).to_numpy() + 1
-        places = _replaceable(ranks)
-        chosen = ranks[places] - 1
-        pays = np.bincount(chosen, minlength=len(frequent)) >= MIN_USES
-        places, chosen = places[pays[chosen]], chosen[pays[chosen]]
-
-        symbols[places] = (len(lengths) - 1 + np.cumsum(pays))[chosen]
-        symbols = np.delete(symbols, places + 1)
+        may_pay[live] = ranks > 0
+        ranks[overlapping] = 0
+        winners = _replaceable(ranks, touches_next)
+        pays = np.bincount(ranks[winners] - 1, minlength=len(frequent)) >= MIN_USES
+        winners = winners[pays[ranks[winners] - 1]]
+
+        places, absorbed = live[winners], partners[winners]
+        symbols[places] = (len(lengths) - 1 + np.cumsum(pays))[ranks[winners] - 1]
+        following[places] = after = following[absorbed]
+        preceding[after] = places
+        is_left[absorbed] = may_pay[absorbed] = False
+        may_pay[preceding[places]], may_pay[places], may_pay[end] = True, after < end, False
         added = frequent[pays]
         rules = np.append(rules, added)
-        lengths = np.append(lengths, lengths[added >> bits] + lengths[added.astype(symbol_type)])
-        if len(places) <= min_gain * len(symbols):
-            break
-    return Grammar(terminals, (rules >> bits).astype(symbol_type), rules.astype(symbol_type), lengths), symbols
+        lengths = np.append(lengths, lengths[added >> 32] + lengths[added.astype(ID_TYPE)])
+    narrow = np.min_scalar_type(max(len(lengths) - 1, 0))
+    grammar = Grammar(terminals, (rules >> 32).astype(narrow), rules.astype(narrow), lengths)
+    return grammar, symbols[is_left].astype(narrow)
 
 
 # The bytes of one shard
@@ -262,7 +282,7 @@ def read_token_store(store: Folder) -> DataFrame:
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def read_token_ranges(store: Folder, ranges: DataFrame) -> DataFrame:
+def read_token_ranges(store: Folder, requests: DataFrame) -> DataFrame:
     """The ``ids`` of each distinct range from ``start`` to ``stop`` of the stream, decoding nothing else.
 
     A range is cut to the stream, and one that holds no id gives no row.
@@ -287,7 +307,7 @@ def read_token_ranges(store: Folder, ranges: DataFrame) -> DataFrame:
     manifest = store.spark.read.parquet(f"{version.path}/manifest")
     manifest = manifest.withColumn("stop", F.col("start") + F.col("n_tokens"))
     places = F.collect_list(F.struct("start", "stop", "file", "offset")).alias("shards")
-    wanted = stretches(ranges.select(F.col("start").cast("long"), F.col("stop").cast("long")).dropna().distinct())
+    wanted = stretches(requests.select(F.col("start").cast("long"), F.col("stop").cast("long")).dropna().distinct())
     overlaps = (
         salted_lookup(wanted, stretches(manifest).groupBy("stretch").agg(places), "stretch", "start")
         .select("start", "stop", F.explode("shards").alias("shard"))
