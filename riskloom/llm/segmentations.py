@@ -3,7 +3,8 @@
 Add an independent Gumbel variable to the log probability of every segmentation, and the k largest are a sample
 without replacement. The largest within a set of segmentations is itself a Gumbel variable, located at the log of the
 set's probability, so it can be drawn from the top down and serves as an exact A* bound (Maddison et al., 2014; Kool
-et al., 2019).
+et al., 2019). A long text is searched section by section: the k best prefixes go on with their perturbed scores, which
+loses nothing, because each of the k best segmentations begins with one of them.
 
 Ids travel as one binary value per row, of little-endian unsigned 32-bit integers. Nothing here shuffles.
 """
@@ -11,7 +12,7 @@ Ids travel as one binary value per row, of little-endian unsigned 32-bit integer
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import count, pairwise, zip_longest
 from math import exp, expm1, inf, log, log1p
 from pathlib import Path
 from random import Random
@@ -109,6 +110,17 @@ def spell(surfaces: pa.Array, ids: pa.Array) -> pa.Array:
     return binary_column(data, piece_offsets[offsets])
 
 
+def _spells(surfaces: pa.Array, pieces: np.ndarray, text: bytes) -> bool:
+    """Whether the pieces stand for just this text; a long one is spelled out in parts."""
+    place = 0
+    for start in range(0, len(pieces), LATTICE_BYTES):
+        spelled = surfaces.take(pieces[start : start + LATTICE_BYTES]).buffers()[2]
+        if not text.startswith(spelled, place):
+            return False
+        place += len(spelled)
+    return place == len(text)
+
+
 class Draw(NamedTuple):
     """One segmentation of every text: its edges in order, and where each word's edges begin."""
 
@@ -218,12 +230,40 @@ class Segmentation(NamedTuple):
     log_inclusion: float
 
 
+class Prefix(NamedTuple):
+    """A segmentation of the sections so far, and the best perturbed ``score`` of all that begin with it."""
+
+    score: float
+    log_probability: float
+    sections: tuple[np.ndarray, ...]
+
+
+class Beam(NamedTuple):
+    """The best prefixes, best first, and the best perturbed score among those that were left behind."""
+
+    prefixes: Sequence[Prefix]
+    threshold: float
+
+    def segmentations(self) -> list[Segmentation]:
+        results = []
+        for _, log_probability, sections in self.prefixes:
+            margin = log_probability - self.threshold
+            log_inclusion = margin if margin < -30 else _log_one_minus_exp(-exp(min(margin, 30)))
+            results.append(Segmentation(np.concatenate(sections), log_probability, log_inclusion))
+        return results
+
+
 class _Path(NamedTuple):
-    """A whole segmentation as edges, with the log probability of its steps from each one on."""
+    """The edges of a whole section after a prefix, with the log probability of its steps from each one on."""
 
+    prefix: Prefix
     edges: np.ndarray
     log_rest: np.ndarray
 
+    def log_through(self, depth: int) -> float:
+        """The log probability of the prefix and the first ``depth`` edges."""
+        return self.prefix.log_probability + float(self.log_rest[0] - self.log_rest[depth])
+
 
 class _Branch(NamedTuple):
     """The segmentations that share the first ``depth`` edges of a path, which end within ``word``, and then take
@@ -244,14 +284,14 @@ def _log_add(first: float, second: float) -> float:
 
 
 class Search:
-    """The search of one text. ``draws`` are independent samples of the lattice, one for each segmentation wanted."""
+    """The search of one text or section. ``draws`` are independent samples of it, one per segmentation wanted."""
 
     def __init__(self, lattice: Lattice, draws: Sequence[Draw], text: int, seed: int):
         self._lattice, self._draws, self._random = lattice, draws, Random(seed)
         self._first_word, self._last_word = lattice.word_offsets[text : text + 2].tolist()
-        self._agenda: list[tuple[float, int, _Branch]] = []
+        self._agenda: list[tuple[float, int, _Branch | Prefix]] = []
         self._tickets = count()
-        self._found: list[_Path] = []
+        self._found: list[Prefix] = []
 
     def _gumbel(self, location: float) -> float:
         return float(location) - log(self._random.expovariate(1.0) + TINY)
@@ -259,20 +299,20 @@ class Search:
     def _edges_from(self, node: int) -> range:
         return range(*self._lattice.first_edge[node : node + 2].tolist())
 
-    def _push(self, score: float, branch: _Branch) -> None:
+    def _push(self, score: float, branch: _Branch | Prefix) -> None:
         heapq.heappush(self._agenda, (-score, next(self._tickets), branch))
 
-    def _finish(self, score: float, opening: np.ndarray, depth: int, word: int, next_word: int) -> None:
+    def _finish(self, score: float, prefix: Prefix, opening: np.ndarray, depth: int, word: int, next_word: int) -> None:
         """Emit the segmentation that holds a branch's score. That is a plain sample of the branch, so the words
         after the opening come from an unused draw. The rest of the branch goes back below that score."""
         draw = self._draws[len(self._found)]
         edges = np.concatenate([opening, draw.edges[draw.word_offsets[next_word] : draw.word_offsets[self._last_word]]])
         log_rest = np.zeros(len(edges) + 1)
         np.cumsum(self._lattice.log_step[edges[::-1]], out=log_rest[-2::-1])
-        path = _Path(edges, log_rest)
-        self._found.append(path)
+        path = _Path(prefix, edges, log_rest)
+        self._found.append(Prefix(score, path.log_through(len(edges)), (*prefix.sections, self._lattice.piece[edges])))
         if log_rest[depth] < 0:
-            unbounded = self._gumbel(log_rest[0] - log_rest[depth] + _log_one_minus_exp(log_rest[depth]))
+            unbounded = self._gumbel(path.log_through(depth) + _log_one_minus_exp(log_rest[depth]))
             self._push(-_log_add(-score, -unbounded), _Branch(path, depth, word))
 
     def _take(self, score: float, branch: _Branch) -> None:
@@ -281,12 +321,13 @@ class Search:
         while choices := self._edges_from(lattice.target[taken[-1]]):
             taken += self._random.choices(choices, [exp(lattice.log_step[edge]) for edge in choices])
         opening = np.concatenate([branch.path.edges[: branch.depth], taken], dtype=np.int32)
-        self._finish(score, opening, branch.depth + 1, branch.word + (len(taken) == 1), branch.word + 1)
+        word = branch.word + (len(taken) == 1)
+        self._finish(score, branch.path.prefix, opening, branch.depth + 1, word, branch.word + 1)
 
     def _split(self, score: float, branch: _Branch) -> None:
         """Divide a branch by its next edge, and draw the parts' scores given that the largest is the branch's."""
         lattice, (path, depth, word, _) = self._lattice, branch
-        followed, shared = int(path.edges[depth]), path.log_rest[0] - path.log_rest[depth]
+        followed, shared = int(path.edges[depth]), path.log_through(depth)
         others = [edge for edge in self._edges_from(lattice.source[followed]) if edge != followed]
         parts = [(self._gumbel(shared + lattice.log_step[edge]), _Branch(path, depth, word, edge)) for edge in others]
         if (log_rest := float(path.log_rest[depth + 1])) < 0:
@@ -297,19 +338,50 @@ class Search:
             below = -_log_add(-score, _log_one_minus_exp(drawn - largest) - drawn)
             self._push(score if drawn == largest else below, part)
 
-    def run(self) -> list[Segmentation]:
-        """As many distinct segmentations as there are draws, or all if there are fewer, best perturbed score first."""
-        self._finish(self._gumbel(0.0), np.empty(0, np.int32), 0, self._first_word, self._first_word)
+    def extend(self, beam: Beam | None = None) -> Beam:
+        """The best ways through this section after a beam's prefixes, or from the start; at most one per draw."""
+        prefixes, threshold = beam or Beam([Prefix(self._gumbel(0.0), 0.0, ())], -inf)
+        for prefix in prefixes:
+            self._push(prefix.score, prefix)
         while self._agenda and len(self._found) < len(self._draws):
             negated, _, branch = heapq.heappop(self._agenda)
-            (self._split if branch.edge is None else self._take)(-negated, branch)
-        threshold = -self._agenda[0][0] if self._agenda else -inf
-        results = []
-        for edges, log_rest in self._found:
-            margin = float(log_rest[0]) - threshold
-            log_inclusion = margin if margin < -30 else _log_one_minus_exp(-exp(min(margin, 30)))
-            results.append(Segmentation(self._lattice.piece[edges], float(log_rest[0]), log_inclusion))
-        return results
+            if isinstance(branch, Prefix):
+                self._finish(-negated, branch, np.empty(0, np.int32), 0, self._first_word, self._first_word)
+            else:
+                (self._split if branch.edge is None else self._take)(-negated, branch)
+        return Beam(self._found, max(threshold, -self._agenda[0][0] if self._agenda else -inf))
+
+
+def _sections(text: bytes, spanned: np.ndarray, size: int) -> Iterator[bytes]:
+    """Cut a text, every ``size`` bytes or soon after, at places that no piece spans. An empty text is one section."""
+    start, stop = 0, size
+    while stop < len(text):
+        if spanned[text[stop - 1], text[stop]]:
+            stop += 1
+        else:
+            yield text[start:stop]
+            start, stop = stop, stop + size
+    yield text[start:]
+
+
+class Sampler:
+    """Draws ``samples`` segmentations of normalised texts. A lattice holds at most one section of each."""
+
+    def __init__(self, vocabulary: Vocabulary, samples: int, alpha: float, section_bytes: int = LATTICE_BYTES):
+        self._vocabulary, self._transitions = vocabulary, vocabulary.transitions()
+        self._samples, self._alpha, self._section_bytes = samples, alpha, section_bytes
+
+    def sample(self, texts: Sequence[bytes], keys: np.ndarray) -> list[list[Segmentation]]:
+        beams: list[Beam | None] = [None] * len(texts)
+        cut_texts = [_sections(text, self._vocabulary.spanned, self._section_bytes) for text in texts]
+        for sections in zip_longest(*cut_texts):
+            rows = [row for row, section in enumerate(sections) if section is not None]
+            lattice = Lattice(self._vocabulary, self._transitions, [sections[row] for row in rows], self._alpha)
+            draws = [lattice.draw(scramble(keys[rows] + np.uint64(number))) for number in range(self._samples)]
+            for place, row in enumerate(rows):
+                beams[row] = Search(lattice, draws, place, int(keys[row])).extend(beams[row])
+            keys = scramble(~keys)
+        return [beam.segmentations() for beam in beams]
 
 
 # Encoding, decoding and sampling whole tables
@@ -379,24 +451,23 @@ def sample_segmentations(
 
     The noise is a function of ``seed`` and ``doc_id``, so retries and other partitionings draw the same. Repeated rows
     repeat their samples, and a null id is a key like any other. A null or empty text has one segmentation, of no
-    pieces. Other columns are ignored, and an empty table gives no rows.
+    pieces. A very long text is searched in sections, so beside the text and its ids a task holds one bounded lattice;
+    only a stretch that pieces span everywhere, such as one letter repeated, cannot be cut. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive, and alpha not negative")
     model = _Model(documents.sparkSession, model_path)
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transitions = model.vocabulary.transitions()
+        sampler = Sampler(model.vocabulary, samples, alpha)
         for batch in slices(batches, "text", LATTICE_BYTES):
             texts = [model.processor.normalize(text).replace(SPACE_MARK, " ").encode() for text in _texts(batch)]
-            lattice = Lattice(model.vocabulary, transitions, texts, alpha)
-            keys = batch["key"].to_numpy().view(np.uint64)
-            draws = [lattice.draw(scramble(keys + np.uint64(number))) for number in range(samples)]
-            searches = (Search(lattice, draws, row, key).run() for row, key in enumerate(keys.tolist()))
+            searches = sampler.sample(texts, batch["key"].to_numpy().view(np.uint64))
             found = [(row, rank, *one) for row, some in enumerate(searches) for rank, one in enumerate(some, 1)]
             rows, ranks, pieces, log_probabilities, log_inclusions = map(list, zip(*found))
             ids = pa.array([one.tobytes() for one in pieces], pa.binary())
-            round_trip = pc.equal(spell(model.surfaces, ids), pa.array(texts, pa.binary()).take(rows))
+            round_trip = [_spells(model.surfaces, one, texts[row]) for row, one in zip(rows, pieces)]
             columns = {"doc_id": batch["doc_id"].take(rows), "rank": pa.array(ranks, pa.int32()), "ids": ids}
             scores = {"log_probability": log_probabilities, "log_inclusion": log_inclusions}
             yield pa.record_batch({**columns, **scores, "round_trip": round_trip})

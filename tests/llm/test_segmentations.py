@@ -1,9 +1,12 @@
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 from math import exp
+from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -11,16 +14,16 @@ from sentencepiece import SentencePieceProcessor
 from riskloom.llm.arrays import scramble
 from riskloom.llm.segmentations import (
     PIECE_MODEL,
-    Lattice,
-    Search,
+    Sampler,
     Vocabulary,
     decode_pieces,
     encode_pieces,
     sample_segmentations,
     sampled_segmentations,
+    spell,
 )
 from riskloom.llm.tokens import tokenizer_file
-from tests.llm.corpus import STRANGE_TEXTS, as_multiset, ids_of
+from tests.llm.corpus import STRANGE_TEXTS, as_multiset, ids_of, prose
 
 ALPHA = 0.1
 
@@ -50,29 +53,32 @@ def all_segmentations(model, vocabulary, text: str) -> dict[tuple[int, ...], flo
     return {way: weight / sum(weights.values()) for way, weight in weights.items()}
 
 
-def searches(vocabulary, text: str, samples: int, trials: int) -> list[list]:
-    lattice = Lattice(vocabulary, vocabulary.transitions(), [f" {text}".encode()] * trials, ALPHA)
+def searches(vocabulary, text: str, samples: int, trials: int, section_bytes: int) -> list[list]:
     keys = scramble(np.arange(1, trials + 1, dtype=np.uint64))
-    draws = [lattice.draw(scramble(keys + np.uint64(number))) for number in range(samples)]
-    return [Search(lattice, draws, row, key).run() for row, key in enumerate(keys.tolist())]
+    return Sampler(vocabulary, samples, ALPHA, section_bytes).sample([f" {text}".encode()] * trials, keys)
 
 
-def test_asking_for_more_than_exist_lists_each_segmentation_once(model, vocabulary):
+@pytest.fixture(params=[1, 1000], ids=["word-by-word", "whole"])
+def section_bytes(request) -> int:
+    return request.param
+
+
+def test_asking_for_more_than_exist_lists_each_segmentation_once(model, vocabulary, section_bytes):
     exact = all_segmentations(model, vocabulary, "the  cat")
-    for found in searches(vocabulary, "the  cat", len(exact) + 5, 3):
+    for found in searches(vocabulary, "the  cat", len(exact) + 5, 3, section_bytes):
         assert len(found) == len(exact) > 50
         assert {tuple(one.pieces): exp(one.log_probability) for one in found} == pytest.approx(exact)
         assert {one.log_inclusion for one in found} == {0}
 
 
-def test_samples_follow_sampling_without_replacement_and_inclusion_scores_are_unbiased(model, vocabulary):
+def test_samples_are_without_replacement_and_inclusion_scores_are_unbiased(model, vocabulary, section_bytes):
     exact, trials = all_segmentations(model, vocabulary, "on it"), 12_000
     expected = [Counter() for _ in range(3)]
     for drawn in permutations(exact, 3):
         first, second, third = (exact[way] for way in drawn)
         for chances, way in zip(expected, drawn):
             chances[way] += first * second / (1 - first) * third / (1 - first - second)
-    found, estimates = searches(vocabulary, "on it", 3, trials), Counter()
+    found, estimates = searches(vocabulary, "on it", 3, trials, section_bytes), Counter()
     for rank, chances in enumerate(expected):
         seen = Counter(tuple(some[rank].pieces) for some in found)
         chi_square = sum((seen[way] - trials * chance) ** 2 / (trials * chance) for way, chance in chances.items())
@@ -82,6 +88,18 @@ def test_samples_follow_sampling_without_replacement_and_inclusion_scores_are_un
     assert dict(estimates) == pytest.approx(exact, abs=0.008)
 
 
+def test_a_text_of_25_megabytes_is_sampled_whole_in_little_more_than_the_size_of_its_ids(vocabulary):
+    text = f" {prose(Random(5), 100_000)}".encode() * 34
+    tracemalloc.start()
+    (found,) = Sampler(vocabulary, 2, 0.5).sample([text], np.ones(1, np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 25e6 and peak < 2 * sum(one.pieces.nbytes for one in found) + (64 << 20)
+    assert found[0].log_probability != found[1].log_probability
+    spelled = spell(pa.array(vocabulary.surfaces), pa.array([one.pieces.tobytes() for one in found]))
+    assert spelled.to_pylist() == [text, text]
+
+
 def test_odd_rows_get_distinct_repeatable_samples_that_decode_to_their_text(odd_docs, odd_rows, path, model):
     sampled, texts = sample_segmentations(odd_docs, path), {row[0]: row[1] or "" for row in odd_rows}
     rows = sampled.collect()
