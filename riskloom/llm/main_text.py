@@ -4,6 +4,9 @@ Within a page, the blocks of an article share a few tag paths that carry long, p
 notices lie on paths with little text per block. Text and punctuation are summed per path, smoothed over related
 paths, fused into one score and cut at a share of the page's best. After Wu et al., "Web news extraction via path
 ratios" (2013).
+
+What a page says about its parts, by tags and by names, is only a prior on their ratios. It never rules a path out, so
+prose that is long and punctuated enough outweighs a misleading name, and unmarked scraps go for lack of text.
 """
 
 import re
@@ -11,7 +14,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from math import sqrt
+from itertools import groupby
+from math import inf, sqrt
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,33 +48,55 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 # number far beyond any character.
 UNREADABLE = re.compile(r"\A\ufeff|<[A-Za-z/!][^<>]*\Z|&#[0-9]{100,};?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# An element's classes, id and roles, each as the set of its words.
+Names = frozenset[frozenset[str]]
 
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # Tags, and words in a class, id or role, by which a page marks its article and what surrounds it.
 ARTICLE_TAGS = frozenset(("article", "main"))
 SURROUND_TAGS = frozenset(("aside", "dialog", "footer", "menu", "nav"))
-HEADER_NAMES = frozenset(("banner", "header", "masthead"))
-SURROUND_NAMES = frozenset(
+HEADER_WORDS = frozenset(("header", "masthead"))
+SURROUND_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright footer menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that add nothing to such a name, as in "ad-slot". Beside any other, as in "market-share", it is a mere hint.
+FILLER_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form global inline inner item left link links list "
+    "main page panel post posts primary reader right section site slot top unit user wrap wrapper".split()
+)
 # Words that turn such a name into a description of a wrapper or an article, as in "has-sidebar" or "tag-social".
 QUALIFIERS = frozenset(("category", "has", "layout", "no", "tag", "with", "without"))
 
 
+def _names_in(attributes: str) -> Names:
+    return frozenset(frozenset(map(str.lower, NAME_WORD.findall(name))) for name in attributes.split())
+
+
+def _is_named(names: Names, words: frozenset[str]) -> bool:
+    return any(name & words and not name - words - FILLER_WORDS for name in names)
+
+
+def _hints_at(names: Names, words: frozenset[str]) -> bool:
+    return any(name & words and not name & QUALIFIERS for name in names)
+
+
 # Reading a page into blocks of text, each with its root-to-leaf tag path
 
 
 class Step(NamedTuple):
-    """The last element of a tag path: its tag, the words of its class, id and role, and the path that it extends."""
+    """The last element of a tag path: its tag, its names, and the path that it extends."""
 
     parent: int
     tag: str
-    names: frozenset[str]
+    names: Names
+
 
+class Node(NamedTuple):
+    """The consecutive text of one block that lies on one path, with its white space as written."""
 
-class Block(NamedTuple):
+    block: int
     path: int
     text: str
     link_chars: int
@@ -77,41 +104,51 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """Distinct tag paths, each after its parent and numbered by position, and the blocks in page order."""
+    """Distinct tag paths, each after its parent and numbered by position, and the text nodes in page order."""
 
     paths: list[Step] = field(default_factory=lambda: [Step(0, "body", frozenset())])
-    blocks: list[Block] = field(default_factory=list)
+    nodes: list[Node] = field(default_factory=list)
 
 
 class _Open(NamedTuple):
+    """An open element. Text in a ``hidden`` one is not shown, and tags in an ``opaque`` one are not the page's own."""
+
     tag: str
     path: int
     block_depth: int
-    unseen: bool
-    linked: bool
+    hidden: bool = False
+    opaque: bool = False
+    linked: bool = False
 
 
 class _BlockReader(HTMLParser):
-    """Follows the open elements, forgiving missing and stray end tags. Inline elements do not extend a path."""
+    """Follows the open elements, forgiving missing and stray end tags.
+
+    An inline element extends a path only if it is named as surroundings, so emphasis and links never split a sentence.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Page()
         self._numbers: dict[Step, int] = {}
-        self._open = [_Open("body", 0, 0, False, False)]
+        self._open = [_Open("body", 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._block = self._path = self._link_chars = 0
         self._after_break = False
 
+    def _end_node(self) -> None:
+        if self._parts:
+            self.page.nodes.append(Node(self._block, self._path, "".join(self._parts), self._link_chars))
+            self._parts, self._link_chars = [], 0
+
     def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.page.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))
-        self._parts, self._link_chars = [], 0
+        self._end_node()
+        self._block += 1
 
     def _close(self, tag: str) -> None:
         while self._depths[tag]:
-            if self._open[-1].tag in BLOCKS and not self._open[-1].unseen:
+            if self._open[-1].tag in BLOCKS and not self._open[-1].hidden:
                 self.end_block()
             closed = self._open.pop().tag
             self._depths[closed].pop()
@@ -122,8 +159,11 @@ class _BlockReader(HTMLParser):
         return self._open[self._open[-1].block_depth].tag
 
     def _extend_path(self, tag: str, attributes: dict[str, str | None]) -> int:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        step = Step(self._open[-1].path, tag, frozenset(map(str.lower, NAME_WORD.findall(names))))
+        names = _names_in(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
+        # Within code, names such as "comment" only colour the syntax.
+        if tag not in BLOCKS and (self._depths["pre"] or self._depths["code"] or not _is_named(names, SURROUND_WORDS)):
+            return self._open[-1].path
+        step = Step(self._open[-1].path, tag, names)
         if step not in self._numbers:
             self._numbers[step] = len(self.page.paths)
             self.page.paths.append(step)
@@ -133,24 +173,25 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in BLOCKS and not self._open[-1].unseen
+        is_block = tag in BLOCKS and not self._open[-1].opaque
         if is_block:
             self.end_block()
             while (inner := self._innermost_block()) == "p" or inner in HEADINGS or inner in ENDS.get(tag, ()):
                 self._close(inner)
-        elif tag == "br":
+        elif tag == "br" and not self._open[-1].hidden:
             if self._after_break:
                 self.end_block()
-            self._parts.append(" ")
+            self.handle_data(" ")
             self._after_break = True
         if tag in VOID or tag in PAGE_FRAME:
             return
         attributes, parent = dict(attrs), self._open[-1]
-        hidden = tag in UNSEEN or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-        place = (self._extend_path(tag, attributes), len(self._open)) if is_block else (parent.path, parent.block_depth)
+        opaque = parent.opaque or tag in UNSEEN
+        hidden = opaque or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
         linked = parent.linked or (tag == "a" and "href" in attributes)
+        place = (self._extend_path(tag, attributes), len(self._open) if is_block else parent.block_depth)
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, *place, parent.unseen or hidden, linked))
+        self._open.append(_Open(tag, *place, parent.hidden or hidden, opaque, linked))
 
     def handle_endtag(self, tag: str) -> None:
         # Of the inline elements, only a link may close the blocks that were opened inside it.
@@ -158,14 +199,17 @@ class _BlockReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        if not self._open[-1].hidden:
+            if self._open[-1].path != self._path:
+                self._end_node()
+                self._path = self._open[-1].path
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].linked else 0
             self._after_break = self._after_break and data.isspace()
 
 
 def read_page(html: str) -> Page:
-    """The visible text of a page in blocks, with character references decoded and white space collapsed.
+    """The visible text of a page in blocks, with character references decoded.
 
     One line break is white space, and two in a row end a block.
     """
@@ -183,92 +227,142 @@ def read_page(html: str) -> Page:
 class PathRatios:
     """How paths are scored.
 
-    A path lends its ratios to its relatives, times ``decay`` for every container between them. Paths with less than
-    ``threshold`` of the best score go, and so do those with more than ``max_link_share`` of their text in links. On
-    a page that marks an article, text outside it counts at ``outside_weight``, unless the article has less than that
-    share of the text.
+    Attributes:
+        node_power: A ratio is a path's total over this power of its number of nodes. Just below 1, many paragraphs
+            outweigh one long notice, while many scraps stay scraps.
+        upwards, downwards: The share of a ratio that leaves a container, and the share that enters one. The latter
+            is below the threshold, so a container needs some text of its own.
+        within: The share that passes any other element. Inside an article it also leaves every container, so that a
+            title is found above a nested body, and enters sections and unnamed containers.
+        tag_prior, name_prior, hint_prior: The weight of text that a tag, a whole name or a part of a name marks as
+            surroundings. The least on a path applies; they do not multiply.
+        outside_prior: The weight of text outside the article, on a page that marks one.
+        link_weight, article_link_weight: What linked text counts for, outside and inside an article.
+        threshold, min_score: A path stays if its score exceeds this share of the page's best, and this minimum.
     """
 
-    decay: float = 0.45
+    node_power: float = 0.75
+    upwards: float = 0.5
+    downwards: float = 0.22
+    within: float = 0.96
+    tag_prior: float = 0.001
+    name_prior: float = 0.02
+    hint_prior: float = 0.6
+    outside_prior: float = 0.1
+    link_weight: float = 0.1
+    article_link_weight: float = 0.7
     threshold: float = 0.3
-    max_link_share: float = 0.7
-    outside_weight: float = 0.02
-
-
-def _regions(page: Page) -> tuple[list[bool], list[int]]:
-    """For each path, whether it is marked as surroundings, and the article that it lies in (0 for none).
-
-    A form or a suggestive name does not count on an element that wraps the page's title or main part.
-    """
-    wraps = [step.tag in ("h1", "main") for step in page.paths]
-    for number in reversed(range(len(page.paths))):
-        wraps[page.paths[number].parent] |= wraps[number]
-    surrounds, articles = [False], [0]
-    for number, (parent, tag, names) in enumerate(page.paths[1:], 1):
-        is_header = (tag == "header" or bool(names & HEADER_NAMES)) and not articles[parent]
-        is_suspect = (tag == "form" or bool(names & SURROUND_NAMES) and not names & QUALIFIERS) and not wraps[number]
-        surrounds.append(surrounds[parent] or tag in SURROUND_TAGS or is_header or is_suspect)
-        articles.append(number if tag in ARTICLE_TAGS else articles[parent])
-    return surrounds, articles
-
-
-def _smooth(page: Page, ratios: list[float], articles: list[int], decay: float) -> list[float]:
-    """Raise each ratio to the best that reaches it through the tree of paths. Within an article nothing fades."""
-    kept = [
-        decay if step.tag in CONTAINERS and articles[number] in (0, number) else 1.0
-        for number, step in enumerate(page.paths)
-    ]
-    smoothed = list(ratios)
-    children = list(enumerate(page.paths))[1:]
-    for number, step in reversed(children):
-        smoothed[step.parent] = max(smoothed[step.parent], smoothed[number] * kept[number])
-    for number, step in children:
-        smoothed[number] = max(smoothed[number], smoothed[step.parent] * kept[number])
+    min_score: float = 0.5
+
+
+class PathTotals(NamedTuple):
+    """Sums over the text nodes of each path."""
+
+    nodes: list[int]
+    chars: list[int]
+    link_chars: list[int]
+    marks: list[int]
+
+
+def path_totals(page: Page) -> PathTotals:
+    totals = PathTotals(*([0] * len(page.paths) for _ in PathTotals._fields))
+    for _, path, written, link_chars in page.nodes:
+        if text := " ".join(written.split()):
+            totals.nodes[path] += 1
+            totals.chars[path] += len(text)
+            totals.link_chars[path] += min(link_chars, len(text))
+            totals.marks[path] += len(PUNCTUATION.findall(text))
+    return totals
+
+
+class Standing(NamedTuple):
+    """What the markup says about a path: its ``prior``, and the shares of a ratio that pass its last element."""
+
+    prior: float
+    in_article: bool
+    up: float
+    down: float
+
+
+def _own_prior(step: Step, in_article: bool, wraps_content: bool, settings: PathRatios) -> float:
+    """Within an article a header is its own. A form or a name means little on what wraps the page's content."""
+    if step.tag in SURROUND_TAGS or (step.tag == "header" and not in_article):
+        return settings.tag_prior
+    if _is_named(step.names, HEADER_WORDS) and not in_article:
+        return settings.name_prior
+    if (step.tag == "form" or _is_named(step.names, SURROUND_WORDS)) and not wraps_content:
+        return settings.name_prior
+    return settings.hint_prior if _hints_at(step.names, SURROUND_WORDS) else 1.0
+
+
+def path_standings(page: Page, totals: PathTotals, settings: PathRatios) -> list[Standing]:
+    """An element wraps the content if it holds the title or, where no article is marked, nearly all unlinked text."""
+    has_article = any(step.tag in ARTICLE_TAGS for step in page.paths)
+    has_title = [step.tag in ("h1", "main") for step in page.paths]
+    unlinked = [chars - linked for chars, linked in zip(totals.chars, totals.link_chars)]
+    for number in reversed(range(1, len(page.paths))):
+        has_title[page.paths[number].parent] |= has_title[number]
+        unlinked[page.paths[number].parent] += unlinked[number]
+    nearly_all = inf if has_article else (1 - settings.name_prior) * unlinked[0]
+    wraps_content = [titled or chars > nearly_all for titled, chars in zip(has_title, unlinked)]
+    outside = settings.outside_prior if has_article else 1.0
+    least, standings = [1.0], [Standing(outside, False, 1.0, 1.0)]
+    for step, wraps in zip(page.paths[1:], wraps_content[1:]):
+        below_article = standings[step.parent].in_article
+        in_article = below_article or step.tag in ARTICLE_TAGS
+        own = _own_prior(step, below_article, wraps, settings)
+        least.append(min(own, least[step.parent]))
+        is_part = below_article and (step.tag in ("section", "header") or not (step.names or step.tag in ARTICLE_TAGS))
+        is_apart = step.tag in CONTAINERS and not is_part
+        up = settings.upwards if is_apart and not (below_article and step.tag != "article") else settings.within
+        down = settings.downwards if is_apart else settings.within
+        if in_article and not below_article:
+            up *= outside
+        standings.append(Standing(least[-1] * (1.0 if in_article else outside), in_article, up, down * own))
+    return standings
+
+
+def smooth(page: Page, standings: list[Standing], ratios: list[float]) -> list[float]:
+    """For each path, the sum of all ratios, each times the shares that pass the elements on its way there."""
+    smoothed, steps = list(ratios), list(enumerate(zip(page.paths, standings)))[1:]
+    for number, (step, standing) in reversed(steps):
+        smoothed[step.parent] += smoothed[number] * standing.up
+    for number, (step, standing) in steps:
+        smoothed[number] += (smoothed[step.parent] - smoothed[number] * standing.up) * standing.down
     return smoothed
 
 
 def path_scores(page: Page, settings: PathRatios) -> list[float]:
-    """The fused score of every path of a page."""
-    blocks, chars, link_chars, marks = ([0] * len(page.paths) for _ in range(4))
-    for block in page.blocks:
-        blocks[block.path] += 1
-        chars[block.path] += len(block.text)
-        link_chars[block.path] += block.link_chars
-        marks[block.path] += len(PUNCTUATION.findall(block.text))
-
-    surrounds, articles = _regions(page)
-    weights = []
-    for number, step in enumerate(page.paths):
-        is_prose = bool(articles[number]) and (step.tag == "p" or step.tag in HEADINGS)
-        is_links = link_chars[number] > settings.max_link_share * chars[number] and not is_prose
-        weights.append(float(blocks[number] > 0 and not surrounds[number] and not is_links))
-    inside = sum(weight * count for weight, count, article in zip(weights, chars, articles) if article)
-    if inside > settings.outside_weight * sum(weight * count for weight, count in zip(weights, chars)):
-        weights = [weight * (1 if article else settings.outside_weight) for weight, article in zip(weights, articles)]
-
-    def smoothed_ratios(totals: Iterable[int]) -> list[float]:
-        # The geometric mean of a path's total and its mean per block: many paragraphs outweigh one long notice.
-        ratios = [weight * total / sqrt(count or 1) for weight, total, count in zip(weights, totals, blocks)]
-        return _smooth(page, ratios, articles, settings.decay)
-
-    by_length, by_marks = smoothed_ratios(chars), smoothed_ratios(count + 1 for count in marks)
-    return [weight * sqrt(length * mark) for weight, length, mark in zip(weights, by_length, by_marks)]
+    """For every path with text, the geometric mean of its smoothed length and punctuation ratios, less for links."""
+    totals = path_totals(page)
+    standings = path_standings(page, totals, settings)
+    unlinked, weights = [], []
+    for nodes, chars, link_chars, standing in zip(totals.nodes, totals.chars, totals.link_chars, standings):
+        link_weight = settings.article_link_weight if standing.in_article else settings.link_weight
+        unlinked.append(1 - (1 - link_weight) * link_chars / chars if nodes else 0.0)
+        weights.append(standing.prior * unlinked[-1] / max(nodes, 1) ** settings.node_power)
+    by_length = smooth(page, standings, [weight * chars for weight, chars in zip(weights, totals.chars)])
+    by_marks = smooth(page, standings, [weight * (marks + 1) for weight, marks in zip(weights, totals.marks)])
+    return [share * sqrt(length * marks) for share, length, marks in zip(unlinked, by_length, by_marks)]
 
 
 def main_text(html: str | None, settings: PathRatios = PathRatios()) -> str:
-    """The blocks on a page's content paths, in page order, one per line."""
+    """The text on a page's content paths, in page order, one block per line."""
     page = read_page(html or "")
     scores = path_scores(page, settings)
-    cutoff = settings.threshold * max(scores)
-    return "\n".join(block.text for block in page.blocks if scores[block.path] > cutoff)
+    cutoff = max(settings.threshold * max(scores), settings.min_score)
+    blocks = groupby((node for node in page.nodes if scores[node.path] > cutoff), attrgetter("block"))
+    lines = (" ".join("".join(node.text for node in nodes).split()) for _, nodes in blocks)
+    return "\n".join(filter(None, lines))
 
 
 def extract_main_text(pages: DataFrame, settings: PathRatios = PathRatios()) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row's whole ``html``, without a shuffle.
 
     The text is empty for a null or empty page and for one with nothing but surroundings. Broken markup is read as
-    far as it goes. Null ids and addresses pass through, repeated rows stay repeated, other columns are ignored, and
-    an empty table gives no rows.
+    far as it goes, and a very long page is read whole by one task, in linear time. Paths that tie stay or go together,
+    and one exactly at the cutoff goes. Null ids and addresses pass through, repeated rows stay repeated, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

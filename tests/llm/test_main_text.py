@@ -2,12 +2,14 @@
 
 import html
 import re
+from math import prod, sqrt
 from random import Random
 
 import pandas as pd
 import pytest
 
-from riskloom.llm.main_text import extract_main_text, main_text, page_texts
+from riskloom.llm import main_text as extraction
+from riskloom.llm.main_text import PathRatios, extract_main_text, main_text, page_texts, path_scores, read_page
 from tests.llm.corpus import as_multiset, prose
 from tests.support import table_of
 
@@ -64,6 +66,78 @@ def test_the_article_is_found(page, blocks):
     assert main_text(page) == "\n".join(blocks)
 
 
+BODY = f"<h2>Title</h2><p>{ONE}</p><p>{TWO}</p>"
+NOTE = "Keep the lid on while it rests, or the rice will dry out."
+SCRAPS = "<p>Nice</p><p>Thanks!</p><p>Agreed</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "further_blocks"),
+    [
+        (f"<article class='post comments-open'>{BODY}</article>", []),
+        (f"<div class='content-sidebar-wrap'><article>{BODY}</article><div class='sidebar'>{OTHER}</div></div>", []),
+        (f"<div class='sidebar'>{BODY}</div><div>Home</div>", []),
+        (f"<article>{BODY}<section id='related-work'><h2>Work</h2><p>Little.</section></article>", ["Work", "Little."]),
+        (f"<article>{BODY}<div id='market-share'><p>{THREE}</div><div class='share'>Share, please!</div>", [THREE]),
+        (f"<article>{BODY}<p hidden>x<p>A<p>B<ul><li hidden>y<li>C</ul></article>", ["A", "B", "C"]),
+        (f"<article>{BODY}{LINKS}</article>", [f"Section {n}" for n in range(9)]),
+        (f"<article>{BODY}<p>One <span class='advert'>Buy, now!</span>line.<ins class='ad'>Sale</ins>", ["One line."]),
+        (f"<article>{BODY}<pre>x = 1 <span class='comment'># one</span></pre></article>", ["x = 1 # one"]),
+        (f"<main>{BODY}<div id='disqus_thread'>{SCRAPS}</div></main>", []),
+        (f"<article>{BODY}<div class='note'>{NOTE}</div></article>", [NOTE]),
+        (f"<article><h2>Title</h2><div class='a'><div class='b'><div class='c'><p>{ONE}<p>{TWO}</article>", []),
+        (f"<p>Skip to content</p><article>{BODY}</article><p>Back to top</p>", []),
+    ],
+)
+def test_names_are_only_a_prior(page, further_blocks):
+    assert main_text(page) == "\n".join(["Title", ONE, TWO, *further_blocks])
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_within_a_marked_article_the_ratios_decide(monkeypatch, tag):
+    page = f"<{tag}>{BODY}<div class='a'><p>{THREE}</div><div class='b'>{SCRAPS}</div></{tag}>"
+    assert main_text(page) == "\n".join(["Title", ONE, TWO, THREE])
+    assert "Thanks" in main_text(page, PathRatios(threshold=0))
+    smooth = extraction.smooth
+    monkeypatch.setattr(extraction, "smooth", lambda read, standings, _: smooth(read, standings, [1] * len(standings)))
+    assert "Thanks" in main_text(page)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_scores_and_text_equal_sums_over_all_pairs_of_paths(seed):
+    """Every block is written below a random path of its own, so its path is known without reading the page."""
+    random, ratios = Random(seed), PathRatios()
+    containers = ["div class=a", "div class=b", "section", "div class=ad"]
+    paths = [(*random.choices(containers, k=random.randint(0, 3)), random.choice(["p", "h2"])) for _ in range(15)]
+    texts = [" ".join(prose(random, random.choice([1, 3, 60])).split()) for _ in paths]
+    written = [
+        "".join([*(f"<{tag}>" for tag in path), text, *(f"</{tag.split()[0]}>" for tag in reversed(path))])
+        for path, text in zip(paths, texts)
+    ]
+
+    def reach(source: tuple, target: tuple) -> float:
+        shared = max(depth for depth in range(len(source) + 1) if source[:depth] == target[:depth])
+        up = prod(ratios.upwards if tag in containers else ratios.within for tag in source[shared:])
+        down = prod(ratios.downwards if tag in containers else ratios.within for tag in target[shared:])
+        return up * down * ratios.name_prior ** target[shared:].count("div class=ad")
+
+    def smoothed(target: tuple, measure) -> float:
+        joined = {path: "".join(text for own, text in zip(paths, texts) if own == path) for path in paths}
+        weights = {path: ratios.name_prior ** ("div class=ad" in path) / paths.count(path) ** 0.75 for path in paths}
+        return sum(weights[path] * measure(joined[path]) * reach(path, target) for path in joined)
+
+    fused = [sqrt(smoothed(path, len) * smoothed(path, lambda text: len(re.split("[.,]", text)))) for path in paths]
+    page = read_page("".join(written))
+    assert [path_scores(page, ratios)[node.path] for node in page.nodes] == pytest.approx(fused)
+    assert main_text("".join(written)).split("\n") == [t for t, score in zip(texts, fused) if score > 0.3 * max(fused)]
+
+
+def test_tied_paths_stay_together_and_go_together_at_the_cutoff():
+    page = f"<div class='a'>{ONE}</div><div class='b'>{ONE}</div>"
+    assert main_text(page, PathRatios(threshold=0.999)) == f"{ONE}\n{ONE}"
+    assert main_text(page, PathRatios(threshold=1)) == ""
+
+
 def test_odd_rows_each_get_a_text(spark):
     schema = "page_id long, url string, html string, text int"
     long = (2, "u", f"<p>{ONE}</p>" * 5000, 0)
