@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, named
-from riskloom.llm.skew import salted_lookup
+from riskloom.llm.skew import salted_lookup, with_bloom_test
 from riskloom.runtime import SMALL_TABLE_ROWS, checkpoint
 
 SPACE = r"\x20\x09-\x0D"
@@ -162,7 +162,8 @@ class RiskPolicy:
     """With ``confidence``, the rules reject at most ``max_false_rejection`` of the good documents of every stratum.
 
     The rate is among good documents that pass the base rules, of which the labelled ones must be a random sample.
-    Strata with too few labels for a guarantee of their own are pooled, and the guarantee holds for the pool.
+    A stratum with too few labels for that gets the base rules alone. With ``pool_small_strata``, such strata are
+    certified together instead, and the guarantee holds only for the pool. A stratum without labels never joins it.
     """
 
     strata: Sequence[str] = ("lang",)
@@ -170,21 +171,18 @@ class RiskPolicy:
     confidence: float = 0.95
     rules: Sequence[Rule] = RULES
     levels: int = 24
+    pool_small_strata: bool = False
 
     def __post_init__(self) -> None:
         if not (0 < self.max_false_rejection < 1 and 0.5 < self.confidence < 1 and self.levels > 1 and self.rules):
             raise ValueError("A policy needs a rate in (0, 1), a confidence in (0.5, 1), two levels and a rule")
 
 
-def _row_key(policy: RiskPolicy) -> dict[str, Column]:
-    """What tells rows apart as far as their verdict goes, even if an id is null or used twice."""
-    values = F.array(*[column(name).cast("string") for name in policy.strata]).cast("array<string>")
-    return {"doc_id": F.col("doc_id"), "stratum": F.to_json(values), "text_hash": F.xxhash64("text")}
-
-
 def measure_documents(documents: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """The text statistics of every row, whether it fails the base rules, and the strictest level that it passes."""
-    counted = documents.select(*named(_row_key(policy)), F.inline(F.array(text_statistics(F.col("text")))))
+    """The text statistics of every ``row``, whether it fails the base rules, and the strictest level that it passes."""
+    stratum = F.to_json(F.array(*[column(name).cast("string") for name in policy.strata]).cast("array<string>"))
+    identity = {"doc_id": F.col("doc_id"), "stratum": stratum, "row": F.struct("*")}
+    counted = documents.select(*named(identity)).select("*", F.inline(F.array(text_statistics(F.col("row.text")))))
     words = F.col("n_words")
     return counted.withColumns(
         {
@@ -207,12 +205,12 @@ def _holdout_counts(measured: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _choose_levels(counts: DataFrame, policy: RiskPolicy, error_chance: float) -> DataFrame:
-    """Per stratum, the certified level that misjudges the fewest labels; of several, the middle one."""
+    """Per stratum or pool, the certified level that misjudges the fewest labels; of several, the middle one."""
     level, false_rejections, n_good = F.col("level"), F.col("false_rejections"), F.col("n_good")
     rejected = F.col("levels_passed") < level
     ladder = (
         counts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(policy.levels))))
-        .groupBy("stratum", "level")
+        .groupBy("bound_for", "level")
         .agg(
             F.sum("good").alias("n_good"),
             F.sum("bad").alias("n_bad"),
@@ -224,61 +222,64 @@ def _choose_levels(counts: DataFrame, policy: RiskPolicy, error_chance: float) -
     limit = F.lit(policy.max_false_rejection)
     p_value = F.when(false_rejections < limit * n_good, lower_tail(false_rejections, n_good, limit))
     certified = ladder.where((level == 0) | (p_value <= error_chance))
-    stratum = Window.partitionBy("stratum")
+    stratum = Window.partitionBy("bound_for")
     ranked = certified.withColumn("rank", F.rank().over(stratum.orderBy(false_rejections + F.col("bad_kept"))))
     best = ranked.where(F.col("rank") == 1).withColumn("middle", F.percentile_approx("level", 0.5).over(stratum))
     return best.where(level == F.col("middle")).drop("rank", "middle")
 
 
 def calibrate_cutoffs(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """One row per stratum, and one for the pool: its ``level``, ``cutoffs`` and ``false_rejection_bound``.
+    """Each labelled stratum's ``level``, ``cutoffs`` and ``false_rejection_bound``, which holds for ``bound_for``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; anything else is no label). Level 0 rejects nothing,
     and is the outcome wherever no other can be certified.
     """
     counts = checkpoint(_holdout_counts(measured, labels))
     error_chance = (1 - policy.confidence) / max(1, counts.select("stratum").distinct().count())
-    enough = ceil(log(error_chance) / log(1 - policy.max_false_rejection))
-    stands_alone = F.sum("good").over(Window.partitionBy("stratum")) >= enough
-    pooled = counts.withColumn("stratum", F.when(stands_alone, F.col("stratum")).otherwise(POOLED))
+    enough = ceil(log(error_chance) / log(1 - policy.max_false_rejection)) if policy.pool_small_strata else 0
+    bound_for = F.when(F.sum("good") >= enough, F.col("stratum")).otherwise(POOLED)
+    strata = counts.groupBy("stratum").agg(bound_for.alias("bound_for"))
+    chosen = _choose_levels(counts.join(strata, "stratum"), policy, error_chance)
 
     level = F.col("level")
     cutoffs = F.struct(*[F.get(rule.cutoffs(policy.levels), level - 1).alias(rule.name) for rule in policy.rules])
     bound = upper_bound(F.col("false_rejections"), F.col("n_good"), F.lit(error_chance))
     report = {"cutoffs": cutoffs, "false_rejection_bound": F.when(level > 0, bound).otherwise(0.0)}
-    return checkpoint(_choose_levels(pooled, policy, error_chance).withColumns(report))
+    return checkpoint(strata.join(chosen, "bound_for").withColumns(report))
 
 
 def apply_cutoffs(measured: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Add ``level`` and ``kept``. A stratum that the calibration does not name belongs to the pool."""
-    levels = calibration.select("stratum", "level")
-    n_strata, pool_level = levels.agg(F.count("*"), F.max(F.when(F.col("stratum") == POOLED, F.col("level")))).first()
-    if n_strata <= SMALL_TABLE_ROWS:
+    """Add ``level``, ``false_rejection_bound`` and ``kept``. A stratum that the calibration lacks gets level 0."""
+    levels = calibration.where(F.col("level") > 0).select("stratum", "level", "false_rejection_bound")
+    if levels.count() <= SMALL_TABLE_ROWS:
         judged = measured.join(F.broadcast(levels), "stratum", "left")
     else:
         judged = salted_lookup(measured, levels, "stratum", "doc_id")
-    level = F.coalesce("level", F.lit(pool_level or 0))
-    kept = ~F.col("base_failed") & (F.col("levels_passed") >= level)
-    return judged.select(*measured.columns, level.alias("level"), kept.alias("kept"))
+    judged = judged.fillna(0, ["level", "false_rejection_bound"])
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("levels_passed") >= F.col("level")))
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """One row per input row with its text statistics, ``base_failed`` and the verdict ``kept``.
+    """One row per input row: its text statistics, ``base_failed``, its stratum's level and bound, and ``kept``.
 
-    The texts are read once and never shuffled. Null and empty texts fail the base rules. A null stratum value is a
-    value like any other, repeated rows get the same verdict, and a row with a null id has no label. Without usable
-    labels only the base rules apply. Other columns are ignored, and an empty table gives no rows.
+    The texts are read once and never shuffled. Null and empty texts fail the base rules. A very long text is judged
+    whole: one task sorts its three-word windows, at about 200 bytes a word. A ratio exactly at a cutoff passes. A null
+    stratum value is a value like any other, repeated rows get the same verdict, and a row with a null id has no label.
+    Without usable labels only the base rules apply. Other columns are ignored, and an empty table gives no rows.
     """
-    measured = checkpoint(measure_documents(documents, policy))
+    measured = checkpoint(measure_documents(documents, policy).drop("row"))
     return apply_cutoffs(measured, calibrate_cutoffs(measured, labels, policy))
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns."""
-    key = _row_key(policy)
-    rejected = judge_quality(documents, labels, policy).where(~F.col("kept")).select(F.struct(*key).alias("key"))
-    keyed = documents.select(F.struct(*named(key)).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(rejected, "key", "left_anti").select("row.*")
+    """The rows that :func:`judge_quality` keeps, with all their columns and without a shuffle of any text.
+
+    Calibration measures only the rows that a Bloom filter of the labelled ids lets through. One pass then filters.
+    """
+    keyed = with_bloom_test(documents.select("doc_id", F.struct("*").alias("row")), labels, "doc_id", "has_label")
+    labelled = measure_documents(keyed.where(F.col("has_label")).select("row.*"), policy)
+    judged = apply_cutoffs(measure_documents(documents, policy), calibrate_cutoffs(labelled, labels, policy))
+    return judged.where(F.col("kept")).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +287,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     judged = judge_quality(documents, labels)
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "level", "false_rejection_bound")

@@ -66,7 +66,8 @@ def test_each_stratum_gets_the_strictest_useful_level_that_the_corrected_test_al
         assert 0 < row.level <= 10 and row.false_rejections / 300 < row.false_rejection_bound <= 0.1
 
 
-def test_junk_goes_in_large_pooled_and_unseen_strata_and_clean_documents_stay(spark):
+@pytest.mark.parametrize(("pooled", "certified"), [(False, ["en"]), (True, ["en", "de", "fr", None])])
+def test_junk_goes_in_certified_strata_alone_and_no_text_is_shuffled(spark, pooled, certified):
     random = Random(9)
     languages = ["en"] * 150 + ["de", "fr", None] * 50 + ["unlabelled"] * 10
     texts = [prose(random, 80) for _ in languages]
@@ -75,18 +76,37 @@ def test_junk_goes_in_large_pooled_and_unseen_strata_and_clean_documents_stay(sp
     rows = [document(n, stored[n], lang) for n, lang in enumerate(languages)]
     rows += [rows[0], rows[1], document(None, rows[0][1]), document(None, texts[0]), document(5, texts[5])]
     labels = [(n, int(n % 5 > 0)) for n in range(300)] + [(1, 1), (2, 0), (None, 1), (301, None), (999, 1)]
-    kept = quality.keep_good_documents(table_of(spark, DOCUMENT_SCHEMA, rows), table_of(spark, LABEL_SCHEMA, labels))
-    assert as_multiset(kept.collect()) == as_multiset(row for row in rows if "###" not in row[1])
+    tables = table_of(spark, DOCUMENT_SCHEMA, rows), table_of(spark, LABEL_SCHEMA, labels)
+    kept = quality.keep_good_documents(*tables, RiskPolicy(pool_small_strata=pooled))
+    assert as_multiset(kept.collect()) == as_multiset(r for r in rows if "###" not in r[1] or r[2] not in certified)
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
+    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange hashpartitioning"))
 
 
 def test_many_strata_are_joined_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(quality, "SMALL_TABLE_ROWS", 1)
-    measured = table_of(spark, MEASURED_SCHEMA, [(1, "a", False, 3), (2, "a", False, 4), (3, "b", False, 3)])
-    calibration = table_of(spark, "stratum string, level int", [("a", 4), (quality.POOLED, 2)])
-    verdicts = quality.apply_cutoffs(measured, calibration).select("doc_id", "kept")
-    assert sorted(verdicts.collect()) == [(1, False), (2, True), (3, True)]
+    measured = table_of(spark, MEASURED_SCHEMA, [(1, "a", False, 3), (2, "a", False, 4), (3, "b", False, 0)])
+    schema = "stratum string, level int, false_rejection_bound double"
+    verdicts = quality.apply_cutoffs(measured, table_of(spark, schema, [("a", 4, 0.04), ("c", 2, 0.03)]))
+    found = verdicts.select("doc_id", "level", "false_rejection_bound", "kept").collect()
+    assert sorted(found) == [(1, 4, 0.04, False), (2, 4, 0.04, True), (3, 0, 0.0, True)]
+
+
+def test_each_languages_bound_holds_on_labels_kept_out_of_calibration(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    is_kept_out = F.xxhash64("doc_id") % 2 == 0
+    judged = quality.judge_quality(documents, labels.where(~is_kept_out)).where(~F.col("base_failed"))
+    unseen = judged.join(labels.where(is_kept_out), "doc_id").toPandas()
+    assert unseen.stratum.nunique() == 4 and (unseen.level > 0).all()
+    for _, rows in unseen.groupby("stratum"):
+        assert 1 - rows.kept[rows.quality == 1].mean() <= rows.false_rejection_bound.max() <= 0.05
+        assert rows.kept[rows.quality == 0].mean() < 0.1
+
+
+def test_a_very_long_text_is_measured_whole(spark):
+    text = prose(Random(3), 300_000)
+    measured = quality.measure_documents(table_of(spark, DOCUMENT_SCHEMA, [document(1, text)]))
+    assert measured.select(*BASE_COLUMNS).collect() == [(1, *base_statistics(text))]
 
 
 def test_an_empty_table_gives_no_verdicts(spark, no_docs):
@@ -95,6 +115,8 @@ def test_an_empty_table_gives_no_verdicts(spark, no_docs):
 
 def test_the_named_job_agrees_with_the_labels(spark, data_root):
     verdicts = quality_verdicts(spark, str(data_root / "sf0.01")).toPandas()
-    labelled = verdicts[~verdicts.base_failed].merge(pd.read_parquet(data_root / "sf0.01/labels.parquet"))
+    eligible = verdicts[~verdicts.base_failed]
+    labelled = eligible[eligible.level > 0].merge(pd.read_parquet(data_root / "sf0.01/labels.parquet"))
+    assert eligible.kept[eligible.level == 0].all()
     assert labelled.groupby("quality").kept.mean().to_dict() == pytest.approx({0: 0, 1: 1}, abs=0.01)
     assert not verdicts.kept[verdicts.base_failed].any()
