@@ -1,33 +1,53 @@
 """From raw documents to packed training sequences: quality rules, near copies, repeated passages and packing.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that
-the stage before it kept. All but the last return the columns of the documents.
+the stage before it kept. All but the last return the columns of the documents, whatever their names. Every stage
+reads very long texts whole, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.packing import PACKING_TOKENIZER, SEQUENCE_TOKENS, pack_documents
-from riskloom.llm.quality import keep_good_documents
+from riskloom.llm.quality import RiskPolicy, keep_good_documents
 from riskloom.llm.repeated_spans import REPEAT_WORDS, remove_repeated_spans
 from riskloom.llm.simhash import MAX_BIT_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
 from riskloom.llm.tokens import END_ID, tokenizer_file
+from riskloom.runtime import fingerprint
 from riskloom.sources.folders import Folder
 
+ORIGIN_FILE = "_origin.json"
+# What each stage's output depends on beside its input.
+SETTINGS = {
+    "quality_rules": RiskPolicy(),
+    "simhash_near_dedup": (SHINGLE_WORDS, MAX_BIT_DISTANCE),
+    "substring_dedup": REPEAT_WORDS,
+    "packing": (PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS),
+}
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or the cutoffs that the ``labels`` table certifies."""
+    """Drop the documents that fail the base rules or the cutoffs that the ``labels`` table certifies.
+
+    Null and empty texts go. Repeated rows all stay or all go, and a row with a null id is judged like any other.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return keep_good_documents(docs, labels)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null ids rank last, and a repeated row stays once. Null and empty texts form one group, so one of them stays.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts and update ``n_chars``. A document goes only if it loses every word."""
+    """Cut repeated passages out of the texts and update ``n_chars``. A document goes only if it loses every word.
+
+    Null and empty texts stay as they are, and ids play no part. Repeated rows repeat each other's passages.
+    """
     shortened = remove_repeated_spans(docs, REPEAT_WORDS)
     kept = shortened.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))).select("document.*")
     if "n_chars" not in docs.columns:
@@ -36,7 +56,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences; one row per piece, with its token ids and their checksum."""
+    """Pack the documents into sequences; one row per piece, with its token ids and their checksum.
+
+    A null or empty text is the end id alone. Repeated rows and rows with a null id are all packed.
+    """
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
@@ -50,15 +73,25 @@ STAGES = [
 ]
 
 
+def _files_of(table: DataFrame) -> list[int]:
+    """A fingerprint of a table's files, for which no column is read."""
+    return fingerprint(table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"))
+
+
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table and return the packed pieces.
 
-    Every stage is written as Parquet under its name and read back by the next. They form a new version below
-    ``out``, or below the session's shared folder.
+    Every stage is published as Parquet in a folder of its name, below ``out`` or the session's shared folder, and is
+    read back by the next. With the same ``out``, a stopped run continues after its last finished stage. A stage is
+    redone if the input files, its settings or the stage before it have changed.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    with Folder.at(spark, out).new_version() as version:
-        for name, stage in STAGES:
-            stage(spark, docs, sf_dir).write.parquet(f"{version.path}/{name}")
-            docs = spark.read.parquet(f"{version.path}/{name}")
+    docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    folder, source = Folder.at(spark, out), [_files_of(docs), _files_of(labels)]
+    for name, stage in STAGES:
+        origin, version = {"source": source, "settings": repr(SETTINGS[name])}, (folder / name).find_current()
+        if version is None or version.read_document(ORIGIN_FILE) != origin:
+            with (folder / name).new_version() as version:
+                stage(spark, docs, sf_dir).write.parquet(version.path)
+                version.write_document(ORIGIN_FILE, origin)
+        docs, source = spark.read.parquet(version.path), version.name
     return docs
