@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm.arrays import run_starts, slices
-from riskloom.llm.skew import salted_lookup
+from riskloom.llm.skew import salted_lookup, with_bloom_test
 from riskloom.runtime import checkpoint
 
 LINKS_PER_BUCKET = 1_000_000
@@ -298,8 +298,9 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Equal ones enter the index once. Null and empty
     texts have fingerprint 0 and link like any other. Rows that share an id are one document with several
-    fingerprints. A row with a null id gets the component of an equal fingerprint, or null if no id has one. Other
-    columns are ignored, and an empty table gives no rows.
+    fingerprints. A row with a null id gets the component of an equal fingerprint, or null if no id has one. A very
+    long text is split into words by one task, at about 60 bytes each. Other columns are ignored, and an empty table
+    gives no rows.
     """
     coded = checkpoint(fingerprints(documents, shingle_words))
     distinct = checkpoint(coded.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -314,16 +315,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest id.
 
-    Rows with a null id are linked like the others and rank after them. A repeated row stays once.
+    Rows with a null id are linked like the others and rank after them. A repeated row stays once. Only the rows
+    that a Bloom filter suspects of having to go are shuffled, for an exact join; the rest stay where they are.
     """
     # A text's hash stands in for a missing id, in a range above that of ordinary ids.
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
     key = F.coalesce(F.col("doc_id").cast("long"), stand_in)
     keyed = documents.select(key.alias("doc_id"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(keyed.select("doc_id", "row.text"), shingle_words, max_distance)
-    firsts = keyed.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = groups.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    losing = checkpoint(ids.where(~F.col("leads") | (F.col("rows") > 1)))
+
+    tested = with_bloom_test(keyed, losing, "doc_id", "is_suspect")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
-    return firsts.withColumn("copy", F.row_number().over(same_id)).where(F.col("copy") == 1).select("row.*")
+    suspects = tested.where(F.col("is_suspect")).withColumn("copy", F.row_number().over(same_id))
+    cleared = suspects.where(F.col("copy") == 1).join(losing.where(~F.col("leads")), "doc_id", "left_anti")
+    return tested.where(~F.col("is_suspect")).select("row.*").union(cleared.select("row.*"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

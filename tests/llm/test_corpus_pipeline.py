@@ -1,5 +1,6 @@
 from random import Random
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -17,7 +18,7 @@ def run(spark, tmp_path, rows) -> Folder:
     labels = table_of(spark, "doc_id long, quality int", [(n, 1) for n in range(100)])
     labels.write.parquet(f"{tables.path}/labels.parquet")
     corpus_pipeline.run(spark, tables.path, out.path)
-    return out.current()
+    return out
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -29,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = clean | planted | dict(enumerate(STRANGE_TEXTS, 300))
     stages = run(spark, tmp_path, [document(*row) for row in [*texts.items(), (4, clean[4])]])
 
-    tables = [spark.read.parquet((stages / name).path) for name, _ in corpus_pipeline.STAGES]
+    tables = [spark.read.parquet((stages / name).current().path) for name, _ in corpus_pipeline.STAGES]
     assert tables[0].schema == tables[1].schema == tables[2].schema and "odd.name" in tables[0].columns
     good, distinct, shortened, pieces = (table.collect() for table in tables)
     assert {row.doc_id for row in good} == {*clean, 200, 201, 203}
@@ -44,5 +45,42 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert packed[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
-def test_later_stages_accept_that_nothing_is_left(spark, tmp_path):
-    assert spark.read.parquet((run(spark, tmp_path, [document(1, None)]) / "packing").path).collect() == []
+def test_a_stopped_run_resumes_after_its_last_finished_stage_even_if_nothing_is_left(spark, tmp_path, monkeypatch):
+    started, stops_at = [], ["substring_dedup"]
+
+    def watched(name, stage):
+        def start(*arguments):
+            started.append(name)
+            if name in stops_at:
+                raise InterruptedError
+            return stage(*arguments)
+
+        return name, start
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        run(spark, tmp_path, [document(1, None)])
+    started[:], stops_at[:] = [], []
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    assert started == ["substring_dedup", "packing"]
+
+    more_labels = table_of(spark, "doc_id long, quality int", [(500, 0)])
+    more_labels.write.mode("append").parquet(f"{tmp_path}/labels.parquet")
+    stops_at.append("quality_rules")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids_left"),
+    [
+        (corpus_pipeline.keep_one_of_each_group, [1, 3, None]),
+        (corpus_pipeline.cut_repeated_passages, [1, 2, None]),
+        (corpus_pipeline.pack, [1, 2, 3, 3, None]),
+    ],
+)
+def test_later_stages_take_nulls_empty_texts_and_repeated_rows_as_they_say(spark, stage, ids_left):
+    repeated = document(3, prose(Random(1), 60))
+    rows = [document(1, None, None, None), document(2, ""), repeated, repeated, document(None, prose(Random(2), 60))]
+    result = stage(spark, table_of(spark, DOCUMENT_SCHEMA, rows), "unused")
+    assert sorted((row.doc_id for row in result.collect()), key=str) == ids_left
