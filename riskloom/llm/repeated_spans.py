@@ -10,7 +10,8 @@ Every window of words is an edge, from the node of its first words to the node o
    digest finds the same words at a second place. A collision of edge keys therefore removes nothing.
 
 The texts are shuffled once, into blocks of bounded size. A block reports each key at most twice, so a passage that a
-third of the corpus shares costs two rows per block, and no pair of documents is ever formed.
+third of the corpus shares costs two rows per block, and no pair of documents is ever formed. The blocks are dealt to
+salts, and keys are grouped first within a salt, so no task meets such a passage from all blocks.
 """
 
 from collections.abc import Callable, Mapping
@@ -23,20 +24,22 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from riskloom.functions.columns import column
 from riskloom.llm.arrays import binary_column, flat_values, offsets_of, ranges, run_starts, scramble
-from riskloom.llm.skew import with_tickets
+from riskloom.llm.skew import only_repeated, salted_totals, with_tickets
 
 BASE = 0x9E3779B97F4A7C15
 DIGEST_BYTES = 16
 
 REPEAT_WORDS = 35
 BLOCK_BYTES = 2 << 20
+# A task gets at most twice this many rows of one key, or one row for each salt.
+BLOCKS_PER_SALT = 1 << 16
 ANCHOR_WORDS = 12
 
 
@@ -203,8 +206,10 @@ class _Graph:
         if window < 1 or not 1 <= key_bits <= 64:
             raise ValueError("window must be positive, and key_bits between 1 and 64")
         rows, total_bytes = with_tickets(rows, block_bytes // 4)
-        block = F.pmod(F.xxhash64("doc_id", "ticket"), F.lit(max(ceil(total_bytes / block_bytes), 1)))
+        n_blocks = max(ceil(total_bytes / block_bytes), 1)
+        block = F.pmod(F.xxhash64("doc_id", "ticket"), F.lit(n_blocks))
         self._blocks = rows.withColumn("block", block.cast("int")).drop("ticket")
+        self._salts = ceil(n_blocks / BLOCKS_PER_SALT)
         self._settings = (window, min(ANCHOR_WORDS, window), key_bits)
 
     def join_walks(
@@ -227,16 +232,16 @@ class _Graph:
             return _from_block(block, {"key": Walks(block, *settings).anchors()})
 
         anchors = self._blocks.groupBy("block").applyInArrow(list_anchors, "key long, block int")
-        counted = anchors.withColumn("places", F.count("*").over(Window.partitionBy("key")))
-        shared = counted.where(F.col("places") > 1)
+        shared = only_repeated(anchors, ["key"], F.lit(1), "block", self._salts)
         return shared.select("block", "key", F.lit(Mark.SHARED_ANCHOR.value).alias("mark"))
 
     def _edge_marks(self, shared_anchors: DataFrame) -> DataFrame:
         """The edges at which a path must stop: those that occur once, and those next to a branching node."""
-        edges = self.join_walks(shared_anchors, Walks.edges, "key long, before long, after long").repartition("key")
-        least = [F.min(side).alias(f"min_{side}") for side in ("before", "after")]
-        greatest = [F.max(side).alias(f"max_{side}") for side in ("before", "after")]
-        graph = edges.groupBy("key").agg(F.count("block").alias("places"), *least, *greatest)
+        edges = self.join_walks(shared_anchors, Walks.edges, "key long, before long, after long")
+        totals = {"places": (F.count("block"), F.sum)}
+        for side in ("before", "after"):
+            totals |= {f"min_{side}": (F.min(side), F.min), f"max_{side}": (F.max(side), F.max)}
+        edges, graph, on = salted_totals(edges, "key", totals, "block", self._salts)
         joins, forks = F.col("min_before") != F.col("max_before"), F.col("min_after") != F.col("max_after")
         stops = graph.where((F.col("places") == 1) | joins | forks)
 
@@ -247,7 +252,7 @@ class _Graph:
         # Both sides of the join read the same columns, which lets them share one shuffle of the edges.
         branching = branches("before", Mark.JOINS) + branches("after", Mark.FORKS)
         mark = F.when(F.col("places") == 1, Mark.LONE_EDGE.value).otherwise(branching)
-        return edges.join(stops.hint("merge"), "key").select("block", "key", mark.alias("mark"))
+        return edges.join(stops.hint("merge"), on).select("block", "key", mark.alias("mark"))
 
     def verified_paths(self) -> DataFrame:
         shared_anchors = self._shared_anchors()
@@ -259,8 +264,7 @@ class _Graph:
         later = F.struct(F.col("block").alias("venue"), F.slice("starts", 2, copies).alias("starts"))
         both = F.inline(F.slice(F.array(first, later), 1, copies))
         parts = paths.select("block", "path", "n_words", copies.alias("copies"), both)
-        met = parts.withColumn("copies", F.sum("copies").over(Window.partitionBy("path", "venue")))
-        return met.where(F.col("copies") > 1).drop("copies", "venue")
+        return only_repeated(parts, ["path", "venue"], F.col("copies"), "block", self._salts).drop("copies", "venue")
 
 
 def find_repeated_spans(

@@ -1,6 +1,6 @@
 """Joins, groups and running sums that stay spread over the cluster when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from math import inf
 
@@ -33,6 +33,40 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def salted_totals(
+    rows: DataFrame, key: str, totals: Mapping[str, tuple[Column, Callable[[str], Column]]], spread_by: str, salts: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The rows, the totals of their keys, and the columns on which to join them without a hot key.
+
+    A total is an aggregate over one salt's rows, with the function that combines those of all salts. A task therefore
+    gets one salt's rows of a key, or one row for each salt. A single salt needs no second level.
+    """
+    on = [key]
+    if salts > 1:
+        rows, on = rows.withColumn("_salt", F.pmod(spread_by, F.lit(salts))), [key, "_salt"]
+    rows = rows.repartition(*on)
+    summed = rows.groupBy(*on).agg(*[partial.alias(name) for name, (partial, _) in totals.items()])
+    if salts > 1:
+        all_salts = Window.partitionBy(key)
+        summed = summed.withColumns({name: combine(name).over(all_salts) for name, (_, combine) in totals.items()})
+    return rows, summed, on
+
+
+def only_repeated(rows: DataFrame, keys: Sequence[str], copies: Column, spread_by: str, salts: int) -> DataFrame:
+    """The rows whose key has more than one copy in all, where each row stands for one or more ``copies``.
+
+    Rows that meet within a salt are settled there, so only the first of each salt travels on to meet the other salts.
+    """
+    if salts > 1:
+        own_salt = Window.partitionBy(*keys, "_salt")
+        onward = F.when(F.row_number().over(own_salt.orderBy(spread_by)) == 1, -1).otherwise(F.col("_salt"))
+        rows = rows.withColumn("_salt", F.pmod(spread_by, F.lit(salts)))
+        rows = rows.withColumns({"_copies": F.sum(copies).over(own_salt), "_salt": onward})
+        keys, copies = [*keys, "_salt"], F.col("_copies")
+    counted = rows.withColumn("_copies", F.sum(copies).over(Window.partitionBy(*keys)))
+    return counted.where(F.col("_copies") > 1).drop("_copies", "_salt")
+
+
 def with_bloom_test(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
     """Add a flag that is true for every row whose ``key`` is ``listed``, and for a few others. No row is shuffled."""
     keys = listed.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))

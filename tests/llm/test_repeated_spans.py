@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import repeated_spans
 from riskloom.llm.repeated_spans import _Graph, find_repeated_spans, remove_repeated_spans, repeated_passage_removal
 from tests.llm.corpus import as_multiset, prose, words_of
 from tests.support import table_of
@@ -50,7 +51,9 @@ def test_tangled_graphs_match_brute_force_even_when_keys_collide(spark, window,
     assert [words_of(row.document.text) for row in sorted(rows)] == kept_words(texts, window)
 
 
-def test_spans_are_the_maximal_nonbranching_paths(spark):
+@pytest.mark.parametrize("blocks_per_salt", [repeated_spans.BLOCKS_PER_SALT, 2])
+def test_spans_are_the_maximal_nonbranching_paths(spark, monkeypatch, blocks_per_salt):
+    monkeypatch.setattr(repeated_spans, "BLOCKS_PER_SALT", blocks_per_salt)
     documents, window = [text.split() for text in tangled_texts()], 14
     places = defaultdict(set)
     for doc_id, words in enumerate(documents):

@@ -33,3 +33,28 @@ def test_a_bloom_test_misses_no_listed_key_however_small_the_filter(spark, monke
         monkeypatch.setattr(skew, "MAX_FILTER_WORDS", words)
         flagged = {row.id for row in skew.with_bloom_test(rows, listed, "id", "flag").collect() if row.flag}
         assert flagged >= set(range(2000)) and len(flagged) <= most
+
+
+def keys_of_blocks(spark):
+    """Key 0 in each of 3,000 blocks, a hundred keys in two neighbouring blocks, and others in one block alone."""
+    own = F.when(F.col("id") < 200, -1 - F.floor(F.col("id") / 2)).otherwise(F.col("id"))
+    return spark.range(3000).select(F.col("id").alias("block"), F.explode(F.array(F.lit(0), own)).alias("key"))
+
+
+def test_totals_cover_all_salts_while_no_task_gets_the_whole_hot_key(spark):
+    totals = {"size": (F.count("block"), F.sum), "max": (F.max("block"), F.max)}
+    with session_settings(spark, UNADAPTED):
+        rows, summed, on = skew.salted_totals(keys_of_blocks(spark), "key", totals, "block", salts=30)
+        found = rows.join(summed, on).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 6000
+    assert all(found[name].equals(found.groupby("key").block.transform(name)) for name in totals)
+    assert found.task[found.key == 0].value_counts(normalize=True).max() < 0.4
+
+
+def test_repeats_are_found_across_salts_while_no_task_gets_the_whole_hot_key(spark):
+    copies = F.when(F.col("key") == 2999, 2).otherwise(1)
+    with session_settings(spark, UNADAPTED):
+        repeated = skew.only_repeated(keys_of_blocks(spark), ["key"], copies, "block", salts=30)
+        found = repeated.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found.key.value_counts().to_dict() == {0: 3000, 2999: 1, **dict.fromkeys(range(-100, 0), 2)}
+    assert found.task[found.key == 0].value_counts(normalize=True).max() < 0.4
