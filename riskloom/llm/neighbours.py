@@ -3,7 +3,8 @@
 Each curve puts the vectors in one order, which is range-partitioned into blocks. A query scores the window of vectors
 around its own place on every curve, and the windows' best are merged. A curve parts close vectors where it crosses
 the middle of an axis, so a query may also score the windows around its nearest mirror images across those middles
-(after the multi-probe search of Lv et al., 2007).
+(after the multi-probe search of Lv et al., 2007). A few curves are searched at a time, so the executors' disks never
+hold more copies of the vectors than that.
 
 Neither the width nor the number of windows is guessed: a few queries are answered by brute force, and the cheapest
 choice that reaches the target recall on them is taken. Clustered vectors need one narrow window per curve. For
@@ -19,7 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ranges, run_starts, scramble
@@ -127,7 +128,8 @@ class CurveSearch:
     """``curves`` orderings over ``axes`` projected axes of ``bits`` bits, cut into blocks of ``block_rows``.
 
     A query has at most ``mirrors`` windows on a curve, its own included. At most ``sample_rows`` vectors scale the
-    axes, and at most ``probe_queries`` queries set the windows.
+    axes, and at most ``probe_queries`` queries set the windows. ``curves_at_once`` trades disk space for the number
+    of passes, and never changes the result.
     """
 
     curves: int = 8
@@ -139,12 +141,13 @@ class CurveSearch:
     sample_rows: int = 2048
     probe_queries: int = 256
     seed: int = 0
+    curves_at_once: int = 2
 
     def __post_init__(self) -> None:
         if self.axes * self.bits > KEY_BITS or not 0 < self.target_recall <= 1:
             raise ValueError(f"axes * bits may be at most {KEY_BITS}, and target_recall lies in (0, 1]")
-        if self.mirrors < 1:
-            raise ValueError("A query needs at least one window on each curve")
+        if min(self.mirrors, self.curves_at_once) < 1:
+            raise ValueError("A query needs at least one window on each curve, and a pass at least one curve")
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -156,6 +159,15 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.withColumn("place", F.row_number().over(first)).where(F.col("place") == 1).drop("place")
 
 
+def _settled(table: DataFrame) -> DataFrame:
+    """A checkpoint of the table. Spark is told at once that the shuffles behind it are no longer needed."""
+    kept, lineage = checkpoint(table), table.rdd
+    # Spark releases only the dependencies that it has looked at, and describing the lineage looks at them all.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies()
+    return kept
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids, and vectors as doubles. Shorter vectors are filled up with zeros."""
     lengths, matrix = pc.list_value_length(rows["embedding"]).to_numpy(), np.zeros((rows.num_rows, width))
@@ -236,7 +248,7 @@ def _positions(rows: DataFrame, curves: Curves, width: int, mirrors: int) -> Dat
     keys = checkpoint(rows.mapInArrow(locate, "vec_id long, is_query boolean, mirror long, curve long, key long"))
     is_vector = (~F.col("is_query")).cast("long")
     positions = with_sum_before(keys, "position", is_vector, ["key", "vec_id", "is_query"], ["curve"])
-    return checkpoint(positions.drop("key"))
+    return _settled(positions.drop("key"))
 
 
 def _choose_windows(truth: DataFrame, positions: DataFrame, k: int, settings: CurveSearch) -> tuple[int, int]:
@@ -266,19 +278,39 @@ def _choose_windows(truth: DataFrame, positions: DataFrame, k: int, settings: Cu
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """A few consecutive rows at a time, all of one kind and for one copy of a block."""
+    """A bounded number of consecutive rows at a time, all of one kind and for one copy of a block."""
     for batch in batches:
         keys = [batch[name].to_numpy(zero_copy_only=False) for name in (*_WORK, "is_query")]
-        cuts = np.unique(np.concatenate([range(0, batch.num_rows, QUERIES_AT_ONCE), *map(run_starts, keys)]))
+        cuts = np.unique(np.concatenate([range(0, batch.num_rows, VECTORS_AT_ONCE), *map(run_starts, keys)]))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield tuple(values[start] for values in keys), batch.slice(start, stop - start)
 
 
-def _visits(positions: DataFrame, window: int, block_rows: int) -> DataFrame:
-    """Each vector in every copy of its block, and each window's query in one copy of every block that it touches."""
-    position, reach = F.col("position"), F.when(F.col("is_query"), window).otherwise(0)
-    first, last = F.floor(F.greatest(position - reach, F.lit(0)) / block_rows), F.floor((position + reach) / block_rows)
-    visits = positions.withColumn("block", F.explode(F.sequence(first, last)))
+def _with_places(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each vector and query with its positions as ``places``, curve after curve, so that no pass needs a join."""
+    in_order = F.sort_array(F.collect_list(F.struct("curve", "position")))["position"]
+    places = positions.groupBy("vec_id", "is_query").agg(in_order.alias("places"))
+    return _settled(rows.join(places, ["vec_id", "is_query"]))
+
+
+def _visits(placed: DataFrame, window: int, settings: CurveSearch) -> DataFrame:
+    """Each vector in every copy of its block, and each query once in one copy of every block that its windows touch.
+
+    ``places`` keeps the positions that concern the block.
+    """
+    block_rows, reach = settings.block_rows, F.when(F.col("is_query"), window).otherwise(0)
+
+    def blocks_around(position: Column) -> tuple[Column, Column]:
+        return F.floor(F.greatest(position - reach, F.lit(0)) / block_rows), F.floor((position + reach) / block_rows)
+
+    per_curve = (F.size("places") / settings.curves).cast("int")
+    touched = F.flatten(F.transform("places", lambda position: F.sequence(*blocks_around(position))))
+    visits = (
+        placed.withColumn("curve", F.explode(F.sequence(F.lit(0), F.lit(settings.curves - 1))))
+        .withColumn("places", F.slice("places", F.col("curve") * per_curve + 1, per_curve))
+        .withColumn("block", F.explode(F.array_distinct(touched)))
+        .withColumn("places", F.filter("places", lambda position: F.col("block").between(*blocks_around(position))))
+    )
     needed = F.ceil(F.count_if("is_query") / (VISITORS_PER_ROW * block_rows)).alias("copies")
     crowded = visits.groupBy("curve", "block").agg(needed).where(F.col("copies") > 1)
     copies = F.coalesce("copies", F.lit(1))
@@ -290,10 +322,14 @@ def _visits(positions: DataFrame, window: int, block_rows: int) -> DataFrame:
 def _search_windows(visits: DataFrame, window: int, block_rows: int, width: int, k: int) -> DataFrame:
     """A task holds one block of a curve while the queries whose windows touch it stream past."""
 
-    def visit(visitors: pa.RecordBatch, first: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-        own = visitors["position"].to_numpy() - first
-        near = np.arange(max(own[0] - window, 0), min(own[-1] + window + 1, len(ids)))
-        return _best(*_matrix(visitors, width), ids[near], vectors[near], k, abs(near - own[:, None]) <= window)
+    def visit(visitors: pa.RecordBatch, first: int, ids: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+        (query_ids, queries), places = _matrix(visitors, width), pc.list_flatten(visitors["places"]).to_numpy() - first
+        owners = np.repeat(np.arange(len(query_ids)), pc.list_value_length(visitors["places"]).to_numpy())
+        for windows in np.array_split(np.argsort(places), ceil(len(places) / QUERIES_AT_ONCE)):
+            own, asking = places[windows], owners[windows]
+            near = np.arange(max(own[0] - window, 0), min(own[-1] + window + 1, len(ids)))
+            allowed = abs(near - own[:, None]) <= window
+            yield _best(query_ids[asking], queries[asking], ids[near], vectors[near], k, allowed)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -301,9 +337,10 @@ def _search_windows(visits: DataFrame, window: int, block_rows: int, width: int,
             if not is_query:
                 held, indexed = (curve, block, copy), _matrix(pa.Table.from_batches(rows for _, rows in runs), width)
             elif (curve, block, copy) == held:
-                yield from (visit(rows, block * block_rows, *indexed) for _, rows in runs)
+                for _, rows in runs:
+                    yield from visit(rows, block * block_rows, *indexed)
 
-    in_order = visits.repartitionByRange(*_WORK).sortWithinPartitions(*_WORK, "is_query", "position")
+    in_order = visits.repartitionByRange(*_WORK).sortWithinPartitions(*_WORK, "is_query", F.get("places", 0))
     return in_order.mapInArrow(lambda batches: _merged(search(batches), k), _SCORED)
 
 
@@ -314,15 +351,17 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``, and only their :func:`usable_vectors` take part. A query never
     finds its own id, ties go to the smaller id, and with ``k`` or fewer candidates it finds all. Of equal vectors the
-    ``k + 1`` smallest ids stand for the rest, which could not be returned. If a table is empty, so is the result.
+    ``k + 1`` smallest ids stand for the rest, which could not be returned. Other columns are ignored, whatever their
+    names. If a table is empty, so is the result.
     """
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    vectors = checkpoint(usable_vectors(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    vectors = _settled(usable_vectors(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
     queries = checkpoint(usable_vectors(queries))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_rows).toArrow()
     probes = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.probe_queries).toArrow()
+    best = _ranked(local_table(embeddings.sparkSession, [], _SCORED), k)
     if not (sample.num_rows and probes.num_rows):
-        return _ranked(local_table(embeddings.sparkSession, [], _SCORED), k)
+        return best
 
     rows = vectors.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
     norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
@@ -331,9 +370,12 @@ def nearest_neighbours(
     curves = Curves.fit(sampled, longest, settings.curves, settings.axes, settings.bits, settings.seed)
     positions = _positions(rows, curves, width, settings.mirrors)
     mirrors, window = _choose_windows(_brute_force(vectors, probes, width, k), positions, k, settings)
-    visits = _visits(positions.where(F.col("mirror") < mirrors).drop("mirror"), window, settings.block_rows)
-    visits = visits.join(rows, ["vec_id", "is_query"])
-    return _ranked(_search_windows(visits, window, settings.block_rows, width, k), k)
+    visits = _visits(_with_places(rows, positions.where(F.col("mirror") < mirrors)), window, settings)
+    for first in range(0, settings.curves, settings.curves_at_once):
+        in_pass = visits.where(F.col("curve").between(first, first + settings.curves_at_once - 1))
+        found = _search_windows(in_pass, window, settings.block_rows, width, k)
+        best = _settled(_ranked(found.unionByName(best.drop("rank")), k))
+    return best
 
 
 def measure_recall(

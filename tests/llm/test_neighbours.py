@@ -1,5 +1,8 @@
+import time
+from dataclasses import replace
 from itertools import product
 from math import inf, nan
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -36,6 +39,13 @@ def recall(found: pd.DataFrame, vectors: np.ndarray, query_ids, k: int) -> float
     return hits / len(found)
 
 
+def recall_beyond_probes(found: pd.DataFrame, vectors: np.ndarray, asked, k: int, settings: CurveSearch) -> float:
+    """The recall of the queries that had no part in setting the windows."""
+    in_order = [row.vec_id for row in asked.orderBy(F.xxhash64("vec_id")).select("vec_id").collect()]
+    others = sorted(in_order[settings.probe_queries :])
+    return recall(found[found.query_id.isin(others)], vectors, others, k)
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 4), (3, 3), (8, 2)])
 def test_the_curve_visits_every_cell_once_in_single_steps(axes, bits):
     cells = np.array(list(product(range(1 << bits), repeat=axes)))
@@ -74,11 +84,15 @@ def test_mirrors_reach_the_recall_among_fewer_vectors_where_there_are_no_cluster
     table = table_of(spark, SCHEMA, enumerate(vectors.tolist()))
     asked, scored = table.where(F.col("vec_id") % 100 == 0), {}
     for mirrors in (1, 16):
-        found = nearest_neighbours(table, asked, 10, CurveSearch(curves=2, mirrors=mirrors)).toPandas()
+        settings = CurveSearch(curves=2, mirrors=mirrors)
+        found = nearest_neighbours(table, asked, 10, settings).toPandas()
         assert recall(found, vectors, range(0, 40_000, 100), 10) >= 0.9
+        assert recall_beyond_probes(found, vectors, asked, 10, settings) >= 0.9
         visits, window = search.call_args.args[:2]
-        windows = visits.where(F.col("is_query")).select("vec_id", "curve", "position").distinct()
-        scored[mirrors] = windows.count() * (2 * window + 1)
+        sent = visits.where(F.col("is_query")).select("vec_id", "curve", "block", "places").toPandas()
+        assert not sent.duplicated(["vec_id", "curve", "block"]).any()
+        windows = sent.explode("places").drop_duplicates(["vec_id", "curve", "places"])
+        scored[mirrors] = len(windows) * (2 * window + 1)
     assert scored[16] < 0.6 * scored[1]
 
 
@@ -121,6 +135,19 @@ def test_a_crowd_of_equal_queries_is_spread_over_copies_of_its_blocks(spark, mon
     assert max(row["count"] for row in visitors.collect()) < 70
 
 
+def test_a_settled_table_outlives_the_shuffle_files_that_it_frees(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 30
+    settled = neighbours._settled(spark.range(1000).repartition(3).groupBy(F.col("id") % 10).count())
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert sorted(settled.collect()) == [(remainder, 100) for remainder in range(10)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_tiny_tables_give_all_their_candidates(spark, size):
     table = table_of(spark, SCHEMA, [(n, [1.0, float(n)]) for n in range(size)])
@@ -131,3 +158,13 @@ def test_the_named_job_reaches_its_recall(spark, data_root):
     stored = pd.read_parquet(data_root / "sf0.1/embeddings.parquet").sort_values("vec_id")
     found = nearest_embeddings(spark, str(data_root / "sf0.1")).toPandas()
     assert recall(found, np.stack(stored.embedding).astype(float), range(0, len(stored), 20), 20) >= 0.9
+
+
+def test_the_windows_serve_other_queries_of_the_stored_vectors_in_any_number_of_passes(spark, data_root):
+    table = spark.read.parquet(str(data_root / "sf0.1/embeddings.parquet"))
+    vectors = np.stack(table.toPandas().sort_values("vec_id").embedding).astype(float)
+    asked, settings = table.where(F.col("vec_id") % 10 == 0), CurveSearch(probe_queries=100, curves_at_once=5)
+    found = nearest_neighbours(table, asked, 20, settings).toPandas()
+    assert recall_beyond_probes(found, vectors, asked, 20, settings) >= 0.9
+    in_one_pass = nearest_neighbours(table, asked, 20, replace(settings, curves_at_once=8))
+    assert sorted(in_one_pass.collect()) == sorted(found.itertuples(index=False))
