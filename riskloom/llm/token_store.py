@@ -41,6 +41,10 @@ from riskloom.sources.folders import Folder
 
 # A rule is stored as two symbols and a length, so it pays from its fifth use.
 MIN_USES = 5
+# Frequent pairs are looked up in a table with at least this many slots for each.
+SLOTS_PER_PAIR = 16
+# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+GOLDEN = 0x9E3779B97F4A7C15
 
 MAGIC = b"REPAIR01"
 # The magic; documents, terminals, rules and symbols; bytes per symbol; CRC-32 of the tables and of the symbols.
@@ -92,13 +96,48 @@ class Grammar:
         return flat_values(phrases.take(distinct.indices), ID_TYPE)[0]
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each pair of symbols as one number of twice their width."""
+    pairs = np.left_shift(left, 8 * left.itemsize, dtype=f"u{2 * left.itemsize}")
+    pairs |= right
+    return pairs
+
+
+def _halves(pairs: np.ndarray) -> np.ndarray:
+    """The left and the right symbols of some pairs."""
+    return np.array(np.divmod(pairs, 1 << 4 * pairs.itemsize), ID_TYPE)
+
+
 def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
     """The pairs that are worth a rule, rarest first. Ties are in a scrambled order, so a long repeat folds evenly."""
     in_order = np.sort(pairs)
-    # Every run loses its first MIN_USES - 1 entries, which leaves only the frequent pairs.
-    surplus = in_order[MIN_USES - 1 :][in_order[MIN_USES - 1 :] == in_order[: 1 - MIN_USES]]
-    firsts = run_starts(surplus)
-    return surplus[firsts][np.lexsort((scramble(surplus[firsts]), np.diff(firsts, append=len(surplus))))]
+    firsts = run_starts(in_order)
+    uses = np.diff(firsts, append=len(in_order))
+    paying = np.flatnonzero(uses >= MIN_USES)
+    frequent = in_order[firsts[paying]]
+    by_tie = np.argsort(scramble(_joined(*_halves(frequent))))
+    return frequent[by_tie[np.argsort(uses[paying[by_tie]], kind="stable")]]
+
+
+def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each pair's place among the frequent ones, from 1, or else 0. Only pairs of a shared slot are searched for."""
+    width, bits = 8 * pairs.itemsize, (SLOTS_PER_PAIR * len(frequent)).bit_length()
+
+    def slots_of(keys: np.ndarray) -> np.ndarray:
+        return (keys * (GOLDEN >> 64 - width) >> max(width - bits, 0)).astype(np.intp)
+
+    slots, numbers = slots_of(frequent), np.arange(1, len(frequent) + 1)
+    shared = len(frequent) + 1
+    table = np.zeros(1 << bits, np.min_scalar_type(shared))
+    table[slots] = numbers
+    table[slots[table[slots] != numbers]] = shared
+
+    ranks = table.take(slots_of(pairs))
+    unsure, sharing = np.flatnonzero(ranks == shared), np.flatnonzero(table[slots] == shared)
+    sharing = sharing[np.argsort(frequent[sharing])]
+    ranks[unsure] = sharing[np.searchsorted(frequent[sharing[:-1]], pairs[unsure])] + 1
+    ranks *= np.pad(frequent, (1, 0)).take(ranks) == pairs
+    return ranks
 
 
 def _overlapping_themselves(pairs: np.ndarray, touches_next: np.ndarray) -> np.ndarray:
@@ -116,6 +155,10 @@ def _replaceable(ranks: np.ndarray, touches_next: np.ndarray) -> np.ndarray:
     return np.flatnonzero(wins)
 
 
+def _narrowed(symbols: np.ndarray, n_distinct: int) -> np.ndarray:
+    return symbols.astype(np.min_scalar_type(max(n_distinct - 1, 0)), copy=False)
+
+
 def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """A grammar, and the sequence of its symbols that stands for the ids. No pair is left that would pay for a rule.
 
@@ -124,34 +167,36 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     through a linked list. Symbols get the narrowest type that holds them all.
     """
     alphabet = pa.array(ids).dictionary_encode()
-    terminals, symbols, end = alphabet.dictionary.to_numpy(), alphabet.indices.to_numpy().astype(np.uint64), len(ids)
-    following, preceding = np.arange(1, end + 2), np.arange(-1, end)
-    is_left, may_pay = np.ones(end, bool), np.arange(end + 1) < end - 1
-    rules, lengths = np.empty(0, np.uint64), np.ones(len(terminals), ID_TYPE)
+    terminals, end = alphabet.dictionary.to_numpy(), len(ids)
+    symbols = _narrowed(alphabet.indices.to_numpy(), len(terminals))
+    place_type = np.min_scalar_type(-end - 2)
+    following, preceding = np.arange(1, end + 2, dtype=place_type), np.arange(-1, end, dtype=place_type)
+    is_left, may_pay = np.ones(end, bool), np.append(np.ones(max(end - 1, 0), bool), [False, False])
+    rules, lengths = np.empty((2, 0), ID_TYPE), np.ones(len(terminals), ID_TYPE)
     while len(live := np.flatnonzero(may_pay)):
-        partners = following[live]
-        pairs, touches_next = symbols[live] << 32 | symbols[partners], partners[:-1] == live[1:]
+        partners = following.take(live)
+        pairs, touches_next = _joined(symbols.take(live), symbols.take(partners)), partners[:-1] == live[1:]
         overlapping = _overlapping_themselves(pairs, touches_next)
         frequent = _frequent_pairs(np.delete(pairs, overlapping))
-        ranks = pc.index_in(pairs, pa.array(frequent)).fill_null(-1).to_numpy() + 1
+        ranks = _ranks(pairs, frequent)
         may_pay[live] = ranks > 0
         ranks[overlapping] = 0
         winners = _replaceable(ranks, touches_next)
-        pays = np.bincount(ranks[winners] - 1, minlength=len(frequent)) >= MIN_USES
-        winners = winners[pays[ranks[winners] - 1]]
-
-        places, absorbed = live[winners], partners[winners]
-        symbols[places] = (len(lengths) - 1 + np.cumsum(pays))[ranks[winners] - 1]
-        following[places] = after = following[absorbed]
+        won = ranks.take(winners).astype(np.intp) - 1
+        pays = np.bincount(won, minlength=len(frequent)) >= MIN_USES
+        paying = np.flatnonzero(pays.take(won))
+        winners, won = winners.take(paying), won.take(paying)
+
+        added = _halves(frequent[pays])
+        symbols = _narrowed(symbols, len(lengths) + added.shape[1])
+        places, absorbed = live.take(winners), partners.take(winners).astype(np.intp)
+        symbols[places] = (len(lengths) - 1 + np.cumsum(pays)).astype(symbols.dtype).take(won)
+        following[places] = after = following.take(absorbed)
         preceding[after] = places
         is_left[absorbed] = may_pay[absorbed] = False
-        may_pay[preceding[places]], may_pay[places], may_pay[end] = True, after < end, False
-        added = frequent[pays]
-        rules = np.append(rules, added)
-        lengths = np.append(lengths, lengths[added >> 32] + lengths[added.astype(ID_TYPE)])
-    narrow = np.min_scalar_type(max(len(lengths) - 1, 0))
-    grammar = Grammar(terminals, (rules >> 32).astype(narrow), rules.astype(narrow), lengths)
-    return grammar, symbols[is_left].astype(narrow)
+        may_pay[preceding.take(places)], may_pay[places], may_pay[-1] = True, after < end, False
+        rules, lengths = np.append(rules, added, axis=1), np.append(lengths, np.add(*lengths[added]))
+    return Grammar(terminals, *rules.astype(symbols.dtype), lengths), symbols.compress(is_left)
 
 
 # The bytes of one shard
