@@ -22,14 +22,14 @@ from riskloom.llm.arrays import ID_TYPE, binary_column, flat_values, offsets_of,
 from riskloom.llm.segmentations import PIECE_MODEL, SPACE_MARK, Vocabulary, spell
 from riskloom.llm.tokens import ENCODE_BYTES, Encoder, WordCache, tokenizer_file
 from riskloom.llm.workers import built_once
-from riskloom.runtime import stored
+from riskloom.runtime import attach, stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # A longer document enters the state vector once for each such stretch, so that it cannot keep a batch stepping alone.
 LANE_BYTES = 512
 # Linked tokens end together, so one is a suffix of the other. The distinct id pairs therefore number at most about
-# the bytes of both vocabularies, however large the corpus. More than this many means that the input is no alignment.
-MAX_ID_PAIRS = 8_000_000
+# the bytes of both vocabularies, however large the corpus. Up to this many are broadcast, and more are joined.
+BROADCAST_PAIRS = 8_000_000
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
 PRINTED_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 # Appended to a SentencePiece model, this protobuf field turns off add_dummy_prefix and remove_extra_whitespaces.
@@ -38,6 +38,7 @@ SPACES_AS_GIVEN = bytes.fromhex("1a04 1800 2000")
 PAIR_TYPE = np.dtype("<u8")
 LINK_BYTES = 8 << 20
 DETAILS = {"groups": "string"} | dict.fromkeys(("a_ids", "b_ids", "a_cuts", "b_cuts", "links"), "binary")
+LINK_TOTALS = ("n_links", "n_best", "count_sum")
 
 
 # The two tokenizations
@@ -183,6 +184,10 @@ def _pairs(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return np.column_stack([a_ids, b_ids]).astype(ID_TYPE, copy=False).view(PAIR_TYPE).ravel()
 
 
+def _id_columns(pairs: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(("a_id", "b_id"), pairs.view(ID_TYPE).reshape(-1, 2).T.astype(np.int64)))
+
+
 def align_tokens(documents: DataFrame, a_path: str, b_path: str, details: Sequence[str] = tuple(DETAILS)) -> DataFrame:
     """Align a byte-level BPE (A) and a SentencePiece (B) tokenization of every whole text, without a shuffle.
 
@@ -231,26 +236,53 @@ def count_links(aligned: DataFrame) -> DataFrame:
             more = np.bincount(numbered.indices.to_numpy()[len(pairs) :], minlength=len(numbered.dictionary))
             more[: len(counts)] += counts
             pairs, counts = numbered.dictionary.to_numpy(), more
-        a_ids, b_ids = pairs.view(ID_TYPE).reshape(-1, 2).T.astype(np.int64)
-        yield pa.record_batch({"a_id": a_ids, "b_id": b_ids, "count": counts})
+        yield pa.record_batch({**_id_columns(pairs), "count": counts})
 
     tallies = aligned.select("links").mapInArrow(tally, "a_id long, b_id long, count long")
     totals = tallies.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
     return totals.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
 
-def weigh_links(aligned: DataFrame, pair_counts: DataFrame) -> DataFrame:
+def weigh_links(aligned: DataFrame, pair_counts: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
     """Replace each row's ``links`` by ``n_links``, the ``n_best`` among them, and their ``count_sum``.
 
-    ``pair_counts`` comes from :func:`count_links`, of this corpus or another; a pair that it lacks counts 0. The
-    vocabularies bound its size, which is checked, so it is broadcast and the documents are not shuffled.
+    ``pair_counts`` comes from :func:`count_links`, of this corpus or another; a pair that it lacks counts 0, and null
+    links are none. Up to ``broadcast_pairs`` are broadcast, and the documents are not shuffled. More are joined, with
+    the same result.
     """
-    known = pair_counts.limit(MAX_ID_PAIRS + 1).toArrow()
-    if known.num_rows > MAX_ID_PAIRS:
-        raise ValueError(f"No two vocabularies give more than {MAX_ID_PAIRS} pairs of tokens that end together")
+    source, pair_counts = aligned.drop(*LINK_TOTALS), stored(pair_counts)
+    if pair_counts.count() > broadcast_pairs:
+        return _weigh_by_join(source, pair_counts)
+    return _weigh_by_broadcast(source, pair_counts.toArrow())
+
+
+def _weigh_by_join(source: DataFrame, pair_counts: DataFrame) -> DataFrame:
+    """Copies are weighed once, under a digest of their links. Both joins salt their hot keys."""
+
+    def count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "links"):
+            links, offsets = flat_values(batch["links"], PAIR_TYPE)
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            uses = pa.table({"links": batch["digest"].take(rows), **_id_columns(links)})
+            counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "uses"}).to_batches()
+
+    digest = F.unhex(F.sha2("links", 256))
+    distinct = source.select("links").distinct().withColumn("digest", digest)
+    uses = stored(distinct.mapInArrow(count_uses, "links binary, a_id long, b_id long, uses long"))
+    totals = attach(uses, pair_counts, ["a_id", "b_id"], "left").groupBy("links").agg(
+        F.sum("uses").alias("n_links"),
+        F.sum(F.when(F.col("is_best"), F.col("uses"))).alias("n_best"),
+        F.sum(F.col("uses") * F.col("count")).alias("count_sum"),
+    )
+    weighed = attach(source.withColumn("links", digest), totals, ["links"], "left").drop("links")
+    return weighed.withColumns({name: F.zeroifnull(name) for name in LINK_TOTALS})
+
+
+def _weigh_by_broadcast(source: DataFrame, known: pa.Table) -> DataFrame:
     pairs = pa.array(_pairs(known["a_id"].to_numpy(), known["b_id"].to_numpy()))
     values = {"n_best": np.append(known["is_best"], 0), "count_sum": np.append(known["count"], 0)}
-    shared = aligned.sparkSession.sparkContext.broadcast((pairs, values))
+    shared = source.sparkSession.sparkContext.broadcast((pairs, values))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, values = shared.value
@@ -262,8 +294,7 @@ def weigh_links(aligned: DataFrame, pair_counts: DataFrame) -> DataFrame:
                 batch = batch.append_column(total, pa.array(np.diff(offsets_of(per_pair[places])[offsets])))
             yield batch
 
-    totals = dict.fromkeys(("n_links", *values), F.lit(None).cast("long"))
-    source = aligned.drop(*totals)
+    totals = dict.fromkeys(LINK_TOTALS, F.lit(None).cast("long"))
     return source.mapInArrow(weigh, source.drop("links").withColumns(totals).schema)
 
 

@@ -105,6 +105,26 @@ def test_tied_pairs_are_all_best_and_unseen_pairs_count_nothing(spark):
     assert sorted(weigh_links(aligned([1, 7, 3, 7, 9, 9], []), counts).collect()) == [(0, 0, 0), (3, 1, 3)]
 
 
+def test_pair_counts_too_many_to_broadcast_are_joined_with_the_same_result(spark):
+    random = Random(5)
+    texts = [[(random.randrange(30), random.randrange(8)) for _ in range(random.randrange(50))] for _ in range(80)]
+    # Copies, null and repeated ids, no links, and pairs that were never counted.
+    rows = [*enumerate(texts), *[(None, texts[1])] * 40, (1, texts[2]), (90, []), (91, [(99, 1), (99, 1)])]
+    cells = [(doc_id, 9, np.array(links, "<u4").tobytes(), "kept") for doc_id, links in rows]
+    aligned = table_of(spark, "doc_id long, n_best int, links binary, digest string", [*cells, (92, 9, None, "kept")])
+    counts = Counter(pair for doc_id, links in rows if doc_id != 91 for pair in links)
+    highest = {b_id: count for (_, b_id), count in reversed(counts.most_common())}
+    expected = [(92, "kept", 0, 0, 0)]
+    for doc_id, links in rows:
+        n_best = sum(counts[pair] == highest[pair[1]] for pair in links)
+        expected.append((doc_id, "kept", len(links), n_best, sum(counts[pair] for pair in links)))
+
+    pair_counts = count_links(aligned.where(~F.col("doc_id").eqNullSafe(91)))
+    joined, broadcast = (weigh_links(aligned, pair_counts, bound) for bound in (len(counts) - 1, len(counts)))
+    assert joined.dtypes == broadcast.dtypes
+    assert as_multiset(joined.collect()) == as_multiset(broadcast.collect()) == as_multiset(expected)
+
+
 def test_tables_without_any_token(odd_docs, no_docs, paths):
     for documents, expected in ((no_docs, []), (odd_docs.where(F.col("text").isNull()), [(0,) * 6])):
         aligned = align_tokens(documents, *paths, details=["links"]).drop("doc_id")
