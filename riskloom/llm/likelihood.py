@@ -10,7 +10,7 @@ model of whole words that serves as a baseline.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import log, log10
+from math import exp, inf, log, log1p, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,10 @@ SCORE_BYTES = 4 << 20
 # The counts of at most this many of the commonest words, of at most this length, are broadcast. The rest are joined.
 COMMON_WORDS = 400_000
 COMMON_WORD_BYTES = 32
+# An array step pays only while this many stretches share it. The longest few, such as a ruler of dashes, finish one
+# by one, with the pieces of LONE_BYTES looked up at a time. Neither setting changes a score.
+LOCKSTEP_STRETCHES = 64
+LONE_BYTES = 1 << 14
 
 HOLDOUT_MODULUS, HOLDOUT_REMAINDER = 7, 2
 
@@ -76,35 +80,59 @@ class PieceLattice:
         totals[firsts[1:] - 1] = 0
         return np.add.reduceat(totals, firsts[:-1]) / log(10)
 
+    def _edges(self, spelling: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pieces that begin at some bytes: which of the ``nodes`` each leaves, the byte it leads to, and its id.
+
+        They come in groups by length, and the fallbacks last, so that no group has two edges from one node.
+        """
+        vocabulary, first_bytes, is_piece = self._vocabulary, spelling[nodes], np.zeros(len(nodes), bool)
+        walking, states, length = np.arange(len(nodes)), np.zeros(len(nodes), np.intp), 0
+        while len(walking):
+            states = self._transitions[states * 256 + spelling[nodes[walking] + length]].astype(np.intp)
+            alive = np.flatnonzero(states)
+            walking, states, length = walking[alive], states[alive], length + 1
+            pieces = vocabulary.piece_at_state[states]
+            whole = np.flatnonzero(pieces >= 0)
+            sources = walking[whole]
+            yield sources, nodes[sources] + length, pieces[whole]
+            is_piece[sources] |= CHARACTER_BYTES[first_bytes[sources]] == length
+        sources = np.flatnonzero(~is_piece)
+        unknown = first_bytes[sources]
+        yield sources, nodes[sources] + vocabulary.fallback_lengths[unknown], vocabulary.fallback_pieces[unknown]
+
     def _forward(self, spelling: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The log weight of all paths through each stretch. Step k extends the paths that end k bytes into theirs."""
-        vocabulary, weights = self._vocabulary, self._vocabulary.log_probabilities
-        forward = np.full(len(spelling), -np.inf)
+        weights, forward = self._vocabulary.log_probabilities, np.full(len(spelling), -np.inf)
         nodes, stops, reached = cuts[:-1], cuts[1:], np.zeros(len(cuts) - 1)
-
-        def extend(paths: np.ndarray, pieces: np.ndarray, lengths: int | np.ndarray) -> None:
-            targets = np.minimum(nodes[paths] + lengths, stops[paths])
-            forward[targets] = np.logaddexp(forward[targets], reached[paths] + weights[pieces])
-
-        while len(nodes):
-            first_bytes, is_piece = spelling[nodes], np.zeros(len(nodes), bool)
-            walking, states, length = np.arange(len(nodes)), np.zeros(len(nodes), np.intp), 0
-            while len(walking):
-                states = self._transitions[states * 256 + spelling[nodes[walking] + length]].astype(np.intp)
-                alive = np.flatnonzero(states)
-                walking, states, length = walking[alive], states[alive], length + 1
-                pieces = vocabulary.piece_at_state[states]
-                whole = np.flatnonzero(pieces >= 0)
-                paths = walking[whole]
-                extend(paths, pieces[whole], length)
-                is_piece[paths] |= CHARACTER_BYTES[first_bytes[paths]] == length
-            unknown = first_bytes[~is_piece]
-            extend(np.flatnonzero(~is_piece), vocabulary.fallback_pieces[unknown], vocabulary.fallback_lengths[unknown])
+        while len(nodes) >= LOCKSTEP_STRETCHES:
+            for sources, targets, pieces in self._edges(spelling, nodes):
+                targets = np.minimum(targets, stops[sources])
+                forward[targets] = np.logaddexp(forward[targets], reached[sources] + weights[pieces])
             going = np.flatnonzero(nodes + 1 < stops)
             nodes, stops = nodes[going] + 1, stops[going]
             reached = forward[nodes]
+        for node, stop, weight in zip(nodes.tolist(), stops.tolist(), reached.tolist()):
+            self._finish_alone(spelling, forward, node, stop, weight)
         return forward[cuts[1:]]
 
+    def _finish_alone(self, spelling: np.ndarray, forward: np.ndarray, node: int, stop: int, reached: float) -> None:
+        """Continue one stretch's recursion on plain numbers. It adds in the same order, and so gives the same sums."""
+        for first in range(node, stop, LONE_BYTES):
+            nodes = np.arange(first, min(first + LONE_BYTES, stop))
+            edges = np.hstack([np.array(group) for group in self._edges(spelling, nodes)])
+            sources, targets, pieces = edges[:, np.argsort(edges[0], kind="stable")]
+            targets, weights = np.minimum(targets, stop), self._vocabulary.log_probabilities[pieces]
+            ahead = forward[first + 1 : targets.max() + 1]
+            sums = [reached, *ahead.tolist()]
+            for source, target, weight in zip(sources.tolist(), (targets - first).tolist(), weights.tolist()):
+                sums[target] = _log_sum(sums[target], sums[source] + weight)
+            ahead[:], reached = sums[1:], sums[len(nodes)]
+
+
+def _log_sum(first: float, second: float) -> float:
+    low, high = (first, second) if first < second else (second, first)
+    return high if low == -inf else high + log1p(exp(low - high))
+
 
 @dataclass(frozen=True)
 class CorpusCounts:

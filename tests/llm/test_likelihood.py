@@ -94,6 +94,27 @@ def test_the_product_over_words_is_the_marginal_of_the_whole_lattice(path, plain
     assert found.sum() == pytest.approx(plain_marginal(" " + " ".join(words)), rel=1e-12)
 
 
+@pytest.mark.parametrize(("lockstep_stretches", "lone_bytes"), [(3, 1), (3, 7), (20, 64), (10**9, 5), (10**9, 1000)])
+def test_a_word_gets_the_same_bits_in_lockstep_and_alone(path, monkeypatch, lockstep_stretches, lone_bytes):
+    # The long words are made up, so that pieces span them everywhere.
+    words = pa.array([*words_of(prose(Random(5), 60)), "a" * 300, "-" * 131, "er" * 90, "ст" * 40, "🙂ǅ日本語" * 9, ""])
+    models = SentencePieceProcessor(model_file=path), unigram_model({"▁": 0.2, "a": 0.4, "aa": 0.3, "ст": 0.1})
+    for lattice in (PieceLattice(Vocabulary.of(model)) for model in models):
+        monkeypatch.setattr(likelihood, "LOCKSTEP_STRETCHES", 1)
+        in_lockstep = lattice.log10_marginals(words)
+        monkeypatch.setattr(likelihood, "LOCKSTEP_STRETCHES", lockstep_stretches)
+        monkeypatch.setattr(likelihood, "LONE_BYTES", lone_bytes)
+        assert list(lattice.log10_marginals(words)) == list(in_lockstep)
+
+
+def test_a_very_long_word_does_not_take_an_array_step_for_each_byte(path, plain_marginal, monkeypatch):
+    lattice, steps = PieceLattice(Vocabulary.of(SentencePieceProcessor(model_file=path))), []
+    edges, word = lattice._edges, "a" * (2 * likelihood.LONE_BYTES + 5)
+    monkeypatch.setattr(lattice, "_edges", lambda spelling, nodes: steps.append(len(nodes)) or edges(spelling, nodes))
+    assert lattice.log10_marginals(pa.array([word]))[0] == pytest.approx(plain_marginal(f" {word}"), rel=1e-12)
+    assert len(steps) < 10 and max(steps) == likelihood.LONE_BYTES
+
+
 @pytest.mark.parametrize("common_words", [0, 300, likelihood.COMMON_WORDS])
 def test_odd_rows_equal_brute_force_however_many_words_are_broadcast(
     spark, odd_rows, path, plain_marginal, monkeypatch, common_words
