@@ -1,8 +1,9 @@
 """Stored tables of which a batch reads and rewrites only the partitions that it touches.
 
 ``table/`` is an ordinary partitioned Parquet folder. A batch first writes its partitions as a finished version below
-``changes/`` and then swaps them in, so a swap that is cut short is completed at the next start. During a swap a
-reader may find a partition old, new or absent. Partitions that an earlier run wrote are set aside in ``replaced/``.
+``changes/`` and then swaps them in, so a swap that is cut short is completed at the next start. Until then ``read``
+takes the partitions that still wait from there, whereas a plain reader of the folder may find one old, new or absent.
+Partitions that an earlier run wrote are set aside in ``replaced/``.
 """
 
 from collections.abc import Iterable, Sequence
@@ -35,9 +36,15 @@ class PartitionedTable:
         return self._changes.find_current() is not None
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        schema = StructType.fromJson(self._changes.current().read_document(BATCH_FILE)["schema"])
-        return self._read([self._table.path], schema)
+        """The rows as of the last batch that was written, even if the stream stopped while swapping it in."""
+        change = self._changes.current()
+        record, waiting = change.read_document(BATCH_FILE), self._partitions_in(change)
+        schema, outdated = StructType.fromJson(record["schema"]), {*waiting, *record["emptied"]}
+        in_place = [(self._table / name).path for name in self._partitions_in(self._table) if name not in outdated]
+        rows = self._read(in_place, schema)
+        if waiting:
+            rows = rows.unionByName(self._read([(change / name).path for name in waiting], schema, change))
+        return rows
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Transform) -> None:
         """Replace each partition that a batch's rows fall into by ``combine`` of them and its stored rows."""
@@ -47,8 +54,8 @@ class PartitionedTable:
                 merged = combine(rows.unionByName(self._stored(self._touched(rows), rows.schema)))
                 self._replace(merged.repartition(self._partition), {"batch": batch_id})
 
-    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        found = self._table.spark.read.schema(schema).option("basePath", self._table.path).parquet(*paths)
+    def _read(self, paths: Sequence[str], schema: StructType, below: Folder | None = None) -> DataFrame:
+        found = self._table.spark.read.schema(schema).option("basePath", (below or self._table).path).parquet(*paths)
         return found.select(*map(column, schema.names))
 
     def _touched(self, rows: DataFrame) -> list[str]:

@@ -127,7 +127,7 @@ def test_ten_rows_rewrite_a_small_part_of_a_large_table_and_read_no_other(spark,
 
 
 @pytest.mark.parametrize("moves", [0, 1, 4])
-def test_a_swap_that_is_cut_short_is_completed_even_while_the_buckets_double(spark, out, monkeypatch, moves):
+def test_a_swap_cut_short_reads_whole_and_is_completed_even_while_the_buckets_double(spark, out, monkeypatch, moves):
     monkeypatch.setattr(partitioned_table, "ROWS_PER_BUCKET", 1)
     KeyedTable(out, "id", ["version"]).upsert(versions(spark, range(6), 1), 0)
     made, move = count(), Folder.move_into
@@ -140,10 +140,11 @@ def test_a_swap_that_is_cut_short_is_completed_even_while_the_buckets_double(spa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "move_into", move_or_stop)
         KeyedTable(out, "id", ["version"]).upsert(versions(spark, range(4, 9), 2), 1)
-    resumed = KeyedTable(out, "id", ["version"])
+    resumed, expected = KeyedTable(out, "id", ["version"]), [(n, 1 + (n >= 4)) for n in range(9)]
+    assert_rows(resumed.read(), expected)
     resumed.upsert(versions(spark, range(4, 9), 2), 1)
     resumed.upsert(versions(spark, range(0), 3), 2)
-    assert_rows(resumed.read(), [(n, 1 + (n >= 4)) for n in range(9)])
+    assert_rows(resumed.read(), expected)
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         resumed.upsert(versions(spark, range(1), 1), 0)
 
