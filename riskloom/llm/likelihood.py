@@ -1,11 +1,13 @@
 """Scoring documents by their probability under a unigram model of subword pieces, summed over all segmentations.
 
-The pieces and their weights are those of an existing SentencePiece vocabulary. No piece spans two words, so the
-lattice of a document is a chain of word lattices and its marginal probability is their product. A forward recursion in
-log space sums the paths of all distinct words of a batch side by side.
-
-A vocabulary does not say when a text ends. That chance is learned from training documents, together with an add-one
-model of whole words that serves as a baseline.
+The pieces are those of an existing SentencePiece vocabulary, and every word of the training documents as a whole. No
+piece spans two words, so the lattice of a document is a chain of word lattices and its marginal probability is their
+product. A forward recursion in log space sums the subword paths of all distinct words of a batch side by side.
+
+All weights are learned. By the rule of Witten and Bell, a whole word weighs as much as its count, and the subword paths
+share as much as the number of times that a word was new. How they share it is found by expectation maximisation over
+the distinct training words. The chance that a text ends is learned as well, and so is an add-one model of whole words
+that serves as a baseline.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.arrays import flat_values, offsets_of, slices
-from riskloom.llm.segmentations import CHARACTER_BYTES, END_BYTE, PIECE_MODEL, Vocabulary
+from riskloom.llm.segmentations import CHARACTER_BYTES, END_BYTE, LATTICE_BYTES, PIECE_MODEL, Vocabulary
 from riskloom.llm.tokens import tokenizer_file
 from riskloom.llm.workers import built_once
 from riskloom.runtime import salt_hot_keys, stored
@@ -36,10 +38,14 @@ COMMON_WORD_BYTES = 32
 # by one, with the pieces of LONE_BYTES looked up at a time. Neither setting changes a score.
 LOCKSTEP_STRETCHES = 64
 LONE_BYTES = 1 << 14
+LEARNING_PASSES = 3
+# A longer word is learned from in parts of this many characters, so that it cannot keep a batch stepping alone.
+PART_CHARACTERS = 64
 
 HOLDOUT_MODULUS, HOLDOUT_REMAINDER = 7, 2
 
-_PARTLY_SCORED = "doc_id long, n_words long, n_known long, lattice double, log_counts double, others array<string>"
+_PARTLY_SCORED = """doc_id long, n_words long, n_known long, lattice double, log_counts double,
+    others array<struct<word: string, spelled: double>>"""
 
 
 class Words(NamedTuple):
@@ -80,6 +86,29 @@ class PieceLattice:
         totals[firsts[1:] - 1] = 0
         return np.add.reduceat(totals, firsts[:-1]) / log(10)
 
+    def expected_uses(self, words: pa.Array) -> np.ndarray:
+        """How often each piece occurs in the words, when each word's segmentations count by their probabilities."""
+        marked = pc.binary_join_element_wise(" " * self._vocabulary.adds_space, words.cast(pa.string()), "")
+        ended = pc.binary_join_element_wise(_in_parts(marked).cast(pa.binary()), bytes([END_BYTE]), b"")
+        spelling, offsets = flat_values(ended)
+        weights, forward, steps = self._vocabulary.log_probabilities, np.full(len(spelling), -np.inf), []
+        nodes = offsets[:-1]
+        forward[nodes] = 0
+        while len(nodes := nodes[spelling[nodes] != END_BYTE]):
+            reached = nodes[forward[nodes] > -np.inf]
+            for sources, targets, pieces in self._edges(spelling, reached):
+                through = forward[reached[sources]] + weights[pieces]
+                forward[targets] = np.logaddexp(forward[targets], through)
+                steps.append((reached[sources], targets, pieces, through))
+            nodes = nodes + 1
+        # Backwards, the chance to pass a place is dealt out among the edges that lead to it.
+        passing, uses = (spelling == END_BYTE).astype(float), np.zeros(len(weights))
+        for sources, targets, pieces, through in reversed(steps):
+            chances = passing[targets] * np.exp(through - forward[targets])
+            passing[sources] += chances
+            np.add.at(uses, pieces, chances)
+        return uses
+
     def _edges(self, spelling: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The pieces that begin at some bytes: which of the ``nodes`` each leaves, the byte it leads to, and its id.
 
@@ -129,6 +158,12 @@ class PieceLattice:
             ahead[:], reached = sums[1:], sums[len(nodes)]
 
 
+def _in_parts(words: pa.Array) -> pa.Array:
+    is_long, size = pc.greater(pc.utf8_length(words), PART_CHARACTERS), PART_CHARACTERS
+    parts = [word[at : at + size] for word in words.filter(is_long).to_pylist() for at in range(0, len(word), size)]
+    return pa.concat_arrays([words.filter(pc.invert(is_long)), pa.array(parts, words.type)])
+
+
 def _log_sum(first: float, second: float) -> float:
     low, high = (first, second) if first < second else (second, first)
     return high if low == -inf else high + log1p(exp(low - high))
@@ -153,6 +188,16 @@ class CorpusCounts:
         """The chance that a token is the end, by Laplace's rule."""
         return (self.n_documents + 1) / (self.n_tokens + 2)
 
+    @property
+    def spelling_weight(self) -> int:
+        """What all subword paths weigh together: one for each distinct word, and one more so that it is never 0."""
+        return self.n_distinct - (self.n_documents > 0) + 1
+
+    @property
+    def total_weight(self) -> int:
+        """What all whole words and all subword paths weigh together."""
+        return self.n_tokens - self.n_documents + self.spelling_weight
+
 
 def count_corpus(training: DataFrame) -> CorpusCounts:
     """Count every word of every ``text``. A null or empty text is an end alone, and repeated rows all count."""
@@ -177,10 +222,43 @@ def count_corpus(training: DataFrame) -> CorpusCounts:
     return CorpusCounts(words, common, n_documents, n_words + n_documents, n_distinct + (n_documents > 0))
 
 
-def _score_in_place(documents: DataFrame, common: pa.Table, model_path: str) -> DataFrame:
-    """Each row's lattice score, its sums over the ``common`` words, and the ``others`` that are yet to be looked up."""
+def _count_pieces(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The expected uses of each piece in all words. The vocabulary bounds what a task sends."""
+    pieces, size = words.sparkSession.sparkContext.broadcast(tuple(vocabulary)), len(vocabulary.surfaces)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, uses = PieceLattice(Vocabulary(*pieces.value)), np.zeros(size)
+        for batch in slices(batches, "word", LATTICE_BYTES):
+            uses += lattice.expected_uses(batch["word"])
+        yield pa.record_batch({"piece": np.arange(size), "uses": uses}).filter(uses > 0)
+
+    tallies = words.select("word").mapInArrow(tally, "piece long, uses double")
+    totals = tallies.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    pieces.unpersist()
+    return np.bincount(totals["piece"].to_numpy(), totals["uses"].to_numpy(), size)
+
+
+def learn_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
+    """The vocabulary with the probabilities that best spell every ``word``.
+
+    A word counts once however common it is, because only new words depend on being spelled. The vocabulary's own
+    probabilities are the start, and a prior of one use per piece on average, so that no piece becomes impossible.
+    """
+    size = len(vocabulary.surfaces)
+    prior = size * np.exp(vocabulary.log_probabilities)
+    for _ in range(LEARNING_PASSES):
+        uses = _count_pieces(words, vocabulary)
+        vocabulary = vocabulary._replace(log_probabilities=np.log((uses + prior) / (uses.sum() + size)))
+    return vocabulary
+
+
+def _score_in_place(documents: DataFrame, common: pa.Table, spelling_weight: int, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's lattice weight, its sums over the ``common`` words, and the ``others`` that are yet to be looked up.
+
+    Until then such a word counts with ``spelled``, log10 of the weight of its subword paths alone.
+    """
     context = documents.sparkSession.sparkContext
-    pieces = context.broadcast(tuple(Vocabulary.of(SentencePieceProcessor(model_file=model_path))))
+    pieces = context.broadcast(tuple(vocabulary))
     shared = context.broadcast(common)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +269,12 @@ def _score_in_place(documents: DataFrame, common: pa.Table, model_path: str) ->
             counts = shared.value["count"].take(places).fill_null(0).to_numpy()
             others = np.flatnonzero(counts[number] == 0)
             n_words, n_others = (np.bincount(rows, minlength=batch.num_rows) for rows in (row, row[others]))
-            terms = {"lattice": lattice.log10_marginals(distinct), "log_counts": np.log10(counts + 1)}
+            spelled = lattice.log10_marginals(distinct) + log10(spelling_weight)
+            all_paths = np.log10(counts + 10**spelled, where=counts > 0, out=spelled.copy())
+            terms = {"lattice": all_paths, "log_counts": np.log10(counts + 1)}
             sums = {name: np.bincount(row, term[number], batch.num_rows).astype(float) for name, term in terms.items()}
-            left = pa.ListArray.from_arrays(offsets_of(n_others), distinct.take(number[others]))
+            entries = pa.StructArray.from_arrays([distinct, pa.array(spelled)], ["word", "spelled"])
+            left = pa.ListArray.from_arrays(offsets_of(n_others), entries.take(number[others]))
             sizes = {"n_words": n_words, "n_known": n_words - n_others}
             yield pa.record_batch({"doc_id": batch["doc_id"], **sizes, **sums, "others": left})
 
@@ -204,9 +285,10 @@ def score_documents(documents: DataFrame, counts: CorpusCounts, model_path: str)
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of every row's whole text.
 
     ``score`` is log10 of the text's probability: each word's lattice marginal times the chance to go on, and then the
-    chance to end. ``perplexity`` is per token, and infinite beyond the range of a double. ``base_score`` sums
+    chance to end. A marginal sums the word as one learned piece and all its spellings in subword pieces, so it is never
+    0. ``perplexity`` is per token, and infinite beyond the range of a double. ``base_score`` sums
     log10((c + 1) / (N + V + 1)) over the tokens, where c is a token's training count, N the number of training tokens
-    and V that of distinct ones. ``n_known`` counts the tokens with c > 0.
+    and V that of distinct ones; it does not pay for spelling an unknown word. ``n_known`` counts the tokens with c > 0.
 
     Texts are never shuffled. Only their rarer words are, and any of those that is hot in ``documents`` is salted.
 
@@ -214,16 +296,21 @@ def score_documents(documents: DataFrame, counts: CorpusCounts, model_path: str)
     size. Null ids and repeated rows pass through, other columns are ignored, and an empty table gives no rows. Without
     training documents no token is known, the baseline is 0 and the chance to end is a half.
     """
-    partly = _score_in_place(documents, counts.common, model_path)
+    vocabulary = learn_pieces(counts.words, Vocabulary.of(SentencePieceProcessor(model_file=model_path)))
+    partly = _score_in_place(documents, counts.common, counts.spelling_weight, vocabulary)
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-    others, words, keys = salt_hot_keys(partly.select("row", F.explode("others").alias("word")), counts.words, ["word"])
+    others, words, keys = salt_hot_keys(partly.select("row", F.inline("others")), counts.words, ["word"])
     # Decimals add up to the same whatever their order, so that copies get equal scores.
     log_counts = F.sum(F.log10(F.col("count") + 1).cast("decimal(18, 15)")).cast("double")
-    found = others.join(words, keys).groupBy("row").agg(F.count("*").alias("n_found"), log_counts.alias("log_found"))
+    gain = F.log10(F.col("count") + F.pow(10.0, "spelled")) - F.col("spelled")
+    gains = F.sum(gain.cast("decimal(28, 15)")).cast("double")
+    sums = [F.count("*").alias("n_found"), log_counts.alias("log_found"), gains.alias("gain_found")]
+    found = others.join(words, keys).groupBy("row").agg(*sums)
 
     n_tokens, end = F.col("n_words") + 1, counts.end_chance
     numerators = F.col("log_counts") + F.coalesce("log_found", F.lit(0.0)) + log10(counts.n_documents + 1)
-    score = F.col("lattice") + F.col("n_words") * log10(1 - end) + log10(end)
+    weights = F.col("lattice") + F.coalesce("gain_found", F.lit(0.0))
+    score = weights + F.col("n_words") * log10((1 - end) / counts.total_weight) + log10(end)
     return partly.join(found, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),

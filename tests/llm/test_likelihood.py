@@ -2,7 +2,7 @@ import struct
 import zlib
 from collections import Counter
 from functools import cache
-from math import log, log10, prod
+from math import exp, log, log10, prod
 from random import Random
 
 import numpy as np
@@ -50,16 +50,65 @@ def plain_marginal(path):
     return marginal
 
 
+@pytest.fixture(scope="module")
+def learned_marginal(path):
+    """For some training words, the marginal after expectation maximisation, by forward and backward sums."""
+    model = SentencePieceProcessor(model_file=path)
+    start = Vocabulary.of(model).log_probabilities
+    ordinary = (n for n in range(len(start)) if not (model.is_byte(n) or model.is_control(n) or model.is_unknown(n)))
+    ids = {model.id_to_piece(n).replace("▁", " "): n for n in ordinary}
+
+    @cache
+    def edges_of(text: str) -> list[tuple]:
+        edges = []
+        for stop, last in enumerate(text, 1):
+            edges += [(at, stop, [ids[text[at:stop]]]) for at in range(max(stop - 16, 0), stop) if text[at:stop] in ids]
+            if last not in ids:
+                edges.append((stop - 1, stop, [model.piece_to_id(f"<0x{b:02X}>") for b in last.encode()]))
+        return edges
+
+    def sums_along(edges: list[tuple], weights: list[float]) -> dict[int, float]:
+        sums = {edges[0][0]: 0.0}
+        for source, target, pieces in edges:
+            way = sums[source] + sum(weights[piece] for piece in pieces)
+            sums[target] = float(np.logaddexp(sums[target], way)) if target in sums else way
+        return sums
+
+    @cache
+    def learn(words: frozenset):
+        weights, size = start.tolist(), likelihood.PART_CHARACTERS
+        parts = [f" {word}"[at : at + size] for word in words for at in range(0, len(word) + 1, size)]
+        for _ in range(likelihood.LEARNING_PASSES):
+            uses = [0.0] * len(start)
+            for part in parts:
+                forward = sums_along(edges_of(part), weights)
+                backward = sums_along([(stop, at, pieces) for at, stop, pieces in reversed(edges_of(part))], weights)
+                for at, stop, pieces in edges_of(part):
+                    for piece in pieces:
+                        uses[piece] += exp(forward[at] + sum(weights[n] for n in pieces) + backward[stop] - backward[0])
+            weights = np.log((uses + len(start) * np.exp(start)) / (sum(uses) + len(start))).tolist()
+        return cache(lambda text: sums_along(edges_of(text), weights)[len(text)] / log(10))
+
+    return learn
+
+
 def tokens_of(text: str | None) -> list:
     return [*words_of((text or "").encode().lower().decode()), END]
 
 
-def plain_scores(training, texts, marginal) -> list[tuple]:
+def plain_scores(training, texts, learned_marginal) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens_of(text))
     end, denominator, rows = (counts[END] + 1) / (counts.total() + 2), counts.total() + len(counts) + 1, []
+    n_words, spelling = counts.total() - counts[END], len(counts.keys() - {END}) + 1
+    marginal = learned_marginal(frozenset(counts) - {END})
+
+    def word_score(word: str) -> float:
+        spelled = log10(spelling) + marginal(f" {word}")
+        return (log10(counts[word] + 10**spelled) if counts[word] else spelled) - log10(n_words + spelling)
+
     for tokens in map(tokens_of, texts):
         base = sum(log10((counts[token] + 1) / denominator) for token in tokens)
-        score = sum(marginal(f" {word}") + log10(1 - end) for word in tokens[:-1]) + log10(end)
+        score = sum(word_score(word) + log10(1 - end) for word in tokens[:-1]) + log10(end)
         rows.append((len(tokens), sum(counts[token] > 0 for token in tokens), base, score))
     return rows
 
@@ -117,14 +166,14 @@ def test_a_very_long_word_does_not_take_an_array_step_for_each_byte(path, plain_
 
 @pytest.mark.parametrize("common_words", [0, 300, likelihood.COMMON_WORDS])
 def test_odd_rows_equal_brute_force_however_many_words_are_broadcast(
-    spark, odd_rows, path, plain_marginal, monkeypatch, common_words
+    spark, odd_rows, path, learned_marginal, monkeypatch, common_words
 ):
     monkeypatch.setattr(likelihood, "COMMON_WORDS", common_words)
     monkeypatch.setattr(runtime, "HOT_KEY_ROWS", 5000)
     training, rows = odd_rows[::2], [*odd_rows, document(1, "ka " * 300_000), document(2, "ab" * 3000)]
     counts = count_corpus(table_of(spark, DOCUMENT_SCHEMA, training))
     assert counts.common.num_rows <= common_words
-    expected = plain_scores([row[1] for row in training], [row[1] for row in rows], plain_marginal)
+    expected = plain_scores([row[1] for row in training], [row[1] for row in rows], learned_marginal)
     scored = score_documents(table_of(spark, DOCUMENT_SCHEMA, rows), counts, path).drop("perplexity")
     assert_rows(scored, [(row[0], *scores) for row, scores in zip(rows, expected)])
 
@@ -136,6 +185,19 @@ def test_nothing_to_learn_from_and_nothing_to_score(odd_docs, no_docs, path):
     assert_rows(without_text.drop("doc_id"), [(1, 0, 0.0, log10(0.5), 2.0)])
 
 
+@pytest.mark.parametrize("common_words", [0, likelihood.COMMON_WORDS])
+def test_unseen_texts_in_the_training_language_score_close_to_the_baseline(spark, path, monkeypatch, common_words):
+    monkeypatch.setattr(likelihood, "COMMON_WORDS", common_words)
+    # The language is made up for the test, so the subword vocabulary alone knows nothing of it.
+    random = Random(3)
+    words = words_of(prose(random, 200))
+    rows = [document(number, " ".join([*random.choices(words, k=300), f"new{number}"])) for number in range(40)]
+    counts = count_corpus(table_of(spark, DOCUMENT_SCHEMA, rows[:35]))
+    scored = score_documents(table_of(spark, DOCUMENT_SCHEMA, rows[35:]), counts, path).collect()
+    assert [row.n_tokens - row.n_known for row in scored] == [1] * 5
+    assert [row.score for row in scored] == pytest.approx([row.base_score for row in scored], rel=0.05)
+
+
 def test_english_is_likelier_than_its_letters_shuffled(spark, odd_docs, path):
     # Both texts are made up, and the second is deliberately corrupted.
     text = "the people of the town walked home together after the market had closed for the evening"
@@ -145,14 +207,14 @@ def test_english_is_likelier_than_its_letters_shuffled(spark, odd_docs, path):
     assert fluent.score > shuffled.score and fluent.perplexity < shuffled.perplexity
 
 
-def test_the_named_job_learns_nothing_from_held_out_documents(spark, small_dir, tmp_path, plain_marginal):
+def test_the_named_job_learns_nothing_from_held_out_documents(spark, small_dir, tmp_path, learned_marginal):
     documents = pd.read_parquet(small_dir / "documents.parquet")
     documents.loc[[3, 5], "text"] = [None, ""]
     documents.to_parquet(tmp_path / "documents.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in documents.doc_id]
     training = documents.text[~np.array(held_out)]
     n_tokens = sum(len(tokens_of(text)) for text in training)
-    scores = plain_scores(training, documents.text, plain_marginal)
+    scores = plain_scores(training, documents.text, learned_marginal)
     expected = [(*key, *row[:2], n_tokens, *row[2:]) for key, row in zip(zip(documents.doc_id, held_out), scores)]
     assert any(held_out)
     assert_rows(document_likelihoods(spark, str(tmp_path)), expected)
