@@ -21,6 +21,9 @@ PARTITIONS_SETTING = "spark.riskloom.training.partitions"
 BYTES_PER_INPUT = 32
 UNIT_BYTES = 1 << 20
 MAX_PARTITION_BYTES = 128 << 20
+# Boosting merges partitions up to this many rows each, but not into fewer than this many.
+BOOSTING_PARTITION_ROWS = 1 << 18
+MIN_BOOSTING_PARTITIONS = 8
 
 _ORDER = "_order"
 
@@ -35,6 +38,24 @@ def partitions_for(spark: SparkSession, n_rows: int, spec: TableSpec) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING, str(by_size)))
 
 
+def boosting_partitions(spark: SparkSession, n_rows: int, partitions: int) -> int:
+    """Into how many partitions boosting merges the layout's, unless the session has fixed their number.
+
+    Every level of every tree is a shuffle from each partition to each other, and a row costs only a few additions. So
+    boosting needs far larger partitions than the other learners do before the rows outweigh the tasks.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None):
+        return partitions
+    return min(partitions, max(MIN_BOOSTING_PARTITIONS, ceil(n_rows / BOOSTING_PARTITION_ROWS)))
+
+
+def merged(rows: DataFrame, partitions: int) -> DataFrame:
+    """A checkpoint of laid-out rows in fewer, equally large partitions. Their new places follow from their old ones."""
+    placed = rows.withColumn(_ORDER, F.monotonically_increasing_id())
+    dealt = placed.repartitionById(partitions, (F.col(_ORDER) % partitions).cast("int"))
+    return checkpoint(dealt.sortWithinPartitions(_ORDER).drop(_ORDER))
+
+
 def _dealt(rows: DataFrame, key: str, partitions: int, seed: int) -> DataFrame:
     return rows.repartition(partitions, column(key)).withColumn(_ORDER, shuffle_key(column(key), seed, "training"))
 

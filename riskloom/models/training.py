@@ -2,9 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from math import cbrt, ceil, inf, log
+from threading import Lock
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.ml import Estimator
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.functions.scores import decision, mean_losses, row_classes
-from riskloom.models.layout import LaidOut
+from riskloom.models.layout import LaidOut, boosting_partitions, merged
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
 from riskloom.runtime import cached, checkpoint, concurrently, fingerprint
@@ -53,6 +55,7 @@ class TrainingSet:
     ) -> None:
         laid_out = LaidOut.of(train, spec, seed)
         self.seed, self.partitions = seed, laid_out.partitions
+        self._merged, self._merging = None, Lock()
         self._rows = laid_out.rows.select(column(spec.id), "y_true", *map(column, spec.features_of(laid_out.rows)))
         with cached(self._rows) as rows:
             self.class_sizes = class_sizes(rows, "y_true")
@@ -87,6 +90,18 @@ class TrainingSet:
         prepared = {"preparation": self.preparation.to_document(), "holdout_share": HOLDOUT_SHARE}
         return {"rows": fingerprint(self._rows), "seed": self.seed, "partitions": self.partitions, **prepared}
 
+    def for_boosting(self) -> "TrainingSet":
+        """The same rows in :func:`boosting_partitions` partitions. Fits that run side by side share one copy."""
+        partitions = boosting_partitions(self.vectors.sparkSession, self.n_rows, self.partitions)
+        if partitions == self.partitions:
+            return self
+        with self._merging:
+            if self._merged is None:
+                fewer = copy(self)
+                fewer.vectors, fewer.partitions = merged(self.vectors, partitions), partitions
+                self._merged = fewer
+        return self._merged
+
     @property
     def fitted_rows(self) -> DataFrame:
         return self.vectors.where(~F.col("held_out"))
@@ -266,6 +281,7 @@ class BoostedTrees(Learner):
     def fit(self, data: TrainingSet) -> Fit:
         """MLlib's own stopping has no patience, and it cannot add to a model. So a run of the forecast length is cut
         where the rule first holds on its curve. If it never does, one more run goes to the limit."""
+        data = data.for_boosting()
         planned, pilot_trees = self.forecast_length(data)
         attempts = []
         for length in (planned, self.max_iterations):
@@ -278,7 +294,8 @@ class BoostedTrees(Learner):
         kept = _first_trees(data.vectors.sparkSession, model, stop)
         curves = {"train_score": _scores(model, data.fitted_rows)[: stop + 1], "holdout_score": holdout[: stop + 1]}
         grown = {"pilot_trees": pilot_trees, "attempts": attempts, "trees_grown": pilot_trees + sum(attempts)}
-        return Fit(kept, describe_estimator(estimator), curves, {**grown, "trees_kept": stop})
+        work = {**grown, "trees_kept": stop, "partitions": data.partitions}
+        return Fit(kept, describe_estimator(estimator), curves, work)
 
     def _stop_in(self, scores: Sequence[float]) -> int | None:
         return next((trees for trees in range(len(scores)) if self.should_stop(scores[: trees + 1])), None)
