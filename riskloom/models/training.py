@@ -40,6 +40,8 @@ HOLDOUT_SHARE = 0.1
 PILOT_STEP = 0.4
 REACH = 0.16
 PILOT_MARGIN = 2
+# A run that would take this share of the limit goes all the way: a pilot, or a second run, costs more than it can save.
+NEAR_LIMIT = 0.8
 # Tasks carry every tree grown since the last checkpoint.
 TREES_PER_CHECKPOINT = 4
 
@@ -264,11 +266,12 @@ class BoostedTrees(Learner):
         """How many trees to plan, and how many a pilot run grew to find that out.
 
         The held-out loss turns after about the same sum of steps, however long each is, so a few long steps show where
-        many short ones will stop. No pilot runs if the limit is within reach, or if the steps are long already.
+        many short ones will stop. No pilot runs if the limit is nearly within reach, or if the steps are long already.
         """
 
         def trees_for(way: float) -> int:
-            return min(self.patience + ceil(way / self.learning_rate), self.max_iterations)
+            trees = self.patience + ceil(way / self.learning_rate)
+            return trees if trees < NEAR_LIMIT * self.max_iterations else self.max_iterations
 
         reach = REACH * cbrt(data.n_rows)
         if trees_for(reach) == self.max_iterations or 2 * self.learning_rate > PILOT_STEP:
