@@ -20,7 +20,7 @@ from riskloom.models.layout import LaidOut
 from riskloom.models.training import HOLDOUT_SHARE, Fit, Learner, TrainingSet
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.splitting import SEED
-from riskloom.runtime import CONCURRENT_JOBS, cached, concurrently, local_table
+from riskloom.runtime import CONCURRENT_JOBS, concurrently, local_table
 from riskloom.sources.folders import Folder
 from riskloom.spec import TableSpec
 
@@ -119,7 +119,7 @@ def _timed_fit(learner: Learner, data: TrainingSet, concurrent_fits: int) -> Fit
 def fit_model(train: DataFrame | LaidOut, spec: TableSpec, learner: Learner, seed: int = SEED) -> FittedModel:
     """Prepare rows with a key, ``y_true`` and the raw features, and fit one learner to them."""
     data = TrainingSet(train, spec, seed, learner.stops_early)
-    with cached(data.vectors):
+    with data.cached_for([learner]):
         return _timed_fit(learner, data, 1)
 
 
@@ -159,9 +159,9 @@ class FitStore:
                         models[-1].save(version)
             return models
 
-        with cached(data.vectors):
+        with data.cached_for(learners):
             jobs = [partial(fit_alike, name) for name in alike]
-            groups = concurrently(data.vectors.sparkSession, *jobs, at_once=at_once)
+            groups = concurrently(data.spark, *jobs, at_once=at_once)
         fitted = {model.learner: model for group in groups for model in group}
         return [fitted[learner] for learner in learners]
 

@@ -1,7 +1,8 @@
-"""Training rows, and the three MLlib learners that are fitted to them: a linear model, boosted trees and a network."""
+"""Training rows, and the three MLlib models that are fitted to them: a linear model, boosted trees and a network."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, nullcontext
 from copy import copy
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -19,13 +20,15 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     ProbabilisticClassificationModel,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.functions.scores import decision, mean_losses, row_classes
+from riskloom.models.blocks import code_counts, packed, unpacked
 from riskloom.models.layout import LaidOut, boosting_partitions, merged
+from riskloom.models.network import epochs
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
 from riskloom.runtime import cached, checkpoint, concurrently, fingerprint
@@ -33,6 +36,8 @@ from riskloom.spec import TableSpec
 
 # The share of each class that learners with early stopping keep back to watch their progress.
 HOLDOUT_SHARE = 0.1
+# From this many training rows on, the work in a pass outweighs starting Python tasks, and fits on blocks pay.
+MANY_ROWS = 100_000
 
 # A boosting run's length is forecast by a pilot run with long steps. More rows support a longer way, so the pilot's
 # steps add up to REACH times the cube root of the rows. The plan goes PILOT_MARGIN of its steps beyond its best one.
@@ -49,14 +54,15 @@ TREES_PER_CHECKPOINT = 4
 class TrainingSet:
     """Training rows, prepared once for all the learners that are fitted to them.
 
-    ``vectors`` is a checkpoint of ``features``, ``label``, the class-balancing ``weight`` and ``held_out``.
+    ``vectors`` is a checkpoint of ``features``, ``label``, the class-balancing ``weight`` and ``held_out``. Many rows
+    with a holdout are checkpointed as compact ``blocks`` instead, and get vectors only if a learner asks for them.
     """
 
     def __init__(
         self, train: DataFrame | LaidOut, spec: TableSpec, seed: int = SEED, with_holdout: bool = True
     ) -> None:
         laid_out = LaidOut.of(train, spec, seed)
-        self.seed, self.partitions = seed, laid_out.partitions
+        self.spark, self.seed, self.partitions = laid_out.rows.sparkSession, seed, laid_out.partitions
         self._merged, self._merging = None, Lock()
         self._rows = laid_out.rows.select(column(spec.id), "y_true", *map(column, spec.features_of(laid_out.rows)))
         with cached(self._rows) as rows:
@@ -74,11 +80,28 @@ class TrainingSet:
             self.n_features = len(self.preparation.feature_names())
             if not self.n_features:
                 raise ValueError("No feature has a value in the training rows")
-            self.vectors = checkpoint(self._as_vectors(marked))
+            self._marked, self.in_blocks = marked, with_holdout and self.n_rows >= MANY_ROWS
+            if self.in_blocks:
+                self.blocks = unpacked(checkpoint(packed(marked, self.preparation)))
+            else:
+                self.vectors = checkpoint(self._as_vectors(marked))
 
-    def _as_vectors(self, rows: DataFrame) -> DataFrame:
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return checkpoint(self._as_vectors(self._marked))
+
+    def cached_for(self, learners: Iterable["Learner"]) -> AbstractContextManager:
+        """Cache the vectors while the learners are fitted, if any of them reads vectors."""
+        in_blocks = self.in_blocks and all(learner.fits_blocks for learner in learners)
+        return nullcontext() if in_blocks else cached(self.vectors)
+
+    @property
+    def class_weights(self) -> list[float]:
         n_classes = sum(size > 0 for size in self.class_sizes)
-        weights = F.lit([self.n_rows / (n_classes * size) if size else 0.0 for size in self.class_sizes])
+        return [self.n_rows / (n_classes * size) if size else 0.0 for size in self.class_sizes]
+
+    def _as_vectors(self, rows: DataFrame) -> DataFrame:
+        weights = F.lit(self.class_weights)
         return self.preparation.vectorize(rows).select(
             "features",
             F.col("y_true").cast("double").alias("label"),
@@ -143,6 +166,8 @@ class Learner(ABC):
     first_iteration: ClassVar[int] = 0
     # Whether the model gives the very same scores for dense vectors. A dot product would add in another order.
     scores_dense: ClassVar[bool] = True
+    # Whether the learner reads a training set's blocks, where it has them.
+    fits_blocks: ClassVar[bool] = False
 
     @abstractmethod
     def fit(self, data: TrainingSet) -> Fit:
@@ -329,6 +354,15 @@ def _progress(model: MultilayerPerceptronClassificationModel, data: TrainingSet)
     return fitted.log_loss, held_out.accuracy
 
 
+def _without_steps(
+    spark: SparkSession, estimator: MultilayerPerceptronClassifier
+) -> MultilayerPerceptronClassificationModel:
+    """The model with the estimator's initial weights. MLlib makes one only by a fit, here of no step on a blank row."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), estimator.getLayers()[0]))
+    blank = spark.range(1, numPartitions=1).select(zeros.alias("features"), F.lit(0.0).alias("label"))
+    return estimator.copy().setMaxIter(0).fit(blank)
+
+
 @dataclass(frozen=True)
 class Network(Learner):
     """An unweighted network that keeps the first epoch with the best held-out accuracy.
@@ -350,6 +384,7 @@ class Network(Learner):
     family = "mlp_neural_network"
     model_type = MultilayerPerceptronClassificationModel
     first_iteration = 1
+    fits_blocks = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "hidden_layers", tuple(self.hidden_layers))
@@ -376,6 +411,8 @@ class Network(Learner):
     def fit(self, data: TrainingSet) -> Fit:
         layers = [data.n_features, *self.hidden_layers, 2]
         estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.first_epoch_steps, seed=data.seed)
+        if data.in_blocks:
+            return self._fit_blocks(data, estimator)
         description, rows = describe_estimator(estimator), data.fitted_rows
         losses: list[float] = []
         accuracies: list[float] = []
@@ -389,6 +426,22 @@ class Network(Learner):
             estimator.setInitialWeights(model.weights).setMaxIter(self.steps_per_epoch)
         return Fit(best, description, {"train_loss": losses, "holdout_accuracy": accuracies}, {"epochs": len(losses)})
 
+    def _fit_blocks(self, data: TrainingSet, estimator: MultilayerPerceptronClassifier) -> Fit:
+        description, initial = describe_estimator(estimator), _without_steps(data.spark, estimator).weights.toArray()
+        shape = (estimator.getLayers(), code_counts(data.preparation))
+        losses: list[float] = []
+        accuracies: list[float] = []
+        with closing(epochs(data.blocks, *shape, initial, self.first_epoch_steps, self.steps_per_epoch)) as run:
+            while not self.should_stop(accuracies):
+                weights, loss, accuracy = next(run)
+                if accuracy > max(accuracies, default=-inf):
+                    best = weights
+                losses.append(loss)
+                accuracies.append(accuracy)
+        model = _without_steps(data.spark, estimator.setInitialWeights(best))
+        work = {"epochs": len(losses), "fitted_by": epochs.__module__}
+        return Fit(model, description, {"train_loss": losses, "holdout_accuracy": accuracies}, work)
+
     def should_stop(self, accuracies: Sequence[float]) -> bool:
         """Whether epochs are used up, or more than ``patience`` in a row failed to beat the best before them."""
         best, stalls = -inf, 0
