@@ -24,6 +24,8 @@ MAX_PARTITION_BYTES = 128 << 20
 # Boosting merges partitions up to this many rows each, but not into fewer than this many.
 BOOSTING_PARTITION_ROWS = 1 << 18
 MIN_BOOSTING_PARTITIONS = 8
+# Boosting on blocks gives a task at least this many rows, and at most this many.
+BINNED_PARTITION_ROWS = (1 << 15, 1 << 20)
 
 _ORDER = "_order"
 
@@ -49,6 +51,16 @@ def boosting_partitions(spark: SparkSession, n_rows: int, partitions: int) -> in
     return min(partitions, max(MIN_BOOSTING_PARTITIONS, ceil(n_rows / BOOSTING_PARTITION_ROWS)))
 
 
+def binned_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Over how many partitions boosting on blocks deals its rows, unless the session has fixed their number.
+
+    Its trees are the same on any layout, so this number alone follows the cores: a pass is a whole number of waves.
+    """
+    (fewest, most), cores = BINNED_PARTITION_ROWS, max(2, spark.sparkContext.defaultParallelism)
+    by_size = min(ceil(n_rows / fewest), cores * ceil(n_rows / (cores * most)))
+    return int(spark.conf.get(PARTITIONS_SETTING, str(by_size)))
+
+
 def merged(rows: DataFrame, partitions: int) -> DataFrame:
     """A checkpoint of laid-out rows in fewer, equally large partitions. Their new places follow from their old ones."""
     placed = rows.withColumn(_ORDER, F.monotonically_increasing_id())

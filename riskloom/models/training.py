@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import column
 from riskloom.functions.scores import decision, mean_losses, row_classes
 from riskloom.models.blocks import code_counts, packed, unpacked
-from riskloom.models.layout import LaidOut, boosting_partitions, merged
+from riskloom.models.boosting import Booster, bin_edges
+from riskloom.models.layout import LaidOut, binned_partitions, boosting_partitions, merged
 from riskloom.models.network import epochs
+from riskloom.models.tree_format import as_classifier
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.splitting import SEED, class_sizes, hold_out
 from riskloom.runtime import cached, checkpoint, concurrently, fingerprint
@@ -253,6 +255,7 @@ class BoostedTrees(Learner):
 
     family = "hist_gradient_boosting"
     model_type = GBTClassificationModel
+    fits_blocks = True
 
     def __post_init__(self) -> None:
         if min(self.max_leaves, self.max_bins) < 2:
@@ -312,6 +315,8 @@ class BoostedTrees(Learner):
     def fit(self, data: TrainingSet) -> Fit:
         """MLlib's own stopping has no patience, and it cannot add to a model. So a run of the forecast length is cut
         where the rule first holds on its curve. If it never does, one more run goes to the limit."""
+        if data.in_blocks:
+            return self._fit_blocks(data)
         data = data.for_boosting()
         planned, pilot_trees = self.forecast_length(data)
         attempts = []
@@ -328,6 +333,23 @@ class BoostedTrees(Learner):
         work = {**grown, "trees_kept": stop, "partitions": data.partitions}
         return Fit(kept, describe_estimator(estimator), curves, work)
 
+    def _fit_blocks(self, data: TrainingSet) -> Fit:
+        """Both losses come with each tree, so the fit ends where its rule holds and needs no forecast."""
+        edges = bin_edges(data.blocks, data.class_weights, self.max_bins)
+        booster = Booster(edges, code_counts(data.preparation), data.class_weights, data.n_rows)
+        partitions = binned_partitions(data.spark, data.n_rows)
+        grown = trees, weights, train, holdout = [], [], [-log(2)], [-log(2)]
+        settings = (self.learning_rate, self.max_depth, self.min_leaf_rows)
+        with closing(booster.rounds(data.blocks, partitions, *settings)) as run:
+            while not self.should_stop(holdout):
+                for series, value in zip(grown, next(run)):
+                    series.append(value)
+        estimator = self._estimator(data.seed, self.learning_rate, len(trees))
+        model = as_classifier(data.spark, estimator, data.n_features, trees, weights)
+        counts = {"pilot_trees": 0, "attempts": [len(trees)], "trees_grown": len(trees), "trees_kept": len(trees)}
+        work = {**counts, "partitions": partitions, "fitted_by": Booster.__module__}
+        return Fit(model, describe_estimator(estimator), {"train_score": train, "holdout_score": holdout}, work)
+
     def _stop_in(self, scores: Sequence[float]) -> int | None:
         return next((trees for trees in range(len(scores)) if self.should_stop(scores[: trees + 1])), None)
 

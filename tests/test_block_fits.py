@@ -1,15 +1,16 @@
 """Fits on blocks give the models that MLlib gives on the same rows, without its passes over vectors."""
 
 from operator import add
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassifier
 
 from riskloom import TableSpec
-from riskloom.models import blocks, network, training
+from riskloom.models import blocks, boosting, network, training
 from riskloom.models.layout import PARTITIONS_SETTING
-from riskloom.models.training import Network, TrainingSet
+from riskloom.models.training import BoostedTrees, Network, TrainingSet
 
 SPEC = TableSpec("key", "label", numeric=("amount", "paid", "flat"), codes=("grade", "region"))
 
@@ -76,3 +77,37 @@ def test_a_network_on_blocks_takes_the_steps_of_mllib(data, monkeypatch):
     assert curves["train_loss"] == pytest.approx(losses, abs=1e-8)
     assert curves["holdout_accuracy"] == pytest.approx(accuracies)
     assert probabilities(model, data) == pytest.approx(probabilities(expected[np.argmax(accuracies)], data), abs=1e-6)
+
+
+def test_boosting_on_blocks_grows_the_trees_of_mllib(data, out):
+    learner = BoostedTrees(learning_rate=0.3, max_iterations=3, max_leaves=16, min_leaf_rows=30, max_bins=64)
+    model, _, curves, _ = fit_without_vectors(learner, data)
+    expected = learner._estimator(data.seed, 0.3, 3).fit(data.fitted_rows)
+    model.save(out.path)
+    loaded = GBTClassificationModel.load(out.path)
+    assert probabilities(loaded, data) == pytest.approx(probabilities(expected, data), abs=1e-9)
+    assert loaded.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=1e-9)
+    for name, rows in (("train_score", data.fitted_rows), ("holdout_score", data.held_out_rows)):
+        assert curves[name] == pytest.approx(training._scores(expected, rows), abs=1e-9)
+
+
+def test_boosting_on_blocks_stops_at_once_on_any_layout_and_leaves_nothing_behind(spark, data, monkeypatch):
+    def kept() -> set:
+        checkpoints = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*")
+        return {*checkpoints, *spark.sparkContext._jsc.getPersistentRDDs()}
+
+    learner, before = BoostedTrees(max_leaves=4, patience=3, tolerance=0.1), kept()
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    first = learner.fit(data)
+    monkeypatch.setattr(training, "binned_partitions", lambda *_: 3)
+    monkeypatch.setattr(boosting, "DEALT_ROWS", 100)
+    assert learner.fit(data).curves == first.curves and kept() <= before
+    assert first.work["trees_grown"] == first.model.getNumTrees == 4
+
+
+def test_bins_of_pooled_values_stay_even_and_set_a_heavy_value_apart():
+    values = np.append(np.random.default_rng(1).normal(size=30_000), np.zeros(10_000))
+    edges = boosting._edges(*boosting._distribution(values, np.ones(len(values)), 1280), 40)
+    places = np.searchsorted(edges, values)
+    assert len(edges) == 39 and np.sort(np.bincount(places))[-2] < 1100
+    assert np.count_nonzero(values[places == places[-1]]) < 1100
