@@ -5,10 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassifier
 
 from riskloom import TableSpec
-from riskloom.models import blocks, boosting, network, training
+from riskloom.models import blocks, boosting, layout, network, training
+from riskloom.models.fitted import FitStore
 from riskloom.models.layout import PARTITIONS_SETTING
 from riskloom.models.training import BoostedTrees, Network, TrainingSet
 
@@ -36,6 +38,12 @@ def data(spark):
     return made
 
 
+@pytest.fixture
+def four_cores(monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(layout, "BINNED_PARTITION_ROWS", (100, 1000))
+
+
 def probabilities(model, data) -> list[float]:
     return [row.probability[1] for row in model.transform(data.vectors).collect()]
 
@@ -111,3 +119,10 @@ def test_bins_of_pooled_values_stay_even_and_set_a_heavy_value_apart():
     places = np.searchsorted(edges, values)
     assert len(edges) == 39 and np.sort(np.bincount(places))[-2] < 1100
     assert np.count_nonzero(values[places == places[-1]]) < 1100
+
+
+def test_fits_side_by_side_share_the_cores_but_keep_partitions_small(spark, data, four_cores, monkeypatch):
+    monkeypatch.setattr(data, "spark", spark)
+    models = FitStore().fit([BoostedTrees(max_iterations=1, max_leaves=leaves) for leaves in (2, 4)], data)
+    assert [model.fit.work["partitions"] for model in models] == [2, 2]
+    assert [layout.binned_partitions(spark, *case) for case in ((1500, 1), (1500, 6), (9000, 6))] == [4, 2, 10]
