@@ -126,3 +126,9 @@ def test_fits_side_by_side_share_the_cores_but_keep_partitions_small(spark, data
     models = FitStore().fit([BoostedTrees(max_iterations=1, max_leaves=leaves) for leaves in (2, 4)], data)
     assert [model.fit.work["partitions"] for model in models] == [2, 2]
     assert [layout.binned_partitions(spark, *case) for case in ((1500, 1), (1500, 6), (9000, 6))] == [4, 2, 10]
+
+
+def test_a_fit_leaves_cores_to_fits_on_other_rows(spark, data, four_cores, monkeypatch):
+    monkeypatch.setattr(data, "spark", spark)
+    (model,) = FitStore().fit([BoostedTrees(max_iterations=1, max_leaves=2)], data, alongside=4)
+    assert (model.concurrent_fits, model.fit.work["partitions"]) == (5, 2)
