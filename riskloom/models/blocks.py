@@ -6,9 +6,10 @@ A block has the scaled ``numbers`` and the ``codes`` with one line per feature,
 
 import gc
 import pickle
+import socket
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
 from math import ceil
 from operator import itemgetter
@@ -32,6 +33,10 @@ BLOCK_ROWS = 1 << 16
 FAN_IN = 64
 # Every task unpickles this module's globals anew, so a worker that has been set up is marked by a module of this name.
 WORKER_MARK = "riskloom_block_worker"
+# Blocks are pickled already. At PySpark's usual levels, every pass would also decompress and copy each of them.
+AS_PICKLED = StorageLevel.MEMORY_AND_DISK_DESER
+# Once it has freed this much at a time, the C allocator reuses the memory of smaller arrays instead of mapping it anew.
+SCRATCH_BYTES = 24 << 20
 
 Block = dict[str, np.ndarray]
 
@@ -83,25 +88,46 @@ def rows_of(block: Block, which: np.ndarray | slice) -> Block:
 def held(blocks: RDD) -> Iterator[RDD]:
     """Cache blocks from their first use to the end of the ``with`` statement."""
     try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        yield blocks.persist(AS_PICKLED)
     finally:
         blocks.unpersist()
 
 
-def _set_up_worker() -> None:
+def _set_up_worker() -> ModuleType:
     """Python workers collect garbage after every task. Looking through their modules takes longer than a pass does."""
     if WORKER_MARK not in sys.modules:
-        sys.modules[WORKER_MARK] = ModuleType(WORKER_MARK)
+        worker = sys.modules[WORKER_MARK] = ModuleType(WORKER_MARK)
         gc.collect()
+        worker.connections = [each for each in gc.get_objects() if type(each) is socket.socket]
         gc.freeze()
+        np.empty(SCRATCH_BYTES, np.uint8)
+    return sys.modules[WORKER_MARK]
+
+
+def _answer_at_once() -> None:
+    """TCP holds back the last bytes to and from a worker for a delayed acknowledgement: 40 ms, more than a pass takes.
+
+    The system falls back to delaying after every answer. Connections without these options are left as they are.
+    """
+    for connection in _set_up_worker().connections:
+        with suppress(OSError, AttributeError):
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 1)
+
+
+def each_block(work: Callable[[Block], Any], own: Iterator[Block]) -> Iterator[Any]:
+    """``map`` for the short tasks of a pass."""
+    _answer_at_once()
+    for block in own:
+        yield work(block)
+        _answer_at_once()
 
 
 def summarise(blocks: RDD, summary: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
     """Merge the summaries of all blocks. Unlike ``treeReduce`` this keeps their order, so sums always round alike."""
 
     def of_partition(index: int, own: Iterator[Block]) -> Iterator[tuple[int, Any]]:
-        _set_up_worker()
-        summaries = map(summary, own)
+        summaries = each_block(summary, own)
         if (first := next(summaries, None)) is not None:
             yield index, reduce(merge, summaries, first)
 

@@ -15,9 +15,9 @@ from itertools import count
 from operator import itemgetter
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, cloudpickle
 
-from riskloom.models.blocks import Block, rows_of, summarise
+from riskloom.models.blocks import AS_PICKLED, Block, each_block, rows_of, summarise
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -259,7 +259,7 @@ class Booster:
         self, rows: RDD, partitions: int, learning_rate: float, depth: int, min_leaf_rows: int
     ) -> Iterator[tuple[Tree, float, float, float]]:
         """Until closed: a tree, its weight, and minus the weighted mean log loss on fitted and on held-out rows."""
-        blocks = _binned(rows, self.edges, max(self.sizes), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = _binned(rows, self.edges, max(self.sizes), partitions).persist(AS_PICKLED)
         before = saved = blocks
         try:
             (root,), _ = self._pass(blocks, True, {}, [1])
@@ -268,8 +268,8 @@ class Booster:
                 tree, cuts = self._grow(blocks, root, is_first, depth, min_leaf_rows)
                 weight = 1.0 if is_first else learning_rate
                 steps = {node: weight * leaf.total / leaf.weight for node, leaf in tree.items() if node not in cuts}
-                before, blocks = blocks, blocks.map(partial(_advanced, self.units, is_first, cuts, steps))
-                blocks.persist(StorageLevel.MEMORY_AND_DISK)
+                advance = partial(each_block, partial(_advanced, self.units, is_first, cuts, steps))
+                before, blocks = blocks, blocks.mapPartitions(advance).persist(AS_PICKLED)
                 if is_saved:
                     blocks.checkpoint()
                 (root,), progress = self._pass(blocks, False, {}, [1])
