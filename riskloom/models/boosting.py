@@ -8,11 +8,11 @@ Nodes are numbered from 1, and the children of node ``n`` are ``2 * n`` on the l
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
-from operator import itemgetter
+from itertools import count, islice
+from operator import add
 
 import numpy as np
 from pyspark import RDD, cloudpickle
@@ -25,7 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Bin edges come from a summary of all fitted rows with this many points per bin. It is exact for fewer distinct values.
 POINTS_PER_BIN = 32
 # Rows are dealt out to the partitions in slices of this many.
-DEALT_ROWS = 1024
+DEALT_ROWS = 128
+# There they are joined into blocks of up to this many, whose working arrays stay in a processor's cache.
+BINNED_ROWS = 1 << 17
 # Tasks carry every tree grown since the last checkpoint.
 TREES_PER_CHECKPOINT = 10
 # A smaller fall in variance is rounding noise.
@@ -97,66 +99,89 @@ def bin_edges(blocks: RDD, class_weights: Sequence[float], max_bins: int) -> lis
 
 
 def _binned(blocks: RDD, edges: Sequence[np.ndarray], most_bins: int, partitions: int) -> RDD:
-    """One block per partition, all about equally large, with ``bins`` for the features and the rows' ``margins``."""
-
-    def deal(index: int, own: Iterator[Block]) -> Iterator[tuple[int, Block]]:
-        targets = count(index)
-        for block in own:
-            lines = [*map(np.searchsorted, edges, block["numbers"]), *block["codes"]]
-            bins = np.array(lines, np.min_scalar_type(most_bins - 1))
-            binned = {"bins": bins, "labels": block["labels"], "held_out": block["held_out"]}
-            for start in range(0, bins.shape[1], DEALT_ROWS):
-                yield next(targets), rows_of(binned, slice(start, start + DEALT_ROWS))
-
-    def join(dealt: Iterator[tuple[int, Block]]) -> Iterator[Block]:
-        if slices := list(map(itemgetter(1), dealt)):
+    """About equally large partitions of blocks with ``bins`` for the features and the rows' ``margins``.
+
+    Held-out rows come last in a block, and ``fitted`` counts those before them.
+    """
+
+    def deal(block: Block) -> Iterator[Block]:
+        lines = [*map(np.searchsorted, edges, block["numbers"]), *block["codes"]]
+        bins = np.array(lines, np.min_scalar_type(most_bins - 1))
+        binned = {"bins": bins, "labels": block["labels"], "held_out": block["held_out"]}
+        for start in range(0, bins.shape[1], DEALT_ROWS):
+            yield rows_of(binned, slice(start, start + DEALT_ROWS))
+
+    def join(dealt: Iterator[Block]) -> Iterator[Block]:
+        while slices := list(islice(dealt, BINNED_ROWS // DEALT_ROWS)):
             block = {name: np.concatenate([part[name] for part in slices], axis=-1) for name in slices[0]}
-            yield {**block, "margins": np.zeros(len(block["labels"])), "progress": np.zeros(0)}
+            held_out = block.pop("held_out")
+            start = {"fitted": np.sum(~held_out), "margins": np.zeros(len(held_out)), "progress": np.zeros(0)}
+            yield rows_of(block, held_out.argsort(kind="stable")) | start
 
-    return blocks.mapPartitionsWithIndex(deal).partitionBy(partitions, int).mapPartitions(join)
+    return blocks.flatMap(deal).repartition(partitions).mapPartitions(join)
 
 
 # Passes over the rows. ``units`` are the class weights, scaled up so that rounding to whole numbers loses little
 
 
-def _members(bins: np.ndarray, cuts: Cuts, root: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node that is not split, with the mask of the root's rows that reach it."""
-    waiting = [(1, root)]
-    while waiting:
-        node, mask = waiting.pop()
-        if node in cuts:
-            line, at, alone = cuts[node]
-            right = mask & (bins[line] == at if alone else bins[line] > at)
-            waiting += [(2 * node, mask ^ right), (2 * node + 1, right)]
-        else:
-            yield node, mask
+def _members(bins: np.ndarray, cuts: Cuts, nodes: Iterable[int]) -> list[np.ndarray]:
+    """For each of the nodes, the mask of the rows that reach it."""
+    masks = {1: np.ones(bins.shape[1], bool)}
+    for node, (line, at, alone) in sorted(cuts.items()):
+        left = masks[2 * node] = masks.pop(node)
+        right = masks[2 * node + 1] = bins[line] == at if alone else bins[line] > at
+        right &= left
+        left ^= right
+    return [masks[node] for node in nodes]
 
 
 def _residuals(labels: np.ndarray, margins: np.ndarray, is_first: bool) -> np.ndarray:
     """The first tree fits the labels as -1 and 1, and later ones minus the gradient of twice the log loss."""
-    signs = 2.0 * labels - 1
-    return signs if is_first else 4 * signs / (1 + np.exp(np.minimum(2 * signs * margins, 700)))
+    signs = 2 * labels.view(np.int8) - 1
+    if is_first:
+        return signs.astype(float)
+    values = 2 * signs * margins
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    return np.divide(4 * signs, values, out=values)
+
+
+def _terms(units: np.ndarray, is_first: bool, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The weighted residuals, as whole numbers."""
+    terms = _residuals(labels, margins, is_first)
+    terms *= units.take(labels)
+    return np.rint(terms, out=terms)
 
 
 def _histograms(
     sizes: Sequence[int], units: np.ndarray, is_first: bool, cuts: Cuts, nodes: Sequence[int], block: Block
 ) -> list[np.ndarray]:
-    """The weighted residuals and the class counts per node and bin, and the block's ``progress``."""
-    members = _members(block["bins"], cuts, ~block["held_out"])
-    found = {node: np.flatnonzero(mask) for node, mask in members if node in nodes}
-    rows = np.concatenate([found[node] for node in nodes])
-    slots = np.repeat(np.arange(len(nodes)), [len(found[node]) for node in nodes])
-    labels, base = block["labels"][rows], len(rows) + 1
+    """The weighted residuals and the class counts per node and bin."""
+    found = list(map(np.flatnonzero, _members(block["bins"][:, : block["fitted"]], cuts, nodes)))
+    rows, width = np.concatenate(found), max(sizes)
+    starts = np.repeat(width * np.arange(len(nodes)), list(map(len, found)))
+    labels, base = block["labels"].take(rows), 1 << len(rows).bit_length()
     # One complex addition serves all three sums: the class counts are the two digits of the imaginary part.
     terms = np.take([1j, base * 1j], labels)
-    terms.real = np.rint(units.take(labels) * _residuals(labels, block["margins"][rows], is_first))
-    starts, parts = {size: slots * size for size in set(sizes)}, []
+    terms.real = _terms(units, is_first, labels, block["margins"].take(rows))
+    parts = []
     for bins, size in zip(block["bins"], sizes):
-        parts.append(np.zeros((len(nodes), size), complex))
-        np.add.at(parts[-1].ravel(), starts[size] + bins.take(rows), terms)
+        sums = np.zeros((len(nodes), width), complex)
+        np.add.at(sums.ravel(), starts + bins.take(rows), terms)
+        parts.append(sums[:, :size])
     sums = np.hstack(parts)
-    positives, negatives = np.divmod(sums.imag.astype(np.int64), base)
-    return [sums.real.copy(), np.array([negatives, positives], np.min_scalar_type(base)), block["progress"]]
+    digits = sums.imag.astype(np.int64)
+    return [sums.real.copy(), np.array([digits & (base - 1), digits // base], np.min_scalar_type(len(rows)))]
+
+
+def _root_totals(sizes: Sequence[int], units: np.ndarray, block: Block) -> np.ndarray:
+    """The weighted residuals of all fitted rows per bin, whose counts never change, and then the ``progress``."""
+    fitted = slice(block["fitted"])
+    terms, totals = _terms(units, False, block["labels"][fitted], block["margins"][fitted]), list(map(np.zeros, sizes))
+    for bins, sums in zip(block["bins"], totals):
+        np.add.at(sums, bins[fitted].astype(np.intp), terms)
+    return np.concatenate([*totals, block["progress"]])
 
 
 def _advanced(units: np.ndarray, is_first: bool, cuts: Cuts, steps: Mapping[int, float], block: Block) -> Block:
@@ -165,21 +190,22 @@ def _advanced(units: np.ndarray, is_first: bool, cuts: Cuts, steps: Mapping[int,
     Its ``progress`` has the weights of the fitted and of the held-out rows, their weighted log losses, and for each
     leaf the weighted squares of the residuals that it was fitted to.
     """
-    labels, held_out = block["labels"], block["held_out"]
+    labels, fitted, held_out = block["labels"], slice(block["fitted"]), slice(block["fitted"], None)
     leaves = np.zeros(len(labels), np.min_scalar_type(len(steps)))
-    places = dict(zip(steps, np.arange(len(steps), dtype=leaves.dtype)))
-    for node, mask in _members(block["bins"], cuts, np.ones(len(labels), bool)):
-        leaves += mask.view(np.uint8) * places[node]
+    for place, mask in zip(np.arange(len(steps), dtype=leaves.dtype), _members(block["bins"], cuts, steps)):
+        leaves += mask.view(np.uint8) * place
     margins, weights = block["margins"] + np.take(list(steps.values()), leaves), units.take(labels)
-    losses = weights * np.logaddexp(0, (2 - 4.0 * labels) * margins)
-    squares = weights * ~held_out * _residuals(labels, block["margins"], is_first) ** 2
-    sums = [(held_out, weights, 2), (held_out, losses, 2), (leaves, squares, len(steps))]
-    progress = np.concatenate([np.bincount(groups, np.rint(terms), size) for groups, terms, size in sums])
+    against = (2 - 4 * labels.view(np.int8)) * margins
+    losses = weights * (np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))))
+    squares = weights[fitted] * _residuals(labels[fitted], block["margins"][fitted], is_first) ** 2
+    sums = [np.rint(terms[part]).sum() for terms in (weights, losses) for part in (fitted, held_out)]
+    progress = np.append(sums, np.bincount(leaves[fitted], np.rint(squares), len(steps)))
     return {**block, "margins": margins, "progress": progress}
 
 
 def _added(some: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return [np.add(*pair, dtype=float) for pair in zip(some, others)]
+    counts = np.add(some[1], others[1], dtype=np.uint64)
+    return [some[0] + others[0], counts.astype(np.min_scalar_type(counts.max()))]
 
 
 def _drop_checkpoint(blocks: RDD) -> None:
@@ -237,11 +263,10 @@ class Booster:
         tree[2 * node], tree[2 * node + 1] = self._node(left[:, best]), self._node(right[:, best])
         return {node: (line, at, is_code)}
 
-    def _pass(self, blocks: RDD, is_first: bool, cuts: Cuts, nodes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes' histograms over all rows, and the progress that the tree before made."""
-        of_block = partial(_histograms, self.sizes, self.units, is_first, cuts, nodes)
-        totals, counts, progress = summarise(blocks, of_block, _added)
-        return np.stack([totals, *counts], axis=1), progress / self.scale
+    def _pass(self, blocks: RDD, is_first: bool, cuts: Cuts, nodes: Sequence[int]) -> np.ndarray:
+        """The nodes' histograms over all rows."""
+        totals, counts = summarise(blocks, partial(_histograms, self.sizes, self.units, is_first, cuts, nodes), _added)
+        return np.stack([totals, *counts], axis=1)
 
     def _grow(self, blocks: RDD, root: np.ndarray, is_first: bool, depth: int, min_leaf_rows: int) -> tuple[Tree, Cuts]:
         tree, cuts, level = {1: self._node(root[:, : self.sizes[0]].sum(axis=1))}, {}, {1: root}
@@ -251,7 +276,7 @@ class Booster:
             smaller = [2 * node + (tree[2 * node + 1].rows < tree[2 * node].rows) for node in level if node in cuts]
             if not (smaller and levels_left):
                 break
-            summed = dict(zip(smaller, self._pass(blocks, is_first, cuts, smaller)[0]))
+            summed = dict(zip(smaller, self._pass(blocks, is_first, cuts, smaller)))
             level = summed | {node ^ 1: level[node // 2] - histogram for node, histogram in summed.items()}
         return tree, cuts
 
@@ -262,7 +287,7 @@ class Booster:
         blocks = _binned(rows, self.edges, max(self.sizes), partitions).persist(AS_PICKLED)
         before = saved = blocks
         try:
-            (root,), _ = self._pass(blocks, True, {}, [1])
+            (root,) = self._pass(blocks, True, {}, [1])
             for number in count(1):
                 is_first, is_saved = number == 1, number % TREES_PER_CHECKPOINT == 0
                 tree, cuts = self._grow(blocks, root, is_first, depth, min_leaf_rows)
@@ -272,7 +297,8 @@ class Booster:
                 before, blocks = blocks, blocks.mapPartitions(advance).persist(AS_PICKLED)
                 if is_saved:
                     blocks.checkpoint()
-                (root,), progress = self._pass(blocks, False, {}, [1])
+                sums = summarise(blocks, partial(_root_totals, self.sizes, self.units), add)
+                root[0], progress = sums[: self.starts[-1]], sums[self.starts[-1] :] / self.scale
                 before.unpersist()
                 if is_saved:
                     _drop_checkpoint(saved)
