@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STACKED_ROWS = 1024
 # A block with a larger number stays in double precision, where its products cannot overflow.
 LARGEST_SINGLE = 1e15
+# The node of the first block in the tree of sums, where the children of node n are 2 * n and 2 * n + 1.
+FIRST_LEAF = 1 << 62
 
 # How many steps L-BFGS remembers, and the constants of its search for a step that meets the strong Wolfe conditions.
 MEMORY = 10
@@ -44,65 +46,94 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends), sizes[1:])]
 
 
-def _stacks(block: Block, code_counts: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The features with one-hot codes, and the labels, a few rows at a time."""
-    starts = np.cumsum([len(block["numbers"]), *code_counts])
+def _stacks(block: Block, code_counts: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A few rows at a time: the first layer's lines that they use, a line of inputs for each, and the labels.
+
+    An indicator that none of the rows has adds nothing to any product. The last line is the biases' input of 1.
+    """
+    n_numbers, owners = len(block["numbers"]), np.repeat(np.arange(len(code_counts)), code_counts)
+    places = np.array([place + 1 for count in code_counts for place in range(count)], block["codes"].dtype)[:, None]
+    is_used = np.ones(n_numbers + len(owners) + 1, bool)
     for first in range(0, len(block["labels"]), STACKED_ROWS):
-        rows = rows_of(block, slice(first, first + STACKED_ROWS))
-        features = np.zeros((len(rows["labels"]), starts[-1]), rows["numbers"].dtype)
-        features[:, : starts[0]] = rows["numbers"].T
-        ones = starts[:-1, None] - 1 + rows["codes"] + np.arange(0, features.size, starts[-1])
-        features.put(ones[rows["codes"] > 0], 1)
-        yield features, rows["labels"]
+        rows = slice(first, first + STACKED_ROWS)
+        indicators = block["codes"][owners, rows] == places
+        is_used[n_numbers:-1] = indicators.any(axis=1)
+        lines = np.flatnonzero(is_used)
+        features = np.empty((len(lines), indicators.shape[1]), block["numbers"].dtype)
+        features[:n_numbers], features[-1] = block["numbers"][:, rows], 1
+        features[n_numbers:-1] = indicators[is_used[n_numbers:-1]].view(np.uint8)
+        yield lines, features, block["labels"][rows]
 
 
 def _forward(layers: Sequence[np.ndarray], features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each layer's inputs, and the log odds of label 1."""
+    """Each layer's inputs, a line per unit and then one of ones, and the log odds of label 1."""
     inputs = [features]
     for layer in layers[:-1]:
-        values = inputs[-1] @ -layer[:-1]
-        values -= layer[-1]
-        with np.errstate(over="ignore"):
-            np.exp(values, out=values)
-        values += 1
-        inputs.append(np.reciprocal(values, out=values))
-    contrast = layers[-1][:, 1] - layers[-1][:, 0]
-    return inputs, (inputs[-1] @ contrast[:-1] + contrast[-1]).astype(float)
+        outputs = np.empty((layer.shape[1] + 1, features.shape[1]), layer.dtype)
+        # The sigmoid of x is (1 + tanh(x / 2)) / 2, which needs no division and cannot overflow.
+        values, outputs[-1] = np.matmul(0.5 * layer.T, inputs[-1], out=outputs[:-1]), 1
+        np.tanh(values, out=values)
+        values *= 0.5
+        values += 0.5
+        inputs.append(outputs)
+    return inputs, ((layers[-1][:, 1] - layers[-1][:, 0]) @ inputs[-1]).astype(float)
 
 
 def _loss_sums(sizes: Sequence[int], code_counts: Sequence[int], weights: np.ndarray, block: Block) -> np.ndarray:
     """The number of rows, their summed log loss, and then its gradient."""
     precision, sums = block["numbers"].dtype, np.zeros(2 + len(weights))
-    layers, gradients = _layers(weights.astype(precision), sizes), _layers(sums[2:], sizes)
-    for features, labels in _stacks(block, code_counts):
-        inputs, odds = _forward(layers, features)
-        if_negative = np.logaddexp(0, odds)
+    (first, *later), gradients = _layers(weights.astype(precision), sizes), _layers(sums[2:], sizes)
+    for lines, features, labels in _stacks(block, code_counts):
+        inputs, odds = _forward([first[lines], *later], features)
+        if_negative = np.maximum(odds, 0) + np.log1p(np.exp(-np.abs(odds)))
         sums[:2] += len(labels), (if_negative - labels * odds).sum()
-        errors = np.outer(np.exp(odds - if_negative) - labels, [-1, 1]).astype(precision)
-        for values, layer, gradient in zip(inputs[::-1], layers[::-1], gradients[::-1]):
-            gradient[:-1] += values.T @ errors
-            gradient[-1] += np.ones(len(errors), precision) @ errors
-            if values is not features:
-                errors = errors @ layer[:-1].T
-                errors *= values
-                errors *= np.subtract(1, values, out=values)
+        misses = np.exp(odds - if_negative) - labels
+        errors = np.array([-misses, misses], precision)
+        for values, layer, gradient in zip(inputs[::-1], later[::-1], gradients[::-1]):
+            gradient += values @ errors.T
+            errors, outputs = layer[:-1] @ errors, values[:-1]
+            errors *= outputs
+            errors *= np.subtract(1, outputs, out=outputs)
+        gradients[0][lines] += features @ errors.T
     return sums
 
 
 def _hits(sizes: Sequence[int], code_counts: Sequence[int], weights: np.ndarray, block: Block) -> np.ndarray:
     """The number of rows, and of those that are predicted right."""
-    layers = _layers(weights, sizes)
-    right = ((_forward(layers, features)[1] >= 0) == labels for features, labels in _stacks(block, code_counts))
-    return np.array([len(block["labels"]), sum(map(np.count_nonzero, right))])
+    (first, *later), n_right = _layers(weights, sizes), 0
+    for lines, features, labels in _stacks(block, code_counts):
+        n_right += np.count_nonzero((_forward([first[lines], *later], features)[1] >= 0) == labels)
+    return np.array([len(block["labels"]), n_right])
+
+
+def _by_codes(block: Block, which: np.ndarray) -> Block:
+    """These rows with equal codes side by side, so that a stack uses few indicators."""
+    order = np.lexsort([block["labels"], *block["codes"]])
+    return rows_of(block, order[which[order]])
 
 
 def _fitted_part(block: Block) -> Block:
-    fitted = rows_of(block, ~block["held_out"])
+    fitted = _by_codes(block, ~block["held_out"])
     if np.abs(fitted["numbers"]).max(initial=0) <= LARGEST_SINGLE:
         fitted["numbers"] = fitted["numbers"].astype(np.float32)
     return fitted
 
 
+def _paired(some: dict[int, np.ndarray], others: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Sums by node of a binary tree over the blocks. Only siblings are added, so they round alike on any tasks."""
+    for node, sums in others.items():
+        while node ^ 1 in some:
+            node, sums = node // 2, some.pop(node ^ 1) + sums
+        some[node] = sums
+    return some
+
+
+def _summed(numbered: RDD, summary: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """The sum of the summaries of blocks that come with their numbers."""
+    nodes = summarise(numbered, lambda pair: {FIRST_LEAF + pair[1]: summary(pair[0])}, _paired)
+    return sum(nodes[node] for node in sorted(nodes))
+
+
 # L-BFGS
 
 
@@ -172,16 +203,26 @@ def _descend(at: Callable[[np.ndarray], _Point], point: _Point, steps: int) -> _
 
 
 def epochs(
-    blocks: RDD, sizes: Sequence[int], code_counts: Sequence[int], initial: np.ndarray, first_steps: int, steps: int
+    blocks: RDD,
+    partitions: int,
+    sizes: Sequence[int],
+    code_counts: Sequence[int],
+    initial: np.ndarray,
+    first_steps: int,
+    steps: int,
 ) -> Iterator[tuple[np.ndarray, float, float]]:
-    """Until closed: an epoch's weights, the mean log loss on the fitted rows and the accuracy on the held-out ones."""
+    """Until closed: an epoch's weights, the mean log loss on the fitted rows and the accuracy on the held-out ones.
+
+    A pass has at most ``partitions`` tasks. Their number does not affect any result.
+    """
+    numbered = blocks.zipWithIndex().map(lambda pair: (_fitted_part(pair[0]), pair[1]))
     with (
-        held(blocks.map(_fitted_part)) as fitted,
-        held(blocks.map(lambda block: rows_of(block, block["held_out"]))) as held_out,
+        held(numbered.coalesce(partitions)) as fitted,
+        held(blocks.map(lambda block: _by_codes(block, block["held_out"])).coalesce(partitions)) as held_out,
     ):
 
         def at(weights: np.ndarray) -> _Point:
-            sums = summarise(fitted, partial(_loss_sums, sizes, code_counts, weights), add)
+            sums = _summed(fitted, partial(_loss_sums, sizes, code_counts, weights))
             return _Point(weights, float(sums[1] / sums[0]), sums[2:] / sums[0])
 
         point = _descend(at, at(initial), first_steps)

@@ -451,7 +451,8 @@ class Network(Learner):
 
     def _fit_blocks(self, data: TrainingSet, estimator: MultilayerPerceptronClassifier) -> Fit:
         description, initial = describe_estimator(estimator), _without_steps(data.spark, estimator).weights.toArray()
-        shape = (estimator.getLayers(), code_counts(data.preparation))
+        partitions = binned_partitions(data.spark, data.n_rows, data.concurrent_fits)
+        shape = (partitions, estimator.getLayers(), code_counts(data.preparation))
         losses: list[float] = []
         accuracies: list[float] = []
         with closing(epochs(data.blocks, *shape, initial, self.first_epoch_steps, self.steps_per_epoch)) as run:
