@@ -24,6 +24,8 @@ MAX_PARTITION_BYTES = 128 << 20
 # Boosting merges partitions up to this many rows each, but not into fewer than this many.
 BOOSTING_PARTITION_ROWS = 1 << 18
 MIN_BOOSTING_PARTITIONS = 8
+# So does the linear model on many rows. Up to this many partitions, Spark adds their sums without a level in between.
+MIN_LINEAR_PARTITIONS = 5
 # Boosting on blocks gives a task at least this many rows, and at most this many.
 BINNED_PARTITION_ROWS = (1 << 15, 1 << 20)
 
@@ -51,6 +53,16 @@ def boosting_partitions(spark: SparkSession, n_rows: int, partitions: int) -> in
     return min(partitions, max(MIN_BOOSTING_PARTITIONS, ceil(n_rows / BOOSTING_PARTITION_ROWS)))
 
 
+def linear_partitions(spark: SparkSession, n_rows: int, partitions: int) -> int:
+    """In how many tasks the linear model passes over the layout's partitions, unless the session has fixed those.
+
+    A row costs one dot product, so a task of the layout's size takes longer to start than to run.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None):
+        return partitions
+    return min(partitions, max(MIN_LINEAR_PARTITIONS, ceil(n_rows / BOOSTING_PARTITION_ROWS)))
+
+
 def binned_partitions(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -> int:
     """Over how many partitions boosting on blocks deals its rows, unless the session has fixed their number.
 

@@ -28,7 +28,7 @@ from riskloom.functions.columns import column
 from riskloom.functions.scores import decision, mean_losses, row_classes
 from riskloom.models.blocks import code_counts, packed, unpacked
 from riskloom.models.boosting import Booster, bin_edges
-from riskloom.models.layout import LaidOut, binned_partitions, boosting_partitions, merged
+from riskloom.models.layout import LaidOut, binned_partitions, boosting_partitions, linear_partitions, merged
 from riskloom.models.network import epochs
 from riskloom.models.tree_format import as_classifier
 from riskloom.operators.preparation import Preparer
@@ -219,7 +219,10 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        model = estimator.fit(data.vectors)
+        rows = data.vectors
+        if data.n_rows >= MANY_ROWS:
+            rows = rows.coalesce(linear_partitions(data.spark, data.n_rows, data.partitions))
+        model = estimator.fit(rows)
         return Fit(model, describe_estimator(estimator), {}, {"iterations": model.summary.totalIterations})
 
 
