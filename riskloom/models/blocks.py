@@ -10,7 +10,7 @@ import socket
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from operator import itemgetter
 from types import ModuleType
@@ -123,18 +123,35 @@ def each_block(work: Callable[[Block], Any], own: Iterator[Block]) -> Iterator[A
         _answer_at_once()
 
 
+class Shipped:
+    """A function that is pickled once, however many passes send it. Tasks receive the plain function."""
+
+    def __init__(self, function: Callable[..., Any]) -> None:
+        self.function, self.pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments: Any) -> Any:
+        return self.function(*arguments)
+
+    def __reduce__(self) -> tuple[Callable[[bytes], Any], tuple[bytes]]:
+        return pickle.loads, (self.pickled,)
+
+
+@Shipped
+def _of_partition(
+    summary: Callable[[Block], Any], merge: Callable[[Any, Any], Any], index: int, own: Iterator[Block]
+) -> Iterator[tuple[int, Any]]:
+    summaries = each_block(summary, own)
+    if (first := next(summaries, None)) is not None:
+        yield index, reduce(merge, summaries, first)
+
+
 def summarise(blocks: RDD, summary: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
     """Merge the summaries of all blocks. Unlike ``treeReduce`` this keeps their order, so sums always round alike."""
 
-    def of_partition(index: int, own: Iterator[Block]) -> Iterator[tuple[int, Any]]:
-        summaries = each_block(summary, own)
-        if (first := next(summaries, None)) is not None:
-            yield index, reduce(merge, summaries, first)
-
     def in_order(numbered: Iterable[tuple[int, Any]]) -> Any:
         return reduce(merge, map(itemgetter(1), sorted(numbered, key=itemgetter(0))))
 
-    parts, count = blocks.mapPartitionsWithIndex(of_partition), blocks.getNumPartitions()
+    parts, count = blocks.mapPartitionsWithIndex(partial(_of_partition, summary, merge)), blocks.getNumPartitions()
     while count > FAN_IN:
         count = ceil(count / FAN_IN)
         parts = parts.groupBy(lambda part: part[0] // FAN_IN, count, int).mapValues(in_order)

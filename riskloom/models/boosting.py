@@ -17,7 +17,7 @@ from operator import add
 import numpy as np
 from pyspark import RDD, cloudpickle
 
-from riskloom.models.blocks import AS_PICKLED, Block, each_block, rows_of, summarise
+from riskloom.models.blocks import AS_PICKLED, Block, Shipped, each_block, rows_of, summarise
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -232,6 +232,7 @@ class Booster:
         # The weights add up to the rows and no residual is beyond 4, so doubles hold every sum exactly.
         self.scale = 2.0 ** (53 - (16 * n_rows).bit_length())
         self.units = self.scale * np.array(class_weights)
+        self.histograms, self.added = Shipped(partial(_histograms, self.sizes, self.units)), Shipped(_added)
 
     def _sums(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, their weight and their weighted residuals."""
@@ -265,7 +266,7 @@ class Booster:
 
     def _pass(self, blocks: RDD, is_first: bool, cuts: Cuts, nodes: Sequence[int]) -> np.ndarray:
         """The nodes' histograms over all rows."""
-        totals, counts = summarise(blocks, partial(_histograms, self.sizes, self.units, is_first, cuts, nodes), _added)
+        totals, counts = summarise(blocks, partial(self.histograms, is_first, cuts, nodes), self.added)
         return np.stack([totals, *counts], axis=1)
 
     def _grow(self, blocks: RDD, root: np.ndarray, is_first: bool, depth: int, min_leaf_rows: int) -> tuple[Tree, Cuts]:
@@ -286,6 +287,8 @@ class Booster:
         """Until closed: a tree, its weight, and minus the weighted mean log loss on fitted and on held-out rows."""
         blocks = _binned(rows, self.edges, max(self.sizes), partitions).persist(AS_PICKLED)
         before = saved = blocks
+        on_each, advanced = Shipped(each_block), Shipped(partial(_advanced, self.units))
+        root_totals = Shipped(partial(_root_totals, self.sizes, self.units))
         try:
             (root,) = self._pass(blocks, True, {}, [1])
             for number in count(1):
@@ -293,11 +296,11 @@ class Booster:
                 tree, cuts = self._grow(blocks, root, is_first, depth, min_leaf_rows)
                 weight = 1.0 if is_first else learning_rate
                 steps = {node: weight * leaf.total / leaf.weight for node, leaf in tree.items() if node not in cuts}
-                advance = partial(each_block, partial(_advanced, self.units, is_first, cuts, steps))
+                advance = partial(on_each, partial(advanced, is_first, cuts, steps))
                 before, blocks = blocks, blocks.mapPartitions(advance).persist(AS_PICKLED)
                 if is_saved:
                     blocks.checkpoint()
-                sums = summarise(blocks, partial(_root_totals, self.sizes, self.units), add)
+                sums = summarise(blocks, root_totals, add)
                 root[0], progress = sums[: self.starts[-1]], sums[self.starts[-1] :] / self.scale
                 before.unpersist()
                 if is_saved:
