@@ -8,10 +8,12 @@ Nodes are numbered from 1, and the children of node ``n`` are ``2 * n`` on the l
 """
 
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice
+from math import prod
 from operator import add
 
 import numpy as np
@@ -28,6 +30,8 @@ POINTS_PER_BIN = 32
 DEALT_ROWS = 128
 # There they are joined into blocks of up to this many, whose working arrays stay in a processor's cache.
 BINNED_ROWS = 1 << 17
+# Neighbouring features are summed as one while their bins have at most this many combinations, which fit a byte.
+JOINT_BINS = 255
 # Tasks carry every tree grown since the last checkpoint.
 TREES_PER_CHECKPOINT = 10
 # A smaller fall in variance is rounding noise.
@@ -154,23 +158,35 @@ def _terms(units: np.ndarray, is_first: bool, labels: np.ndarray, margins: np.nd
     return np.rint(terms, out=terms)
 
 
+def _bin_sums(sizes: Sequence[int], bins: np.ndarray, counts: Sequence[int], terms: np.ndarray) -> np.ndarray:
+    """The terms summed per node and bin. The rows lie node by node, with ``counts`` of them in each."""
+    width, lines, parts = max(JOINT_BINS, *sizes), deque(zip(bins, sizes)), []
+    starts = np.repeat(width * np.arange(len(counts)), counts)
+    while lines:
+        joint, *shape = lines.popleft()
+        while lines and prod(shape) * lines[0][1] <= JOINT_BINS:
+            line, size = lines.popleft()
+            joint, shape = joint * size + line, [*shape, size]
+        sums = np.zeros((len(counts), width), terms.dtype)
+        np.add.at(sums.ravel(), starts + joint if len(counts) > 1 else joint.astype(np.intp), terms)
+        for place, size in enumerate(shape):
+            apart = sums[:, : prod(shape)].reshape(len(counts), prod(shape[:place]), size, -1)
+            parts.append(apart.sum(axis=(1, 3)))
+    return np.hstack(parts)
+
+
 def _histograms(
     sizes: Sequence[int], units: np.ndarray, is_first: bool, cuts: Cuts, nodes: Sequence[int], block: Block
 ) -> list[np.ndarray]:
     """The weighted residuals and the class counts per node and bin."""
     found = list(map(np.flatnonzero, _members(block["bins"][:, : block["fitted"]], cuts, nodes)))
-    rows, width = np.concatenate(found), max(sizes)
-    starts = np.repeat(width * np.arange(len(nodes)), list(map(len, found)))
+    rows = np.concatenate(found)
     labels, base = block["labels"].take(rows), 1 << len(rows).bit_length()
     # One complex addition serves all three sums: the class counts are the two digits of the imaginary part.
     terms = np.take([1j, base * 1j], labels)
     terms.real = _terms(units, is_first, labels, block["margins"].take(rows))
-    parts = []
-    for bins, size in zip(block["bins"], sizes):
-        sums = np.zeros((len(nodes), width), complex)
-        np.add.at(sums.ravel(), starts + bins.take(rows), terms)
-        parts.append(sums[:, :size])
-    sums = np.hstack(parts)
+    # The rows are in range, so clipping changes none, and is faster than checking them.
+    sums = _bin_sums(sizes, block["bins"].take(rows, axis=1, mode="clip"), list(map(len, found)), terms)
     digits = sums.imag.astype(np.int64)
     return [sums.real.copy(), np.array([digits & (base - 1), digits // base], np.min_scalar_type(len(rows)))]
 
@@ -178,10 +194,8 @@ def _histograms(
 def _root_totals(sizes: Sequence[int], units: np.ndarray, block: Block) -> np.ndarray:
     """The weighted residuals of all fitted rows per bin, whose counts never change, and then the ``progress``."""
     fitted = slice(block["fitted"])
-    terms, totals = _terms(units, False, block["labels"][fitted], block["margins"][fitted]), list(map(np.zeros, sizes))
-    for bins, sums in zip(block["bins"], totals):
-        np.add.at(sums, bins[fitted].astype(np.intp), terms)
-    return np.concatenate([*totals, block["progress"]])
+    terms = _terms(units, False, block["labels"][fitted], block["margins"][fitted])
+    return np.append(_bin_sums(sizes, block["bins"][:, fitted], [len(terms)], terms), block["progress"])
 
 
 def _advanced(units: np.ndarray, is_first: bool, cuts: Cuts, steps: Mapping[int, float], block: Block) -> Block:
