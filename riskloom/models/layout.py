@@ -26,8 +26,10 @@ BOOSTING_PARTITION_ROWS = 1 << 18
 MIN_BOOSTING_PARTITIONS = 8
 # So does the linear model on many rows. Up to this many partitions, Spark adds their sums without a level in between.
 MIN_LINEAR_PARTITIONS = 5
-# Boosting on blocks gives a task at least this many rows, and at most this many.
+# A fit on blocks gives a task at least this many rows, and at most this many.
 BINNED_PARTITION_ROWS = (1 << 15, 1 << 20)
+# A level of a tree does so little per row that a task needs this many times the rows to outweigh its start.
+TREE_ROWS_FACTOR = 6
 
 _ORDER = "_order"
 
@@ -63,14 +65,14 @@ def linear_partitions(spark: SparkSession, n_rows: int, partitions: int) -> int:
     return min(partitions, max(MIN_LINEAR_PARTITIONS, ceil(n_rows / BOOSTING_PARTITION_ROWS)))
 
 
-def binned_partitions(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -> int:
+def binned_partitions(spark: SparkSession, n_rows: int, concurrent_fits: int = 1, rows_factor: int = 1) -> int:
     """Over how many partitions boosting on blocks deals its rows, unless the session has fixed their number.
 
     Its trees are the same on any layout, so this number alone follows the cores: a pass is a whole number of waves.
     Fits that run side by side each take their share of the cores, since more tasks would only wait for each other.
     """
     (fewest, most), cores = BINNED_PARTITION_ROWS, max(2, ceil(spark.sparkContext.defaultParallelism / concurrent_fits))
-    by_size = min(ceil(n_rows / fewest), cores * ceil(n_rows / (cores * most)))
+    by_size = min(ceil(n_rows / (rows_factor * fewest)), cores * ceil(n_rows / (cores * most)))
     return int(spark.conf.get(PARTITIONS_SETTING, str(by_size)))
 
 

@@ -29,7 +29,14 @@ from riskloom.functions.columns import column
 from riskloom.functions.scores import decision, mean_losses, row_classes
 from riskloom.models.blocks import code_counts, packed, unpacked
 from riskloom.models.boosting import Booster, bin_edges
-from riskloom.models.layout import LaidOut, binned_partitions, boosting_partitions, linear_partitions, merged
+from riskloom.models.layout import (
+    TREE_ROWS_FACTOR,
+    LaidOut,
+    binned_partitions,
+    boosting_partitions,
+    linear_partitions,
+    merged,
+)
 from riskloom.models.network import epochs
 from riskloom.models.tree_format import as_classifier
 from riskloom.operators.preparation import Preparer
@@ -349,7 +356,7 @@ class BoostedTrees(Learner):
     def _fit_blocks(self, data: TrainingSet) -> Fit:
         """Both losses come with each tree, so the fit ends where its rule holds and needs no forecast."""
         booster = Booster(data.edges(self.max_bins), code_counts(data.preparation), data.class_weights, data.n_rows)
-        partitions = binned_partitions(data.spark, data.n_rows, data.concurrent_fits)
+        partitions = binned_partitions(data.spark, data.n_rows, data.concurrent_fits, TREE_ROWS_FACTOR)
         grown = trees, weights, train, holdout = [], [], [-log(2)], [-log(2)]
         settings = (self.learning_rate, self.max_depth, self.min_leaf_rows)
         with closing(booster.rounds(data.blocks, partitions, *settings)) as run:

@@ -1,10 +1,11 @@
-"""Grown trees as an MLlib classifier, by way of the files that MLlib saves its own in."""
+"""Grown trees as an MLlib classifier and back, by way of the files that MLlib saves its own in."""
 
 import json
 import time
 from collections.abc import Iterator, Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,20 @@ def as_classifier(
     for name, rows, schema in (("treesMetadata", members, _TREE_SCHEMA), ("data", nodes, _NODE_SCHEMA)):
         local_table(spark, rows, schema).coalesce(1).write.parquet((folder / name).path)
     return GBTClassificationModel.load(folder.path)
+
+
+def node_table(spark: SparkSession, model: GBTClassificationModel) -> dict[str, np.ndarray]:
+    """The columns of a classifier's nodes, ordered by ``tree`` and ``id``. Ids count from 0, the root, in each tree."""
+    folder = Folder.at(spark, None)
+    model.save(folder.path)
+    nodes = spark.read.schema(_NODE_SCHEMA).parquet((folder / "data").path).selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.prediction",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS feature",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+    )
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    return {name: table[name].to_numpy() for name in table.column_names}

@@ -2,19 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.cards import ACCOUNTS
 from riskloom.functions.columns import COMPARED_DECIMALS, column, nan_as_null, require_columns
 from riskloom.models.catalog import STANDING_LOCK
 from riskloom.models.fitted import FittedModel
+from riskloom.models.training import BoostedTrees
+from riskloom.models.tree_paths import typical_drops
 from riskloom.queries.modelling import publish_model, read_model
 from riskloom.sources.folders import Folder, Published
 
 MAX_REASONS = 4
 
 
+def _reason(feature: Column, drop: Column) -> Column:
+    """A struct that sorts by descending drop and then by name; null unless the drop is positive."""
+    compared = F.round(drop, COMPARED_DECIMALS)
+    return F.when(compared > 0, F.struct((-compared).alias("order"), feature.alias("feature"), drop.alias("drop")))
+
+
+def _reasons_by_scoring(decided: DataFrame, model: FittedModel) -> DataFrame:
+    """Flagged records are scored again, once for each feature that is present and not typical."""
+    typical, feature = model.preparation.typical_values(), F.col("_feature")
+    unusual = F.array_compact(F.array(*[F.when(nan_as_null(decided, name) != typical[name], name) for name in typical]))
+    variants = decided.withColumn("_feature", F.explode_outer(F.when(F.col("y_pred") == 1, unusual))).withColumns(
+        {name: F.when(feature == name, value).otherwise(column(name)) for name, value in typical.items()}
+    )
+    drop = F.when(feature.isNotNull(), F.col("_decided.y_prob") - F.col("y_prob"))
+    drops = model.score(variants).select("_decided", feature, drop.alias("drop"))
+    return drops.select("_decided", _reason(feature, F.col("drop")).alias("reason"))
+
+
+def _reasons_along_paths(decided: DataFrame, model: FittedModel, max_reasons: int) -> DataFrame:
+    """Trees give all drops of a flagged record from one walk, so its lesser reasons are left out at once."""
+    drops = typical_drops(decided, F.col("y_pred") == 1, model.fit.model, model.preparation)
+    names = F.lit(list(model.preparation.typical_values()))
+    reasons = F.array_compact(F.transform("drops", lambda drop, place: _reason(names[place], drop)))
+    main = F.explode_outer(F.slice(F.sort_array(reasons), 1, max_reasons))
+    return decided.select("_decided", drops.alias("drops")).select("_decided", main.alias("reason"))
+
+
 def decide_with_reasons(
     records: DataFrame, keys: Sequence[str], model: FittedModel, max_reasons: int = MAX_REASONS
 ) -> DataFrame:
@@ -23,23 +52,14 @@ def decide_with_reasons(
     A feature's drop is how far the probability falls when that feature alone takes its typical training value. A
     flagged record's reasons are the features with the largest positive drops, ties going by name. Others have none.
 
-    Only flagged records are scored again, and only for features that are present and not typical. Tasks reduce those
-    variants to one row per record before the single shuffle.
+    Tasks reduce the drops to one row per record before the single shuffle.
     """
-    typical, feature = model.preparation.typical_values(), F.col("_feature")
-    unusual = F.array_compact(F.array(*[F.when(nan_as_null(records, name) != typical[name], name) for name in typical]))
-    variants = (
-        model.score(records)
-        .withColumn("_decided", F.struct(*map(column, keys), "y_prob", "y_pred"))
-        .withColumn("_feature", F.explode_outer(F.when(F.col("y_pred") == 1, unusual)))
-        .withColumns({name: F.when(feature == name, value).otherwise(column(name)) for name, value in typical.items()})
-    )
-    drop = F.when(feature.isNotNull(), F.col("_decided.y_prob") - F.col("y_prob"))
-    drops = model.score(variants).select("_decided", feature, drop.alias("drop"))
-
-    compared = F.round("drop", COMPARED_DECIMALS)
-    reason = F.when(compared > 0, F.struct((-compared).alias("order"), feature.alias("feature"), "drop"))
-    main = drops.groupBy("_decided").agg(F.slice(F.sort_array(F.collect_set(reason)), 1, max_reasons).alias("main"))
+    decided = model.score(records).withColumn("_decided", F.struct(*map(column, keys), "y_prob", "y_pred"))
+    if isinstance(model.learner, BoostedTrees):
+        found = _reasons_along_paths(decided, model, max_reasons)
+    else:
+        found = _reasons_by_scoring(decided, model)
+    main = found.groupBy("_decided").agg(F.slice(F.sort_array(F.collect_set("reason")), 1, max_reasons).alias("main"))
     return main.select("_decided.*", F.col("main.feature").alias("reasons"), F.col("main.drop").alias("reason_drops"))
 
 
